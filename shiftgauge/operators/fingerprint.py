@@ -1,0 +1,28 @@
+"""A content hash of a table that needs no sort."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+_LANE_DIGITS = 15
+_LANES = 4
+
+
+def row_digest(values: Sequence[str]) -> str:
+    """The SHA-256 of a row's values, in a form where nulls and separators are unambiguous."""
+    texts = ", ".join(f"string({value})" for value in values)
+    return f"sha2(to_json(array({texts})), 256)"
+
+
+def combined_digest(digest: str) -> str:
+    """Aggregate: 64 hex digits that depend on the multiset of row digests and on nothing else.
+
+    The digests are added up lane by lane, which every task can do for its own rows. Unlike with
+    exclusive or, two copies of a row do not cancel out.
+    """
+    lanes = [
+        f"conv(substr({digest}, {lane * _LANE_DIGITS + 1}, {_LANE_DIGITS}), 16, 10)"
+        for lane in range(_LANES)
+    ]
+    sums = ", ".join(f"string(sum(CAST(bigint({lane}) AS DECIMAL(38, 0))))" for lane in lanes)
+    return f"sha2(concat_ws(':', string(count(*)), {sums}), 256)"
