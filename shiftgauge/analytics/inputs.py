@@ -1,0 +1,61 @@
+"""What features and scores must satisfy before anything is concluded from them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shiftgauge.errors import raise_if_any
+from shiftgauge.features.agent_days import BASELINE_RATIOS
+from shiftgauge.functions.numeric import all_finite
+from shiftgauge.monitoring.score_files import SCORE_FAULTS
+from shiftgauge.operators.checks import absent_columns, repeated_key_faults, row_faults
+from shiftgauge.scoring.rules import SCORE_COLUMNS
+from shiftgauge.session import concurrently
+
+# The observable features that analyses compare with each other.
+OBSERVED_FEATURES = (
+    "rolling_call_count",
+    *BASELINE_RATIOS,
+    "rolling_avg_hold_seconds",
+    "rolling_avg_transfer_count",
+    "rolling_avg_sentiment_score",
+    "rolling_negative_call_rate",
+    "rolling_avg_negative_keyword_count",
+)
+
+FEATURE_TABLE = "agent_day_features"
+SCORE_TABLE = "risk_scores"
+REQUIRED_COLUMNS = {
+    FEATURE_TABLE: ("agent_id", "metric_date", "team", *OBSERVED_FEATURES),
+    SCORE_TABLE: ("agent_id", "team", "risk_level", *SCORE_COLUMNS),
+}
+
+
+def validate_scored(features: DataFrame, scores: DataFrame) -> None:
+    """Stop, naming every problem, unless both tables are complete, finite and fit together."""
+    raise_if_any(
+        absent_columns(features, REQUIRED_COLUMNS[FEATURE_TABLE], FEATURE_TABLE)
+        + absent_columns(scores, REQUIRED_COLUMNS[SCORE_TABLE], SCORE_TABLE)
+    )
+    feature_faults = {
+        "a number that is not finite": f"NOT {all_finite(['agent_id', *OBSERVED_FEATURES])}",
+        "an invalid date": "try_cast(metric_date AS DATE) IS NULL",
+    }
+    score_faults = {
+        "a number that is not finite": SCORE_FAULTS["not_finite_rows"],
+        "a score outside 0..100": SCORE_FAULTS["out_of_range_rows"],
+        "an unknown level": SCORE_FAULTS["unknown_level_rows"],
+    }
+
+    def without_history() -> list[str]:
+        count = scores.join(features.select("agent_id").distinct(), "agent_id", "left_anti").count()
+        return [f"{count} scored agents have no feature history"] if count else []
+
+    findings = concurrently(
+        scores.sparkSession,
+        lambda: row_faults(features, feature_faults, FEATURE_TABLE),
+        lambda: row_faults(scores, score_faults, SCORE_TABLE),
+        lambda: repeated_key_faults(scores, ["agent_id"], SCORE_TABLE),
+        without_history,
+    )
+    raise_if_any(problem for problems in findings for problem in problems)
