@@ -102,7 +102,8 @@ def ratio_history(features: DataFrame, scores: DataFrame, selection: Selection)
         ["metric_date"],
         **{f"mean_{name}": f"avg({name})" for name in BASELINE_RATIOS},
     )
-    rows = Lookup(daily_means, "metric_date").attach(selection.history(features, scores), ["agent_id"])
+    history = selection.history(features, scores)
+    rows = Lookup(daily_means, "metric_date").attach(history, ["agent_id"])
     series = [
         {
             "series": constant(name),

@@ -13,10 +13,10 @@ from shiftgauge.analytics.exploration import Selection
 from shiftgauge.features.agent_days import AGENT_DAY
 from shiftgauge.features.inputs import load_agent_days, load_features
 from shiftgauge.features.roster import IDENTITY_COLUMNS
-from shiftgauge.quality.queries import CALL_FEEDS, clean_folder
+from shiftgauge.quality.cleaning import CALL_FEEDS, clean_folder
 from shiftgauge.schema import CALLS
 from shiftgauge.scoring.explanations import explain_scores
-from shiftgauge.scoring.queries import current_scores
+from shiftgauge.scoring.inputs import load_scores
 from shiftgauge.scoring.scores import SCORE_INPUTS, score_agents
 from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import load_feeds
@@ -43,7 +43,7 @@ def _history_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and percentage of agents at each review level."""
-    return summaries.level_distribution(current_scores(spark, data_dir))
+    return summaries.level_distribution(load_scores(spark, data_dir))
 
 
 def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-number summary of each team's current scores."""
-    scores = current_scores(spark, data_dir).select("team", "risk_score")
+    scores = load_scores(spark, data_dir).select("team", "risk_score")
     return summaries.team_spread(materialize(scores, "scores"))
 
 
@@ -74,7 +74,7 @@ def weekend_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_search(spark: SparkSession, data_dir: str, search: str = DEFAULT_SEARCH) -> DataFrame:
     """The review table and agent picker for a search; blank text matches everyone."""
-    scores = current_scores(spark, data_dir).select(
+    scores = load_scores(spark, data_dir).select(
         "agent_id", *IDENTITY_COLUMNS, "risk_score", "risk_level"
     )
     return exploration.review_table(scores, Selection(search=search))
@@ -89,7 +89,7 @@ def agent_ratio_history(
 
 def agent_component_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail view of every agent: one row per component with its points and its evidence."""
-    return exploration.component_profile(explain_scores(current_scores(spark, data_dir)))
+    return exploration.component_profile(explain_scores(load_scores(spark, data_dir)))
 
 
 def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:

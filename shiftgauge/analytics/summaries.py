@@ -129,11 +129,12 @@ def coverage(days: DataFrame) -> DataFrame:
 
 def weekend_comparison(days: DataFrame) -> DataFrame:
     """Each team's load against its baselines and its tone, on weekends and on weekdays."""
+    negative_calls = "sum(rint(negative_call_rate * call_count))"
     return aggregate(
         days,
         ["team", f"{is_weekend('metric_date')} AS is_weekend"],
         agent_days="count(*)",
         call_count="sum(call_count)",
         load_vs_baseline="sum(call_count) / sum(baseline_calls_per_day)",
-        negative_call_rate="try_divide(sum(rint(negative_call_rate * call_count)), sum(call_count))",
+        negative_call_rate=f"try_divide({negative_calls}, sum(call_count))",
     )

@@ -86,7 +86,8 @@ def bootstrap_accuracy(predictions: DataFrame, resamples: int = 200, seed: int =
 
     This is the Poisson bootstrap: how often a resample draws an agent is a Poisson count taken
     from a hash of seed, resample and agent. The draws need no coordination between tasks and
-    survive retries. Resample 0 takes every agent once and gives the point estimate.
+    survive retries. Resample 0 takes every agent once and gives the point estimate, as does
+    any resample that happens to draw nobody.
     """
     check_integer("resamples", resamples, minimum=1)
     check_integer("seed", seed)
@@ -105,7 +106,7 @@ def bootstrap_accuracy(predictions: DataFrame, resamples: int = 200, seed: int =
         ["model", "resample"],
         agents="sum(copies)",
         days="sum(copies * days)",
-        accuracy="coalesce(try_divide(sum(copies * hits), sum(copies * days)), sum(hits) / sum(days))",
+        accuracy="nvl(try_divide(sum(copies * hits), sum(copies * days)), sum(hits) / sum(days))",
     )
     return aggregate(
         samples,

@@ -8,7 +8,7 @@ from shiftgauge.evaluation import comparison, groups, metrics, ranking
 from shiftgauge.evaluation.predictions import log_violations, unusable, usable
 from shiftgauge.monitoring.score_files import latest_scores
 from shiftgauge.privacy.publishing import MIN_GROUP_SIZE
-from shiftgauge.quality.queries import clean_folder
+from shiftgauge.quality.cleaning import clean_folder
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import scratch_path
 from shiftgauge.sources.tables import read_table

@@ -90,7 +90,7 @@ def weekly_auc_estimates(predictions: DataFrame) -> DataFrame:
         class_rows="count(*)",
         quantiles=f"percentile_approx(probability, array({points}), {_SKETCH_ACCURACY})",
     )
-    samples = sketches.selectExpr(*week, "actual", "class_rows", "explode(quantiles) AS probability")
+    samples = sketches.selectExpr("*", "explode(quantiles) AS probability")
     reached = Window.partitionBy(*week).orderBy("probability")
     tied = reached.rangeBetween(Window.currentRow, Window.currentRow)
     is_negative = F.expr("1 - actual")

@@ -5,40 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftgauge.functions.numeric import order_free_sum, snap_to_zero
+from shiftgauge.functions.text import text_array
 from shiftgauge.operators.checks import guard
-from shiftgauge.operators.frames import aggregate
-from shiftgauge.schema import CALL_PAIR
+from shiftgauge.operators.frames import aggregate, derive
+from shiftgauge.quality.imputation import UNKNOWN_TEXT
+from shiftgauge.schema import CALL_PAIR, SENTIMENT_LABELS
 
 CALL_MEASURES = ("duration_seconds", "acw_seconds", "hold_seconds", "transfer_count")
 TONE_MEASURES = ("sentiment_label", "sentiment_score", "negative_keyword_count")
 
+# Cleaned calls have no gaps, so all means can share one count, which keeps the shuffle narrow.
 DAILY_METRICS = {
     "call_count": "count(*)",
-    **{f"avg_{name}": f"avg({name})" for name in CALL_MEASURES},
+    **{f"avg_{name}": f"sum(double({name})) / count(*)" for name in CALL_MEASURES},
     "avg_sentiment_score": snap_to_zero(f"{order_free_sum('sentiment_score')} / count(*)"),
     "negative_call_rate": "count_if(sentiment_label = 'Negative') / count(*)",
-    "avg_negative_keyword_count": "avg(negative_keyword_count)",
+    "avg_negative_keyword_count": "sum(double(negative_keyword_count)) / count(*)",
 }
 
 
 def pair_calls(calls: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """Put each cleaned call beside its transcript's tone; the job fails unless they pair one to one.
+    """Put each cleaned call beside its transcript's tone; fail unless they pair one to one.
 
-    Each side is reduced to one row per id pair first. That shares the join's shuffle, and keeps a
-    repeated pair from multiplying before it is noticed.
+    Grouping both tables by the id pair is the join and the check in a single shuffle, and a
+    repeated pair cannot multiply before it is noticed. The label travels as a number, because
+    Spark can only hash-aggregate values of a fixed width.
     """
-
-    def once(rows: DataFrame, columns: tuple[str, ...], copies: str) -> DataFrame:
-        values = {name: f"first({name})" for name in columns}
-        return aggregate(rows, CALL_PAIR, **values, **{copies: "count(*)"})
-
-    left = once(calls, ("agent_id", "call_date", *CALL_MEASURES), "_calls")
-    right = once(transcripts, TONE_MEASURES, "_transcripts")
-    return guard(
-        left.join(right, list(CALL_PAIR), "full"),
-        "_calls <=> 1 AND _transcripts <=> 1",
-        "calls and transcripts do not match one to one",
-    ).drop("_calls", "_transcripts")
+    labels = text_array((*SENTIMENT_LABELS, UNKNOWN_TEXT))
+    left = calls.selectExpr(*CALL_PAIR, "agent_id", "call_date", *CALL_MEASURES, "true AS is_call")
+    right = derive(
+        transcripts.select(*CALL_PAIR, *TONE_MEASURES),
+        sentiment_label=f"int(array_position({labels}, sentiment_label))",
+    )
+    both = left.unionByName(right, allowMissingColumns=True)
+    values = ("agent_id", "call_date", *CALL_MEASURES, *TONE_MEASURES)
+    pairs = aggregate(
+        both,
+        CALL_PAIR,
+        **{name: f"max({name})" for name in values},
+        one_to_one="count(*) = 2 AND count(is_call) = 1",
+    )
+    checked = guard(pairs, "one_to_one", "calls and transcripts do not match one to one")
+    return derive(checked.drop("one_to_one"), sentiment_label=f"get({labels}, sentiment_label - 1)")
 
 
 def daily_metrics(paired_calls: DataFrame) -> DataFrame:

@@ -38,11 +38,6 @@ def ledger_columns(feed: Feed) -> list[str]:
     return [ROW_NO, *feed.required, *_MEASURES[feed]]
 
 
-def ledger_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Raw calls or transcripts, batch or streaming, as the typed rows that the ledger takes."""
-    return complete_rows(raw, feed).select(*ledger_columns(feed))
-
-
 def _day_totals(pairs: DataFrame) -> DataFrame:
     coarse, fine = fixed_point_parts("sentiment_score")
     terms = {
@@ -99,7 +94,8 @@ def _fill_values(counts: DataFrame) -> dict[str, float | str]:
     )
     fills = {name: medians.get(series, [0.0])[0] for series, name in enumerate(_SERIES)}
     label = _LABELS[min(labels)[1]] if labels else UNKNOWN_TEXT
-    return fills | {name: round(fills[name]) for name in _WHOLE_MEASURES} | {"sentiment_label": label}
+    whole = {name: round(fills[name]) for name in _WHOLE_MEASURES}
+    return fills | whole | {"sentiment_label": label}
 
 
 @dataclass(frozen=True)
@@ -129,7 +125,7 @@ class CallLedger:
     def absorb(
         self, entry: Entry, roster: Roster, calls: DataFrame, transcripts: DataFrame
     ) -> Affected:
-        """Record a delivery of ``ledger_rows`` in an open entry. Rows seen before change nothing.
+        """Record a delivery of raw rows in an open entry. Rows seen before change nothing.
 
         Only agents whose calls changed are affected, unless a fill, the roster or a setting did.
         """
@@ -169,9 +165,10 @@ class CallLedger:
     def compacted(self) -> dict[str, DataFrame]:
         """The same state with everything that has cancelled out removed."""
         steps = [*self._steps(CALLS), *self._steps(TRANSCRIPTS)]
+        totals = add_up(self._journal.appended("day_totals"), AGENT_DAY)
         return {
             **{name: net(self._journal.appended(name)) for name in steps},
-            "day_totals": add_up(self._journal.appended("day_totals"), AGENT_DAY).where("calls > 0"),
+            "day_totals": totals.where("calls > 0"),
             "value_counts": self._value_counts(),
         }
 
@@ -179,9 +176,9 @@ class CallLedger:
     def _steps(feed: Feed) -> list[str]:
         return [f"{feed.name}_first_by_{key}" for (key,) in feed.keys]
 
-    def _deduplicate(self, entry: Entry, feed: Feed, rows: DataFrame) -> DataFrame:
+    def _deduplicate(self, entry: Entry, feed: Feed, raw: DataFrame) -> DataFrame:
         first_step = self._journal.appended(self._steps(feed)[0])
-        changes = as_added(rows)
+        changes = as_added(complete_rows(raw.select(*ledger_columns(feed)), feed))
         for name, (key,) in zip(self._steps(feed), feed.keys):
             changes = first_per_key_changes(first_step, changes, key, ROW_NO)
             changes = entry.write_table(name, changes)

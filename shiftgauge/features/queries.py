@@ -26,7 +26,7 @@ from shiftgauge.features.inputs import (
 )
 from shiftgauge.features.pressure import carry_pressure, find_overload_spells
 from shiftgauge.features.roster import agent_context, set_aside_agents
-from shiftgauge.quality.queries import CALL_FEEDS, clean_folder
+from shiftgauge.quality.cleaning import CALL_FEEDS, clean_folder
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import scratch_path
 from shiftgauge.sources.tables import load_feeds
@@ -41,7 +41,7 @@ def daily_call_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_day_features(
     spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
-    """One leakage-free row per agent-day: metrics, rolling means, ratios and days since time off."""
+    """One leakage-free row per agent-day: metrics, rolling means, ratios, days since time off."""
     return load_features(spark, data_dir, window).select(
         *AGENT_DAY, "team", *DAILY_METRICS, *ROLLING_COLUMNS, *BASELINE_RATIOS, *RECOVERY_COLUMNS
     )

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.errors import DataError, check_integer
 from shiftgauge.features.agent_days import AGENT_DAY, DEFAULT_WINDOW, rolling_features
-from shiftgauge.features.ledger import CallLedger, ledger_rows
+from shiftgauge.features.ledger import CallLedger
 from shiftgauge.features.roster import Roster
 from shiftgauge.operators.upserts import differences
-from shiftgauge.schema import CALLS, TRANSCRIPTS
 from shiftgauge.sources.journal import Journal
 
 _TABLE = "agent_day_features"
@@ -24,15 +23,14 @@ class FeatureTable:
         self._ledger = CallLedger(self._journal, settings={"window": window})
         self._window = window
 
-    def refresh(self, roster: Roster, new_calls: DataFrame, new_transcripts: DataFrame) -> DataFrame:
-        """Take in raw rows, upsert the agent-days they change, and return those upserts.
+    def refresh(self, roster: Roster, calls: DataFrame, transcripts: DataFrame) -> DataFrame:
+        """Take in new raw rows, upsert the agent-days they change, and return those upserts.
 
         Everything is committed together, so a stopped refresh can simply be run again, and one
         that is repeated changes nothing.
         """
         with self._journal.publish(complete=False) as entry:
-            delivery = ledger_rows(new_calls, CALLS), ledger_rows(new_transcripts, TRANSCRIPTS)
-            affected = self._ledger.absorb(entry, roster, *delivery)
+            affected = self._ledger.absorb(entry, roster, calls, transcripts)
             stored = affected.among(self._journal.upserted(_TABLE, AGENT_DAY))
             fresh = rolling_features(affected.days, self._window)
             upserts = entry.write_table(_TABLE, differences(stored, fresh, AGENT_DAY))

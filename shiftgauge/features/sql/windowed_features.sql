@@ -12,8 +12,8 @@ WITH days AS (
         avg(avg_acw_seconds) OVER recent AS rolling_avg_acw_seconds,
         avg(avg_hold_seconds) OVER recent AS rolling_avg_hold_seconds,
         avg(avg_transfer_count) OVER recent AS rolling_avg_transfer_count,
-        if(abs(avg(avg_sentiment_score) OVER recent) <= 1e-9, 0, avg(avg_sentiment_score) OVER recent)
-            AS rolling_avg_sentiment_score,
+        if(abs(avg(avg_sentiment_score) OVER recent) <= 1e-9, 0,
+            avg(avg_sentiment_score) OVER recent) AS rolling_avg_sentiment_score,
         avg(negative_call_rate) OVER recent AS rolling_negative_call_rate,
         avg(avg_negative_keyword_count) OVER recent AS rolling_avg_negative_keyword_count,
         max(metric_date) OVER () AS recovery_snapshot_date

@@ -35,8 +35,12 @@ def records(text: str) -> str:
 
 
 def fields(record: str) -> str:
-    """The values of a well-quoted record, without enclosing quotes and with doubled ones undone."""
-    written = f"regexp_extract_all(concat({record}, ','), {constant(_FIELD_AND_COMMA)}, 1)"
-    inside = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    unquoted = f"""transform({written}, field -> if(startswith(field, '"'), {inside}, field))"""
-    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
+    """The fields of a well-quoted record, as they are written."""
+    matched = f"regexp_extract_all(concat({record}, ','), {constant(_FIELD_AND_COMMA)}, 1)"
+    return f"""if(contains({record}, '"'), {matched}, split({record}, ','))"""
+
+
+def unquoted(field: str) -> str:
+    """A field's value: without enclosing quotes, and with doubled ones undone."""
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inside}, {field})"""

@@ -99,7 +99,7 @@ def saved_model_scoring(
 
 
 def temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear baseline tested prospectively: fitted on earlier days, applied to the last week."""
+    """A prospective test: the linear baseline of the earlier days, applied to the last week."""
     return predict_final_days(training_set(spark, data_dir))
 
 

@@ -47,7 +47,9 @@ def round_doubles(rows: DataFrame, places: int, tolerance: float = 1e-12) -> Dat
     return derive(rows, **{name: round_half_even(name, places, tolerance) for name in doubles})
 
 
-def spread(rows: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str, str]]) -> DataFrame:
+def spread(
+    rows: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str, str]]
+) -> DataFrame:
     """Turn each row into one row per variant, a mapping of output name to SQL expression."""
     structs = [
         "struct(" + ", ".join(f"{value} AS {name}" for name, value in variant.items()) + ")"
@@ -62,9 +64,10 @@ def keep_computed(rows: DataFrame, condition: str) -> DataFrame:
     Spark pushes a ``where`` below the projection by pasting in a column's whole expression at
     every mention. Exploding an array of one or no elements filters in place.
     """
-    return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS _kept").drop("_kept")
+    return derive(rows, _kept=f"explode(if({condition}, array(true), NULL))").drop("_kept")
 
 
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Group by ``keys`` and sum every other column under its own name."""
-    return aggregate(rows, keys, **{name: f"sum({name})" for name in rows.columns if name not in keys})
+    sums = {name: f"sum({name})" for name in rows.columns if name not in keys}
+    return aggregate(rows, keys, **sums)

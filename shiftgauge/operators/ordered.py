@@ -40,7 +40,7 @@ def _attach_carry(sliced: DataFrame, carries: DataFrame, keys: Sequence[str]) ->
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]
 ) -> DataFrame:
-    """For each column, add ``running_<column>`` up to this row and the group's ``total_<column>``."""
+    """Per column, add ``running_<column>`` up to this row and the group's ``total_<column>``."""
     sliced = materialize(_slice(rows, keys, order), "slices")
 
     def sums(window: WindowSpec, last_row: int) -> dict[str, Column]:

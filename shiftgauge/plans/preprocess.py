@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from shiftgauge.errors import check_amount, raise_if_any
 from shiftgauge.quality.cleaning import CleanFeeds
 from shiftgauge.quality.outliers import IQR_MULTIPLIER
-from shiftgauge.quality.rejects import quarantine_tables
+from shiftgauge.quality.rejects import write_quarantine
 from shiftgauge.quality.report import evidence_builders, quality_document, quality_totals
 from shiftgauge.schema import FEEDS
 from shiftgauge.session import concurrently, map_concurrently
@@ -28,7 +28,7 @@ def run_preprocess(
 ) -> Entry:
     """Clean the five feeds and publish them with the evidence of every correction.
 
-    Rejected rows are always listed by number and reason; ``quarantine`` also copies their cells.
+    Rejected rows are always counted by reason; ``quarantine`` also writes the rows themselves.
     """
     check_amount("iqr_multiplier", iqr_multiplier, positive=True)
     clean = CleanFeeds(load_feeds(spark, input_dir))
@@ -46,7 +46,7 @@ def run_preprocess(
             lambda: entry.write_tables(cleaned),
         )
         if quarantine:
-            entry.write_tables(quarantine_tables(clean.raw, evidence["rejected_rows"]))
+            write_quarantine(entry, clean)
         totals = entry.write_table(QUALITY_TOTALS, quality_totals(evidence))
         report = quality_document(clean.raw, evidence, totals, iqr_multiplier)
         entry.write_document(QUALITY_REPORT, report)

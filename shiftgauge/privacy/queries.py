@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.privacy.publishing import MIN_GROUP_SIZE, export_pseudonymised, protected_summary
 from shiftgauge.privacy.requests import PERSONAL_TABLES, erase_agents, expire_texts
-from shiftgauge.scoring.queries import current_scores
+from shiftgauge.scoring.inputs import load_scores
 from shiftgauge.sources.scratch import scratch_path
 from shiftgauge.sources.tables import read_table, read_tables
 
@@ -18,7 +18,7 @@ def small_group_summary(
     spark: SparkSession, data_dir: str, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
     """Score summaries by team and role, without any group small enough to identify a person."""
-    return protected_summary(current_scores(spark, data_dir), min_group_size)
+    return protected_summary(load_scores(spark, data_dir), min_group_size)
 
 
 def pseudonymised_scores(

@@ -23,7 +23,8 @@ TONE_THRESHOLDS = (0.45, 0.75)
 
 def tone_against_label(raw_transcripts: DataFrame) -> DataFrame:
     """Cross-tabulate the tone that the sentiment score implies with the delivered label."""
-    scored = derive(read_values(raw_transcripts, TRANSCRIPTS), difficulty="(1 - sentiment_score) / 2")
+    values = read_values(raw_transcripts, TRANSCRIPTS)
+    scored = derive(values, difficulty="(1 - sentiment_score) / 2")
     tone = band("difficulty", SENTIMENT_LABELS, TONE_THRESHOLDS, TOLERANCE)
     counts = aggregate(
         scored, [f"{tone} AS tone", "sentiment_label AS label"], labelled="count(sentiment_label)"

@@ -12,10 +12,10 @@ Rows dropped in the last step still count towards the fills. Outliers are never
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.text import identifier
@@ -23,20 +23,29 @@ from shiftgauge.operators.dedupe import first_per_key
 from shiftgauge.operators.frames import derive
 from shiftgauge.operators.lookup import Lookup
 from shiftgauge.quality.imputation import Fill, apply_fills, find_fills
-from shiftgauge.quality.reading import complete_rows
+from shiftgauge.quality.reading import complete_rows, has_values
 from shiftgauge.schema import AGENTS, CALL_PAIR, CALLS, FEEDS, ROW_NO, TRANSCRIPTS, Feed, Kind
 from shiftgauge.session import concurrently
 from shiftgauge.sources.scratch import materialize
-from shiftgauge.sources.tables import Feeds
+from shiftgauge.sources.tables import Feeds, load_feeds
 
 ORPHAN_AGENT = "orphan_agent"
 UNMATCHED_PAIR = "unmatched_pair"
 
+# The feeds that it takes to clean either calls or transcripts.
+CALL_FEEDS = ("agents", "calls", "transcripts")
 
-def transcript_column(name: str) -> str:
-    """What a transcript's column is called next to those of its call, which may share its name."""
-    is_own = any(rule.name == name for rule in TRANSCRIPTS.fillable)
-    return name if is_own else f"_transcript_{name}"
+
+def paired_name(feed: Feed, column: str) -> str:
+    """What a column is called where calls and transcripts lie side by side.
+
+    Undeclared columns get their feed's name in front, because the other side may have them too.
+    """
+    return column if column in feed.columns else f"{feed.name}__{column}"
+
+
+_CALL_ROW = paired_name(CALLS, ROW_NO)
+_TRANSCRIPT_ROW = paired_name(TRANSCRIPTS, ROW_NO)
 
 
 def surviving_rows(raw: DataFrame, feed: Feed, columns: Collection[str] | None = None) -> DataFrame:
@@ -66,7 +75,8 @@ class CleanFeeds:
     def __init__(self, raw: Feeds, columns: Collection[str] | None = None) -> None:
         self.raw = raw
         self.survivors: dict[str, DataFrame] = {}
-        self.fills: dict[str, Fill] = {}
+        self.fills: dict[str, list[Fill]] = {}
+        self._own_columns: dict[str, list[str]] = {}
         self._columns = columns
         standalone = [name for name in raw if name not in (CALLS.name, TRANSCRIPTS.name)]
         steps = [partial(self._store, FEEDS[name]) for name in standalone]
@@ -77,34 +87,33 @@ class CleanFeeds:
     def _store(self, feed: Feed) -> None:
         rows = materialize(surviving_rows(self.raw[feed.name], feed, self._columns), feed.name)
         self.survivors[feed.name] = rows
-        self.fills.update(find_fills(rows, feed.fillable))
+        self.fills[feed.name] = find_fills(rows, feed.fillable)
+
+    def _side(self, feed: Feed) -> DataFrame:
+        rows = surviving_rows(self.raw[feed.name], feed, self._columns)
+        names = {paired_name(feed, name): name for name in rows.columns}
+        self._own_columns[feed.name] = [
+            f"{identifier(paired)} AS {identifier(own)}" for paired, own in names.items()
+        ]
+        return rows.toDF(*names)
 
     def _store_calls_with_transcripts(self) -> None:
-        calls = surviving_rows(self.raw[CALLS.name], CALLS, self._columns)
-        transcripts = surviving_rows(self.raw[TRANSCRIPTS.name], TRANSCRIPTS, self._columns)
-        partners = transcripts.toDF(*map(transcript_column, transcripts.columns))
-        call_id, transcript_id = map(transcript_column, CALL_PAIR)
+        transcripts = self._side(TRANSCRIPTS).withColumnsRenamed(
+            {name: f"partner_{name}" for name in CALL_PAIR}
+        )
         # Transcripts leave their last de-duplication partitioned and sorted by call_id. Comparing
         # the other id through a difference keeps it out of the join key and saves their shuffle.
-        same_pair = F.expr(f"call_id = {call_id} AND transcript_id - {transcript_id} = 0")
+        same_pair = "call_id = partner_call_id AND transcript_id - partner_transcript_id = 0"
         joined = derive(
-            calls.join(partners, same_pair, "full"),
-            call_id=f"coalesce(call_id, {call_id})",
-            transcript_id=f"coalesce(transcript_id, {transcript_id})",
+            self._side(CALLS).join(transcripts, F.expr(same_pair), "full"),
+            **{name: f"coalesce({name}, partner_{name})" for name in CALL_PAIR},
         )
-        self._joined = materialize(joined.drop(call_id, transcript_id), "calls")
-        self._side_columns = {
-            CALLS.name: [identifier(name) for name in calls.columns],
-            TRANSCRIPTS.name: [
-                name
-                if name in CALL_PAIR
-                else f"{identifier(transcript_column(name))} AS {identifier(name)}"
-                for name in transcripts.columns
-            ],
-        }
-        for name, side in self._side_columns.items():
-            self.survivors[name] = self._joined.selectExpr(*side).where(f"{ROW_NO} IS NOT NULL")
-        self.fills.update(find_fills(self._joined, CALLS.fillable + TRANSCRIPTS.fillable))
+        self._joined = materialize(joined.drop("partner_call_id", "partner_transcript_id"), "calls")
+        fills = find_fills(self._joined, CALLS.fillable + TRANSCRIPTS.fillable)
+        for feed in (CALLS, TRANSCRIPTS):
+            side = self._joined.selectExpr(*self._own_columns[feed.name])
+            self.survivors[feed.name] = side.where(f"{ROW_NO} IS NOT NULL")
+            self.fills[feed.name] = [fill for fill in fills if fill.rule in feed.rules]
 
     @cached_property
     def known_agents(self) -> Lookup:
@@ -119,8 +128,8 @@ class CleanFeeds:
         Start here when aggregating by agent: a join to the agents drops those far more cheaply
         afterwards.
         """
-        both_sides = f"{ROW_NO} IS NOT NULL AND {transcript_column(ROW_NO)} IS NOT NULL"
-        return apply_fills(self._joined.where(both_sides), self.fills.values())
+        matched = self._joined.where(has_values([_CALL_ROW, _TRANSCRIPT_ROW]))
+        return apply_fills(matched, self.fills[CALLS.name] + self.fills[TRANSCRIPTS.name])
 
     @cached_property
     def paired_calls(self) -> DataFrame:
@@ -130,12 +139,12 @@ class CleanFeeds:
 
     def filled(self, name: str) -> DataFrame:
         """One feed before relationship repair, for consumers that join it to the agents anyway."""
-        return apply_fills(self.survivors[name], self.fills.values())
+        return apply_fills(self.survivors[name], self.fills[name])
 
     def table(self, name: str) -> DataFrame:
         """One fully cleaned feed."""
         if name in (CALLS.name, TRANSCRIPTS.name):
-            return self.paired_calls.selectExpr(*self._side_columns[name])
+            return self.paired_calls.selectExpr(*self._own_columns[name])
         rows = self.filled(name)
         if name == AGENTS.name:
             return rows
@@ -149,10 +158,20 @@ class CleanFeeds:
         rows, row_no = self.survivors[name], ROW_NO
         reason = f"WHEN _known IS NULL THEN '{ORPHAN_AGENT}'"
         if name == CALLS.name:
-            rows = self._joined
-            reason += f" WHEN {transcript_column(ROW_NO)} IS NULL THEN '{UNMATCHED_PAIR}'"
+            rows, row_no = self._joined, _CALL_ROW
+            reason += f" WHEN {_TRANSCRIPT_ROW} IS NULL THEN '{UNMATCHED_PAIR}'"
         elif name == TRANSCRIPTS.name:
-            rows, row_no = self._joined, transcript_column(ROW_NO)
+            rows, row_no = self._joined, _TRANSCRIPT_ROW
             reason = f"WHEN _known IS NULL THEN '{UNMATCHED_PAIR}'"
         judged = self.known_agents.attach(rows.where(f"{row_no} IS NOT NULL"), [row_no], "left")
         return judged.selectExpr(f"{row_no} AS {ROW_NO}", f"CASE {reason} END AS reason")
+
+
+def clean_folder(
+    spark: SparkSession,
+    data_dir: str,
+    names: Iterable[str] = FEEDS,
+    columns: Collection[str] | None = None,
+) -> CleanFeeds:
+    """Load and clean the named feeds, carrying only the given optional columns (default: all)."""
+    return CleanFeeds(load_feeds(spark, data_dir, names), columns)

@@ -86,7 +86,8 @@ class CallTable:
         with self._journal.publish(complete=False) as entry:
             entry.write_tables({"calls": changed, "rejected_corrections": rejected})
         if self._journal.needs_compaction:
-            self._journal.replace({"calls": self._stored(), "rejected_corrections": self.rejected()})
+            folded = {"calls": self._stored(), "rejected_corrections": self.rejected()}
+            self._journal.replace(folded)
 
     def calls(self) -> DataFrame:
         """The current calls, each with its ``origin``: unchanged, updated or inserted."""

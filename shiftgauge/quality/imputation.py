@@ -68,7 +68,7 @@ def _commonest(rows: DataFrame, rules: Sequence[ColumnRule]) -> dict[str, str]:
     return {rules[series].name: value for series, value in winners.collect()}
 
 
-def find_fills(rows: DataFrame, rules: Iterable[ColumnRule]) -> dict[str, Fill]:
+def find_fills(rows: DataFrame, rules: Iterable[ColumnRule]) -> list[Fill]:
     """Work out the fill of each of the rules' columns that ``rows`` has."""
     rules = [rule for rule in rules if rule.name in rows.columns]
     medians, commonest = concurrently(
@@ -77,17 +77,16 @@ def find_fills(rows: DataFrame, rules: Iterable[ColumnRule]) -> dict[str, Fill]:
         lambda: _commonest(rows, [rule for rule in rules if not _takes_median(rule)]),
     )
     statistics = medians | commonest
-    return {rule.name: Fill.from_statistic(rule, statistics.get(rule.name)) for rule in rules}
+    return [Fill.from_statistic(rule, statistics.get(rule.name)) for rule in rules]
 
 
 def apply_fills(rows: DataFrame, fills: Iterable[Fill]) -> DataFrame:
-    """Fill the gaps of the columns that ``rows`` has, then round whole numbers half to even."""
+    """Fill the gaps, then round whole numbers half to even."""
     filled = {}
     for fill in fills:
-        if fill.rule.name in rows.columns:
-            value = F.coalesce(fill.rule.name, F.lit(fill.value))
-            is_whole = fill.rule.kind is Kind.WHOLE
-            filled[fill.rule.name] = F.rint(value).cast("long") if is_whole else value
+        value = F.coalesce(fill.rule.name, F.lit(fill.value))
+        is_whole = fill.rule.kind is Kind.WHOLE
+        filled[fill.rule.name] = F.rint(value).cast("long") if is_whole else value
     return rows.withColumns(filled)
 
 

@@ -34,7 +34,7 @@ def cell_classes(rule: ColumnRule) -> dict[str, str]:
 def by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Stack one report per feed, each labelled with its ``table_name``."""
     return union_all(
-        report.selectExpr(f"{constant(name)} AS table_name", "*") for name, report in reports.items()
+        rows.selectExpr(f"{constant(name)} AS table_name", "*") for name, rows in reports.items()
     )
 
 

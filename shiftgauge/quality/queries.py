@@ -2,32 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.quality import audits, outliers, profiling, relationships, validation
-from shiftgauge.quality.cleaning import CleanFeeds
+from shiftgauge.quality.cleaning import CALL_FEEDS, clean_folder
 from shiftgauge.quality.corrections import CallTable
-from shiftgauge.quality.rejects import quarantine_tables, rejection_reasons
+from shiftgauge.quality.rejects import write_quarantine
 from shiftgauge.quality.report import imputation_evidence
 from shiftgauge.schema import CALLS, DAILY_LABELS, FEEDS, RECEIVED_AT, TIMEOFF, TRANSCRIPTS
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import scratch_path
 from shiftgauge.sources.tables import load_feeds, read_table
 
-CALL_FEEDS = ("agents", "calls", "transcripts")
-
-
-def clean_folder(
-    spark: SparkSession,
-    data_dir: str,
-    names: Iterable[str] = FEEDS,
-    columns: Collection[str] | None = None,
-) -> CleanFeeds:
-    """Load and clean the named feeds, carrying only the given optional columns (default: all)."""
-    return CleanFeeds(load_feeds(spark, data_dir, names), columns)
-
 
 def clean_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster with typed values, one row per agent and its gaps filled."""
@@ -59,9 +45,7 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Quarantine the raw rows that cleaning removes, and list each with its reason."""
     clean = clean_folder(spark, data_dir, columns=())
     with Journal(spark, output_dir or scratch_path(spark, "quarantine")).publish() as entry:
-        reasons = entry.write_table("rejected_rows", rejection_reasons(clean))
-        entry.write_tables(quarantine_tables(clean.raw, reasons))
-    return reasons
+        return write_quarantine(entry, clean)
 
 
 def cell_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def _parse(raw: DataFrame, rule: ColumnRule) -> tuple[str, str]:
     return PARSERS[rule.kind](cell), is_missing(cell)
 
 
+def _rules(raw: DataFrame, feed: Feed) -> list[ColumnRule]:
+    """Callers may have left out the declared columns that they do not need."""
+    return [rule for rule in feed.rules if rule.name in raw.columns]
+
+
 def _undeclared(raw: DataFrame, feed: Feed) -> list[str]:
     return [name for name in raw.columns if name not in feed.columns]
 
@@ -32,7 +37,7 @@ def _undeclared(raw: DataFrame, feed: Feed) -> list[str]:
 def parse_cells(raw: DataFrame, feed: Feed) -> DataFrame:
     """Type the declared columns without judging their range, and flag the missing cells."""
     columns = [identifier(name) for name in _undeclared(raw, feed)]
-    for rule in feed.rules:
+    for rule in _rules(raw, feed):
         value, missing = _parse(raw, rule)
         columns += [f"{value} AS {rule.name}", f"{missing} AS {missing_flag(rule.name)}"]
     return raw.selectExpr(*columns)
@@ -53,7 +58,7 @@ def read_values(raw: DataFrame, feed: Feed) -> DataFrame:
         f"if({is_valid(rule.name, rule)}, {rule.name}, NULL) AS {rule.name}"
         if rule.is_restricted
         else rule.name
-        for rule in feed.rules
+        for rule in _rules(raw, feed)
     ]
     return parse_cells(raw, feed).selectExpr(*declared, *map(undeclared, _undeclared(raw, feed)))
 

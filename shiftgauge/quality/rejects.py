@@ -1,70 +1,115 @@
-"""Which raw rows cleaning removed, and why."""
+"""Which raw rows cleaning removed, and why.
+
+Cleaning narrows a feed in nested steps: all rows, the complete ones, the first of each set of
+exact copies, and the survivors of the keys. A row's reason is the step at which it drops out.
+Only row numbers and hashes are shuffled to find that, never the cells.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shiftgauge.functions.text import constant, text_at
-from shiftgauge.operators.frames import aggregate, union_all
+from shiftgauge.functions.text import constant
+from shiftgauge.operators.frames import add_up, aggregate, spread, union_all
 from shiftgauge.quality.cleaning import ORPHAN_AGENT, UNMATCHED_PAIR, CleanFeeds
-from shiftgauge.quality.reading import has_values, read_values, version_hashes
+from shiftgauge.quality.profiling import by_table
+from shiftgauge.quality.reading import complete_rows, has_values, read_values, version_hashes
 from shiftgauge.schema import FEEDS, ROW_NO, Feed
-from shiftgauge.sources.tables import Feeds
+from shiftgauge.sources.journal import Entry
 
 MISSING_REQUIRED = "missing_required"
+EXACT_DUPLICATE = "exact_duplicate"
+DUPLICATE_KEY = "duplicate_key"
+
+
+def _versions(raw: DataFrame, feed: Feed) -> DataFrame:
+    """One row per set of exact copies: whether it is complete, its size and its first row."""
+    hashed = read_values(raw, feed).selectExpr(
+        ROW_NO,
+        f"{has_values(feed.required)} AS is_complete",
+        *version_hashes(feed.columns + feed.extra_columns(raw.columns)),
+    )
+    return aggregate(hashed, hashed.columns[1:], copies="count(*)", **{ROW_NO: f"min({ROW_NO})"})
+
+
+def _feed_removals(clean: CleanFeeds, feed: Feed) -> DataFrame:
+    def tally(rows: DataFrame, amounts: dict[str, str]) -> DataFrame:
+        variants = [
+            {"reason": constant(reason), "removed_rows": f"coalesce({amount}, 0)"}
+            for reason, amount in amounts.items()
+        ]
+        return spread(rows, [], variants)
+
+    before_keys = {
+        MISSING_REQUIRED: "sum(if(is_complete, 0, copies))",
+        EXACT_DUPLICATE: "sum(if(is_complete, copies - 1, 0))",
+        DUPLICATE_KEY: "count_if(is_complete)",
+    }
+    after_keys = {DUPLICATE_KEY: "-count(*)"} | {
+        reason: f"count_if(fate = {constant(reason)})" for reason in (ORPHAN_AGENT, UNMATCHED_PAIR)
+    }
+    fates = clean.fates(feed.name).withColumnRenamed("reason", "fate")
+    return tally(_versions(clean.raw[feed.name], feed), before_keys).union(tally(fates, after_keys))
+
 
-# In the order of the cleaning steps. A row's reason is the furthest stage that it gets to.
-REASONS = (MISSING_REQUIRED, "exact_duplicate", "duplicate_key", ORPHAN_AGENT, UNMATCHED_PAIR)
+def removal_counts(clean: CleanFeeds) -> DataFrame:
+    """The ``removed_rows`` per ``table_name`` and ``reason``, zeros included."""
+    parts = by_table({name: _feed_removals(clean, FEEDS[name]) for name in clean.raw})
+    return add_up(parts, ["table_name", "reason"])
 
 
-def _stages_reached(clean: CleanFeeds, feed: Feed) -> DataFrame:
+def _duplicates(clean: CleanFeeds, feed: Feed) -> DataFrame:
+    """Subtract the nested sets of row numbers as 64-bit masks, in one pre-aggregated shuffle."""
     raw = clean.raw[feed.name]
-    values = read_values(raw, feed)
-    is_complete = has_values(feed.required)
-    key = feed.keys[0]
-    versions = values.where(is_complete).selectExpr(
-        ROW_NO, *key, *version_hashes(feed.columns + feed.extra_columns(raw.columns))
+    steps = [
+        complete_rows(raw, feed),
+        _versions(raw, feed).where("is_complete"),
+        clean.survivors[feed.name],
+    ]
+    bits = union_all(
+        rows.selectExpr(
+            f"{step} AS step", f"{ROW_NO} & -64 AS block", f"1L << int({ROW_NO} & 63) AS bit"
+        )
+        for step, rows in enumerate(steps)
+    )
+    lost = {
+        reason: f"bit_xor(if(step IN ({step}, {step + 1}), bit, 0L))"
+        for step, reason in enumerate((EXACT_DUPLICATE, DUPLICATE_KEY))
+    }
+    masks = spread(
+        aggregate(bits, ["block"], **lost),
+        ["block"],
+        [{"reason": constant(reason), "mask": reason} for reason in lost],
     )
-    originals = aggregate(versions, versions.columns[1:], **{ROW_NO: f"min({ROW_NO})"})
-    repair_stages = " ".join(
-        f"WHEN {constant(reason)} THEN {REASONS.index(reason)}"
-        for reason in (ORPHAN_AGENT, UNMATCHED_PAIR)
+    places = masks.where("mask != 0").selectExpr("*", "explode(sequence(0, 63)) AS place")
+    return places.where("bit_get(mask, place) = 1").selectExpr(
+        f"block + place AS {ROW_NO}", "reason"
     )
+
+
+def _feed_rejections(clean: CleanFeeds, feed: Feed) -> DataFrame:
+    incomplete = read_values(clean.raw[feed.name], feed).where(f"NOT {has_values(feed.required)}")
     return union_all(
         [
-            values.selectExpr(ROW_NO, f"if({is_complete}, 1, 0) AS stage"),
-            originals.selectExpr(ROW_NO, "2 AS stage"),
-            clean.fates(feed.name).selectExpr(
-                ROW_NO, f"CASE reason {repair_stages} ELSE {len(REASONS)} END AS stage"
-            ),
+            incomplete.selectExpr(ROW_NO, f"{constant(MISSING_REQUIRED)} AS reason"),
+            _duplicates(clean, feed),
+            clean.fates(feed.name).where("reason IS NOT NULL"),
         ]
     )
 
 
 def rejection_reasons(clean: CleanFeeds) -> DataFrame:
-    """``table_name``, ``row_no`` and ``reason`` of every raw row that is not in its cleaned table.
-
-    Only row numbers and hashes are shuffled, never the cells.
-    """
-    names = list(clean.raw)
-    reached = union_all(
-        _stages_reached(clean, FEEDS[name]).selectExpr(f"{index} AS feed", "*")
-        for index, name in enumerate(names)
-    )
-    furthest = aggregate(reached, ["feed", ROW_NO], stage="max(stage)")
-    return furthest.where(f"stage < {len(REASONS)}").selectExpr(
-        f"{text_at(names, 'feed')} AS table_name", ROW_NO, f"{text_at(REASONS, 'stage')} AS reason"
-    )
+    """``table_name``, ``row_no`` and ``reason`` of every raw row that cleaning removes."""
+    return by_table({name: _feed_rejections(clean, FEEDS[name]) for name in clean.raw})
 
 
-def quarantine_tables(raw: Feeds, reasons: DataFrame) -> dict[str, DataFrame]:
-    """For each feed, the rejected rows with their raw cells and their ``rejection_reason``."""
-    return {
-        f"rejected_{name}": rows.join(
-            reasons.where(f"table_name = {constant(name)}").selectExpr(
-                ROW_NO, "reason AS rejection_reason"
-            ),
-            ROW_NO,
-        )
-        for name, rows in raw.items()
-    }
+def write_quarantine(entry: Entry, clean: CleanFeeds) -> DataFrame:
+    """Write and return the list of rejected rows, and write each feed's with their raw cells."""
+    listed = entry.write_table("rejected_rows", rejection_reasons(clean))
+
+    def with_cells(name: str) -> DataFrame:
+        own = listed.where(f"table_name = {constant(name)}")
+        return clean.raw[name].join(own.selectExpr(ROW_NO, "reason AS rejection_reason"), ROW_NO)
+
+    entry.write_tables({f"rejected_{name}": with_cells(name) for name in clean.raw})
+    return listed

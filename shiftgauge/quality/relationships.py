@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shiftgauge.functions.dates import utc_date
 from shiftgauge.functions.text import constant
 from shiftgauge.operators.frames import aggregate, spread, union_all
-from shiftgauge.quality.cleaning import ORPHAN_AGENT, UNMATCHED_PAIR, CleanFeeds, transcript_column
-from shiftgauge.schema import RECEIVED_AT
+from shiftgauge.quality.cleaning import ORPHAN_AGENT, UNMATCHED_PAIR, CleanFeeds, paired_name
+from shiftgauge.schema import CALLS, RECEIVED_AT, TRANSCRIPTS
 
 # Gaps that repair cannot close. They are reported as warnings.
 WARNING_CHECKS = ("missing_agent_day_labels", "agents_without_timeoff")
@@ -79,7 +79,8 @@ def calls_lost_to_holes(clean: CleanFeeds) -> DataFrame:
 
 def arrival_lags(paired_calls: DataFrame) -> DataFrame:
     """Per call date, how many days it took until calls and their transcripts had both arrived."""
-    complete_at = f"greatest({RECEIVED_AT}, {transcript_column(RECEIVED_AT)})"
+    arrivals = [paired_name(feed, RECEIVED_AT) for feed in (CALLS, TRANSCRIPTS)]
+    complete_at = f"greatest({', '.join(arrivals)})"
     lag = f"datediff({utc_date(complete_at)}, call_date) AS lag_days"
     lags = aggregate(paired_calls, ["call_date", lag], calls="count(*)")
     by_lag = Window.partitionBy("call_date").orderBy("lag_days")

@@ -13,7 +13,7 @@ from shiftgauge.quality.cleaning import CleanFeeds
 from shiftgauge.quality.imputation import describe_fills
 from shiftgauge.quality.outliers import IQR_MULTIPLIER, outlier_report
 from shiftgauge.quality.profiling import by_table, cell_faults
-from shiftgauge.quality.rejects import REASONS, rejection_reasons
+from shiftgauge.quality.rejects import removal_counts
 from shiftgauge.quality.relationships import WARNING_CHECKS, relationship_checks
 from shiftgauge.schema import FEEDS, MISSING_MARKERS
 from shiftgauge.session import map_concurrently
@@ -36,12 +36,7 @@ _POLICY = {
 def imputation_evidence(clean: CleanFeeds) -> DataFrame:
     """Which columns cleaning filled, how many cells, by which strategy and with which value."""
     return by_table(
-        {
-            name: describe_fills(
-                clean.survivors[name], (clean.fills[rule.name] for rule in FEEDS[name].fillable)
-            )
-            for name in clean.raw
-        }
+        {name: describe_fills(clean.survivors[name], clean.fills[name]) for name in clean.raw}
     )
 
 
@@ -51,7 +46,7 @@ def evidence_builders(
     """How to compute each evidence table. They are independent, so they can run side by side."""
     cleaned = {name: clean.table(name) for name in clean.raw}
     return {
-        "rejected_rows": lambda: rejection_reasons(clean),
+        "removals": lambda: removal_counts(clean),
         "outliers": lambda: outlier_report(cleaned, iqr_multiplier),
         "cell_faults": lambda: cell_faults(clean.raw),
         "imputation": lambda: imputation_evidence(clean),
@@ -65,7 +60,7 @@ def quality_totals(evidence: Mapping[str, DataFrame]) -> DataFrame:
     sources = {
         "rows": ("cell_faults", f"max({all_cells})"),
         "invalid": ("cell_faults", "sum(unreadable_cells + out_of_range_cells)"),
-        "removed": ("rejected_rows", "count(*)"),
+        "removed": ("removals", "sum(removed_rows)"),
         "filled": ("imputation", "sum(filled_cells)"),
         "outliers": ("outliers", "sum(outlier_count)"),
     }
@@ -103,8 +98,9 @@ def quality_status(raw: Feeds) -> str:
     A single invalid cell settles it, so the feeds are probed from small to large, and the whole
     evidence is only computed for a delivery without any.
     """
-    for name in ("daily_labels", "timeoff", "agents", "calls", "transcripts"):
-        if cell_faults({name: raw[name]}).where("unreadable_cells + out_of_range_cells > 0").collect():
+    for name in ("timeoff", "agents", "daily_labels", "calls", "transcripts"):
+        faults = cell_faults({name: raw[name]}).collect()
+        if any(column.unreadable_cells or column.out_of_range_cells for column in faults):
             return PASSED_WITH_WARNINGS
     builders = evidence_builders(CleanFeeds(raw))
     totals = quality_totals({name: build() for name, build in builders.items()})
@@ -115,11 +111,7 @@ def quality_document(
     raw: Feeds, evidence: Mapping[str, DataFrame], totals: DataFrame, iqr_multiplier: float
 ) -> dict[str, Any]:
     """The nested JSON report. What is collected has one row per declared column at most."""
-    small_tables = {
-        **evidence,
-        "rejected_rows": evidence["rejected_rows"].groupBy("table_name", "reason").count(),
-        "totals": totals,
-    }
+    small_tables = {**evidence, "totals": totals}
     rows = map_concurrently(
         totals.sparkSession,
         lambda name: [row.asDict() for row in small_tables[name].collect()],
@@ -137,10 +129,10 @@ def quality_document(
         return {row.pop("column_name"): row for row in section(table, feed)}
 
     def describe(feed: str) -> dict[str, Any]:
-        removed = {row["reason"]: row["count"] for row in section("rejected_rows", feed)}
+        removed = {row["reason"]: row["removed_rows"] for row in section("removals", feed)}
         return section("totals", feed)[0] | {
             "extra_columns": sorted(FEEDS[feed].extra_columns(raw[feed].columns)),
-            "removed_by_reason": dict.fromkeys(REASONS, 0) | removed,
+            "removed_by_reason": removed,
             "cells": per_column("cell_faults", feed),
             "filled": per_column("imputation", feed),
             "outliers": per_column("outliers", feed),

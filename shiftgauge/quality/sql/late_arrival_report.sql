@@ -2,7 +2,8 @@
 -- uses: clean_calls, clean_transcripts
 WITH lags AS (
     SELECT c.call_date,
-        make_timestamp(epoch_us(greatest(rc.received_at, rt.received_at)))::DATE - c.call_date AS lag
+        make_timestamp(epoch_us(greatest(rc.received_at, rt.received_at)))::DATE
+            - c.call_date AS lag
     FROM clean_calls c
     JOIN clean_transcripts t USING (call_id)
     JOIN calls rc ON rc.row_no = c.row_no

@@ -1,7 +1,8 @@
 -- The holes in the agent-by-date grid and the calls on them.
 -- uses: clean_agents, clean_calls, clean_daily_labels
 WITH grid AS (
-    SELECT agent_id, unnest((SELECT list(DISTINCT label_date) FROM clean_daily_labels)) AS label_date
+    SELECT agent_id,
+        unnest((SELECT list(DISTINCT label_date) FROM clean_daily_labels)) AS label_date
     FROM clean_agents
 )
 SELECT g.agent_id, g.label_date, count(c.call_id) AS lost_calls

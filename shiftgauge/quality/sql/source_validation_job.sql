@@ -22,7 +22,8 @@ SELECT 'unknown_agent', table_name, 'agent_id',
 FROM column_rules LEFT JOIN read_cells USING (table_name, column_name)
 WHERE column_name = 'agent_id' AND table_name != 'agents' GROUP BY table_name
 UNION ALL
-SELECT 'no_timeoff', 'agents', 'agent_id', count(*) FROM known ANTI JOIN read_timeoff USING (agent_id)
+SELECT 'no_timeoff', 'agents', 'agent_id', count(*)
+FROM known ANTI JOIN read_timeoff USING (agent_id)
 UNION ALL
 SELECT 'unmatched_pair', side, 'call_id+transcript_id', count(call_id)
 FROM (VALUES ('calls'), ('transcripts')) AS sides(side)

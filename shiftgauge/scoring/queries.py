@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftgauge.features.agent_days import AGENT_DAY, DEFAULT_WINDOW, latest_features
-from shiftgauge.features.inputs import load_agent_days
+from shiftgauge.features.agent_days import AGENT_DAY
 from shiftgauge.scoring.explanations import EXPLANATION_COLUMNS, explain_scores
+from shiftgauge.scoring.inputs import load_components, load_scores
 from shiftgauge.scoring.rules import COMPONENT_SCORES, Weights
-from shiftgauge.scoring.scores import add_components, add_risk_score, factor_points, rescore
+from shiftgauge.scoring.scores import add_risk_score, factor_points, rescore
 
 WEIGHT_SCENARIOS = {
     "equal": Weights(0.25, 0.25, 0.25, 0.25),
@@ -19,43 +19,32 @@ WEIGHT_SCENARIOS = {
 }
 
 
-def _components(
-    spark: SparkSession, data_dir: str, windows: Sequence[int] = (DEFAULT_WINDOW,)
-) -> DataFrame:
-    return add_components(latest_features(load_agent_days(spark, data_dir), windows))
-
-
-def current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's latest inputs, components, score and level under the default settings."""
-    return add_risk_score(_components(spark, data_dir))
-
-
 def component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's workload, efficiency friction, tone and recovery components, from 0 to 100."""
-    return _components(spark, data_dir).select(*AGENT_DAY, *COMPONENT_SCORES)
+    return load_components(spark, data_dir).select(*AGENT_DAY, *COMPONENT_SCORES)
 
 
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four evidence sentences per score, and an overall one that names its largest component."""
-    return explain_scores(current_scores(spark, data_dir)).select("agent_id", *EXPLANATION_COLUMNS)
+    return explain_scores(load_scores(spark, data_dir)).select("agent_id", *EXPLANATION_COLUMNS)
 
 
 def score_factor_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve factors behind each agent's score, and the points that each adds."""
-    return factor_points(_components(spark, data_dir))
+    return factor_points(load_components(spark, data_dir))
 
 
 def weight_scenarios(
     spark: SparkSession, data_dir: str, scenarios: Mapping[str, Weights] = WEIGHT_SCENARIOS
 ) -> DataFrame:
     """All agents rescored under other weights, to show whose level depends on the weighting."""
-    return rescore(_components(spark, data_dir), scenarios)
+    return rescore(load_components(spark, data_dir), scenarios)
 
 
 def window_scenarios(
     spark: SparkSession, data_dir: str, windows: Sequence[int] = (1, 3, 7, 14)
 ) -> DataFrame:
     """All agents rescored under several rolling windows, to tell short spikes from lasting load."""
-    return add_risk_score(_components(spark, data_dir, windows)).select(
+    return add_risk_score(load_components(spark, data_dir, windows)).select(
         "window_rows", "agent_id", "calls_vs_baseline", "risk_score", "risk_level"
     )

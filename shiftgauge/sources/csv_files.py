@@ -40,9 +40,7 @@ def read_csv(
     1 in the order of file name and position. A file that may hold line breaks inside quotes
     cannot be split among tasks, so deliver a large feed as many files or rule such breaks out.
     """
-    cells = spark.read.options(**_DIALECT, multiLine=quoted_line_breaks, enforceSchema=False).csv(
-        path
-    )
+    cells = _read_cells(spark, path, quoted_line_breaks)
     metadata_types = {ROW_NO: "bigint", RECEIVED_AT: "timestamp"}
 
     def loaded(name: str):
@@ -63,6 +61,30 @@ def read_csv(
     )
 
 
+def _read_cells(spark: SparkSession, path: str, quoted_line_breaks: bool) -> DataFrame:
+    """All files must have the same header and the same line ending."""
+    reader = spark.read.options(**_DIALECT, multiLine=quoted_line_breaks, enforceSchema=False)
+    first_line = quoted_line_breaks and spark.read.text(path, lineSep="\n").first()
+    if not (first_line and first_line.value.endswith("\r")):
+        return reader.csv(path)
+
+    # Once the parser takes CRLF for the record end, it also rewrites CRLF inside quotes. So
+    # records are cut at the line feed, and the carriage return is taken off their last cell.
+    rows = reader.csv(path, lineSep="\n")
+    cells = [identifier(name) for name in rows.columns]
+    is_last = [
+        " AND ".join(f"{later} IS NULL" for later in cells[place + 1 :]) or "true"
+        for place in range(len(cells))
+    ]
+    return rows.where(rf"NOT ({cells[0]} <=> '\r' AND {is_last[0]})").selectExpr(
+        *(
+            rf"if({last} AND endswith({cell}, '\r'), left({cell}, length({cell}) - 1), {cell})"
+            f" AS {identifier(name.removesuffix('\r'))}"
+            for name, cell, last in zip(rows.columns, cells, is_last)
+        )
+    )
+
+
 def _number_records(records: DataFrame) -> DataFrame:
     """Turn each record's place within its file split into a place within the whole export.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.features.inputs import ROSTER_FEEDS, prepare_roster
-from shiftgauge.quality.queries import clean_folder
+from shiftgauge.quality.cleaning import clean_folder
 from shiftgauge.sources.scratch import scratch_path
 from shiftgauge.sources.tables import load_feeds
 from shiftgauge.streaming.calls import CallIntake, DailyWorkload, WorkloadAlerts

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.errors import check_integer
 from shiftgauge.features.agent_days import AGENT_DAY, DEFAULT_WINDOW, latest_features
-from shiftgauge.features.ledger import CallLedger, ledger_columns, ledger_rows
+from shiftgauge.features.ledger import CallLedger, ledger_columns
 from shiftgauge.features.roster import Roster
-from shiftgauge.operators.frames import derive
 from shiftgauge.operators.upserts import differences
 from shiftgauge.schema import CALLS, TRANSCRIPTS
 from shiftgauge.scoring.rules import COMPONENT_SCORES, DEFAULT_WEIGHTS, Weights
@@ -40,19 +39,15 @@ class LiveScores(StreamJob):
 
     def transform(self, calls: DataFrame, transcripts: DataFrame) -> DataFrame:
         """Both feeds as one stream, so that one checkpoint and one commit cover the two."""
-        return derive(ledger_rows(calls, CALLS), is_call="true").unionByName(
-            derive(ledger_rows(transcripts, TRANSCRIPTS), is_call="false"), allowMissingColumns=True
+        return calls.selectExpr(*ledger_columns(CALLS), "true AS is_call").unionByName(
+            transcripts.selectExpr(*ledger_columns(TRANSCRIPTS), "false AS is_call"),
+            allowMissingColumns=True,
         )
 
     def write(self, batch: DataFrame, entry: Entry) -> None:
         """Record the delivery, rescore the agents it affects and upsert the scores that moved."""
-        batch.persist()
-        try:
-            calls = batch.where("is_call").select(*ledger_columns(CALLS))
-            transcripts = batch.where("NOT is_call").select(*ledger_columns(TRANSCRIPTS))
-            affected = self._ledger.absorb(entry, self._roster, calls, transcripts)
-        finally:
-            batch.unpersist()
+        calls, transcripts = batch.where("is_call"), batch.where("NOT is_call")
+        affected = self._ledger.absorb(entry, self._roster, calls, transcripts)
         components = add_components(latest_features(affected.days, [self._window]))
         scores = add_risk_score(components, self._weights).select(
             *AGENT_DAY, *COMPONENT_SCORES, "risk_score", "risk_level"

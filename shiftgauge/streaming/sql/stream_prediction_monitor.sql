@@ -1,6 +1,7 @@
 -- Prediction figures per model and day.
 -- uses: usable_predictions
-SELECT model, metric_date, count(actual) AS usable_rows, min(total) - count(actual) AS unusable_rows,
+SELECT model, metric_date, count(actual) AS usable_rows,
+    min(total) - count(actual) AS unusable_rows,
     avg(probability) AS mean_probability, avg(actual) AS positive_rate,
     avg(predicted) AS flagged_rate, avg(abs(predicted - actual)) AS error_rate,
     avg((probability - actual) ** 2) AS brier_score

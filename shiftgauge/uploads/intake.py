@@ -39,7 +39,9 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
         rows, lines=f"if({csv_text.is_well_quoted('text')}, {csv_text.records('text')}, NULL)"
     )
     rows = derive(
-        rows, header=csv_text.fields("get(lines, 0)"), records="slice(lines, 2, array_size(lines))"
+        rows,
+        header=f"transform({csv_text.fields('get(lines, 0)')}, f -> {csv_text.unquoted('f')})",
+        records="slice(lines, 2, array_size(lines))",
     )
     has_long_record = f"exists(records, line -> size({csv_text.fields('line')}) > size(header))"
     status = f"""CASE
@@ -90,19 +92,19 @@ def accepted_cells(uploads: DataFrame) -> DataFrame:
         "upload_id",
         "record_index + 1L AS record_no",
         "feed",
-        f"inline(arrays_zip(header, {csv_text.fields('record')})) AS (column_name, cell)",
+        f"inline(arrays_zip(header, {csv_text.fields('record')})) AS (column_name, field)",
     )
+    cells = derive(cells, cell=csv_text.unquoted("field"))
     cell = f"if({is_missing('cell')}, NULL, cell) AS cell"
     return cells.selectExpr("upload_id", "record_no", "column_name", "feed", cell)
 
 
 def header_changes(uploads: DataFrame) -> DataFrame:
     """The uploads whose set of column names differs from their sender's previous one."""
-    readable = keep_computed(inspect_uploads(uploads), _HAS_HEADER)
-    headers = materialize(
-        readable.selectExpr("upload_id", "uploaded_at", "site", "feed", "sort_array(header) AS names"),
-        "upload-headers",
+    readable = keep_computed(inspect_uploads(uploads), _HAS_HEADER).selectExpr(
+        "upload_id", "uploaded_at", "site", "feed", "sort_array(header) AS names"
     )
+    headers = materialize(readable, "upload-headers")
     successive = with_previous(
         headers, ["site", "feed"], ["uploaded_at", "upload_id"], ["upload_id", "names"]
     )
