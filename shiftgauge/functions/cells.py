@@ -41,18 +41,25 @@ def parse_id(cell: str) -> str:
     END"""
 
 
-def parse_number(cell: str) -> str:
-    """An ASCII decimal with optional sign, fraction and exponent."""
+def _decimal(cell: str, plain_spelling: str, plain_value: str) -> str:
     general = f"double({trimmed(cell)})"
-    plain_fraction = r"-?[0-9]{1,9}\.[0-9]++"
     return f"""CASE
-        WHEN {matches(cell, "[0-9]{1,9}")} THEN double(int({cell}))
-        WHEN {matches(cell, plain_fraction)} THEN double({cell})
+        WHEN {matches(cell, plain_spelling)} THEN {plain_value}
         WHEN {_is_spelled(cell, _NUMBER)}
             THEN if(abs({general}) < {double(NUMBER_LIMIT)}, {general}, NULL)
     END + 0D"""
 
 
+def parse_number(cell: str) -> str:
+    """An ASCII decimal with optional sign, fraction and exponent."""
+    return _decimal(cell, r"-?[0-9]\.[0-9]++", f"double({cell})")
+
+
+def parse_whole(cell: str) -> str:
+    """The same as ``parse_number``, but quickest on bare digits."""
+    return _decimal(cell, "[0-9]{1,9}", f"double(int({cell}))")
+
+
 def parse_date(cell: str) -> str:
     """A real day as YYYYMMDD or YYYY-MM-DD; a time of day after the latter is dropped."""
     dashed = f"regexp_replace({trimmed(cell)}, {constant(_DATE_PARTS)}, '$1-$2-$3')"
@@ -72,12 +79,17 @@ def parse_flag(cell: str) -> str:
 
 def parse_text(cell: str) -> str:
     """The trimmed text, or null if the cell is missing or nothing is left."""
-    return f"nullif({trimmed(f'if({is_missing(cell)}, NULL, {cell})')}, '')"
+    visible_ends = (f"substr(binary({cell}), {end}, 1) BETWEEN X'21' AND X'7E'" for end in (1, -1))
+    return f"""CASE
+        WHEN {is_missing(cell)} THEN NULL
+        WHEN {" AND ".join(visible_ends)} THEN {cell}
+        ELSE nullif({trimmed(cell)}, '')
+    END"""
 
 
 PARSERS = {
     Kind.ID: parse_id,
-    Kind.WHOLE: parse_number,
+    Kind.WHOLE: parse_whole,
     Kind.NUMBER: parse_number,
     Kind.DATE: parse_date,
     Kind.TEXT: parse_text,

@@ -15,6 +15,8 @@ from shiftgauge.operators.frames import literal_table
 from shiftgauge.schema import MISSING_MARKERS
 
 FIFTH = datetime.date(2026, 3, 5)
+NUMBERS = {"+7": 7, "07": 7, "7.": 7, ".5": 0.5, "0.5": 0.5, "7e0": 7, "\t-1.5\xa0": -1.5, "7\n": 7}
+NO_NUMBERS = ["1d", "1f", "1,204", "inf", "0x1F", "1_0", "４２", "1e12", "1e999", ".", " ", "\x017"]
 
 
 def evaluate(spark, expression: str, inputs, kind: str = "string") -> dict:
@@ -26,11 +28,8 @@ def evaluate(spark, expression: str, inputs, kind: str = "string") -> dict:
 @pytest.mark.parametrize(
     ("parse", "readable", "unreadable"),
     [
-        (
-            cells.parse_number,
-            {"+7": 7, "07": 7, "7.": 7, ".5": 0.5, "7e0": 7, "\t-1.25\xa0": -1.25, "7\n": 7},
-            ["1d", "1f", "1,204", "inf", "0x1F", "1_0", "４２", "1e12", "1e999", ".", " ", "\x017"],
-        ),
+        (cells.parse_number, NUMBERS, NO_NUMBERS),
+        (cells.parse_whole, NUMBERS, NO_NUMBERS),
         (
             cells.parse_date,
             dict.fromkeys(["2026-03-05", "20260305", " 2026-03-05T23:59:59 "], FIFTH),
