@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftgauge.functions.cells import parse_text
 from shiftgauge.functions.dates import week_start
-from shiftgauge.functions.text import constant
-from shiftgauge.operators.frames import aggregate, spread
+from shiftgauge.functions.sql import constant
+from shiftgauge.operators.frames import aggregate, derive, literal_table, spread
 from shiftgauge.operators.lookup import Lookup
-from shiftgauge.schema import CALLS, ROW_NO
+from shiftgauge.operators.modes import commonest_text, text_hash
+from shiftgauge.quality.cleaning import CleanFeeds, paired_name
+from shiftgauge.quality.imputation import UNKNOWN_TEXT
+from shiftgauge.schema import CALL_PAIR, CALLS, ROW_NO, TRANSCRIPTS
 
 # Words that mark a difficult call. They also hit inside longer words, as in "cancellation".
 NEGATIVE_KEYWORDS = (
@@ -30,17 +34,17 @@ _SKETCH_ACCURACY = 2000
 
 
 def _with_keywords(transcripts: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Add the keywords found anywhere in the text, each once and in the order given."""
+    """Replace the text by the keywords found anywhere in it, each once and in the order given."""
     if isinstance(keywords, str) or not keywords or not all(keywords):
         raise ValueError("keywords must be a list of at least one non-empty text")
     lowered = F.col("_lowered")
-    hits: list[Column] = [
-        F.when(lowered.contains(word), F.lit(word))
+    hits = [
+        F.when(lowered.contains(word), word).otherwise("")
         for word in dict.fromkeys(word.lower() for word in keywords)
     ]
     return (
         transcripts.withColumn("_lowered", F.lower("transcript_text"))
-        .withColumn("keywords", F.array_compact(F.array(*hits)))
+        .withColumn("keywords", F.array_remove(F.array(*hits), ""))
         .drop("_lowered", "transcript_text")
     )
 
@@ -53,15 +57,39 @@ def keywords_per_transcript(
     return found.selectExpr(ROW_NO, "keywords", "size(keywords) AS hit_count")
 
 
-def weekly_keywords(
-    calls: DataFrame, agents: DataFrame, keywords: Sequence[str] = NEGATIVE_KEYWORDS
+def keywords_per_call(
+    raw_calls: DataFrame, raw_transcripts: DataFrame, keywords: Sequence[str] = NEGATIVE_KEYWORDS
 ) -> DataFrame:
+    """The cleaned calls of any agent, each with the ``keywords`` in its cleaned transcript.
+
+    Texts are searched where they are read, and only their hits and a hash go through cleaning.
+    The hashes tell which text is the commonest, and so what a transcript without one hits.
+    """
+    texts = raw_transcripts.selectExpr(
+        ROW_NO, *CALL_PAIR, f"{parse_text('string(transcript_text)')} AS transcript_text"
+    )
+    searched = _with_keywords(derive(texts, hash=text_hash("transcript_text")), keywords)
+    clean = CleanFeeds(
+        {CALLS.name: raw_calls, TRANSCRIPTS.name: searched},
+        ["acw_seconds", "hash", "keywords"],
+        keep_orphans=True,
+    )
+    hashes = clean.survivors[TRANSCRIPTS.name].select("hash")
+    fill = commonest_text(texts.select("transcript_text"), hashes) or UNKNOWN_TEXT
+    stand_in = literal_table(clean.spark, [(fill,)], "transcript_text string")
+    fill_hits = _with_keywords(stand_in, keywords).first().keywords
+    has_gap = F.isnull(paired_name(TRANSCRIPTS, "hash"))
+    hits = F.when(has_gap, F.lit(fill_hits)).otherwise(F.col(paired_name(TRANSCRIPTS, "keywords")))
+    return clean.paired_calls.select("agent_id", "call_date", "acw_seconds", hits.alias("keywords"))
+
+
+def weekly_keywords(calls: DataFrame, agents: DataFrame) -> DataFrame:
     """Per team, week and keyword: the calls hit, their share and their mean after-call work.
 
-    ``calls`` carry their transcript's text. Every call also counts under a null keyword, which
-    gives the weekly totals in the same pass. The team is joined after summing per agent.
+    ``calls`` carry their ``keywords``. Every call also counts under a null keyword, which gives
+    the weekly totals in the same pass. The team is joined after summing per agent.
     """
-    mentions = _with_keywords(calls, keywords).selectExpr(
+    mentions = calls.selectExpr(
         "agent_id", "call_date", "acw_seconds", "explode(keywords || array(NULL)) AS keyword"
     )
     per_agent = aggregate(

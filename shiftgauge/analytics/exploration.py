@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.features.agent_days import AGENT_DAY, BASELINE_RATIOS
-from shiftgauge.functions.numeric import TOLERANCE, double
-from shiftgauge.functions.text import constant
+from shiftgauge.functions.numeric import TOLERANCE
+from shiftgauge.functions.sql import constant, double
 from shiftgauge.operators.frames import aggregate, literal_table, spread
 from shiftgauge.operators.lookup import Lookup
 from shiftgauge.operators.ordered import number_rows
@@ -22,8 +23,8 @@ from shiftgauge.scoring.rules import COMPONENTS, UNDER_REVIEW
 class Selection:
     """A dashboard's filters. ``None`` passes everything and an empty list passes nothing.
 
-    ``search`` is a regular expression, found anywhere in the name or the id regardless of case.
-    The dates, both included, limit only the history.
+    ``search`` is found anywhere in the name or the id regardless of case. It is a regular
+    expression unless ``literal`` is set. The dates, both included, limit only the history.
     """
 
     teams: Sequence[str] | None = None
@@ -31,6 +32,7 @@ class Selection:
     search: str = ""
     start_date: datetime.date | None = None
     end_date: datetime.date | None = None
+    literal: bool = False
 
     def takes_agent(self) -> Column:
         """The condition on a score row."""
@@ -39,7 +41,7 @@ class Selection:
             if wanted is not None:
                 condition &= F.col(column).isin(list(wanted))
         if text := self.search.strip():
-            pattern = f"(?iu){text}"
+            pattern = f"(?iu){re.escape(text) if self.literal else text}"
             condition &= F.col("name").rlike(pattern) | F.expr("string(agent_id)").rlike(pattern)
         return condition
 

@@ -1,4 +1,7 @@
-"""Ready-made analytical queries over a folder of raw feeds."""
+"""Ready-made analytical queries over a folder of raw or preprocessed feeds.
+
+Those that need no calls also run on the output of scoring, without any cleaning.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +16,12 @@ from shiftgauge.analytics.exploration import Selection
 from shiftgauge.features.agent_days import AGENT_DAY
 from shiftgauge.features.inputs import load_agent_days, load_features
 from shiftgauge.features.roster import IDENTITY_COLUMNS
-from shiftgauge.quality.cleaning import CALL_FEEDS, clean_folder
+from shiftgauge.quality.cleaning import CALL_FEEDS, CleanFeeds, clean_folder
 from shiftgauge.schema import CALLS
 from shiftgauge.scoring.explanations import explain_scores
 from shiftgauge.scoring.inputs import load_scores
 from shiftgauge.scoring.scores import SCORE_INPUTS, score_agents
+from shiftgauge.session import concurrently
 from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import load_feeds
 
@@ -51,6 +55,11 @@ def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.trends_by_day(load_features(spark, data_dir))
 
 
+def baseline_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far calls, after-call work and duration run above or below normal, day by day."""
+    return summaries.ratio_trends(daily_trends(spark, data_dir))
+
+
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation matrix of the observable features that vary."""
     return summaries.correlation_matrix(load_features(spark, data_dir))
@@ -109,11 +118,16 @@ def keyword_trends(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = NEGATIVE_KEYWORDS
 ) -> DataFrame:
     """Which negative keywords each team meets per week, and the after-call work they bring."""
-    clean = clean_folder(spark, data_dir, CALL_FEEDS, ["team", "acw_seconds", "transcript_text"])
-    return calls.weekly_keywords(clean.matched_calls, clean.table("agents"), keywords)
+    raw = load_feeds(spark, data_dir, CALL_FEEDS)
+    hits, agents = concurrently(
+        spark,
+        lambda: calls.keywords_per_call(raw["calls"], raw["transcripts"], keywords),
+        lambda: CleanFeeds({"agents": raw["agents"]}, ["team"]).table("agents"),
+    )
+    return calls.weekly_keywords(hits, agents)
 
 
 def approx_team_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail handling times per team, over all cleaned calls."""
-    clean = clean_folder(spark, data_dir, CALL_FEEDS, ["team", *CALLS.screened])
-    return calls.handling_time_quantiles(clean.matched_calls, clean.table("agents"))
+    clean = clean_folder(spark, data_dir, CALL_FEEDS, ["team", *CALLS.screened], keep_orphans=True)
+    return calls.handling_time_quantiles(clean.paired_calls, clean.table("agents"))

@@ -8,14 +8,21 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.analytics.inputs import OBSERVED_FEATURES
 from shiftgauge.errors import DataError
 from shiftgauge.features.agent_days import BASELINE_RATIOS
 from shiftgauge.functions.dates import is_weekend
-from shiftgauge.functions.numeric import TOLERANCE
-from shiftgauge.functions.text import constant
-from shiftgauge.operators.frames import aggregate, literal_table, named, round_doubles, spread
+from shiftgauge.functions.numeric import TOLERANCE, round_half_even
+from shiftgauge.functions.sql import array_of, constant
+from shiftgauge.operators.frames import (
+    aggregate,
+    derive,
+    literal_table,
+    named,
+    round_doubles,
+    spread,
+)
 from shiftgauge.operators.quantiles import aggregate_with_quantiles
+from shiftgauge.scoring.outputs import OBSERVED_FEATURES
 from shiftgauge.scoring.rules import COMPONENT_SCORES, RISK_LEVELS, UNDER_REVIEW, level_count
 
 
@@ -83,6 +90,13 @@ def trends_by_day(features: DataFrame) -> DataFrame:
     return round_doubles(trends, 4)
 
 
+def ratio_trends(daily_trends: DataFrame) -> DataFrame:
+    """The three mean baseline ratios of ``trends_by_day`` as series, and their distance from 1."""
+    means = daily_trends.selectExpr("metric_date", *(f"mean_{r} AS {r}" for r in BASELINE_RATIOS))
+    series = means.unpivot("metric_date", list(BASELINE_RATIOS), "series", "mean_ratio")
+    return derive(series, excess=round_half_even("mean_ratio - 1", 4))
+
+
 def correlation_matrix(
     features: DataFrame, columns: Sequence[str] = OBSERVED_FEATURES
 ) -> DataFrame:
@@ -91,9 +105,9 @@ def correlation_matrix(
     moments = aggregate(
         features,
         [],
-        ranges=f"array({', '.join(f'double(max({name}) - min({name}))' for name in columns)})",
-        deviations=f"array({', '.join(f'stddev_pop({name})' for name in columns)})",
-        covariances=f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)})",
+        ranges=array_of(f"double(max({name}) - min({name}))" for name in columns),
+        deviations=array_of(f"stddev_pop({name})" for name in columns),
+        covariances=array_of(f"covar_pop({a}, {b})" for a, b in pairs),
     ).collect()[0]
     deviations = {
         name: deviation

@@ -31,10 +31,10 @@ from shiftgauge.quality.queries import source_validation_job
 from shiftgauge.scoring.rules import DEFAULT_WEIGHTS, RISK_LEVELS, Weights
 from shiftgauge.session import build_session
 from shiftgauge.sources.csv_files import write_csv
-from shiftgauge.sources.journal import Entry
-from shiftgauge.sources.tables import load_feeds
+from shiftgauge.sources.journal import Entry, Journal
+from shiftgauge.sources.tables import export_published, load_feeds
 
-Outcome = Entry | DataFrame | dict[str, Any] | str
+Outcome = Entry | DataFrame | dict[str, DataFrame] | str
 
 _PREVIEW_ROWS = 60
 
@@ -68,6 +68,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "teams": {"nargs": "*", "help": "only these teams"},
     "levels": {"nargs": "*", "choices": RISK_LEVELS, "help": "only these levels"},
     "search": {"default": "", "help": "a regular expression for the name or id"},
+    "literal": {"action": "store_true", "help": "take the search text as it is"},
+    "agent": {"type": int, "help": "show this agent's page"},
+    "model": {"help": "show this model's page"},
+    "trained": {"help": "the output of train, which a model's page needs"},
+    "quality": {"action": "store_true", "help": "show the data-quality page"},
     "start-date": {"type": datetime.date.fromisoformat, "help": "first day of the history"},
     "end-date": {"type": datetime.date.fromisoformat, "help": "last day of the history"},
     "name": {"required": True, "help": "the query; see the list command"},
@@ -75,6 +80,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "save": {"help": "a new folder for the whole result: CSV if it ends in .csv, else Parquet"},
 }
 _EXPERIMENT = ("window", "test-share", "seed", "trees")
+_SELECTION = ("teams", "levels", "search", "literal", "start-date", "end-date")
 
 
 def _experiment(given: Namespace) -> Experiment:
@@ -125,14 +131,21 @@ def operate(spark: SparkSession, given: Namespace) -> Outcome:
 
 
 def dashboard(spark: SparkSession, given: Namespace) -> Outcome:
-    """Show a run's overview figures under some filters."""
-    selection = Selection(given.teams, given.levels, given.search, given.start_date, given.end_date)
-    return open_dashboard(spark, given.processed, given.scored).overview({"selection": selection})
+    """Show a run's overview under some filters, or its agent, model or quality page."""
+    board = open_dashboard(spark, given.processed, given.scored, given.trained)
+    selection = Selection(
+        given.teams, given.levels, given.search, given.start_date, given.end_date, given.literal
+    )
+    if given.agent is not None:
+        return board.agent_page(given.agent, selection)
+    if given.model is not None:
+        return board.model_page(given.model)
+    return board.quality_page() if given.quality else board.overview_page(selection)
 
 
 def release(spark: SparkSession, given: Namespace) -> Outcome:
     """Run every stage into a new folder and write a receipt."""
-    return run_release(
+    receipt = run_release(
         spark,
         given.input,
         given.output,
@@ -141,6 +154,7 @@ def release(spark: SparkSession, given: Namespace) -> Outcome:
         weights=Weights(*given.weights),
         experiment=_experiment(given),
     )
+    return json.dumps(receipt, indent=2)
 
 
 def refresh(spark: SparkSession, given: Namespace) -> Outcome:
@@ -151,6 +165,12 @@ def refresh(spark: SparkSession, given: Namespace) -> Outcome:
     return f"{table.refresh(roster, *delivery.values()).count()} agent-days changed"
 
 
+def export(spark: SparkSession, given: Namespace) -> Outcome:
+    """Copy a stage's tables and documents to a new, flat folder as CSV and JSON."""
+    export_published(Journal(spark, given.input), given.output)
+    return f"exported to {given.output}"
+
+
 def query(spark: SparkSession, given: Namespace) -> Outcome:
     """Run one of the ready-made queries, streams or privacy jobs."""
     if (function := find_queries().get(given.name)) is None:
@@ -185,9 +205,10 @@ _COMMANDS = {
         *("run-version", "processed", "scored", "models", "store", "output"),
         *("baseline", "initialize-baseline", "mean-delta", "share-delta"),
     ),
-    dashboard: ("processed", "scored", "teams", "levels", "search", "start-date", "end-date"),
+    dashboard: ("processed", "scored", "trained", "agent", "model", "quality", *_SELECTION),
     release: ("input", "output", "run-version", "iqr-multiplier", "weights", *_EXPERIMENT),
     refresh: ("roster", "input", "output", "window"),
+    export: ("input", "output"),
     query: ("name", "input", "set", "save"),
 }
 
@@ -209,8 +230,12 @@ def _report(outcome: Outcome) -> None:
         outcome.show(_PREVIEW_ROWS, truncate=80)
     elif isinstance(outcome, Entry):
         print(f"published {outcome.path()}")
+    elif isinstance(outcome, str):
+        print(outcome)
     else:
-        print(outcome if isinstance(outcome, str) else json.dumps(outcome, indent=2))
+        for title, table in outcome.items():
+            print(title)
+            _report(table)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shiftgauge.errors import check_integer
 from shiftgauge.evaluation.metrics import PLACES
 from shiftgauge.evaluation.predictions import SQUARED_ERROR
-from shiftgauge.functions.numeric import double, pearson
+from shiftgauge.functions.numeric import pearson
+from shiftgauge.functions.sql import case_when, double
 from shiftgauge.operators.dedupe import first_per_key
 from shiftgauge.operators.frames import aggregate, derive, round_doubles
 from shiftgauge.scoring.rules import LEVEL_THRESHOLDS
@@ -97,10 +98,8 @@ def bootstrap_accuracy(predictions: DataFrame, resamples: int = 200, seed: int =
     draws = agents.selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
     bits = f"shiftrightunsigned(xxhash64({seed}L, resample, agent_id), 11)"
     draws = derive(draws, uniform=f"{bits} / {double(2**53)}")
-    counts = " ".join(
-        f"WHEN uniform < {double(step)} THEN {count}" for count, step in enumerate(_POISSON_STEPS)
-    )
-    draws = derive(draws, copies=f"CASE WHEN resample = 0 THEN 1 {counts} ELSE 17 END")
+    counts = {f"uniform < {double(step)}": str(count) for count, step in enumerate(_POISSON_STEPS)}
+    draws = derive(draws, copies=case_when({"resample = 0": "1"} | counts, str(len(counts))))
     samples = aggregate(
         draws,
         ["model", "resample"],

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from shiftgauge.errors import check_integer
 from shiftgauge.evaluation.metrics import CONFUSION_CELLS, PLACES
-from shiftgauge.functions.text import constant, trimmed
+from shiftgauge.functions.sql import constant, sum_of
+from shiftgauge.functions.text import trimmed
 from shiftgauge.operators.frames import aggregate, round_doubles, spread
 from shiftgauge.privacy.publishing import MIN_GROUP_SIZE
 from shiftgauge.quality.imputation import UNKNOWN_TEXT
@@ -42,7 +43,7 @@ def errors_by_subgroup(
         per_agent.join(spread(agents, ["agent_id"], memberships), "agent_id"),
         ["model", "dimension", "subgroup"],
         agent_count="count(*)",
-        row_count=f"sum({' + '.join(CONFUSION_CELLS)})",
+        row_count=f"sum({sum_of(CONFUSION_CELLS)})",
         false_positive_rate="try_divide(sum(false_positive), sum(false_positive + true_negative))",
         false_negative_rate="try_divide(sum(false_negative), sum(false_negative + true_positive))",
     )

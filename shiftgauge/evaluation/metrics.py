@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
 from shiftgauge.evaluation.ranking import probability_scores
-from shiftgauge.functions.numeric import double
+from shiftgauge.functions.sql import call, double, sum_of
 from shiftgauge.operators.frames import aggregate, derive, round_doubles
 from shiftgauge.operators.ordered import number_rows
 
@@ -61,7 +61,7 @@ def calibration(predictions: DataFrame, bins: int = 5) -> DataFrame:
     """
     check_integer("bins", bins, minimum=2)
     edges = [double(step * (1 / bins)) for step in range(1, bins)]
-    number = " + ".join(["1", *(f"int(probability >= {edge})" for edge in edges)])
+    number = sum_of(["1", *(f"int(probability >= {edge})" for edge in edges)])
     table = aggregate(
         derive(predictions, bin=number),
         ["model", "bin"],
@@ -92,5 +92,5 @@ def evaluate_models(predictions: DataFrame) -> DataFrame:
         number_rows(metrics, [F.desc("balanced_accuracy"), "model"], "place"),
         place="int(place)",
         is_best="place = 1",
-        metrics_json=f"to_json(struct({', '.join(sorted(HEADLINE_METRICS))}))",
+        metrics_json=f"to_json({call('struct', sorted(HEADLINE_METRICS))})",
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shiftgauge.functions.text import names_where
+from shiftgauge.functions.sql import any_of, names_where
 from shiftgauge.operators.checks import require_columns
 from shiftgauge.operators.frames import aggregate, derive
 
@@ -24,7 +24,7 @@ _FAULTS = {
     "bad_predicted": "(predicted IN (0, 1)) IS NOT TRUE",
     "bad_probability": "(probability BETWEEN 0 AND 1) IS NOT TRUE",
 }
-IS_USABLE = f"(NOT ({' OR '.join(_FAULTS.values())}))"
+IS_USABLE = f"(NOT {any_of(_FAULTS.values())})"
 SQUARED_ERROR = "(probability - actual) * (probability - actual)"
 
 

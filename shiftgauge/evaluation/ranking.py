@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import week_start
-from shiftgauge.functions.numeric import clip, double
+from shiftgauge.functions.numeric import clip
+from shiftgauge.functions.sql import array_of, double
 from shiftgauge.operators.frames import aggregate
 from shiftgauge.operators.lookup import Lookup
 from shiftgauge.operators.ordered import running_totals
@@ -82,13 +83,13 @@ def weekly_auc_estimates(predictions: DataFrame) -> DataFrame:
     The AUC is taken between evenly spaced quantiles of the two classes. Quantiles follow the data,
     so the error stays below 1/400 + 2/2000 however tightly the probabilities cluster.
     """
-    points = ", ".join(double((step + 0.5) / _QUANTILE_POINTS) for step in range(_QUANTILE_POINTS))
+    points = array_of(double((step + 0.5) / _QUANTILE_POINTS) for step in range(_QUANTILE_POINTS))
     week = ["model", "week_start"]
     sketches = aggregate(
         predictions,
         ["model", f"{week_start('metric_date')} AS week_start", "actual"],
         class_rows="count(*)",
-        quantiles=f"percentile_approx(probability, array({points}), {_SKETCH_ACCURACY})",
+        quantiles=f"percentile_approx(probability, {points}, {_SKETCH_ACCURACY})",
     )
     samples = sketches.selectExpr("*", "explode(quantiles) AS probability")
     reached = Window.partitionBy(*week).orderBy("probability")

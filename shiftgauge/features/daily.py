@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftgauge.functions.numeric import order_free_sum, snap_to_zero
-from shiftgauge.functions.text import text_array
+from shiftgauge.functions.sql import text_array
 from shiftgauge.operators.checks import guard
 from shiftgauge.operators.frames import aggregate, derive
 from shiftgauge.quality.imputation import UNKNOWN_TEXT

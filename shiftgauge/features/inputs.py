@@ -1,46 +1,74 @@
-"""The short way from raw feeds to agent-days, cleaning only the columns that features use."""
+"""From a data folder to agent-days and features, by the shortest way that the folder allows.
+
+Raw feeds are cleaned first, in just the columns that features use. The output of preprocessing is
+only checked and summed, and the output of scoring already holds the features.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftgauge.features.agent_days import DEFAULT_WINDOW, TARGET, agent_days, rolling_features
-from shiftgauge.features.daily import CALL_MEASURES, TONE_MEASURES, daily_metrics
+from shiftgauge.features.agent_days import (
+    DEFAULT_WINDOW,
+    FEATURE_TABLE,
+    TARGET,
+    agent_days,
+    rolling_features,
+)
+from shiftgauge.features.daily import CALL_MEASURES, TONE_MEASURES, daily_metrics, pair_calls
 from shiftgauge.features.roster import CONTEXT_COLUMNS, Roster, build_roster
-from shiftgauge.quality.cleaning import CleanFeeds
+from shiftgauge.quality.cleaning import PAIRED_FEEDS, CleanFeeds
+from shiftgauge.quality.report import QUALITY_REPORT
 from shiftgauge.session import concurrently
+from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.tables import Feeds, load_feeds
 
 ROSTER_FEEDS = ("agents", "timeoff", "daily_labels")
 
 
-def clean_roster_tables(raw: Feeds) -> list[DataFrame]:
-    """Agents, time off and labels, cleaned up to the join that drops unknown agents."""
-    clean = CleanFeeds({name: raw[name] for name in ROSTER_FEEDS}, [*CONTEXT_COLUMNS, TARGET])
-    return [clean.filled(name) for name in ROSTER_FEEDS]
-
-
 def prepare_roster(raw: Feeds) -> Roster:
     """Clean the raw agents, time off and labels into a roster."""
-    return build_roster(*clean_roster_tables(raw))
+    feeds = {name: raw[name] for name in ROSTER_FEEDS}
+    clean = CleanFeeds(feeds, [*CONTEXT_COLUMNS, TARGET], keep_orphans=True)
+    return build_roster(*map(clean.table, ROSTER_FEEDS))
 
 
 def prepare_agent_days(raw: Feeds) -> tuple[Roster, DataFrame]:
     """Clean the five raw feeds into a roster and its agent-days."""
-    call_feeds = {name: raw[name] for name in ("calls", "transcripts")}
+    feeds = {name: raw[name] for name in PAIRED_FEEDS}
     clean, roster = concurrently(
         raw["calls"].sparkSession,
-        lambda: CleanFeeds(call_feeds, [*CALL_MEASURES, *TONE_MEASURES]),
+        lambda: CleanFeeds(feeds, [*CALL_MEASURES, *TONE_MEASURES], keep_orphans=True),
         lambda: prepare_roster(raw),
     )
-    return roster, agent_days(roster, daily_metrics(clean.matched_calls))
+    return roster, agent_days(roster, daily_metrics(clean.paired_calls))
+
+
+def cleaned_agent_days(cleaned: Feeds) -> tuple[Roster, DataFrame]:
+    """The same from five cleaned tables; fails unless their keys are unique and calls pair up."""
+    roster = build_roster(*(cleaned[name] for name in ROSTER_FEEDS))
+    daily = daily_metrics(pair_calls(cleaned["calls"], cleaned["transcripts"]))
+    return roster, agent_days(roster, daily)
+
+
+def open_agent_days(spark: SparkSession, data_dir: str) -> tuple[Roster, DataFrame]:
+    """The roster and agent-days of a folder of raw or preprocessed feeds."""
+    feeds = load_feeds(spark, data_dir)
+    is_raw = Journal(spark, data_dir).absent(QUALITY_REPORT)
+    return prepare_agent_days(feeds) if is_raw else cleaned_agent_days(feeds)
 
 
 def load_agent_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agent-days of a folder of raw feeds."""
-    return prepare_agent_days(load_feeds(spark, data_dir))[1]
+    """The agent-days of raw or preprocessed feeds, or of the output of scoring."""
+    published = Journal(spark, data_dir)
+    if published.absent(FEATURE_TABLE):
+        return open_agent_days(spark, data_dir)[1]
+    return published.latest.table(FEATURE_TABLE)
 
 
 def load_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """The full feature table of a folder of raw feeds."""
-    return rolling_features(load_agent_days(spark, data_dir), window)
+    """The full feature table of such a folder. Published means are reused if the window agrees."""
+    days = load_agent_days(spark, data_dir)
+    if "window_rows" in days.columns and days.select("window_rows").first()[0] == window:
+        return days
+    return rolling_features(days, window)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from shiftgauge.features.agent_days import AGENT_DAY, agent_days
 from shiftgauge.features.daily import CALL_MEASURES, DAILY_METRICS, TONE_MEASURES
 from shiftgauge.features.roster import Roster
-from shiftgauge.functions.numeric import double, fixed_point_parts, from_fixed_point, snap_to_zero
-from shiftgauge.functions.text import text_array
-from shiftgauge.operators.changes import SIGN, as_added, first_per_key_changes, join_changes, net
+from shiftgauge.functions.numeric import fixed_point_parts, from_fixed_point, snap_to_zero
+from shiftgauge.functions.sql import double, text_array
+from shiftgauge.operators.changes import SIGN, as_added, first_per_key_changes, join_changes
 from shiftgauge.operators.frames import add_up, aggregate, spread, union_all
 from shiftgauge.operators.quantiles import series_quantiles
 from shiftgauge.quality.imputation import UNKNOWN_TEXT
@@ -27,6 +27,9 @@ from shiftgauge.schema import CALL_PAIR, CALLS, ROW_NO, SENTIMENT_LABELS, TRANSC
 from shiftgauge.session import concurrently
 from shiftgauge.sources.journal import Entry, Journal
 
+# The ledger's tables whose rows add up, and their keys.
+LEDGER_SUMS = {"day_totals": AGENT_DAY, "value_counts": ["series", "value"]}
+
 _MEASURES = {CALLS: CALL_MEASURES, TRANSCRIPTS: TONE_MEASURES}
 _SERIES = (*CALL_MEASURES, *TONE_MEASURES)
 _WHOLE_MEASURES = (*CALL_MEASURES, "negative_keyword_count")
@@ -146,7 +149,8 @@ class CallLedger:
         def count_values() -> dict[str, float | str]:
             counts = _value_counts(kept_calls, CALLS), _value_counts(kept_transcripts, TRANSCRIPTS)
             entry.write_table("value_counts", union_all(counts))
-            return _fill_values(self._value_counts(entry))
+            so_far = add_up(self._journal.appended("value_counts", entry), ["series", "value"])
+            return _fill_values(so_far.where("weight > 0"))
 
         changed_days, fills = concurrently(
             self._journal.spark,
@@ -162,16 +166,6 @@ class CallLedger:
         daily = _filled_metrics(add_up(totals, AGENT_DAY), fills)
         return Affected(agents, agent_days(roster, daily))
 
-    def compacted(self) -> dict[str, DataFrame]:
-        """The same state with everything that has cancelled out removed."""
-        steps = [*self._steps(CALLS), *self._steps(TRANSCRIPTS)]
-        totals = add_up(self._journal.appended("day_totals"), AGENT_DAY)
-        return {
-            **{name: net(self._journal.appended(name)) for name in steps},
-            "day_totals": totals.where("calls > 0"),
-            "value_counts": self._value_counts(),
-        }
-
     @staticmethod
     def _steps(feed: Feed) -> list[str]:
         return [f"{feed.name}_first_by_{key}" for (key,) in feed.keys]
@@ -183,7 +177,3 @@ class CallLedger:
             changes = first_per_key_changes(first_step, changes, key, ROW_NO)
             changes = entry.write_table(name, changes)
         return changes
-
-    def _value_counts(self, *pending: Entry) -> DataFrame:
-        counts = self._journal.appended("value_counts", *pending)
-        return add_up(counts, ["series", "value"]).where("weight > 0")

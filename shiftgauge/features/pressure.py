@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
-from shiftgauge.functions.numeric import TOLERANCE, band, clip, double, reaches, snap_to_zero
+from shiftgauge.functions.numeric import TOLERANCE, band, clip, reaches, snap_to_zero
+from shiftgauge.functions.sql import double
 from shiftgauge.operators.frames import aggregate, derive
 from shiftgauge.schema import PRESSURE_BANDS, PRESSURE_THRESHOLDS
 

@@ -1,4 +1,4 @@
-"""Ready-made feature queries over a folder of raw feeds."""
+"""Ready-made feature queries over a folder of raw or preprocessed feeds."""
 
 from __future__ import annotations
 
@@ -18,14 +18,8 @@ from shiftgauge.features.daily import (
     daily_metrics,
     pair_calls,
 )
-from shiftgauge.features.inputs import (
-    ROSTER_FEEDS,
-    clean_roster_tables,
-    load_agent_days,
-    load_features,
-)
+from shiftgauge.features.inputs import ROSTER_FEEDS, load_agent_days, load_features, prepare_roster
 from shiftgauge.features.pressure import carry_pressure, find_overload_spells
-from shiftgauge.features.roster import agent_context, set_aside_agents
 from shiftgauge.quality.cleaning import CALL_FEEDS, clean_folder
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import scratch_path
@@ -51,8 +45,7 @@ def context_gaps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Write and return the agents that lack the time off or baseline needed for a score."""
-    agents, timeoff, labels = clean_roster_tables(load_feeds(spark, data_dir, ROSTER_FEEDS))
-    listed = set_aside_agents(agent_context(agents, timeoff), labels, strict=strict)
+    listed = prepare_roster(load_feeds(spark, data_dir, ROSTER_FEEDS)).set_aside(strict=strict)
     with Journal(spark, output_dir or scratch_path(spark, "context-gaps")).publish() as entry:
         return entry.write_table("set_aside_agents", listed)
 

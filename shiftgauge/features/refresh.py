@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.errors import DataError, check_integer
-from shiftgauge.features.agent_days import AGENT_DAY, DEFAULT_WINDOW, rolling_features
-from shiftgauge.features.ledger import CallLedger
+from shiftgauge.features.agent_days import (
+    AGENT_DAY,
+    DEFAULT_WINDOW,
+    FEATURE_TABLE,
+    rolling_features,
+)
+from shiftgauge.features.ledger import LEDGER_SUMS, CallLedger
 from shiftgauge.features.roster import Roster
 from shiftgauge.operators.upserts import differences
-from shiftgauge.sources.journal import Journal
-
-_TABLE = "agent_day_features"
+from shiftgauge.sources.incremental import IncrementalTables
 
 
 class FeatureTable:
@@ -19,7 +22,7 @@ class FeatureTable:
 
     def __init__(self, spark: SparkSession, root: str, window: int = DEFAULT_WINDOW) -> None:
         check_integer("window", window, minimum=1)
-        self._journal = Journal(spark, root)
+        self._journal = IncrementalTables(spark, root, {FEATURE_TABLE: AGENT_DAY}, LEDGER_SUMS)
         self._ledger = CallLedger(self._journal, settings={"window": window})
         self._window = window
 
@@ -29,18 +32,15 @@ class FeatureTable:
         Everything is committed together, so a stopped refresh can simply be run again, and one
         that is repeated changes nothing.
         """
-        with self._journal.publish(complete=False) as entry:
+        with self._journal.append() as entry:
             affected = self._ledger.absorb(entry, roster, calls, transcripts)
-            stored = affected.among(self._journal.upserted(_TABLE, AGENT_DAY))
+            stored = affected.among(self._journal.current(FEATURE_TABLE))
             fresh = rolling_features(affected.days, self._window)
-            upserts = entry.write_table(_TABLE, differences(stored, fresh, AGENT_DAY))
-        if self._journal.needs_compaction:
-            self._journal.replace({**self._ledger.compacted(), _TABLE: self.features()})
-        return upserts
+            return entry.write_table(FEATURE_TABLE, differences(stored, fresh, AGENT_DAY))
 
     def features(self) -> DataFrame:
         """The table as it is now. Later refreshes do not affect the returned DataFrame."""
-        rows = self._journal.upserted(_TABLE, AGENT_DAY)
+        rows = self._journal.current(FEATURE_TABLE)
         if rows is None:
             raise DataError(f"no features have been written to {self._journal.root}")
         return rows

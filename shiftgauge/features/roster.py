@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftgauge.errors import DataError, raise_if_any
-from shiftgauge.operators.checks import repeated
+from shiftgauge.functions.sql import any_of
 from shiftgauge.operators.fingerprint import combined_digest, row_digest
-from shiftgauge.operators.frames import aggregate, union_all
-from shiftgauge.session import concurrently
+from shiftgauge.operators.frames import aggregate, derive
+from shiftgauge.sources.scratch import materialize
 
 IDENTITY_COLUMNS = ("name", "team", "role")
 BASELINE_COLUMNS = ("baseline_calls_per_day", "baseline_avg_acw", "baseline_avg_call_duration")
@@ -26,50 +26,41 @@ TIMEOFF_COLUMNS = (
 CONTEXT_COLUMNS = (*IDENTITY_COLUMNS, *BASELINE_COLUMNS, *TIMEOFF_COLUMNS)
 
 _GAP_FLAGS = {
-    "no_timeoff": "_has_timeoff IS NULL",
-    "no_pto_date": "_has_timeoff IS NOT NULL AND last_pto_date IS NULL",
+    "no_timeoff": "timeoff_rows IS NULL",
+    "no_pto_date": "timeoff_rows IS NOT NULL AND last_pto_date IS NULL",
     "zero_baseline": "baseline_avg_acw = 0",
 }
-_HAS_GAP = f"({' OR '.join(_GAP_FLAGS)})"
-
-
-def agent_context(agents: DataFrame, timeoff: DataFrame) -> DataFrame:
-    """Every agent with baselines, time off and flags for what keeps it from being scored."""
-    records = timeoff.selectExpr("agent_id", *TIMEOFF_COLUMNS, "true AS _has_timeoff")
-    flags = [f"{condition} AS {name}" for name, condition in _GAP_FLAGS.items()]
-    people = agents.select("agent_id", *IDENTITY_COLUMNS, *BASELINE_COLUMNS)
-    return people.join(records, "agent_id", "left").selectExpr("agent_id", *CONTEXT_COLUMNS, *flags)
-
-
-def set_aside_agents(context: DataFrame, labels: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The agents without usable context, and how many agent-days each of them costs.
-
-    They get no features or score while the run goes on for the others. With ``strict``, losing
-    any agent-day this way is an error.
-    """
-    days = aggregate(labels, ["agent_id"], agent_days="count(*)")
-    gaps = context.where(_HAS_GAP).select("agent_id", *_GAP_FLAGS)
-    listed = gaps.join(days, "agent_id", "left").fillna({"agent_days": 0})
-    if strict and (count := listed.where("agent_days > 0").count()):
-        raise DataError(f"{count} agents with agent-days lack time off or a usable baseline")
-    return listed
+_HAS_GAP = any_of(_GAP_FLAGS)
 
 
 @dataclass(frozen=True)
 class Roster:
     """The slowly changing side of the features. Make it with ``build_roster``.
 
-    ``snapshot_date`` is the latest labelled day of any usable agent; time off is judged as of then.
+    ``context`` has a row for every agent, of whom ``usable_count`` can be scored. Time off is
+    judged as of ``snapshot_date``, the latest labelled day of any of those.
     """
 
     context: DataFrame
     labels: DataFrame
+    usable_count: int
     snapshot_date: datetime.date | None
 
     @property
     def usable(self) -> DataFrame:
         """The context of the agents that can be scored."""
-        return self.context.where(f"NOT {_HAS_GAP}").drop(*_GAP_FLAGS)
+        return self.context.where(f"NOT {_HAS_GAP}").select("agent_id", *CONTEXT_COLUMNS)
+
+    def set_aside(self, *, strict: bool = False) -> DataFrame:
+        """The agents without usable context, and how many agent-days each of them costs.
+
+        They get no features or score while the run goes on for the others. With ``strict``,
+        losing any agent-day this way is an error.
+        """
+        listed = self.context.where(_HAS_GAP).select("agent_id", *_GAP_FLAGS, "agent_days")
+        if strict and (count := listed.where("agent_days > 0").count()):
+            raise DataError(f"{count} agents with agent-days lack time off or a usable baseline")
+        return listed
 
     def only(self, agents: DataFrame) -> Roster:
         """The same roster with the days of the given agents alone."""
@@ -84,27 +75,42 @@ class Roster:
         return digests.selectExpr(combined_digest("digest")).collect()[0][0]
 
 
-def _repeats(agents: DataFrame, timeoff: DataFrame, labels: DataFrame) -> list[str]:
-    keys = union_all(
-        rows.selectExpr(f"'{subject}' AS subject", "agent_id", f"{day} AS day")
-        for subject, rows, day in (
-            ("agents", agents, "date(NULL)"),
-            ("time-off records", timeoff, "date(NULL)"),
-            ("agent-days", labels, "label_date"),
-        )
+def _agent_context(agents: DataFrame, timeoff: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every agent with baselines, time off, labelled days and flags for what it lacks.
+
+    Each table is reduced to one row per agent first. That counts its repeats in the shuffle that
+    the join needs anyway, and keeps them from multiplying.
+    """
+
+    def per_agent(rows: DataFrame, columns: Sequence[str], counter: str) -> DataFrame:
+        values = {name: f"first({name})" for name in columns}
+        return aggregate(rows, ["agent_id"], **values, **{counter: "count(*)"})
+
+    people = per_agent(agents, IDENTITY_COLUMNS + BASELINE_COLUMNS, "agent_rows")
+    records = per_agent(timeoff, TIMEOFF_COLUMNS, "timeoff_rows")
+    days = aggregate(
+        labels,
+        ["agent_id"],
+        agent_days="count(*)",
+        distinct_days="size(collect_set(label_date))",
+        last_day="max(label_date)",
     )
-    counts = repeated(keys, keys.columns).groupBy("subject").count().collect()
-    return [f"{count} {subject} repeat after cleaning" for subject, count in sorted(counts)]
+    joined = people.join(records, "agent_id", "left").join(days, "agent_id", "left")
+    return derive(joined, agent_days="coalesce(agent_days, 0)", **_GAP_FLAGS)
 
 
 def build_roster(agents: DataFrame, timeoff: DataFrame, labels: DataFrame) -> Roster:
     """Combine the three cleaned tables; stop if an agent, time-off record or agent-day repeats."""
-    roster = Roster(agent_context(agents, timeoff), labels, None)
-    usable_days = labels.join(roster.usable, "agent_id", "left_semi")
-    problems, latest = concurrently(
-        agents.sparkSession,
-        lambda: _repeats(agents, timeoff, labels),
-        usable_days.agg(F.max("label_date")).collect,
+    context = materialize(_agent_context(agents, timeoff, labels), "agent-context")
+    surplus = {
+        "agents": "sum(agent_rows - 1)",
+        "time-off records": "sum(timeoff_rows - 1)",
+        "agent-days": "sum(agent_days - distinct_days)",
+    }
+    usable_count, snapshot_date, *repeats = context.selectExpr(
+        f"count_if(NOT {_HAS_GAP})", f"max(if({_HAS_GAP}, NULL, last_day))", *surplus.values()
+    ).collect()[0]
+    raise_if_any(
+        f"{count} {rows} repeat after cleaning" for rows, count in zip(surplus, repeats) if count
     )
-    raise_if_any(problems)
-    return replace(roster, snapshot_date=latest[0][0])
+    return Roster(context, labels, usable_count, snapshot_date)

@@ -1,6 +1,7 @@
 """Row-level expressions.
 
 Each function takes and returns Spark SQL text, to be used in ``selectExpr``, ``where`` or
-``expr``. Values that come from data or from a user never go into that text; they are passed with
-``lit``.
+``expr``. The rules of a feed or a score expand to hundreds of operators, and as text they reach
+the JVM in one call instead of several calls per operator. Texts that come from data or from a user
+never become part of an expression; they are passed with ``lit``.
 """

@@ -7,8 +7,8 @@ anything else. The plain spelling that nearly all cells use is tried before the
 
 from __future__ import annotations
 
-from shiftgauge.functions.numeric import double
-from shiftgauge.functions.text import constant, is_one_of, matches, trimmed
+from shiftgauge.functions.sql import all_of, constant, double, is_one_of
+from shiftgauge.functions.text import matches, trimmed
 from shiftgauge.schema import MISSING_MARKERS, ColumnRule, Kind
 
 # Numbers of this magnitude or more are taken as garbage rather than as measurements.
@@ -82,7 +82,7 @@ def parse_text(cell: str) -> str:
     visible_ends = (f"substr(binary({cell}), {end}, 1) BETWEEN X'21' AND X'7E'" for end in (1, -1))
     return f"""CASE
         WHEN {is_missing(cell)} THEN NULL
-        WHEN {" AND ".join(visible_ends)} THEN {cell}
+        WHEN {all_of(visible_ends)} THEN {cell}
         ELSE nullif({trimmed(cell)}, '')
     END"""
 
@@ -106,4 +106,4 @@ def is_valid(value: str, rule: ColumnRule) -> str:
         conditions.append(f"{value} <= {rule.maximum}")
     if rule.allowed:
         conditions.append(is_one_of(value, rule.allowed))
-    return f"({' AND '.join(conditions)})"
+    return all_of(conditions)

@@ -8,7 +8,8 @@ however long the file is.
 
 from __future__ import annotations
 
-from shiftgauge.functions.text import constant, matches
+from shiftgauge.functions.sql import constant
+from shiftgauge.functions.text import matches
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _LONE_RETURN = r"\r(?!\n)"
@@ -24,6 +25,16 @@ def without_byte_order_mark(text: str) -> str:
     return f"if(startswith({text}, {constant(_BYTE_ORDER_MARK)}), substr({text}, 2), {text})"
 
 
+def without_return(line: str) -> str:
+    """Drop the carriage return that is left when CRLF text is cut at its line feeds."""
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def has_odd_quotes(line: str) -> str:
+    """Whether a line leads into or out of a quoted line break."""
+    return f"""((octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1)"""
+
+
 def is_well_quoted(text: str) -> str:
     """Whether every quote opens a field, closes one, or is doubled inside one."""
     return f"""(NOT contains({text}, '"') OR {matches(text, _FILE)})"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from shiftgauge.functions.text import constant
+from shiftgauge.functions.sql import all_of, case_when, constant, double
 
 # Values this close to a threshold, to zero or to a rounding tie count as being on it.
 TOLERANCE = 1e-9
@@ -12,11 +12,6 @@ TOLERANCE = 1e-9
 _FIXED_POINT = 2.0**26
 
 
-def double(number: float) -> str:
-    """A double literal. Without the suffix, Spark would read ``0.1`` as a decimal."""
-    return f"({float(number)!r}D)"
-
-
 def round_half_even(value: str, places: int, tolerance: float = 1e-12) -> str:
     """Round ties to the even digit, taking anything within ``tolerance`` of a tie as one.
 
@@ -48,12 +43,9 @@ def band(
     value: str, names: Sequence[str], thresholds: Sequence[float], tolerance: float = 0.0
 ) -> str:
     """Name the band of a value. Each of the rising ``thresholds`` opens the next name."""
-    branches = [
-        f"WHEN {reaches(value, threshold, tolerance)} THEN {constant(name)}"
-        for name, threshold in zip(names[1:], thresholds, strict=True)
-    ]
-    lowest = f"WHEN {value} IS NOT NULL THEN {constant(names[0])}"
-    return f"CASE {' '.join(reversed(branches))} {lowest} END"
+    entries = [f"{value} IS NOT NULL", *(reaches(value, limit, tolerance) for limit in thresholds)]
+    bands = list(zip(entries, map(constant, names), strict=True))
+    return case_when(dict(reversed(bands)))
 
 
 def is_finite(value: str) -> str:
@@ -63,7 +55,7 @@ def is_finite(value: str) -> str:
 
 def all_finite(values: Iterable[str]) -> str:
     """Whether every one of the values is finite. Never null."""
-    return f"({' AND '.join(map(is_finite, values))})"
+    return all_of(map(is_finite, values))
 
 
 def fixed_point_parts(value: str) -> tuple[str, str]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
+
+from shiftgauge.functions.sql import call, constant, struct_of
 
 # The characters with the Unicode White_Space property. Spark's own trim strips only the space.
 WHITE_SPACE = (
@@ -12,23 +14,6 @@ WHITE_SPACE = (
 )
 
 
-def identifier(name: str) -> str:
-    """Quote a column name, which in a delivered file may hold dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def constant(value: str | int) -> str:
-    """A literal for a text or integer that is fixed in the code."""
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
-
-
-def is_one_of(value: str, choices: Iterable[str | int]) -> str:
-    """Whether the value equals one of the constants."""
-    return f"({value} IN ({', '.join(map(constant, choices))}))"
-
-
 def trimmed(text: str) -> str:
     """Strip Unicode white space from both ends."""
     return f"btrim({text}, {constant(WHITE_SPACE)})"
@@ -45,17 +30,10 @@ def names_hash(names: str) -> str:
     return rf"sha2(concat_ws('\n', sort_array({names})), 256)"
 
 
-def text_array(texts: Iterable[str]) -> str:
-    """An array of constants."""
-    return f"CAST(array({', '.join(map(constant, texts))}) AS ARRAY<STRING>)"
-
-
-def text_at(texts: Iterable[str], index: str) -> str:
-    """The constant at an index from 0. Shuffling the index is cheaper than shuffling the text."""
-    return f"{text_array(texts)}[{index}]"
-
+def content_hash(values: Iterable[str]) -> str:
+    """128 bits that stand in for some values, so that long texts need not be shuffled.
 
-def names_where(conditions: Mapping[str, str]) -> str:
-    """The array of those names, in order, whose condition holds."""
-    chosen = ", ".join(f"if({test}, {constant(name)}, NULL)" for name, test in conditions.items())
-    return f"array_compact(array({chosen}))"
+    Null flags go in because the hash itself skips nulls.
+    """
+    parts = [part for value in values for part in (value, f"{value} IS NULL")]
+    return struct_of({half: call("xxhash64", [constant(half), *parts]) for half in ("high", "low")})

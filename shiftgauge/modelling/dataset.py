@@ -12,10 +12,12 @@ from shiftgauge.errors import raise_if_any
 from shiftgauge.features.agent_days import (
     AGENT_DAY,
     BASELINE_RATIOS,
+    DEFAULT_WINDOW,
     RECOVERY_COLUMNS,
     ROLLING_COLUMNS,
     TARGET,
     TARGET_COLUMNS,
+    rolling_features,
 )
 from shiftgauge.features.roster import IDENTITY_COLUMNS, TIMEOFF_COLUMNS, Roster
 from shiftgauge.functions.numeric import TOLERANCE, all_finite, round_half_even
@@ -23,7 +25,7 @@ from shiftgauge.operators.checks import absent_columns
 from shiftgauge.operators.fingerprint import combined_digest, row_digest
 from shiftgauge.operators.frames import aggregate, derive
 from shiftgauge.scoring.rules import CONTRIBUTIONS, SCORE_COLUMNS
-from shiftgauge.session import concurrently
+from shiftgauge.scoring.scores import SCORE_INPUTS
 from shiftgauge.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -62,6 +64,12 @@ def require_allowed_features(rows: DataFrame, features: Sequence[str]) -> None:
     )
 
 
+def stored_features(days: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Compute once just those features that it takes to set models beside the review score."""
+    needed = dict.fromkeys([*AGENT_DAY, "team", *MODEL_FEATURES, *SCORE_INPUTS])
+    return materialize(rolling_features(days, window).select(*needed), "features")
+
+
 def assemble_training_set(
     features: DataFrame, roster: Roster, *, strict: bool = False
 ) -> TrainingSet:
@@ -74,9 +82,7 @@ def assemble_training_set(
     actual = f"if({TARGET} IN (0, 1), int({TARGET}), NULL) AS actual"
     target = roster.labels.selectExpr("agent_id", "label_date AS metric_date", actual)
     joined = features.select(*AGENT_DAY, "team", *MODEL_FEATURES).join(target, AGENT_DAY, "left")
-    rows, agent_count = concurrently(
-        features.sparkSession, lambda: materialize(joined, "training-set"), roster.usable.count
-    )
+    rows = materialize(joined, "training-set")
     found = aggregate(
         rows,
         [],
@@ -86,7 +92,7 @@ def assemble_training_set(
         unlabelled="count_if(actual IS NULL)",
         both_classes="min(actual) < max(actual)",
     ).collect()[0]
-    grid_gaps = agent_count * found.dates - found.total
+    grid_gaps = roster.usable_count * found.dates - found.total
     gap_report = f"{grid_gaps} agent-days are missing from the grid"
     problems = {
         f"{found.not_finite} rows have a feature that is not finite": found.not_finite,

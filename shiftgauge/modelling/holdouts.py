@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shiftgauge.errors import check_integer
 from shiftgauge.evaluation.predictions import SQUARED_ERROR
 from shiftgauge.features.agent_days import AGENT_DAY
+from shiftgauge.functions.sql import case_when
 from shiftgauge.modelling.models import LogisticModel, SingleClassError
 from shiftgauge.operators.frames import aggregate, derive
 from shiftgauge.operators.lookup import Lookup
@@ -50,9 +51,9 @@ def predict_unseen_teams(rows: DataFrame, folds: int = 3) -> DataFrame:
         lambda fold: _fitted_probability(folded.where(f"fold != {fold}")),
         range(folds),
     )
-    by_fold = " ".join(f"WHEN {fold} THEN {probability}" for fold, probability in models.items())
+    by_fold = case_when({f"fold = {fold}": probability for fold, probability in models.items()})
     return aggregate(
-        derive(folded, probability=f"CASE fold {by_fold} END"),
+        derive(folded, probability=by_fold),
         ["team", "fold"],
         row_count="count(*)",
         positive_rows="count_if(actual = 1)",

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from shiftgauge.errors import DataError, check_integer
 from shiftgauge.features.agent_days import AGENT_DAY
-from shiftgauge.functions.numeric import TOLERANCE, double, round_half_even
+from shiftgauge.functions.numeric import TOLERANCE, round_half_even
+from shiftgauge.functions.sql import array_of, double
 from shiftgauge.modelling.dataset import MODEL_FEATURES, require_allowed_features
 from shiftgauge.modelling.split import SEED
-from shiftgauge.operators.frames import aggregate, derive
+from shiftgauge.operators.frames import derive
 from shiftgauge.sources import files
 
 TREES = 100
@@ -38,15 +39,20 @@ class SingleClassError(DataError):
 
 @dataclass(frozen=True)
 class _Classes:
+    """The size of the rows to fit on, as measured by ``COUNTS``."""
+
+    COUNTS: ClassVar[tuple[str, str]] = ("count(*)", "count_if(actual = 1)")
+
     total: int
     positives: int
 
+    def __post_init__(self) -> None:
+        if self.positives in (0, self.total):
+            raise SingleClassError("the training rows do not have both classes")
+
     @classmethod
     def of(cls, rows: DataFrame) -> _Classes:
-        classes = cls(*rows.selectExpr("count(*)", "count_if(actual = 1)").collect()[0])
-        if classes.positives in (0, classes.total):
-            raise SingleClassError("the training rows do not have both classes")
-        return classes
+        return cls(*rows.selectExpr(*cls.COUNTS).collect()[0])
 
     @property
     def balancing_weight(self) -> Column:
@@ -56,7 +62,7 @@ class _Classes:
 
 
 def _vector(values: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in values)})"))
+    return array_to_vector(F.expr(array_of(f"double({value})" for value in values)))
 
 
 class Model(ABC):
@@ -123,17 +129,13 @@ class LogisticModel(Model):
         weight. Features are scaled here because its own scaler uses the sample deviation.
         """
         require_allowed_features(rows, features)
-        classes = _Classes.of(rows)
-        spreads = (
+        spreads = array_of(
             f"if(max({name}) - min({name}) > {double(TOLERANCE)}, stddev_pop({name}), 0D)"
             for name in features
         )
-        means, deviations = aggregate(
-            rows,
-            [],
-            means=f"array({', '.join(f'avg({name})' for name in features)})",
-            deviations=f"array({', '.join(spreads)})",
-        ).collect()[0]
+        centres = array_of(f"avg({name})" for name in features)
+        means, deviations, *sizes = rows.selectExpr(centres, spreads, *_Classes.COUNTS).collect()[0]
+        classes = _Classes(*sizes)
         examples = rows.select(
             _vector(_standardized(features, means, deviations)).alias("features"),
             F.col("actual").alias("label"),
@@ -198,15 +200,19 @@ class ForestModel(Model):
             ),
             classes.balancing_weight,
         )
-        forest = RandomForestClassifier(
+        learner = RandomForestClassifier(
             weightCol="weight",
             numTrees=trees,
             maxDepth=max_depth,
             minInstancesPerNode=2,
             featureSubsetStrategy="sqrt",
             seed=seed,
-        ).fit(examples)
-        return cls(list(features), forest)
+        )
+        # The learner opens its input several times, and each time would repeat the shuffle.
+        try:
+            return cls(list(features), learner.fit(examples.persist()))
+        finally:
+            examples.unpersist()
 
     def _add_probability(self, rows: DataFrame) -> DataFrame:
         require_allowed_features(rows, self.features)

@@ -1,4 +1,4 @@
-"""Ready-made modelling queries over a folder of raw feeds."""
+"""Ready-made modelling queries over a folder of raw or preprocessed feeds."""
 
 from __future__ import annotations
 
@@ -8,22 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.evaluation.comparison import MODEL_FLAG
 from shiftgauge.features.agent_days import AGENT_DAY, rolling_features
-from shiftgauge.features.inputs import prepare_agent_days
-from shiftgauge.modelling.dataset import MODEL_FEATURES, assemble_training_set, describe_dataset
+from shiftgauge.features.inputs import open_agent_days
+from shiftgauge.modelling.dataset import assemble_training_set, describe_dataset, stored_features
 from shiftgauge.modelling.holdouts import predict_final_days, predict_unseen_teams
 from shiftgauge.modelling.models import ForestModel, LogisticModel, Model, PriorModel, load_model
-from shiftgauge.modelling.split import SEED, TEST_SHARE, split_agents
+from shiftgauge.modelling.split import SEED, TEST_SHARE, describe_sides, split_agents
 from shiftgauge.operators.frames import derive, literal_table
 from shiftgauge.scoring.rules import UNDER_REVIEW
-from shiftgauge.scoring.scores import SCORE_INPUTS, score_agents
+from shiftgauge.scoring.scores import score_agents
 from shiftgauge.sources.journal import Journal
-from shiftgauge.sources.scratch import materialize, scratch_path
-from shiftgauge.sources.tables import load_feeds
+from shiftgauge.sources.scratch import scratch_path
 
 
 def training_set(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The eleven allowed features and the target per agent-day; ``strict`` fails on grid gaps."""
-    roster, days = prepare_agent_days(load_feeds(spark, data_dir))
+    roster, days = open_agent_days(spark, data_dir)
     return assemble_training_set(rolling_features(days), roster, strict=strict).rows
 
 
@@ -46,12 +45,19 @@ def agent_holdout_split(
         return entry.write_table("agent_sides", split.agents)
 
 
+def split_summary(
+    spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """The agents, rows and classes on each side of the split, and the agents on both."""
+    return describe_sides(split_agents(training_set(spark, data_dir), test_share, seed).agents)
+
+
 def _holdout_predictions(
     spark: SparkSession, data_dir: str, fit: Callable[[DataFrame], Model]
 ) -> DataFrame:
     rows = training_set(spark, data_dir)
-    split = split_agents(rows)
-    predicted = fit(split.take(rows, "train")).predict(split.label(rows))
+    rows = split_agents(rows).label(rows)
+    predicted = fit(rows.where("side = 'train'")).predict(rows)
     return predicted.select(*AGENT_DAY, "side", "actual", "probability", "predicted")
 
 
@@ -82,9 +88,8 @@ def saved_model_scoring(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Save the linear baseline, load it, and set it beside each agent's latest review score."""
-    roster, days = prepare_agent_days(load_feeds(spark, data_dir))
-    needed = dict.fromkeys([*AGENT_DAY, "team", *MODEL_FEATURES, *SCORE_INPUTS])
-    features = materialize(rolling_features(days).select(*needed), "features")
+    roster, days = open_agent_days(spark, data_dir)
+    features = stored_features(days)
     model_dir = model_dir or scratch_path(spark, "model")
     LogisticModel.fit(assemble_training_set(features, roster).rows).save(spark, model_dir)
     predicted = load_model(spark, model_dir).predict(score_agents(features))

@@ -88,7 +88,7 @@ class ModelRegistry:
         self, decision: Decision, fitted: Model | None = None, handled_run: int | None = None
     ) -> None:
         """Commit a decision together with the model, if any, that was fitted for it."""
-        with self._journal.publish(complete=False) as entry:
+        with self._journal.append() as entry:
             entry.notes["decision"] = asdict(decision) | {"week_start": str(decision.week_start)}
             if handled_run is not None:
                 entry.notes["handled_run"] = handled_run

@@ -6,12 +6,13 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import DataError, check_amount, check_integer
 from shiftgauge.operators.frames import aggregate
 from shiftgauge.operators.ordered import number_rows
+from shiftgauge.sources.scratch import materialize
 
 TEST_SHARE = 0.25
 SEED = 42
@@ -29,11 +30,11 @@ class Split:
     summary: dict[str, int]
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``side``."""
-        return rows.join(self.agents.select("agent_id", "side"), "agent_id")
+        """Store the rows with their ``side``, so that the many passes of a fit need no join."""
+        return materialize(rows.join(self.agents.select("agent_id", "side"), "agent_id"), "sides")
 
     def take(self, rows: DataFrame, side: str) -> DataFrame:
-        """The rows of one side."""
+        """The rows of one side, for a single pass."""
         return rows.join(self.agents.where(F.col("side") == side), "agent_id", "left_semi")
 
 
@@ -44,20 +45,25 @@ def check_test_share(test_share: float) -> None:
         raise ValueError(f"test_share must be below 1, not {test_share}")
 
 
+def describe_sides(agents: DataFrame) -> DataFrame:
+    """Per side of a split: its agents, rows and classes, and the agents it shares."""
+    shared = F.count("*").over(Window.partitionBy("agent_id")) > 1
+    return aggregate(
+        agents.withColumn("is_shared", shared),
+        ["side"],
+        agents="count(*)",
+        rows="sum(row_count)",
+        positive_rows="sum(positive_rows)",
+        negative_rows="sum(row_count - positive_rows)",
+        overlapping_agents="count_if(is_shared)",
+    )
+
+
 def _summarize(agents: DataFrame) -> dict[str, int]:
-    amounts = {
-        "agents": "1",
-        "rows": "row_count",
-        "positive_rows": "positive_rows",
-        "negative_rows": "row_count - positive_rows",
-    }
-    per_side = {
-        f"{side}_{name}": f"sum(if(side = '{side}', {amount}, 0))"
-        for side in SIDES
-        for name, amount in amounts.items()
-    }
-    overlap = "count(*) - count(DISTINCT agent_id)"
-    return aggregate(agents, [], **per_side, overlapping_agents=overlap).collect()[0].asDict()
+    sides = describe_sides(agents).collect()
+    amounts = ("agents", "rows", "positive_rows", "negative_rows")
+    summary = {f"{row.side}_{name}": row[name] for row in sides for name in amounts}
+    return summary | {"overlapping_agents": sides[0].overlapping_agents}
 
 
 def split_agents(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:

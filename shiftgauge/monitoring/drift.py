@@ -8,14 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.analytics.inputs import FEATURE_TABLE, SCORE_TABLE
 from shiftgauge.errors import check_amount
+from shiftgauge.features.agent_days import FEATURE_TABLE
 from shiftgauge.functions.dates import week_start
-from shiftgauge.functions.numeric import double, round_half_even, snap_to_zero
-from shiftgauge.functions.text import names_hash, names_where, text_at
+from shiftgauge.functions.numeric import round_half_even, snap_to_zero
+from shiftgauge.functions.sql import call, constant, double, names_where, text_at
+from shiftgauge.functions.text import names_hash
 from shiftgauge.monitoring.score_files import LEVEL_SHARES
 from shiftgauge.operators.frames import aggregate, derive, spread
 from shiftgauge.operators.ordered import running_totals
+from shiftgauge.scoring.outputs import SCORE_TABLE
 
 # The column of a run that declares the column names of each of its outputs.
 DECLARED_COLUMNS = {FEATURE_TABLE: "feature_columns", SCORE_TABLE: "score_columns"}
@@ -54,6 +56,10 @@ def _baseline_number(path: str) -> str:
     return _baseline_field(f"score_distribution.{path}", "BIGINT|DECIMAL|DOUBLE", "DOUBLE")
 
 
+def _distance(current: str, before: str) -> str:
+    return round_half_even(f"abs({current} - {before})", 6)
+
+
 def _when_compared(value: str, if_created: str) -> str:
     return f"CASE baseline_status WHEN 'compared' THEN {value} WHEN 'created' THEN {if_created} END"
 
@@ -82,17 +88,20 @@ def against_baselines(
         + _baseline_field(f"schema.{table}.columns_sha256", "STRING", "STRING")
         for table in DECLARED_COLUMNS
     }
-    share_deltas = ", ".join(
-        f"abs({share} - coalesce({_baseline_number(f'risk_level_shares.{level}')}, 0D))"
+    shares_before = {
+        f"baseline_{share}": call("nvl", [_baseline_number(f"risk_level_shares.{level}"), "0D"])
         for level, share in LEVEL_SHARES.items()
-    )
-    mean_delta = f"abs(mean_score - {_baseline_number('mean')})"
+    }
+    share_deltas = {
+        f"{share}_delta": _when_compared(_distance(share, f"baseline_{share}"), "0D")
+        for share in LEVEL_SHARES.values()
+    }
     runs = derive(
-        runs,
+        derive(runs, **shares_before),
         schema_changes=_when_compared(names_where(changed), "array()"),
-        mean_delta=_when_compared(round_half_even(mean_delta, 6), "0D"),
-        max_share_delta=_when_compared(round_half_even(f"greatest({share_deltas})", 6), "0D"),
-    )
+        mean_delta=_when_compared(_distance("mean_score", _baseline_number("mean")), "0D"),
+        **share_deltas,
+    ).withColumn("max_share_delta", F.greatest(*share_deltas))
     alerts = {
         "schema_changed": "size(schema_changes) > 0",
         "mean_score_shift": f"mean_delta > {double(thresholds.mean_delta)}",
@@ -101,6 +110,24 @@ def against_baselines(
     return derive(runs, alerts=_when_compared(names_where(alerts), "array()")).drop("baseline")
 
 
+def share_movements(
+    profiled_runs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Per compared run and level: its share now and in the baseline, and whether that alerts."""
+    levels = [
+        {
+            "risk_level": constant(level),
+            "share": share,
+            "baseline_share": f"baseline_{share}",
+            "share_delta": f"{share}_delta",
+            "shifted": f"{share}_delta > {double(thresholds.share_delta)}",
+        }
+        for level, share in LEVEL_SHARES.items()
+    ]
+    compared = against_baselines(profiled_runs, thresholds).where("baseline_status = 'compared'")
+    return spread(compared, ["run_id"], levels)
+
+
 def weekly_drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each feature's exact Kolmogorov-Smirnov distance between every later week and the first.
 

@@ -7,9 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftgauge.analytics.inputs import REQUIRED_COLUMNS
-from shiftgauge.functions.numeric import double
-from shiftgauge.functions.text import constant, matches, names_hash, text_array, trimmed
+from shiftgauge.functions.sql import all_of, constant, double, struct_of, text_array
+from shiftgauge.functions.text import matches, names_hash, trimmed
 from shiftgauge.monitoring.drift import (
     DECLARED_COLUMNS,
     DEFAULT_THRESHOLDS,
@@ -17,14 +16,10 @@ from shiftgauge.monitoring.drift import (
     against_baselines,
     declared_names,
 )
-from shiftgauge.monitoring.score_files import (
-    LEVEL_SHARES,
-    REDUCED_COLUMNS,
-    distribution,
-    file_violations,
-)
+from shiftgauge.monitoring.score_files import LEVEL_SHARES, distribution, file_violations
 from shiftgauge.operators.checks import require_columns
 from shiftgauge.operators.frames import derive, spread
+from shiftgauge.scoring.outputs import REDUCED_COLUMNS, REQUIRED_COLUMNS
 
 STORED = "stored"
 
@@ -59,13 +54,11 @@ _DISTRIBUTION_FIELDS = {
 }
 
 
-def _nested(fields: Mapping[str, str | Mapping]) -> str:
-    """SQL: a struct, in key order, from a nested mapping of SQL expressions."""
-    members = [
-        f"{constant(name)}, {value if isinstance(value, str) else _nested(value)}"
-        for name, value in sorted(fields.items())
-    ]
-    return f"named_struct({', '.join(members)})"
+def _nested(value: str | Mapping) -> str:
+    """SQL: structs, in key order, from a nested mapping of SQL expressions."""
+    if isinstance(value, str):
+        return value
+    return struct_of({name: _nested(value[name]) for name in sorted(value)})
 
 
 def _indicators(table: str) -> dict[str, str]:
@@ -114,6 +107,7 @@ def _with_documents(judged: DataFrame, checks: dict[str, str], thresholds: Thres
             "schema_changes": "schema_changes",
             "mean_delta": "mean_delta",
             "max_share_delta": "max_share_delta",
+            "share_deltas": {level: f"{share}_delta" for level, share in LEVEL_SHARES.items()},
             "alerts": "alerts",
             "thresholds": {name: double(limit) for name, limit in vars(thresholds).items()},
         },
@@ -160,7 +154,7 @@ def judge_runs(
         is_reused |= F.col("is_taken").isNotNull()
 
     checks = _checks(scores)
-    is_healthy = " AND ".join([*(f"({check})" for check in checks.values()), "size(alerts) = 0"])
+    is_healthy = all_of([*checks.values(), "size(alerts) = 0"])
     judged = derive(
         judged.withColumn("is_reused", is_reused),
         outcome=f"coalesce(fault, if(is_reused, 'version_reused', '{STORED}'))",

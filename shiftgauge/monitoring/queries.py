@@ -46,6 +46,14 @@ def drift_report(
     return drift.against_baselines(profiled, thresholds).select("run_id", *drift.DRIFT_COLUMNS)
 
 
+def level_share_drift(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Which review level's share moved, and from where, in each run that found a baseline."""
+    runs, scores = _runs_and_scores(spark, data_dir)
+    return drift.share_movements(runs.join(score_files.distribution(scores), "run_id"), thresholds)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature's weekly distribution has moved from the first week."""
     return drift.weekly_drift(training_set(spark, data_dir), MODEL_FEATURES)
@@ -63,8 +71,17 @@ def operations_job(
     return offers.select("run_id", "outcome", "stored_rows", "health")
 
 
-def snapshot_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The score history as a reader sees it after every listed run has been offered."""
+def _filled_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> RunStore:
     store = RunStore(spark, store_dir or scratch_path(spark, "run-store"))
     store.offer(*_runs_and_scores(spark, data_dir))
-    return store.scores()
+    return store
+
+
+def snapshot_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The score history as a reader sees it after every listed run has been offered."""
+    return _filled_store(spark, data_dir, store_dir).scores()
+
+
+def stored_run_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """What the store records about each version, beside the scores and models it really holds."""
+    return _filled_store(spark, data_dir, store_dir).audit()

@@ -5,27 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftgauge.functions.numeric import all_finite, is_finite
-from shiftgauge.functions.text import is_one_of, text_array
+from shiftgauge.functions.sql import any_of, sum_of, text_array
 from shiftgauge.operators.checks import require_columns
 from shiftgauge.operators.dedupe import first_per_key
 from shiftgauge.operators.frames import aggregate, derive, round_doubles
 from shiftgauge.operators.quantiles import aggregate_with_quantiles
-from shiftgauge.scoring.rules import COMPONENT_SCORES, RISK_LEVELS, SCORE_COLUMNS, level_count
+from shiftgauge.scoring.outputs import REDUCED_COLUMNS, SCORE_FAULTS
+from shiftgauge.scoring.rules import RISK_LEVELS, level_count
 
-# All that may be kept of a score: no name, team, role or text.
-REDUCED_COLUMNS = ("agent_id", "metric_date", "risk_score", "risk_level", *COMPONENT_SCORES)
-
-_OUT_OF_RANGE = " OR ".join(
-    f"({is_finite(name)} AND NOT try_cast({name} AS DOUBLE) BETWEEN 0 AND 100)"
-    for name in SCORE_COLUMNS
-)
-SCORE_FAULTS = {
-    "not_finite_rows": f"NOT {all_finite(['agent_id', *SCORE_COLUMNS])}",
-    "out_of_range_rows": f"({_OUT_OF_RANGE})",
-    "unknown_level_rows": f"{is_one_of('risk_level', RISK_LEVELS)} IS NOT TRUE",
-    "undated_rows": "metric_date IS NULL",
-}
 LEVEL_RANK = f"array_position({text_array(RISK_LEVELS)}, risk_level)"
 LEVEL_SHARES = {level: f"{level.lower()}_share" for level in RISK_LEVELS}
 
@@ -33,7 +20,7 @@ LEVEL_SHARES = {level: f"{level.lower()}_share" for level in RISK_LEVELS}
 def sound(scores: DataFrame) -> DataFrame:
     """The rows with an agent, a date, five scores within 0..100 and a known level."""
     require_columns(scores, ["run_id", *REDUCED_COLUMNS], "the score file")
-    return scores.where(f"NOT ({' OR '.join(SCORE_FAULTS.values())})")
+    return scores.where(f"NOT {any_of(SCORE_FAULTS.values())}")
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
@@ -54,7 +41,7 @@ def file_violations(runs: DataFrame, scores: DataFrame) -> DataFrame:
         repeated_agents="count_if(agent_id IS NOT NULL AND row_count > 1)",
     )
     counted = runs.select("run_id").join(per_run, "run_id", "left").fillna(0, per_run.columns[1:])
-    return derive(counted, valid=f"row_count > 0 AND {' + '.join(counters)} + repeated_agents = 0")
+    return derive(counted, valid=f"row_count > 0 AND {sum_of(counters)} + repeated_agents = 0")
 
 
 def distribution(scores: DataFrame) -> DataFrame:

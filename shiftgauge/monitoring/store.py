@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftgauge.errors import DataError
 from shiftgauge.monitoring.drift import DEFAULT_THRESHOLDS, Thresholds
 from shiftgauge.monitoring.health import STORED, judge_runs
-from shiftgauge.monitoring.score_files import REDUCED_COLUMNS
-from shiftgauge.operators.frames import derive
+from shiftgauge.operators.frames import aggregate, derive
 from shiftgauge.operators.lookup import Lookup
+from shiftgauge.scoring.outputs import REDUCED_COLUMNS
 from shiftgauge.session import concurrently
 from shiftgauge.sources import files
 from shiftgauge.sources.journal import Journal
@@ -62,7 +62,7 @@ class RunStore:
         }
         judged = judge_runs(runs, scores, self._journal.appended("runs"), thresholds)
         judged = derive(judged, stored_rows=f"if(outcome = '{STORED}', row_count, 0)", **undeclared)
-        with self._journal.publish(complete=False) as entry:
+        with self._journal.append() as entry:
             offers = entry.write_table(
                 "offers", judged.select(*_OFFER_RECORD, "profile", "health_report")
             )
@@ -114,3 +114,13 @@ class RunStore:
     def models(self) -> DataFrame:
         """Each stored run's models, with their metrics as compact JSON if the run declared them."""
         return self._table("models")
+
+    def audit(self) -> DataFrame:
+        """Each run's record, with its score rows and models counted from the stored tables."""
+        scores = aggregate(self.scores(), ["run_version"], score_rows="count(*)")
+        models = aggregate(self.models(), ["run_version"], model_count="count(*)")
+        counted = self.runs().drop("feature_rows").join(scores, "run_version", "left")
+        return derive(
+            counted.join(models, "run_version", "left"),
+            is_whole="score_rows <=> stored_rows AND model_count IS NOT NULL",
+        )

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftgauge.functions.sql import call
 from shiftgauge.operators.dedupe import first_per_key
 from shiftgauge.operators.frames import aggregate, spread
 
@@ -56,7 +57,7 @@ def first_per_key_changes(
         _was_present=f"sum({SIGN} * _old) > 0",
         _is_present=f"sum({SIGN}) > 0",
     )
-    row = f"struct({', '.join(columns)})"
+    row = call("struct", columns)
     firsts = aggregate(
         tallies,
         [key],

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import raise_if_any
-from shiftgauge.functions.text import constant
+from shiftgauge.functions.sql import constant
 
 
 def absent_columns(rows: DataFrame, required: Iterable[str], subject: str) -> list[str]:

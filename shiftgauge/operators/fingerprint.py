@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from shiftgauge.functions.sql import array_of
+
 _LANE_DIGITS = 15
 _LANES = 4
 
 
 def row_digest(values: Sequence[str]) -> str:
     """The SHA-256 of a row's values, in a form where nulls and separators are unambiguous."""
-    texts = ", ".join(f"string({value})" for value in values)
-    return f"sha2(to_json(array({texts})), 256)"
+    texts = array_of(f"string({value})" for value in values)
+    return f"sha2(to_json({texts}), 256)"
 
 
 def combined_digest(digest: str) -> str:
@@ -24,5 +26,5 @@ def combined_digest(digest: str) -> str:
         f"conv(substr({digest}, {lane * _LANE_DIGITS + 1}, {_LANE_DIGITS}), 16, 10)"
         for lane in range(_LANES)
     ]
-    sums = ", ".join(f"string(sum(CAST(bigint({lane}) AS DECIMAL(38, 0))))" for lane in lanes)
+    sums = array_of(f"string(sum(CAST(bigint({lane}) AS DECIMAL(38, 0))))" for lane in lanes)
     return f"sha2(concat_ws(':', string(count(*)), {sums}), 256)"

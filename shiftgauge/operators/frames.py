@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
 from shiftgauge.functions.numeric import round_half_even
+from shiftgauge.functions.sql import array_of, struct_of
 
 
 def named(expressions: Mapping[str, str]) -> list[Column]:
@@ -34,13 +35,20 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A handful of rows as a table. Going through Arrow spares starting Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def pinned(report: DataFrame) -> DataFrame:
+    """Compute a report once and hold its rows. Their number must not grow with the data."""
+    return literal_table(report.sparkSession, report.collect(), report.schema)
+
+
 def round_doubles(rows: DataFrame, places: int, tolerance: float = 1e-12) -> DataFrame:
     """Round every double column half to even, as the last step of a report."""
     doubles = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
@@ -50,12 +58,11 @@ def round_doubles(rows: DataFrame, places: int, tolerance: float = 1e-12) -> Dat
 def spread(
     rows: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str, str]]
 ) -> DataFrame:
-    """Turn each row into one row per variant, a mapping of output name to SQL expression."""
-    structs = [
-        "struct(" + ", ".join(f"{value} AS {name}" for name, value in variant.items()) + ")"
-        for variant in variants
-    ]
-    return rows.selectExpr(*keep, f"inline(array({', '.join(structs)}))")
+    """Turn each row into one row per variant, a mapping of output name to SQL expression.
+
+    If the expressions are aggregates, the whole table gives one row per variant, in a single pass.
+    """
+    return rows.selectExpr(*keep, f"inline({array_of(map(struct_of, variants))})")
 
 
 def keep_computed(rows: DataFrame, condition: str) -> DataFrame:

@@ -30,16 +30,23 @@ class Lookup:
         size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
         self.is_small = size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
 
-    def attach(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    def attach(
+        self,
+        facts: DataFrame,
+        spread_by: Sequence[str],
+        how: str = "inner",
+        skewed_like: DataFrame | None = None,
+    ) -> DataFrame:
         """Join ``facts`` (the left side) to the table.
 
         ``spread_by`` names columns that tell the rows of one key apart. The salt is their hash,
-        so a retried task sends every row to the same place as before.
+        so a retried task sends every row to the same place as before. Hot keys are looked for in
+        ``skewed_like`` if that is given, which spares computing costly facts twice.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
 
-        hot = F.broadcast(self._hot_keys(facts))
+        hot = F.broadcast(self._hot_keys(facts if skewed_like is None else skewed_like))
 
         def with_salts(rows: DataFrame) -> DataFrame:
             joined = rows.join(hot, F.expr(f"{self.key} <=> _hot_key"), "left")

@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from shiftgauge.functions.numeric import double
+from shiftgauge.functions.sql import case_when, double
 from shiftgauge.operators.frames import aggregate, spread
 from shiftgauge.operators.ordered import running_totals
 
@@ -65,16 +65,14 @@ def series_quantiles(values: DataFrame, probabilities: Sequence[float]) -> dict[
         for bucket in _neighbours(ladder, probability)[:2]
         if bucket.low < bucket.high
     }:
-        branches = []
+        branches = {}
         for index, (series, bucket) in enumerate(sorted(mixed)):
             ladders[series].remove(bucket)
             low, high = double(bucket.low), double(bucket.high)
             step = f"floor((value - {low}) / ({high} - {low}) * {_RESOLUTION - 1})"
-            branches.append(
-                f"WHEN series = {series} AND value BETWEEN {low} AND {high} "
-                f"THEN {index * _RESOLUTION} + {step}"
-            )
-        for series, finer in _count_buckets(values, f"CASE {' '.join(branches)} END").items():
+            is_inside = f"series = {series} AND value BETWEEN {low} AND {high}"
+            branches[is_inside] = f"{index * _RESOLUTION} + {step}"
+        for series, finer in _count_buckets(values, case_when(branches)).items():
             ladders[series] += finer
 
     def quantile(ladder: list[_Bucket], probability: float) -> float:

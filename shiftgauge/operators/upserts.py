@@ -6,15 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shiftgauge.functions.sql import call
 from shiftgauge.operators.frames import add_up
-from shiftgauge.sources.journal import DELETED
+from shiftgauge.sources.incremental import DELETED
 
 
 def differences(stored: DataFrame | None, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The upserts that turn ``stored`` into ``fresh``: new and changed rows, and deletions."""
     if stored is None:
         return fresh
-    values = f"struct({', '.join(name for name in fresh.columns if name not in keys)})"
+    values = call("struct", (name for name in fresh.columns if name not in keys))
     compared = fresh.selectExpr(*keys, f"{values} AS _fresh").join(
         stored.selectExpr(*keys, f"{values} AS _stored"), list(keys), "full"
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from shiftgauge.analytics import summaries
-from shiftgauge.analytics.inputs import FEATURE_TABLE, SCORE_TABLE, validate_scored
 from shiftgauge.errors import raise_if_any
+from shiftgauge.features.agent_days import FEATURE_TABLE
+from shiftgauge.scoring.outputs import SCORE_TABLE, validate_scored
 from shiftgauge.scoring.rules import NOTICE
 from shiftgauge.session import concurrently, map_concurrently
 from shiftgauge.sources.journal import Entry, Journal

@@ -9,20 +9,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftgauge.analytics import exploration
+from shiftgauge.analytics import exploration, summaries
 from shiftgauge.analytics.exploration import Selection
-from shiftgauge.analytics.inputs import (
-    FEATURE_TABLE,
-    REQUIRED_COLUMNS,
-    SCORE_TABLE,
-    validate_scored,
-)
 from shiftgauge.errors import DataError, raise_if_any
-from shiftgauge.features.agent_days import BASELINE_RATIOS
+from shiftgauge.features.agent_days import BASELINE_RATIOS, FEATURE_TABLE
 from shiftgauge.features.roster import IDENTITY_COLUMNS
 from shiftgauge.operators.checks import absent_columns
-from shiftgauge.plans.preprocess import QUALITY_REPORT, QUALITY_TOTALS
+from shiftgauge.plans.preprocess import QUALITY_TOTALS
 from shiftgauge.plans.training import EVALUATION, TRAINING_MANIFEST, TRAINING_TABLES
+from shiftgauge.quality.report import EVIDENCE_TABLES, QUALITY_REPORT, feed_overview
+from shiftgauge.scoring.outputs import REQUIRED_COLUMNS, SCORE_TABLE, validate_scored
 from shiftgauge.sources.journal import Entry, Journal
 
 # What each input must hold: the sections of a document, or the columns of a table.
@@ -66,6 +62,15 @@ class Dashboard:
         """The headline figures under each named selection."""
         return exploration.overview(self.features, self.scores, presets)
 
+    def overview_page(self, selection: Selection) -> dict[str, DataFrame]:
+        """The selected agents' headline figures, review levels and spread of scores per team."""
+        selected = self.scores.where(selection.takes_agent())
+        return {
+            "figures": self.overview({"selection": selection}),
+            "levels": summaries.level_distribution(selected),
+            "teams": summaries.team_spread(selected).orderBy("team"),
+        }
+
     def review_table(self, selection: Selection) -> DataFrame:
         """The selected agents, with their positions in the review table and the agent picker."""
         return exploration.review_table(self.scores, selection)
@@ -80,8 +85,13 @@ class Dashboard:
         }
 
     def quality_page(self) -> dict[str, DataFrame]:
-        """The totals per feed and the relationship checks."""
-        return {name: self.processed.table(name) for name in (QUALITY_TOTALS, "relationships")}
+        """The totals, each feed's corrections by kind, and the relationship checks."""
+        evidence = {name: self.processed.table(name) for name in EVIDENCE_TABLES}
+        return {
+            "totals": self.processed.table(QUALITY_TOTALS),
+            "feeds": feed_overview(evidence).orderBy("table_name"),
+            "relationships": evidence["relationships"].orderBy("check_name"),
+        }
 
     def model_page(self, model: str) -> dict[str, DataFrame]:
         """All models in rank order, and one model's calibration curve and errors by team."""

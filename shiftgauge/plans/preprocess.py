@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from shiftgauge.errors import check_amount, raise_if_any
+from shiftgauge.operators.frames import pinned
 from shiftgauge.quality.cleaning import CleanFeeds
 from shiftgauge.quality.outliers import IQR_MULTIPLIER
 from shiftgauge.quality.rejects import write_quarantine
-from shiftgauge.quality.report import evidence_builders, quality_document, quality_totals
+from shiftgauge.quality.report import (
+    QUALITY_REPORT,
+    gather_evidence,
+    quality_document,
+    quality_totals,
+)
 from shiftgauge.schema import FEEDS
-from shiftgauge.session import concurrently, map_concurrently
+from shiftgauge.session import concurrently
 from shiftgauge.sources.journal import Entry, Journal
 from shiftgauge.sources.tables import load_feeds
 
-QUALITY_REPORT = "quality_report.json"
 QUALITY_TOTALS = "quality_totals"
 
 
@@ -32,22 +37,20 @@ def run_preprocess(
     """
     check_amount("iqr_multiplier", iqr_multiplier, positive=True)
     clean = CleanFeeds(load_feeds(spark, input_dir))
-    cleaned = {name: clean.table(name) for name in FEEDS}
-    is_empty = map_concurrently(spark, lambda name: cleaned[name].isEmpty(), cleaned)
-    raise_if_any(f"cleaning leaves no rows in {name}" for name in cleaned if is_empty[name])
+    empty = [name for name, count in clean.row_counts.items() if not count]
+    raise_if_any(f"cleaning leaves no rows in {name}" for name in empty)
 
-    builders = evidence_builders(clean, iqr_multiplier)
     with Journal(spark, output_dir).publish() as entry:
         evidence, _ = concurrently(
             spark,
-            lambda: map_concurrently(
-                spark, lambda name: entry.write_table(name, builders[name]()), builders
-            ),
-            lambda: entry.write_tables(cleaned),
+            lambda: gather_evidence(clean, iqr_multiplier),
+            lambda: entry.write_tables({name: clean.table(name) for name in FEEDS}),
         )
         if quarantine:
             write_quarantine(entry, clean)
-        totals = entry.write_table(QUALITY_TOTALS, quality_totals(evidence))
-        report = quality_document(clean.raw, evidence, totals, iqr_multiplier)
-        entry.write_document(QUALITY_REPORT, report)
+        totals = pinned(quality_totals(evidence))
+        reports = evidence | {QUALITY_TOTALS: totals}
+        entry.write_tables({name: rows.coalesce(1) for name, rows in reports.items()})
+        document = quality_document(clean.raw, evidence, totals, iqr_multiplier)
+        entry.write_document(QUALITY_REPORT, document | {"input_dir": str(input_dir)})
     return entry

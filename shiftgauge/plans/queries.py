@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.analytics.exploration import Selection
-from shiftgauge.analytics.inputs import SCORE_TABLE
 from shiftgauge.analytics.queries import DEFAULT_PRESETS
 from shiftgauge.features.agent_days import AGENT_DAY
 from shiftgauge.features.roster import IDENTITY_COLUMNS
@@ -29,6 +28,7 @@ from shiftgauge.plans.retraining import (
 )
 from shiftgauge.plans.scoring import run_scoring
 from shiftgauge.plans.training import TRAINING_MANIFEST, run_training
+from shiftgauge.scoring.outputs import SCORE_TABLE
 from shiftgauge.scoring.rules import CONTRIBUTIONS
 from shiftgauge.session import concurrently
 from shiftgauge.sources.scratch import scratch_path

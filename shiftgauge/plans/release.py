@@ -8,14 +8,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge import __version__
-from shiftgauge.analytics.inputs import FEATURE_TABLE, SCORE_TABLE
 from shiftgauge.errors import DataError, raise_if_any
+from shiftgauge.features.agent_days import FEATURE_TABLE
 from shiftgauge.functions.text import WHITE_SPACE
 from shiftgauge.modelling.models import load_model
 from shiftgauge.monitoring.store import RunStore
 from shiftgauge.plans.analytics import ANALYTICS_MANIFEST, ANALYTICS_TABLES, run_analytics
 from shiftgauge.plans.operations import HEALTH_BASELINE, HEALTH_REPORT, run_operations
-from shiftgauge.plans.preprocess import QUALITY_REPORT, run_preprocess
+from shiftgauge.plans.preprocess import run_preprocess
 from shiftgauge.plans.scoring import SCORING_MANIFEST, run_scoring
 from shiftgauge.plans.training import (
     DEFAULT_EXPERIMENT,
@@ -27,7 +27,9 @@ from shiftgauge.plans.training import (
     run_training,
 )
 from shiftgauge.quality.outliers import IQR_MULTIPLIER
+from shiftgauge.quality.report import QUALITY_REPORT
 from shiftgauge.schema import FEEDS
+from shiftgauge.scoring.outputs import SCORE_TABLE
 from shiftgauge.scoring.rules import DEFAULT_WEIGHTS, Weights
 from shiftgauge.session import concurrently, map_concurrently
 from shiftgauge.sources import files

@@ -89,8 +89,7 @@ class WeeklyReview:
     def __init__(
         self, rows: DataFrame, registry: ModelRegistry, policy: ReviewPolicy = DEFAULT_POLICY
     ) -> None:
-        self._rows = derive(rows, week=week_start("metric_date"))
-        self._split = split_agents(rows)
+        self._rows = split_agents(rows).label(derive(rows, week=week_start("metric_date")))
         self._registry = registry
         self._policy = policy
 
@@ -121,7 +120,7 @@ class WeeklyReview:
 
     def _accuracy(self, model: Model, week: datetime.date) -> float | None:
         """``None`` if the week's held-out rows lack a class."""
-        rows = self._split.take(self._rows.where(F.col("week") == week), "test")
+        rows = self._rows.where(F.col("week") == week).where("side = 'test'")
         found = confusion(derive(model.predict(rows), model="'candidate'")).collect()
         return found[0].balanced_accuracy if found else None
 
@@ -169,7 +168,7 @@ class WeeklyReview:
         """Fit and register a new version. It serves if it is the first, or beats the champion."""
         known = self._rows.where(F.col("week") <= decision.week_start)
         try:
-            model = LogisticModel.fit(self._split.take(known, "train"))
+            model = LogisticModel.fit(known.where("side = 'train'"))
         except SingleClassError:
             self._registry.record(decision)
             return

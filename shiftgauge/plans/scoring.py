@@ -9,13 +9,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftgauge.analytics.inputs import FEATURE_TABLE, SCORE_TABLE
 from shiftgauge.errors import DataError, check_integer
-from shiftgauge.features.agent_days import DEFAULT_WINDOW, ROLLING_COLUMNS, rolling_features
-from shiftgauge.features.roster import set_aside_agents
+from shiftgauge.features.agent_days import (
+    DEFAULT_WINDOW,
+    FEATURE_TABLE,
+    ROLLING_COLUMNS,
+    rolling_features,
+)
 from shiftgauge.functions.numeric import all_finite
 from shiftgauge.operators.frames import aggregate
 from shiftgauge.plans.source import open_source
+from shiftgauge.scoring.outputs import SCORE_TABLE
 from shiftgauge.scoring.rules import (
     COMPONENTS,
     DEFAULT_WEIGHTS,
@@ -68,7 +72,7 @@ def run_scoring(
     source = open_source(spark, input_dir)
     # Date order within each file lets Parquet statistics serve the dashboard's date filter.
     features = rolling_features(source.days, window).sortWithinPartitions("metric_date", "agent_id")
-    set_aside = set_aside_agents(source.roster.context, source.roster.labels)
+    set_aside = source.roster.set_aside()
 
     with Journal(spark, output_dir).publish() as entry:
         written = entry.write_tables({FEATURE_TABLE: features, SET_ASIDE_TABLE: set_aside})

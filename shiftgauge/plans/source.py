@@ -6,14 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftgauge.errors import raise_if_any
-from shiftgauge.features.agent_days import agent_days
-from shiftgauge.features.daily import daily_metrics, pair_calls
-from shiftgauge.features.inputs import ROSTER_FEEDS, prepare_agent_days
-from shiftgauge.features.roster import Roster, build_roster
-from shiftgauge.plans.preprocess import QUALITY_REPORT
-from shiftgauge.quality.report import quality_status
-from shiftgauge.schema import FEEDS
+from shiftgauge.features.inputs import cleaned_agent_days, prepare_agent_days
+from shiftgauge.features.roster import Roster
+from shiftgauge.quality.report import QUALITY_REPORT, quality_status
 from shiftgauge.session import concurrently
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.tables import load_feeds
@@ -30,16 +25,10 @@ class Source:
 
 def open_source(spark: SparkSession, input_dir: str) -> Source:
     """Clean raw feeds, or check and use tables that preprocessing has cleaned already."""
-    published = Journal(spark, input_dir)
-    if not published.entries:
-        raw = load_feeds(spark, input_dir)
+    feeds, published = load_feeds(spark, input_dir), Journal(spark, input_dir)
+    if published.absent(QUALITY_REPORT):
         prepared, status = concurrently(
-            spark, lambda: prepare_agent_days(raw), lambda: quality_status(raw)
+            spark, lambda: prepare_agent_days(feeds), lambda: quality_status(feeds)
         )
         return Source(*prepared, status)
-
-    raise_if_any(published.absent(*FEEDS, QUALITY_REPORT))
-    cleaned = published.latest
-    roster = build_roster(*map(cleaned.table, ROSTER_FEEDS))
-    daily = daily_metrics(pair_calls(cleaned.table("calls"), cleaned.table("transcripts")))
-    return Source(roster, agent_days(roster, daily), cleaned.document(QUALITY_REPORT)["status"])
+    return Source(*cleaned_agent_days(feeds), published.latest.document(QUALITY_REPORT)["status"])

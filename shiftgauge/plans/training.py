@@ -8,7 +8,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftgauge.analytics.inputs import FEATURE_TABLE
 from shiftgauge.errors import DataError, check_integer, raise_if_any
 from shiftgauge.evaluation.comparison import compare_with_scores
 from shiftgauge.evaluation.groups import errors_by_team
@@ -19,22 +18,22 @@ from shiftgauge.evaluation.metrics import (
     evaluate_models,
 )
 from shiftgauge.evaluation.predictions import PREDICTION_COLUMNS
-from shiftgauge.features.agent_days import DEFAULT_WINDOW, TARGET, rolling_features
+from shiftgauge.features.agent_days import DEFAULT_WINDOW, FEATURE_TABLE, TARGET
 from shiftgauge.modelling.dataset import (
     FORBIDDEN_FEATURES,
     MODEL_FEATURES,
     assemble_training_set,
     describe_dataset,
+    stored_features,
 )
 from shiftgauge.modelling.models import TREES, ForestModel, LogisticModel, Model, PriorModel
 from shiftgauge.modelling.split import SEED, TEST_SHARE, check_test_share, split_agents
 from shiftgauge.operators.frames import union_all
 from shiftgauge.plans.scoring import SCORING_MANIFEST
 from shiftgauge.plans.source import open_source
-from shiftgauge.scoring.scores import score_agents
+from shiftgauge.scoring.scores import add_components, add_risk_score, latest_per_agent
 from shiftgauge.session import concurrently
 from shiftgauge.sources.journal import Entry, Journal
-from shiftgauge.sources.scratch import materialize
 
 EVALUATION = "evaluation.json"
 TRAINING_MANIFEST = "training_manifest.json"
@@ -119,18 +118,16 @@ def run_training(
     """
     source = open_source(spark, input_dir)
     if scored_dir is None:
-        features = materialize(rolling_features(source.days, experiment.window), "features")
+        features = stored_features(source.days, experiment.window)
     else:
         features = _published_features(spark, scored_dir, experiment.window)
     dataset = assemble_training_set(features, source.roster)
-    split, (description,) = concurrently(
-        spark,
-        lambda: split_agents(dataset.rows, experiment.test_share, experiment.seed),
-        describe_dataset(dataset.rows).collect,
-    )
-    train_rows, test_rows = split.take(dataset.rows, "train"), split.take(dataset.rows, "test")
-    models = concurrently(
+    split = split_agents(dataset.rows, experiment.test_share, experiment.seed)
+    rows = split.label(dataset.rows)
+    train_rows, test_rows = rows.where("side = 'train'"), rows.where("side = 'test'")
+    (description,), *models = concurrently(
         spark,
+        lambda: describe_dataset(rows).collect(),
         lambda: PriorModel.fit(train_rows),
         lambda: LogisticModel.fit(train_rows),
         lambda: ForestModel.fit(train_rows, trees=experiment.trees, seed=experiment.seed),
@@ -142,7 +139,8 @@ def run_training(
             for model in models:
                 model.save(spark, entry.path(model.name))
 
-        test_scores = score_agents(split.take(features, "test"))
+        latest = split.take(latest_per_agent(features), "test")
+        test_scores = add_risk_score(add_components(latest))
         evaluation, _ = concurrently(
             spark, lambda: _evaluate(entry, models, test_rows, test_scores), save_models
         )

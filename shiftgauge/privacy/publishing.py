@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
-from shiftgauge.monitoring.score_files import REDUCED_COLUMNS, sound
+from shiftgauge.monitoring.score_files import sound
 from shiftgauge.operators.frames import aggregate, derive
+from shiftgauge.scoring.outputs import REDUCED_COLUMNS
 from shiftgauge.scoring.rules import UNDER_REVIEW
 from shiftgauge.sources.journal import Journal
 

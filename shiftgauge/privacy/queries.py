@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.privacy.publishing import MIN_GROUP_SIZE, export_pseudonymised, protected_summary
-from shiftgauge.privacy.requests import PERSONAL_TABLES, erase_agents, expire_texts
+from shiftgauge.privacy.requests import PERSONAL_TABLES, erase_agents, expire_texts, export_records
 from shiftgauge.scoring.inputs import load_scores
 from shiftgauge.sources.scratch import scratch_path
 from shiftgauge.sources.tables import read_table, read_tables
@@ -39,6 +39,15 @@ def pseudonymised_scores(
     )
 
 
+def agent_access_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the records of the agents who asked to see them; return what each of them gets."""
+    tables = read_tables(spark, data_dir, [*PERSONAL_TABLES, "privacy_requests"])
+    output_dir = output_dir or scratch_path(spark, "access")
+    return export_records(tables, tables["privacy_requests"], output_dir)
+
+
 def agent_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry out erasure requests across eight tables, honouring legal holds; return the audit."""
     tables = read_tables(spark, data_dir, [*PERSONAL_TABLES, "privacy_requests"])

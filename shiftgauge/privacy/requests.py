@@ -1,4 +1,4 @@
-"""Erasure and retention under legal holds. Both write copies and leave the sources alone."""
+"""Access, erasure and retention. All of them write copies and leave the sources alone."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from shiftgauge.errors import DataError, check_amount
 from shiftgauge.functions.dates import utc_date
-from shiftgauge.functions.text import identifier
+from shiftgauge.functions.sql import constant, identifier
 from shiftgauge.operators.frames import aggregate, derive, literal_table
 from shiftgauge.operators.lookup import Lookup
+from shiftgauge.quality.profiling import by_table
 from shiftgauge.schema import RECEIVED_AT, ROW_NO
 from shiftgauge.session import map_concurrently
 from shiftgauge.sources.journal import Entry, Journal
@@ -131,3 +132,37 @@ def expire_texts(
         )
         left = aggregate(copy, [day], texts_left="count(transcript_text)")
         return entry.write_table("retention_audit", actions.join(left, "received_date"))
+
+
+def export_records(tables: Feeds, requests: DataFrame, output_dir: str) -> DataFrame:
+    """Publish every row of the agents who asked for access, and count them per agent and table.
+
+    Each row is marked with its ``requester``. A legal hold does not restrict access. Where the
+    calls give one call id to several agents, its transcripts are withheld from all of them,
+    because they may be somebody else's conversation.
+    """
+    asking = requests.where("request_type = 'access' AND agent_id IS NOT NULL")
+    requesters = asking.selectExpr("agent_id", "agent_id AS requester").distinct()
+    by_agent = Lookup(materialize(requesters, "requesters"), "agent_id")
+    owners = aggregate(
+        tables["calls"].where("call_id >= 1"),
+        ["call_id"],
+        agent_id="if(min(agent_id) = max(agent_id), min(agent_id), NULL)",
+    )
+    owned = by_agent.attach(owners, ["call_id"], skewed_like=tables["calls"]).drop("agent_id")
+    by_call = Lookup(materialize(owned, "requested-calls"), "call_id")
+
+    def records(name: str) -> DataFrame:
+        lookup = by_call if name == "transcripts" else by_agent
+        found = lookup.attach(tables[name], PERSONAL_TABLES[name])
+        return found.select("requester", *map(identifier, tables[name].columns))
+
+    with Journal(requests.sparkSession, output_dir).publish() as entry:
+        written = entry.write_tables({name: records(name) for name in PERSONAL_TABLES})
+        mentions = {name: rows.select("requester") for name, rows in written.items()}
+        inventory = aggregate(
+            by_table(mentions | {"requests": by_agent.rows.select("requester")}),
+            ["requester AS agent_id"],
+            **{f"{name}_rows": f"count_if(table_name = {constant(name)})" for name in written},
+        )
+        return entry.write_table("access_inventory", inventory)

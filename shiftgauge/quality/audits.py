@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftgauge.functions.numeric import TOLERANCE, band
-from shiftgauge.functions.text import constant
+from shiftgauge.functions.sql import constant
 from shiftgauge.operators.frames import aggregate, derive, keep_computed, spread
 from shiftgauge.quality.reading import read_values
 from shiftgauge.schema import (

@@ -18,22 +18,32 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftgauge.functions.text import identifier
+from shiftgauge.functions.sql import (
+    array_of,
+    case_when,
+    constant,
+    has_values,
+    identifier,
+    text_array,
+)
 from shiftgauge.operators.dedupe import first_per_key
-from shiftgauge.operators.frames import derive
+from shiftgauge.operators.frames import aggregate, derive, literal_table, union_all
 from shiftgauge.operators.lookup import Lookup
 from shiftgauge.quality.imputation import Fill, apply_fills, find_fills
-from shiftgauge.quality.reading import complete_rows, has_values
+from shiftgauge.quality.reading import complete_rows, read_values
 from shiftgauge.schema import AGENTS, CALL_PAIR, CALLS, FEEDS, ROW_NO, TRANSCRIPTS, Feed, Kind
 from shiftgauge.session import concurrently
 from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import Feeds, load_feeds
 
+# The column that says why the last step removes a survivor, and its values other than null.
+FATE = "_fate"
 ORPHAN_AGENT = "orphan_agent"
 UNMATCHED_PAIR = "unmatched_pair"
 
-# The feeds that it takes to clean either calls or transcripts.
-CALL_FEEDS = ("agents", "calls", "transcripts")
+# The two feeds that are cleaned together, and all that it takes to clean either of them.
+PAIRED_FEEDS = ("calls", "transcripts")
+CALL_FEEDS = ("agents", *PAIRED_FEEDS)
 
 
 def paired_name(feed: Feed, column: str) -> str:
@@ -44,9 +54,20 @@ def paired_name(feed: Feed, column: str) -> str:
     return column if column in feed.columns else f"{feed.name}__{column}"
 
 
-_CALL_ROW = paired_name(CALLS, ROW_NO)
 _TRANSCRIPT_ROW = paired_name(TRANSCRIPTS, ROW_NO)
 
+# A transcript gets _known from its call, so it lacks it both without a call and with an orphan.
+_IF_ORPHAN = {"_known IS NULL": constant(ORPHAN_AGENT)}
+_PAIRED_FATES = {
+    CALLS: case_when(_IF_ORPHAN | {f"{_TRANSCRIPT_ROW} IS NULL": constant(UNMATCHED_PAIR)}),
+    TRANSCRIPTS: case_when({"_known IS NULL": constant(UNMATCHED_PAIR)}),
+}
+
+
+def agent_ids(raw_agents: DataFrame) -> DataFrame:
+    """The distinct valid ids of the roster, which are the ids that cleaning keeps."""
+    return complete_rows(raw_agents.select("agent_id"), AGENTS).distinct()
+
 
 def surviving_rows(raw: DataFrame, feed: Feed, columns: Collection[str] | None = None) -> DataFrame:
     """The complete rows that come first under every key, with their gaps still open."""
@@ -63,108 +84,113 @@ def surviving_rows(raw: DataFrame, feed: Feed, columns: Collection[str] | None =
     return rows
 
 
+def _side_by_side(calls: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """The full outer join of the two feeds' survivors on both ids."""
+    partners = {name: f"_partner_{name}" for name in CALL_PAIR}
+    # Transcripts leave their last de-duplication partitioned and sorted by call_id. Comparing the
+    # other id through a difference keeps it out of the join key and saves their shuffle.
+    same_pair = F.expr("call_id = _partner_call_id AND transcript_id - _partner_transcript_id = 0")
+    joined = calls.join(transcripts.withColumnsRenamed(partners), same_pair, "full")
+    ids = {name: F.coalesce(name, partner) for name, partner in partners.items()}
+    return joined.withColumns(ids).drop(*partners.values())
+
+
 class CleanFeeds:
     """The cleaned form of the given raw feeds; calls and transcripts must come together.
 
-    Creating it does the heavy work once: the survivors are written to the shared folder and the
-    fills are worked out. Calls and transcripts are stored already joined, so no later step has to
-    shuffle them by id again. ``columns`` limits the optional columns that are carried along,
-    which keeps transcript text out of every shuffle of a job that does not need it.
+    Creating it does all the heavy work: the ``survivors`` of the keys are written to the shared
+    folder with their ``FATE``, and the ``fills`` are worked out. Calls and transcripts are stored
+    already joined. Everything taken from it afterwards is a plain scan.
+
+    ``columns`` limits the optional columns that are carried along, which keeps transcript text out
+    of every shuffle of a job that does not need it. ``keep_orphans`` leaves the rows of unknown
+    agents in, for jobs that sum by agent and drop them far more cheaply in a join afterwards.
     """
 
-    def __init__(self, raw: Feeds, columns: Collection[str] | None = None) -> None:
+    def __init__(
+        self, raw: Feeds, columns: Collection[str] | None = None, *, keep_orphans: bool = False
+    ) -> None:
+        self.spark = next(iter(raw.values())).sparkSession
         self.raw = raw
         self.survivors: dict[str, DataFrame] = {}
         self.fills: dict[str, list[Fill]] = {}
-        self._own_columns: dict[str, list[str]] = {}
         self._columns = columns
-        standalone = [name for name in raw if name not in (CALLS.name, TRANSCRIPTS.name)]
-        steps = [partial(self._store, FEEDS[name]) for name in standalone]
-        if CALLS.name in raw:
-            steps.insert(0, self._store_calls_with_transcripts)
-        concurrently(next(iter(raw.values())).sparkSession, *steps)
+        self._keep_orphans = keep_orphans
+        steps = [self._store_calls_with_transcripts] if CALLS.name in raw else []
+        steps += [partial(self._store, FEEDS[name]) for name in raw if name not in PAIRED_FEEDS]
+        concurrently(self.spark, *steps)
+
+    def _mark_known_agents(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        if self._keep_orphans or feed is AGENTS:
+            return derive(rows, _known="true")
+        known = derive(agent_ids(self.raw[AGENTS.name]), _known="true")
+        if feed is not CALLS:
+            return rows.join(known, "agent_id", "left")
+        # Only among calls can one agent hold any number of the survivors.
+        owners = read_values(self.raw[feed.name].select("agent_id"), feed)
+        return Lookup(known, "agent_id").attach(rows, ["call_id"], "left", skewed_like=owners)
 
     def _store(self, feed: Feed) -> None:
-        rows = materialize(surviving_rows(self.raw[feed.name], feed, self._columns), feed.name)
-        self.survivors[feed.name] = rows
-        self.fills[feed.name] = find_fills(rows, feed.fillable)
-
-    def _side(self, feed: Feed) -> DataFrame:
         rows = surviving_rows(self.raw[feed.name], feed, self._columns)
-        names = {paired_name(feed, name): name for name in rows.columns}
-        self._own_columns[feed.name] = [
-            f"{identifier(paired)} AS {identifier(own)}" for paired, own in names.items()
-        ]
-        return rows.toDF(*names)
+        judged = self._mark_known_agents(rows, feed).selectExpr(
+            *map(identifier, rows.columns), f"{case_when(_IF_ORPHAN)} AS {FATE}"
+        )
+        self.survivors[feed.name] = materialize(judged, feed.name)
+        self.fills[feed.name] = find_fills(self.survivors[feed.name], feed.fillable)
 
     def _store_calls_with_transcripts(self) -> None:
-        transcripts = self._side(TRANSCRIPTS).withColumnsRenamed(
-            {name: f"partner_{name}" for name in CALL_PAIR}
-        )
-        # Transcripts leave their last de-duplication partitioned and sorted by call_id. Comparing
-        # the other id through a difference keeps it out of the join key and saves their shuffle.
-        same_pair = "call_id = partner_call_id AND transcript_id - partner_transcript_id = 0"
-        joined = derive(
-            self._side(CALLS).join(transcripts, F.expr(same_pair), "full"),
-            **{name: f"coalesce({name}, partner_{name})" for name in CALL_PAIR},
+        sides = {
+            feed: surviving_rows(self.raw[feed.name], feed, self._columns) for feed in _PAIRED_FATES
+        }
+        calls, transcripts = (
+            rows.toDF(*(paired_name(feed, name) for name in rows.columns))
+            for feed, rows in sides.items()
         )
-        self._joined = materialize(joined.drop("partner_call_id", "partner_transcript_id"), "calls")
+        joined = _side_by_side(self._mark_known_agents(calls, CALLS), transcripts)
+        self._joined = materialize(joined, "calls")
         fills = find_fills(self._joined, CALLS.fillable + TRANSCRIPTS.fillable)
-        for feed in (CALLS, TRANSCRIPTS):
-            side = self._joined.selectExpr(*self._own_columns[feed.name])
+        for feed, rows in sides.items():
+            own = [f"{identifier(paired_name(feed, c))} AS {identifier(c)}" for c in rows.columns]
+            side = self._joined.selectExpr(*own, f"{_PAIRED_FATES[feed]} AS {FATE}")
             self.survivors[feed.name] = side.where(f"{ROW_NO} IS NOT NULL")
             self.fills[feed.name] = [fill for fill in fills if fill.rule in feed.rules]
 
+    def table(self, name: str) -> DataFrame:
+        """One cleaned feed."""
+        kept = self.survivors[name].where(f"{FATE} IS NULL").drop(FATE)
+        return apply_fills(kept, self.fills[name])
+
     @cached_property
-    def known_agents(self) -> Lookup:
-        """The ids of the cleaned agents, each with ``_known`` set."""
-        ids = self.survivors[AGENTS.name].selectExpr("agent_id", "true AS _known")
-        return Lookup(ids, "agent_id")
+    def paired_calls(self) -> DataFrame:
+        """Each cleaned call beside its cleaned transcript."""
+        paired = self._joined.where(has_values(["_known", _TRANSCRIPT_ROW])).drop("_known")
+        return apply_fills(paired, self.fills[CALLS.name] + self.fills[TRANSCRIPTS.name])
 
     @cached_property
-    def matched_calls(self) -> DataFrame:
-        """Each call beside its transcript, filled, still including the calls of unknown agents.
+    def tallies(self) -> DataFrame:
+        """Per ``table_name`` and ``fate``, the number of ``survivors`` and their ``gaps``.
 
-        Start here when aggregating by agent: a join to the agents drops those far more cheaply
-        afterwards.
+        These ten rows at most come from one pass, and serve all reports on the cleaning.
         """
-        matched = self._joined.where(has_values([_CALL_ROW, _TRANSCRIPT_ROW]))
-        return apply_fills(matched, self.fills[CALLS.name] + self.fills[TRANSCRIPTS.name])
 
-    @cached_property
-    def paired_calls(self) -> DataFrame:
-        """Each cleaned call beside its cleaned transcript."""
-        rows = self.known_agents.attach(self.matched_calls, ["call_id"], "left_semi")
-        return rows if self.known_agents.is_small else materialize(rows, "paired-calls")
+        def tally(name: str) -> DataFrame:
+            columns = [fill.rule.name for fill in self.fills[name]]
+            gaps = array_of(f"count_if({column} IS NULL)" for column in columns)
+            return aggregate(
+                self.survivors[name],
+                [f"{constant(name)} AS table_name", f"{FATE} AS fate"],
+                survivors="count(*)",
+                gaps=f"map_from_arrays({text_array(columns)}, {gaps})",
+            )
 
-    def filled(self, name: str) -> DataFrame:
-        """One feed before relationship repair, for consumers that join it to the agents anyway."""
-        return apply_fills(self.survivors[name], self.fills[name])
+        schema = "table_name string, fate string, survivors long, gaps map<string, long>"
+        return literal_table(self.spark, union_all(map(tally, self.raw)).collect(), schema)
 
-    def table(self, name: str) -> DataFrame:
-        """One fully cleaned feed."""
-        if name in (CALLS.name, TRANSCRIPTS.name):
-            return self.paired_calls.selectExpr(*self._own_columns[name])
-        rows = self.filled(name)
-        if name == AGENTS.name:
-            return rows
-        known = rows.join(self.survivors[AGENTS.name], "agent_id", "left_semi")
-        return known.selectExpr(*map(identifier, rows.columns))
-
-    def fates(self, name: str) -> DataFrame:
-        """Each survivor's ``row_no``, and the ``reason`` if relationship repair removes it."""
-        if name == AGENTS.name:
-            return self.survivors[name].selectExpr(ROW_NO, "string(NULL) AS reason")
-        rows, row_no = self.survivors[name], ROW_NO
-        reason = f"WHEN _known IS NULL THEN '{ORPHAN_AGENT}'"
-        if name == CALLS.name:
-            rows, row_no = self._joined, _CALL_ROW
-            reason += f" WHEN {_TRANSCRIPT_ROW} IS NULL THEN '{UNMATCHED_PAIR}'"
-        elif name == TRANSCRIPTS.name:
-            rows, row_no = self._joined, _TRANSCRIPT_ROW
-            reason = f"WHEN _known IS NULL THEN '{UNMATCHED_PAIR}'"
-        judged = self.known_agents.attach(rows.where(f"{row_no} IS NOT NULL"), [row_no], "left")
-        return judged.selectExpr(f"{row_no} AS {ROW_NO}", f"CASE {reason} END AS reason")
+    @property
+    def row_counts(self) -> dict[str, int]:
+        """The number of cleaned rows of each feed."""
+        kept = {row.table_name: row.survivors for row in self.tallies.collect() if row.fate is None}
+        return {name: kept.get(name, 0) for name in self.raw}
 
 
 def clean_folder(
@@ -172,6 +198,8 @@ def clean_folder(
     data_dir: str,
     names: Iterable[str] = FEEDS,
     columns: Collection[str] | None = None,
+    *,
+    keep_orphans: bool = False,
 ) -> CleanFeeds:
     """Load and clean the named feeds, carrying only the given optional columns (default: all)."""
-    return CleanFeeds(load_feeds(spark, data_dir, names), columns)
+    return CleanFeeds(load_feeds(spark, data_dir, names), columns, keep_orphans=keep_orphans)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from shiftgauge.errors import DataError
 from shiftgauge.functions.cells import is_valid
+from shiftgauge.functions.sql import all_of
 from shiftgauge.operators.checks import require_columns
 from shiftgauge.operators.dedupe import first_per_key
 from shiftgauge.operators.lookup import Lookup
 from shiftgauge.schema import CALLS
-from shiftgauge.sources.journal import Journal
+from shiftgauge.sources.incremental import IncrementalTables
 
 _REPLACED = ["agent_id", "call_date", *(rule.name for rule in CALLS.fillable)]
 _CORRECTION_COLUMNS = ["correction_id", "issued_at", "change_type", "call_id", *_REPLACED]
@@ -21,14 +22,14 @@ def judge_corrections(corrections: DataFrame, agents: DataFrame) -> DataFrame:
     """Add ``rejection_reason``, which is null for the corrections that count."""
     require_columns(corrections, _CORRECTION_COLUMNS, "call_corrections")
     known = Lookup(agents.selectExpr("agent_id", "true AS _known"), "agent_id")
-    valid_measures = " AND ".join(is_valid(rule.name, rule) for rule in CALLS.fillable)
+    valid_measures = all_of(is_valid(rule.name, rule) for rule in CALLS.fillable)
     reason = f"""CASE
         WHEN call_id IS NULL OR call_id < 1 THEN 'invalid_call_id'
         WHEN change_type = 'delete' THEN NULL
         WHEN NOT change_type <=> 'upsert' THEN 'unknown_change_type'
         WHEN call_date IS NULL THEN 'missing_call_date'
         WHEN _known IS NULL THEN 'unknown_agent'
-        WHEN NOT ({valid_measures}) THEN 'invalid_measure'
+        WHEN NOT {valid_measures} THEN 'invalid_measure'
     END"""
     judged = known.attach(corrections, ["correction_id"], "left")
     return judged.selectExpr(*_CORRECTION_COLUMNS, f"{reason} AS rejection_reason")
@@ -43,7 +44,7 @@ class CallTable:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._journal = Journal(spark, root)
+        self._journal = IncrementalTables(spark, root, upserted={"calls": ["call_id"]})
 
     def load(self, cleaned_calls: DataFrame) -> None:
         """Store cleaned calls as the table's new starting point."""
@@ -53,10 +54,12 @@ class CallTable:
             "false AS is_deleted",
             "CAST(NULL AS STRUCT<issued_at: TIMESTAMP, correction_id: BIGINT>) AS revision",
         )
-        self._journal.replace({"calls": rows})
+        with self._journal.publish() as entry:
+            entry.notes.clear()
+            entry.write_table("calls", rows)
 
     def _stored(self) -> DataFrame:
-        rows = self._journal.upserted("calls", ["call_id"])
+        rows = self._journal.current("calls")
         if rows is None:
             raise DataError(f"no calls have been loaded into {self._journal.root}")
         return rows
@@ -83,11 +86,8 @@ class CallTable:
             )
         )
         rejected = judged.where("rejection_reason IS NOT NULL")
-        with self._journal.publish(complete=False) as entry:
+        with self._journal.append() as entry:
             entry.write_tables({"calls": changed, "rejected_corrections": rejected})
-        if self._journal.needs_compaction:
-            folded = {"calls": self._stored(), "rejected_corrections": self.rejected()}
-            self._journal.replace(folded)
 
     def calls(self) -> DataFrame:
         """The current calls, each with its ``origin``: unchanged, updated or inserted."""

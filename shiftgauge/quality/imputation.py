@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.operators.frames import aggregate, spread
+from shiftgauge.operators.modes import commonest_text, commonest_values
 from shiftgauge.operators.quantiles import column_quantiles
 from shiftgauge.schema import ColumnRule, Kind
 from shiftgauge.session import concurrently
@@ -41,6 +41,18 @@ class Fill:
             return cls(rule, strategy, statistic == "true")
         return cls(rule, strategy, statistic or UNKNOWN_TEXT)
 
+    @property
+    def number(self) -> float | None:
+        """The value of a numeric column, before any rounding."""
+        return self.value if self.strategy == "median" else None
+
+    @property
+    def text(self) -> str | None:
+        """The value of any other column, spelled as in an export."""
+        if self.value is None or self.number is not None:
+            return None
+        return str(self.value).lower() if self.rule.kind is Kind.FLAG else str(self.value)
+
 
 def _takes_median(rule: ColumnRule) -> bool:
     return rule.kind not in (Kind.TEXT, Kind.FLAG)
@@ -55,28 +67,18 @@ def _medians(rows: DataFrame, rules: Sequence[ColumnRule]) -> dict[str, float]:
     return {names[number]: median for number, (median,) in found.items()}
 
 
-def _commonest(rows: DataFrame, rules: Sequence[ColumnRule]) -> dict[str, str]:
-    """Ties go to the smallest text. Unlike ``mode``, no task has to hold all distinct values."""
-    if not rules:
-        return {}
-    variants = [
-        {"series": str(index), "value": f"string({rule.name})"} for index, rule in enumerate(rules)
-    ]
-    values = spread(rows, [], variants).where("value IS NOT NULL")
-    counts = aggregate(values, ["series", "value"], rarity="-count(*)")
-    winners = aggregate(counts, ["series"], value="min(struct(rarity, value)).value")
-    return {rules[series].name: value for series, value in winners.collect()}
-
-
 def find_fills(rows: DataFrame, rules: Iterable[ColumnRule]) -> list[Fill]:
     """Work out the fill of each of the rules' columns that ``rows`` has."""
     rules = [rule for rule in rules if rule.name in rows.columns]
-    medians, commonest = concurrently(
+    labels = [rule.name for rule in rules if not _takes_median(rule) and not rule.long_text]
+    texts = [rule.name for rule in rules if rule.long_text]
+    medians, common_labels, common_texts = concurrently(
         rows.sparkSession,
         lambda: _medians(rows, [rule for rule in rules if _takes_median(rule)]),
-        lambda: _commonest(rows, [rule for rule in rules if not _takes_median(rule)]),
+        lambda: commonest_values(rows, labels),
+        lambda: {name: commonest_text(rows.select(name)) for name in texts},
     )
-    statistics = medians | commonest
+    statistics = medians | common_labels | common_texts
     return [Fill.from_statistic(rule, statistics.get(rule.name)) for rule in rules]
 
 
@@ -88,22 +90,3 @@ def apply_fills(rows: DataFrame, fills: Iterable[Fill]) -> DataFrame:
         is_whole = fill.rule.kind is Kind.WHOLE
         filled[fill.rule.name] = F.rint(value).cast("long") if is_whole else value
     return rows.withColumns(filled)
-
-
-def describe_fills(rows: DataFrame, fills: Iterable[Fill]) -> DataFrame:
-    """One row per column in which the fills close a gap: how many, how, and with which value."""
-    descriptions = []
-    for fill in fills:
-        if fill.value is not None:
-            is_number = fill.strategy == "median"
-            descriptions.append(
-                F.struct(
-                    F.lit(fill.rule.name).alias("column_name"),
-                    F.expr(f"count_if({fill.rule.name} IS NULL) AS filled_cells"),
-                    F.lit(fill.strategy).alias("strategy"),
-                    F.lit(fill.value if is_number else None).cast("double").alias("number_value"),
-                    F.lit(None if is_number else fill.value).cast("string").alias("text_value"),
-                )
-            )
-    described = rows.agg(F.array(*descriptions).alias("fills")).selectExpr("inline(fills)")
-    return described.where("filled_cells > 0")

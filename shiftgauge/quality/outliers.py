@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_amount
-from shiftgauge.functions.numeric import TOLERANCE, double
-from shiftgauge.functions.text import constant
-from shiftgauge.operators.frames import aggregate, derive, round_doubles, spread
-from shiftgauge.operators.quantiles import column_quantiles
-from shiftgauge.quality.profiling import by_table
+from shiftgauge.functions.numeric import TOLERANCE
+from shiftgauge.functions.sql import any_of, double
+from shiftgauge.operators.frames import (
+    add_up,
+    aggregate,
+    derive,
+    literal_table,
+    round_doubles,
+    spread,
+    union_all,
+)
+from shiftgauge.operators.quantiles import column_quantiles, series_quantiles
 from shiftgauge.quality.reading import read_values
 from shiftgauge.schema import CALLS, FEEDS
-from shiftgauge.session import map_concurrently
+from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import Feeds
 
 IQR_MULTIPLIER = 1.5
 
-Quartiles = Mapping[str, Sequence[float]]
+# The screened columns of all feeds. A value's series is its column's place in this list.
+_SERIES = [(feed.name, column) for feed in FEEDS.values() for column in feed.screened]
 
 
 @dataclass(frozen=True)
@@ -41,82 +50,94 @@ class Fence:
         """The greatest ordinary value."""
         return self.q3 + self.multiplier * (self.q3 - self.q1)
 
-    def excludes(self, value: str) -> str:
-        """SQL: whether a value is an outlier."""
-        low, high = double(self.lower - TOLERANCE), double(self.upper + TOLERANCE)
-        return f"({value} < {low} OR {value} > {high})"
 
+def _is_outside(value: str, lower: str, upper: str) -> str:
+    return f"({value} < {lower} - {double(TOLERANCE)} OR {value} > {upper} + {double(TOLERANCE)})"
 
-def _exact_quartiles(rows: DataFrame, columns: Sequence[str]) -> Quartiles:
-    return column_quantiles(rows, columns, [0.25, 0.75])
 
+def _screened_values(tables: Feeds) -> DataFrame:
+    """The values of all screened columns, as rows of ``series``, ``value`` and ``weight``."""
 
-def _sketched_quartiles(rows: DataFrame, columns: Sequence[str]) -> Quartiles:
-    """One pass with mergeable sketches, off by at most 0.02 % of the rows in rank."""
-    sketches = [f"percentile_approx({name}, array(0.25D, 0.75D), 5000)" for name in columns]
-    found = zip(columns, rows.selectExpr(*sketches).collect()[0])
-    return {name: quartiles for name, quartiles in found if quartiles}
-
+    def of_table(name: str) -> DataFrame:
+        variants = [
+            {"series": str(_SERIES.index((name, column))), "value": f"double({column})"}
+            for column in FEEDS[name].screened
+        ]
+        return spread(tables[name], ["1L AS weight"], variants)
 
-def _fences(quartiles: Quartiles, columns: Sequence[str], multiplier: float) -> dict[str, Fence]:
-    """A column without values gets a fence too, which has nothing to exclude."""
-    return {name: Fence(*quartiles.get(name, (0.0, 0.0)), multiplier) for name in columns}
+    return union_all(map(of_table, tables)).where("value IS NOT NULL")
 
 
-def _screen(
-    tables: Feeds,
-    find_quartiles: Callable[[DataFrame, Sequence[str]], Quartiles],
-    multiplier: float,
+def _count_outliers(
+    values: DataFrame, quartiles: Mapping[int, Sequence[float]], multiplier: float
 ) -> DataFrame:
-    check_amount("iqr_multiplier", multiplier, positive=True)
-
-    def screen(name: str) -> DataFrame:
-        rows, columns = tables[name], FEEDS[name].screened
-        variants = [
-            {
-                "column_name": constant(column),
-                "value_count": f"count({column})",
-                "q1": double(fence.q1),
-                "q3": double(fence.q3),
-                "iqr": double(fence.q3 - fence.q1),
-                "lower_bound": double(fence.lower),
-                "upper_bound": double(fence.upper),
-                "outlier_count": f"count_if({fence.excludes(column)})",
-            }
-            for column, fence in _fences(find_quartiles(rows, columns), columns, multiplier).items()
-        ]
-        return spread(rows, [], variants)
-
-    spark = next(iter(tables.values())).sparkSession
-    return by_table(map_concurrently(spark, screen, tables)).where("value_count > 0")
+    fences = {series: Fence(*found, multiplier) for series, found in quartiles.items()}
+    bounds = literal_table(
+        values.sparkSession,
+        [
+            (series, *_SERIES[series], fence.q1, fence.q3, fence.lower, fence.upper)
+            for series, fence in fences.items()
+        ],
+        "series int, table_name string, column_name string, "
+        "q1 double, q3 double, lower_bound double, upper_bound double",
+    )
+    counts = aggregate(
+        values.join(F.broadcast(bounds), "series"),
+        ["series"],
+        value_count="sum(weight)",
+        outlier_count=f"sum(if({_is_outside('value', 'lower_bound', 'upper_bound')}, weight, 0))",
+    )
+    return counts.join(F.broadcast(bounds), "series").selectExpr(
+        "table_name",
+        "column_name",
+        "value_count",
+        "q1",
+        "q3",
+        "q3 - q1 AS iqr",
+        "lower_bound",
+        "upper_bound",
+        "outlier_count",
+    )
 
 
 def outlier_report(cleaned: Feeds, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
-    """Exact quartiles, fences and outlier counts for the screened columns of cleaned tables."""
-    screened = _screen(cleaned, _exact_quartiles, multiplier)
+    """Exact quartiles, fences and outlier counts for the screened columns of cleaned tables.
+
+    The tables are read once, to count equal values. All the rest works on those counts.
+    """
+    check_amount("iqr_multiplier", multiplier, positive=True)
+    counts = materialize(add_up(_screened_values(cleaned), ["series", "value"]), "value-counts")
+    screened = _count_outliers(counts, series_quantiles(counts, [0.25, 0.75]), multiplier)
     report = derive(screened, percentage="100 * outlier_count / value_count").drop("value_count")
     return round_doubles(report, 4, TOLERANCE)
 
 
 def raw_outlier_screen(raw: Feeds, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
-    """A cheap first look: estimated quartiles of the raw values, with exact counts beyond them."""
-    values = {name: read_values(rows, FEEDS[name]) for name, rows in raw.items()}
-    return _screen(values, _sketched_quartiles, multiplier).drop("iqr")
+    """A cheap first look: estimated quartiles of the raw values, with exact counts beyond them.
+
+    The estimates come from mergeable sketches, and are off by at most 0.02 % of the rows in rank.
+    """
+    check_amount("iqr_multiplier", multiplier, positive=True)
+    values = _screened_values({name: read_values(rows, FEEDS[name]) for name, rows in raw.items()})
+    sketch = "percentile_approx(value, array(0.25D, 0.75D), 5000)"
+    quartiles = dict(aggregate(values, ["series"], quartiles=sketch).collect())
+    return _count_outliers(values, quartiles, multiplier).drop("iqr")
 
 
 def outliers_per_agent(calls: DataFrame, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """How many of each agent's calls lie outside the fences of all cleaned calls."""
     check_amount("iqr_multiplier", multiplier, positive=True)
-    fences = _fences(_exact_quartiles(calls, CALLS.screened), CALLS.screened, multiplier)
-    outside = {
-        f"{name.removesuffix('_seconds')}_outliers": fence.excludes(name)
-        for name, fence in fences.items()
-    }
+    quartiles = column_quantiles(calls, CALLS.screened, [0.25, 0.75])
+    outside = {}
+    for name in CALLS.screened:
+        fence = Fence(*quartiles.get(name, (0.0, 0.0)), multiplier)
+        counter = f"{name.removesuffix('_seconds')}_outliers"
+        outside[counter] = _is_outside(name, double(fence.lower), double(fence.upper))
     counts = aggregate(
         calls,
         ["agent_id"],
         call_count="count(*)",
         **{name: f"count_if({condition})" for name, condition in outside.items()},
-        outlier_calls=f"count_if({' OR '.join(outside.values())})",
+        outlier_calls=f"count_if({any_of(outside.values())})",
     )
     return derive(counts, outlier_share="outlier_calls / call_count")

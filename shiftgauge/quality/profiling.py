@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from shiftgauge.functions.cells import is_valid
-from shiftgauge.functions.text import constant
+from shiftgauge.functions.sql import constant
 from shiftgauge.operators.frames import aggregate, spread, union_all
 from shiftgauge.quality.reading import missing_flag, parse_cells, read_values
 from shiftgauge.schema import CALLS, FEEDS, ColumnRule, Feed, Kind

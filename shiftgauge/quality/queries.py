@@ -8,7 +8,7 @@ from shiftgauge.quality import audits, outliers, profiling, relationships, valid
 from shiftgauge.quality.cleaning import CALL_FEEDS, clean_folder
 from shiftgauge.quality.corrections import CallTable
 from shiftgauge.quality.rejects import write_quarantine
-from shiftgauge.quality.report import imputation_evidence
+from shiftgauge.quality.report import feed_overview, gather_evidence, imputation_evidence
 from shiftgauge.schema import CALLS, DAILY_LABELS, FEEDS, RECEIVED_AT, TIMEOFF, TRANSCRIPTS
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import scratch_path
@@ -55,7 +55,7 @@ def cell_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that cleaning filled, with the number of cells, the strategy and the value."""
-    return imputation_evidence(clean_folder(spark, data_dir))
+    return imputation_evidence(clean_folder(spark, data_dir, keep_orphans=True))
 
 
 def relationship_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,11 @@ def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.outlier_report({name: clean.table(name) for name in FEEDS})
 
 
+def quality_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per feed: rows removed by reason, and cells missing before and after cleaning."""
+    return feed_overview(gather_evidence(clean_folder(spark, data_dir)))
+
+
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers of the raw feeds under estimated quartiles, before any cleaning."""
     return outliers.raw_outlier_screen(load_feeds(spark, data_dir))
@@ -109,7 +114,7 @@ def target_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_agent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in the agent-by-date grid, and the calls that features lose through them."""
     clean = clean_folder(spark, data_dir, [*CALL_FEEDS, "daily_labels"], columns=())
-    return relationships.calls_lost_to_holes(clean)
+    return relationships.calls_lost_to_holes(*map(clean.table, ("agents", "daily_labels", "calls")))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

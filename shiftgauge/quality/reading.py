@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, StringType
 
 from shiftgauge.functions.cells import PARSERS, is_missing, is_valid
-from shiftgauge.functions.text import identifier
+from shiftgauge.functions.sql import has_values, identifier
+from shiftgauge.operators.frames import keep_computed
 from shiftgauge.schema import ColumnRule, Feed, Kind
 
 
@@ -17,9 +16,13 @@ def missing_flag(column: str) -> str:
     return f"_missing_{column}"
 
 
+def _is_typed(raw: DataFrame, rule: ColumnRule) -> bool:
+    return rule.kind is Kind.ID and isinstance(raw.schema[rule.name].dataType, IntegralType)
+
+
 def _parse(raw: DataFrame, rule: ColumnRule) -> tuple[str, str]:
     """The expressions for a column's typed value and for whether its cell is missing."""
-    if rule.kind is Kind.ID and isinstance(raw.schema[rule.name].dataType, IntegralType):
+    if _is_typed(raw, rule):
         return f"bigint({rule.name})", f"{rule.name} IS NULL"
     cell = f"string({rule.name})"
     return PARSERS[rule.kind](cell), is_missing(cell)
@@ -63,20 +66,12 @@ def read_values(raw: DataFrame, feed: Feed) -> DataFrame:
     return parse_cells(raw, feed).selectExpr(*declared, *map(undeclared, _undeclared(raw, feed)))
 
 
-def has_values(columns: Iterable[str]) -> str:
-    """Whether none of the columns is null."""
-    return f"({' AND '.join(f'{name} IS NOT NULL' for name in columns)})"
-
-
 def complete_rows(raw: DataFrame, feed: Feed) -> DataFrame:
-    """The read values of the rows that have all their required values."""
-    return read_values(raw, feed).where(has_values(feed.required))
-
-
-def version_hashes(columns: Iterable[str]) -> list[str]:
-    """Two columns that stand in for a row's values, so that long texts need not be shuffled.
+    """The read values of the rows that have all their required values.
 
-    Together they are a 128-bit hash. Null flags go in because the hash itself skips nulls.
+    Ids that are delivered as integers are checked in the scan, and the rest once they are parsed.
     """
-    parts = ", ".join(f"{name}, {name} IS NULL" for name in map(identifier, columns))
-    return [f"xxhash64({half}, {parts}) AS _version_{half}" for half in (1, 2)]
+    typed = [rule.name for rule in _rules(raw, feed) if _is_typed(raw, rule)]
+    rows = read_values(raw, feed).where(has_values(name for name in feed.required if name in typed))
+    parsed = [name for name in feed.required if name not in typed]
+    return keep_computed(rows, has_values(parsed)) if parsed else rows

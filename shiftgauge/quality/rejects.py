@@ -8,12 +8,14 @@ Only row numbers and hashes are shuffled to find that, never the cells.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shiftgauge.functions.text import constant
-from shiftgauge.operators.frames import add_up, aggregate, spread, union_all
-from shiftgauge.quality.cleaning import ORPHAN_AGENT, UNMATCHED_PAIR, CleanFeeds
+from shiftgauge.functions.sql import constant, has_values, identifier, text_array, text_at
+from shiftgauge.functions.text import content_hash
+from shiftgauge.operators.frames import aggregate, union_all
+from shiftgauge.quality.cleaning import FATE, ORPHAN_AGENT, UNMATCHED_PAIR, CleanFeeds
 from shiftgauge.quality.profiling import by_table
-from shiftgauge.quality.reading import complete_rows, has_values, read_values, version_hashes
+from shiftgauge.quality.reading import read_values
 from shiftgauge.schema import FEEDS, ROW_NO, Feed
 from shiftgauge.sources.journal import Entry
 
@@ -21,81 +23,64 @@ MISSING_REQUIRED = "missing_required"
 EXACT_DUPLICATE = "exact_duplicate"
 DUPLICATE_KEY = "duplicate_key"
 
+# In the order of the steps.
+REASONS = (MISSING_REQUIRED, EXACT_DUPLICATE, DUPLICATE_KEY, ORPHAN_AGENT, UNMATCHED_PAIR)
+
 
 def _versions(raw: DataFrame, feed: Feed) -> DataFrame:
     """One row per set of exact copies: whether it is complete, its size and its first row."""
+    compared = map(identifier, feed.columns + feed.extra_columns(raw.columns))
     hashed = read_values(raw, feed).selectExpr(
-        ROW_NO,
-        f"{has_values(feed.required)} AS is_complete",
-        *version_hashes(feed.columns + feed.extra_columns(raw.columns)),
+        ROW_NO, f"{has_values(feed.required)} AS is_complete", f"{content_hash(compared)} AS hash"
+    )
+    return aggregate(
+        hashed.select(ROW_NO, "is_complete", "hash.*"),
+        ["is_complete", "high", "low"],
+        copies="count(*)",
+        row_no=f"min({ROW_NO})",
     )
-    return aggregate(hashed, hashed.columns[1:], copies="count(*)", **{ROW_NO: f"min({ROW_NO})"})
-
-
-def _feed_removals(clean: CleanFeeds, feed: Feed) -> DataFrame:
-    def tally(rows: DataFrame, amounts: dict[str, str]) -> DataFrame:
-        variants = [
-            {"reason": constant(reason), "removed_rows": f"coalesce({amount}, 0)"}
-            for reason, amount in amounts.items()
-        ]
-        return spread(rows, [], variants)
-
-    before_keys = {
-        MISSING_REQUIRED: "sum(if(is_complete, 0, copies))",
-        EXACT_DUPLICATE: "sum(if(is_complete, copies - 1, 0))",
-        DUPLICATE_KEY: "count_if(is_complete)",
-    }
-    after_keys = {DUPLICATE_KEY: "-count(*)"} | {
-        reason: f"count_if(fate = {constant(reason)})" for reason in (ORPHAN_AGENT, UNMATCHED_PAIR)
-    }
-    fates = clean.fates(feed.name).withColumnRenamed("reason", "fate")
-    return tally(_versions(clean.raw[feed.name], feed), before_keys).union(tally(fates, after_keys))
 
 
 def removal_counts(clean: CleanFeeds) -> DataFrame:
-    """The ``removed_rows`` per ``table_name`` and ``reason``, zeros included."""
-    parts = by_table({name: _feed_removals(clean, FEEDS[name]) for name in clean.raw})
-    return add_up(parts, ["table_name", "reason"])
-
-
-def _duplicates(clean: CleanFeeds, feed: Feed) -> DataFrame:
-    """Subtract the nested sets of row numbers as 64-bit masks, in one pre-aggregated shuffle."""
-    raw = clean.raw[feed.name]
-    steps = [
-        complete_rows(raw, feed),
-        _versions(raw, feed).where("is_complete"),
-        clean.survivors[feed.name],
-    ]
-    bits = union_all(
-        rows.selectExpr(
-            f"{step} AS step", f"{ROW_NO} & -64 AS block", f"1L << int({ROW_NO} & 63) AS bit"
-        )
-        for step, rows in enumerate(steps)
+    """Per ``table_name``, its ``input_rows`` and a column for each of the ``REASONS``."""
+    versions = by_table({name: _versions(rows, FEEDS[name]) for name, rows in clean.raw.items()})
+    before = aggregate(
+        versions,
+        ["table_name"],
+        input_rows="sum(copies)",
+        complete="sum(if(is_complete, copies, 0))",
+        different="count_if(is_complete)",
     )
-    lost = {
-        reason: f"bit_xor(if(step IN ({step}, {step + 1}), bit, 0L))"
-        for step, reason in enumerate((EXACT_DUPLICATE, DUPLICATE_KEY))
-    }
-    masks = spread(
-        aggregate(bits, ["block"], **lost),
-        ["block"],
-        [{"reason": constant(reason), "mask": reason} for reason in lost],
+    fates = (ORPHAN_AGENT, UNMATCHED_PAIR)
+    after = aggregate(
+        clean.tallies,
+        ["table_name"],
+        survivors="sum(survivors)",
+        **{fate: f"sum(if(fate = {constant(fate)}, survivors, 0))" for fate in fates},
     )
-    places = masks.where("mask != 0").selectExpr("*", "explode(sequence(0, 63)) AS place")
-    return places.where("bit_get(mask, place) = 1").selectExpr(
-        f"block + place AS {ROW_NO}", "reason"
+    steps = before.join(after, "table_name", "left").fillna(0)
+    return steps.selectExpr(
+        "table_name",
+        "input_rows",
+        f"input_rows - complete AS {MISSING_REQUIRED}",
+        f"complete - different AS {EXACT_DUPLICATE}",
+        f"different - survivors AS {DUPLICATE_KEY}",
+        *fates,
     )
 
 
 def _feed_rejections(clean: CleanFeeds, feed: Feed) -> DataFrame:
-    incomplete = read_values(clean.raw[feed.name], feed).where(f"NOT {has_values(feed.required)}")
-    return union_all(
-        [
-            incomplete.selectExpr(ROW_NO, f"{constant(MISSING_REQUIRED)} AS reason"),
-            _duplicates(clean, feed),
-            clean.fates(feed.name).where("reason IS NOT NULL"),
-        ]
-    )
+    """Each step names the first reason that a row can still meet. The furthest one applies."""
+    raw = clean.raw[feed.name]
+    fate = f"nvl(int(array_position({text_array(REASONS)}, {FATE})) - 1, {len(REASONS)})"
+    steps = [
+        (read_values(raw.select(ROW_NO, *feed.required), feed), f"int{has_values(feed.required)}"),
+        (_versions(raw, feed).where("is_complete"), REASONS.index(DUPLICATE_KEY)),
+        (clean.survivors[feed.name], fate),
+    ]
+    reached = union_all(rows.selectExpr(ROW_NO, f"{step} AS step") for rows, step in steps)
+    removed = aggregate(reached, [ROW_NO], step="max(step)").where(f"step < {len(REASONS)}")
+    return removed.selectExpr(ROW_NO, f"{text_at(REASONS, 'step')} AS reason")
 
 
 def rejection_reasons(clean: CleanFeeds) -> DataFrame:
@@ -108,7 +93,7 @@ def write_quarantine(entry: Entry, clean: CleanFeeds) -> DataFrame:
     listed = entry.write_table("rejected_rows", rejection_reasons(clean))
 
     def with_cells(name: str) -> DataFrame:
-        own = listed.where(f"table_name = {constant(name)}")
+        own = listed.where(F.col("table_name") == name)
         return clean.raw[name].join(own.selectExpr(ROW_NO, "reason AS rejection_reason"), ROW_NO)
 
     entry.write_tables({f"rejected_{name}": with_cells(name) for name in clean.raw})

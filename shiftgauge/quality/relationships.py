@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.dates import utc_date
-from shiftgauge.functions.text import constant
-from shiftgauge.operators.frames import aggregate, spread, union_all
+from shiftgauge.functions.sql import call, constant
+from shiftgauge.operators.frames import aggregate, spread
 from shiftgauge.quality.cleaning import ORPHAN_AGENT, UNMATCHED_PAIR, CleanFeeds, paired_name
 from shiftgauge.schema import CALLS, RECEIVED_AT, TRANSCRIPTS
 
@@ -15,13 +15,11 @@ from shiftgauge.schema import CALLS, RECEIVED_AT, TRANSCRIPTS
 WARNING_CHECKS = ("missing_agent_day_labels", "agents_without_timeoff")
 
 _REMOVAL_CHECKS = {
-    "timeoff": {"timeoff_orphan_agents_removed": ORPHAN_AGENT},
-    "calls": {
-        "calls_orphan_agents_removed": ORPHAN_AGENT,
-        "unmatched_calls_removed": UNMATCHED_PAIR,
-    },
-    "transcripts": {"unmatched_transcripts_removed": UNMATCHED_PAIR},
-    "daily_labels": {"daily_labels_orphan_agents_removed": ORPHAN_AGENT},
+    "timeoff_orphan_agents_removed": ("timeoff", ORPHAN_AGENT),
+    "calls_orphan_agents_removed": ("calls", ORPHAN_AGENT),
+    "daily_labels_orphan_agents_removed": ("daily_labels", ORPHAN_AGENT),
+    "unmatched_calls_removed": ("calls", UNMATCHED_PAIR),
+    "unmatched_transcripts_removed": ("transcripts", UNMATCHED_PAIR),
 }
 
 
@@ -35,25 +33,17 @@ def _checks(rows: DataFrame, amounts: dict[str, str]) -> DataFrame:
 
 def relationship_checks(clean: CleanFeeds) -> DataFrame:
     """Seven rows of ``check_name`` and ``amount``: five kinds of removal and two warnings."""
-    removals = [
-        _checks(
-            clean.fates(table),
-            {name: f"count_if(reason = {constant(reason)})" for name, reason in checks.items()},
-        )
-        for table, checks in _REMOVAL_CHECKS.items()
-    ]
-    agents = clean.survivors["agents"]
-    days = aggregate(clean.table("daily_labels"), ["label_date"], labelled="count(*)")
-    days = days.withColumn("agent_count", agents.groupBy().count().scalar())
-    without_timeoff = agents.join(clean.survivors["timeoff"], "agent_id", "left_anti")
+    removals = {
+        name: f"sum(survivors) FILTER (WHERE table_name = '{table}' AND fate = '{fate}')"
+        for name, (table, fate) in _REMOVAL_CHECKS.items()
+    }
+    kept = clean.row_counts
     missing_labels, missing_timeoff = WARNING_CHECKS
-    return union_all(
-        [
-            *removals,
-            _checks(days, {missing_labels: "sum(agent_count - labelled)"}),
-            _checks(without_timeoff, {missing_timeoff: "count(*)"}),
-        ]
-    )
+    # Every cleaned time-off record and label belongs to a cleaned agent, and none repeats.
+    without_timeoff = {missing_timeoff: f"{kept['agents'] - kept['timeoff']}L"}
+    unlabelled = {missing_labels: f"count(*) * {kept['agents']} - {kept['daily_labels']}"}
+    days = clean.table("daily_labels").select("label_date").distinct()
+    return _checks(clean.tallies, removals | without_timeoff).union(_checks(days, unlabelled))
 
 
 def grid_holes(agents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -69,18 +59,17 @@ def grid_holes(agents: DataFrame, labels: DataFrame) -> DataFrame:
     return with_days.select("agent_id", F.explode(holes).alias("label_date"))
 
 
-def calls_lost_to_holes(clean: CleanFeeds) -> DataFrame:
+def calls_lost_to_holes(agents: DataFrame, labels: DataFrame, calls: DataFrame) -> DataFrame:
     """The holes in the label grid, each with the number of calls that no feature row will see."""
-    holes = grid_holes(clean.survivors["agents"], clean.table("daily_labels"))
-    keys = ["agent_id", "call_date AS label_date"]
-    calls = aggregate(clean.matched_calls, keys, lost_calls="count(*)")
-    return holes.join(calls, ["agent_id", "label_date"], "left").fillna({"lost_calls": 0})
+    daily = aggregate(calls, ["agent_id", "call_date AS label_date"], lost_calls="count(*)")
+    holes = grid_holes(agents, labels)
+    return holes.join(daily, ["agent_id", "label_date"], "left").fillna({"lost_calls": 0})
 
 
 def arrival_lags(paired_calls: DataFrame) -> DataFrame:
     """Per call date, how many days it took until calls and their transcripts had both arrived."""
     arrivals = [paired_name(feed, RECEIVED_AT) for feed in (CALLS, TRANSCRIPTS)]
-    complete_at = f"greatest({', '.join(arrivals)})"
+    complete_at = call("greatest", arrivals)
     lag = f"datediff({utc_date(complete_at)}, call_date) AS lag_days"
     lags = aggregate(paired_calls, ["call_date", lag], calls="count(*)")
     by_lag = Window.partitionBy("call_date").orderBy("lag_days")

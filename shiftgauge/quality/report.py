@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shiftgauge.functions.text import is_one_of
-from shiftgauge.operators.frames import aggregate, union_all
+from shiftgauge.functions.sql import sum_of
+from shiftgauge.operators.frames import add_up, aggregate, derive, literal_table, pinned
 from shiftgauge.quality.cleaning import CleanFeeds
-from shiftgauge.quality.imputation import describe_fills
 from shiftgauge.quality.outliers import IQR_MULTIPLIER, outlier_report
-from shiftgauge.quality.profiling import by_table, cell_faults
-from shiftgauge.quality.rejects import removal_counts
+from shiftgauge.quality.profiling import cell_faults
+from shiftgauge.quality.rejects import REASONS, removal_counts
 from shiftgauge.quality.relationships import WARNING_CHECKS, relationship_checks
 from shiftgauge.schema import FEEDS, MISSING_MARKERS
-from shiftgauge.session import map_concurrently
+from shiftgauge.session import concurrently, map_concurrently
 from shiftgauge.sources.tables import Feeds
 
+QUALITY_REPORT = "quality_report.json"
+EVIDENCE_TABLES = (
+    "cell_faults",
+    "removals",
+    "imputation",
+    "remaining_gaps",
+    "outliers",
+    "relationships",
+)
+
 PASSED = "passed"
 PASSED_WITH_WARNINGS = "passed_with_warnings"
 
+_COLUMN = ["table_name", "column_name"]
 _POLICY = {
     "missing_markers": list(MISSING_MARKERS),
     "missing_required_value": "the row is dropped",
@@ -33,61 +44,92 @@ _POLICY = {
 }
 
 
+def _gaps(clean: CleanFeeds) -> DataFrame:
+    """Per feed, fate and column, the number of ``cells`` with a gap, beside the column's fill."""
+    fills = [
+        (name, fill.rule.name, fill.value is not None, fill.strategy, fill.number, fill.text)
+        for name in clean.raw
+        for fill in clean.fills[name]
+    ]
+    schema = (
+        "table_name string, column_name string, has_fill boolean, "
+        "strategy string, number_value double, text_value string"
+    )
+    gaps = clean.tallies.selectExpr("table_name", "fate", "explode(gaps) AS (column_name, cells)")
+    return gaps.where("cells > 0").join(literal_table(clean.spark, fills, schema), _COLUMN)
+
+
 def imputation_evidence(clean: CleanFeeds) -> DataFrame:
     """Which columns cleaning filled, how many cells, by which strategy and with which value."""
-    return by_table(
-        {name: describe_fills(clean.survivors[name], clean.fills[name]) for name in clean.raw}
-    )
+    fill = ["strategy", "number_value", "text_value"]
+    filled = aggregate(_gaps(clean).where("has_fill"), _COLUMN + fill, filled_cells="sum(cells)")
+    return filled.select(*_COLUMN, "filled_cells", *fill)
+
 
+def remaining_gaps(clean: CleanFeeds) -> DataFrame:
+    """The cells still missing after cleaning, which takes a date column without any value."""
+    unfilled = _gaps(clean).where("fate IS NULL AND NOT has_fill")
+    return unfilled.selectExpr(*_COLUMN, "cells AS missing_cells")
 
-def evidence_builders(
+
+def gather_evidence(
     clean: CleanFeeds, iqr_multiplier: float = IQR_MULTIPLIER
-) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each evidence table. They are independent, so they can run side by side."""
+) -> dict[str, DataFrame]:
+    """Compute the evidence tables side by side. None has more than a row per declared column."""
     cleaned = {name: clean.table(name) for name in clean.raw}
-    return {
-        "removals": lambda: removal_counts(clean),
-        "outliers": lambda: outlier_report(cleaned, iqr_multiplier),
-        "cell_faults": lambda: cell_faults(clean.raw),
-        "imputation": lambda: imputation_evidence(clean),
-        "relationships": lambda: relationship_checks(clean),
+
+    def from_tallies() -> dict[str, DataFrame]:
+        reports = {
+            "removals": removal_counts(clean),
+            "imputation": imputation_evidence(clean),
+            "remaining_gaps": remaining_gaps(clean),
+            "relationships": relationship_checks(clean),
+        }
+        return map_concurrently(clean.spark, lambda name: pinned(reports[name]), reports)
+
+    evidence, faults, outliers = concurrently(
+        clean.spark,
+        from_tallies,
+        lambda: pinned(cell_faults(clean.raw)),
+        lambda: pinned(outlier_report(cleaned, iqr_multiplier)),
+    )
+    return evidence | {"cell_faults": faults, "outliers": outliers}
+
+
+def feed_overview(evidence: Mapping[str, DataFrame]) -> DataFrame:
+    """The evidence flattened to one row per feed."""
+    amounts = {
+        "removals": ["input_rows", f"input_rows - {sum_of(REASONS)} AS output_rows", *REASONS],
+        "cell_faults": [
+            "missing_cells AS missing_before",
+            "unreadable_cells + out_of_range_cells AS invalid_cells",
+        ],
+        "imputation": ["filled_cells"],
+        "remaining_gaps": ["missing_cells AS missing_after"],
+        "outliers": ["outlier_count AS outliers_reported"],
     }
+    parts = [evidence[name].selectExpr("table_name", *taken) for name, taken in amounts.items()]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return add_up(stacked.fillna(0), ["table_name"])
 
 
 def quality_totals(evidence: Mapping[str, DataFrame]) -> DataFrame:
     """One row of totals per feed, and a row named ``total`` that also carries the status."""
-    all_cells = "missing_cells + blank_cells + unreadable_cells + out_of_range_cells + valid_cells"
-    sources = {
-        "rows": ("cell_faults", f"max({all_cells})"),
-        "invalid": ("cell_faults", "sum(unreadable_cells + out_of_range_cells)"),
-        "removed": ("removals", "sum(removed_rows)"),
-        "filled": ("imputation", "sum(filled_cells)"),
-        "outliers": ("outliers", "sum(outlier_count)"),
-    }
-    per_table = union_all(
-        aggregate(evidence[table], ["table_name"], item=f"'{item}'", amount=amount)
-        for item, (table, amount) in sources.items()
-    ).selectExpr("explode(array(table_name, 'total')) AS table_name", "item", "amount")
-    warnings = (
-        evidence["relationships"]
-        .where(is_one_of("check_name", WARNING_CHECKS))
-        .selectExpr("'total' AS table_name", "'warnings' AS item", "amount")
+    per_feed = feed_overview(evidence).selectExpr(
+        "explode(array(table_name, 'total')) AS table_name",
+        "input_rows",
+        "output_rows",
+        "input_rows - output_rows AS removed_rows",
+        "input_rows - output_rows + invalid_cells + filled_cells AS corrections",
+        "outliers_reported",
     )
-
-    def total(*items: str) -> str:
-        return f"sum(if({is_one_of('item', items)}, amount, 0))"
-
-    findings = total("removed", "invalid", "filled", "outliers", "warnings")
-    status = f"if({findings} > 0, '{PASSED_WITH_WARNINGS}', '{PASSED}')"
-    return aggregate(
-        per_table.unionByName(warnings),
-        ["table_name"],
-        input_rows=total("rows"),
-        output_rows=f"{total('rows')} - {total('removed')}",
-        removed_rows=total("removed"),
-        corrections=total("removed", "invalid", "filled"),
-        outliers_reported=total("outliers"),
-        relationship_warnings=f"if(table_name = 'total', {total('warnings')}, NULL)",
+    checks = dict(evidence["relationships"].collect())
+    warnings = sum(checks[name] for name in WARNING_CHECKS)
+    has_findings = f"corrections + outliers_reported + {warnings} > 0"
+    status = f"if({has_findings}, '{PASSED_WITH_WARNINGS}', '{PASSED}')"
+    return derive(
+        add_up(per_feed, ["table_name"]),
+        relationship_warnings=f"if(table_name = 'total', {warnings}L, NULL)",
         status=f"if(table_name = 'total', {status}, NULL)",
     )
 
@@ -102,8 +144,7 @@ def quality_status(raw: Feeds) -> str:
         faults = cell_faults({name: raw[name]}).collect()
         if any(column.unreadable_cells or column.out_of_range_cells for column in faults):
             return PASSED_WITH_WARNINGS
-    builders = evidence_builders(CleanFeeds(raw))
-    totals = quality_totals({name: build() for name, build in builders.items()})
+    totals = quality_totals(gather_evidence(CleanFeeds(raw)))
     return totals.where("table_name = 'total'").collect()[0].status
 
 
@@ -111,12 +152,10 @@ def quality_document(
     raw: Feeds, evidence: Mapping[str, DataFrame], totals: DataFrame, iqr_multiplier: float
 ) -> dict[str, Any]:
     """The nested JSON report. What is collected has one row per declared column at most."""
-    small_tables = {**evidence, "totals": totals}
-    rows = map_concurrently(
-        totals.sparkSession,
-        lambda name: [row.asDict() for row in small_tables[name].collect()],
-        small_tables,
-    )
+    rows = {
+        name: [row.asDict() for row in table.collect()]
+        for name, table in {**evidence, "totals": totals}.items()
+    }
 
     def section(table: str, feed: str) -> list[dict[str, Any]]:
         return [
@@ -129,12 +168,13 @@ def quality_document(
         return {row.pop("column_name"): row for row in section(table, feed)}
 
     def describe(feed: str) -> dict[str, Any]:
-        removed = {row["reason"]: row["removed_rows"] for row in section("removals", feed)}
+        (removed,) = section("removals", feed)
         return section("totals", feed)[0] | {
             "extra_columns": sorted(FEEDS[feed].extra_columns(raw[feed].columns)),
-            "removed_by_reason": removed,
+            "removed_by_reason": {reason: removed[reason] for reason in REASONS},
             "cells": per_column("cell_faults", feed),
             "filled": per_column("imputation", feed),
+            "missing_after": per_column("remaining_gaps", feed),
             "outliers": per_column("outliers", feed),
         }
 

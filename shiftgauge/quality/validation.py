@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import raise_if_any
-from shiftgauge.functions.text import constant, text_at
-from shiftgauge.operators.frames import aggregate, spread, union_all
+from shiftgauge.functions.sql import constant, has_values, text_at
+from shiftgauge.functions.text import content_hash
+from shiftgauge.operators.frames import aggregate, pinned, spread, union_all
 from shiftgauge.operators.lookup import Lookup
-from shiftgauge.quality.reading import complete_rows, has_values, read_values, version_hashes
+from shiftgauge.quality.cleaning import agent_ids
+from shiftgauge.quality.reading import read_values
 from shiftgauge.schema import (
     AGENTS,
     CALL_PAIR,
@@ -29,11 +31,6 @@ _KEY_TABLE = text_at((table for table, _ in _KEYS), "key_no")
 _KEY_NAME = text_at(("+".join(key) for _, key in _KEYS), "key_no")
 
 
-def agent_ids(raw_agents: DataFrame) -> DataFrame:
-    """The distinct valid ids of the roster, which are the ids that cleaning keeps."""
-    return complete_rows(raw_agents, AGENTS).select("agent_id").distinct()
-
-
 def _key_values(raw: Feeds) -> DataFrame:
     """One narrow row per raw row and complete key. Every key is an id, or an id and a day."""
 
@@ -47,7 +44,7 @@ def _key_values(raw: Feeds) -> DataFrame:
             }
             for key in feed.keys
         ]
-        keep = [ROW_NO, *version_hashes(feed.columns)]
+        keep = [ROW_NO, f"{content_hash(feed.columns)} AS version"]
         return spread(read_values(raw[name], feed), keep, variants)
 
     return union_all(map(of_feed, raw)).where("key_id IS NOT NULL")
@@ -60,7 +57,7 @@ def repeated_key_values(raw: Feeds) -> DataFrame:
         _key_values(raw),
         key,
         row_count="count(*)",
-        version_count="count(DISTINCT _version_1, _version_2)",
+        version_count="count(DISTINCT version)",
         first_row_no=f"min({ROW_NO})",
         last_row_no=f"max({ROW_NO})",
     )
@@ -184,7 +181,7 @@ def contract_violations(raw: Feeds, *, strict: bool = False) -> DataFrame:
         ]
     )
     if strict:
-        findings = materialize(findings, "contract-violations")
+        findings = pinned(findings)
         raise_if_any(
             f"{table}.{subject} breaks {rule} {violations} times"
             for rule, table, subject, violations in sorted(findings.collect())

@@ -56,7 +56,11 @@ class Kind(Enum):
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """One declared column. Bounds are inclusive; ``screened`` columns get an outlier report."""
+    """One declared column.
+
+    Bounds are inclusive. ``screened`` columns get an outlier report, and ``long_text`` is kept out
+    of shuffles wherever a hash will do.
+    """
 
     name: str
     kind: Kind
@@ -64,6 +68,7 @@ class ColumnRule:
     maximum: float | None = None
     allowed: tuple[str | int, ...] = ()
     screened: bool = False
+    long_text: bool = False
 
     @property
     def is_restricted(self) -> bool:
@@ -160,7 +165,7 @@ TRANSCRIPTS = Feed(
     (
         _identifier("transcript_id"),
         _identifier("call_id"),
-        ColumnRule("transcript_text", Kind.TEXT),
+        ColumnRule("transcript_text", Kind.TEXT, long_text=True),
         ColumnRule("sentiment_label", Kind.TEXT, allowed=SENTIMENT_LABELS),
         ColumnRule("sentiment_score", Kind.NUMBER, minimum=-1, maximum=1, screened=True),
         _amount("negative_keyword_count", 0),

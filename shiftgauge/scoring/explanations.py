@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.numeric import TOLERANCE, round_half_even
-from shiftgauge.functions.text import constant
+from shiftgauge.functions.sql import case_when, constant
 from shiftgauge.operators.frames import derive
 from shiftgauge.scoring.rules import COMPONENT_SCORES, COMPONENTS, NOTICE
 
-_TOP_SCORE = f"greatest({', '.join(COMPONENT_SCORES)})"
-
 
 def _shown(value: str, places: int) -> str:
     """Round before formatting, because ``format_string`` alone would round ties upwards."""
@@ -52,7 +50,7 @@ _SENTENCES = {
         "risk_level",
         _shown("risk_score", 1),
         "top_component",
-        _shown(_TOP_SCORE, 1),
+        _shown("_top_score", 1),
     ),
 }
 
@@ -73,7 +71,8 @@ def _sentence(template: str, *values: str) -> Column:
 
 def explain_scores(scores: DataFrame) -> DataFrame:
     """Add a sentence per component, one naming the largest (the first on ties), and the notice."""
-    largest = " ".join(f"WHEN {part.score} THEN {constant(part.label)}" for part in COMPONENTS)
-    rows = derive(scores, top_component=f"CASE {_TOP_SCORE} {largest} END")
+    largest = {f"{part.score} = _top_score": constant(part.label) for part in COMPONENTS}
+    rows = scores.withColumn("_top_score", F.greatest(*COMPONENT_SCORES))
+    rows = derive(rows, top_component=case_when(largest))
     sentences = {name: _sentence(*parts) for name, parts in _SENTENCES.items()}
-    return rows.withColumns({**sentences, "notice": F.lit(NOTICE)})
+    return rows.withColumns({**sentences, "notice": F.lit(NOTICE)}).drop("_top_score")

@@ -1,4 +1,4 @@
-"""The short way from a folder of raw feeds to current scores, without the feature history."""
+"""The short way from a data folder to current scores, without the feature history."""
 
 from __future__ import annotations
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftgauge.errors import raise_if_any
-from shiftgauge.features.agent_days import BASELINE_RATIOS
-from shiftgauge.functions.numeric import all_finite
-from shiftgauge.monitoring.score_files import SCORE_FAULTS
+from shiftgauge.features.agent_days import BASELINE_RATIOS, FEATURE_TABLE
+from shiftgauge.functions.numeric import all_finite, is_finite
+from shiftgauge.functions.sql import any_of, is_one_of
 from shiftgauge.operators.checks import absent_columns, repeated_key_faults, row_faults
-from shiftgauge.scoring.rules import SCORE_COLUMNS
+from shiftgauge.scoring.rules import COMPONENT_SCORES, RISK_LEVELS, SCORE_COLUMNS
 from shiftgauge.session import concurrently
 
 # The observable features that analyses compare with each other.
@@ -23,13 +23,26 @@ OBSERVED_FEATURES = (
     "rolling_avg_negative_keyword_count",
 )
 
-FEATURE_TABLE = "agent_day_features"
 SCORE_TABLE = "risk_scores"
 REQUIRED_COLUMNS = {
     FEATURE_TABLE: ("agent_id", "metric_date", "team", *OBSERVED_FEATURES),
     SCORE_TABLE: ("agent_id", "team", "risk_level", *SCORE_COLUMNS),
 }
 
+# All that may be kept of a score: no name, team, role or text.
+REDUCED_COLUMNS = ("agent_id", "metric_date", "risk_score", "risk_level", *COMPONENT_SCORES)
+
+# What can be wrong with a row of scores. No condition is ever null.
+SCORE_FAULTS = {
+    "not_finite_rows": f"NOT {all_finite(['agent_id', *SCORE_COLUMNS])}",
+    "out_of_range_rows": any_of(
+        f"{is_finite(name)} AND NOT try_cast({name} AS DOUBLE) BETWEEN 0 AND 100"
+        for name in SCORE_COLUMNS
+    ),
+    "unknown_level_rows": f"{is_one_of('risk_level', RISK_LEVELS)} IS NOT TRUE",
+    "undated_rows": "metric_date IS NULL",
+}
+
 
 def validate_scored(features: DataFrame, scores: DataFrame) -> None:
     """Stop, naming every problem, unless both tables are complete, finite and fit together."""

@@ -1,4 +1,4 @@
-"""Ready-made scoring queries over a folder of raw feeds."""
+"""Ready-made scoring queries over raw feeds, or over the output of preprocessing or scoring."""
 
 from __future__ import annotations
 

@@ -6,8 +6,8 @@ from dataclasses import asdict, astuple, dataclass
 
 from shiftgauge.errors import check_amount
 from shiftgauge.features.pressure import OVERLOAD_RATIO
-from shiftgauge.functions.numeric import TOLERANCE, clip, double
-from shiftgauge.functions.text import constant
+from shiftgauge.functions.numeric import TOLERANCE, clip
+from shiftgauge.functions.sql import constant, double
 
 # The review levels in rising order, and the scores at which the second and third begin.
 RISK_LEVELS = ("Low", "Moderate", "High")

@@ -16,7 +16,7 @@ from shiftgauge.functions.numeric import (
     round_half_even,
     snap_to_zero,
 )
-from shiftgauge.functions.text import constant
+from shiftgauge.functions.sql import constant, sum_of
 from shiftgauge.operators.checks import guard, require_columns
 from shiftgauge.operators.dedupe import first_per_key
 from shiftgauge.operators.frames import derive, named, spread
@@ -55,8 +55,8 @@ def add_components(features: DataFrame) -> DataFrame:
     checked = guard(features, all_finite(SCORE_INPUTS), "a scoring input is null or not finite")
 
     def mean(component: Component) -> str:
-        total = " + ".join(factor.scaled for factor in component.factors)
-        return f"({total}) / {len(component.factors)}"
+        total = sum_of(factor.scaled for factor in component.factors)
+        return f"{total} / {len(component.factors)}"
 
     return derive(checked, **{part.score: _to_points(mean(part)) for part in COMPONENTS})
 
@@ -67,7 +67,7 @@ def _weigh(components: DataFrame, weights: Mapping[Component, str]) -> DataFrame
         components,
         **{part.contribution: _to_points(f"{part.score} * {weights[part]}") for part in COMPONENTS},
     )
-    rows = derive(rows, risk_score=_to_points(clip(" + ".join(CONTRIBUTIONS), 0, 100)))
+    rows = derive(rows, risk_score=_to_points(clip(sum_of(CONTRIBUTIONS), 0, 100)))
     return derive(rows, risk_level=band("risk_score", RISK_LEVELS, LEVEL_THRESHOLDS))
 
 

@@ -21,9 +21,17 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For ``spark.driver.extraJavaOptions`` where one JVM does all the work and throughput is the aim.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=20 "
+    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
+
 
 def build_session(
     app_name: str = "shiftgauge", settings: Mapping[str, str] | None = None

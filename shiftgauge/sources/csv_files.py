@@ -2,103 +2,110 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from shiftgauge.functions.text import identifier
-from shiftgauge.operators.frames import literal_table
+from shiftgauge.functions import csv_text
+from shiftgauge.functions.sql import all_of, any_of, identifier
+from shiftgauge.operators.ordered import number_in_file_order, number_rows
 from shiftgauge.schema import MISSING_MARKERS, RECEIVED_AT, ROW_NO
+from shiftgauge.sources.csv_lines import records_from_lines
 from shiftgauge.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
+# A file above this size is divided among tasks.
+WHOLE_FILE_BYTES = 256 * 2**20
+
 # RFC 4180: quotes are doubled, a backslash is ordinary text, and padding belongs to the cell.
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Export a table as a new folder of CSV files that ``read_csv`` reads back without loss."""
-    rows.write.options(**_DIALECT).csv(path)
+    """Export a table as a new folder of CSV files that ``read_csv`` reads back without loss.
+
+    Lists and other nested values, which CSV cannot hold, are written as JSON.
+    """
+    nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+    flat = rows.withColumns({name: F.to_json(identifier(name)) for name in nested})
+    flat.write.options(**_DIALECT, header=True).csv(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    markers: Sequence[str] = MISSING_MARKERS,
-    *,
-    quoted_line_breaks: bool = True,
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
     """Read a CSV file, or a folder of them, with every cell as text and markers as nulls.
 
-    Extra columns are kept. Unless the export brings its own ``row_no``, records are numbered from
-    1 in the order of file name and position. A file that may hold line breaks inside quotes
-    cannot be split among tasks, so deliver a large feed as many files or rule such breaks out.
+    All files must have the same header and line ending. Extra columns are kept. Unless the export
+    brings its own ``row_no``, records are numbered from 1 in the order of file name and position.
     """
-    cells = _read_cells(spark, path, quoted_line_breaks)
+    large = spark.read.format("binaryFile").load(path).where(F.col("length") > WHOLE_FILE_BYTES)
+    cells = _read_whole(spark, path) if large.isEmpty() else _read_divided(spark, path)
     metadata_types = {ROW_NO: "bigint", RECEIVED_AT: "timestamp"}
+    missing = [F.lit(marker) for marker in ("", *markers)]
 
-    def loaded(name: str):
+    def loaded(name: str) -> Column:
         cell = F.col(identifier(name))
-        present = F.when(~cell.isin("", *markers), cell)
-        return present.try_cast(metadata_types.get(name, "string")).alias(name)
-
-    columns = [loaded(name) for name in cells.columns]
-    if ROW_NO in cells.columns or not columns:
-        return cells.select(*columns)
-    return _number_records(
-        cells.select(
-            *columns,
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_tick"),
-        )
-    )
-
-
-def _read_cells(spark: SparkSession, path: str, quoted_line_breaks: bool) -> DataFrame:
-    """All files must have the same header and the same line ending."""
-    reader = spark.read.options(**_DIALECT, multiLine=quoted_line_breaks, enforceSchema=False)
-    first_line = quoted_line_breaks and spark.read.text(path, lineSep="\n").first()
+        if name in metadata_types:
+            return cell.try_cast(metadata_types[name]).alias(name)
+        return F.when(~cell.isin(missing), cell).alias(name)
+
+    return cells.select(*map(loaded, cells.columns))
+
+
+def _reader(spark: SparkSession, **options: bool | str) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, **options, header=True, enforceSchema=False)
+
+
+def _with_row_no(scan: DataFrame) -> DataFrame:
+    if ROW_NO in scan.columns or not scan.columns:
+        return scan
+    return number_in_file_order(scan, ROW_NO).select(ROW_NO, *map(identifier, scan.columns))
+
+
+def _read_whole(spark: SparkSession, path: str) -> DataFrame:
+    """One task per file, which is what Spark's reader needs to allow line breaks in quotes."""
+    first_line = spark.read.text(path, lineSep="\n").first()
     if not (first_line and first_line.value.endswith("\r")):
-        return reader.csv(path)
+        return _with_row_no(_reader(spark, multiLine=True).csv(path))
 
     # Once the parser takes CRLF for the record end, it also rewrites CRLF inside quotes. So
     # records are cut at the line feed, and the carriage return is taken off their last cell.
-    rows = reader.csv(path, lineSep="\n")
+    rows = _reader(spark, multiLine=True, lineSep="\n").csv(path)
     cells = [identifier(name) for name in rows.columns]
-    is_last = [
-        " AND ".join(f"{later} IS NULL" for later in cells[place + 1 :]) or "true"
-        for place in range(len(cells))
-    ]
-    return rows.where(rf"NOT ({cells[0]} <=> '\r' AND {is_last[0]})").selectExpr(
-        *(
-            rf"if({last} AND endswith({cell}, '\r'), left({cell}, length({cell}) - 1), {cell})"
-            f" AS {identifier(name.removesuffix('\r'))}"
-            for name, cell, last in zip(rows.columns, cells, is_last)
-        )
-    )
 
+    def is_last(place: int) -> str:
+        return all_of(f"{later} IS NULL" for later in cells[place + 1 :])
 
-def _number_records(records: DataFrame) -> DataFrame:
-    """Turn each record's place within its file split into a place within the whole export.
-
-    Only one row per split is collected and broadcast, which is as many as the scan has to plan.
-    """
-    stored = materialize(records, "csv-records")
-    splits = stored.groupBy("_file", "_block").agg(F.min("_tick"), F.count("*")).collect()
-    shifts, next_number = [], 1
-    for file, block, first_tick, count in sorted(splits):
-        shifts.append((file, block, next_number - first_tick))
-        next_number += count
-    lookup = literal_table(stored.sparkSession, shifts, "_file string, _block long, _shift long")
-    return (
-        stored.join(F.broadcast(lookup), ["_file", "_block"])
-        .selectExpr(f"_tick + _shift AS {ROW_NO}", "*")
-        .drop("_file", "_block", "_tick", "_shift")
-    )
+    stripped = [
+        f"if({is_last(place)}, {csv_text.without_return(cell)}, {cell})"
+        f" AS {identifier(name.removesuffix('\r'))}"
+        for place, (name, cell) in enumerate(zip(rows.columns, cells))
+    ]
+    records = rows.where(rf"NOT ({cells[0]} <=> '\r' AND {is_last(0)})")
+    return _with_row_no(records.selectExpr(*stripped))
+
+
+def _read_divided(spark: SparkSession, path: str) -> DataFrame:
+    """Any number of tasks per file, each starting at a line end."""
+    lines = spark.read.text(path, lineSep="\n")
+    inner_return = rf"contains({csv_text.without_return('value')}, '\r')"
+    if lines.where(any_of([csv_text.has_odd_quotes("value"), inner_return])).isEmpty():
+        return _with_row_no(_reader(spark).csv(path))
+
+    records = records_from_lines(lines)
+    if records is None:
+        logger.warning("%s is not regular enough to divide; each file is read by one task", path)
+        return _read_whole(spark, path)
+    names = _reader(spark, multiLine=True).csv(path).columns
+    schema = ", ".join(f"{identifier(name)} string" for name in names)
+    cells = records.select("line", F.from_csv("value", schema, _DIALECT).alias("cells"))
+    if ROW_NO in names:
+        return materialize(cells.select("cells.*"), "csv-records")
+    return number_rows(cells, ["line"], ROW_NO).select(ROW_NO, "cells.*")

@@ -8,44 +8,40 @@ file that names it::
     <root>/_commits/000002.json
 
 Readers follow the commit files, so a stopped job leaves nothing visible and a rerun supersedes
-the earlier output without deleting it. An entry is either *complete*, replacing all before it, or
-adds to them; incremental jobs use the second kind to write only what changed.
+the earlier output without deleting it.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftgauge.errors import DataError
-from shiftgauge.operators.dedupe import first_per_key
 from shiftgauge.session import map_concurrently
 from shiftgauge.sources import files
 
-# In a table of upserts, a row with this flag removes its key.
-DELETED = "_deleted"
-
-# Incremental jobs fold their entries into one when a reader would have to open this many.
-COMPACTION_ENTRIES = 32
+logger = logging.getLogger(__name__)
 
 
 @dataclass
 class Entry:
-    """The tables and documents that one commit makes visible, with free-form ``notes``."""
+    """The tables and documents that one commit makes visible, with free-form ``notes``.
+
+    ``follows`` is the number of the entry that it adds to, or 0 if it stands alone.
+    """
 
     spark: SparkSession
     root: str
     number: int
     folder: str
-    complete: bool
+    follows: int
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -53,10 +49,13 @@ class Entry:
         """Where an output of this entry lies."""
         return f"{self.root}/{self.folder}/{name}".rstrip("/")
 
+    def schema(self, name: str) -> StructType:
+        """The schema that a table was written with."""
+        return StructType.fromJson(self.schemas[name])
+
     def table(self, name: str) -> DataFrame:
-        """Read a table with the schema it was written with."""
-        schema = StructType.fromJson(self.schemas[name])
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        """Read a table."""
+        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
     def document(self, name: str) -> dict[str, Any]:
         """Read a JSON document."""
@@ -79,6 +78,15 @@ class Entry:
         files.write_document(self.spark, self.path(name), document)
 
 
+def read_together(entries: Iterable[Entry], name: str) -> DataFrame | None:
+    """One scan of the parts that the entries hold of a table; ``None`` if they hold none."""
+    holders = [entry for entry in entries if name in entry.schemas]
+    if not holders:
+        return None
+    reader = holders[-1].spark.read.schema(holders[-1].schema(name))
+    return reader.parquet(*(entry.path(name) for entry in holders))
+
+
 class Journal:
     """The entries in force under ``root`` when it was opened, and those added through it since."""
 
@@ -86,16 +94,16 @@ class Journal:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.entries: list[Entry] = []
-        commits = [name for name in files.children(spark, self._commits) if name.endswith(".json")]
-        for name in sorted(commits, key=lambda name: (len(name), name), reverse=True):
-            recorded = files.read_document(spark, f"{self._commits}/{name}")
-            self.entries.insert(0, Entry(spark, self.root, **recorded))
-            if recorded["complete"]:
-                break
+        commits = files.children(spark, f"{self.root}/_commits")
+        numbers = [int(name.removesuffix(".json")) for name in commits if name.endswith(".json")]
+        number = max(numbers, default=0)
+        while number:
+            entry = Entry(spark, self.root, **files.read_document(spark, self._commit_file(number)))
+            self.entries.insert(0, entry)
+            number = entry.follows
 
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/_commits"
+    def _commit_file(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:06d}.json"
 
     @property
     def latest(self) -> Entry:
@@ -110,30 +118,36 @@ class Journal:
         return self.latest.notes if self.entries else {}
 
     @property
-    def needs_compaction(self) -> bool:
-        """Whether enough entries have piled up to be worth folding into one."""
-        return len(self.entries) >= COMPACTION_ENTRIES
+    def tables(self) -> list[str]:
+        """The names of the tables that the newest entry holds whole."""
+        return list(self.latest.schemas) if len(self.entries) == 1 else []
 
     @contextmanager
-    def publish(self, *, complete: bool = True) -> Iterator[Entry]:
+    def publish(self, *, keeping: Sequence[Entry] = ()) -> Iterator[Entry]:
         """Open a new entry, and commit it if the block ends without an error.
 
-        The entry starts with the previous notes. If another writer has committed in the meantime,
-        the commit fails, because what was computed here rests on an outdated state.
+        It starts with the previous notes, and supersedes all entries after those in ``keeping``.
+        If another writer has committed in the meantime, the commit fails, because what was
+        computed here rests on an outdated state.
         """
         number = self.latest.number + 1 if self.entries else 1
-        folder = f"{number:06d}-{uuid.uuid4().hex[:8]}"
-        entry = Entry(self.spark, self.root, number, folder, complete, notes=dict(self.notes))
-        yield entry
-        recorded = {
+        place = {
             "number": number,
-            "folder": folder,
-            "complete": complete,
-            "schemas": entry.schemas,
-            "notes": entry.notes,
+            "folder": f"{number:06d}-{uuid.uuid4().hex[:8]}",
+            "follows": keeping[-1].number if keeping else 0,
         }
-        files.write_document(self.spark, f"{self._commits}/{number:06d}.json", recorded)
-        self.entries = [entry] if complete else [*self.entries, entry]
+        entry = Entry(self.spark, self.root, **place, notes=dict(self.notes))
+        yield entry
+        recorded = place | {"schemas": entry.schemas, "notes": entry.notes}
+        files.write_document(self.spark, self._commit_file(number), recorded)
+        self.entries = [*keeping, entry]
+        logger.info("published %s", entry.path())
+
+    @contextmanager
+    def append(self) -> Iterator[Entry]:
+        """Publish an entry that adds to those before it."""
+        with self.publish(keeping=self.entries) as entry:
+            yield entry
 
     def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish these tables in place of everything before, and return them as read back."""
@@ -147,31 +161,7 @@ class Journal:
 
     def appended(self, name: str, *pending: Entry) -> DataFrame | None:
         """All rows that the entries, and any uncommitted ones, added to a table; else ``None``."""
-        holders = [entry for entry in (*self.entries, *pending) if name in entry.schemas]
-        if not holders:
-            return None
-        schema = StructType.fromJson(holders[-1].schemas[name])
-        return self.spark.read.schema(schema).parquet(*(entry.path(name) for entry in holders))
-
-    def upserted(self, name: str, keys: Sequence[str]) -> DataFrame | None:
-        """The newest row for each key of a table of upserts; ``None`` before the first.
-
-        The oldest entry holds the bulk of the rows, and is only filtered by the keys that changed
-        after it.
-        """
-        parts = [
-            _with_deleted_flag(entry.table(name)).withColumn("_entry", F.lit(entry.number))
-            for entry in self.entries
-            if name in entry.schemas
-        ]
-        if not parts:
-            return None
-        rows, *later = parts
-        if later:
-            changes = first_per_key(reduce(DataFrame.unionByName, later), keys, [F.desc("_entry")])
-            untouched = rows.join(changes, list(keys), "left_anti")
-            rows = untouched.select(*rows.columns).unionByName(changes)
-        return rows.where(f"NOT {DELETED}").drop(DELETED, "_entry")
+        return read_together([*self.entries, *pending], name)
 
     def superseded(self) -> list[str]:
         """The folders that no reader needs any more. Expiring them is left to their owner."""
@@ -184,7 +174,3 @@ class Journal:
             and int(number) <= newest
             and name not in in_force
         ]
-
-
-def _with_deleted_flag(rows: DataFrame) -> DataFrame:
-    return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))

@@ -1,4 +1,8 @@
-"""Finding and opening the input tables of a data folder."""
+"""Finding and opening the input tables of a data folder.
+
+A data folder holds ``<name>.parquet`` for each table, as a file or a folder of files. The output
+folder of a job, such as preprocessing or erasure, serves as one too.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +12,22 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftgauge.errors import raise_if_any
+from shiftgauge.errors import DataError, raise_if_any
 from shiftgauge.operators.checks import absent_columns
 from shiftgauge.schema import FEEDS, MISSING_MARKERS, ROW_NO
 from shiftgauge.session import map_concurrently
 from shiftgauge.sources import files
-from shiftgauge.sources.csv_files import read_csv
+from shiftgauge.sources.csv_files import read_csv, write_csv
+from shiftgauge.sources.journal import Journal
 
 Feeds = Mapping[str, DataFrame]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+    """Open one table of a folder."""
+    published = Journal(spark, data_dir)
+    if name in published.tables:
+        return published.latest.table(name)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -34,17 +42,18 @@ def load_feeds(
     names: Iterable[str] = FEEDS,
     markers: Sequence[str] = MISSING_MARKERS,
 ) -> Feeds:
-    """Open raw feeds, each from ``<name>.parquet`` or else ``<name>.csv``.
+    """Open raw feeds, each from its table or else from ``<name>.csv``.
 
     One error names every input that is absent or unreadable and every required column that is
     absent. ``markers`` are the cells that the CSV reader turns into nulls.
     """
     delivered = files.children(spark, str(data_dir))
+    published = Journal(spark, data_dir).tables
     problems: list[str] = []
 
     def open_feed(name: str) -> DataFrame | None:
         try:
-            if f"{name}.parquet" in delivered:
+            if name in published or f"{name}.parquet" in delivered:
                 rows = read_table(spark, data_dir, name)
             elif f"{name}.csv" in delivered:
                 rows = read_csv(spark, f"{data_dir}/{name}.csv", markers)
@@ -61,3 +70,20 @@ def load_feeds(
     feeds = map_concurrently(spark, open_feed, names)
     raise_if_any(sorted(problems))
     return feeds
+
+
+def export_published(published: Journal, output_dir: str) -> None:
+    """Copy a job's output to a new folder, as ``<table>.csv`` beside its JSON documents."""
+    spark, entry = published.spark, published.latest
+    if len(published.entries) > 1:
+        raise DataError(f"{published.root} is updated in parts; save the result of its query")
+    if files.children(spark, str(output_dir)):
+        raise DataError(f"{output_dir} is not empty; choose a new destination")
+
+    def export(name: str) -> None:
+        write_csv(entry.table(name), f"{output_dir}/{name}.csv")
+
+    map_concurrently(spark, export, published.tables)
+    for name in files.children(spark, entry.path()):
+        if name.endswith(".json"):
+            files.write_document(spark, f"{output_dir}/{name}", entry.document(name))

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftgauge.features.daily import CALL_MEASURES
 from shiftgauge.features.pressure import OVERLOAD_RATIO
 from shiftgauge.functions.numeric import reaches
-from shiftgauge.functions.text import names_where
-from shiftgauge.operators.changes import SIGN, as_added, first_per_key_changes, net
+from shiftgauge.functions.sql import has_values, names_where
+from shiftgauge.operators.changes import SIGN, as_added, first_per_key_changes
 from shiftgauge.operators.frames import add_up, aggregate, derive
 from shiftgauge.operators.upserts import accumulated
-from shiftgauge.quality.reading import complete_rows, has_values, read_values
+from shiftgauge.quality.reading import complete_rows, read_values
 from shiftgauge.quality.rejects import MISSING_REQUIRED
 from shiftgauge.schema import CALLS, ROW_NO
 from shiftgauge.session import concurrently
-from shiftgauge.sources.journal import DELETED, Entry
+from shiftgauge.sources.incremental import DELETED
+from shiftgauge.sources.journal import Entry
 from shiftgauge.streaming.job import StreamJob
 
 WEEK_DAYS = 7
@@ -52,7 +53,7 @@ class CallIntake(StreamJob):
 
         def upsert() -> None:
             earlier = self.journal.appended(self.table)
-            history = None if earlier is None else as_added(earlier)
+            history = None if earlier is None else as_added(earlier.drop(DELETED))
             changes = first_per_key_changes(history, as_added(_accepted(batch)), "call_id", ROW_NO)
             entry.write_table(self.table, changes.where(f"{SIGN} > 0").drop(SIGN))
 
@@ -62,10 +63,6 @@ class CallIntake(StreamJob):
         """The refused raw rows with their reason; ``None`` before the first batch."""
         return self.journal.appended("quarantine")
 
-    def compacted(self) -> dict[str, DataFrame]:
-        """The calls and the quarantine."""
-        return super().compacted() | {"quarantine": self.quarantine()}
-
 
 class _CallTotals(StreamJob):
     """A job that keeps totals over the accepted calls."""
@@ -80,10 +77,6 @@ class _CallTotals(StreamJob):
         changes = first_per_key_changes(history, as_added(batch), "call_id", ROW_NO)
         return entry.write_table(_CHANGES, changes)
 
-    def compacted(self) -> dict[str, DataFrame]:
-        """The totals and the calls behind them."""
-        return super().compacted() | {_CHANGES: net(self.journal.appended(_CHANGES))}
-
 
 class DailyWorkload(_CallTotals):
     """Keeps each agent's daily call count and mean handling times current."""
@@ -114,6 +107,7 @@ class WorkloadAlerts(_CallTotals):
 
     table = "workload_alerts"
     keys = ("agent_id", "window_end")
+    upserts = {"week_totals": keys}
 
     def __init__(self, spark: SparkSession, root: str, agents: DataFrame) -> None:
         super().__init__(spark, root)
@@ -132,7 +126,8 @@ class WorkloadAlerts(_CallTotals):
         increments = days.selectExpr("*", windows).selectExpr(
             "agent_id", "date_add(call_date, days_later) AS window_end", "week_calls"
         )
-        totals = accumulated(self._week_totals(), add_up(increments, self.keys), self.keys)
+        before = self.journal.current("week_totals")
+        totals = accumulated(before, add_up(increments, self.keys), self.keys)
         changed = entry.write_table("week_totals", totals).join(self._baselines, "agent_id")
         ratio = f"week_calls / {WEEK_DAYS} / baseline_calls_per_day"
         judged = changed.selectExpr(
@@ -146,10 +141,3 @@ class WorkloadAlerts(_CallTotals):
             withdrawn = judged.where(DELETED).join(standing, list(self.keys), "left_semi")
             upserts = upserts.unionByName(withdrawn)
         entry.write_table(self.table, upserts)
-
-    def _week_totals(self) -> DataFrame | None:
-        return self.journal.upserted("week_totals", self.keys)
-
-    def compacted(self) -> dict[str, DataFrame]:
-        """The alerts, the totals of all windows and the calls behind them."""
-        return super().compacted() | {"week_totals": self._week_totals()}

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftgauge.errors import DataError
-from shiftgauge.sources.journal import Entry, Journal
+from shiftgauge.sources.incremental import IncrementalTables
+from shiftgauge.sources.journal import Entry
 
 
 class StreamJob(ABC):
@@ -19,14 +20,20 @@ class StreamJob(ABC):
     All tables that a micro-batch changes are committed together with its batch id. After a stop,
     Spark replays the last batch from its checkpoint, and the id tells whether it still has to be
     applied.
+
+    ``keys`` identify the table's rows; without any, rows are only ever added. A job with further
+    tables gives the keys of those that take ``upserts`` and of those that hold ``sums``.
     """
 
     table: ClassVar[str]
-    keys: ClassVar[Sequence[str]]
+    keys: ClassVar[Sequence[str]] = ()
+    upserts: ClassVar[Mapping[str, Sequence[str]]] = {}
+    sums: ClassVar[Mapping[str, Sequence[str]]] = {}
     output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.journal = Journal(spark, root)
+        own = {self.table: self.keys} if self.keys else {}
+        self.journal = IncrementalTables(spark, root, {**own, **self.upserts}, self.sums)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -38,11 +45,7 @@ class StreamJob(ABC):
 
     def stored(self) -> DataFrame | None:
         """The rows of the job's table; ``None`` before the first batch."""
-        return self.journal.upserted(self.table, self.keys)
-
-    def compacted(self) -> dict[str, DataFrame]:
-        """All of the job's tables, each folded into one."""
-        return {self.table: self.stored()}
+        return self.journal.current(self.table) if self.keys else self.journal.appended(self.table)
 
     def result(self) -> DataFrame:
         """What readers see as of the last committed batch."""
@@ -57,11 +60,9 @@ class StreamJob(ABC):
             # Stateful operators only save their state for a batch if it is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.journal.publish(complete=False) as entry:
+        with self.journal.append() as entry:
             entry.notes["batch_id"] = batch_id
             self.write(batch, entry)
-        if self.journal.needs_compaction:
-            self.journal.replace(self.compacted())
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: every ``interval``, such as "5 minutes", or else until caught up."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from shiftgauge.evaluation.predictions import IS_USABLE, SQUARED_ERROR
 from shiftgauge.functions.dates import utc_date
+from shiftgauge.functions.sql import all_of, call, sum_of
 from shiftgauge.monitoring.score_files import LEVEL_RANK, sound
 from shiftgauge.operators.frames import aggregate
 from shiftgauge.quality.profiling import cell_classes
@@ -28,9 +29,9 @@ class QualityCounters(StreamJob):
     def transform(self, calls: DataFrame) -> DataFrame:
         """Rows, rows without a key, faulty cells by class, and rows more than a day late."""
         classes = {rule.name: cell_classes(rule) for rule in CALLS.rules}
-        has_keys = " AND ".join(classes[name]["valid_cells"] for name in CALLS.required)
+        has_keys = all_of(classes[name]["valid_cells"] for name in CALLS.required)
         cells = {
-            fault: f"sum({' + '.join(f'int({column[fault]})' for column in classes.values())})"
+            fault: call("sum", [sum_of(f"int({column[fault]})" for column in classes.values())])
             for fault in ("missing_cells", "unreadable_cells", "out_of_range_cells")
         }
         hour = f"timestamp_seconds(floor(unix_seconds({RECEIVED_AT}) / 3600) * 3600)"
@@ -38,7 +39,7 @@ class QualityCounters(StreamJob):
             parse_cells(calls, CALLS),
             [f"{hour} AS hour_start"],
             row_count="count(*)",
-            keyless_rows=f"count_if(NOT ({has_keys}))",
+            keyless_rows=f"count_if(NOT {has_keys})",
             **cells,
             late_rows=f"count_if(datediff({utc_date(RECEIVED_AT)}, call_date) > 1)",
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.errors import check_integer
 from shiftgauge.features.agent_days import AGENT_DAY, DEFAULT_WINDOW, latest_features
-from shiftgauge.features.ledger import CallLedger, ledger_columns
+from shiftgauge.features.ledger import LEDGER_SUMS, CallLedger, ledger_columns
 from shiftgauge.features.roster import Roster
 from shiftgauge.operators.upserts import differences
 from shiftgauge.schema import CALLS, TRANSCRIPTS
@@ -21,6 +21,7 @@ class LiveScores(StreamJob):
 
     table = "risk_scores"
     keys = ("agent_id",)
+    sums = LEDGER_SUMS
 
     def __init__(
         self,
@@ -53,7 +54,3 @@ class LiveScores(StreamJob):
             *AGENT_DAY, *COMPONENT_SCORES, "risk_score", "risk_level"
         )
         entry.write_table(self.table, differences(affected.among(self.stored()), scores, self.keys))
-
-    def compacted(self) -> dict[str, DataFrame]:
-        """The scores and the ledger behind them."""
-        return super().compacted() | self._ledger.compacted()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.schema import CALLS, RECEIVED_AT, ROW_NO, TRANSCRIPTS, Feed, Kind
-from shiftgauge.scoring.rules import SCORE_COLUMNS
 
 
 def _feed_schema(feed: Feed) -> str:
@@ -22,7 +21,8 @@ SCHEMAS = {
     ),
     "past_scores": (
         "agent_id long, run_id long, name string, team string, metric_date date, "
-        f"risk_level string, {', '.join(f'{name} double' for name in SCORE_COLUMNS)}"
+        "risk_level string, risk_score double, workload_score double, "
+        "efficiency_friction_score double, tone_score double, recovery_context_score double"
     ),
 }
 

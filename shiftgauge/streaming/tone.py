@@ -21,7 +21,6 @@ class CallToneJoin(StreamJob):
     """
 
     table = "calls_with_tone"
-    keys = ("call_row_no", "transcript_row_no")
 
     def __init__(
         self,
@@ -58,7 +57,3 @@ class CallToneJoin(StreamJob):
             "sentiment_label",
             "sentiment_score",
         )
-
-    def stored(self) -> DataFrame | None:
-        """All matches. Each is emitted once, so there is nothing to merge."""
-        return self.journal.appended(self.table)

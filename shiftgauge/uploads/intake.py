@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftgauge.functions import csv_text
 from shiftgauge.functions.cells import is_missing
-from shiftgauge.functions.text import constant, names_hash, text_array
+from shiftgauge.functions.sql import call, case_when, constant, text_array
+from shiftgauge.functions.text import names_hash
 from shiftgauge.operators.checks import require_columns
 from shiftgauge.operators.frames import derive, keep_computed
 from shiftgauge.operators.ordered import with_previous
@@ -26,14 +28,13 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
     Every file is judged within its own row, so a bad one cannot affect the others.
     """
     require_columns(uploads, _UPLOAD_COLUMNS, "uploads")
-    declared = " ".join(
-        f"WHEN {constant(name)} THEN {text_array(sorted(feed.columns))}"
-        for name, feed in FEEDS.items()
-    )
+    declared = {
+        f"feed = {constant(name)}": text_array(sorted(feed.columns)) for name, feed in FEEDS.items()
+    }
     rows = derive(
         uploads,
         text=csv_text.without_byte_order_mark("coalesce(content, '')"),
-        declared=f"CASE feed {declared} END",
+        declared=case_when(declared),
     )
     rows = derive(
         rows, lines=f"if({csv_text.is_well_quoted('text')}, {csv_text.records('text')}, NULL)"
@@ -55,8 +56,11 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
     return rows.drop("text", "lines")
 
 
-def upload_verdicts(uploads: DataFrame) -> DataFrame:
-    """One row per upload with its status and, if its header could be read, its schema."""
+def upload_verdicts(uploads: DataFrame, *extra: str) -> DataFrame:
+    """One row per upload with its status and, if its header could be read, its schema.
+
+    ``extra`` are further SQL expressions over the inspected uploads.
+    """
     details = {
         "record_count": "bigint(size(records))",
         "column_count": "size(header)",
@@ -68,18 +72,22 @@ def upload_verdicts(uploads: DataFrame) -> DataFrame:
         "upload_id",
         "status",
         *(f"if({_HAS_HEADER}, {value}, NULL) AS {name}" for name, value in details.items()),
+        *extra,
     )
 
 
 def screen_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the verdicts and a quarantine of the refused files, and return the verdicts."""
-    with Journal(uploads.sparkSession, output_dir).publish() as entry:
-        verdicts = entry.write_table("upload_verdicts", upload_verdicts(uploads))
-        refusals = verdicts.where(f"status != '{ACCEPTED}'").selectExpr(
-            "upload_id", "status AS rejection_reason", "missing_required"
-        )
-        entry.write_table("refused_uploads", uploads.join(refusals, "upload_id"))
-    return verdicts
+    """Publish the verdicts and a quarantine of the refused files, and return the verdicts.
+
+    The files are read once and never shuffled.
+    """
+    if_refused = f"if(status != '{ACCEPTED}', {call('struct', _UPLOAD_COLUMNS)}, NULL) AS refused"
+    judged = materialize(upload_verdicts(uploads, if_refused), "upload-verdicts")
+    refused = judged.where(F.col("status") != ACCEPTED).selectExpr(
+        "refused.*", "status AS rejection_reason", "missing_required"
+    )
+    tables = {"upload_verdicts": judged.drop("refused"), "refused_uploads": refused}
+    return Journal(uploads.sparkSession, output_dir).replace(tables)["upload_verdicts"]
 
 
 def accepted_cells(uploads: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from shiftgauge.operators import lookup
-from shiftgauge.session import build_session
+from shiftgauge.session import LOCAL_JVM_OPTIONS, build_session
 from tests.building import messy_tables, write_folder
 
 
@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
         },
     )

@@ -7,9 +7,9 @@ import pytest
 from shiftgauge.analytics import summaries
 from shiftgauge.analytics.calls import keywords_per_transcript
 from shiftgauge.analytics.exploration import Selection, overview
-from shiftgauge.analytics.inputs import OBSERVED_FEATURES, validate_scored
 from shiftgauge.errors import DataError
 from shiftgauge.operators.frames import derive, literal_table
+from shiftgauge.scoring.outputs import OBSERVED_FEATURES, validate_scored
 from shiftgauge.scoring.rules import COMPONENT_SCORES
 from tests.building import day, feed
 from tests.comparing import assert_rows

@@ -11,13 +11,13 @@ from shiftgauge.errors import DataError
 from shiftgauge.features import refresh
 from shiftgauge.features.agent_days import agent_days, latest_features, rolling_features
 from shiftgauge.features.daily import daily_metrics, pair_calls
-from shiftgauge.features.inputs import clean_roster_tables, prepare_agent_days, prepare_roster
+from shiftgauge.features.inputs import ROSTER_FEEDS, prepare_agent_days, prepare_roster
 from shiftgauge.features.pressure import carry_pressure, find_overload_spells
 from shiftgauge.features.refresh import FeatureTable
-from shiftgauge.features.roster import build_roster, set_aside_agents
+from shiftgauge.features.roster import build_roster
 from shiftgauge.operators.frames import derive, literal_table
 from shiftgauge.quality.cleaning import CleanFeeds
-from shiftgauge.sources import journal
+from shiftgauge.sources import incremental
 from shiftgauge.sources.tables import load_feeds
 from tests.building import day, feed
 from tests.comparing import assert_rows
@@ -61,14 +61,14 @@ def test_rolling_means_count_rows_and_idle_days(raw):
 
 def test_agents_without_context_are_set_aside(raw):
     roster = prepare_roster(raw)
-    assert_rows(set_aside_agents(roster.context, roster.labels), [(3, True, False, False, 1)])
+    assert_rows(roster.set_aside(), [(3, True, False, False, 1)])
     with pytest.raises(DataError, match="1 agents"):
-        set_aside_agents(roster.context, roster.labels, strict=True)
+        roster.set_aside(strict=True)
 
 
 def test_repeats_after_cleaning_stop_the_build(raw):
     with pytest.raises(DataError) as raised:
-        build_roster(*(table.union(table) for table in clean_roster_tables(raw)))
+        build_roster(*(table.union(table) for table in map(CleanFeeds(raw).table, ROSTER_FEEDS)))
     assert len(raised.value.problems) == 3
 
 
@@ -82,7 +82,7 @@ def test_unpaired_calls_and_leaked_labels_stop_the_build(raw):
     ]:
         with pytest.raises(PySparkException, match="one to one"):
             daily_metrics(pair_calls(left, right)).where("agent_id = 1").collect()
-    leaky = derive(daily_metrics(clean.matched_calls), pressure_band="'Low'")
+    leaky = derive(daily_metrics(clean.paired_calls), pressure_band="'Low'")
     with pytest.raises(DataError, match="pressure_band"):
         agent_days(prepare_roster(raw), leaky)
 
@@ -116,7 +116,7 @@ def test_an_absent_day_ends_a_spell(spark):
 
 
 def test_refreshes_in_any_order_equal_a_rebuild(spark, messy, tmp_path, monkeypatch):
-    monkeypatch.setattr(journal, "COMPACTION_ENTRIES", 3)
+    monkeypatch.setattr(incremental, "COMPACTION_ENTRIES", 3)
     feeds = load_feeds(spark, messy)
     roster = prepare_roster(feeds)
     for part in range(4):

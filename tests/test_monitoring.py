@@ -10,9 +10,9 @@ import pytest
 from shiftgauge.errors import DataError
 from shiftgauge.monitoring.drift import Thresholds, weekly_drift
 from shiftgauge.monitoring.health import judge_runs
-from shiftgauge.monitoring.score_files import REDUCED_COLUMNS
 from shiftgauge.monitoring.store import RunStore
 from shiftgauge.operators.frames import derive, literal_table
+from shiftgauge.scoring.outputs import REDUCED_COLUMNS
 from shiftgauge.scoring.rules import SCORE_COLUMNS
 from tests.building import NOON, day
 from tests.comparing import assert_rows

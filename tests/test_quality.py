@@ -11,11 +11,11 @@ from shiftgauge.operators.frames import literal_table
 from shiftgauge.quality.cleaning import CleanFeeds, clean_folder
 from shiftgauge.quality.corrections import CallTable
 from shiftgauge.quality.outliers import outlier_report
-from shiftgauge.quality.rejects import rejection_reasons, removal_counts
+from shiftgauge.quality.rejects import REASONS, rejection_reasons, removal_counts
 from shiftgauge.quality.report import imputation_evidence, quality_status
 from shiftgauge.quality.validation import contract_violations
 from shiftgauge.schema import FEEDS
-from shiftgauge.sources import journal
+from shiftgauge.sources import incremental
 from shiftgauge.sources.csv_files import write_csv
 from shiftgauge.sources.tables import load_feeds
 from tests.building import NOON, day, feed
@@ -124,7 +124,8 @@ def test_a_call_may_have_an_extra_column_named_like_a_measure(spark):
 
 def test_removal_counts_agree_with_the_listed_rows(cleaned, messy):
     expected = defined(messy, "rejected_rows").groupby(["table_name", "reason"]).size()
-    found = removal_counts(cleaned).where("removed_rows != 0")
+    counts = removal_counts(cleaned).unpivot("table_name", list(REASONS), "reason", "removed_rows")
+    found = counts.where("removed_rows != 0")
     assert_rows(found, [(*key, count) for key, count in expected.items()])
 
 
@@ -175,7 +176,7 @@ def test_an_empty_feed_is_a_violation(spark):
 
 
 def test_corrections_may_come_in_any_order_and_twice(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(journal, "COMPACTION_ENTRIES", 3)
+    monkeypatch.setattr(incremental, "COMPACTION_ENTRIES", 3)
     clean = CleanFeeds({name: feed(spark, name, [{}] * 3) for name in FEEDS})
 
     def corrections(*changes):

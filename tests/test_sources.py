@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import csv
+import random
 from types import SimpleNamespace
 
 import pytest
 
 from shiftgauge.errors import DataError
-from shiftgauge.operators.frames import literal_table
-from shiftgauge.sources import files
+from shiftgauge.operators.frames import derive, literal_table
+from shiftgauge.sources import csv_files, files, incremental
 from shiftgauge.sources.csv_files import read_csv, write_csv
-from shiftgauge.sources.journal import DELETED, Journal
+from shiftgauge.sources.incremental import DELETED, IncrementalTables
+from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import materialize, shared_folder
 from shiftgauge.sources.tables import load_feeds
 from tests.building import feed_rows, write_folder
@@ -21,6 +23,16 @@ from tests.comparing import assert_rows
 TEXTS = [" padded\t", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "é🙂", "#x"]
 
 
+@pytest.fixture
+def splitting(spark, monkeypatch):
+    """A session in which every file counts as large and is cut into many splits."""
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.files.maxPartitionNum", "8")
+    return session
+
+
 def test_csv_round_trip_loses_nothing(spark, tmp_path):
     rows = [(number, text, "end") for number, text in enumerate([*TEXTS, " N/A", "x" * 90_000])]
     write_csv(literal_table(spark, rows, "row_no long, text string, last string"), f"{tmp_path}/t")
@@ -37,15 +49,37 @@ def test_csv_from_another_tool_keeps_cells_and_order(spark, tmp_path, line_end):
     assert_rows(loaded, [(n, text, text) for n, text in enumerate([*TEXTS, None], start=1)])
 
 
-def test_records_are_numbered_across_files_and_splits(spark, tmp_path):
+def test_records_are_numbered_across_files_and_splits(splitting, tmp_path):
     for name, numbers in {"a": range(1, 4), "b": range(4, 900), "c": range(900, 950)}.items():
         (tmp_path / f"{name}.csv").write_text("n\n" + "".join(f"{n}\n" for n in numbers))
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    loaded = read_csv(splitting, str(tmp_path), quoted_line_breaks=False)
+    loaded = read_csv(splitting, str(tmp_path))
     assert_rows(loaded, [(n, str(n)) for n in range(1, 950)])
 
 
+@pytest.mark.parametrize(("line_end", "first_column"), [("\n", "row_no"), ("\r\n", "a.b")])
+def test_large_files_are_divided_despite_quoted_line_breaks(
+    splitting, tmp_path, caplog, line_end, first_column
+):
+    draw = random.Random(4)
+    texts = [*TEXTS, "\n\nblank lines\n\n", '"\n"', "x\n" * 500]
+    records = [(n, draw.choice(texts), draw.choice(texts)) for n in range(1, 61)]
+    for name, part in {"a": records[:45], "b": records[45:]}.items():
+        with open(tmp_path / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
+            rows = [(first_column, "one", "two"), *part[:3], (), *part[3:]]
+            csv.writer(file, lineterminator=line_end).writerows(rows)
+    numbered = [(n, str(n), *cells) for n, *cells in records]
+    loaded = read_csv(splitting, str(tmp_path))
+    assert_rows(loaded, records if first_column == "row_no" else numbered)
+    assert not caplog.records
+
+
+def test_stray_quotes_never_merge_records(splitting, tmp_path, caplog):
+    (tmp_path / "t.csv").write_text('n,item\n1,5" disk\n2,"a\nb"\n3,3" disk\n')
+    loaded = read_csv(splitting, str(tmp_path)).select("row_no", "item")
+    assert_rows(loaded, [(1, '5" disk'), (2, "a\nb"), (3, '3" disk')])
+    assert "one task" in caplog.text
+
+
 def test_markers_are_a_parameter(spark, tmp_path):
     (tmp_path / "t.csv").write_text("row_no,cell\n1,N/A\n2,nil\n")
     assert_rows(read_csv(spark, f"{tmp_path}/t.csv", ["nil"]), [(1, "N/A"), (2, None)])
@@ -109,14 +143,32 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
 
 
 def test_upserts_replace_delete_and_revive(spark, tmp_path):
-    journal = Journal(spark, tmp_path)
+    tables = IncrementalTables(spark, tmp_path, {"t": ["k"]})
     schema = f"k int, v string, {DELETED} boolean"
     for rows in (
         [(1, "a", False), (2, "b", False), (3, "c", False), (4, "d", False)],
         [(1, "A", False), (2, None, True), (3, None, True)],
         [(3, "C", False), (5, "e", False)],
     ):
-        with journal.publish(complete=False) as entry:
+        with tables.append() as entry:
             entry.write_table("t", literal_table(spark, rows, schema))
-    current = Journal(spark, tmp_path).upserted("t", ["k"])
+    current = IncrementalTables(spark, tmp_path, {"t": ["k"]}).current("t")
     assert_rows(current, [(1, "A"), (3, "C"), (4, "d"), (5, "e")])
+
+
+def test_folding_leaves_old_entries_alone_and_keeps_deletions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACTION_ENTRIES", 2)
+
+    def reopen() -> IncrementalTables:
+        return IncrementalTables(spark, tmp_path, {"latest": ["k"]}, {"totals": ["k"]})
+
+    for n, key in enumerate([1, 2, 3, 2, 1, 3, 4], start=1):
+        row = literal_table(spark, [(key, n)], "k int, n long")
+        upsert = derive(row, **{DELETED: "n = 5"})
+        with reopen().append() as entry:
+            entry.write_tables({"latest": upsert, "totals": row, "log": row})
+
+    tables = reopen()
+    assert [entry.table("log").count() for entry in tables.entries] == [4, 2, 1]
+    assert_rows(tables.current("latest"), [(2, 4), (3, 6), (4, 7)])
+    assert_rows(tables.entries[0].table("totals"), [(1, 1), (2, 6), (3, 3)])

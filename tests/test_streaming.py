@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from shiftgauge.errors import DataError
 from shiftgauge.features.inputs import prepare_roster
 from shiftgauge.plain_sql import statement
-from shiftgauge.sources import journal
+from shiftgauge.sources import incremental
 from shiftgauge.sources.tables import load_feeds
 from shiftgauge.streaming.calls import CallIntake, DailyWorkload, WorkloadAlerts
 from shiftgauge.streaming.monitors import LatestScores, PredictionMonitor, QualityCounters
@@ -41,7 +41,7 @@ def replay(spark, tmp_path, monkeypatch):
     The second batch crashes after the sink has committed it but before Spark has, so it is
     replayed.
     """
-    monkeypatch.setattr(journal, "COMPACTION_ENTRIES", 2)
+    monkeypatch.setattr(incremental, "COMPACTION_ENTRIES", 2)
 
     def run(make_job, folder: str, *names: str, order_by: str | None = None):
         def catch_up(job):
