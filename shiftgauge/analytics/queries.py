@@ -46,43 +46,74 @@ def _history_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number and percentage of agents at each review level."""
+    """The number and percentage of agents at each review level.
+
+    All three levels are listed in rising order, also when empty, so that runs can be compared.
+    """
     return summaries.level_distribution(load_scores(spark, data_dir))
 
 
 def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling workload, baseline ratios and tone per day. No historical scores are invented."""
+    """Rolling workload, baseline ratios and tone per day. No historical scores are invented.
+
+    Time off is known only for the end of the period, so past scores cannot be computed. These means
+    of the observable inputs show the development instead.
+    """
     return summaries.trends_by_day(load_features(spark, data_dir))
 
 
 def baseline_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far calls, after-call work and duration run above or below normal, day by day."""
+    """How far calls, after-call work and duration run above or below normal, day by day.
+
+    There is one row per day and ratio, ready for a line chart. An excess of 0.1 means ten percent
+    above the agents' own baselines.
+    """
     return summaries.ratio_trends(daily_trends(spark, data_dir))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pearson correlation matrix of the observable features that vary."""
+    """The Pearson correlation matrix of the observable features that vary.
+
+    Strongly related features make a score count the same thing twice. Constant features are left
+    out, and it is an error if fewer than two remain.
+    """
     return summaries.correlation_matrix(load_features(spark, data_dir))
 
 
 def team_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-number summary of each team's current scores."""
+    """The five-number summary of each team's current scores.
+
+    A mean hides whether a whole team is under strain or only a few of its members. The quartiles
+    are exact.
+    """
     scores = load_scores(spark, data_dir).select("team", "risk_score")
     return summaries.team_spread(materialize(scores, "scores"))
 
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the feature table covers, overall and per team."""
+    """What the feature table covers, overall and per team.
+
+    Rows, agents, dates and days without calls show whether a team is represented well enough for
+    its figures to mean anything.
+    """
     return summaries.coverage(load_agent_days(spark, data_dir))
 
 
 def weekend_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekend against weekday workload and tone, per team."""
+    """Weekend against weekday workload and tone, per team.
+
+    Load is measured against the sum of the agents' baselines, which shows whether weekend shifts
+    are staffed too thinly.
+    """
     return summaries.weekend_comparison(load_agent_days(spark, data_dir))
 
 
 def score_search(spark: SparkSession, data_dir: str, search: str = DEFAULT_SEARCH) -> DataFrame:
-    """The review table and agent picker for a search; blank text matches everyone."""
+    """The review table and agent picker for a search; blank text matches everyone.
+
+    ``search`` is a regular expression for the name or id, in any case. Each match has its position
+    by falling score and by name, so that a front end can page through either order.
+    """
     scores = load_scores(spark, data_dir).select(
         "agent_id", *IDENTITY_COLUMNS, "risk_score", "risk_level"
     )
@@ -92,24 +123,40 @@ def score_search(spark: SparkSession, data_dir: str, search: str = DEFAULT_SEARC
 def agent_ratio_history(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_PRESETS["review"]
 ) -> DataFrame:
-    """The recent baseline ratios of the agents under review, beside the daily mean of everyone."""
+    """The recent baseline ratios of the agents under review, beside the daily mean of everyone.
+
+    It shows whether an agent's load rose alone or along with everybody's. Each day gives three
+    rows, one per ratio.
+    """
     return exploration.ratio_history(*_history_and_scores(spark, data_dir), selection)
 
 
 def agent_component_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail view of every agent: one row per component with its points and its evidence."""
+    """The detail view of every agent: one row per component with its points and its evidence.
+
+    It is the form that a bar chart or a review conversation needs, with the largest component
+    marked.
+    """
     return exploration.component_profile(explain_scores(load_scores(spark, data_dir)))
 
 
 def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams, levels and dates that a dashboard can offer as filters."""
+    """The teams, levels and dates that a dashboard can offer as filters.
+
+    Each choice comes with its number of agents and the span of their history, so that no offered
+    filter leads to an empty page.
+    """
     return exploration.selection_choices(*_history_and_scores(spark, data_dir))
 
 
 def keyword_hits(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = NEGATIVE_KEYWORDS
 ) -> DataFrame:
-    """The distinct negative keywords in the text of every raw transcript row."""
+    """The distinct negative keywords in the text of every raw transcript row.
+
+    A keyword counts once, wherever it occurs in the text and in whatever case. This gives a signal
+    of difficult calls that does not depend on the source's own count.
+    """
     raw = load_feeds(spark, data_dir, ["transcripts"])
     return calls.keywords_per_transcript(raw["transcripts"], keywords)
 
@@ -117,7 +164,11 @@ def keyword_hits(
 def keyword_trends(
     spark: SparkSession, data_dir: str, keywords: Sequence[str] = NEGATIVE_KEYWORDS
 ) -> DataFrame:
-    """Which negative keywords each team meets per week, and the after-call work they bring."""
+    """Which negative keywords each team meets per week, and the after-call work they bring.
+
+    The share is taken of all the team's calls that week. A rising keyword names a cause of strain
+    that can be worked on, and no transcript text is passed on.
+    """
     raw = load_feeds(spark, data_dir, CALL_FEEDS)
     hits, agents = concurrently(
         spark,
@@ -128,6 +179,10 @@ def keyword_trends(
 
 
 def approx_team_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail handling times per team, over all cleaned calls."""
+    """Estimated median and tail handling times per team, over all cleaned calls.
+
+    Means hide the rare, very long calls that wear people out. Each estimate is within 0.05 percent
+    of the team's calls in rank.
+    """
     clean = clean_folder(spark, data_dir, CALL_FEEDS, ["team", *CALLS.screened], keep_orphans=True)
     return calls.handling_time_quantiles(clean.paired_calls, clean.table("agents"))

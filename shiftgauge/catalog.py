@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -32,3 +32,26 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def find_query(name: str) -> Callable[..., DataFrame]:
+    """The query of that name."""
+    if (function := find_queries().get(name)) is None:
+        raise ValueError(f"there is no query named {name}")
+    return function
+
+
+def describe_queries(names: Sequence[str] = ()) -> str:
+    """The named queries with their parameters and whole description, or else a line on each."""
+
+    def in_full(name: str) -> str:
+        function = find_query(name)
+        _, _, *options = inspect.signature(function).parameters
+        return f"{name}({', '.join(options)})\n{inspect.getdoc(function)}"
+
+    if names:
+        return "\n\n".join(map(in_full, names))
+    return "\n".join(
+        f"{name}: {inspect.getdoc(function).splitlines()[0]}"
+        for name, function in find_queries().items()
+    )

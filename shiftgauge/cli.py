@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.analytics.exploration import Selection
-from shiftgauge.catalog import find_queries
+from shiftgauge.catalog import describe_queries, find_query
 from shiftgauge.features.inputs import ROSTER_FEEDS, prepare_roster
 from shiftgauge.features.refresh import FeatureTable
 from shiftgauge.monitoring.drift import DEFAULT_THRESHOLDS, Thresholds
@@ -29,7 +29,7 @@ from shiftgauge.plans.training import DEFAULT_EXPERIMENT, Experiment, run_traini
 from shiftgauge.quality.outliers import IQR_MULTIPLIER
 from shiftgauge.quality.queries import source_validation_job
 from shiftgauge.scoring.rules import DEFAULT_WEIGHTS, RISK_LEVELS, Weights
-from shiftgauge.session import build_session
+from shiftgauge.session import build_session, local_session
 from shiftgauge.sources.csv_files import write_csv
 from shiftgauge.sources.journal import Entry, Journal
 from shiftgauge.sources.tables import export_published, load_feeds
@@ -173,8 +173,7 @@ def export(spark: SparkSession, given: Namespace) -> Outcome:
 
 def query(spark: SparkSession, given: Namespace) -> Outcome:
     """Run one of the ready-made queries, streams or privacy jobs."""
-    if (function := find_queries().get(given.name)) is None:
-        raise ValueError(f"there is no query named {given.name}")
+    function = find_query(given.name)
     result = function(spark, given.input, **dict(_parameter(function, text) for text in given.set))
     if given.save is None:
         return result
@@ -215,13 +214,16 @@ _COMMANDS = {
 
 def _parse(arguments: Sequence[str] | None) -> Namespace:
     parser = argparse.ArgumentParser(prog="shiftgauge", description=__doc__)
+    parser.add_argument("--local", metavar="MEMORY", help="run on this machine alone, as in 8g")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for run, options in _COMMANDS.items():
         command = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(f"--{option}", **_OPTIONS[option])
-    commands.add_parser("list", help="Describe the ready-made queries.").set_defaults(run=None)
+    listing = commands.add_parser("list", help="Describe the ready-made queries.")
+    listing.add_argument("names", nargs="*", help="describe these in full")
+    listing.set_defaults(run=None)
     return parser.parse_args(arguments)
 
 
@@ -241,12 +243,12 @@ def _report(outcome: Outcome) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command. Bad data or a bad setting gives one line on standard error and status 1."""
     given = _parse(arguments)
-    if given.run is None:
-        for name, function in find_queries().items():
-            print(f"{name}: {inspect.getdoc(function)}")
-        return 0
     try:
-        _report(given.run(build_session(), given))
+        if given.run is None:
+            _report(describe_queries(given.names))
+        else:
+            spark = local_session(given.local) if given.local else build_session()
+            _report(given.run(spark, given))
     except ValueError as error:
         print(f"shiftgauge: {error}", file=sys.stderr)
         return 1

@@ -21,7 +21,11 @@ def _usable_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_violations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the faults in each model's predictions, and quarantine the unusable rows."""
+    """Count the faults in each model's predictions, and quarantine the unusable rows.
+
+    A model is valid if all its rows are usable and it saw both classes. The metrics skip unusable
+    rows, so look here for how many that are.
+    """
     predictions = read_table(spark, data_dir, "past_predictions")
     quarantine = Journal(spark, output_dir or scratch_path(spark, "quarantine"))
     quarantine.replace({"rejected_predictions": unusable(predictions)})
@@ -29,62 +33,105 @@ def prediction_violations(
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts, accuracy, balanced accuracy, precision, recall and F1 per model."""
+    """Confusion counts, accuracy, balanced accuracy, precision, recall and F1 per model.
+
+    They judge the decisions that were logged, not a threshold on the probability. Models that saw
+    only one class are left out.
+    """
     return metrics.confusion(_usable_predictions(spark, data_dir))
 
 
 def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact ROC AUC, Brier score and log loss per model."""
+    """Exact ROC AUC, Brier score and log loss per model.
+
+    AUC judges how well a model ranks, and the two losses how far its probabilities can be believed.
+    None depends on a threshold.
+    """
     return metrics.probability_quality(_usable_predictions(spark, data_dir))
 
 
 def calibration_table(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:
-    """Predicted probability against observed positive rate, per model and bin."""
+    """Predicted probability against observed positive rate, per model and bin.
+
+    In a well-calibrated model the two agree in every bin, so that a probability can be read as a
+    chance.
+    """
     return metrics.calibration(_usable_predictions(spark, data_dir), bins)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All models ranked, with their headline metrics as columns and as the JSON that is stored."""
+    """All models ranked, with their headline metrics as columns and as the JSON that is stored.
+
+    The order is by balanced accuracy, because plain accuracy rewards never flagging anyone, and
+    then by name.
+    """
     ranked = metrics.evaluate_models(_usable_predictions(spark, data_dir))
     return ranked.select("model", *metrics.HEADLINE_METRICS, "place", "is_best", "metrics_json")
 
 
 def team_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's mistakes by team."""
+    """Each model's mistakes by team.
+
+    Good overall figures can hide a team that gets most of the false alarms or misses. Recall is
+    null for a team without positive rows.
+    """
     return groups.errors_by_team(_usable_predictions(spark, data_dir))
 
 
 def subgroup_errors(
     spark: SparkSession, data_dir: str, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
-    """False alarms and misses by role and site, withholding groups that could identify people."""
+    """False alarms and misses by role and site, withholding groups that could identify people.
+
+    It is a check on fairness. A group is shown only if it has ``min_group_size`` different agents.
+    """
     agents = clean_folder(spark, data_dir, ["agents"], ["role", "site"]).table("agents")
     return groups.errors_by_subgroup(_usable_predictions(spark, data_dir), agents, min_group_size)
 
 
 def score_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's latest probability per agent against the agent's latest transparent score."""
+    """Each model's latest probability per agent against the agent's latest transparent score.
+
+    It gives the gap, the correlation and the share of agents on whom both would raise a flag or
+    both would not. Agreement describes the two methods; it does not validate either.
+    """
     scores = latest_scores(read_table(spark, data_dir, "past_scores"))
     return comparison.compare_with_scores(_usable_predictions(spark, data_dir), scores)
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's full precision-recall trade-off and its area, for choosing a threshold."""
+    """Each model's full precision-recall trade-off and its area, for choosing a threshold.
+
+    Every distinct probability is a step, from the greatest down, so the cost in false alarms can be
+    read off for any wanted recall.
+    """
     return ranking.precision_recall(_usable_predictions(spark, data_dir))
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's estimated ROC AUC week by week, to spot decay in very large logs."""
+    """Each model's estimated ROC AUC week by week, to spot decay in very large logs.
+
+    It takes one pass and no sort, and is within 0.005 of the exact value. A week with only one
+    class has none.
+    """
     return ranking.weekly_auc_estimates(_usable_predictions(spark, data_dir))
 
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of models compared on exactly the agent-days that both predicted."""
+    """Every pair of models compared on exactly the agent-days that both predicted.
+
+    Models that ran on different days cannot be compared by their overall metrics. The days on which
+    only one of the two was right are the evidence for switching.
+    """
     return comparison.head_to_head(_usable_predictions(spark, data_dir))
 
 
 def accuracy_intervals(
     spark: SparkSession, data_dir: str, resamples: int = 200, seed: int = 42
 ) -> DataFrame:
-    """The uncertainty of each model's accuracy, with whole agents as the independent units."""
+    """The uncertainty of each model's accuracy, with whole agents as the independent units.
+
+    The bounds enclose 95 percent of the resamples. An agent's days go together, so resampling
+    single rows would give far too narrow an interval.
+    """
     return comparison.bootstrap_accuracy(_usable_predictions(spark, data_dir), resamples, seed)

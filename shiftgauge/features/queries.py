@@ -27,7 +27,11 @@ from shiftgauge.sources.tables import load_feeds
 
 
 def daily_call_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call count, mean handling times and tone for every agent and day with cleaned calls."""
+    """Call count, mean handling times and tone for every agent and day with cleaned calls.
+
+    This is the step from calls to days that every feature builds on. It fails unless calls and
+    transcripts pair one to one, since a mismatch would silently distort the means.
+    """
     clean = clean_folder(spark, data_dir, CALL_FEEDS, [*CALL_MEASURES, *TONE_MEASURES])
     return daily_metrics(pair_calls(clean.table("calls"), clean.table("transcripts")))
 
@@ -35,7 +39,12 @@ def daily_call_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_day_features(
     spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW
 ) -> DataFrame:
-    """One leakage-free row per agent-day: metrics, rolling means, ratios, days since time off."""
+    """One leakage-free row per agent-day: metrics, rolling means, ratios, days since time off.
+
+    Days without calls count as zeros. Means run over the agent's last ``window`` rows, and ratios
+    compare them with the agent's own normal rather than with colleagues. No label or pressure value
+    is among the columns.
+    """
     return load_features(spark, data_dir, window).select(
         *AGENT_DAY, "team", *DAILY_METRICS, *ROLLING_COLUMNS, *BASELINE_RATIOS, *RECOVERY_COLUMNS
     )
@@ -44,17 +53,29 @@ def agent_day_features(
 def context_gaps(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Write and return the agents that lack the time off or baseline needed for a score."""
+    """Write and return the agents that lack the time off or baseline needed for a score.
+
+    These agents are set aside so that the run can go on for the others. With ``strict``, it is an
+    error if that costs any labelled day.
+    """
     listed = prepare_roster(load_feeds(spark, data_dir, ROSTER_FEEDS)).set_aside(strict=strict)
     with Journal(spark, output_dir or scratch_path(spark, "context-gaps")).publish() as entry:
         return entry.write_table("set_aside_agents", listed)
 
 
 def carried_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's excess workload, smoothed from day to day and banded."""
+    """Each agent's excess workload, smoothed from day to day and banded.
+
+    Each day keeps 55 percent of the pressure before it and adds 45 percent of its own load above
+    the baseline, within 0 and 1. One busy day fades quickly, while a run of them builds up.
+    """
     return carry_pressure(load_agent_days(spark, data_dir))
 
 
 def overload_spells(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
-    """Unbroken spells in which an agent's rolling call volume stays at the top of its range."""
+    """Unbroken spells in which an agent's rolling call volume stays at the top of its range.
+
+    A spell takes at least ``min_days`` consecutive calendar days at 1.15 times the baseline or
+    more. The score sees only the latest day, and this adds how long the overload has lasted.
+    """
     return find_overload_spells(load_features(spark, data_dir), min_days)

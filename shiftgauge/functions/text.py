@@ -30,10 +30,15 @@ def names_hash(names: str) -> str:
     return rf"sha2(concat_ws('\n', sort_array({names})), 256)"
 
 
-def content_hash(values: Iterable[str]) -> str:
-    """128 bits that stand in for some values, so that long texts need not be shuffled.
+def hash_halves(values: Iterable[str]) -> dict[str, str]:
+    """Twice 64 bits that stand in for some values, so that long texts need not be shuffled.
 
     Null flags go in because the hash itself skips nulls.
     """
     parts = [part for value in values for part in (value, f"{value} IS NULL")]
-    return struct_of({half: call("xxhash64", [constant(half), *parts]) for half in ("high", "low")})
+    return {half: call("xxhash64", [constant(half), *parts]) for half in ("high", "low")}
+
+
+def content_hash(values: Iterable[str]) -> str:
+    """The ``hash_halves`` as one value."""
+    return struct_of(hash_halves(values))

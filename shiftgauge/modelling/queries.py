@@ -21,13 +21,21 @@ from shiftgauge.sources.scratch import scratch_path
 
 
 def training_set(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The eleven allowed features and the target per agent-day; ``strict`` fails on grid gaps."""
+    """The eleven allowed features and the target per agent-day; ``strict`` fails on grid gaps.
+
+    Identities, time off, scores and pressure values are kept out of the features, so that a model
+    can neither recognise people nor read the answer.
+    """
     roster, days = open_agent_days(spark, data_dir)
     return assemble_training_set(rolling_features(days), roster, strict=strict).rows
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fingerprint of the experiment table, which ties a stored run to its exact data."""
+    """A fingerprint of the experiment table, which ties a stored run to its exact data.
+
+    It depends on keys, features and target, but not on row order or partitioning. Two runs with the
+    same fingerprint are therefore comparable.
+    """
     return describe_dataset(training_set(spark, data_dir))
 
 
@@ -38,7 +46,11 @@ def agent_holdout_split(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Hold out a random share of whole agents, reproducibly, and write the split and a summary."""
+    """Hold out a random share of whole agents, reproducibly, and write the split and a summary.
+
+    The days of one agent resemble each other, so splitting by row would flatter a model. Draws are
+    repeated until both sides have both classes.
+    """
     split = split_agents(training_set(spark, data_dir), test_share, seed)
     with Journal(spark, output_dir or scratch_path(spark, "split")).publish() as entry:
         entry.write_document("split_summary.json", split.summary)
@@ -48,7 +60,11 @@ def agent_holdout_split(
 def split_summary(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """The agents, rows and classes on each side of the split, and the agents on both."""
+    """The agents, rows and classes on each side of the split, and the agents on both.
+
+    Look here before trusting any metric: a few positive test rows make it unstable, and any overlap
+    makes it worthless.
+    """
     return describe_sides(split_agents(training_set(spark, data_dir), test_share, seed).agents)
 
 
@@ -62,22 +78,38 @@ def _holdout_predictions(
 
 
 def prior_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The no-skill baseline: the training agents' positive rate, predicted for every row."""
+    """The no-skill baseline: the training agents' positive rate, predicted for every row.
+
+    It is the floor that a real model has to beat. Rows on the test side are the held-out
+    predictions.
+    """
     return _holdout_predictions(spark, data_dir, PriorModel.fit)
 
 
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A standardised, class-balanced logistic regression of the training agents, on every row."""
+    """A standardised, class-balanced logistic regression of the training agents, on every row.
+
+    Scaling and class weights come from the training rows alone, so the rows on the test side are an
+    honest trial.
+    """
     return _holdout_predictions(spark, data_dir, LogisticModel.fit)
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A class-balanced random forest of the training agents, on every row."""
+    """A class-balanced random forest of the training agents, on every row.
+
+    It shows whether thresholds and interactions add anything to the linear baseline. Rows on the
+    test side are the held-out predictions.
+    """
     return _holdout_predictions(spark, data_dir, ForestModel.fit)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaling and coefficients of the linear baseline, fitted on all agent-days."""
+    """The scaling and coefficients of the linear baseline, fitted on all agent-days.
+
+    Coefficients are per standard deviation, so their sizes can be compared and their signs checked
+    against common sense.
+    """
     model = LogisticModel.fit(training_set(spark, data_dir))
     terms = zip(model.features, model.means, model.deviations, model.coefficients)
     schema = "term string, feature_mean double, feature_sd double, coefficient double"
@@ -87,7 +119,11 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model_scoring(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Save the linear baseline, load it, and set it beside each agent's latest review score."""
+    """Save the linear baseline, load it, and set it beside each agent's latest review score.
+
+    Agents on whom the two methods disagree deserve a second look. The model never changes the
+    score.
+    """
     roster, days = open_agent_days(spark, data_dir)
     features = stored_features(days)
     model_dir = model_dir or scratch_path(spark, "model")
@@ -104,10 +140,18 @@ def saved_model_scoring(
 
 
 def temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A prospective test: the linear baseline of the earlier days, applied to the last week."""
+    """A prospective test: the linear baseline of the earlier days, applied to the last week.
+
+    In use a model only ever meets later days, which a random split does not test. Predictions are
+    null if the earlier days lack a class.
+    """
     return predict_final_days(training_set(spark, data_dir))
 
 
 def team_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the linear baseline carries over to teams that it has never seen."""
+    """Whether the linear baseline carries over to teams that it has never seen.
+
+    Teams are dealt into three folds, and each is predicted by a model of the other two. A high
+    Brier score marks a team whose work differs from the rest.
+    """
     return predict_unseen_teams(training_set(spark, data_dir))

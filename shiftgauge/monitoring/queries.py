@@ -18,29 +18,49 @@ def _runs_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def score_file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every kind of fault in each run's score file, before it is analysed or stored."""
+    """Every kind of fault in each run's score file, before it is analysed or stored.
+
+    A file is valid if it has rows, one per agent, each dated, with scores within 0 to 100 and a
+    known level. Only a valid file can be stored.
+    """
     return score_files.file_violations(*_runs_and_scores(spark, data_dir))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's scores profiled without identities: mean, spread, quartiles and level shares."""
+    """Each run's scores profiled without identities: mean, spread, quartiles and level shares.
+
+    Faulty rows are left out. This profile is what serves as a baseline, and what later runs are
+    compared by.
+    """
     return score_files.distribution(read_table(spark, data_dir, "past_scores"))
 
 
 def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How agents move between review levels from one run to their next."""
+    """How agents move between review levels from one run to their next.
+
+    A stable distribution can hide people moving in and out of review. An agent who skipped a run is
+    compared with the last one that has them.
+    """
     return score_files.transitions(read_table(spark, data_dir, "past_scores"))
 
 
 def run_health_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the five health checks each run passes, whether or not it can be stored."""
+    """Which of the five health checks each run passes, whether or not it can be stored.
+
+    They cover the quality status, one row per agent, the range of the scores, overlap in the split
+    and the required columns.
+    """
     return health.check_results(*_runs_and_scores(spark, data_dir))
 
 
 def drift_report(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Each run's schemas and score distribution against the baseline it found, with alerts."""
+    """Each run's schemas and score distribution against the baseline it found, with alerts.
+
+    An alert fires when column names change, or when the mean score or a level's share moves by more
+    than its threshold. It asks for a look at the data, and says nothing about anyone's health.
+    """
     runs, scores = _runs_and_scores(spark, data_dir)
     profiled = runs.join(score_files.distribution(scores), "run_id")
     return drift.against_baselines(profiled, thresholds).select("run_id", *drift.DRIFT_COLUMNS)
@@ -49,13 +69,20 @@ def drift_report(
 def level_share_drift(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Which review level's share moved, and from where, in each run that found a baseline."""
+    """Which review level's share moved, and from where, in each run that found a baseline.
+
+    It tells what lies behind a share alert: more agents at High is another matter than more at Low.
+    """
     runs, scores = _runs_and_scores(spark, data_dir)
     return drift.share_movements(runs.join(score_files.distribution(scores), "run_id"), thresholds)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each model feature's weekly distribution has moved from the first week."""
+    """How far each model feature's weekly distribution has moved from the first week.
+
+    The Kolmogorov-Smirnov distance runs from 0 for equal distributions to 1 for separate ones. It
+    needs no labels, so it warns before a model's errors can be measured.
+    """
     return drift.weekly_drift(training_set(spark, data_dir), MODEL_FEATURES)
 
 
@@ -65,7 +92,11 @@ def operations_job(
     store_dir: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Offer every listed run to the store, and return its outcome, stored rows and health."""
+    """Offer every listed run to the store, and return its outcome, stored rows and health.
+
+    A run is refused for bad scores, a bad baseline, a bad manifest or a version that is taken. One
+    that is stored but fails a check or raises an alert is marked for review.
+    """
     store = RunStore(spark, store_dir or scratch_path(spark, "run-store"))
     offers = store.offer(*_runs_and_scores(spark, data_dir), thresholds)
     return offers.select("run_id", "outcome", "stored_rows", "health")
@@ -78,10 +109,18 @@ def _filled_store(spark: SparkSession, data_dir: str, store_dir: str | None) ->
 
 
 def snapshot_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The score history as a reader sees it after every listed run has been offered."""
+    """The score history as a reader sees it after every listed run has been offered.
+
+    It keeps what was concluded when, without names, teams or text. A stored version never changes,
+    and is visible whole or not at all.
+    """
     return _filled_store(spark, data_dir, store_dir).scores()
 
 
 def stored_run_audit(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """What the store records about each version, beside the scores and models it really holds."""
+    """What the store records about each version, beside the scores and models it really holds.
+
+    ``is_whole`` is false for a version that has lost or gained rows since it was stored, as after a
+    partial restore from a backup.
+    """
     return _filled_store(spark, data_dir, store_dir).audit()

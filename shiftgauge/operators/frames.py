@@ -35,6 +35,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack one report per table, each labelled with its ``table_name``."""
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in reports.items()
+    )
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:

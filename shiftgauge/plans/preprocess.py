@@ -6,11 +6,11 @@ from pyspark.sql import SparkSession
 
 from shiftgauge.errors import check_amount, raise_if_any
 from shiftgauge.operators.frames import pinned
-from shiftgauge.quality.cleaning import CleanFeeds
 from shiftgauge.quality.outliers import IQR_MULTIPLIER
 from shiftgauge.quality.rejects import write_quarantine
 from shiftgauge.quality.report import (
     QUALITY_REPORT,
+    clean_with_census,
     gather_evidence,
     quality_document,
     quality_totals,
@@ -36,14 +36,14 @@ def run_preprocess(
     Rejected rows are always counted by reason; ``quarantine`` also writes the rows themselves.
     """
     check_amount("iqr_multiplier", iqr_multiplier, positive=True)
-    clean = CleanFeeds(load_feeds(spark, input_dir))
+    clean, census = clean_with_census(load_feeds(spark, input_dir))
     empty = [name for name, count in clean.row_counts.items() if not count]
     raise_if_any(f"cleaning leaves no rows in {name}" for name in empty)
 
     with Journal(spark, output_dir).publish() as entry:
         evidence, _ = concurrently(
             spark,
-            lambda: gather_evidence(clean, iqr_multiplier),
+            lambda: gather_evidence(clean, census, iqr_multiplier),
             lambda: entry.write_tables({name: clean.table(name) for name in FEEDS}),
         )
         if quarantine:

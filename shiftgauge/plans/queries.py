@@ -38,13 +38,23 @@ FIRST_RELEASE = "release-1"
 
 
 def preprocess_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean and publish the five feeds; return the quality totals per feed and overall."""
+    """Clean and publish the five feeds; return the quality totals per feed and overall.
+
+    Run this once per delivery, so that later jobs start from typed, unique and matching rows. A
+    correction is a removed row, an invalid cell or a filled gap. Any correction, outlier or
+    relationship warning turns the status from passed into passed_with_warnings.
+    """
     entry = run_preprocess(spark, data_dir, output_dir or scratch_path(spark, "processed"))
     return entry.table(QUALITY_TOTALS)
 
 
 def scoring_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish features and scores; return each agent's contributions, score and level."""
+    """Publish features and scores; return each agent's contributions, score and level.
+
+    This is the main product: one number from 0 to 100 that tells where working conditions deserve a
+    look, taken from each agent's latest labelled day. The four contributions add up to it exactly,
+    so it can always be explained. Agents without usable context are listed instead of scored.
+    """
     entry = run_scoring(spark, data_dir, output_dir or scratch_path(spark, "scored"))
     return entry.table(SCORE_TABLE).select(
         *AGENT_DAY, *IDENTITY_COLUMNS, *CONTRIBUTIONS, "risk_score", "risk_level"
@@ -52,14 +62,24 @@ def scoring_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def analytics_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score, then publish the aggregate tables; return the team summary."""
+    """Score, then publish the aggregate tables; return the team summary.
+
+    It lets managers compare the conditions of teams without seeing any individual: per team its
+    size, typical and highest score, agents per level, mean components and share under review. Level
+    counts, daily trends and correlations are written beside it.
+    """
     root = output_dir or scratch_path(spark, "analytics")
     run_scoring(spark, data_dir, f"{root}/scored")
     return run_analytics(spark, f"{root}/scored", f"{root}/analytics").table("team_summary")
 
 
 def training_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run and publish the experiment; return the split and the main metrics of each model."""
+    """Run and publish the experiment; return the split and the main metrics of each model.
+
+    It shows how much of the research label the observable features can recover. A prior, a logistic
+    regression and a random forest are fitted on three quarters of the agents and judged on the
+    rest. The best has the highest balanced accuracy, because positive days are rare.
+    """
     entry = run_training(spark, data_dir, output_dir or scratch_path(spark, "models"))
     manifest = entry.document(TRAINING_MANIFEST)
     sides = ("train_agents", "test_agents", "overlapping_agents")
@@ -83,7 +103,11 @@ def dashboard_job(
     output_dir: str | None = None,
     presets: Mapping[str, Selection] = DEFAULT_PRESETS,
 ) -> DataFrame:
-    """Preprocess and score, open the outputs, and return the overview figures of each preset."""
+    """Preprocess and score, open the outputs, and return the overview figures of each preset.
+
+    A preset is a named set of filters. Each gets a row even if nobody matches: agents, teams,
+    agents under review, mean score, and their days of history within the preset's dates.
+    """
     root = output_dir or scratch_path(spark, "dashboard")
     processed, scored = f"{root}/processed", f"{root}/scored"
     run_preprocess(spark, data_dir, processed)
@@ -92,7 +116,12 @@ def dashboard_job(
 
 
 def release_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every stage and return the amounts of the written receipt, one row per item."""
+    """Run every stage and return the amounts of the written receipt, one row per item.
+
+    It proves that the stages fit together on this data: each reads what the one before it wrote,
+    the scores are stored as a first version, and every output is loaded again before the receipt is
+    written. ``output_dir`` must be empty.
+    """
     root = output_dir or scratch_path(spark, "release")
     run_release(spark, data_dir, root, FIRST_RELEASE)
     receipt = spark.read.json(f"{root}/{RECEIPT}", "amounts map<string, long>", multiLine=True)
@@ -102,7 +131,12 @@ def release_job(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def evidence_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run every stage and return the JSON reports and manifests that they published."""
+    """Run every stage and return the JSON reports and manifests that they published.
+
+    These are the quality report, scoring manifest, evaluation, training manifest and health report,
+    one row each with its stage, its sections and its text. They let auditors and other tools follow
+    a run without Spark.
+    """
     root = output_dir or scratch_path(spark, "release")
     run_release(spark, data_dir, root, FIRST_RELEASE)
     return release_documents(spark, root)
@@ -114,7 +148,12 @@ def drift_triggered_retraining(
     registry_dir: str | None = None,
     policy: ReviewPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Review the model for every week not yet in the registry; return one decision per week."""
+    """Review the model for every week not yet in the registry; return one decision per week.
+
+    Feature drift, a drop in accuracy or an alert on the latest scoring run leads to a challenger.
+    It is registered as a new version, promoted only if it beats the model in service on held-out
+    agents, and rolled back if it falls behind that model in its first week.
+    """
     registry = ModelRegistry(spark, registry_dir or scratch_path(spark, "registry"))
     logs = read_tables(spark, data_dir, ["score_runs", "past_scores", "past_predictions"])
     review, monitoring = concurrently(

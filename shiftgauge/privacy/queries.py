@@ -17,7 +17,11 @@ DEMO_SECRET = "demo-secret"
 def small_group_summary(
     spark: SparkSession, data_dir: str, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
-    """Score summaries by team and role, without any group small enough to identify a person."""
+    """Score summaries by team and role, without any group small enough to identify a person.
+
+    Groups below ``min_group_size`` are pooled into one row, and that row is withheld if it is still
+    too small.
+    """
     return protected_summary(load_scores(spark, data_dir), min_group_size)
 
 
@@ -29,7 +33,11 @@ def pseudonymised_scores(
     export_dir: str | None = None,
     mapping_dir: str | None = None,
 ) -> DataFrame:
-    """Export the score history under scoped pseudonyms, with the identity mapping kept apart."""
+    """Export the score history under scoped pseudonyms, with the identity mapping kept apart.
+
+    Analysts can follow a person across runs without learning who it is, and exports of different
+    scopes cannot be linked. Pass a real ``secret``: the default one is public.
+    """
     return export_pseudonymised(
         read_table(spark, data_dir, "past_scores"),
         secret,
@@ -42,14 +50,22 @@ def pseudonymised_scores(
 def agent_access_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the records of the agents who asked to see them; return what each of them gets."""
+    """Export the records of the agents who asked to see them; return what each of them gets.
+
+    It lets people check the facts behind their score. The rows are copied as delivered, faults
+    included, from all eight tables with personal records.
+    """
     tables = read_tables(spark, data_dir, [*PERSONAL_TABLES, "privacy_requests"])
     output_dir = output_dir or scratch_path(spark, "access")
     return export_records(tables, tables["privacy_requests"], output_dir)
 
 
 def agent_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry out erasure requests across eight tables, honouring legal holds; return the audit."""
+    """Carry out erasure requests across eight tables, honouring legal holds; return the audit.
+
+    The tables are copied without the erased agents and their transcripts, and the copies are
+    checked before they become visible. Rows that a hold keeps from erasure are counted as blocked.
+    """
     tables = read_tables(spark, data_dir, [*PERSONAL_TABLES, "privacy_requests"])
     output_dir = output_dir or scratch_path(spark, "erasure")
     return erase_agents(tables, tables["privacy_requests"], output_dir)
@@ -58,7 +74,11 @@ def agent_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def transcript_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention_days: float = 14
 ) -> DataFrame:
-    """Remove transcript text after the retention period, except under legal hold."""
+    """Remove transcript text after the retention period, except under legal hold.
+
+    Scores need only the tone measures, so the words need not be kept. Every row stays in the
+    written copy, and the result counts the texts removed, held and left per day of arrival.
+    """
     tables = read_tables(spark, data_dir, ["transcripts", "calls", "privacy_requests"])
     output_dir = output_dir or scratch_path(spark, "retention")
     return expire_texts(*tables.values(), output_dir, retention_days)

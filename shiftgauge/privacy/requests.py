@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from shiftgauge.errors import DataError, check_amount
 from shiftgauge.functions.dates import utc_date
 from shiftgauge.functions.sql import constant, identifier
-from shiftgauge.operators.frames import aggregate, derive, literal_table
+from shiftgauge.operators.frames import aggregate, by_table, derive, literal_table
 from shiftgauge.operators.lookup import Lookup
-from shiftgauge.quality.profiling import by_table
 from shiftgauge.schema import RECEIVED_AT, ROW_NO
 from shiftgauge.session import map_concurrently
 from shiftgauge.sources.journal import Entry, Journal

@@ -1,57 +1,19 @@
-"""Counting the faults of the raw feeds, before anything is dropped or filled."""
+"""Quick looks at what a delivery holds, before anything is dropped or filled."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
-from shiftgauge.functions.cells import is_valid
 from shiftgauge.functions.sql import constant
-from shiftgauge.operators.frames import aggregate, spread, union_all
-from shiftgauge.quality.reading import missing_flag, parse_cells, read_values
-from shiftgauge.schema import CALLS, FEEDS, ColumnRule, Feed, Kind
+from shiftgauge.operators.frames import aggregate, by_table, spread
+from shiftgauge.quality.reading import read_values
+from shiftgauge.schema import CALLS, FEEDS, Feed
 from shiftgauge.sources.tables import Feeds
 
 # Theta sketches keep 2**15 hashes: exact up to that many values, about 0.6 % error beyond.
 _SKETCH_BITS = 15
 
 
-def cell_classes(rule: ColumnRule) -> dict[str, str]:
-    """Conditions on the output of ``parse_cells`` that put each cell in exactly one class."""
-    missing, valid = missing_flag(rule.name), is_valid(rule.name, rule)
-    without_value = f"({rule.name} IS NULL AND NOT {missing})"
-    is_text = rule.kind is Kind.TEXT
-    return {
-        "missing_cells": missing,
-        "blank_cells": without_value if is_text else "false",
-        "unreadable_cells": "false" if is_text else without_value,
-        "out_of_range_cells": f"({rule.name} IS NOT NULL AND NOT {valid})",
-        "valid_cells": valid,
-    }
-
-
-def by_table(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack one report per feed, each labelled with its ``table_name``."""
-    return union_all(
-        rows.selectExpr(f"{constant(name)} AS table_name", "*") for name, rows in reports.items()
-    )
-
-
-def _feed_cell_faults(raw: DataFrame, feed: Feed) -> DataFrame:
-    variants = [
-        {"column_name": constant(rule.name)}
-        | {name: f"count_if({condition})" for name, condition in cell_classes(rule).items()}
-        for rule in feed.rules
-    ]
-    return spread(parse_cells(raw, feed), [], variants)
-
-
-def cell_faults(raw: Feeds) -> DataFrame:
-    """Per feed and declared column, the number of cells in each class; one pass per feed."""
-    return by_table({name: _feed_cell_faults(rows, FEEDS[name]) for name, rows in raw.items()})
-
-
 def load_profile(loaded: Feeds) -> DataFrame:
     """What a CSV load brought in, per declared column: rows, null cells and characters."""
 

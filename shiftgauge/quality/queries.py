@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.quality import audits, outliers, profiling, relationships, validation
+from shiftgauge.quality.census import cell_faults
 from shiftgauge.quality.cleaning import CALL_FEEDS, clean_folder
 from shiftgauge.quality.corrections import CallTable
 from shiftgauge.quality.rejects import write_quarantine
-from shiftgauge.quality.report import feed_overview, gather_evidence, imputation_evidence
+from shiftgauge.quality.report import (
+    clean_with_census,
+    feed_overview,
+    gather_evidence,
+    imputation_evidence,
+)
 from shiftgauge.schema import CALLS, DAILY_LABELS, FEEDS, RECEIVED_AT, TIMEOFF, TRANSCRIPTS
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import scratch_path
@@ -16,120 +22,211 @@ from shiftgauge.sources.tables import load_feeds, read_table
 
 
 def clean_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster with typed values, one row per agent and its gaps filled."""
+    """The roster with typed values, one row per agent and its gaps filled.
+
+    The earliest row of each valid id wins. Everything else is checked against these ids, and the
+    baselines here are what an agent's workload is measured by. Extra columns such as ``site`` are
+    kept but never filled.
+    """
     return clean_folder(spark, data_dir, ["agents"]).table("agents")
 
 
 def clean_timeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One cleaned time-off record per known agent."""
+    """One cleaned time-off record per known agent.
+
+    The earliest row wins per record id and then per agent. Amounts and the last day off are filled
+    with medians. These values feed the recovery component of the score.
+    """
     return clean_folder(spark, data_dir, ["agents", "timeoff"], TIMEOFF.columns).table("timeoff")
 
 
 def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned calls, each with a known agent and a matching transcript."""
+    """The cleaned calls, each with a known agent and a matching transcript.
+
+    The earliest row wins per call id and then per transcript id, so a redelivery never counts as
+    more work. Invalid measures are replaced by medians, while merely extreme ones stay.
+    """
     return clean_folder(spark, data_dir, CALL_FEEDS, CALLS.columns).table("calls")
 
 
 def clean_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned transcripts, each belonging to exactly one cleaned call."""
+    """The cleaned transcripts, each belonging to exactly one cleaned call.
+
+    Text is trimmed but never shortened. Gaps in text and label take the commonest value and gaps in
+    numbers the median, so that every call has a tone.
+    """
     return clean_folder(spark, data_dir, CALL_FEEDS, TRANSCRIPTS.columns).table("transcripts")
 
 
 def clean_daily_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One label row per known agent and day. The target itself is never filled in."""
+    """One label row per known agent and day. The target itself is never filled in.
+
+    A row without a clear 0 or 1 is dropped, since a guessed label would corrupt training. The rows
+    that remain also decide which agent-days get features.
+    """
     clean = clean_folder(spark, data_dir, ["agents", "daily_labels"], DAILY_LABELS.columns)
     return clean.table("daily_labels")
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine the raw rows that cleaning removes, and list each with its reason."""
+    """Quarantine the raw rows that cleaning removes, and list each with its reason.
+
+    Every raw row ends up either in a cleaned table or here, so nothing disappears unexplained. The
+    quarantine keeps the raw cells, for the sender to correct them.
+    """
     clean = clean_folder(spark, data_dir, columns=())
     with Journal(spark, output_dir or scratch_path(spark, "quarantine")).publish() as entry:
         return write_quarantine(entry, clean)
 
 
 def cell_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, blank, unreadable, out-of-range and valid cells in every declared column."""
-    return profiling.cell_faults(load_feeds(spark, data_dir))
+    """Missing, blank, unreadable, out-of-range and valid cells in every declared column.
+
+    It counts all raw rows, and each cell in exactly one class, which points to the columns that a
+    source system gets wrong and how.
+    """
+    return cell_faults(load_feeds(spark, data_dir))
 
 
 def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that cleaning filled, with the number of cells, the strategy and the value."""
+    """The columns that cleaning filled, with the number of cells, the strategy and the value.
+
+    Filled cells are estimates, so check here how much of a column rests on them before trusting a
+    score. The counts include rows that are dropped later for lacking an agent or a partner.
+    """
     return imputation_evidence(clean_folder(spark, data_dir, keep_orphans=True))
 
 
 def relationship_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What relationship repair removed, and which expected relationships remain incomplete."""
+    """What relationship repair removed, and which expected relationships remain incomplete.
+
+    Five rows count the records dropped for an unknown agent or a missing partner. Two more count
+    what cleaning cannot mend: unlabelled agent-days and agents without time off. High numbers
+    suggest exports taken at different times.
+    """
     return relationships.relationship_checks(clean_folder(spark, data_dir, columns=()))
 
 
 def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartile fences and outlier counts for twelve numeric columns of the cleaned tables."""
+    """Exact quartile fences and outlier counts for twelve numeric columns of the cleaned tables.
+
+    A fence lies 1.5 interquartile ranges beyond a quartile. Outliers are counted and never removed,
+    because a very long call is often the very thing worth seeing.
+    """
     screened = [name for feed in FEEDS.values() for name in feed.screened]
     clean = clean_folder(spark, data_dir, columns=screened)
     return outliers.outlier_report({name: clean.table(name) for name in FEEDS})
 
 
 def quality_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per feed: rows removed by reason, and cells missing before and after cleaning."""
-    return feed_overview(gather_evidence(clean_folder(spark, data_dir)))
+    """One line per feed: rows removed by reason, and cells missing before and after cleaning.
+
+    This is the quality report flattened for reading, to see at a glance which feed needed which
+    kind of correction.
+    """
+    return feed_overview(gather_evidence(*clean_with_census(load_feeds(spark, data_dir))))
 
 
 def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outliers of the raw feeds under estimated quartiles, before any cleaning."""
+    """Outliers of the raw feeds under estimated quartiles, before any cleaning.
+
+    It needs no shuffle of rows, so it suits a first look at a large delivery. Only the quartiles
+    are estimates; the values beyond the resulting fences are counted exactly.
+    """
     return outliers.raw_outlier_screen(load_feeds(spark, data_dir))
 
 
 def outlier_calls_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which agents carry the unusually long or short calls that the quality report counts."""
+    """Which agents carry the unusually long or short calls that the quality report counts.
+
+    The fences are those of all calls together. Outliers that gather on one login point to a special
+    queue or a faulty clock rather than to chance.
+    """
     clean = clean_folder(spark, data_dir, CALL_FEEDS, CALLS.screened)
     return outliers.outliers_per_agent(clean.table("calls"))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct agents and calls per day and overall, to check coverage and repeats."""
+    """Estimated distinct agents and calls per day and overall, to check coverage and repeats.
+
+    Far fewer calls than rows means redelivery, and a dip in agents means a missing site. Estimates
+    are exact up to about 32,000 values and within a few percent beyond.
+    """
     return profiling.distinct_estimates(load_feeds(spark, data_dir, ["calls"])["calls"])
 
 
 def source_validation_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Every kind of data-contract violation in the five raw feeds; ``strict`` fails on any."""
+    """Every kind of data-contract violation in the five raw feeds; ``strict`` fails on any.
+
+    It covers empty tables, bad cells, repeated keys, unknown agents, missing time off, unmatched
+    pairs and holes in the label grid. All are listed at once, zeros too, so that a sender can fix
+    everything in one go.
+    """
     return validation.contract_violations(load_feeds(spark, data_dir), strict=strict)
 
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key values that break a uniqueness rule, as redeliveries or as conflicting rows."""
+    """The key values that break a uniqueness rule, as redeliveries or as conflicting rows.
+
+    One version means the same row came again, which is harmless. Several mean that the source
+    contradicts itself, and that cleaning will have to pick one.
+    """
     return validation.repeated_key_values(load_feeds(spark, data_dir))
 
 
 def unmatched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id pairs that only the calls or only the transcripts have, and how they fail to match."""
+    """The id pairs that only the calls or only the transcripts have, and how they fail to match.
+
+    If the other side knows one of the two ids, the pair is probably mistyped. If it knows neither,
+    the partner is lost or still on its way.
+    """
     return validation.unmatched_id_pairs(load_feeds(spark, data_dir, ["calls", "transcripts"]))
 
 
 def target_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, whether the training target is unique, complete, binary and of both classes."""
+    """Day by day, whether the training target is unique, complete, binary and of both classes.
+
+    A day is ready for training when each known agent has exactly one row, with a 0 or a 1, and both
+    values occur. Cleaning would hide these faults by dropping rows, so they are counted before it.
+    """
     return validation.target_readiness(load_feeds(spark, data_dir, ["agents", "daily_labels"]))
 
 
 def missing_agent_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in the agent-by-date grid, and the calls that features lose through them."""
+    """The holes in the agent-by-date grid, and the calls that features lose through them.
+
+    A hole is a day that is labelled for others but not for this agent. Features exist only for
+    labelled days, so the calls in a hole never reach a score.
+    """
     clean = clean_folder(spark, data_dir, [*CALL_FEEDS, "daily_labels"], columns=())
     return relationships.calls_lost_to_holes(*map(clean.table, ("agents", "daily_labels", "calls")))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long it takes until each day's calls and transcripts are complete enough to score."""
+    """How long it takes until each day's calls and transcripts are complete enough to score.
+
+    A call is complete once both its rows have arrived. The lag that 99 percent of a day's calls
+    keep to tells how long to wait before scoring that day.
+    """
     clean = clean_folder(spark, data_dir, CALL_FEEDS, [RECEIVED_AT])
     return relationships.arrival_lags(clean.paired_calls)
 
 
 def tone_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tone that each sentiment score implies, cross-tabulated with the delivered label."""
+    """The tone that each sentiment score implies, cross-tabulated with the delivered label.
+
+    All nine combinations get a row. Weight away from the diagonal shows that the source labels by
+    other limits than its own scores suggest, which skews the share of negative calls.
+    """
     return audits.tone_against_label(load_feeds(spark, data_dir, ["transcripts"])["transcripts"])
 
 
 def pressure_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label rows whose stored band or target contradicts their pressure score."""
+    """The label rows whose stored band or target contradicts their pressure score.
+
+    The band should be Elevated from 0.40 and High from 0.65, with a target of 1 for High alone.
+    Rows that break this are noise in the training target.
+    """
     raw = load_feeds(spark, data_dir, ["daily_labels"])
     return audits.pressure_contradictions(raw["daily_labels"])
 
@@ -137,7 +234,12 @@ def pressure_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_call_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the cleaned calls, merge the late corrections into them and return the result."""
+    """Store the cleaned calls, merge the late corrections into them and return the result.
+
+    Per call, the latest valid correction wins: it replaces, adds or deletes the call, and
+    ``origin`` tells which. Invalid corrections are quarantined. Merging the same ones again changes
+    nothing.
+    """
     clean = clean_folder(spark, data_dir, CALL_FEEDS, CALLS.columns)
     table = CallTable(spark, output_dir or scratch_path(spark, "call-table"))
     table.load(clean.table("calls"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, StringType
 
 from shiftgauge.functions.cells import PARSERS, is_missing, is_valid
-from shiftgauge.functions.sql import has_values, identifier
+from shiftgauge.functions.sql import all_of, has_values, identifier
 from shiftgauge.operators.frames import keep_computed
 from shiftgauge.schema import ColumnRule, Feed, Kind
 
@@ -46,24 +46,30 @@ def parse_cells(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.selectExpr(*columns)
 
 
-def read_values(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Every row with its read values: null where a cell is missing, unreadable or out of range.
+def valid_values(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """Finish what ``parse_cells`` began: null the values that are out of range, drop the flags.
 
     Undeclared text columns only have their missing markers turned into nulls.
     """
+    rows = parsed.drop(*map(missing_flag, feed.columns))
 
     def undeclared(name: str) -> str:
         cell = identifier(name)
-        is_text = isinstance(raw.schema[name].dataType, StringType)
+        is_text = isinstance(rows.schema[name].dataType, StringType)
         return f"if({is_missing(cell)}, NULL, {cell}) AS {cell}" if is_text else cell
 
     declared = [
         f"if({is_valid(rule.name, rule)}, {rule.name}, NULL) AS {rule.name}"
         if rule.is_restricted
         else rule.name
-        for rule in _rules(raw, feed)
+        for rule in _rules(rows, feed)
     ]
-    return parse_cells(raw, feed).selectExpr(*declared, *map(undeclared, _undeclared(raw, feed)))
+    return rows.selectExpr(*declared, *map(undeclared, _undeclared(rows, feed)))
+
+
+def read_values(raw: DataFrame, feed: Feed) -> DataFrame:
+    """Every row with its read values: null where a cell is missing, unreadable or out of range."""
+    return valid_values(parse_cells(raw, feed), feed)
 
 
 def complete_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -71,7 +77,8 @@ def complete_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
     Ids that are delivered as integers are checked in the scan, and the rest once they are parsed.
     """
-    typed = [rule.name for rule in _rules(raw, feed) if _is_typed(raw, rule)]
-    rows = read_values(raw, feed).where(has_values(name for name in feed.required if name in typed))
-    parsed = [name for name in feed.required if name not in typed]
+    required = [rule for rule in feed.rules if rule.name in feed.required]
+    valid_ids = all_of(is_valid(rule.name, rule) for rule in required if _is_typed(raw, rule))
+    parsed = [rule.name for rule in required if not _is_typed(raw, rule)]
+    rows = read_values(raw.where(valid_ids), feed)
     return keep_computed(rows, has_values(parsed)) if parsed else rows

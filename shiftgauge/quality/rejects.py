@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.functions.sql import constant, has_values, identifier, text_array, text_at
-from shiftgauge.functions.text import content_hash
-from shiftgauge.operators.frames import aggregate, union_all
+from shiftgauge.functions.sql import case_when, constant, text_at
+from shiftgauge.operators.frames import aggregate, by_table, derive, union_all
+from shiftgauge.quality.census import VERSION, Census, row_traits
 from shiftgauge.quality.cleaning import FATE, ORPHAN_AGENT, UNMATCHED_PAIR, CleanFeeds
-from shiftgauge.quality.profiling import by_table
-from shiftgauge.quality.reading import read_values
 from shiftgauge.schema import FEEDS, ROW_NO, Feed
 from shiftgauge.sources.journal import Entry
 
@@ -27,30 +25,8 @@ DUPLICATE_KEY = "duplicate_key"
 REASONS = (MISSING_REQUIRED, EXACT_DUPLICATE, DUPLICATE_KEY, ORPHAN_AGENT, UNMATCHED_PAIR)
 
 
-def _versions(raw: DataFrame, feed: Feed) -> DataFrame:
-    """One row per set of exact copies: whether it is complete, its size and its first row."""
-    compared = map(identifier, feed.columns + feed.extra_columns(raw.columns))
-    hashed = read_values(raw, feed).selectExpr(
-        ROW_NO, f"{has_values(feed.required)} AS is_complete", f"{content_hash(compared)} AS hash"
-    )
-    return aggregate(
-        hashed.select(ROW_NO, "is_complete", "hash.*"),
-        ["is_complete", "high", "low"],
-        copies="count(*)",
-        row_no=f"min({ROW_NO})",
-    )
-
-
-def removal_counts(clean: CleanFeeds) -> DataFrame:
+def removal_counts(clean: CleanFeeds, census: Census) -> DataFrame:
     """Per ``table_name``, its ``input_rows`` and a column for each of the ``REASONS``."""
-    versions = by_table({name: _versions(rows, FEEDS[name]) for name, rows in clean.raw.items()})
-    before = aggregate(
-        versions,
-        ["table_name"],
-        input_rows="sum(copies)",
-        complete="sum(if(is_complete, copies, 0))",
-        different="count_if(is_complete)",
-    )
     fates = (ORPHAN_AGENT, UNMATCHED_PAIR)
     after = aggregate(
         clean.tallies,
@@ -58,7 +34,7 @@ def removal_counts(clean: CleanFeeds) -> DataFrame:
         survivors="sum(survivors)",
         **{fate: f"sum(if(fate = {constant(fate)}, survivors, 0))" for fate in fates},
     )
-    steps = before.join(after, "table_name", "left").fillna(0)
+    steps = census.row_counts.join(after, "table_name", "left").fillna(0)
     return steps.selectExpr(
         "table_name",
         "input_rows",
@@ -70,15 +46,16 @@ def removal_counts(clean: CleanFeeds) -> DataFrame:
 
 
 def _feed_rejections(clean: CleanFeeds, feed: Feed) -> DataFrame:
-    """Each step names the first reason that a row can still meet. The furthest one applies."""
-    raw = clean.raw[feed.name]
-    fate = f"nvl(int(array_position({text_array(REASONS)}, {FATE})) - 1, {len(REASONS)})"
+    """A row's ``step`` is the number of ``REASONS`` that it is known to get past."""
+    traits = row_traits(clean.raw[feed.name], feed)
+    first_copies = aggregate(traits, VERSION, row_no=f"min(if(is_complete, {ROW_NO}, NULL))")
+    by_fate = {f"{FATE} = {constant(reason)}": str(step) for step, reason in enumerate(REASONS)}
     steps = [
-        (read_values(raw.select(ROW_NO, *feed.required), feed), f"int{has_values(feed.required)}"),
-        (_versions(raw, feed).where("is_complete"), REASONS.index(DUPLICATE_KEY)),
-        (clean.survivors[feed.name], fate),
+        derive(traits, step="if(is_complete, 1, 0)"),
+        derive(first_copies.dropna(subset=ROW_NO), step="2"),
+        derive(clean.survivors[feed.name], step=case_when(by_fate, str(len(REASONS)))),
     ]
-    reached = union_all(rows.selectExpr(ROW_NO, f"{step} AS step") for rows, step in steps)
+    reached = union_all(rows.select(ROW_NO, "step") for rows in steps)
     removed = aggregate(reached, [ROW_NO], step="max(step)").where(f"step < {len(REASONS)}")
     return removed.selectExpr(ROW_NO, f"{text_at(REASONS, 'step')} AS reason")
 

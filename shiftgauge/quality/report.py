@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from shiftgauge.functions.sql import sum_of
 from shiftgauge.operators.frames import add_up, aggregate, derive, literal_table, pinned
+from shiftgauge.quality.census import Census, cell_faults, take_census
 from shiftgauge.quality.cleaning import CleanFeeds
 from shiftgauge.quality.outliers import IQR_MULTIPLIER, outlier_report
-from shiftgauge.quality.profiling import cell_faults
 from shiftgauge.quality.rejects import REASONS, removal_counts
 from shiftgauge.quality.relationships import WARNING_CHECKS, relationship_checks
 from shiftgauge.schema import FEEDS, MISSING_MARKERS
@@ -73,27 +73,30 @@ def remaining_gaps(clean: CleanFeeds) -> DataFrame:
 
 
 def gather_evidence(
-    clean: CleanFeeds, iqr_multiplier: float = IQR_MULTIPLIER
+    clean: CleanFeeds, census: Census, iqr_multiplier: float = IQR_MULTIPLIER
 ) -> dict[str, DataFrame]:
-    """Compute the evidence tables side by side. None has more than a row per declared column."""
+    """Compute the ``EVIDENCE_TABLES`` side by side. None has more than a row per column."""
     cleaned = {name: clean.table(name) for name in clean.raw}
-
-    def from_tallies() -> dict[str, DataFrame]:
-        reports = {
-            "removals": removal_counts(clean),
-            "imputation": imputation_evidence(clean),
-            "remaining_gaps": remaining_gaps(clean),
-            "relationships": relationship_checks(clean),
-        }
-        return map_concurrently(clean.spark, lambda name: pinned(reports[name]), reports)
-
-    evidence, faults, outliers = concurrently(
+    reports = {
+        "cell_faults": census.cell_faults,
+        "removals": removal_counts(clean, census),
+        "imputation": imputation_evidence(clean),
+        "remaining_gaps": remaining_gaps(clean),
+        "relationships": relationship_checks(clean),
+    }
+    evidence, outliers = concurrently(
         clean.spark,
-        from_tallies,
-        lambda: pinned(cell_faults(clean.raw)),
+        lambda: map_concurrently(clean.spark, lambda name: pinned(reports[name]), reports),
         lambda: pinned(outlier_report(cleaned, iqr_multiplier)),
     )
-    return evidence | {"cell_faults": faults, "outliers": outliers}
+    return evidence | {"outliers": outliers}
+
+
+def clean_with_census(raw: Feeds) -> tuple[CleanFeeds, Census]:
+    """The two passes over the raw feeds that a full report takes, run at the same time."""
+    spark = next(iter(raw.values())).sparkSession
+    clean, census = concurrently(spark, lambda: CleanFeeds(raw), lambda: take_census(raw))
+    return clean, census
 
 
 def feed_overview(evidence: Mapping[str, DataFrame]) -> DataFrame:
@@ -144,7 +147,7 @@ def quality_status(raw: Feeds) -> str:
         faults = cell_faults({name: raw[name]}).collect()
         if any(column.unreadable_cells or column.out_of_range_cells for column in faults):
             return PASSED_WITH_WARNINGS
-    totals = quality_totals(gather_evidence(CleanFeeds(raw)))
+    totals = quality_totals(gather_evidence(*clean_with_census(raw)))
     return totals.where("table_name = 'total'").collect()[0].status
 
 

@@ -20,31 +20,50 @@ WEIGHT_SCENARIOS = {
 
 
 def component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's workload, efficiency friction, tone and recovery components, from 0 to 100."""
+    """Each agent's workload, efficiency friction, tone and recovery components, from 0 to 100.
+
+    They come from the agent's latest day, before any weighting, and show what kind of strain lies
+    behind a score.
+    """
     return load_components(spark, data_dir).select(*AGENT_DAY, *COMPONENT_SCORES)
 
 
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four evidence sentences per score, and an overall one that names its largest component."""
+    """Four evidence sentences per score, and an overall one that names its largest component.
+
+    They quote the measured values in plain words, so that an agent can check and contest a score.
+    Each row also carries the notice on how a score may be used.
+    """
     return explain_scores(load_scores(spark, data_dir)).select("agent_id", *EXPLANATION_COLUMNS)
 
 
 def score_factor_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve factors behind each agent's score, and the points that each adds."""
+    """The twelve factors behind each agent's score, and the points that each adds.
+
+    An agent's points add up to the score, but for its rounding. The largest of them show which
+    change in working conditions would help most.
+    """
     return factor_points(load_components(spark, data_dir))
 
 
 def weight_scenarios(
     spark: SparkSession, data_dir: str, scenarios: Mapping[str, Weights] = WEIGHT_SCENARIOS
 ) -> DataFrame:
-    """All agents rescored under other weights, to show whose level depends on the weighting."""
+    """All agents rescored under other weights, to show whose level depends on the weighting.
+
+    The weights are a policy choice. An agent whose level holds under every scenario is a firmer
+    finding than one whose level flips.
+    """
     return rescore(load_components(spark, data_dir), scenarios)
 
 
 def window_scenarios(
     spark: SparkSession, data_dir: str, windows: Sequence[int] = (1, 3, 7, 14)
 ) -> DataFrame:
-    """All agents rescored under several rolling windows, to tell short spikes from lasting load."""
+    """All agents rescored under several rolling windows, to tell short spikes from lasting load.
+
+    A score that is high over one row but not over fourteen reflects a bad day, not a trend.
+    """
     return add_risk_score(load_components(spark, data_dir, windows)).select(
         "window_rows", "agent_id", "calls_vs_baseline", "risk_score", "risk_level"
     )

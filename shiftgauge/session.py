@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -17,6 +18,7 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,10 +28,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For ``spark.driver.extraJavaOptions`` where one JVM does all the work and throughput is the aim.
-LOCAL_JVM_OPTIONS = (
-    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:InitialRAMPercentage=20 "
-    "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+# Where one JVM does all the work, its throughput matters more than its pauses.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:InitialRAMPercentage=20 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 )
 
 
@@ -41,6 +43,20 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def local_session(
+    memory: str = "4g", cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Return a session for this machine alone, with shuffles and file splits sized for it."""
+    local = {
+        "spark.master": f"local[{cores or '*'}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+        "spark.sql.shuffle.partitions": str(cores or os.cpu_count()),
+        "spark.sql.files.openCostInBytes": "1m",
+    }
+    return build_session(settings={**local, **(settings or {})})
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as simultaneous Spark jobs and return their results in order.
 

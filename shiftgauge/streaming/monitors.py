@@ -13,7 +13,7 @@ from shiftgauge.functions.dates import utc_date
 from shiftgauge.functions.sql import all_of, call, sum_of
 from shiftgauge.monitoring.score_files import LEVEL_RANK, sound
 from shiftgauge.operators.frames import aggregate
-from shiftgauge.quality.profiling import cell_classes
+from shiftgauge.quality.census import cell_classes
 from shiftgauge.quality.reading import parse_cells
 from shiftgauge.schema import CALLS, RECEIVED_AT
 from shiftgauge.streaming.job import StreamJob

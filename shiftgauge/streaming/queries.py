@@ -1,14 +1,18 @@
 """Ready-made streaming jobs that catch up with a data folder and return their table.
 
 Given the same ``state_dir`` again, each resumes where it stopped and reads only the new files.
+``batch_files`` is how many files of a feed one micro-batch takes, so that a long backlog is
+committed piece by piece.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.features.inputs import ROSTER_FEEDS, prepare_roster
-from shiftgauge.quality.cleaning import clean_folder
+from shiftgauge.quality.cleaning import PAIRED_FEEDS, clean_folder
 from shiftgauge.sources.scratch import scratch_path
 from shiftgauge.sources.tables import load_feeds
 from shiftgauge.streaming.calls import CallIntake, DailyWorkload, WorkloadAlerts
@@ -22,68 +26,105 @@ def _state(spark: SparkSession, state_dir: str | None) -> str:
     return state_dir or scratch_path(spark, "stream")
 
 
-def _both_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_stream(spark, data_dir, name) for name in ("calls", "transcripts")]
+def _streams(
+    spark: SparkSession, data_dir: str, names: Sequence[str], batch_files: int | None
+) -> list[DataFrame]:
+    return [read_stream(spark, data_dir, name, batch_files) for name in names]
 
 
 def stream_call_intake(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
-    """Validate calls as they arrive, quarantine bad rows, and keep the earliest copy of each."""
+    """Validate calls as they arrive, quarantine bad rows, and keep the earliest copy of each.
+
+    The table holds one row per call id with its read values, unfilled. A copy that is earlier in
+    the export replaces the stored one, however late it arrives.
+    """
     job = CallIntake(spark, _state(spark, state_dir))
-    return job.catch_up(read_stream(spark, data_dir, "calls"))
+    return job.catch_up(*_streams(spark, data_dir, ["calls"], batch_files))
 
 
 def stream_daily_workload(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
-    """Each agent's daily call count and mean handling times."""
+    """Each agent's daily call count and mean handling times.
+
+    It gives supervisors the load of the day without waiting for transcripts or a batch run. Late
+    calls update the day on which they were taken.
+    """
     job = DailyWorkload(spark, _state(spark, state_dir))
-    return job.catch_up(read_stream(spark, data_dir, "calls"))
+    return job.catch_up(*_streams(spark, data_dir, ["calls"], batch_files))
 
 
 def stream_workload_alerts(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
-    """The sliding weeks in which an agent's calls reach the top of the workload range."""
+    """The sliding weeks in which an agent's calls reach the top of the workload range.
+
+    An alert stands for every seven days with at least 1.15 times the baseline calls. It is
+    withdrawn if a late copy moves calls out of that week.
+    """
     agents = clean_folder(spark, data_dir, ["agents"], ["baseline_calls_per_day"]).table("agents")
     job = WorkloadAlerts(spark, _state(spark, state_dir), agents)
-    return job.catch_up(read_stream(spark, data_dir, "calls"))
+    return job.catch_up(*_streams(spark, data_dir, ["calls"], batch_files))
 
 
 def stream_call_tone_join(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
-    """Calls with the tone of a transcript that arrived within two days of them."""
-    return CallToneJoin(spark, _state(spark, state_dir)).catch_up(*_both_feeds(spark, data_dir))
+    """Calls with the tone of a transcript that arrived within two days of them.
+
+    It makes difficult calls visible as soon as both rows are in, without passing on any text.
+    Redelivered rows match again.
+    """
+    job = CallToneJoin(spark, _state(spark, state_dir))
+    return job.catch_up(*_streams(spark, data_dir, PAIRED_FEEDS, batch_files))
 
 
 def stream_quality_counters(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
-    """The quality of the call feed, hour by hour."""
+    """The quality of the call feed, hour by hour.
+
+    Rows without keys, faulty cells and late rows are counted by hour of arrival, so that a broken
+    export shows before the next scoring run.
+    """
     job = QualityCounters(spark, _state(spark, state_dir))
-    return job.catch_up(read_stream(spark, data_dir, "calls"))
+    return job.catch_up(*_streams(spark, data_dir, ["calls"], batch_files))
+
 
+def stream_scoring(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_files: int | None = None
+) -> DataFrame:
+    """Every agent's review score, from streamed calls and transcripts and a static roster.
 
-def stream_scoring(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Every agent's review score, from streamed calls and transcripts and a static roster."""
+    After each delivery the scores equal those of a batch run over all rows so far, but only the
+    agents it touches are recomputed.
+    """
     roster = prepare_roster(load_feeds(spark, data_dir, ROSTER_FEEDS))
     job = LiveScores(spark, _state(spark, state_dir), roster)
-    return job.catch_up(*_both_feeds(spark, data_dir))
+    return job.catch_up(*_streams(spark, data_dir, PAIRED_FEEDS, batch_files))
 
 
 def stream_prediction_monitor(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
-    """Prediction, calibration and error figures per model and day."""
+    """Prediction, calibration and error figures per model and day.
+
+    A mean probability that moves away from the positive rate, or a rising Brier score, is the first
+    sign that a model needs retraining.
+    """
     job = PredictionMonitor(spark, _state(spark, state_dir))
-    return job.catch_up(read_stream(spark, data_dir, "past_predictions"))
+    return job.catch_up(*_streams(spark, data_dir, ["past_predictions"], batch_files))
 
 
 def stream_latest_scores(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
-    """One current, privacy-reduced score row per agent."""
+    """One current, privacy-reduced score row per agent.
+
+    Score files may arrive in any order, and an older one never replaces a newer one. The last day
+    at High is kept too, so that a recent peak is not forgotten.
+    """
     job = LatestScores(spark, _state(spark, state_dir))
-    return job.catch_up(read_stream(spark, data_dir, "past_scores"))
+    return job.catch_up(*_streams(spark, data_dir, ["past_scores"], batch_files))

@@ -12,16 +12,29 @@ from shiftgauge.uploads import intake
 def upload_schema_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Accept or refuse each file by its form and columns, and quarantine the refused ones."""
+    """Accept or refuse each file by its form and columns, and quarantine the refused ones.
+
+    A file is refused for an unknown feed, no content, broken CSV or a missing column, and never
+    holds up the others. The schema hash ignores the order of the columns.
+    """
     uploads = read_table(spark, data_dir, "uploads")
     return intake.screen_uploads(uploads, output_dir or scratch_path(spark, "uploads"))
 
 
 def upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the accepted files as untrusted text, by record and header name."""
+    """The cells of the accepted files as untrusted text, by record and header name.
+
+    This long form takes files with any column order, or with extra columns. Missing markers and the
+    cells that a short record lacks are null; nothing else is altered.
+    """
     return intake.accepted_cells(read_table(spark, data_dir, "uploads"))
 
 
 def upload_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silent schema changes between successive files of the same sender and feed."""
+    """Silent schema changes between successive files of the same sender and feed.
+
+    A file is listed if its set of column names differs from that of the sender's previous readable
+    file, with the names added and removed. It gives warning of a changed export before the data
+    goes wrong.
+    """
     return intake.header_changes(read_table(spark, data_dir, "uploads"))

@@ -7,21 +7,13 @@ import os
 import pytest
 
 from shiftgauge.operators import lookup
-from shiftgauge.session import LOCAL_JVM_OPTIONS, build_session
+from shiftgauge.session import local_session
 from tests.building import messy_tables, write_folder
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
-            "spark.sql.shuffle.partitions": "8",
-        },
-    )
+    session = local_session("8g", settings={"spark.sql.shuffle.partitions": "8"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("OFF")

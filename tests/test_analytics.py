@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shiftgauge.analytics import summaries
-from shiftgauge.analytics.calls import keywords_per_transcript
+from shiftgauge.analytics.calls import keywords_per_call, keywords_per_transcript
 from shiftgauge.analytics.exploration import Selection, overview
 from shiftgauge.errors import DataError
 from shiftgauge.operators.frames import derive, literal_table
@@ -66,6 +66,8 @@ def test_filters_combine(features, scores):
         "id": Selection(search="7$", end_date=day(0)),
         "both": Selection(["Billing"], ["Moderate"], start_date=day(1)),
         "none": Selection(levels=[]),
+        "plain": Selection(search="on t", literal=True),
+        "no pattern": Selection(search="7$", literal=True),
     }
     assert_rows(
         overview(features, scores, presets),
@@ -75,6 +77,8 @@ def test_filters_combine(features, scores):
             ("id", 1, 1, 1, 60.0, 1),
             ("both", 1, 1, 1, 50.0, 2),
             ("none", 0, 0, 0, None, 0),
+            ("plain", 2, 1, 1, 35.0, 6),
+            ("no pattern", 0, 0, 0, None, 0),
         ],
     )
 
@@ -100,3 +104,12 @@ def test_keywords_are_literal_and_found_at_the_end_of_long_texts(spark):
         keywords_per_transcript(transcripts, ["a.b", "Refund", "refund"]),
         [(1, [], 0), (2, ["a.b", "refund"], 2), (3, [], 0)],
     )
+
+
+def test_a_missing_text_hits_what_the_commonest_surviving_text_hits(spark):
+    texts = [{"transcript_text": text} for text in ("So upset", " So upset ", "N/A", "Angry")]
+    copies = [{"call_id": 4, "transcript_id": 4, "transcript_text": "Angry"}] * 3
+    found = keywords_per_call(
+        feed(spark, "calls", [{}] * 4), feed(spark, "transcripts", texts + copies)
+    )
+    assert_rows(found.select("keywords"), [(["upset"],)] * 3 + [(["angry"],)])

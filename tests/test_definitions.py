@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shiftgauge.catalog import find_queries
@@ -11,9 +13,23 @@ from tests.comparing import assert_matches_sql
 QUERIES = find_queries()
 
 
+def compare(spark, name: str, folder: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small):
+    """The selected comparisons, run a few at a time because one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, spark, name, small) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_files()])
-def test_query_matches_its_definition(spark, small, name):
-    assert_matches_sql(QUERIES[name](spark, small), small, statement(name))
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.usefixtures("as_if_huge")
@@ -28,18 +44,25 @@ def test_query_matches_its_definition(spark, small, name):
         "unmatched_pairs",
         "agent_day_features",
         "carried_pressure",
+        "keyword_trends",
         "score_search",
         "feature_drift",
     ],
 )
 def test_messy_feeds_without_broadcasts(spark, messy, name):
-    assert_matches_sql(QUERIES[name](spark, messy), messy, statement(name))
+    compare(spark, name, messy)
 
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize(
     "name",
-    ["precision_recall_curve", "score_distribution", "upload_schema_changes", "agent_erasure"],
+    [
+        "precision_recall_curve",
+        "score_distribution",
+        "upload_schema_changes",
+        "agent_erasure",
+        "agent_access_export",
+    ],
 )
 def test_logs_without_broadcasts(spark, tiny, name):
-    assert_matches_sql(QUERIES[name](spark, tiny), tiny, statement(name))
+    compare(spark, name, tiny)

@@ -10,12 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from shiftgauge.analytics.exploration import Selection
+from shiftgauge.catalog import find_query
 from shiftgauge.cli import main
 from shiftgauge.errors import DataError
+from shiftgauge.features.inputs import load_features
 from shiftgauge.monitoring.store import RunStore
 from shiftgauge.plain_sql import statement
 from shiftgauge.plans.dashboard import open_dashboard
 from shiftgauge.plans.queries import evidence_documents, training_job
+from shiftgauge.quality.cleaning import CleanFeeds
 from shiftgauge.schema import FEEDS
 from shiftgauge.sources.csv_files import read_csv
 from shiftgauge.sources.journal import Journal
@@ -102,6 +105,44 @@ def test_dashboard_pages(spark, release):
         board.model_page("other")
 
 
+@pytest.mark.parametrize(
+    ("options", "heading"),
+    [("--search ( --literal", "median_score"), ("--quality", "missing_after")],
+)
+def test_dashboard_command(release, capsys, options, heading):
+    inputs = f"--processed {release / 'processed'} --scored {release / 'scored'}"
+    assert run(f"dashboard {inputs} {options}") == 0
+    assert heading in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("stage", "name"),
+    [
+        ("processed", "training_set"),
+        ("scored", "agent_day_features"),
+        ("scored", "window_scenarios"),
+        ("scored", "weekend_load"),
+    ],
+)
+def test_queries_reuse_a_published_stage(spark, release, messy, monkeypatch, stage, name):
+    monkeypatch.delattr(CleanFeeds, "__init__")
+    assert_matches_sql(find_query(name)(spark, release / stage), messy, statement(name))
+
+
+def test_published_features_are_rolled_again_for_another_window(spark, release):
+    features = load_features(spark, release / "scored", window=1)
+    assert_rows(features.select("rolling_call_count"), features.selectExpr("double(call_count)"))
+
+
+def test_a_stage_exports_as_csv_and_json(spark, release, tmp_path):
+    assert run(f"export --input {release / 'analytics'} --output {tmp_path}") == 0
+    published = Journal(spark, release / "analytics").latest
+    assert read_csv(spark, f"{tmp_path}/risk_distribution.csv").count() == 3
+    manifest = json.loads((tmp_path / "analytics_manifest.json").read_text())
+    assert manifest == published.document("analytics_manifest.json")
+    assert run(f"export --input {release / 'scored'} --output {tmp_path}") == 1
+
+
 def test_the_dashboard_names_everything_that_is_absent(spark, tmp_path):
     with Journal(spark, tmp_path / "processed").publish() as entry:
         entry.write_document("quality_report.json", {"status": "passed", "relationships": {}})
@@ -159,6 +200,8 @@ def test_bad_settings_are_refused(tmp_path, capsys, command, complaint):
 def test_any_query_runs_by_name(spark, tiny, tmp_path, capsys):
     assert run("list") == 0
     assert "calibration_table: " in capsys.readouterr().out
+    assert run("list calibration_table") == 0
+    assert capsys.readouterr().out.startswith("calibration_table(bins)")
     command = f"query --name calibration_table --input {tiny}"
     assert run(f"{command} --set bins=2 --save {tmp_path}/bins.csv") == 0
     assert_rows(read_csv(spark, f"{tmp_path}/bins.csv").select("bin").distinct(), [("1",), ("2",)])

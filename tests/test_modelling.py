@@ -16,8 +16,8 @@ from shiftgauge.modelling import queries
 from shiftgauge.modelling.dataset import MODEL_FEATURES, assemble_training_set, describe_dataset
 from shiftgauge.modelling.holdouts import predict_final_days, predict_unseen_teams
 from shiftgauge.modelling.models import ForestModel, LogisticModel, PriorModel, load_model
-from shiftgauge.modelling.split import split_agents
-from shiftgauge.operators.frames import derive
+from shiftgauge.modelling.split import describe_sides, split_agents
+from shiftgauge.operators.frames import derive, literal_table
 from shiftgauge.sources.tables import load_feeds
 from tests.comparing import assert_rows, defined
 
@@ -182,6 +182,20 @@ def test_split_holds_out_a_quarter(spark, small, table, tmp_path):
     assert '"overlapping_agents": 0' in next(tmp_path.glob("*/split_summary.json")).read_text()
 
 
+def test_split_summary_counts_each_side(spark, small, logistic):
+    expected = [
+        (side, own.agent_id.nunique(), len(own), sum(own.actual), sum(1 - own.actual), 0)
+        for side, own in logistic.groupby("side")
+    ]
+    assert_rows(queries.split_summary(spark, small), expected)
+
+
+def test_an_agent_on_both_sides_is_counted(spark):
+    schema = "agent_id long, side string, row_count long, positive_rows long"
+    sides = literal_table(spark, [(1, "train", 1, 0), (1, "test", 1, 1), (2, "test", 1, 0)], schema)
+    assert_rows(describe_sides(sides).select("agents", "overlapping_agents"), [(1, 1), (2, 1)])
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_split_depends_on_the_seed_alone(spark):
     agents = labelled_agents(spark, 100, 50)

@@ -124,6 +124,15 @@ def test_the_store_survives_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
     report = json.loads(compared.health_report)
     assert (report["baseline_status"], report["status"]) == ("compared", "healthy")
     assert len(report["checks"]) == 5
+    assert report["comparison"]["share_deltas"] == {"Low": 0, "Moderate": 0, "High": 0}
+
+
+def test_the_audit_notices_lost_rows(spark, tmp_path, monkeypatch):
+    store = RunStore(spark, tmp_path)
+    store.offer(*runs_with_scores(spark, {}, {"run_version": "v2"}))
+    damaged = store.scores().where("run_version = 'v1' OR agent_id = 1")
+    monkeypatch.setattr(store, "scores", lambda: damaged)
+    assert_rows(store.audit().select("run_version", "is_whole"), [("v1", True), ("v2", False)])
 
 
 def test_a_single_week_has_nothing_to_drift_from(spark):

@@ -14,6 +14,7 @@ from shiftgauge.operators.changes import first_per_key_changes, join_changes, ne
 from shiftgauge.operators.checks import guard
 from shiftgauge.operators.frames import literal_table
 from shiftgauge.operators.lookup import Lookup
+from shiftgauge.operators.modes import commonest_text, commonest_values
 from shiftgauge.operators.ordered import number_rows, running_totals, with_previous
 from shiftgauge.operators.quantiles import aggregate_with_quantiles, column_quantiles
 from tests.comparing import assert_rows
@@ -131,3 +132,18 @@ def test_changes_add_up_to_a_rebuild(spark):
 def test_a_guard_survives_column_pruning(rows):
     with pytest.raises(PySparkException, match="negative amount"):
         guard(rows.repartition(2), "amount >= 0", "negative amount").select("key").count()
+
+
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [
+        ([None, None, None, "b" * 9000, "b" * 9000, "a"], "b" * 9000),
+        (["b", "é", "b", "é", "a"], "b"),
+        (["c", "B", "a"], "B"),
+        ([None], None),
+    ],
+    ids=["clear", "tied", "all different", "none"],
+)
+def test_commonest_text(spark, texts, expected):
+    table = literal_table(spark, [(text,) for text in texts], "text string")
+    assert commonest_text(table) == commonest_values(table, ["text"]).get("text") == expected

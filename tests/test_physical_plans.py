@@ -7,43 +7,76 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from shiftgauge.analytics.queries import keyword_trends
 from shiftgauge.features.inputs import load_features
-from shiftgauge.quality import cleaning
+from shiftgauge.quality import census, cleaning
+from shiftgauge.quality.cleaning import CALL_FEEDS, clean_folder
+from shiftgauge.schema import FEEDS
 from shiftgauge.sources.scratch import materialize
+from shiftgauge.sources.tables import load_feeds
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
 
 @pytest.fixture
-def plans(spark, tiny, monkeypatch, capsys) -> dict[str, str]:
-    """The plan of the feature table, and of each table that cleaning stores on the way to it."""
+def plans_of(spark, tiny, monkeypatch, capsys):
+    """Gives the plan of a query's ``result``, and of each table that cleaning stores on the way."""
     tables: dict[str, DataFrame] = {}
 
     def record(rows: DataFrame, purpose: str) -> DataFrame:
         tables[purpose] = rows
         return materialize(rows, purpose)
 
-    monkeypatch.setattr(cleaning, "materialize", record)
-    tables["features"] = load_features(spark, tiny)
-
     def explained(rows: DataFrame) -> str:
         rows.explain("formatted")
         return capsys.readouterr().out
 
-    return {name: explained(rows) for name, rows in tables.items()}
+    def run(query) -> dict[str, str]:
+        tables["result"] = query(spark, tiny)
+        return {name: explained(rows) for name, rows in tables.items()}
+
+    monkeypatch.setattr(cleaning, "materialize", record)
+    monkeypatch.setattr(census, "materialize", record)
+    return run
 
 
 def shuffle_keys(plan: str) -> list[str]:
     return sorted(re.findall(r"hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan)))
 
 
-def test_calls_are_shuffled_by_id_only_and_without_text(plans):
-    assert shuffle_keys(plans["calls"]) == ["call_id"] * 3 + ["transcript_id"] * 2
-    assert plans["calls"].count("row_number(), 1, Partial") == 4
-    assert "transcript_text" not in plans["calls"]
+def shuffled_columns(plan: str) -> str:
+    return " ".join(re.findall(r"\) Exchange\nInput .*", plan))
+
+
+def test_calls_are_shuffled_by_id_only_and_without_text(plans_of):
+    plan = plans_of(load_features)["calls"]
+    assert shuffle_keys(plan) == ["call_id"] * 3 + ["transcript_id"] * 2
+    assert plan.count("row_number(), 1, Partial") == 4
+    assert "transcript_text" not in plan
+    assert "GreaterThanOrEqual(call_id,1)" in plan
+    assert not re.search("Condition : .*RLIKE", plan)
 
 
-def test_calls_are_aggregated_before_they_meet_an_agent(plans):
+def test_calls_are_aggregated_before_they_meet_an_agent(plans_of):
+    plans = plans_of(load_features)
     by_day = ["agent_id, call_date", "agent_id, metric_date"]
-    assert shuffle_keys(plans["features"]) == ["agent_id"] * 3 + by_day
+    assert shuffle_keys(plans["result"]) == ["agent_id"] * 2 + by_day
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", "".join(plans.values()))
+
+
+def test_keywords_are_found_before_any_shuffle(plans_of):
+    plan = plans_of(keyword_trends)["calls"]
+    assert "keywords" in shuffled_columns(plan)
+    assert "transcript_text" not in shuffled_columns(plan)
+
+
+def test_unknown_agents_cost_one_salted_shuffle_and_cleaned_calls_none(plans_of):
+    plans = plans_of(lambda *folder: clean_folder(*folder, CALL_FEEDS).table("calls"))
+    assert shuffle_keys(plans["calls"]).count("agent_id, _salt") == 2
+    assert "Exchange" not in plans["result"]
+
+
+def test_the_census_reads_each_feed_once(plans_of):
+    plan = plans_of(lambda *folder: census.take_census(load_feeds(*folder)).row_counts)["census"]
+    assert plan.count("ReadSchema") == len(FEEDS)
+    assert "transcript_text" not in shuffled_columns(plan)

@@ -8,7 +8,7 @@ import pytest
 
 from shiftgauge.operators.frames import derive, literal_table
 from shiftgauge.privacy.publishing import export_pseudonymised, protected_summary
-from shiftgauge.privacy.requests import PERSONAL_TABLES, erase_agents, expire_texts
+from shiftgauge.privacy.requests import PERSONAL_TABLES, erase_agents, expire_texts, export_records
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.tables import read_table, read_tables
 from tests.building import NOON, feed
@@ -61,12 +61,24 @@ def test_erasure_follows_calls_to_transcripts_and_can_be_repeated(spark, tiny, r
         audit.where("table_name IN ('calls', 'transcripts')"),
         [("calls", 6, 2, 4, 2), ("transcripts", 5, 1, 4, 1)],
     )
-    written = Journal(spark, tmp_path / "once").latest
-    copies = {name: written.table(name) for name in PERSONAL_TABLES}
+    copies = read_tables(spark, tmp_path / "once", PERSONAL_TABLES)
     assert all(copies[name].columns == tables[name].columns for name in copies)
     assert erase_agents(copies, requests, tmp_path / "twice").where("rows_removed > 0").isEmpty()
 
 
+def test_access_never_hands_out_a_transcript_of_uncertain_owner(spark, tiny, requests, tmp_path):
+    owners = [(1, 1), (1, 1), (2, 1), (2, 7), (3, 7), (0, 1)]
+    tables = read_tables(spark, tiny, PERSONAL_TABLES) | {
+        "calls": feed(spark, "calls", [{"call_id": c, "agent_id": a} for c, a in owners]),
+        "transcripts": feed(spark, "transcripts", [{"call_id": c} for c in (1, 2, 3, 0, None)]),
+    }
+    inventory = export_records(tables, derive(requests, request_type="'access'"), tmp_path)
+    counts = inventory.select("agent_id", "calls_rows", "transcripts_rows")
+    assert_rows(counts, [(1, 4, 1), (2, 0, 0), (3, 0, 0)])
+    own = tables["transcripts"].where("call_id = 1").selectExpr("1L AS requester", "*")
+    assert_rows(read_table(spark, tmp_path, "transcripts"), own)
+
+
 def test_only_due_and_unheld_text_is_removed(spark, requests, tmp_path):
     limit = NOON - datetime.timedelta(days=2)
     due = limit - datetime.timedelta(microseconds=1)

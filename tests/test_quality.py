@@ -8,11 +8,12 @@ import pytest
 
 from shiftgauge.errors import DataError
 from shiftgauge.operators.frames import literal_table
+from shiftgauge.quality.census import CELL_CLASSES, cell_faults, take_census
 from shiftgauge.quality.cleaning import CleanFeeds, clean_folder
 from shiftgauge.quality.corrections import CallTable
 from shiftgauge.quality.outliers import outlier_report
 from shiftgauge.quality.rejects import REASONS, rejection_reasons, removal_counts
-from shiftgauge.quality.report import imputation_evidence, quality_status
+from shiftgauge.quality.report import imputation_evidence, quality_status, remaining_gaps
 from shiftgauge.quality.validation import contract_violations
 from shiftgauge.schema import FEEDS
 from shiftgauge.sources import incremental
@@ -95,6 +96,7 @@ def test_fills_for_ties_and_empty_columns(spark):
     )
     assert clean.table("agents").where("agent_id = 3").first().baseline_calls_per_day == 2
     assert clean.table("timeoff").first().last_pto_date is None
+    assert_rows(remaining_gaps(clean), [("timeoff", "last_pto_date", 1)])
 
 
 def test_extra_columns_are_kept_whatever_their_name(spark):
@@ -124,8 +126,8 @@ def test_a_call_may_have_an_extra_column_named_like_a_measure(spark):
 
 def test_removal_counts_agree_with_the_listed_rows(cleaned, messy):
     expected = defined(messy, "rejected_rows").groupby(["table_name", "reason"]).size()
-    counts = removal_counts(cleaned).unpivot("table_name", list(REASONS), "reason", "removed_rows")
-    found = counts.where("removed_rows != 0")
+    counts = removal_counts(cleaned, take_census(cleaned.raw))
+    found = counts.unpivot("table_name", list(REASONS), "reason", "removed").where("removed != 0")
     assert_rows(found, [(*key, count) for key, count in expected.items()])
 
 
@@ -173,6 +175,8 @@ def test_an_empty_feed_is_a_violation(spark):
         contract_violations(feeds).where("violations > 0"),
         [("empty", "timeoff", "rows", 1), ("no_timeoff", "agents", "agent_id", 1)],
     )
+    faults = cell_faults({"timeoff": feeds["timeoff"]})
+    assert_rows(faults.select(*CELL_CLASSES), [(0,) * 5] * len(FEEDS["timeoff"].columns))
 
 
 def test_corrections_may_come_in_any_order_and_twice(spark, tmp_path, monkeypatch):
