@@ -14,13 +14,14 @@ from shiftgauge.analytics import calls, exploration, summaries
 from shiftgauge.analytics.calls import NEGATIVE_KEYWORDS
 from shiftgauge.analytics.exploration import Selection
 from shiftgauge.features.agent_days import AGENT_DAY
-from shiftgauge.features.inputs import load_agent_days, load_features
+from shiftgauge.features.inputs import load_agent_days, load_features, load_stored_features
 from shiftgauge.features.roster import IDENTITY_COLUMNS
 from shiftgauge.quality.cleaning import CALL_FEEDS, CleanFeeds, clean_folder
 from shiftgauge.schema import CALLS
 from shiftgauge.scoring.explanations import explain_scores
 from shiftgauge.scoring.inputs import load_scores
-from shiftgauge.scoring.scores import SCORE_INPUTS, score_agents
+from shiftgauge.scoring.outputs import OBSERVED_FEATURES
+from shiftgauge.scoring.scores import SCORE_INPUTS, current_scores
 from shiftgauge.session import concurrently
 from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import load_feeds
@@ -40,9 +41,8 @@ DEFAULT_PRESETS = {
 
 
 def _history_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    needed = load_features(spark, data_dir).select(*AGENT_DAY, "name", "team", *SCORE_INPUTS)
-    features = materialize(needed, "features")
-    return features, score_agents(features)
+    features = load_stored_features(spark, data_dir, [*AGENT_DAY, "name", "team", *SCORE_INPUTS])
+    return features, current_scores(features)
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     Strongly related features make a score count the same thing twice. Constant features are left
     out, and it is an error if fewer than two remain.
     """
-    return summaries.correlation_matrix(load_features(spark, data_dir))
+    return summaries.correlation_matrix(load_stored_features(spark, data_dir, OBSERVED_FEATURES))
 
 
 def team_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

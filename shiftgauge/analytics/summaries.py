@@ -12,7 +12,7 @@ from shiftgauge.errors import DataError
 from shiftgauge.features.agent_days import BASELINE_RATIOS
 from shiftgauge.functions.dates import is_weekend
 from shiftgauge.functions.numeric import TOLERANCE, round_half_even
-from shiftgauge.functions.sql import array_of, constant
+from shiftgauge.functions.sql import array_of, constant, double, text_at
 from shiftgauge.operators.frames import (
     aggregate,
     derive,
@@ -100,29 +100,29 @@ def ratio_trends(daily_trends: DataFrame) -> DataFrame:
 def correlation_matrix(
     features: DataFrame, columns: Sequence[str] = OBSERVED_FEATURES
 ) -> DataFrame:
-    """The Pearson correlation of each ordered pair of the columns that vary, from a single pass."""
-    pairs = list(combinations(columns, 2))
-    moments = aggregate(
-        features,
-        [],
-        ranges=array_of(f"double(max({name}) - min({name}))" for name in columns),
-        deviations=array_of(f"stddev_pop({name})" for name in columns),
-        covariances=array_of(f"covar_pop({a}, {b})" for a, b in pairs),
+    """The Pearson correlation of each ordered pair of the columns that vary.
+
+    One pass finds the scale of each column, and a second adds up products of standardised values.
+    That is several times quicker than one ``corr`` per pair, which would also fail on a constant.
+    """
+    scales = features.selectExpr(
+        *(f"struct(max({c}) - min({c}), avg({c}), stddev_pop({c}))" for c in columns)
     ).collect()[0]
-    deviations = {
-        name: deviation
-        for name, width, deviation in zip(columns, moments.ranges, moments.deviations)
+    standardised = {
+        name: f"({name} - {double(mean)}) / {double(deviation)}"
+        for name, (width, mean, deviation) in zip(columns, scales)
         if width is not None and width > TOLERANCE
     }
-    if len(deviations) < 2:
+    if len(standardised) < 2:
         raise DataError("correlations need at least two features that vary")
-    cells = [(name, name, 1.0) for name in deviations]
-    for (a, b), covariance in zip(pairs, moments.covariances):
-        if a in deviations and b in deviations:
-            correlation = covariance / (deviations[a] * deviations[b])
-            cells += [(a, b, correlation), (b, a, correlation)]
-    schema = "feature_a string, feature_b string, pearson_r double"
-    return round_doubles(literal_table(features.sparkSession, sorted(cells), schema), 4)
+    pairs = list(combinations(sorted(standardised), 2))
+    products = array_of(f"sum({a} * {b}) / count(*)" for a, b in pairs)
+    upper = derive(features, **standardised).selectExpr(f"posexplode({products}) AS (pair, r)")
+    a, b = (text_at(names, "pair") for names in zip(*pairs))
+    mirrored = [{"feature_a": x, "feature_b": y, "pearson_r": "r"} for x, y in ((a, b), (b, a))]
+    cells = spread(upper, [], mirrored)
+    diagonal = [(name, name, 1.0) for name in standardised]
+    return round_doubles(cells.union(literal_table(cells.sparkSession, diagonal, cells.schema)), 4)
 
 
 def coverage(days: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from shiftgauge.errors import DataError, check_integer
 from shiftgauge.features.daily import DAILY_METRICS
 from shiftgauge.features.roster import CONTEXT_COLUMNS, Roster
 from shiftgauge.functions.numeric import snap_to_zero
+from shiftgauge.functions.sql import day_literal
 from shiftgauge.operators.frames import aggregate, derive
 
 DEFAULT_WINDOW = 7
@@ -46,9 +47,8 @@ def agent_days(roster: Roster, daily: DataFrame) -> DataFrame:
     """Every labelled day of the usable agents, with context and metrics (0 without calls)."""
     spine = roster.labels.selectExpr("agent_id", "label_date AS metric_date")
     worked = spine.join(daily, AGENT_DAY, "left").fillna(0, list(DAILY_METRICS))
-    days = worked.join(roster.usable, "agent_id").withColumn(
-        "recovery_snapshot_date", F.lit(roster.snapshot_date).cast("date")
-    )
+    snapshot = day_literal(roster.snapshot_date)
+    days = derive(worked.join(roster.usable, "agent_id"), recovery_snapshot_date=snapshot)
     since_pto = "greatest(datediff(recovery_snapshot_date, last_pto_date), 0)"
     return refuse_target_columns(derive(days, days_since_pto_at_snapshot=since_pto))
 

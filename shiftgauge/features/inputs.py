@@ -6,6 +6,8 @@ only checked and summed, and the output of scoring already holds the features.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.features.agent_days import (
@@ -21,6 +23,7 @@ from shiftgauge.quality.cleaning import PAIRED_FEEDS, CleanFeeds
 from shiftgauge.quality.report import QUALITY_REPORT
 from shiftgauge.session import concurrently
 from shiftgauge.sources.journal import Journal
+from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import Feeds, load_feeds
 
 ROSTER_FEEDS = ("agents", "timeoff", "daily_labels")
@@ -54,16 +57,16 @@ def cleaned_agent_days(cleaned: Feeds) -> tuple[Roster, DataFrame]:
 def open_agent_days(spark: SparkSession, data_dir: str) -> tuple[Roster, DataFrame]:
     """The roster and agent-days of a folder of raw or preprocessed feeds."""
     feeds = load_feeds(spark, data_dir)
-    is_raw = Journal(spark, data_dir).absent(QUALITY_REPORT)
-    return prepare_agent_days(feeds) if is_raw else cleaned_agent_days(feeds)
+    is_cleaned = Journal(spark, data_dir).holds(QUALITY_REPORT)
+    return cleaned_agent_days(feeds) if is_cleaned else prepare_agent_days(feeds)
 
 
 def load_agent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agent-days of raw or preprocessed feeds, or of the output of scoring."""
     published = Journal(spark, data_dir)
-    if published.absent(FEATURE_TABLE):
-        return open_agent_days(spark, data_dir)[1]
-    return published.latest.table(FEATURE_TABLE)
+    if FEATURE_TABLE in published.tables:
+        return published.latest.table(FEATURE_TABLE)
+    return open_agent_days(spark, data_dir)[1]
 
 
 def load_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
@@ -72,3 +75,10 @@ def load_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_WIND
     if "window_rows" in days.columns and days.select("window_rows").first()[0] == window:
         return days
     return rolling_features(days, window)
+
+
+def load_stored_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Some feature columns for several passes: computed once, unless they are published already."""
+    features = load_features(spark, data_dir).select(*columns)
+    is_published = FEATURE_TABLE in Journal(spark, data_dir).tables
+    return features if is_published else materialize(features, "features")

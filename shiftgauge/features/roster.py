@@ -10,8 +10,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from shiftgauge.errors import DataError, raise_if_any
+from shiftgauge.functions.hashing import table_digest
 from shiftgauge.functions.sql import any_of
-from shiftgauge.operators.fingerprint import combined_digest, row_digest
 from shiftgauge.operators.frames import aggregate, derive
 from shiftgauge.sources.scratch import materialize
 
@@ -69,10 +69,9 @@ class Roster:
     @cached_property
     def fingerprint(self) -> str:
         """A hash that changes whenever anything changes that the features take from the roster."""
-        digests = self.context.selectExpr(f"{row_digest(self.context.columns)} AS digest").union(
-            self.labels.selectExpr(row_digest(["agent_id", "label_date"]))
-        )
-        return digests.selectExpr(combined_digest("digest")).collect()[0][0]
+        context = self.context.selectExpr(table_digest(self.context.columns))
+        days = self.labels.selectExpr(table_digest(["agent_id", "label_date"]))
+        return "".join(sorted(digest for (digest,) in context.union(days).collect()))
 
 
 def _agent_context(agents: DataFrame, timeoff: DataFrame, labels: DataFrame) -> DataFrame:

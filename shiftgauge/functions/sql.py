@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Iterable, Mapping
 
 
@@ -22,6 +23,11 @@ def double(number: float) -> str:
     return f"({float(number)!r}D)"
 
 
+def day_literal(day: datetime.date | None) -> str:
+    """A date literal. ``lit`` fails before the year 1000, and a mistyped cell can hold any year."""
+    return "date(NULL)" if day is None else f"DATE '{day.isoformat()}'"
+
+
 def call(function: str, arguments: Iterable[str]) -> str:
     """A function applied to a list of arguments."""
     return f"{function}({', '.join(arguments)})"

@@ -20,10 +20,10 @@ from shiftgauge.features.agent_days import (
     rolling_features,
 )
 from shiftgauge.features.roster import IDENTITY_COLUMNS, TIMEOFF_COLUMNS, Roster
+from shiftgauge.functions.hashing import table_digest
 from shiftgauge.functions.numeric import TOLERANCE, all_finite, round_half_even
 from shiftgauge.operators.checks import absent_columns
-from shiftgauge.operators.fingerprint import combined_digest, row_digest
-from shiftgauge.operators.frames import aggregate, derive
+from shiftgauge.operators.frames import add_up, aggregate
 from shiftgauge.scoring.rules import CONTRIBUTIONS, SCORE_COLUMNS
 from shiftgauge.scoring.scores import SCORE_INPUTS
 from shiftgauge.sources.scratch import materialize
@@ -83,21 +83,23 @@ def assemble_training_set(
     target = roster.labels.selectExpr("agent_id", "label_date AS metric_date", actual)
     joined = features.select(*AGENT_DAY, "team", *MODEL_FEATURES).join(target, AGENT_DAY, "left")
     rows = materialize(joined, "training-set")
-    found = aggregate(
+    daily = aggregate(
         rows,
-        [],
+        ["metric_date"],
         total="count(*)",
-        dates="size(collect_set(metric_date))",
+        dates="1",
         not_finite=f"count_if(NOT {all_finite(MODEL_FEATURES)})",
         unlabelled="count_if(actual IS NULL)",
-        both_classes="min(actual) < max(actual)",
-    ).collect()[0]
+        positives="count_if(actual = 1)",
+        negatives="count_if(actual = 0)",
+    )
+    found = add_up(daily.drop("metric_date"), []).fillna(0).collect()[0]
     grid_gaps = roster.usable_count * found.dates - found.total
     gap_report = f"{grid_gaps} agent-days are missing from the grid"
     problems = {
         f"{found.not_finite} rows have a feature that is not finite": found.not_finite,
         f"{found.unlabelled} rows lack a target of 0 or 1": found.unlabelled,
-        "the target does not have both classes": not found.both_classes,
+        "the target does not have both classes": not (found.positives and found.negatives),
         gap_report: strict and grid_gaps,
     }
     raise_if_any(problem for problem, applies in problems.items() if applies)
@@ -113,12 +115,12 @@ def describe_dataset(rows: DataFrame) -> DataFrame:
     """
     features = [round_half_even(name, 6, TOLERANCE) for name in MODEL_FEATURES]
     return aggregate(
-        derive(rows, digest=row_digest([*AGENT_DAY, *features, "actual"])),
+        rows,
         [],
         row_count="count(*)",
         agent_count="count(DISTINCT agent_id)",
         positive_rows="count_if(actual = 1)",
         start_date="min(metric_date)",
         end_date="max(metric_date)",
-        fingerprint=combined_digest("digest"),
+        fingerprint=table_digest([*AGENT_DAY, *features, "actual"]),
     )

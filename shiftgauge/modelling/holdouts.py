@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
 from shiftgauge.evaluation.predictions import SQUARED_ERROR
 from shiftgauge.features.agent_days import AGENT_DAY
-from shiftgauge.functions.sql import case_when
+from shiftgauge.functions.sql import case_when, day_literal
 from shiftgauge.modelling.models import LogisticModel, SingleClassError
 from shiftgauge.operators.frames import aggregate, derive
 from shiftgauge.operators.lookup import Lookup
@@ -30,8 +28,8 @@ def _fitted_probability(rows: DataFrame) -> str:
 def predict_final_days(rows: DataFrame, days: int = 7) -> DataFrame:
     """Fit on everything before the last calendar ``days``, and predict those."""
     check_integer("days", days, minimum=1)
-    cutoff = rows.agg(F.max("metric_date")).collect()[0][0] - datetime.timedelta(days)
-    is_final = F.col("metric_date") > cutoff
+    last_day = rows.agg(F.max("metric_date")).collect()[0][0]
+    is_final = F.expr(f"datediff({day_literal(last_day)}, metric_date) < {days}")
     predicted = derive(rows.where(is_final), probability=_fitted_probability(rows.where(~is_final)))
     return predicted.selectExpr(
         *AGENT_DAY, "actual", "probability", "int(probability > 0.5D) AS predicted"

@@ -15,7 +15,7 @@ from shiftgauge.modelling.models import ForestModel, LogisticModel, Model, Prior
 from shiftgauge.modelling.split import SEED, TEST_SHARE, describe_sides, split_agents
 from shiftgauge.operators.frames import derive, literal_table
 from shiftgauge.scoring.rules import UNDER_REVIEW
-from shiftgauge.scoring.scores import score_agents
+from shiftgauge.scoring.scores import current_scores
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import scratch_path
 
@@ -128,7 +128,7 @@ def saved_model_scoring(
     features = stored_features(days)
     model_dir = model_dir or scratch_path(spark, "model")
     LogisticModel.fit(assemble_training_set(features, roster).rows).save(spark, model_dir)
-    predicted = load_model(spark, model_dir).predict(score_agents(features))
+    predicted = load_model(spark, model_dir).predict(current_scores(features))
     compared = predicted.selectExpr(
         *AGENT_DAY,
         "risk_score",

@@ -11,9 +11,17 @@ from pyspark.sql import functions as F
 from shiftgauge.errors import check_amount
 from shiftgauge.features.agent_days import FEATURE_TABLE
 from shiftgauge.functions.dates import week_start
+from shiftgauge.functions.hashing import names_hash
 from shiftgauge.functions.numeric import round_half_even, snap_to_zero
-from shiftgauge.functions.sql import call, constant, double, names_where, text_at
-from shiftgauge.functions.text import names_hash
+from shiftgauge.functions.sql import (
+    array_of,
+    call,
+    constant,
+    day_literal,
+    double,
+    names_where,
+    text_at,
+)
 from shiftgauge.monitoring.score_files import LEVEL_SHARES
 from shiftgauge.operators.frames import aggregate, derive, spread
 from shiftgauge.operators.ordered import running_totals
@@ -136,11 +144,9 @@ def weekly_drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     rows = derive(rows, own_week=week_start("metric_date"))
     first, *later = sorted(rows.agg(F.collect_set("own_week")).collect()[0][0]) or [None]
-    in_baseline = F.col("own_week") == F.lit(first)
-    compared_in = F.when(in_baseline, F.lit(later)).otherwise(F.array("own_week"))
-    sides = rows.select(
-        *features, in_baseline.alias("in_baseline"), F.explode(compared_in).alias("week_start")
-    )
+    compared_in = f"if(in_baseline, {array_of(map(day_literal, later))}, array(own_week))"
+    rows = derive(rows, in_baseline=f"own_week = {day_literal(first)}")
+    sides = rows.selectExpr(*features, "in_baseline", f"explode({compared_in}) AS week_start")
     variants = [{"series": str(index), "value": name} for index, name in enumerate(features)]
     comparison = ["week_start", "series"]
     steps = aggregate(

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftgauge.functions.hashing import names_hash
 from shiftgauge.functions.sql import all_of, constant, double, struct_of, text_array
-from shiftgauge.functions.text import matches, names_hash, trimmed
+from shiftgauge.functions.text import matches, trimmed
 from shiftgauge.monitoring.drift import (
     DECLARED_COLUMNS,
     DEFAULT_THRESHOLDS,
@@ -20,6 +21,8 @@ from shiftgauge.monitoring.score_files import LEVEL_SHARES, distribution, file_v
 from shiftgauge.operators.checks import require_columns
 from shiftgauge.operators.frames import derive, spread
 from shiftgauge.scoring.outputs import REDUCED_COLUMNS, REQUIRED_COLUMNS
+from shiftgauge.session import concurrently
+from shiftgauge.sources.scratch import materialize
 
 STORED = "stored"
 
@@ -130,9 +133,13 @@ def judge_runs(
     profile is the JSON that serves as a baseline for later runs.
     """
     require_columns(runs, RUN_COLUMNS, "the list of runs")
-    profiles = distribution(scores).withColumnRenamed("row_count", "scored_rows")
-    judged = derive(runs, run_version=trimmed("run_version"))
-    judged = judged.join(file_violations(runs, scores), "run_id").join(profiles, "run_id", "left")
+    violations, profiles = concurrently(
+        runs.sparkSession,
+        lambda: materialize(file_violations(runs, scores), "violations"),
+        lambda: materialize(distribution(scores), "profiles"),
+    )
+    judged = derive(runs, run_version=trimmed("run_version")).join(violations, "run_id")
+    judged = judged.join(profiles.withColumnRenamed("row_count", "scored_rows"), "run_id", "left")
     has_manifest = (
         f"{matches('run_version', _VERSION_PATTERN)}"
         f" AND {matches('dataset_fingerprint', '[0-9a-f]{64}')}"

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.functions.sql import call
+from shiftgauge.functions.sql import any_of, call, double
 from shiftgauge.operators.dedupe import first_per_key
 from shiftgauge.operators.frames import aggregate, spread
 
@@ -31,12 +31,17 @@ def net(changes: DataFrame) -> DataFrame:
 
 
 def near(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Narrow a history to the range of keys that the changes span.
+    """Narrow a history to a few ranges of an integer key that cover all the changes.
 
     Ids tend to rise with time, so Parquet statistics let the scan skip most of the old files.
+    The changes are grouped by their order of distance from the typical id, which gives at most 67
+    ranges and keeps one stray id from pulling in everything between it and the rest.
     """
-    low, high = changes.agg(F.min(key), F.max(key)).collect()[0]
-    return history.where(F.col(key).between(F.lit(low), F.lit(high)))
+    typical = changes.agg(F.percentile_approx(key, 0.5, 100)).collect()[0][0] or 0
+    distance = f"({key} - {double(typical)})"
+    ring = f"signum({distance}) * floor(log(4, 4 + abs({distance}))) AS ring"
+    ranges = aggregate(changes, [ring], low=f"min({key})", high=f"max({key})").collect()
+    return history.where(any_of(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges))
 
 
 def first_per_key_changes(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.functions.text import content_hash
+from shiftgauge.functions.hashing import content_hash
 from shiftgauge.operators.frames import aggregate, derive, keep_computed, spread
 
 

@@ -28,7 +28,7 @@ def run_analytics(spark: SparkSession, input_dir: str, output_dir: str) -> Entry
         "team_summary": lambda: summaries.team_summary(scores),
         "risk_distribution": lambda: summaries.level_distribution(scores),
         "daily_trends": lambda: summaries.trends_by_day(features),
-        "feature_correlations": lambda: summaries.correlation_matrix(features).coalesce(1),
+        "feature_correlations": lambda: summaries.correlation_matrix(features),
     }
     with Journal(spark, output_dir).publish() as entry:
         written = map_concurrently(

@@ -12,6 +12,7 @@ from shiftgauge.errors import check_amount
 from shiftgauge.evaluation.metrics import confusion
 from shiftgauge.evaluation.predictions import SQUARED_ERROR, usable
 from shiftgauge.functions.dates import week_start
+from shiftgauge.functions.sql import day_literal
 from shiftgauge.modelling.dataset import MODEL_FEATURES
 from shiftgauge.modelling.models import LogisticModel, Model, SingleClassError
 from shiftgauge.modelling.registry import Decision, ModelRegistry, Version
@@ -120,13 +121,15 @@ class WeeklyReview:
 
     def _accuracy(self, model: Model, week: datetime.date) -> float | None:
         """``None`` if the week's held-out rows lack a class."""
-        rows = self._rows.where(F.col("week") == week).where("side = 'test'")
+        rows = self._rows.where(f"side = 'test' AND week = {day_literal(week)}")
         found = confusion(derive(model.predict(rows), model="'candidate'")).collect()
         return found[0].balanced_accuracy if found else None
 
     def _assess(self, champion: Version, week: datetime.date) -> Decision:
         """Compare this week with the last one that the champion was fitted on."""
-        both_weeks = self._rows.where(F.col("week").isin(champion.week_start, week))
+        both_weeks = self._rows.where(
+            f"week IN ({day_literal(champion.week_start)}, {day_literal(week)})"
+        )
         drift, accuracy = concurrently(
             self._rows.sparkSession,
             lambda: weekly_drift(both_weeks, MODEL_FEATURES).collect(),
@@ -166,7 +169,7 @@ class WeeklyReview:
 
     def _challenge(self, decision: Decision, handled_run: int | None = None) -> None:
         """Fit and register a new version. It serves if it is the first, or beats the champion."""
-        known = self._rows.where(F.col("week") <= decision.week_start)
+        known = self._rows.where(f"week <= {day_literal(decision.week_start)}")
         try:
             model = LogisticModel.fit(known.where("side = 'train'"))
         except SingleClassError:

@@ -26,7 +26,7 @@ class Source:
 def open_source(spark: SparkSession, input_dir: str) -> Source:
     """Clean raw feeds, or check and use tables that preprocessing has cleaned already."""
     feeds, published = load_feeds(spark, input_dir), Journal(spark, input_dir)
-    if published.absent(QUALITY_REPORT):
+    if not published.holds(QUALITY_REPORT):
         prepared, status = concurrently(
             spark, lambda: prepare_agent_days(feeds), lambda: quality_status(feeds)
         )

@@ -31,7 +31,7 @@ from shiftgauge.modelling.split import SEED, TEST_SHARE, check_test_share, split
 from shiftgauge.operators.frames import union_all
 from shiftgauge.plans.scoring import SCORING_MANIFEST
 from shiftgauge.plans.source import open_source
-from shiftgauge.scoring.scores import add_components, add_risk_score, latest_per_agent
+from shiftgauge.scoring.scores import current_scores
 from shiftgauge.session import concurrently
 from shiftgauge.sources.journal import Entry, Journal
 
@@ -86,7 +86,7 @@ def _evaluate(
     metrics, comparisons, _ = concurrently(
         entry.spark,
         lambda: entry.write_table("model_metrics", evaluate_models(predictions)).collect(),
-        compare_with_scores(predictions, test_scores).collect,
+        lambda: compare_with_scores(predictions, test_scores).collect(),
         lambda: entry.write_tables(
             {"calibration": calibration(predictions), "team_errors": errors_by_team(predictions)}
         ),
@@ -139,8 +139,7 @@ def run_training(
             for model in models:
                 model.save(spark, entry.path(model.name))
 
-        latest = split.take(latest_per_agent(features), "test")
-        test_scores = add_risk_score(add_components(latest))
+        test_scores = split.take(current_scores(features), "test")
         evaluation, _ = concurrently(
             spark, lambda: _evaluate(entry, models, test_rows, test_scores), save_models
         )

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shiftgauge.functions.cells import is_valid
+from shiftgauge.functions.hashing import hash_halves
 from shiftgauge.functions.sql import case_when, has_values, identifier, sum_of, text_at
-from shiftgauge.functions.text import hash_halves
 from shiftgauge.operators.frames import aggregate, derive, literal_table, union_all
 from shiftgauge.quality.reading import missing_flag, parse_cells, valid_values
 from shiftgauge.schema import FEEDS, ROW_NO, ColumnRule, Feed, Kind

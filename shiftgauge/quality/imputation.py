@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftgauge.functions.sql import day_literal
 from shiftgauge.operators.modes import commonest_text, commonest_values
 from shiftgauge.operators.quantiles import column_quantiles
 from shiftgauge.schema import ColumnRule, Kind
@@ -86,7 +87,9 @@ def apply_fills(rows: DataFrame, fills: Iterable[Fill]) -> DataFrame:
     """Fill the gaps, then round whole numbers half to even."""
     filled = {}
     for fill in fills:
-        value = F.coalesce(fill.rule.name, F.lit(fill.value))
+        is_day = fill.rule.kind is Kind.DATE
+        stand_in = F.expr(day_literal(fill.value)) if is_day else F.lit(fill.value)
+        value = F.coalesce(fill.rule.name, stand_in)
         is_whole = fill.rule.kind is Kind.WHOLE
         filled[fill.rule.name] = F.rint(value).cast("long") if is_whole else value
     return rows.withColumns(filled)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import raise_if_any
+from shiftgauge.functions.hashing import content_hash
 from shiftgauge.functions.sql import constant, has_values, text_at
-from shiftgauge.functions.text import content_hash
 from shiftgauge.operators.frames import aggregate, pinned, spread, union_all
 from shiftgauge.operators.lookup import Lookup
 from shiftgauge.quality.cleaning import agent_ids

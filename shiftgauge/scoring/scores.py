@@ -76,6 +76,11 @@ def add_risk_score(components: DataFrame, weights: Weights = DEFAULT_WEIGHTS) ->
     return _weigh(components, {part: weights.of(part) for part in COMPONENTS})
 
 
+def current_scores(features: DataFrame) -> DataFrame:
+    """Each agent's latest row with its score under the default weights, without explanations."""
+    return add_risk_score(add_components(latest_per_agent(features)))
+
+
 def score_agents(
     features: DataFrame, weights: Weights = DEFAULT_WEIGHTS, *, latest_only: bool = True
 ) -> DataFrame:

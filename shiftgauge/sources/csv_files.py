@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftgauge.errors import DataError
 from shiftgauge.functions import csv_text
 from shiftgauge.functions.sql import all_of, any_of, identifier
+from shiftgauge.operators.frames import derive
 from shiftgauge.operators.ordered import number_in_file_order, number_rows
 from shiftgauge.schema import MISSING_MARKERS, RECEIVED_AT, ROW_NO
 from shiftgauge.sources.csv_lines import records_from_lines
@@ -20,12 +22,16 @@ logger = logging.getLogger(__name__)
 # A file above this size is divided among tasks.
 WHOLE_FILE_BYTES = 256 * 2**20
 
+_MISFIT = "_misfit"
+_BROKEN = "_broken"
+
 # RFC 4180: quotes are doubled, a backslash is ordinary text, and padding belongs to the cell.
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "columnNameOfCorruptRecord": _MISFIT,
 }
 
 
@@ -44,9 +50,14 @@ def read_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MA
 
     All files must have the same header and line ending. Extra columns are kept. Unless the export
     brings its own ``row_no``, records are numbered from 1 in the order of file name and position.
+
+    The text is parsed once and stored. A short record is padded with nulls, but one that would
+    lose cells, by being too long or by ending inside quotes, is an error.
     """
     large = spark.read.format("binaryFile").load(path).where(F.col("length") > WHOLE_FILE_BYTES)
-    cells = _read_whole(spark, path) if large.isEmpty() else _read_divided(spark, path)
+    records = _read_whole(spark, path) if large.isEmpty() else _read_divided(spark, path)
+    if broken := records.where(_BROKEN).count():
+        raise DataError(f"{broken} records have too many cells or an unclosed quote")
     metadata_types = {ROW_NO: "bigint", RECEIVED_AT: "timestamp"}
     missing = [F.lit(marker) for marker in ("", *markers)]
 
@@ -56,29 +67,50 @@ def read_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MA
             return cell.try_cast(metadata_types[name]).alias(name)
         return F.when(~cell.isin(missing), cell).alias(name)
 
-    return cells.select(*map(loaded, cells.columns))
+    return records.select(*(loaded(name) for name in records.columns if name != _BROKEN))
+
+
+def _schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{identifier(name)} string" for name in [*names, _MISFIT])
+
+
+def _flag_broken(parsed: DataFrame, width: int | None = None) -> DataFrame:
+    """Spark keeps the text of a record that does not fit the header. Tell why it does not."""
+    is_long = f"size({csv_text.fields(_MISFIT)}) > {width or len(parsed.columns) - 1}"
+    is_broken = f"(NOT {csv_text.is_well_quoted(_MISFIT)} OR {is_long}) IS TRUE"
+    return derive(parsed, **{_BROKEN: is_broken}).drop(_MISFIT)
+
+
+def _header(spark: SparkSession, path: str, **options: bool | str) -> DataFrame:
+    return spark.read.options(**_DIALECT, **options, header=True).csv(path)
 
 
-def _reader(spark: SparkSession, **options: bool | str) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, **options, header=True, enforceSchema=False)
+def _scan(spark: SparkSession, path: str, **options: bool | str) -> DataFrame:
+    """A lone file's header is not checked, since an unnamed column would fail the check."""
+    first = _header(spark, path, **options)
+    reader = spark.read.options(**_DIALECT, **options, header=True)
+    return reader.csv(path, _schema(first.columns), enforceSchema=len(first.inputFiles()) == 1)
 
 
-def _with_row_no(scan: DataFrame) -> DataFrame:
-    if ROW_NO in scan.columns or not scan.columns:
-        return scan
-    return number_in_file_order(scan, ROW_NO).select(ROW_NO, *map(identifier, scan.columns))
+def _store(records: DataFrame) -> DataFrame:
+    if ROW_NO in records.columns:
+        return materialize(records, "csv-records")
+    return number_in_file_order(records, ROW_NO).select(ROW_NO, *map(identifier, records.columns))
 
 
 def _read_whole(spark: SparkSession, path: str) -> DataFrame:
     """One task per file, which is what Spark's reader needs to allow line breaks in quotes."""
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if not (first_line and first_line.value.endswith("\r")):
-        return _with_row_no(_reader(spark, multiLine=True).csv(path))
+    first_line = spark.read.text(path, lineSep="\n").where(r"value NOT IN ('', '\r')").first()
+    if first_line is None:
+        raise DataError("there is no header")
+    if not first_line.value.endswith("\r"):
+        return _store(_flag_broken(_scan(spark, path, multiLine=True)))
 
     # Once the parser takes CRLF for the record end, it also rewrites CRLF inside quotes. So
     # records are cut at the line feed, and the carriage return is taken off their last cell.
-    rows = _reader(spark, multiLine=True, lineSep="\n").csv(path)
-    cells = [identifier(name) for name in rows.columns]
+    rows = _scan(spark, path, multiLine=True, lineSep="\n")
+    names = rows.drop(_MISFIT).columns
+    cells = [identifier(name) for name in names]
 
     def is_last(place: int) -> str:
         return all_of(f"{later} IS NULL" for later in cells[place + 1 :])
@@ -86,10 +118,10 @@ def _read_whole(spark: SparkSession, path: str) -> DataFrame:
     stripped = [
         f"if({is_last(place)}, {csv_text.without_return(cell)}, {cell})"
         f" AS {identifier(name.removesuffix('\r'))}"
-        for place, (name, cell) in enumerate(zip(rows.columns, cells))
+        for place, (name, cell) in enumerate(zip(names, cells))
     ]
     records = rows.where(rf"NOT ({cells[0]} <=> '\r' AND {is_last(0)})")
-    return _with_row_no(records.selectExpr(*stripped))
+    return _store(_flag_broken(records.selectExpr(*stripped, _MISFIT)))
 
 
 def _read_divided(spark: SparkSession, path: str) -> DataFrame:
@@ -97,15 +129,16 @@ def _read_divided(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep="\n")
     inner_return = rf"contains({csv_text.without_return('value')}, '\r')"
     if lines.where(any_of([csv_text.has_odd_quotes("value"), inner_return])).isEmpty():
-        return _with_row_no(_reader(spark).csv(path))
+        return _store(_flag_broken(_scan(spark, path)))
 
     records = records_from_lines(lines)
     if records is None:
         logger.warning("%s is not regular enough to divide; each file is read by one task", path)
         return _read_whole(spark, path)
-    names = _reader(spark, multiLine=True).csv(path).columns
-    schema = ", ".join(f"{identifier(name)} string" for name in names)
-    cells = records.select("line", F.from_csv("value", schema, _DIALECT).alias("cells"))
-    if ROW_NO in names:
-        return materialize(cells.select("cells.*"), "csv-records")
-    return number_rows(cells, ["line"], ROW_NO).select(ROW_NO, "cells.*")
+    names = _header(spark, path, multiLine=True).columns
+    numbering = [] if ROW_NO in names else [ROW_NO]
+    if numbering:
+        records = number_rows(records, ["line"], ROW_NO)
+    cells = F.from_csv("value", _schema(names), _DIALECT).alias("cells")
+    parsed = records.select(*numbering, cells).select(*numbering, "cells.*")
+    return _store(_flag_broken(parsed, len(names)))

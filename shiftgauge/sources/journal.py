@@ -154,10 +154,13 @@ class Journal:
         with self.publish() as entry:
             return entry.write_tables(tables)
 
+    def holds(self, name: str) -> bool:
+        """Whether the newest entry has an output of that name."""
+        return bool(self.entries) and files.exists(self.spark, self.latest.path(name))
+
     def absent(self, *names: str) -> list[str]:
         """Describe each of the named outputs that the newest entry lacks."""
-        present = files.children(self.spark, self.latest.path()) if self.entries else []
-        return [f"{name} is absent from {self.root}" for name in names if name not in present]
+        return [f"{name} is absent from {self.root}" for name in names if not self.holds(name)]
 
     def appended(self, name: str, *pending: Entry) -> DataFrame | None:
         """All rows that the entries, and any uncommitted ones, added to a table; else ``None``."""

@@ -43,5 +43,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and return them as a scan of the written table."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    # Only Spark reads these files, so they can use the newer encodings, which pack ids far tighter.
+    rows.write.option("parquet.writer.version", "v2").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

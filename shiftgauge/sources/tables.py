@@ -60,7 +60,7 @@ def load_feeds(
             else:
                 problems.append(f"{name} is absent from {data_dir}")
                 return None
-        except (PySparkException, Py4JJavaError) as error:
+        except (DataError, PySparkException, Py4JJavaError) as error:
             cause = str(getattr(error, "java_exception", error)).partition("\n")[0]
             problems.append(f"{name} is unreadable ({cause})")
             return None

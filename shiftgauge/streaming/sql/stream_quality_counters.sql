@@ -1,6 +1,6 @@
 -- The faults of the call feed per hour of arrival.
 -- uses: read_calls, read_cells
-SELECT make_timestamp(epoch_us(received_at) // 3600000000 * 3600000000) AS hour_start,
+SELECT date_trunc('hour', make_timestamp(epoch_us(received_at))) AS hour_start,
     count(DISTINCT row_no) AS row_count,
     count(DISTINCT row_no) FILTER (kind IN ('id', 'date') AND class != 'valid') AS keyless_rows,
     count(*) FILTER (class = 'missing') AS missing_cells,

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
+from shiftgauge.functions.sql import all_of
+from shiftgauge.operators.frames import derive
 from shiftgauge.quality.reading import complete_rows
-from shiftgauge.schema import CALLS, RECEIVED_AT, ROW_NO, TRANSCRIPTS, Feed
+from shiftgauge.schema import CALL_PAIR, CALLS, RECEIVED_AT, ROW_NO, TRANSCRIPTS, Feed
 from shiftgauge.streaming.job import StreamJob
 
 
@@ -36,16 +38,20 @@ class CallToneJoin(StreamJob):
 
     def _side(self, raw: DataFrame, feed: Feed, *measures: str) -> DataFrame:
         rows = complete_rows(raw, feed).select(ROW_NO, RECEIVED_AT, *feed.required, *measures)
+        # A watermark starts in 1970, and would at once drop the rows of a sender without a clock.
+        rows = derive(rows, event_time=f"greatest({RECEIVED_AT}, timestamp_seconds(1))")
         if self._max_disorder is not None:
-            rows = rows.withWatermark(RECEIVED_AT, self._max_disorder)
+            rows = rows.withWatermark("event_time", self._max_disorder)
         return rows.alias(feed.name)
 
+    def _is_within_wait(self, moment: str) -> str:
+        earliest, latest = f"calls.{moment} - {self._wait}", f"calls.{moment} + {self._wait}"
+        return f"transcripts.{moment} >= {earliest} AND transcripts.{moment} <= {latest}"
+
     def transform(self, calls: DataFrame, transcripts: DataFrame) -> DataFrame:
         """An interval join of the two streams. No text enters its state."""
-        is_match = f"""calls.call_id = transcripts.call_id
-            AND calls.transcript_id = transcripts.transcript_id
-            AND transcripts.{RECEIVED_AT} >= calls.{RECEIVED_AT} - {self._wait}
-            AND transcripts.{RECEIVED_AT} <= calls.{RECEIVED_AT} + {self._wait}"""
+        same_ids = (f"calls.{name} = transcripts.{name}" for name in CALL_PAIR)
+        is_match = all_of([*same_ids, *map(self._is_within_wait, ("event_time", RECEIVED_AT))])
         tone = self._side(transcripts, TRANSCRIPTS, "sentiment_label", "sentiment_score")
         matches = self._side(calls, CALLS).join(tone, F.expr(is_match))
         return matches.selectExpr(

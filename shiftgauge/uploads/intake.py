@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shiftgauge.functions import csv_text
 from shiftgauge.functions.cells import is_missing
+from shiftgauge.functions.hashing import names_hash
 from shiftgauge.functions.sql import call, case_when, constant, text_array
-from shiftgauge.functions.text import names_hash
 from shiftgauge.operators.checks import require_columns
 from shiftgauge.operators.frames import derive, keep_computed
 from shiftgauge.operators.ordered import with_previous

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import json
 
@@ -138,3 +139,9 @@ def test_the_audit_notices_lost_rows(spark, tmp_path, monkeypatch):
 def test_a_single_week_has_nothing_to_drift_from(spark):
     rows = literal_table(spark, [(day(0), 1.0), (day(6), 2.0)], "metric_date date, x double")
     assert weekly_drift(rows, ["x"]).isEmpty()
+
+
+def test_a_mistyped_year_is_a_week_like_any_other(spark):
+    days = [(datetime.date(26, 3, 2), 1.0), (day(0), 1.0), (day(1), 2.0)]
+    drift = weekly_drift(literal_table(spark, days, "metric_date date, x double"), ["x"])
+    assert_rows(drift.select("week_start", "ks_distance"), [(day(0), 0.5)])

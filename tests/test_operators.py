@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shiftgauge.operators.changes import first_per_key_changes, join_changes, net
+from shiftgauge.operators.changes import first_per_key_changes, join_changes, near, net
 from shiftgauge.operators.checks import guard
 from shiftgauge.operators.frames import literal_table
 from shiftgauge.operators.lookup import Lookup
@@ -129,6 +129,13 @@ def test_changes_add_up_to_a_rebuild(spark):
     assert_rows(net(found), [(*pair, sign) for pair, sign in difference.items() if sign])
 
 
+def test_a_stray_id_does_not_widen_the_history_that_is_read(spark):
+    ids = [1, *range(9000, 9100), 2**63 - 1]
+    changes = literal_table(spark, [(key,) for key in ids], "id long")
+    assert_rows(near(spark.range(10_000), changes, "id"), [(key,) for key in ids[:-1]])
+    assert near(spark.range(10_000), changes.limit(0), "id").isEmpty()
+
+
 def test_a_guard_survives_column_pruning(rows):
     with pytest.raises(PySparkException, match="negative amount"):
         guard(rows.repartition(2), "amount >= 0", "negative amount").select("key").count()

@@ -80,6 +80,26 @@ def test_stray_quotes_never_merge_records(splitting, tmp_path, caplog):
     assert "one task" in caplog.text
 
 
+@pytest.mark.parametrize("session", ["spark", "splitting"])
+def test_records_that_would_lose_cells_are_refused(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
+    # Deliberately broken files, made up for the test.
+    contents = {"agents": "a,b\n1,2,3\n", "calls": 'a,b\n"cut off,2\n3,4\n', "timeoff": ""}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    with pytest.raises(DataError) as raised:
+        load_feeds(spark, tmp_path, contents)
+    assert [problem.split(" (")[0] for problem in raised.value.problems] == [
+        f"{name} is unreadable" for name in contents
+    ]
+
+
+def test_short_records_and_unnamed_columns_are_loaded(spark, tmp_path):
+    (tmp_path / "t.csv").write_text(',a,b\n0,x,y\n1,"short, quoted"\n')
+    loaded = read_csv(spark, f"{tmp_path}/t.csv")
+    assert_rows(loaded, [(1, "0", "x", "y"), (2, "1", "short, quoted", None)])
+
+
 def test_markers_are_a_parameter(spark, tmp_path):
     (tmp_path / "t.csv").write_text("row_no,cell\n1,N/A\n2,nil\n")
     assert_rows(read_csv(spark, f"{tmp_path}/t.csv", ["nil"]), [(1, "N/A"), (2, None)])

@@ -119,6 +119,18 @@ def test_rows_behind_the_watermark_are_not_lost_silently(spark, tmp_path):
         arrive(NOON - datetime.timedelta(days=30))
 
 
+def test_tone_join_takes_unset_clocks_and_frees_its_state(spark, tmp_path):
+    epoch = datetime.datetime.fromtimestamp(0, datetime.UTC)
+    long_before = epoch - datetime.timedelta(days=3)
+    for name, second in {"calls": epoch, "transcripts": long_before}.items():
+        deliver_changes(tmp_path, name, [{"received_at": t} for t in (epoch, second, NOON)])
+    job = CallToneJoin(spark, tmp_path / "state")
+    query = job.start(*(read_stream(spark, tmp_path, name) for name in ("calls", "transcripts")))
+    query.awaitTermination()
+    assert_rows(job.result().select("call_id"), [(1,), (3,)])
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
 @pytest.mark.parametrize(
     ("job", "table", "definition"),
     [
