@@ -119,7 +119,7 @@ def handling_time_quantiles(calls: DataFrame, agents: DataFrame) -> DataFrame:
     """
     teams = Lookup(agents.select("agent_id", "team"), "agent_id")
     sketches = aggregate(
-        teams.attach(calls.select("call_id", "agent_id", *CALLS.screened), ["call_id"]),
+        teams.attach(calls.select("agent_id", *CALLS.screened)),
         ["team"],
         call_count="count(*)",
         **{

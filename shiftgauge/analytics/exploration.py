@@ -105,7 +105,7 @@ def ratio_history(features: DataFrame, scores: DataFrame, selection: Selection)
         **{f"mean_{name}": f"avg({name})" for name in BASELINE_RATIOS},
     )
     history = selection.history(features, scores)
-    rows = Lookup(daily_means, "metric_date").attach(history, ["agent_id"])
+    rows = Lookup(daily_means, "metric_date").attach(history)
     series = [
         {
             "series": constant(name),

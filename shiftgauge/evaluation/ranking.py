@@ -74,7 +74,7 @@ def precision_recall(predictions: DataFrame) -> DataFrame:
     )
     curve = materialize(steps, "precision-recall")
     areas = aggregate(curve, ["model"], average_precision="sum(precision * recall_gain)")
-    return Lookup(areas, "model").attach(curve.drop("recall_gain"), ["step_no"])
+    return Lookup(areas, "model").attach(curve.drop("recall_gain"))
 
 
 def weekly_auc_estimates(predictions: DataFrame) -> DataFrame:

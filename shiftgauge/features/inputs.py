@@ -1,7 +1,7 @@
 """From a data folder to agent-days and features, by the shortest way that the folder allows.
 
 Raw feeds are cleaned first, in just the columns that features use. The output of preprocessing is
-only checked and summed, and the output of scoring already holds the features.
+only checked and summed, and the output of scoring or of a refresh already holds the features.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.features.agent_days import (
+    AGENT_DAY,
     DEFAULT_WINDOW,
     FEATURE_TABLE,
     TARGET,
@@ -22,6 +23,7 @@ from shiftgauge.features.roster import CONTEXT_COLUMNS, Roster, build_roster
 from shiftgauge.quality.cleaning import PAIRED_FEEDS, CleanFeeds
 from shiftgauge.quality.report import QUALITY_REPORT
 from shiftgauge.session import concurrently
+from shiftgauge.sources.incremental import IncrementalTables
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import Feeds, load_feeds
@@ -61,18 +63,21 @@ def open_agent_days(spark: SparkSession, data_dir: str) -> tuple[Roster, DataFra
     return cleaned_agent_days(feeds) if is_cleaned else prepare_agent_days(feeds)
 
 
+def published_features(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The feature table that scoring or an incremental refresh keeps in a folder, if any."""
+    return IncrementalTables(spark, data_dir, {FEATURE_TABLE: AGENT_DAY}).current(FEATURE_TABLE)
+
+
 def load_agent_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The agent-days of raw or preprocessed feeds, or of the output of scoring."""
-    published = Journal(spark, data_dir)
-    if FEATURE_TABLE in published.tables:
-        return published.latest.table(FEATURE_TABLE)
-    return open_agent_days(spark, data_dir)[1]
+    """The agent-days of raw or preprocessed feeds, or of published features."""
+    published = published_features(spark, data_dir)
+    return open_agent_days(spark, data_dir)[1] if published is None else published
 
 
 def load_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The full feature table of such a folder. Published means are reused if the window agrees."""
     days = load_agent_days(spark, data_dir)
-    if "window_rows" in days.columns and days.select("window_rows").first()[0] == window:
+    if "window_rows" in days.columns and days.select("window_rows").first() == (window,):
         return days
     return rolling_features(days, window)
 
@@ -80,5 +85,5 @@ def load_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_WIND
 def load_stored_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Some feature columns for several passes: computed once, unless they are published already."""
     features = load_features(spark, data_dir).select(*columns)
-    is_published = FEATURE_TABLE in Journal(spark, data_dir).tables
+    is_published = published_features(spark, data_dir) is not None
     return features if is_published else materialize(features, "features")

@@ -41,7 +41,7 @@ def predict_unseen_teams(rows: DataFrame, folds: int = 3) -> DataFrame:
     check_integer("folds", folds, minimum=2)
     teams = number_rows(rows.select("team").distinct(), ["team"], "place")
     dealt = Lookup(teams.selectExpr("team", f"int((place - 1) % {folds}) AS fold"), "team")
-    folded = dealt.attach(rows, AGENT_DAY)
+    folded = dealt.attach(rows)
     if not dealt.is_small:
         folded = materialize(folded, "folds")
     models = map_concurrently(

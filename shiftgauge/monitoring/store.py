@@ -83,7 +83,7 @@ class RunStore:
     @staticmethod
     def _reduced(scores: DataFrame, stored: DataFrame) -> DataFrame:
         versions = Lookup(stored.select("run_id", "run_version"), "run_id")
-        return versions.attach(scores, ["agent_id"]).select("run_version", *REDUCED_COLUMNS)
+        return versions.attach(scores).select("run_version", *REDUCED_COLUMNS)
 
     def _create_baseline(self, stored: DataFrame, path: str) -> None:
         if files.exists(self._journal.spark, path):

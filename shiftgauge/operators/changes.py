@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shiftgauge.functions.sql import any_of, call, double
 from shiftgauge.operators.dedupe import first_per_key
 from shiftgauge.operators.frames import aggregate, spread
+from shiftgauge.operators.lookup import Lookup
 
 SIGN = "sign"
 
@@ -55,7 +56,8 @@ def first_per_key_changes(
     if history is None:
         return first_per_key(changes, [key], [order])
     columns = [order, *(name for name in changes.columns if name not in (order, SIGN))]
-    rivals = near(history, changes, key).join(changes.select(key).distinct(), key, "left_semi")
+    touched = Lookup(changes.select(key).distinct(), key)
+    rivals = touched.attach(near(history, changes, key), "left_semi")
     tallies = aggregate(
         rivals.withColumn("_old", F.lit(1)).unionByName(changes.withColumn("_old", F.lit(0))),
         columns,

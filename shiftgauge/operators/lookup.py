@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.operators.frames import aggregate
-from shiftgauge.sources.scratch import materialize
+from shiftgauge.operators.frames import aggregate, pinned
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -19,48 +16,40 @@ _ROW_OVERHEAD_BYTES = 48
 class Lookup:
     """A table with one row per key, measured once so that each join can take the safe way.
 
-    A small table is broadcast. A larger one is joined through a shuffle in which the rows of
-    every hot key are salted over as many tasks as their number calls for.
+    A small table is broadcast. Of a larger one, only the rows of the hot keys are, so their facts
+    stay in the tasks that read them, even if they are all copies of one row. The other facts are
+    joined through a shuffle, which is even without them.
     """
 
-    def __init__(self, rows: DataFrame, key: str, broadcast_bytes: int | None = None) -> None:
+    def __init__(self, rows: DataFrame, key: str) -> None:
         self.rows = rows
         self.key = key
         row_bytes = f"{_ROW_OVERHEAD_BYTES} + octet_length(string(struct(*)))"
         size = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
-        self.is_small = size <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes)
+        self.is_small = size <= BROADCAST_BYTES
 
     def attach(
-        self,
-        facts: DataFrame,
-        spread_by: Sequence[str],
-        how: str = "inner",
-        skewed_like: DataFrame | None = None,
+        self, facts: DataFrame, how: str = "inner", skewed_like: DataFrame | None = None
     ) -> DataFrame:
-        """Join ``facts`` (the left side) to the table.
+        """Join ``facts`` to the table, by an inner join or any kind of left join.
 
-        ``spread_by`` names columns that tell the rows of one key apart. The salt is their hash,
-        so a retried task sends every row to the same place as before. Hot keys are looked for in
-        ``skewed_like`` if that is given, which spares computing costly facts twice.
+        Hot keys are looked for in ``skewed_like`` if that is given, which spares computing costly
+        facts just to count them.
         """
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
-
         hot = F.broadcast(self._hot_keys(facts if skewed_like is None else skewed_like))
+        if hot.isEmpty():
+            return facts.join(self.rows, self.key, how)
 
-        def with_salts(rows: DataFrame) -> DataFrame:
-            joined = rows.join(hot, F.expr(f"{self.key} <=> _hot_key"), "left")
-            return joined.fillna({"_salts": 1}).drop("_hot_key")
-
-        salted = with_salts(facts).withColumn("_salt", F.pmod(F.hash(*spread_by), "_salts"))
-        copied = with_salts(self.rows).selectExpr("*", "explode(sequence(0, _salts - 1)) AS _salt")
-        joined = salted.drop("_salts").join(copied.drop("_salts"), [self.key, "_salt"], how)
-        return joined.drop("_salt")
+        is_hot = F.expr(f"{self.key} <=> _hot_key")
+        hot_rows = F.broadcast(self.rows.join(hot, is_hot, "left_semi"))
+        in_place = facts.join(hot, is_hot, "left_semi").join(hot_rows, self.key, how)
+        shuffled = facts.join(hot, is_hot, "left_anti").join(self.rows, self.key, how)
+        return in_place.union(shuffled)
 
     def _hot_keys(self, facts: DataFrame) -> DataFrame:
-        """The keys with more than a quarter of a partition's share: at most four per partition."""
-        shares = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts = materialize(aggregate(facts, [self.key], _rows="count(*)"), "key-counts")
-        total = counts.agg(F.sum("_rows")).collect()[0][0] or 1
-        salts = f"int(ceil(_rows / {total} * {shares})) AS _salts"
-        return counts.selectExpr(f"{self.key} AS _hot_key", salts).where("_salts > 1")
+        """The keys with more than a shuffle partition's share, so fewer keys than partitions."""
+        share = facts.count() // int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = aggregate(facts, [f"{self.key} AS _hot_key"], copies="count(*)")
+        return pinned(counts.where(f"copies > {share}").drop("copies"))

@@ -11,23 +11,13 @@ from shiftgauge.functions.dates import utc_date
 from shiftgauge.functions.sql import constant, identifier
 from shiftgauge.operators.frames import aggregate, by_table, derive, literal_table
 from shiftgauge.operators.lookup import Lookup
-from shiftgauge.schema import RECEIVED_AT, ROW_NO
+from shiftgauge.schema import FEEDS, RECEIVED_AT
 from shiftgauge.session import map_concurrently
 from shiftgauge.sources.journal import Entry, Journal
 from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import Feeds
 
-# The tables with personal records, each with columns that tell one owner's rows apart.
-PERSONAL_TABLES = {
-    "agents": [ROW_NO],
-    "timeoff": [ROW_NO],
-    "calls": [ROW_NO],
-    "transcripts": [ROW_NO],
-    "daily_labels": [ROW_NO],
-    "call_corrections": ["correction_id"],
-    "past_predictions": ["model", "metric_date", "probability"],
-    "past_scores": ["run_id", "metric_date", "risk_score"],
-}
+PERSONAL_TABLES = (*FEEDS, "call_corrections", "past_predictions", "past_scores")
 
 _AUDIT_SCHEMA = (
     "table_name string, rows_before long, rows_removed long, rows_after long, rows_blocked long"
@@ -54,7 +44,7 @@ def agent_standing(requests: DataFrame) -> DataFrame:
 def _owners(standing: DataFrame, calls: DataFrame) -> tuple[Lookup, Lookup]:
     """The standing by agent, and by call id for transcripts, which name no agent themselves."""
     by_agent = Lookup(materialize(standing, "agent-standing"), "agent_id")
-    owned = by_agent.attach(calls.where("call_id >= 1"), [ROW_NO])
+    owned = by_agent.attach(calls.where("call_id >= 1"))
     flags = {name: f"bool_or({name})" for name in standing.columns if name != "agent_id"}
     by_call = materialize(aggregate(owned, ["call_id"], **flags), "call-standing")
     return by_agent, Lookup(by_call, "call_id")
@@ -66,11 +56,11 @@ def _write_erased_copy(entry: Entry, name: str, rows: DataFrame, owners: Lookup)
     def tally(owned: DataFrame) -> tuple[int, int, int]:
         return owned.selectExpr("count(*)", "count_if(_erased)", "count_if(_blocked)").collect()[0]
 
-    source = owners.attach(rows, PERSONAL_TABLES[name], "left")
+    source = owners.attach(rows, "left")
     kept = source.where("_erased IS NOT TRUE").selectExpr(*map(identifier, rows.columns))
     copy = entry.write_table(name, kept)
     before, removed, _ = tally(source)
-    after, overlooked, blocked = tally(owners.attach(copy, PERSONAL_TABLES[name], "left"))
+    after, overlooked, blocked = tally(owners.attach(copy, "left"))
     if overlooked or after != before - removed:
         raise DataError(f"the copy of {name} is not the source without the erased rows")
     return name, before, removed, after, blocked
@@ -114,7 +104,7 @@ def expire_texts(
     period = datetime.timedelta(days=retention_days) // datetime.timedelta(microseconds=1)
     action = f"""CASE WHEN transcript_text IS NOT NULL AND {arrival} < {latest - period}L
         THEN if(_held, 'held', 'removed') END"""
-    judged = derive(held_calls.attach(transcripts, [ROW_NO], "left"), _action=action)
+    judged = derive(held_calls.attach(transcripts, "left"), _action=action)
     redacted = derive(judged, transcript_text="if(_action = 'removed', NULL, transcript_text)")
 
     day = f"{utc_date(RECEIVED_AT)} AS received_date"
@@ -148,12 +138,12 @@ def export_records(tables: Feeds, requests: DataFrame, output_dir: str) -> DataF
         ["call_id"],
         agent_id="if(min(agent_id) = max(agent_id), min(agent_id), NULL)",
     )
-    owned = by_agent.attach(owners, ["call_id"], skewed_like=tables["calls"]).drop("agent_id")
+    owned = by_agent.attach(owners, skewed_like=tables["calls"]).drop("agent_id")
     by_call = Lookup(materialize(owned, "requested-calls"), "call_id")
 
     def records(name: str) -> DataFrame:
         lookup = by_call if name == "transcripts" else by_agent
-        found = lookup.attach(tables[name], PERSONAL_TABLES[name])
+        found = lookup.attach(tables[name])
         return found.select("requester", *map(identifier, tables[name].columns))
 
     with Journal(requests.sparkSession, output_dir).publish() as entry:

@@ -128,7 +128,7 @@ class CleanFeeds:
             return rows.join(known, "agent_id", "left")
         # Only among calls can one agent hold any number of the survivors.
         owners = read_values(self.raw[feed.name].select("agent_id"), feed)
-        return Lookup(known, "agent_id").attach(rows, ["call_id"], "left", skewed_like=owners)
+        return Lookup(known, "agent_id").attach(rows, "left", skewed_like=owners)
 
     def _store(self, feed: Feed) -> None:
         rows = surviving_rows(self.raw[feed.name], feed, self._columns)

@@ -31,7 +31,7 @@ def judge_corrections(corrections: DataFrame, agents: DataFrame) -> DataFrame:
         WHEN _known IS NULL THEN 'unknown_agent'
         WHEN NOT {valid_measures} THEN 'invalid_measure'
     END"""
-    judged = known.attach(corrections, ["correction_id"], "left")
+    judged = known.attach(corrections, "left")
     return judged.selectExpr(*_CORRECTION_COLUMNS, f"{reason} AS rejection_reason")
 
 

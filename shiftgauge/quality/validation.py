@@ -95,7 +95,7 @@ def unmatched_id_pairs(raw: Feeds) -> DataFrame:
 
     result = lonely
     for shared in map_concurrently(lonely.sparkSession, ids_on_both_sides, CALL_PAIR).values():
-        result = shared.attach(result, spread_by=CALL_PAIR)
+        result = shared.attach(result, skewed_like=lonely)
     return result.select(*lonely.columns, *(f"{name}_elsewhere" for name in CALL_PAIR))
 
 

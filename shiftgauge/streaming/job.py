@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftgauge.errors import DataError
+from shiftgauge.sources import files
 from shiftgauge.sources.incremental import IncrementalTables
 from shiftgauge.sources.journal import Entry
 
@@ -34,6 +35,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         own = {self.table: self.keys} if self.keys else {}
         self.journal = IncrementalTables(spark, root, {**own, **self.upserts}, self.sums)
+        self._checkpoint = f"{self.journal.root}/_checkpoint"
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -56,12 +58,16 @@ class StreamJob(ABC):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` sink."""
+        # A new checkpoint counts its batches from 0 again, and they would pass for replays.
+        query_id = files.read_document(self.journal.spark, f"{self._checkpoint}/metadata")["id"]
+        if self.journal.notes.get("query_id", query_id) != query_id:
+            raise DataError(f"{self.journal.root} has lost its checkpoint; use a new folder")
         if self.journal.notes.get("batch_id", -1) >= batch_id:
             # Stateful operators only save their state for a batch if it is computed.
             batch.write.format("noop").mode("append").save()
             return
         with self.journal.append() as entry:
-            entry.notes["batch_id"] = batch_id
+            entry.notes.update(query_id=query_id, batch_id=batch_id)
             self.write(batch, entry)
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -70,7 +76,7 @@ class StreamJob(ABC):
         return (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.journal.root}/_checkpoint")
+            .option("checkpointLocation", self._checkpoint)
             .foreachBatch(self.apply_batch)
             .trigger(**trigger)
             .start()

@@ -1,4 +1,8 @@
-"""Attaching tone to calls while both feeds stream in."""
+"""Attaching tone to calls while both feeds stream in.
+
+A call and a transcript match if they share both ids and arrive within ``wait_hours`` of each
+other. Every match is appended once, and no text is kept.
+"""
 
 from __future__ import annotations
 
@@ -7,59 +11,105 @@ from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
 from shiftgauge.functions.sql import all_of
-from shiftgauge.operators.frames import derive
+from shiftgauge.operators.frames import derive, union_all
 from shiftgauge.quality.reading import complete_rows
 from shiftgauge.schema import CALL_PAIR, CALLS, RECEIVED_AT, ROW_NO, TRANSCRIPTS, Feed
+from shiftgauge.sources.journal import Entry
 from shiftgauge.streaming.job import StreamJob
 
+WAIT_HOURS = 48
 
-class CallToneJoin(StreamJob):
-    """Appends each call and transcript that share both ids and arrive within ``wait_hours``.
+_KEPT = {CALLS: ("agent_id", "call_date"), TRANSCRIPTS: ("sentiment_label", "sentiment_score")}
+_MICROSECONDS_PER_HOUR = 3_600_000_000
 
-    ``received_at`` is the time of arrival, so deliveries follow it closely, and rows that can no
-    longer find a partner leave the state. ``max_disorder`` is how far a delivery may lag behind
-    the newest arrival seen. Pass ``None`` to keep all rows, as when replaying an archive whose
-    files are in another order.
-    """
+
+def _arrivals(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The time of arrival is kept as a number, for which Parquet files have statistics."""
+    return complete_rows(raw, feed).selectExpr(
+        ROW_NO, *CALL_PAIR, *_KEPT[feed], f"unix_micros({RECEIVED_AT}) AS arrival"
+    )
+
+
+def _matches(calls: DataFrame, transcripts: DataFrame, wait: int, *conditions: str) -> DataFrame:
+    same_ids = [f"c.{name} = t.{name}" for name in CALL_PAIR]
+    is_match = all_of([*same_ids, f"abs(c.arrival - t.arrival) <= {wait}", *conditions])
+    joined = calls.alias("c").join(transcripts.alias("t"), F.expr(is_match))
+    return joined.selectExpr(
+        f"c.{ROW_NO} AS call_row_no",
+        f"t.{ROW_NO} AS transcript_row_no",
+        *(f"c.{name}" for name in ("call_id", *_KEPT[CALLS])),
+        *(f"t.{name}" for name in _KEPT[TRANSCRIPTS]),
+    )
+
+
+class _ToneJoin(StreamJob):
+    """What both ways of joining share."""
 
     table = "calls_with_tone"
 
+    def __init__(self, spark: SparkSession, root: str, wait_hours: int = WAIT_HOURS) -> None:
+        check_integer("wait_hours", wait_hours, minimum=0)
+        super().__init__(spark, root)
+        self._wait = wait_hours * _MICROSECONDS_PER_HOUR
+
+
+class CallToneJoin(_ToneJoin):
+    """Finds every match, in whatever order the files are delivered.
+
+    Rows wait in a Parquet table, of which a batch reads only the span of arrival times that can
+    hold its partners. The joins are batch joins, so Spark splits a much-repeated pair among tasks.
+    """
+
+    def transform(self, calls: DataFrame, transcripts: DataFrame) -> DataFrame:
+        """Both feeds as one stream, so that one checkpoint and one commit cover the two."""
+        return derive(_arrivals(calls, CALLS), is_call="true").unionByName(
+            derive(_arrivals(transcripts, TRANSCRIPTS), is_call="false"), allowMissingColumns=True
+        )
+
+    def write(self, batch: DataFrame, entry: Entry) -> None:
+        """Add the batch to the waiting rows, and append the matches that it has a part in."""
+        new = entry.write_table("arrivals", batch)
+        sides = [(new, new)]
+        if (earlier := self.journal.appended("arrivals")) is not None:
+            first, last = new.selectExpr("min(arrival)", "max(arrival)").fillna(0).collect()[0]
+            waiting = earlier.where(F.col("arrival").between(first - self._wait, last + self._wait))
+            sides = [(new, new.union(waiting)), (waiting, new)]
+        matches = (
+            _matches(calls.where("is_call"), transcripts.where("NOT is_call"), self._wait)
+            for calls, transcripts in sides
+        )
+        entry.write_table(self.table, union_all(matches))
+
+
+class OrderedToneJoin(_ToneJoin):
+    """A watermarked join of the two streams, which is cheaper for many small batches.
+
+    Rows wait in the state store until they can no longer find a partner. In return, no delivery
+    may lag more than ``max_disorder`` behind the newest arrival seen, or ``catch_up`` fails.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        wait_hours: int = 48,
-        max_disorder: str | None = "7 days",
+        max_disorder: str = "7 days",
+        wait_hours: int = WAIT_HOURS,
     ) -> None:
-        check_integer("wait_hours", wait_hours, minimum=0)
-        super().__init__(spark, root)
-        self._wait = f"INTERVAL {wait_hours} HOURS"
+        super().__init__(spark, root, wait_hours)
         self._max_disorder = max_disorder
 
-    def _side(self, raw: DataFrame, feed: Feed, *measures: str) -> DataFrame:
-        rows = complete_rows(raw, feed).select(ROW_NO, RECEIVED_AT, *feed.required, *measures)
+    def _watermarked(self, raw: DataFrame, feed: Feed) -> DataFrame:
         # A watermark starts in 1970, and would at once drop the rows of a sender without a clock.
-        rows = derive(rows, event_time=f"greatest({RECEIVED_AT}, timestamp_seconds(1))")
-        if self._max_disorder is not None:
-            rows = rows.withWatermark("event_time", self._max_disorder)
-        return rows.alias(feed.name)
-
-    def _is_within_wait(self, moment: str) -> str:
-        earliest, latest = f"calls.{moment} - {self._wait}", f"calls.{moment} + {self._wait}"
-        return f"transcripts.{moment} >= {earliest} AND transcripts.{moment} <= {latest}"
+        rows = derive(_arrivals(raw, feed), event_time="timestamp_micros(greatest(arrival, 1000))")
+        return rows.withWatermark("event_time", self._max_disorder)
 
     def transform(self, calls: DataFrame, transcripts: DataFrame) -> DataFrame:
-        """An interval join of the two streams. No text enters its state."""
-        same_ids = (f"calls.{name} = transcripts.{name}" for name in CALL_PAIR)
-        is_match = all_of([*same_ids, *map(self._is_within_wait, ("event_time", RECEIVED_AT))])
-        tone = self._side(transcripts, TRANSCRIPTS, "sentiment_label", "sentiment_score")
-        matches = self._side(calls, CALLS).join(tone, F.expr(is_match))
-        return matches.selectExpr(
-            f"calls.{ROW_NO} AS call_row_no",
-            f"transcripts.{ROW_NO} AS transcript_row_no",
-            "calls.call_id",
-            "agent_id",
-            "call_date",
-            "sentiment_label",
-            "sentiment_score",
+        """The wait is stated once more in event time, which tells Spark when to free its state."""
+        wait = f"INTERVAL {self._wait} MICROSECONDS"
+        return _matches(
+            self._watermarked(calls, CALLS),
+            self._watermarked(transcripts, TRANSCRIPTS),
+            self._wait,
+            f"t.event_time >= c.event_time - {wait}",
+            f"t.event_time <= c.event_time + {wait}",
         )

@@ -16,11 +16,13 @@ from shiftgauge.features.pressure import carry_pressure, find_overload_spells
 from shiftgauge.features.refresh import FeatureTable
 from shiftgauge.features.roster import build_roster
 from shiftgauge.operators.frames import derive, literal_table
+from shiftgauge.plain_sql import statement
 from shiftgauge.quality.cleaning import CleanFeeds
+from shiftgauge.scoring.queries import component_scores
 from shiftgauge.sources import incremental
 from shiftgauge.sources.tables import load_feeds
 from tests.building import day, feed
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +128,7 @@ def test_refreshes_in_any_order_equal_a_rebuild(spark, messy, tmp_path, monkeypa
     table = FeatureTable(spark, tmp_path)
     assert sorted(table.features().collect()) == sorted(rebuilt(feeds).collect())
     assert table.refresh(roster, feeds["calls"], feeds["transcripts"]).isEmpty()
+    assert_matches_sql(component_scores(spark, tmp_path), messy, statement("component_scores"))
 
 
 def test_a_refresh_writes_only_what_changed_and_survives_a_stop(spark, raw, tmp_path, monkeypatch):

@@ -90,17 +90,18 @@ def test_grouped_quantiles_are_exact(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, rows, how):
+def test_a_large_lookup_equals_a_plain_join(spark, rows, how):
     names = literal_table(spark, [("hot", 1), ("a", 2), ("unused", 3)], "key string, code int")
-    salted = Lookup(names, "key")
-    assert not salted.is_small
-    assert_rows(salted.attach(rows, ["place"], how), rows.join(names, "key", how))
+    large = Lookup(names, "key")
+    assert not large.is_small
+    assert_rows(large.attach(rows, how), rows.join(names, "key", how))
 
 
-def test_salted_lookup_spreads_the_hot_key(spark):
-    facts = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")
+def test_a_large_lookup_spreads_even_exact_copies(spark):
+    numbers = spark.range(0, 30_000, numPartitions=8)
+    facts = numbers.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
     lookup = Lookup(spark.range(1000).selectExpr("id AS key"), "key")
-    loads = lookup.attach(facts, ["id"]).groupBy(F.spark_partition_id()).count().collect()
+    loads = lookup.attach(facts).groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in loads) == 30_000
     assert max(count for _, count in loads) < 7_000
 

@@ -19,7 +19,7 @@ pytestmark = pytest.mark.usefixtures("as_if_huge")
 
 
 @pytest.fixture
-def plans_of(spark, tiny, monkeypatch, capsys):
+def plans_of(spark, messy, monkeypatch, capsys):
     """Gives the plan of a query's ``result``, and of each table that cleaning stores on the way."""
     tables: dict[str, DataFrame] = {}
 
@@ -32,7 +32,7 @@ def plans_of(spark, tiny, monkeypatch, capsys):
         return capsys.readouterr().out
 
     def run(query) -> dict[str, str]:
-        tables["result"] = query(spark, tiny)
+        tables["result"] = query(spark, messy)
         return {name: explained(rows) for name, rows in tables.items()}
 
     monkeypatch.setattr(cleaning, "materialize", record)
@@ -70,9 +70,9 @@ def test_keywords_are_found_before_any_shuffle(plans_of):
     assert "transcript_text" not in shuffled_columns(plan)
 
 
-def test_unknown_agents_cost_one_salted_shuffle_and_cleaned_calls_none(plans_of):
+def test_hot_agents_are_joined_apart_and_cleaned_calls_need_no_shuffle(plans_of):
     plans = plans_of(lambda *folder: clean_folder(*folder, CALL_FEEDS).table("calls"))
-    assert shuffle_keys(plans["calls"]).count("agent_id, _salt") == 2
+    assert "_hot_key" in plans["calls"]
     assert "Exchange" not in plans["result"]
 
 

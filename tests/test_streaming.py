@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,12 +15,14 @@ from shiftgauge.errors import DataError
 from shiftgauge.features.inputs import prepare_roster
 from shiftgauge.plain_sql import statement
 from shiftgauge.sources import incremental
+from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.tables import load_feeds
 from shiftgauge.streaming.calls import CallIntake, DailyWorkload, WorkloadAlerts
 from shiftgauge.streaming.monitors import LatestScores, PredictionMonitor, QualityCounters
+from shiftgauge.streaming.queries import stream_call_intake, stream_daily_workload
 from shiftgauge.streaming.scoring import LiveScores
 from shiftgauge.streaming.sources import read_stream
-from shiftgauge.streaming.tone import CallToneJoin
+from shiftgauge.streaming.tone import CallToneJoin, OrderedToneJoin
 from tests.building import NOON, day, feed_rows, to_arrow
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -95,15 +98,13 @@ def test_live_scores(spark, replay, messy):
 
 
 def test_tone_join(replay, messy):
-    matches = replay(CallToneJoin, messy, "calls", "transcripts", order_by="received_at")
+    matches = replay(OrderedToneJoin, messy, "calls", "transcripts", order_by="received_at")
     assert_matches_sql(matches, messy, statement("stream_call_tone_join"))
 
 
-def test_tone_join_of_an_archive_in_any_order(replay, messy):
-    def job(*place):
-        return CallToneJoin(*place, max_disorder=None)
-
-    matches = replay(job, messy, "calls", "transcripts")
+@pytest.mark.parametrize("order", [None, "received_at"])
+def test_tone_join_of_an_archive_in_any_order(replay, messy, order):
+    matches = replay(CallToneJoin, messy, "calls", "transcripts", order_by=order)
     assert_matches_sql(matches, messy, statement("stream_call_tone_join"))
 
 
@@ -112,7 +113,7 @@ def test_rows_behind_the_watermark_are_not_lost_silently(spark, tmp_path):
         for name in ("calls", "transcripts"):
             deliver_changes(tmp_path, name, [{"received_at": moment}])
         streams = (read_stream(spark, tmp_path, name) for name in ("calls", "transcripts"))
-        CallToneJoin(spark, tmp_path / "state").catch_up(*streams)
+        OrderedToneJoin(spark, tmp_path / "state").catch_up(*streams)
 
     arrive(NOON)
     with pytest.raises(DataError, match="behind the watermark"):
@@ -124,7 +125,7 @@ def test_tone_join_takes_unset_clocks_and_frees_its_state(spark, tmp_path):
     long_before = epoch - datetime.timedelta(days=3)
     for name, second in {"calls": epoch, "transcripts": long_before}.items():
         deliver_changes(tmp_path, name, [{"received_at": t} for t in (epoch, second, NOON)])
-    job = CallToneJoin(spark, tmp_path / "state")
+    job = OrderedToneJoin(spark, tmp_path / "state")
     query = job.start(*(read_stream(spark, tmp_path, name) for name in ("calls", "transcripts")))
     query.awaitTermination()
     assert_rows(job.result().select("call_id"), [(1,), (3,)])
@@ -173,3 +174,20 @@ def test_a_running_intake_quarantines_raw_cells(spark, tmp_path):
         query.stop()
     assert job.result().count() == 1
     assert_rows(job.quarantine().select("call_date", "lacking_columns"), [(" soon", ["call_date"])])
+
+
+def test_a_backlog_is_committed_file_by_file(spark, tmp_path):
+    for call in (1, 2):
+        deliver_changes(tmp_path, "calls", [{"row_no": call, "call_id": call}])
+    days = stream_daily_workload(spark, tmp_path, tmp_path / "state", batch_files=1)
+    assert_rows(days.select("call_count"), [(2,)])
+    assert len(Journal(spark, tmp_path / "state").entries) == 2
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
+    deliver_changes(tmp_path, "calls", [{}])
+    stream_call_intake(spark, tmp_path, tmp_path / "state")
+    without_checkpoint = shutil.ignore_patterns("_checkpoint")
+    shutil.copytree(tmp_path / "state", tmp_path / "restored", ignore=without_checkpoint)
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        stream_call_intake(spark, tmp_path, tmp_path / "restored")
