@@ -6,6 +6,7 @@ import argparse
 import datetime
 import inspect
 import json
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -243,6 +244,8 @@ def _report(outcome: Outcome) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command. Bad data or a bad setting gives one line on standard error and status 1."""
     given = _parse(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shiftgauge").setLevel(logging.INFO)
     try:
         if given.run is None:
             _report(describe_queries(given.names))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import DataError, check_amount, check_integer
-from shiftgauge.operators.frames import aggregate
+from shiftgauge.operators.frames import aggregate, derive
 from shiftgauge.operators.ordered import number_rows
 from shiftgauge.sources.scratch import materialize
 
@@ -66,6 +66,11 @@ def _summarize(agents: DataFrame) -> dict[str, int]:
     return summary | {"overlapping_agents": sides[0].overlapping_agents}
 
 
+def _with_tickets(agents: DataFrame, seed: int, draw: int) -> DataFrame:
+    lottery = [F.expr(f"xxhash64({seed}L, {draw}, agent_id)"), "agent_id"]
+    return number_rows(agents.drop("ticket"), lottery, "ticket")
+
+
 def split_agents(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> Split:
     """Draw exactly ``test_share`` of the agents, rounded up, with both classes on both sides.
 
@@ -74,9 +79,8 @@ def split_agents(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SE
     """
     check_test_share(test_share)
     check_integer("seed", seed)
-    agents = aggregate(
-        rows, ["agent_id"], row_count="count(*)", positive_rows="count_if(actual = 1)"
-    )
+    sizes = {"row_count": "count(*)", "positive_rows": "count_if(actual = 1)"}
+    agents = _with_tickets(aggregate(rows, ["agent_id"], **sizes), seed, draw=0)
     total, with_positives, with_negatives = agents.selectExpr(
         "count(*)", "count_if(positive_rows > 0)", "count_if(positive_rows < row_count)"
     ).collect()[0]
@@ -86,10 +90,8 @@ def split_agents(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SE
     is_possible = min(with_positives, with_negatives) >= len(SIDES) and held_out < total
     class_counts = [f"{side}_{kind}_rows" for side in SIDES for kind in ("positive", "negative")]
     for draw in range(MAX_DRAWS if is_possible else 0):
-        lottery = [F.expr(f"xxhash64({seed}L, {draw}, agent_id)"), "agent_id"]
-        sides = number_rows(agents, lottery, "ticket").selectExpr(
-            *agents.columns, f"if(ticket <= {held_out}, 'test', 'train') AS side"
-        )
+        drawn = _with_tickets(agents, seed, draw) if draw else agents
+        sides = derive(drawn, side=f"if(ticket <= {held_out}, 'test', 'train')").drop("ticket")
         summary = _summarize(sides)
         if all(summary[name] for name in class_counts):
             return Split(sides, summary | {"draws": draw + 1})

@@ -19,7 +19,11 @@ from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.tables import load_feeds
 from shiftgauge.streaming.calls import CallIntake, DailyWorkload, WorkloadAlerts
 from shiftgauge.streaming.monitors import LatestScores, PredictionMonitor, QualityCounters
-from shiftgauge.streaming.queries import stream_call_intake, stream_daily_workload
+from shiftgauge.streaming.queries import (
+    stream_call_intake,
+    stream_call_tone_join,
+    stream_daily_workload,
+)
 from shiftgauge.streaming.scoring import LiveScores
 from shiftgauge.streaming.sources import read_stream
 from shiftgauge.streaming.tone import CallToneJoin, OrderedToneJoin
@@ -108,6 +112,22 @@ def test_tone_join_of_an_archive_in_any_order(replay, messy, order):
     assert_matches_sql(matches, messy, statement("stream_call_tone_join"))
 
 
+def test_tone_join_divides_a_much_repeated_pair_among_tasks(spark, tmp_path):
+    scaled_down = spark.newSession()
+    for name, value in {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    }.items():
+        scaled_down.conf.set(name, value)
+    for _ in range(4):
+        deliver_changes(tmp_path, "calls", [{"call_id": 1, "transcript_id": 1}] * 2000)
+    deliver_changes(tmp_path, "transcripts", [{}])
+    matches = stream_call_tone_join(scaled_down, tmp_path)
+    per_task = [rows for _, rows in matches.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 8000 > max(per_task)
+
+
 def test_rows_behind_the_watermark_are_not_lost_silently(spark, tmp_path):
     def arrive(moment):
         for name in ("calls", "transcripts"):
