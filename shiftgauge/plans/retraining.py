@@ -40,6 +40,8 @@ class ReviewPolicy:
 
 DEFAULT_POLICY = ReviewPolicy()
 
+_WEEKS_AHEAD = 3
+
 
 @dataclass(frozen=True)
 class RunAlerts:
@@ -93,12 +95,13 @@ class WeeklyReview:
         self._rows = split_agents(rows).label(derive(rows, week=week_start("metric_date")))
         self._registry = registry
         self._policy = policy
+        self._weeks = sorted(self._rows.agg(F.collect_set("week")).collect()[0][0])
+        self._distances: dict[tuple[datetime.date, datetime.date], float] = {}
 
     def run(self, monitoring: RunAlerts) -> DataFrame:
         """Review every outstanding week and return the registry's whole history."""
         reviewed = {decision.week_start for decision in self._registry.decisions}
-        weeks = self._rows.agg(F.collect_set("week")).collect()[0][0]
-        for week in sorted(weeks):
+        for week in self._weeks:
             if not reviewed or week > max(reviewed):
                 self._review(week, monitoring)
         return self._registry.history()
@@ -125,19 +128,29 @@ class WeeklyReview:
         found = confusion(derive(model.predict(rows), model="'candidate'")).collect()
         return found[0].balanced_accuracy if found else None
 
+    def _distance(self, baseline: datetime.date, week: datetime.date) -> float | None:
+        """The greatest drift of any feature, or ``None`` if the baseline week is no longer kept.
+
+        A backlog is measured a few weeks at a time.
+        """
+        if baseline not in self._weeks:
+            return None
+        if (baseline, week) not in self._distances:
+            is_ahead = f"datediff(week, {day_literal(week)}) BETWEEN 0 AND {7 * _WEEKS_AHEAD}"
+            rows = self._rows.where(f"week = {day_literal(baseline)} OR {is_ahead}")
+            drift = weekly_drift(rows, MODEL_FEATURES).groupBy("week_start").max("ks_distance")
+            self._distances |= {(baseline, later): found for later, found in drift.collect()}
+        return self._distances[baseline, week]
+
     def _assess(self, champion: Version, week: datetime.date) -> Decision:
         """Compare this week with the last one that the champion was fitted on."""
-        both_weeks = self._rows.where(
-            f"week IN ({day_literal(champion.week_start)}, {day_literal(week)})"
-        )
-        drift, accuracy = concurrently(
+        distance, accuracy = concurrently(
             self._rows.sparkSession,
-            lambda: weekly_drift(both_weeks, MODEL_FEATURES).collect(),
+            lambda: self._distance(champion.week_start, week),
             lambda: self._accuracy(champion.model, week),
         )
-        distance = max((row.ks_distance for row in drift), default=0.0)
         alerts = {
-            "feature_drift": distance > self._policy.max_ks_distance,
+            "feature_drift": distance is not None and distance > self._policy.max_ks_distance,
             "accuracy_drop": _leads(champion.accuracy, accuracy, self._policy.max_accuracy_drop),
         }
         return Decision(
