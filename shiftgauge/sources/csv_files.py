@@ -56,8 +56,7 @@ def read_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MA
     """
     large = spark.read.format("binaryFile").load(path).where(F.col("length") > WHOLE_FILE_BYTES)
     records = _read_whole(spark, path) if large.isEmpty() else _read_divided(spark, path)
-    if broken := records.where(_BROKEN).count():
-        raise DataError(f"{broken} records have too many cells or an unclosed quote")
+    _refuse_losses(records, path)
     metadata_types = {ROW_NO: "bigint", RECEIVED_AT: "timestamp"}
     missing = [F.lit(marker) for marker in ("", *markers)]
 
@@ -70,6 +69,21 @@ def read_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MA
     return records.select(*(loaded(name) for name in records.columns if name != _BROKEN))
 
 
+def _refuse_losses(records: DataFrame, path: str) -> None:
+    """A quote left open in the last cell swallows later lines, yet its record fits the header."""
+    last_cell = identifier(records.drop(_BROKEN).columns[-1])
+    broken, running_on = records.selectExpr(
+        f"count_if({_BROKEN})", rf"count_if(contains({last_cell}, '\n'))"
+    ).collect()[0]
+    if broken:
+        raise DataError(f"{broken} records have too many cells or an unclosed quote")
+    if running_on:
+        lines = records.sparkSession.read.text(path, lineSep="\n")
+        turns = lines.where(csv_text.has_odd_quotes("value")).groupBy("_metadata.file_path").count()
+        if not turns.where("count % 2 = 1").isEmpty():
+            raise DataError("a quote is never closed")
+
+
 def _schema(names: Sequence[str]) -> str:
     return ", ".join(f"{identifier(name)} string" for name in [*names, _MISFIT])
 

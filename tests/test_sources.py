@@ -84,7 +84,12 @@ def test_stray_quotes_never_merge_records(splitting, tmp_path, caplog):
 def test_records_that_would_lose_cells_are_refused(request, tmp_path, session):
     spark = request.getfixturevalue(session)
     # Deliberately broken files, made up for the test.
-    contents = {"agents": "a,b\n1,2,3\n", "calls": 'a,b\n"cut off,2\n3,4\n', "timeoff": ""}
+    contents = {
+        "agents": "a,b\n1,2,3\n",
+        "calls": 'a,b\n"cut off,2\n3,4\n',
+        "timeoff": "",
+        "transcripts": 'a,b\n1,"cut off\n3,4\n',
+    }
     for name, content in contents.items():
         (tmp_path / f"{name}.csv").write_text(content)
     with pytest.raises(DataError) as raised:
