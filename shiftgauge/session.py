@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -60,12 +61,13 @@ def local_session(
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as simultaneous Spark jobs and return their results in order.
 
-    The steps inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    The steps inherit the caller's context, job group and tags, so cancelling it cancels them too.
     """
     if len(steps) <= 1:
         return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [future.result() for future in running]
 
 

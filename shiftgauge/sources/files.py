@@ -12,20 +12,27 @@ from pyspark.sql import SparkSession
 from shiftgauge.errors import DataError
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as Hadoop takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, as Spark would resolve it."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder: none if it is absent, and its own name if it is a file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -34,7 +41,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/shiftgauge-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
@@ -45,11 +52,16 @@ def write_document(spark: SparkSession, path: str, document: dict[str, Any]) ->
     text = json.dumps(
         document, indent=2, sort_keys=True, allow_nan=False, default=datetime.date.isoformat
     )
-    file_system, location = _locate(spark, path)
+    write_bytes(spark, path, f"{text}\n".encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that appears whole or not at all, and never replaces another file."""
+    file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(f"{text}\n".encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
@@ -59,7 +71,7 @@ def write_document(spark: SparkSession, path: str, document: dict[str, Any]) ->
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode(errors="replace")

@@ -9,6 +9,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,18 +35,49 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach and that lasts as long as the application."""
+    """An unused path that every executor can reach.
+
+    It lasts until the enclosing ``temporary_tables`` block ends, or else the application.
+    """
     parent = shared_folder(spark)
     with _lock:
         if parent not in _own_folders:
             _own_folders[parent] = files.make_temporary_folder(spark, parent)
-    return f"{_own_folders[parent]}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_own_folders[parent]}/{purpose}-{uuid.uuid4().hex}"
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths handed out inside the block when it ends, even by an error."""
+    paths: list[str] = []
+    token = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(token)
+        for path in paths:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    # Only Spark reads these files, so they can use the newer encodings, which pack ids far tighter.
+    rows.write.option("parquet.writer.version", "v2").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and return them as a scan of the written table."""
-    spark = rows.sparkSession
+    return _write(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables it needed on the way."""
     path = scratch_path(spark, purpose)
-    # Only Spark reads these files, so they can use the newer encodings, which pack ids far tighter.
-    rows.write.option("parquet.writer.version", "v2").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_tables(spark):
+        return _write(compute(), path)
