@@ -12,9 +12,8 @@ from shiftgauge.functions.dates import week_start
 from shiftgauge.functions.sql import constant
 from shiftgauge.operators.frames import aggregate, derive, literal_table, spread
 from shiftgauge.operators.lookup import Lookup
-from shiftgauge.operators.modes import commonest_text, text_hash
 from shiftgauge.quality.cleaning import CleanFeeds, paired_name
-from shiftgauge.quality.imputation import UNKNOWN_TEXT
+from shiftgauge.quality.imputation import apply_fills
 from shiftgauge.schema import CALL_PAIR, CALLS, ROW_NO, TRANSCRIPTS
 
 # Words that mark a difficult call. They also hit inside longer words, as in "cancellation".
@@ -33,8 +32,8 @@ NEGATIVE_KEYWORDS = (
 _SKETCH_ACCURACY = 2000
 
 
-def _with_keywords(transcripts: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Replace the text by the keywords found anywhere in it, each once and in the order given."""
+def _with_keywords(rows: DataFrame, text: str, keywords: Sequence[str]) -> DataFrame:
+    """Add the ``keywords`` found anywhere in a text, each once and in the order given."""
     if isinstance(keywords, str) or not keywords or not all(keywords):
         raise ValueError("keywords must be a list of at least one non-empty text")
     lowered = F.col("_lowered")
@@ -43,9 +42,9 @@ def _with_keywords(transcripts: DataFrame, keywords: Sequence[str]) -> DataFrame
         for word in dict.fromkeys(word.lower() for word in keywords)
     ]
     return (
-        transcripts.withColumn("_lowered", F.lower("transcript_text"))
+        derive(rows, _lowered=f"lower({text})")
         .withColumn("keywords", F.array_remove(F.array(*hits), ""))
-        .drop("_lowered", "transcript_text")
+        .drop("_lowered")
     )
 
 
@@ -53,7 +52,7 @@ def keywords_per_transcript(
     transcripts: DataFrame, keywords: Sequence[str] = NEGATIVE_KEYWORDS
 ) -> DataFrame:
     """The distinct keywords in each transcript row's whole text, and their number."""
-    found = _with_keywords(transcripts, keywords)
+    found = _with_keywords(transcripts, "transcript_text", keywords)
     return found.selectExpr(ROW_NO, "keywords", "size(keywords) AS hit_count")
 
 
@@ -62,25 +61,23 @@ def keywords_per_call(
 ) -> DataFrame:
     """The cleaned calls of any agent, each with the ``keywords`` in its cleaned transcript.
 
-    Texts are searched where they are read, and only their hits and a hash go through cleaning.
-    The hashes tell which text is the commonest, and so what a transcript without one hits.
+    Texts are searched where they are read, and only their hits and a hash go through cleaning. A
+    transcript without text gets the hits of the text that it would be filled with.
     """
-    texts = raw_transcripts.selectExpr(
-        ROW_NO, *CALL_PAIR, f"{parse_text('string(transcript_text)')} AS transcript_text"
-    )
-    searched = _with_keywords(derive(texts, hash=text_hash("transcript_text")), keywords)
+    texts = raw_transcripts.select(ROW_NO, *CALL_PAIR, "transcript_text")
+    trimmed = parse_text("string(transcript_text)")
     clean = CleanFeeds(
-        {CALLS.name: raw_calls, TRANSCRIPTS.name: searched},
-        ["acw_seconds", "hash", "keywords"],
+        {CALLS.name: raw_calls, TRANSCRIPTS.name: _with_keywords(texts, trimmed, keywords)},
+        ["acw_seconds", "transcript_text", "keywords"],
         keep_orphans=True,
     )
-    hashes = clean.survivors[TRANSCRIPTS.name].select("hash")
-    fill = commonest_text(texts.select("transcript_text"), hashes) or UNKNOWN_TEXT
-    stand_in = literal_table(clean.spark, [(fill,)], "transcript_text string")
-    fill_hits = _with_keywords(stand_in, keywords).first().keywords
-    has_gap = F.isnull(paired_name(TRANSCRIPTS, "hash"))
-    hits = F.when(has_gap, F.lit(fill_hits)).otherwise(F.col(paired_name(TRANSCRIPTS, "keywords")))
-    return clean.paired_calls.select("agent_id", "call_date", "acw_seconds", hits.alias("keywords"))
+    (fill,) = clean.fills[TRANSCRIPTS.name]
+    stand_in = literal_table(clean.spark, [(fill.value,)], "text string")
+    fill_hits = F.lit(_with_keywords(stand_in, "text", keywords).first().keywords)
+    own_hits = F.col(paired_name(TRANSCRIPTS, "keywords"))
+    hits = F.when(F.isnull("transcript_text"), fill_hits).otherwise(own_hits).alias("keywords")
+    calls = apply_fills(clean.kept_pairs, clean.fills[CALLS.name])
+    return calls.select("agent_id", "call_date", "acw_seconds", hits)
 
 
 def weekly_keywords(calls: DataFrame, agents: DataFrame) -> DataFrame:

@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.features.agent_days import AGENT_DAY, BASELINE_RATIOS
+from shiftgauge.features.roster import IDENTITY_COLUMNS
 from shiftgauge.functions.numeric import TOLERANCE
 from shiftgauge.functions.sql import constant, double
-from shiftgauge.operators.frames import aggregate, literal_table, spread
+from shiftgauge.operators.frames import aggregate, derive, literal_table, spread
 from shiftgauge.operators.lookup import Lookup
-from shiftgauge.operators.ordered import number_rows
+from shiftgauge.operators.ordered import number_rows, running_totals
 from shiftgauge.scoring.rules import COMPONENTS, UNDER_REVIEW
 
+REVIEW_COLUMNS = ("agent_id", *IDENTITY_COLUMNS, "risk_score", "risk_level", "explanation")
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -60,8 +63,12 @@ class Selection:
         return features.where(self.takes_day()).join(agents, "agent_id", "left_semi")
 
 
-def overview(features: DataFrame, scores: DataFrame, presets: Mapping[str, Selection]) -> DataFrame:
-    """The headline figures under each named selection, all from one pass over either table."""
+EVERYONE = Selection()
+UNFILTERED = {"all": EVERYONE}
+
+
+def _by_preset(features: DataFrame, scores: DataFrame, presets: Mapping[str, Selection]) -> DataFrame:
+    """Each score under each ``preset`` that takes it, with its ``history_rows`` within the dates."""
     in_range = [F.count_if(selection.takes_day()) for selection in presets.values()]
     history = features.groupBy("agent_id").agg(F.array(*in_range).alias("days"))
     verdicts = [
@@ -73,8 +80,13 @@ def overview(features: DataFrame, scores: DataFrame, presets: Mapping[str, Selec
         for index, (name, selection) in enumerate(presets.items())
     ]
     judged = scores.join(history, "agent_id", "left").select("*", F.inline(F.array(*verdicts)))
+    return judged.where("taken")
+
+
+def overview(features: DataFrame, scores: DataFrame, presets: Mapping[str, Selection]) -> DataFrame:
+    """The headline figures under each named selection, all from one pass over either table."""
     figures = aggregate(
-        judged.where("taken"),
+        _by_preset(features, scores, presets),
         ["preset"],
         agent_count="count(*)",
         team_count="count(DISTINCT team)",
@@ -87,11 +99,20 @@ def overview(features: DataFrame, scores: DataFrame, presets: Mapping[str, Selec
     return names.join(figures, "preset", "left").fillna(0, counts)
 
 
-def review_table(scores: DataFrame, selection: Selection) -> DataFrame:
-    """The selected agents with their position by falling score and by name, and a picker label."""
-    rows = scores.where(selection.takes_agent()).select(
-        "agent_id", "name", "team", "role", "risk_score", "risk_level"
+def review_lists(features: DataFrame, scores: DataFrame, presets: Mapping[str, Selection]) -> DataFrame:
+    """The agents that each named selection takes, with their position there by falling score."""
+    taken = _by_preset(features, scores, presets).selectExpr(
+        "preset", *REVIEW_COLUMNS, "coalesce(history_rows, 0) AS history_rows", "1L AS agents"
+    )
+    ranked = running_totals(taken, ["preset"], [F.desc("risk_score"), "agent_id"], ["agents"])
+    return derive(ranked, risk_position="running_agents").select(
+        "preset", "agent_id", "risk_position", *REVIEW_COLUMNS[1:], "history_rows"
     )
+
+
+def review_table(scores: DataFrame, selection: Selection) -> DataFrame:
+    """The selected scores with their position by falling score and by name, and a picker label."""
+    rows = scores.where(selection.takes_agent())
     rows = number_rows(rows, [F.desc("risk_score"), "agent_id"], "risk_position")
     rows = number_rows(rows, ["name", "agent_id"], "name_position")
     return rows.withColumn("picker_label", F.format_string("%s — ID %d", "name", "agent_id"))

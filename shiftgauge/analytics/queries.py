@@ -1,48 +1,35 @@
 """Ready-made analytical queries over a folder of raw or preprocessed feeds.
 
-Those that need no calls also run on the output of scoring, without any cleaning.
+Those that need no calls also run on the output of scoring, and then report exactly what it holds.
 """
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.analytics import calls, exploration, summaries
 from shiftgauge.analytics.calls import NEGATIVE_KEYWORDS
-from shiftgauge.analytics.exploration import Selection
+from shiftgauge.analytics.exploration import EVERYONE, Selection
 from shiftgauge.features.agent_days import AGENT_DAY
 from shiftgauge.features.inputs import load_agent_days, load_features, load_stored_features
 from shiftgauge.features.roster import IDENTITY_COLUMNS
 from shiftgauge.quality.cleaning import CALL_FEEDS, CleanFeeds, clean_folder
 from shiftgauge.schema import CALLS
 from shiftgauge.scoring.explanations import explain_scores
-from shiftgauge.scoring.inputs import load_scores
+from shiftgauge.scoring.inputs import load_scores, published_scores
 from shiftgauge.scoring.outputs import OBSERVED_FEATURES
 from shiftgauge.scoring.scores import SCORE_INPUTS, current_scores
 from shiftgauge.session import concurrently
 from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import load_feeds
 
-# The views that the dashboard offers unless it is given others.
-DEFAULT_SEARCH = "lé|mi|7$"
-DEFAULT_PRESETS = {
-    "all": Selection(),
-    "review": Selection(
-        levels=("Moderate", "High"),
-        start_date=datetime.date(2026, 3, 18),
-        end_date=datetime.date(2026, 3, 30),
-    ),
-    "desks": Selection(teams=("Accounts Desk", "Returns", "Atención Plus"), search=DEFAULT_SEARCH),
-    "nobody": Selection(teams=()),
-}
-
 
 def _history_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     features = load_stored_features(spark, data_dir, [*AGENT_DAY, "name", "team", *SCORE_INPUTS])
-    return features, current_scores(features)
+    published = published_scores(spark, data_dir)
+    return features, current_scores(features) if published is None else published
 
 
 def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +95,7 @@ def weekend_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.weekend_comparison(load_agent_days(spark, data_dir))
 
 
-def score_search(spark: SparkSession, data_dir: str, search: str = DEFAULT_SEARCH) -> DataFrame:
+def score_search(spark: SparkSession, data_dir: str, search: str = "") -> DataFrame:
     """The review table and agent picker for a search; blank text matches everyone.
 
     ``search`` is a regular expression for the name or id, in any case. Each match has its position
@@ -121,9 +108,9 @@ def score_search(spark: SparkSession, data_dir: str, search: str = DEFAULT_SEARC
 
 
 def agent_ratio_history(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_PRESETS["review"]
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYONE
 ) -> DataFrame:
-    """The recent baseline ratios of the agents under review, beside the daily mean of everyone.
+    """The baseline ratios of the selected agents and days, beside the daily mean of everyone.
 
     It shows whether an agent's load rose alone or along with everybody's. Each day gives three
     rows, one per ratio.

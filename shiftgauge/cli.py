@@ -21,7 +21,9 @@ from shiftgauge.features.inputs import ROSTER_FEEDS, prepare_roster
 from shiftgauge.features.refresh import FeatureTable
 from shiftgauge.monitoring.drift import DEFAULT_THRESHOLDS, Thresholds
 from shiftgauge.plans.analytics import run_analytics
-from shiftgauge.plans.dashboard import open_dashboard
+from shiftgauge.plans.dashboard import open_dashboard, open_model_pages, open_review_pages
+from shiftgauge.plans.ingest import run_ingest
+from shiftgauge.plans.lineage import run_lineage
 from shiftgauge.plans.operations import run_operations
 from shiftgauge.plans.preprocess import run_preprocess
 from shiftgauge.plans.release import run_release
@@ -34,6 +36,7 @@ from shiftgauge.session import build_session, local_session
 from shiftgauge.sources.csv_files import write_csv
 from shiftgauge.sources.journal import Entry, Journal
 from shiftgauge.sources.tables import export_published, load_feeds
+from shiftgauge.uploads.loading import read_uploads
 
 Outcome = Entry | DataFrame | dict[str, DataFrame] | str
 
@@ -43,6 +46,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "input": {"required": True, "help": "the folder to read"},
     "output": {"required": True, "help": "the folder to publish in"},
     "roster": {"required": True, "help": "the folder with agents, timeoff and daily_labels"},
+    "uploads": {"required": True, "help": "an uploads table, or <site>/<feed>/*.csv files"},
     "processed": {"required": True, "help": "the output of preprocess"},
     "scored": {"required": True, "help": "the output of score"},
     "models": {"required": True, "help": "the output of train"},
@@ -62,6 +66,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "test-share": {"type": float, "default": DEFAULT_EXPERIMENT.test_share, "help": "of agents"},
     "seed": {"type": int, "default": DEFAULT_EXPERIMENT.seed, "help": "of split and forest"},
     "trees": {"type": int, "default": DEFAULT_EXPERIMENT.trees, "help": "in the forest"},
+    "tree-depth": {"type": int, "default": DEFAULT_EXPERIMENT.tree_depth, "help": "at most"},
     "baseline": {"help": "the health baseline file, if it is not in the output folder"},
     "initialize-baseline": {"action": "store_true", "help": "create the baseline if it is absent"},
     "mean-delta": {"type": float, "default": DEFAULT_THRESHOLDS.mean_delta, "help": "alert limit"},
@@ -80,12 +85,18 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "set": {"nargs": "*", "default": [], "metavar": "NAME=VALUE", "help": "its parameters"},
     "save": {"help": "a new folder for the whole result: CSV if it ends in .csv, else Parquet"},
 }
-_EXPERIMENT = ("window", "test-share", "seed", "trees")
+_EXPERIMENT = ("window", "test-share", "seed", "trees", "tree-depth")
 _SELECTION = ("teams", "levels", "search", "literal", "start-date", "end-date")
 
 
 def _experiment(given: Namespace) -> Experiment:
-    return Experiment(given.window, given.test_share, given.seed, given.trees)
+    return Experiment(given.window, given.test_share, given.seed, given.trees, given.tree_depth)
+
+
+def _selection(given: Namespace) -> Selection:
+    return Selection(
+        given.teams, given.levels, given.search, given.start_date, given.end_date, given.literal
+    )
 
 
 def validate(spark: SparkSession, given: Namespace) -> Outcome:
@@ -100,11 +111,21 @@ def preprocess(spark: SparkSession, given: Namespace) -> Outcome:
     )
 
 
+def ingest(spark: SparkSession, given: Namespace) -> Outcome:
+    """Add uploaded files to copies of the raw feeds, each once, and clean the result."""
+    return run_ingest(spark, given.input, read_uploads(spark, given.uploads), given.output)
+
+
 def score(spark: SparkSession, given: Namespace) -> Outcome:
     """Build features and explained scores from raw or preprocessed feeds."""
     return run_scoring(spark, given.input, given.output, given.window, Weights(*given.weights))
 
 
+def trace(spark: SparkSession, given: Namespace) -> Outcome:
+    """List the raw rows behind each score, and its filled values, lost calls and stale days."""
+    return run_lineage(spark, given.input, given.output, given.window, Weights(*given.weights))
+
+
 def analyze(spark: SparkSession, given: Namespace) -> Outcome:
     """Summarise the output of score by team, level and day."""
     return run_analytics(spark, given.input, given.output)
@@ -134,9 +155,7 @@ def operate(spark: SparkSession, given: Namespace) -> Outcome:
 def dashboard(spark: SparkSession, given: Namespace) -> Outcome:
     """Show a run's overview under some filters, or its agent, model or quality page."""
     board = open_dashboard(spark, given.processed, given.scored, given.trained)
-    selection = Selection(
-        given.teams, given.levels, given.search, given.start_date, given.end_date, given.literal
-    )
+    selection = _selection(given)
     if given.agent is not None:
         return board.agent_page(given.agent, selection)
     if given.model is not None:
@@ -144,6 +163,19 @@ def dashboard(spark: SparkSession, given: Namespace) -> Outcome:
     return board.quality_page() if given.quality else board.overview_page(selection)
 
 
+def review(spark: SparkSession, given: Namespace) -> Outcome:
+    """Show the overview or an agent's page, from the output of score alone."""
+    pages, selection = open_review_pages(spark, given.scored), _selection(given)
+    if given.agent is None:
+        return pages.overview_page(selection)
+    return pages.agent_page(given.agent, selection)
+
+
+def models(spark: SparkSession, given: Namespace) -> Outcome:
+    """Show a model's page, by default the best one's, from the output of train alone."""
+    return open_model_pages(spark, given.models).page(given.model)
+
+
 def release(spark: SparkSession, given: Namespace) -> Outcome:
     """Run every stage into a new folder and write a receipt."""
     receipt = run_release(
@@ -162,7 +194,7 @@ def refresh(spark: SparkSession, given: Namespace) -> Outcome:
     """Bring a stored feature table up to date with a delivery of calls and transcripts."""
     table = FeatureTable(spark, given.output, given.window)
     roster = prepare_roster(load_feeds(spark, given.roster, ROSTER_FEEDS))
-    delivery = load_feeds(spark, given.input, ["calls", "transcripts"])
+    delivery = load_feeds(spark, given.input, ["calls", "transcripts"], add_row_no=False)
     return f"{table.refresh(roster, *delivery.values()).count()} agent-days changed"
 
 
@@ -175,7 +207,7 @@ def export(spark: SparkSession, given: Namespace) -> Outcome:
 def query(spark: SparkSession, given: Namespace) -> Outcome:
     """Run one of the ready-made queries, streams or privacy jobs."""
     function = find_query(given.name)
-    result = function(spark, given.input, **dict(_parameter(function, text) for text in given.set))
+    result = function(spark, given.input, **_arguments(function, given))
     if given.save is None:
         return result
     if given.save.endswith(".csv"):
@@ -185,20 +217,31 @@ def query(spark: SparkSession, given: Namespace) -> Outcome:
     return f"saved to {given.save}"
 
 
-def _parameter(function: Callable, assignment: str) -> tuple[str, Any]:
-    """Text parameters are taken as they are; numbers, switches and lists are read as JSON."""
-    name, _, text = assignment.partition("=")
-    declared = inspect.signature(function).parameters.get(name)
-    kind = "" if declared is None or declared.default is declared.empty else declared.annotation
-    if not kind.startswith(("str", "int", "float", "bool", "Sequence")):
-        raise ValueError(f"{function.__name__} has no parameter {name} that --set can give")
-    return name, text if kind.startswith("str") else json.loads(text)
+def _arguments(function: Callable, given: Namespace) -> dict[str, Any]:
+    """Text parameters are taken as they are, and numbers, switches and lists are read as JSON.
+
+    A query that takes filters gets those of the command line.
+    """
+    _, _, *declared = inspect.signature(function).parameters.values()
+    kinds = {parameter.name: parameter.annotation for parameter in declared}
+    filters = {"selection": _selection(given), "presets": {"selection": _selection(given)}}
+    arguments = {name: value for name, value in filters.items() if name in kinds}
+    for name, _, text in (assignment.partition("=") for assignment in given.set):
+        if not kinds.get(name, "").startswith(("str", "int", "float", "bool", "Sequence")):
+            raise ValueError(f"{function.__name__} has no parameter {name} that --set can give")
+        arguments[name] = text if kinds[name].startswith("str") else json.loads(text)
+    for parameter in declared:
+        if parameter.default is parameter.empty and parameter.name not in arguments:
+            raise ValueError(f"{function.__name__} needs --set {parameter.name}=VALUE")
+    return arguments
 
 
 _COMMANDS = {
     validate: ("input", "strict"),
     preprocess: ("input", "output", "iqr-multiplier", "quarantine"),
+    ingest: ("input", "uploads", "output"),
     score: ("input", "output", "window", "weights"),
+    trace: ("input", "output", "window", "weights"),
     analyze: ("input", "output"),
     train: ("input", "output", *_EXPERIMENT),
     operate: (
@@ -206,10 +249,12 @@ _COMMANDS = {
         *("baseline", "initialize-baseline", "mean-delta", "share-delta"),
     ),
     dashboard: ("processed", "scored", "trained", "agent", "model", "quality", *_SELECTION),
+    review: ("scored", "agent", *_SELECTION),
+    models: ("models", "model"),
     release: ("input", "output", "run-version", "iqr-multiplier", "weights", *_EXPERIMENT),
     refresh: ("roster", "input", "output", "window"),
     export: ("input", "output"),
-    query: ("name", "input", "set", "save"),
+    query: ("name", "input", "set", "save", *_SELECTION),
 }
 
 

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
 from shiftgauge.evaluation.ranking import probability_scores
 from shiftgauge.functions.sql import call, double, sum_of
 from shiftgauge.operators.frames import aggregate, derive, round_doubles
-from shiftgauge.operators.ordered import number_rows
 
 PLACES = 6
 
@@ -82,15 +80,17 @@ def calibration_error(calibration_table: DataFrame) -> DataFrame:
 
 
 def evaluate_models(predictions: DataFrame) -> DataFrame:
-    """All metrics per model, ranked by balanced accuracy and then by name."""
+    """All metrics per model, ranked by balanced accuracy and then by name.
+
+    The ranking sees one row per model, so it needs no more than one task.
+    """
     metrics = (
         confusion(predictions)
         .join(probability_quality(predictions).drop("row_count"), "model")
         .join(calibration_error(calibration(predictions)), "model")
     )
     return derive(
-        number_rows(metrics, [F.desc("balanced_accuracy"), "model"], "place"),
-        place="int(place)",
+        derive(metrics, place="row_number() OVER (ORDER BY balanced_accuracy DESC, model)"),
         is_best="place = 1",
         metrics_json=f"to_json({call('struct', sorted(HEADLINE_METRICS))})",
     )

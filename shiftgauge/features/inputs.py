@@ -7,6 +7,7 @@ only checked and summed, and the output of scoring or of a refresh already holds
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ from shiftgauge.features.daily import CALL_MEASURES, TONE_MEASURES, daily_metric
 from shiftgauge.features.roster import CONTEXT_COLUMNS, Roster, build_roster
 from shiftgauge.quality.cleaning import PAIRED_FEEDS, CleanFeeds
 from shiftgauge.quality.report import QUALITY_REPORT
+from shiftgauge.schema import DAILY_LABELS
 from shiftgauge.session import concurrently
 from shiftgauge.sources.incremental import IncrementalTables
 from shiftgauge.sources.journal import Journal
@@ -31,22 +33,42 @@ from shiftgauge.sources.tables import Feeds, load_feeds
 ROSTER_FEEDS = ("agents", "timeoff", "daily_labels")
 
 
-def prepare_roster(raw: Feeds) -> Roster:
-    """Clean the raw agents, time off and labels into a roster."""
+def clean_roster(raw: Feeds) -> tuple[CleanFeeds, Roster]:
+    """Clean the raw agents, time off and labels, and make a roster of them."""
     feeds = {name: raw[name] for name in ROSTER_FEEDS}
-    clean = CleanFeeds(feeds, [*CONTEXT_COLUMNS, TARGET], keep_orphans=True)
-    return build_roster(*map(clean.table, ROSTER_FEEDS))
+    clean = CleanFeeds(feeds, [*CONTEXT_COLUMNS, TARGET, *DAILY_LABELS.screened], keep_orphans=True)
+    return clean, build_roster(*map(clean.table, ROSTER_FEEDS))
 
 
-def prepare_agent_days(raw: Feeds) -> tuple[Roster, DataFrame]:
-    """Clean the five raw feeds into a roster and its agent-days."""
+def prepare_roster(raw: Feeds) -> Roster:
+    """The roster of the raw agents, time off and labels."""
+    return clean_roster(raw)[1]
+
+
+class Preparation(NamedTuple):
+    """A roster and its agent-days, with the two cleanings that they were made from."""
+
+    roster: Roster
+    days: DataFrame
+    roster_feeds: CleanFeeds
+    call_feeds: CleanFeeds
+
+
+def clean_into_agent_days(raw: Feeds) -> Preparation:
+    """Clean the five raw feeds, in just the columns that features use."""
     feeds = {name: raw[name] for name in PAIRED_FEEDS}
-    clean, roster = concurrently(
+    calls, (people, roster) = concurrently(
         raw["calls"].sparkSession,
         lambda: CleanFeeds(feeds, [*CALL_MEASURES, *TONE_MEASURES], keep_orphans=True),
-        lambda: prepare_roster(raw),
+        lambda: clean_roster(raw),
     )
-    return roster, agent_days(roster, daily_metrics(clean.paired_calls))
+    return Preparation(roster, agent_days(roster, daily_metrics(calls.paired_calls)), people, calls)
+
+
+def prepare_agent_days(raw: Feeds) -> tuple[Roster, DataFrame]:
+    """The roster and agent-days of the five raw feeds."""
+    prepared = clean_into_agent_days(raw)
+    return prepared.roster, prepared.days
 
 
 def cleaned_agent_days(cleaned: Feeds) -> tuple[Roster, DataFrame]:
@@ -74,12 +96,13 @@ def load_agent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_agent_days(spark, data_dir)[1] if published is None else published
 
 
-def load_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """The full feature table of such a folder. Published means are reused if the window agrees."""
+def load_features(spark: SparkSession, data_dir: str, window: int | None = None) -> DataFrame:
+    """The full feature table of such a folder: as published, unless another window is asked for."""
     days = load_agent_days(spark, data_dir)
-    if "window_rows" in days.columns and days.select("window_rows").first() == (window,):
-        return days
-    return rolling_features(days, window)
+    if "window_rows" not in days.columns:
+        return rolling_features(days, DEFAULT_WINDOW if window is None else window)
+    is_wanted = window is None or days.select("window_rows").first() == (window,)
+    return days if is_wanted else rolling_features(days, window)
 
 
 def load_stored_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

@@ -4,20 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shiftgauge.errors import DataError
 from shiftgauge.features.agent_days import (
     AGENT_DAY,
     BASELINE_RATIOS,
-    DEFAULT_WINDOW,
     RECOVERY_COLUMNS,
     ROLLING_COLUMNS,
 )
-from shiftgauge.features.daily import (
-    CALL_MEASURES,
-    DAILY_METRICS,
-    TONE_MEASURES,
-    daily_metrics,
-    pair_calls,
-)
+from shiftgauge.features.daily import CALL_MEASURES, DAILY_METRICS, TONE_MEASURES, daily_metrics
 from shiftgauge.features.inputs import ROSTER_FEEDS, load_agent_days, load_features, prepare_roster
 from shiftgauge.features.pressure import carry_pressure, find_overload_spells
 from shiftgauge.quality.cleaning import CALL_FEEDS, clean_folder
@@ -33,17 +27,17 @@ def daily_call_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     transcripts pair one to one, since a mismatch would silently distort the means.
     """
     clean = clean_folder(spark, data_dir, CALL_FEEDS, [*CALL_MEASURES, *TONE_MEASURES])
-    return daily_metrics(pair_calls(clean.table("calls"), clean.table("transcripts")))
+    if clean.row_counts["calls"] != clean.row_counts["transcripts"]:
+        raise DataError("calls and transcripts do not match one to one")
+    return daily_metrics(clean.paired_calls)
 
 
-def agent_day_features(
-    spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW
-) -> DataFrame:
+def agent_day_features(spark: SparkSession, data_dir: str, window: int | None = None) -> DataFrame:
     """One leakage-free row per agent-day: metrics, rolling means, ratios, days since time off.
 
     Days without calls count as zeros. Means run over the agent's last ``window`` rows, and ratios
     compare them with the agent's own normal rather than with colleagues. No label or pressure value
-    is among the columns.
+    is among the columns. The window is seven rows, or that of the features if they are published.
     """
     return load_features(spark, data_dir, window).select(
         *AGENT_DAY, "team", *DAILY_METRICS, *ROLLING_COLUMNS, *BASELINE_RATIOS, *RECOVERY_COLUMNS

@@ -1,9 +1,11 @@
-"""Strict RFC 4180 on text that is already in a column.
+"""The grammar of CSV text that is already in a column.
 
-Spark's ``from_csv`` reads one record against a known schema and repairs broken quoting silently.
-Uploads have unknown headers and must be refused when broken, so they are matched with regular
-expressions instead. All quantifiers are possessive: matching takes linear time and constant stack,
-however long the file is.
+Outside quotes, LF, CRLF or a lone CR ends a record. A quote opens a field only at its start, and is
+doubled inside one. Elsewhere it is a stray quote, as in ``5" disk``, which strict RFC 4180 forbids.
+
+Spark's own parser repairs broken quoting silently and needs a known schema, so the text is matched
+with regular expressions instead. All quantifiers are possessive: matching takes linear time and
+constant stack, however long the text is.
 """
 
 from __future__ import annotations
@@ -12,41 +14,45 @@ from shiftgauge.functions.sql import constant
 from shiftgauge.functions.text import matches
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-_LONE_RETURN = r"\r(?!\n)"
-_FIELD = rf'(?>{_QUOTED}|(?:[^",\r\n]++|{_LONE_RETURN})*+)'
-_FILE = rf"{_FIELD}(?:(?:,|\r?\n){_FIELD})*+"
-_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|{_LONE_RETURN})++'
-_FIELD_AND_COMMA = rf'({_QUOTED}|[^",]*+),'
+_STRICT_FIELD = rf'(?>{_QUOTED}|[^",\r\n]*+)'
+_LOSSLESS_FIELD = rf'(?>{_QUOTED}|(?!")[^,\r\n]*+)'
+_CLOSED_FIELD = rf'(?>{_QUOTED}|(?!"))[^,\r\n]*+'
+_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+def _consists_of(text: str, field: str) -> str:
+    return f"""(NOT contains({text}, '"') OR {matches(text, rf"{field}(?:[,\r\n]{field})*+")})"""
+
+
 def without_byte_order_mark(text: str) -> str:
     """Drop one leading byte-order mark."""
     return f"if(startswith({text}, {constant(_BYTE_ORDER_MARK)}), substr({text}, 2), {text})"
 
 
-def without_return(line: str) -> str:
-    """Drop the carriage return that is left when CRLF text is cut at its line feeds."""
-    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+def is_well_quoted(text: str) -> str:
+    """Whether every quote opens a field, closes one, or is doubled inside one."""
+    return _consists_of(text, _STRICT_FIELD)
 
 
-def has_odd_quotes(line: str) -> str:
-    """Whether a line leads into or out of a quoted line break."""
-    return f"""((octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1)"""
+def is_unambiguous(text: str) -> str:
+    """Whether the text is well quoted but for stray quotes, which can be kept as they are."""
+    return _consists_of(text, _LOSSLESS_FIELD)
 
 
-def is_well_quoted(text: str) -> str:
-    """Whether every quote opens a field, closes one, or is doubled inside one."""
-    return f"""(NOT contains({text}, '"') OR {matches(text, _FILE)})"""
+def ends_inside_quotes(text: str) -> str:
+    """Whether a text that starts with a record leaves a quoted field open."""
+    return f"(NOT {_consists_of(text, _CLOSED_FIELD)})"
 
 
 def records(text: str) -> str:
-    """The records of a well-quoted file, without empty lines and record ends."""
-    return f"regexp_extract_all({text}, {constant(_RECORD)}, 0)"
+    """The records of a text that leaves no quote open, without empty lines and record ends."""
+    record = constant(rf"(?=[^\r\n]){_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+")
+    return f"regexp_extract_all({text}, {record}, 0)"
 
 
 def fields(record: str) -> str:
-    """The fields of a well-quoted record, as they are written."""
+    """The fields of an unambiguous record, as they are written."""
     matched = f"regexp_extract_all(concat({record}, ','), {constant(_FIELD_AND_COMMA)}, 1)"
     return f"""if(contains({record}, '"'), {matched}, split({record}, ','))"""
 

@@ -12,12 +12,10 @@ from shiftgauge.errors import raise_if_any
 from shiftgauge.features.agent_days import (
     AGENT_DAY,
     BASELINE_RATIOS,
-    DEFAULT_WINDOW,
     RECOVERY_COLUMNS,
     ROLLING_COLUMNS,
     TARGET,
     TARGET_COLUMNS,
-    rolling_features,
 )
 from shiftgauge.features.roster import IDENTITY_COLUMNS, TIMEOFF_COLUMNS, Roster
 from shiftgauge.functions.hashing import table_digest
@@ -25,7 +23,6 @@ from shiftgauge.functions.numeric import TOLERANCE, all_finite, round_half_even
 from shiftgauge.operators.checks import absent_columns
 from shiftgauge.operators.frames import add_up, aggregate
 from shiftgauge.scoring.rules import CONTRIBUTIONS, SCORE_COLUMNS
-from shiftgauge.scoring.scores import SCORE_INPUTS
 from shiftgauge.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -64,25 +61,20 @@ def require_allowed_features(rows: DataFrame, features: Sequence[str]) -> None:
     )
 
 
-def stored_features(days: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Compute once just those features that it takes to set models beside the review score."""
-    needed = dict.fromkeys([*AGENT_DAY, "team", *MODEL_FEATURES, *SCORE_INPUTS])
-    return materialize(rolling_features(days, window).select(*needed), "features")
-
-
 def assemble_training_set(
-    features: DataFrame, roster: Roster, *, strict: bool = False
+    features: DataFrame, roster: Roster, *, strict: bool = False, also: Sequence[str] = ()
 ) -> TrainingSet:
     """Join the target to the model features, and stop unless a model can be fitted on the result.
 
     A roster has already been checked for one target per agent-day. Gaps in the grid are logged;
-    with ``strict`` they are an error.
+    with ``strict`` they are an error. The columns in ``also`` are stored along with the rest, so
+    that one table can serve for scoring too.
     """
     require_allowed_features(features, MODEL_FEATURES)
     actual = f"if({TARGET} IN (0, 1), int({TARGET}), NULL) AS actual"
     target = roster.labels.selectExpr("agent_id", "label_date AS metric_date", actual)
-    joined = features.select(*AGENT_DAY, "team", *MODEL_FEATURES).join(target, AGENT_DAY, "left")
-    rows = materialize(joined, "training-set")
+    columns = dict.fromkeys([*AGENT_DAY, "team", *MODEL_FEATURES, *also])
+    rows = materialize(features.select(*columns).join(target, AGENT_DAY, "left"), "training-set")
     daily = aggregate(
         rows,
         ["metric_date"],

@@ -27,6 +27,7 @@ from shiftgauge.operators.frames import derive
 from shiftgauge.sources import files
 
 TREES = 100
+TREE_DEPTH = 6
 
 _MODEL_FILE = "model.json"
 _FOREST_ROWS_PER_TASK = 250_000
@@ -38,7 +39,7 @@ class SingleClassError(DataError):
 
 
 @dataclass(frozen=True)
-class _Classes:
+class Classes:
     """The size of the rows to fit on, as measured by ``COUNTS``."""
 
     COUNTS: ClassVar[tuple[str, str]] = ("count(*)", "count_if(actual = 1)")
@@ -51,7 +52,7 @@ class _Classes:
             raise SingleClassError("the training rows do not have both classes")
 
     @classmethod
-    def of(cls, rows: DataFrame) -> _Classes:
+    def of(cls, rows: DataFrame) -> Classes:
         return cls(*rows.selectExpr(*cls.COUNTS).collect()[0])
 
     @property
@@ -92,9 +93,9 @@ class PriorModel(Model):
     positive_rate: float
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> PriorModel:
-        """Measure the positive rate; every row weighs the same."""
-        classes = _Classes.of(rows)
+    def fit(cls, rows: DataFrame, classes: Classes | None = None) -> PriorModel:
+        """Measure the positive rate, unless the ``classes`` are known; every row weighs the same."""
+        classes = classes or Classes.of(rows)
         return cls(classes.positives / classes.total)
 
     def _add_probability(self, rows: DataFrame) -> DataFrame:
@@ -134,8 +135,8 @@ class LogisticModel(Model):
             for name in features
         )
         centres = array_of(f"avg({name})" for name in features)
-        means, deviations, *sizes = rows.selectExpr(centres, spreads, *_Classes.COUNTS).collect()[0]
-        classes = _Classes(*sizes)
+        means, deviations, *sizes = rows.selectExpr(centres, spreads, *Classes.COUNTS).collect()[0]
+        classes = Classes(*sizes)
         examples = rows.select(
             _vector(_standardized(features, means, deviations)).alias("features"),
             F.col("actual").alias("label"),
@@ -179,17 +180,19 @@ class ForestModel(Model):
         *,
         trees: int = TREES,
         seed: int = SEED,
-        max_depth: int = 6,
+        max_depth: int = TREE_DEPTH,
+        classes: Classes | None = None,
     ) -> ForestModel:
         """Grow the trees on bootstrap samples, with at least two rows per leaf.
 
         Spark draws the samples by partition and position. The rows are therefore laid out by
         their key alone, which makes the forest the same on any cluster and after any retry.
+        ``classes`` spares counting the rows if that has been done.
         """
         check_integer("trees", trees, minimum=1)
         check_integer("seed", seed)
         require_allowed_features(rows, features)
-        classes = _Classes.of(rows)
+        classes = classes or Classes.of(rows)
         tasks = max(_FOREST_MIN_TASKS, math.ceil(classes.total / _FOREST_ROWS_PER_TASK))
         laid_out = rows.repartition(tasks, *AGENT_DAY).sortWithinPartitions(*AGENT_DAY)
         # Stating the number of classes and features saves Spark a pass over the rows for each.

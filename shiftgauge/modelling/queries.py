@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftgauge.evaluation.comparison import MODEL_FLAG
 from shiftgauge.features.agent_days import AGENT_DAY, rolling_features
 from shiftgauge.features.inputs import open_agent_days
-from shiftgauge.modelling.dataset import assemble_training_set, describe_dataset, stored_features
+from shiftgauge.modelling.dataset import assemble_training_set, describe_dataset
 from shiftgauge.modelling.holdouts import predict_final_days, predict_unseen_teams
 from shiftgauge.modelling.models import ForestModel, LogisticModel, Model, PriorModel, load_model
 from shiftgauge.modelling.split import SEED, TEST_SHARE, describe_sides, split_agents
 from shiftgauge.operators.frames import derive, literal_table
 from shiftgauge.scoring.rules import UNDER_REVIEW
-from shiftgauge.scoring.scores import current_scores
+from shiftgauge.scoring.scores import SCORE_INPUTS, current_scores
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import scratch_path
 
@@ -125,10 +125,10 @@ def saved_model_scoring(
     score.
     """
     roster, days = open_agent_days(spark, data_dir)
-    features = stored_features(days)
+    rows = assemble_training_set(rolling_features(days), roster, also=SCORE_INPUTS).rows
     model_dir = model_dir or scratch_path(spark, "model")
-    LogisticModel.fit(assemble_training_set(features, roster).rows).save(spark, model_dir)
-    predicted = load_model(spark, model_dir).predict(current_scores(features))
+    LogisticModel.fit(rows).save(spark, model_dir)
+    predicted = load_model(spark, model_dir).predict(current_scores(rows))
     compared = predicted.selectExpr(
         *AGENT_DAY,
         "risk_score",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftgauge.errors import DataError, check_amount, check_integer
 from shiftgauge.operators.frames import aggregate, derive
+from shiftgauge.operators.lookup import Lookup
 from shiftgauge.operators.ordered import number_rows
 from shiftgauge.sources.scratch import materialize
 
@@ -30,12 +31,9 @@ class Split:
     summary: dict[str, int]
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Store the rows with their ``side``, so that the many passes of a fit need no join."""
-        return materialize(rows.join(self.agents.select("agent_id", "side"), "agent_id"), "sides")
-
-    def take(self, rows: DataFrame, side: str) -> DataFrame:
-        """The rows of one side, for a single pass."""
-        return rows.join(self.agents.where(F.col("side") == side), "agent_id", "left_semi")
+        """The rows with their ``side``, such that the many passes of a fit need no shuffle."""
+        sides = Lookup(self.agents.select("agent_id", "side"), "agent_id")
+        return sides.attach(rows) if sides.is_small else materialize(sides.attach(rows), "sides")
 
 
 def check_test_share(test_share: float) -> None:

@@ -53,9 +53,27 @@ def declared_names(table: str) -> str:
     return f"array_compact(coalesce({DECLARED_COLUMNS[table]}, array()))"
 
 
+def _parsed_at(path: str, sql_type: str) -> str:
+    """What lies at a path of the baseline. Where an object repeats a key, the last value counts."""
+    for name in reversed(path.split(".")):
+        sql_type = f"STRUCT<{name}: {sql_type}>"
+    return f"from_json(baseline_json, '{sql_type}').{path}"
+
+
+def _is_one_json_value(text: str) -> str:
+    """The parser stops after the first value, so the text is put in a list before a sentinel.
+
+    The sentinel is the text's own hash, which the text cannot contain.
+    """
+    sentinel = f"sha2({text}, 256)"
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    listed = f"""from_json('[' || {text} || ',"' || {sentinel} || '"]', 'ARRAY<STRING>', {strict})"""
+    return f"(get({listed}, 1) <=> {sentinel})"
+
+
 def _baseline_field(path: str, json_type: str, sql_type: str) -> str:
-    """A field of the parsed baseline, or null unless it has that JSON type ("12" is no number)."""
-    field = f"try_variant_get(baseline, '$[0].{path}')"
+    """A field of the baseline, or null unless it has that JSON type ("12" is no number)."""
+    field = _parsed_at(path, "VARIANT")
     has_type = f"schema_of_variant({field}) RLIKE '^({json_type})'"
     return f"if({has_type}, try_cast({field} AS {sql_type}), NULL)"
 
@@ -79,14 +97,12 @@ def against_baselines(
 
     An alert asks for a look at the pipeline or the population. It says nothing about health.
     """
-    # The JSON parser stops after the first value. Inside brackets, trailing text is an error.
-    runs = derive(profiled_runs, baseline="try_parse_json(concat('[', baseline_json, ']'))")
     runs = derive(
-        runs,
+        profiled_runs,
         baseline_status=f"""CASE
             WHEN baseline_json IS NULL THEN if(initialize_baseline, 'created', 'missing')
-            WHEN try_variant_get(baseline, '$[1]') IS NOT NULL
-                OR {_baseline_field("schema", "OBJECT", "STRING")} IS NULL
+            WHEN NOT {_is_one_json_value("baseline_json")}
+                OR {_parsed_at("schema", "STRUCT<any_key: STRING>")} IS NULL
                 OR {_baseline_number("mean")} IS NULL THEN 'unreadable'
             ELSE 'compared'
         END""",
@@ -115,7 +131,7 @@ def against_baselines(
         "mean_score_shift": f"mean_delta > {double(thresholds.mean_delta)}",
         "risk_level_share_shift": f"max_share_delta > {double(thresholds.share_delta)}",
     }
-    return derive(runs, alerts=_when_compared(names_where(alerts), "array()")).drop("baseline")
+    return derive(runs, alerts=_when_compared(names_where(alerts), "array()"))
 
 
 def share_movements(

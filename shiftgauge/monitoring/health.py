@@ -20,7 +20,7 @@ from shiftgauge.monitoring.drift import (
 from shiftgauge.monitoring.score_files import LEVEL_SHARES, distribution, file_violations
 from shiftgauge.operators.checks import require_columns
 from shiftgauge.operators.frames import derive, spread
-from shiftgauge.scoring.outputs import REDUCED_COLUMNS, REQUIRED_COLUMNS
+from shiftgauge.scoring.outputs import REQUIRED_COLUMNS
 from shiftgauge.session import concurrently
 from shiftgauge.sources.scratch import materialize
 
@@ -74,14 +74,16 @@ def _indicators(table: str) -> dict[str, str]:
     }
 
 
-def _checks(scores: DataFrame) -> dict[str, str]:
+def _checks() -> dict[str, str]:
     """The five health checks, as conditions on a run joined with its ``file_violations``."""
     return {
         "quality_not_failed": "NOT quality_status <=> 'failed'",
         "one_row_per_agent": "row_count > 0 AND repeated_agents = 0",
         "scores_in_range": "not_finite_rows + out_of_range_rows = 0",
         "no_split_overlap": "overlapping_agents <=> 0",
-        "required_columns_present": str(set(REDUCED_COLUMNS) <= set(scores.columns)),
+        "required_columns_present": all_of(
+            f"size({_indicators(table)['missing_required']}) = 0" for table in DECLARED_COLUMNS
+        ),
     }
 
 
@@ -90,7 +92,7 @@ def check_results(runs: DataFrame, scores: DataFrame) -> DataFrame:
     checked = runs.join(file_violations(runs, scores), "run_id")
     variants = [
         {"check_name": constant(name), "passed": condition}
-        for name, condition in _checks(scores).items()
+        for name, condition in _checks().items()
     ]
     return spread(checked, ["run_id"], variants)
 
@@ -102,7 +104,9 @@ def _with_documents(judged: DataFrame, checks: dict[str, str], thresholds: Thres
     }
     report = profile | {
         "report_version": "1",
+        "run_id": "run_id",
         "run_version": "run_version",
+        "stored_rows": "stored_rows",
         "status": "health",
         "checks": checks,
         "baseline_status": "baseline_status",
@@ -160,11 +164,12 @@ def judge_runs(
         judged = judged.join(taken, "run_version", "left")
         is_reused |= F.col("is_taken").isNotNull()
 
-    checks = _checks(scores)
+    checks = _checks()
     is_healthy = all_of([*checks.values(), "size(alerts) = 0"])
     judged = derive(
         judged.withColumn("is_reused", is_reused),
         outcome=f"coalesce(fault, if(is_reused, 'version_reused', '{STORED}'))",
         health=f"if(fault IS NULL AND NOT is_reused, if({is_healthy}, 'healthy', 'review'), NULL)",
     )
+    judged = derive(judged, stored_rows=f"if(outcome = '{STORED}', row_count, 0)")
     return _with_documents(judged, checks, thresholds)

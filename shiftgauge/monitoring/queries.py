@@ -121,6 +121,8 @@ def stored_run_audit(spark: SparkSession, data_dir: str, store_dir: str | None =
     """What the store records about each version, beside the scores and models it really holds.
 
     ``is_whole`` is false for a version that has lost or gained rows since it was stored, as after a
-    partial restore from a backup.
+    partial restore from a backup. A ``store_dir`` is only read. Without one, the folder's runs are
+    stored in a scratch store, which shows what storing them would record.
     """
-    return _filled_store(spark, data_dir, store_dir).audit()
+    store = RunStore(spark, store_dir) if store_dir else _filled_store(spark, data_dir, None)
+    return store.audit()

@@ -1,8 +1,8 @@
 -- Each run's outcome and health.
--- uses: offered_runs
+-- uses: offered_runs, run_health_checks
 SELECT run_id, outcome, if(outcome = 'stored', row_count, 0) AS stored_rows,
     CASE WHEN outcome != 'stored' THEN NULL
-        WHEN quality_status IS DISTINCT FROM 'failed' AND overlapping_agents = 0 AND len(alerts) = 0
-            THEN 'healthy'
+        WHEN run_id NOT IN (SELECT run_id FROM run_health_checks WHERE NOT passed)
+            AND len(alerts) = 0 THEN 'healthy'
         ELSE 'review' END AS health
 FROM offered_runs

@@ -5,16 +5,18 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftgauge.errors import DataError
+from shiftgauge.functions.hashing import table_digest
 from shiftgauge.monitoring.drift import DEFAULT_THRESHOLDS, Thresholds
 from shiftgauge.monitoring.health import STORED, judge_runs
-from shiftgauge.operators.frames import aggregate, derive
+from shiftgauge.operators.frames import aggregate, derive, literal_table
 from shiftgauge.operators.lookup import Lookup
 from shiftgauge.scoring.outputs import REDUCED_COLUMNS
 from shiftgauge.session import concurrently
 from shiftgauge.sources import files
-from shiftgauge.sources.journal import Journal
+from shiftgauge.sources.journal import Journal, read_together
 
 _RUN_RECORD = (
     "run_id",
@@ -53,7 +55,8 @@ class RunStore:
         """Validate the runs, store the acceptable ones, and return every run's outcome.
 
         The first stored run that asks for it leaves its profile at ``baseline_path``, unless a
-        baseline is there already.
+        baseline is there already. That happens after the commit; if a stop comes between the two,
+        offering the run again makes up for it.
         """
         undeclared = {
             name: f"CAST(NULL AS {kind})"
@@ -61,7 +64,7 @@ class RunStore:
             if name not in runs.columns
         }
         judged = judge_runs(runs, scores, self._journal.appended("runs"), thresholds)
-        judged = derive(judged, stored_rows=f"if(outcome = '{STORED}', row_count, 0)", **undeclared)
+        judged = derive(judged, **undeclared)
         with self._journal.append() as entry:
             offers = entry.write_table(
                 "offers", judged.select(*_OFFER_RECORD, "profile", "health_report")
@@ -77,7 +80,7 @@ class RunStore:
                 lambda: entry.write_table("models", models),
                 lambda: stored.select("health_report").write.text(entry.path("health_reports")),
             )
-            self._create_baseline(stored, baseline_path or f"{self._journal.root}/baseline.json")
+        self._create_baseline(offers, baseline_path or f"{self._journal.root}/baseline.json")
         return offers
 
     @staticmethod
@@ -85,10 +88,12 @@ class RunStore:
         versions = Lookup(stored.select("run_id", "run_version"), "run_id")
         return versions.attach(scores).select("run_version", *REDUCED_COLUMNS)
 
-    def _create_baseline(self, stored: DataFrame, path: str) -> None:
+    def _create_baseline(self, offers: DataFrame, path: str) -> None:
         if files.exists(self._journal.spark, path):
             return
-        asking = stored.where("baseline_status = 'created'").orderBy("created_at", "run_id")
+        asks = F.col("baseline_status") == "created"
+        stored = self._stored_offers().where(asks).join(offers.where(asks), "run_version", "left_semi")
+        asking = stored.orderBy("created_at", "run_id")
         if first := asking.select("profile").first():
             files.write_document(self._journal.spark, path, json.loads(first.profile))
 
@@ -98,6 +103,19 @@ class RunStore:
             raise DataError(f"no run has been offered to {self._journal.root}")
         return rows
 
+    def _stored_offers(self) -> DataFrame:
+        return self._table("offers").where(F.col("outcome") == STORED)
+
+    def health_report(self, run_version: str, fingerprint: str, scores: DataFrame) -> str | None:
+        """The JSON report of a stored version, if it has exactly this fingerprint and these scores."""
+        is_version = F.col("run_version") == run_version
+        offer = self._stored_offers().where(is_version).first()
+        if offer is None or offer.dataset_fingerprint != fingerprint:
+            return None
+        sides = self.scores().where(is_version), scores
+        stored, given = (rows.selectExpr(table_digest(REDUCED_COLUMNS)).first()[0] for rows in sides)
+        return offer.health_report if stored == given else None
+
     def next_run_id(self) -> int:
         """An id above those of all runs offered so far."""
         offers = self._journal.appended("offers")
@@ -115,12 +133,31 @@ class RunStore:
         """Each stored run's models, with their metrics as compact JSON if the run declared them."""
         return self._table("models")
 
+    def _remains_of(self, name: str) -> DataFrame:
+        """What is left of a table, if the folders of some offers have been lost."""
+        spark, latest = self._journal.spark, self._journal.latest
+        intact = [entry for entry in self._journal.entries if files.exists(spark, entry.path(name))]
+        return read_together(intact, name) if intact else literal_table(spark, [], latest.schema(name))
+
     def audit(self) -> DataFrame:
-        """Each run's record, with its score rows and models counted from the stored tables."""
-        scores = aggregate(self.scores(), ["run_version"], score_rows="count(*)")
-        models = aggregate(self.models(), ["run_version"], model_count="count(*)")
-        counted = self.runs().drop("feature_rows").join(scores, "run_version", "left")
-        return derive(
-            counted.join(models, "run_version", "left"),
-            is_whole="score_rows <=> stored_rows AND model_count IS NOT NULL",
-        )
+        """Each run's record, with its score rows and models counted from the files. Writes nothing.
+
+        A run is recorded twice, among the runs and among the offers, so that it is still listed
+        when either is lost. An offer that has lost both gives one row without a version.
+        """
+        spark, journal = self._journal.spark, self._journal
+        runs = derive(self._remains_of("runs"), is_listed="true")
+        offered = self._remains_of("offers").where(F.col("outcome") == STORED).select(*_RUN_RECORD)
+        vanished = [
+            (False,)
+            for entry in journal.entries
+            if not any(files.exists(spark, entry.path(name)) for name in ("runs", "offers"))
+        ]
+        unlisted = offered.join(runs, "run_version", "left_anti")
+        for rows in (unlisted, literal_table(spark, vanished, "is_listed boolean")):
+            runs = runs.unionByName(rows, allowMissingColumns=True)
+        scores = aggregate(self._remains_of("scores"), ["run_version"], score_rows="count(*)")
+        models = aggregate(self._remains_of("models"), ["run_version"], model_count="count(*)")
+        counted = runs.join(scores, "run_version", "left").join(models, "run_version", "left")
+        is_whole = "(is_listed AND score_rows = stored_rows AND model_count > 0) IS TRUE"
+        return derive(counted, is_whole=is_whole).drop("feature_rows", "is_listed")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shiftgauge.functions.hashing import content_hash
 from shiftgauge.operators.frames import aggregate, derive, keep_computed, spread
+from shiftgauge.operators.lookup import Lookup
+from shiftgauge.sources.scratch import materialize
 
 
 def commonest_values(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -30,10 +32,9 @@ def text_hash(text: str) -> str:
 
 
 def commonest_text(texts: DataFrame, hashes: DataFrame | None = None) -> str | None:
-    """The commonest of one column of long texts, which are only shuffled to settle a tie.
+    """The commonest of one column of long texts. Only their hashes are shuffled to count them.
 
-    If ``hashes`` is given, its one column of ``text_hash`` values is what is counted, and
-    ``texts`` just has to include the texts behind them.
+    ``hashes`` is one column with the texts' ``text_hash`` values, if those are at hand already.
     """
     hashed = derive(texts.toDF("text"), hash=text_hash("text"))
     counts = aggregate(hashed if hashes is None else hashes.toDF("hash"), ["hash"], n="count(hash)")
@@ -43,5 +44,7 @@ def commonest_text(texts: DataFrame, hashes: DataFrame | None = None) -> str | N
     if len(leaders) == 1 or leaders[0].n > leaders[1].n:
         high, low = leaders[0].hash
         return keep_computed(hashed, f"hash.high = {high}L AND hash.low = {low}L").first().text
-    tied = hashed.distinct().join(counts.where(F.col("n") == leaders[0].n), "hash", "left_semi")
-    return tied.agg(F.min("text")).collect()[0][0]
+    if leaders[0].n > 1:
+        tied = materialize(counts.where(F.col("n") == leaders[0].n).drop("n"), "tied-texts")
+        hashed = Lookup(tied, "hash").attach(hashed, "left_semi")
+    return hashed.where("text IS NOT NULL").select("text").orderBy("text").first().text

@@ -82,23 +82,16 @@ def with_previous(
     return carried.withColumn("previous", F.coalesce("previous", "_carry")).drop("_carry")
 
 
-def _number_slices(rows: DataFrame, name: str) -> DataFrame:
-    """Number rows that arrive slice by slice. One row per slice is collected and broadcast."""
-    ticked = materialize(rows.withColumn("_tick", F.monotonically_increasing_id()), "slices")
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add each row's position, from 1, in the order of the whole table.
+
+    Three numbers per shuffle partition are collected and broadcast.
+    """
+    ordered = _slice(rows, [], order).sortWithinPartitions(*order)
+    ticked = materialize(ordered.withColumn("_tick", F.monotonically_increasing_id()), "slices")
     slices = sorted(ticked.groupBy(_SLICE).agg(F.min("_tick"), F.count("*")).collect())
     starts = accumulate((count for _, _, count in slices), initial=1)
     shifts = [(place, start - tick) for (place, tick, _), start in zip(slices, starts)]
     schema = ticked.selectExpr(_SLICE, "_tick AS _shift").schema
     numbered = ticked.join(F.broadcast(literal_table(rows.sparkSession, shifts, schema)), _SLICE)
     return numbered.withColumn(name, F.expr("_tick + _shift")).drop(_SLICE, "_tick", "_shift")
-
-
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add each row's position, from 1, in the order of the whole table."""
-    return _number_slices(_slice(rows, [], order).sortWithinPartitions(*order), name)
-
-
-def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Add each row's position, from 1, in files that are read in the order of their names."""
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return _number_slices(scan.withColumn(_SLICE, split), name)

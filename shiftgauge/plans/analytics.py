@@ -11,11 +11,13 @@ from shiftgauge.scoring.outputs import SCORE_TABLE, validate_scored
 from shiftgauge.scoring.rules import NOTICE
 from shiftgauge.session import concurrently, map_concurrently
 from shiftgauge.sources.journal import Entry, Journal
+from shiftgauge.sources.scratch import releases_scratch
 
 ANALYTICS_MANIFEST = "analytics_manifest.json"
 ANALYTICS_TABLES = ("team_summary", "risk_distribution", "daily_trends", "feature_correlations")
 
 
+@releases_scratch
 def run_analytics(spark: SparkSession, input_dir: str, output_dir: str) -> Entry:
     """Validate what scoring published, then publish its four summaries and a manifest."""
     scored = Journal(spark, input_dir)

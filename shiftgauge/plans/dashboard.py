@@ -1,4 +1,7 @@
-"""The published outputs of a run, validated and served as the tables behind a dashboard's pages."""
+"""The published outputs of a run, validated and served as the tables behind a dashboard's pages.
+
+Nothing here cleans, scores, fits or writes: a page shows exactly what was published.
+"""
 
 from __future__ import annotations
 
@@ -6,84 +9,184 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.analytics import exploration, summaries
-from shiftgauge.analytics.exploration import Selection
+from shiftgauge.analytics.exploration import EVERYONE, REVIEW_COLUMNS, Selection
 from shiftgauge.errors import DataError, raise_if_any
+from shiftgauge.evaluation.metrics import CONFUSION_CELLS, HEADLINE_METRICS
 from shiftgauge.features.agent_days import BASELINE_RATIOS, FEATURE_TABLE
-from shiftgauge.features.roster import IDENTITY_COLUMNS
 from shiftgauge.operators.checks import absent_columns
+from shiftgauge.operators.frames import aggregate, literal_table
 from shiftgauge.plans.preprocess import QUALITY_TOTALS
-from shiftgauge.plans.training import EVALUATION, TRAINING_MANIFEST, TRAINING_TABLES
+from shiftgauge.plans.training import EVALUATION, TRAINING_MANIFEST
 from shiftgauge.quality.report import EVIDENCE_TABLES, QUALITY_REPORT, feed_overview
+from shiftgauge.scoring.explanations import EXPLANATION_COLUMNS
 from shiftgauge.scoring.outputs import REQUIRED_COLUMNS, SCORE_TABLE, validate_scored
+from shiftgauge.session import map_concurrently
 from shiftgauge.sources.journal import Entry, Journal
 
 # What each input must hold: the sections of a document, or the columns of a table.
-_SECTIONS = {
-    QUALITY_REPORT: ("status", "totals", "tables", "relationships"),
-    EVALUATION: ("models", "best_model", "score_comparison"),
+_QUALITY_INPUTS = {QUALITY_REPORT: ("status", "totals", "tables", "relationships")}
+_REVIEW_INPUTS = {
+    FEATURE_TABLE: REQUIRED_COLUMNS[FEATURE_TABLE],
+    SCORE_TABLE: (*REQUIRED_COLUMNS[SCORE_TABLE], *REVIEW_COLUMNS, *EXPLANATION_COLUMNS),
+}
+_MODEL_INPUTS = {
+    EVALUATION: ("models", "best_model", "score_comparison", "limitation"),
     TRAINING_MANIFEST: ("dataset", "split", "allowed_features"),
+    "calibration": ("model", "bin", "mean_probability", "positive_rate", "row_count"),
+    "team_errors": ("model", "team", "row_count", "false_positives", "false_negatives", "accuracy"),
 }
-_COLUMNS = REQUIRED_COLUMNS | {SCORE_TABLE: (*REQUIRED_COLUMNS[SCORE_TABLE], *IDENTITY_COLUMNS)}
+
+_SPLIT_FIGURES = ("train_agents", "test_agents", "overlapping_agents")
+_COMPARISON_FIGURES = (
+    "mean_probability",
+    "mean_score",
+    "mean_absolute_gap",
+    "pearson_r",
+    "flag_agreement",
+)
 
 
-def _input_problems(journal: Journal, names: tuple[str, ...]) -> list[str]:
-    problems = []
-    for name in names:
+def _input_problems(journal: Journal, inputs: Mapping[str, tuple[str, ...]]) -> list[str]:
+    """A table's columns are taken from its files, since those may have been replaced."""
+
+    def problems_of(name: str) -> list[str]:
         if absent := journal.absent(name):
-            problems += absent
-        elif name in _SECTIONS:
+            return absent
+        try:
+            if not name.endswith(".json"):
+                table = journal.spark.read.parquet(journal.latest.path(name))
+                return absent_columns(table, inputs[name], name)
             document = journal.latest.document(name)
-            lacking = [section for section in _SECTIONS[name] if section not in document]
-            problems += [f"{name} lacks the section {section}" for section in lacking]
-        elif name in _COLUMNS:
-            problems += absent_columns(journal.latest.table(name), _COLUMNS[name], name)
-    return problems
+        except (DataError, PySparkException, Py4JJavaError):
+            return [f"{name} is unreadable in {journal.root}"]
+        lacking = [f"{name} lacks the section {part}" for part in inputs[name] if part not in document]
+        if name == EVALUATION and "models" in document and not document["models"]:
+            lacking.append(f"{name} holds no model")
+        return lacking
+
+    found = map_concurrently(journal.spark, problems_of, inputs)
+    return [problem for problems in found.values() for problem in problems]
 
 
 @dataclass(frozen=True)
-class Dashboard:
-    """One run's outputs. Make it with ``open_dashboard``."""
+class ReviewPages:
+    """The pages on a run's scores. Make it with ``open_review_pages``."""
 
     features: DataFrame
     scores: DataFrame
-    processed: Entry
-    trained: Entry | None
-
-    @property
-    def quality_report(self) -> dict[str, Any]:
-        """The JSON quality report."""
-        return self.processed.document(QUALITY_REPORT)
 
     def overview(self, presets: Mapping[str, Selection]) -> DataFrame:
         """The headline figures under each named selection."""
         return exploration.overview(self.features, self.scores, presets)
 
-    def overview_page(self, selection: Selection) -> dict[str, DataFrame]:
-        """The selected agents' headline figures, review levels and spread of scores per team."""
+    def review_lists(self, presets: Mapping[str, Selection]) -> DataFrame:
+        """The agents under each named selection, ranked, with their sentence and days of history."""
+        return exploration.review_lists(self.features, self.scores, presets)
+
+    def overview_page(self, selection: Selection = EVERYONE) -> dict[str, DataFrame]:
+        """The selected agents' headline figures, levels, spread per team and review table."""
         selected = self.scores.where(selection.takes_agent())
         return {
             "figures": self.overview({"selection": selection}),
             "levels": summaries.level_distribution(selected),
             "teams": summaries.team_spread(selected).orderBy("team"),
+            "review": selected.select(*REVIEW_COLUMNS).orderBy(F.desc("risk_score"), "agent_id"),
         }
 
-    def review_table(self, selection: Selection) -> DataFrame:
+    def review_table(self, selection: Selection = EVERYONE) -> DataFrame:
         """The selected agents, with their positions in the review table and the agent picker."""
-        return exploration.review_table(self.scores, selection)
+        return exploration.review_table(self.scores.select(*REVIEW_COLUMNS), selection)
 
-    def agent_page(self, agent_id: int, selection: Selection) -> dict[str, DataFrame]:
-        """One agent's components with their evidence, and its baseline ratios within the dates."""
+    def agent_page(self, agent_id: int, selection: Selection = EVERYONE) -> dict[str, DataFrame]:
+        """One agent's score and sentence, components and evidence, and ratios within the dates."""
         is_agent = F.col("agent_id") == agent_id
         history = self.features.where(is_agent & selection.takes_day())
         return {
+            "score": self.scores.where(is_agent).select(*REVIEW_COLUMNS),
             "components": exploration.component_profile(self.scores.where(is_agent)),
             "ratios": history.select("metric_date", *BASELINE_RATIOS).orderBy("metric_date"),
         }
 
+
+@dataclass(frozen=True)
+class ModelPages:
+    """The pages on a run's experiment. Make it with ``open_model_pages``."""
+
+    trained: Entry
+    evaluation: dict[str, Any]
+    manifest: dict[str, Any]
+
+    def ranking(self) -> DataFrame:
+        """Each model's ``place``, metrics and confusion counts, by balanced accuracy and name."""
+        models = self.evaluation["models"]
+        ranked = sorted(models, key=lambda name: (-models[name]["balanced_accuracy"], name))
+        rows = [
+            (
+                name,
+                place,
+                *(models[name][metric] for metric in HEADLINE_METRICS),
+                *(models[name]["confusion"][cell] for cell in CONFUSION_CELLS),
+            )
+            for place, name in enumerate(ranked, start=1)
+        ]
+        columns = [f"{name} double" for name in HEADLINE_METRICS]
+        columns += [f"{name} long" for name in CONFUSION_CELLS]
+        return literal_table(self.trained.spark, rows, f"model string, place int, {', '.join(columns)}")
+
+    def _figures(self) -> list:
+        """The sizes of the split, and how the best model compares with the review score."""
+        comparison = self.evaluation["score_comparison"]
+        return [
+            *(F.lit(self.manifest["split"][name]).cast("long").alias(name) for name in _SPLIT_FIGURES),
+            F.lit(comparison["model"]).alias("compared_model"),
+            F.lit(comparison["agent_count"]).cast("long").alias("compared_agents"),
+            *(F.lit(comparison[name]).cast("double").alias(name) for name in _COMPARISON_FIGURES),
+        ]
+
+    def summary(self) -> DataFrame:
+        """The ranking, the rows behind each model's two tables, and the experiment's figures."""
+        rows = self.ranking()
+        for table, name in {"calibration": "calibration_rows", "team_errors": "team_error_rows"}.items():
+            served = aggregate(self.trained.table(table), ["model"], **{name: "sum(row_count)"})
+            rows = rows.join(served, "model", "left").fillna({name: 0})
+        return rows.select("*", *self._figures())
+
+    def page(self, model: str | None = None) -> dict[str, DataFrame]:
+        """All models in rank order, and the calibration and team errors of one, by default the best."""
+        model = self.evaluation["best_model"] if model is None else model
+        if model not in self.evaluation["models"]:
+            raise DataError(f"this run has no evaluated model named {model}")
+        is_model, one_row = F.col("model") == model, self.trained.spark.range(1)
+        bins = self.trained.table("calibration").where(is_model)
+        if bins.isEmpty():
+            raise DataError(f"calibration has no bins for {model}")
+        return {
+            "model_metrics": self.ranking().withColumn("is_best", F.col("place") == 1),
+            "calibration": bins.orderBy("bin"),
+            "team_errors": self.trained.table("team_errors").where(is_model).orderBy("team"),
+            "figures": one_row.select(*self._figures()),
+            "notice": one_row.select(F.lit(self.evaluation["limitation"]).alias("notice")),
+        }
+
+
+@dataclass(frozen=True)
+class Dashboard(ReviewPages):
+    """All pages on one run. Make it with ``open_dashboard``."""
+
+    processed: Entry
+    models: ModelPages | None
+
+    @property
+    def quality_report(self) -> dict[str, Any]:
+        """The JSON quality report."""
+        return self.processed.document(QUALITY_REPORT)
+
     def quality_page(self) -> dict[str, DataFrame]:
         """The totals, each feed's corrections by kind, and the relationship checks."""
         evidence = {name: self.processed.table(name) for name in EVIDENCE_TABLES}
@@ -93,16 +196,35 @@ class Dashboard:
             "relationships": evidence["relationships"].orderBy("check_name"),
         }
 
-    def model_page(self, model: str) -> dict[str, DataFrame]:
-        """All models in rank order, and one model's calibration curve and errors by team."""
-        if self.trained is None or model not in self.trained.document(EVALUATION)["models"]:
-            raise DataError(f"this run has no evaluated model named {model}")
-        is_model = F.col("model") == model
-        return {
-            "model_metrics": self.trained.table("model_metrics").orderBy("place"),
-            "calibration": self.trained.table("calibration").where(is_model).orderBy("bin"),
-            "team_errors": self.trained.table("team_errors").where(is_model).orderBy("team"),
-        }
+    def model_page(self, model: str | None = None) -> dict[str, DataFrame]:
+        """The page of one model, if the run was opened with its experiment."""
+        if self.models is None:
+            raise DataError("this run was opened without the output of training")
+        return self.models.page(model)
+
+
+def _validated_scores(scored: Journal) -> tuple[DataFrame, DataFrame]:
+    features, scores = scored.latest.table(FEATURE_TABLE), scored.latest.table(SCORE_TABLE)
+    validate_scored(features, scores)
+    return features, scores
+
+
+def _model_pages(trained: Journal) -> ModelPages:
+    return ModelPages(trained.latest, *map(trained.latest.document, (EVALUATION, TRAINING_MANIFEST)))
+
+
+def open_review_pages(spark: SparkSession, scored_dir: str) -> ReviewPages:
+    """Open and validate the output of scoring, whatever settings it was made with."""
+    scored = Journal(spark, scored_dir)
+    raise_if_any(_input_problems(scored, _REVIEW_INPUTS))
+    return ReviewPages(*_validated_scores(scored))
+
+
+def open_model_pages(spark: SparkSession, models_dir: str) -> ModelPages:
+    """Open the output of training; one error names every absent or unreadable part of it."""
+    trained = Journal(spark, models_dir)
+    raise_if_any(_input_problems(trained, _MODEL_INPUTS))
+    return _model_pages(trained)
 
 
 def open_dashboard(
@@ -111,11 +233,6 @@ def open_dashboard(
     """Open a run's outputs; one error names every absent input, column and report section."""
     processed, scored = Journal(spark, processed_dir), Journal(spark, scored_dir)
     trained = None if models_dir is None else Journal(spark, models_dir)
-    problems = _input_problems(processed, (QUALITY_REPORT,))
-    problems += _input_problems(scored, (FEATURE_TABLE, SCORE_TABLE))
-    if trained:
-        problems += _input_problems(trained, (EVALUATION, TRAINING_MANIFEST, *TRAINING_TABLES))
-    raise_if_any(problems)
-    features, scores = scored.latest.table(FEATURE_TABLE), scored.latest.table(SCORE_TABLE)
-    validate_scored(features, scores)
-    return Dashboard(features, scores, processed.latest, trained.latest if trained else None)
+    problems = _input_problems(processed, _QUALITY_INPUTS) + _input_problems(scored, _REVIEW_INPUTS)
+    raise_if_any(problems + (_input_problems(trained, _MODEL_INPUTS) if trained else []))
+    return Dashboard(*_validated_scores(scored), processed.latest, trained and _model_pages(trained))

@@ -14,9 +14,9 @@ from shiftgauge.monitoring.health import STORED
 from shiftgauge.monitoring.store import RunStore
 from shiftgauge.operators.frames import literal_table
 from shiftgauge.plans.dashboard import open_dashboard
-from shiftgauge.plans.training import EVALUATION, TRAINING_MANIFEST
 from shiftgauge.sources import files
 from shiftgauge.sources.journal import Entry, Journal
+from shiftgauge.sources.scratch import releases_scratch
 
 HEALTH_REPORT = "health_report.json"
 HEALTH_BASELINE = "health_baseline.json"
@@ -29,6 +29,7 @@ _REFUSALS = {
 }
 
 
+@releases_scratch
 def run_operations(
     spark: SparkSession,
     run_version: str,
@@ -45,10 +46,11 @@ def run_operations(
     """Validate a run, store it once under its version, and publish its health report.
 
     The baseline lies in ``output_dir`` unless a path is given. It is created only on request and
-    never overwritten.
+    never overwritten. If an earlier call was stopped after it had stored this very run, this one
+    completes it with the baseline and the report.
     """
     run = open_dashboard(spark, processed_dir, scored_dir, models_dir)
-    evaluation, manifest = map(run.trained.document, (EVALUATION, TRAINING_MANIFEST))
+    evaluation, manifest = run.models.evaluation, run.models.manifest
     baseline_path = baseline_path or f"{output_dir}/{HEALTH_BASELINE}"
     baseline = files.read_text(spark, baseline_path) if files.exists(spark, baseline_path) else None
     metrics = {
@@ -76,8 +78,14 @@ def run_operations(
     runs = literal_table(spark, [list(declared.values())], ", ".join(declared))
     scores = run.scores.withColumn("run_id", F.lit(run_id).cast("long"))
     (offer,) = store.offer(runs, scores, thresholds, baseline_path).collect()
-    if offer.outcome != STORED:
+    reports = Journal(spark, output_dir)
+    reported = reports.notes.get("reported_versions", [])
+    report = offer.health_report if offer.outcome == STORED else None
+    if offer.outcome == "version_reused" and offer.run_version not in reported:
+        report = store.health_report(offer.run_version, offer.dataset_fingerprint, run.scores)
+    if report is None:
         raise DataError(f"run {run_version!r} was not stored: {_REFUSALS[offer.outcome]}")
-    with Journal(spark, output_dir).publish() as entry:
-        entry.write_document(HEALTH_REPORT, json.loads(offer.health_report))
+    with reports.publish() as entry:
+        entry.notes["reported_versions"] = [*reported, offer.run_version]
+        entry.write_document(HEALTH_REPORT, json.loads(report))
     return entry

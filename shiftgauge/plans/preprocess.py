@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from shiftgauge.errors import check_amount, raise_if_any
 from shiftgauge.operators.frames import pinned
+from shiftgauge.quality.cleaning import CleanFeeds
 from shiftgauge.quality.outliers import IQR_MULTIPLIER
 from shiftgauge.quality.rejects import write_quarantine
 from shiftgauge.quality.report import (
@@ -18,11 +21,36 @@ from shiftgauge.quality.report import (
 from shiftgauge.schema import FEEDS
 from shiftgauge.session import concurrently
 from shiftgauge.sources.journal import Entry, Journal
-from shiftgauge.sources.tables import load_feeds
+from shiftgauge.sources.scratch import releases_scratch
+from shiftgauge.sources.tables import Feeds, load_feeds
 
 QUALITY_TOTALS = "quality_totals"
 
 
+def write_cleaned(
+    entry: Entry, raw: Feeds, input_dir: str, iqr_multiplier: float = IQR_MULTIPLIER
+) -> CleanFeeds:
+    """Clean the five feeds, and add them to an entry with their evidence and the quality report."""
+    clean, census = clean_with_census(raw)
+    empty = [name for name, count in clean.row_counts.items() if not count]
+    raise_if_any(f"cleaning leaves no rows in {name}" for name in empty)
+
+    def write_feed(name: str) -> None:
+        entry.write_table(name, clean.table(name))
+
+    def write_reports() -> None:
+        evidence = gather_evidence(clean, census, iqr_multiplier)
+        totals = pinned(quality_totals(evidence))
+        reports = evidence | {QUALITY_TOTALS: totals}
+        entry.write_tables({name: rows.coalesce(1) for name, rows in reports.items()})
+        document = quality_document(raw, evidence, totals, iqr_multiplier)
+        entry.write_document(QUALITY_REPORT, document | {"input_dir": input_dir})
+
+    concurrently(entry.spark, write_reports, *(partial(write_feed, name) for name in FEEDS))
+    return clean
+
+
+@releases_scratch
 def run_preprocess(
     spark: SparkSession,
     input_dir: str,
@@ -36,21 +64,9 @@ def run_preprocess(
     Rejected rows are always counted by reason; ``quarantine`` also writes the rows themselves.
     """
     check_amount("iqr_multiplier", iqr_multiplier, positive=True)
-    clean, census = clean_with_census(load_feeds(spark, input_dir))
-    empty = [name for name, count in clean.row_counts.items() if not count]
-    raise_if_any(f"cleaning leaves no rows in {name}" for name in empty)
-
+    raw = load_feeds(spark, input_dir)
     with Journal(spark, output_dir).publish() as entry:
-        evidence, _ = concurrently(
-            spark,
-            lambda: gather_evidence(clean, census, iqr_multiplier),
-            lambda: entry.write_tables({name: clean.table(name) for name in FEEDS}),
-        )
+        clean = write_cleaned(entry, raw, str(input_dir), iqr_multiplier)
         if quarantine:
             write_quarantine(entry, clean)
-        totals = pinned(quality_totals(evidence))
-        reports = evidence | {QUALITY_TOTALS: totals}
-        entry.write_tables({name: rows.coalesce(1) for name, rows in reports.items()})
-        document = quality_document(clean.raw, evidence, totals, iqr_multiplier)
-        entry.write_document(QUALITY_REPORT, document | {"input_dir": str(input_dir)})
     return entry

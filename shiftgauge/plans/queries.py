@@ -10,14 +10,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftgauge.analytics.exploration import Selection
-from shiftgauge.analytics.queries import DEFAULT_PRESETS
-from shiftgauge.features.agent_days import AGENT_DAY
+from shiftgauge.analytics.exploration import UNFILTERED, Selection
+from shiftgauge.features.agent_days import AGENT_DAY, DEFAULT_WINDOW
 from shiftgauge.features.roster import IDENTITY_COLUMNS
 from shiftgauge.modelling.queries import training_set
 from shiftgauge.modelling.registry import ModelRegistry
 from shiftgauge.plans.analytics import run_analytics
-from shiftgauge.plans.dashboard import open_dashboard
+from shiftgauge.plans.dashboard import open_dashboard, open_model_pages, open_review_pages
+from shiftgauge.plans.ingest import RECORD_TABLE, run_ingest
+from shiftgauge.plans.lineage import LINEAGE_TABLE, run_lineage
 from shiftgauge.plans.preprocess import QUALITY_TOTALS, run_preprocess
 from shiftgauge.plans.release import RECEIPT, release_documents, run_release
 from shiftgauge.plans.retraining import (
@@ -27,12 +28,14 @@ from shiftgauge.plans.retraining import (
     latest_run_alerts,
 )
 from shiftgauge.plans.scoring import run_scoring
-from shiftgauge.plans.training import TRAINING_MANIFEST, run_training
-from shiftgauge.scoring.outputs import SCORE_TABLE
-from shiftgauge.scoring.rules import CONTRIBUTIONS
+from shiftgauge.plans.training import EVALUATION, TRAINING_MANIFEST, run_training
+from shiftgauge.scoring.outputs import SCORE_TABLE, SCORING_MANIFEST
+from shiftgauge.scoring.rules import CONTRIBUTIONS, DEFAULT_WEIGHTS, Weights
 from shiftgauge.session import concurrently
+from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import scratch_path
 from shiftgauge.sources.tables import read_tables
+from shiftgauge.uploads.loading import read_uploads
 
 FIRST_RELEASE = "release-1"
 
@@ -101,7 +104,7 @@ def dashboard_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    presets: Mapping[str, Selection] = DEFAULT_PRESETS,
+    presets: Mapping[str, Selection] = UNFILTERED,
 ) -> DataFrame:
     """Preprocess and score, open the outputs, and return the overview figures of each preset.
 
@@ -115,6 +118,69 @@ def dashboard_job(
     return open_dashboard(spark, processed, scored).overview(presets)
 
 
+def review_pages_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    presets: Mapping[str, Selection] = UNFILTERED,
+    window: int = DEFAULT_WINDOW,
+    weights: Weights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """Serve each preset's review table: rank, score, level, overall sentence and days of history.
+
+    The output of scoring is served as it is. Feeds are first scored with ``window`` and
+    ``weights``, and the pages then read only what that published, so that a filter can never change
+    a score or its sentence.
+    """
+    scored = data_dir
+    if not Journal(spark, data_dir).holds(SCORING_MANIFEST):
+        scored = output_dir or scratch_path(spark, "scored")
+        run_scoring(spark, data_dir, scored, window, weights)
+    return open_review_pages(spark, scored).review_lists(presets)
+
+
+def model_page_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Validate an experiment and serve its page: ranked metrics, split and score comparison.
+
+    The output of training is served as it is, and feeds are trained on first. It fails unless the
+    page of ``model``, by default the best, is complete. The row counts behind each model's
+    calibration and team errors are given so that a reader can see that they cover its predictions.
+    """
+    trained = data_dir
+    if not Journal(spark, data_dir).holds(EVALUATION):
+        trained = output_dir or scratch_path(spark, "models")
+        run_training(spark, data_dir, trained)
+    pages = open_model_pages(spark, trained)
+    pages.page(model)
+    return pages.summary()
+
+
+def score_lineage_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the raw rows behind every score; return how far each rests on weak evidence.
+
+    A score is less certain if its latest day lies behind everyone else's, if calls of its window
+    had values filled in or were lost in cleaning, or if a baseline or time-off value was filled in.
+    """
+    entry = run_lineage(spark, data_dir, output_dir or scratch_path(spark, "lineage"))
+    return entry.table(LINEAGE_TABLE)
+
+
+def upload_ingest_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, uploads_dir: str | None = None
+) -> DataFrame:
+    """Load the accepted uploads into copies of the feeds, once; return each record's outcome.
+
+    A record is ``kept``, or else has the reason for which cleaning the enlarged feeds removed it.
+    Rows that were there before win over uploaded ones, and a call may pair with a transcript from
+    any file. The uploads are in ``data_dir`` unless they have a folder of their own.
+    """
+    uploads = read_uploads(spark, uploads_dir or data_dir)
+    entry = run_ingest(spark, data_dir, uploads, output_dir or scratch_path(spark, "ingested"))
+    return entry.table(RECORD_TABLE)
+
+
 def release_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run every stage and return the amounts of the written receipt, one row per item.
 

@@ -16,7 +16,7 @@ from shiftgauge.monitoring.store import RunStore
 from shiftgauge.plans.analytics import ANALYTICS_MANIFEST, ANALYTICS_TABLES, run_analytics
 from shiftgauge.plans.operations import HEALTH_BASELINE, HEALTH_REPORT, run_operations
 from shiftgauge.plans.preprocess import run_preprocess
-from shiftgauge.plans.scoring import SCORING_MANIFEST, run_scoring
+from shiftgauge.plans.scoring import run_scoring
 from shiftgauge.plans.training import (
     DEFAULT_EXPERIMENT,
     EVALUATION,
@@ -29,7 +29,7 @@ from shiftgauge.plans.training import (
 from shiftgauge.quality.outliers import IQR_MULTIPLIER
 from shiftgauge.quality.report import QUALITY_REPORT
 from shiftgauge.schema import FEEDS
-from shiftgauge.scoring.outputs import SCORE_TABLE
+from shiftgauge.scoring.outputs import SCORE_TABLE, SCORING_MANIFEST
 from shiftgauge.scoring.rules import DEFAULT_WEIGHTS, Weights
 from shiftgauge.session import concurrently, map_concurrently
 from shiftgauge.sources import files

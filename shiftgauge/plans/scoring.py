@@ -19,7 +19,7 @@ from shiftgauge.features.agent_days import (
 from shiftgauge.functions.numeric import all_finite
 from shiftgauge.operators.frames import aggregate
 from shiftgauge.plans.source import open_source
-from shiftgauge.scoring.outputs import SCORE_TABLE
+from shiftgauge.scoring.outputs import SCORE_TABLE, SCORING_MANIFEST
 from shiftgauge.scoring.rules import (
     COMPONENTS,
     DEFAULT_WEIGHTS,
@@ -32,8 +32,8 @@ from shiftgauge.scoring.rules import (
 from shiftgauge.scoring.scores import SCORE_INPUTS, score_agents
 from shiftgauge.session import concurrently
 from shiftgauge.sources.journal import Entry, Journal
+from shiftgauge.sources.scratch import releases_scratch
 
-SCORING_MANIFEST = "scoring_manifest.json"
 SET_ASIDE_TABLE = "set_aside_agents"
 
 
@@ -60,6 +60,7 @@ def _level_counts(scores: DataFrame) -> dict[str, int]:
     return dict(zip(RISK_LEVELS, counts))
 
 
+@releases_scratch
 def run_scoring(
     spark: SparkSession,
     input_dir: str,

@@ -6,10 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftgauge.features.inputs import cleaned_agent_days, prepare_agent_days
+from shiftgauge.features.inputs import clean_into_agent_days, cleaned_agent_days
 from shiftgauge.features.roster import Roster
 from shiftgauge.quality.report import QUALITY_REPORT, quality_status
-from shiftgauge.session import concurrently
 from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.tables import load_feeds
 
@@ -27,8 +26,6 @@ def open_source(spark: SparkSession, input_dir: str) -> Source:
     """Clean raw feeds, or check and use tables that preprocessing has cleaned already."""
     feeds, published = load_feeds(spark, input_dir), Journal(spark, input_dir)
     if not published.holds(QUALITY_REPORT):
-        prepared, status = concurrently(
-            spark, lambda: prepare_agent_days(feeds), lambda: quality_status(feeds)
-        )
-        return Source(*prepared, status)
+        roster, days, *cleanings = clean_into_agent_days(feeds)
+        return Source(roster, days, quality_status(*cleanings))
     return Source(*cleaned_agent_days(feeds), published.latest.document(QUALITY_REPORT)["status"])

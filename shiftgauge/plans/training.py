@@ -18,22 +18,30 @@ from shiftgauge.evaluation.metrics import (
     evaluate_models,
 )
 from shiftgauge.evaluation.predictions import PREDICTION_COLUMNS
-from shiftgauge.features.agent_days import DEFAULT_WINDOW, FEATURE_TABLE, TARGET
+from shiftgauge.features.agent_days import DEFAULT_WINDOW, FEATURE_TABLE, TARGET, rolling_features
 from shiftgauge.modelling.dataset import (
     FORBIDDEN_FEATURES,
     MODEL_FEATURES,
     assemble_training_set,
     describe_dataset,
-    stored_features,
 )
-from shiftgauge.modelling.models import TREES, ForestModel, LogisticModel, Model, PriorModel
+from shiftgauge.modelling.models import (
+    TREE_DEPTH,
+    TREES,
+    Classes,
+    ForestModel,
+    LogisticModel,
+    Model,
+    PriorModel,
+)
 from shiftgauge.modelling.split import SEED, TEST_SHARE, check_test_share, split_agents
 from shiftgauge.operators.frames import union_all
-from shiftgauge.plans.scoring import SCORING_MANIFEST
 from shiftgauge.plans.source import open_source
-from shiftgauge.scoring.scores import current_scores
+from shiftgauge.scoring.outputs import SCORING_MANIFEST
+from shiftgauge.scoring.scores import SCORE_INPUTS, current_scores
 from shiftgauge.session import concurrently
 from shiftgauge.sources.journal import Entry, Journal
+from shiftgauge.sources.scratch import releases_scratch
 
 EVALUATION = "evaluation.json"
 TRAINING_MANIFEST = "training_manifest.json"
@@ -54,12 +62,14 @@ class Experiment:
     test_share: float = TEST_SHARE
     seed: int = SEED
     trees: int = TREES
+    tree_depth: int = TREE_DEPTH
 
     def __post_init__(self) -> None:
         check_integer("window", self.window, minimum=1)
         check_test_share(self.test_share)
         check_integer("seed", self.seed)
         check_integer("trees", self.trees, minimum=1)
+        check_integer("tree_depth", self.tree_depth, minimum=1)
 
 
 DEFAULT_EXPERIMENT = Experiment()
@@ -105,6 +115,7 @@ def _evaluate(
     }
 
 
+@releases_scratch
 def run_training(
     spark: SparkSession,
     input_dir: str,
@@ -118,19 +129,21 @@ def run_training(
     """
     source = open_source(spark, input_dir)
     if scored_dir is None:
-        features = stored_features(source.days, experiment.window)
+        features = rolling_features(source.days, experiment.window)
     else:
         features = _published_features(spark, scored_dir, experiment.window)
-    dataset = assemble_training_set(features, source.roster)
+    dataset = assemble_training_set(features, source.roster, also=SCORE_INPUTS)
     split = split_agents(dataset.rows, experiment.test_share, experiment.seed)
     rows = split.label(dataset.rows)
     train_rows, test_rows = rows.where("side = 'train'"), rows.where("side = 'test'")
+    classes = Classes(split.summary["train_rows"], split.summary["train_positive_rows"])
+    forest = {"trees": experiment.trees, "seed": experiment.seed, "max_depth": experiment.tree_depth}
     (description,), *models = concurrently(
         spark,
-        lambda: describe_dataset(rows).collect(),
-        lambda: PriorModel.fit(train_rows),
+        lambda: describe_dataset(dataset.rows).collect(),
+        lambda: PriorModel.fit(train_rows, classes),
         lambda: LogisticModel.fit(train_rows),
-        lambda: ForestModel.fit(train_rows, trees=experiment.trees, seed=experiment.seed),
+        lambda: ForestModel.fit(train_rows, classes=classes, **forest),
     )
 
     with Journal(spark, output_dir).publish() as entry:
@@ -139,7 +152,7 @@ def run_training(
             for model in models:
                 model.save(spark, entry.path(model.name))
 
-        test_scores = split.take(current_scores(features), "test")
+        test_scores = current_scores(test_rows)
         evaluation, _ = concurrently(
             spark, lambda: _evaluate(entry, models, test_rows, test_scores), save_models
         )

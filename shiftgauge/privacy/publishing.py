@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
 from shiftgauge.monitoring.score_files import sound
-from shiftgauge.operators.frames import aggregate, derive
+from shiftgauge.operators.frames import aggregate, derive, literal_table
 from shiftgauge.scoring.outputs import REDUCED_COLUMNS
 from shiftgauge.scoring.rules import UNDER_REVIEW
 from shiftgauge.sources.journal import Journal
@@ -41,15 +41,16 @@ def export_pseudonymised(
     """Publish the sound scores under pseudonyms, with the way back in a folder of its own.
 
     An agent has one pseudonym per scope, so exports for different purposes cannot be linked. The
-    secret is in neither output. It is a literal in the query plan, so keep Spark's event log
-    private or mask the secret with ``spark.sql.redaction.string.regex``.
+    secret is in neither output. It reaches the tasks as the value of a one-row table, not as a
+    literal, so it shows in no query plan and no event log either.
     """
     if not secret or not scope:
         raise ValueError("secret and scope must not be empty")
     outer, inner = sorted(f"{str(path).rstrip('/')}/" for path in (export_dir, mapping_dir))
     if inner.startswith(outer):
         raise ValueError("the mapping must be kept apart from the export")
-    identity = F.concat_ws(":", F.lit(secret), F.lit(scope), F.expr("string(agent_id)"))
+    hidden = literal_table(scores.sparkSession, [(secret,)], "secret string").scalar()
+    identity = F.concat_ws(":", hidden, F.lit(scope), F.expr("string(agent_id)"))
     pseudonym = F.sha2(identity, 256).alias("pseudonym")
     rows = sound(scores)
     mapping = rows.select("agent_id").distinct().select(pseudonym, "agent_id")

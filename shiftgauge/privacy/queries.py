@@ -10,9 +10,6 @@ from shiftgauge.scoring.inputs import load_scores
 from shiftgauge.sources.scratch import scratch_path
 from shiftgauge.sources.tables import read_table, read_tables
 
-# A made-up value for trying the export out. It is public, so it protects nobody.
-DEMO_SECRET = "demo-secret"
-
 
 def small_group_summary(
     spark: SparkSession, data_dir: str, min_group_size: int = MIN_GROUP_SIZE
@@ -28,7 +25,7 @@ def small_group_summary(
 def pseudonymised_scores(
     spark: SparkSession,
     data_dir: str,
-    secret: str = DEMO_SECRET,
+    secret: str,
     scope: str = "model-review",
     export_dir: str | None = None,
     mapping_dir: str | None = None,
@@ -36,7 +33,7 @@ def pseudonymised_scores(
     """Export the score history under scoped pseudonyms, with the identity mapping kept apart.
 
     Analysts can follow a person across runs without learning who it is, and exports of different
-    scopes cannot be linked. Pass a real ``secret``: the default one is public.
+    scopes cannot be linked. Whoever knows the ``secret`` can reverse the pseudonyms.
     """
     return export_pseudonymised(
         read_table(spark, data_dir, "past_scores"),
@@ -53,7 +50,8 @@ def agent_access_export(
     """Export the records of the agents who asked to see them; return what each of them gets.
 
     It lets people check the facts behind their score. The rows are copied as delivered, faults
-    included, from all eight tables with personal records.
+    included, from all eight tables with personal records. Transcripts of uncertain owner are
+    withheld and counted.
     """
     tables = read_tables(spark, data_dir, [*PERSONAL_TABLES, "privacy_requests"])
     output_dir = output_dir or scratch_path(spark, "access")

@@ -11,7 +11,7 @@ from shiftgauge.functions.dates import utc_date
 from shiftgauge.functions.sql import constant, identifier
 from shiftgauge.operators.frames import aggregate, by_table, derive, literal_table
 from shiftgauge.operators.lookup import Lookup
-from shiftgauge.schema import FEEDS, RECEIVED_AT
+from shiftgauge.schema import CALL_PAIR, FEEDS, RECEIVED_AT
 from shiftgauge.session import map_concurrently
 from shiftgauge.sources.journal import Entry, Journal
 from shiftgauge.sources.scratch import materialize
@@ -19,6 +19,8 @@ from shiftgauge.sources.tables import Feeds
 
 PERSONAL_TABLES = (*FEEDS, "call_corrections", "past_predictions", "past_scores")
 
+_PAIR = f"struct({', '.join(CALL_PAIR)})"
+
 _AUDIT_SCHEMA = (
     "table_name string, rows_before long, rows_removed long, rows_after long, rows_blocked long"
 )
@@ -123,35 +125,54 @@ def expire_texts(
         return entry.write_table("retention_audit", actions.join(left, "received_date"))
 
 
+def _undisputed_pairs(own: DataFrame, calls: DataFrame, claimed: dict[str, Lookup]) -> DataFrame:
+    """The requesters' id pairs of which neither id is on a call of anybody else."""
+    certain = own.where("call_id >= 1 AND transcript_id >= 1")
+    for key, ids in claimed.items():
+        claims = ids.attach(calls.select(key, "agent_id"), "left_semi")
+        disputed = aggregate(claims, [key], is_disputed="min(agent_id) != max(agent_id)")
+        certain = certain.join(disputed.where("is_disputed"), key, "left_anti")
+    return certain.selectExpr("requester", f"{_PAIR} AS _pair")
+
+
 def export_records(tables: Feeds, requests: DataFrame, output_dir: str) -> DataFrame:
     """Publish every row of the agents who asked for access, and count them per agent and table.
 
-    Each row is marked with its ``requester``. A legal hold does not restrict access. Where the
-    calls give one call id to several agents, its transcripts are withheld from all of them,
-    because they may be somebody else's conversation.
+    Each row is marked with its ``requester``. A legal hold does not restrict access. A transcript
+    names no agent, and either of its ids may be wrong. So it is handed out only if one call of the
+    requester has both ids and no other agent's call has either. Any other transcript that carries
+    one of the requester's call ids may be somebody else's conversation, and is only counted, in
+    ``transcripts_withheld``.
     """
+    spark, calls, transcripts = requests.sparkSession, tables["calls"], tables["transcripts"]
     asking = requests.where("request_type = 'access' AND agent_id IS NOT NULL")
     requesters = asking.selectExpr("agent_id", "agent_id AS requester").distinct()
     by_agent = Lookup(materialize(requesters, "requesters"), "agent_id")
-    owners = aggregate(
-        tables["calls"].where("call_id >= 1"),
-        ["call_id"],
-        agent_id="if(min(agent_id) = max(agent_id), min(agent_id), NULL)",
+    own = materialize(by_agent.attach(calls).select("requester", *CALL_PAIR).distinct(), "own-calls")
+    claimed = map_concurrently(
+        spark, lambda key: Lookup(own.where(f"{key} >= 1").select(key).distinct(), key), CALL_PAIR
     )
-    owned = by_agent.attach(owners, skewed_like=tables["calls"]).drop("agent_id")
-    by_call = Lookup(materialize(owned, "requested-calls"), "call_id")
+    by_pair = Lookup(materialize(_undisputed_pairs(own, calls, claimed), "own-pairs"), "_pair")
 
     def records(name: str) -> DataFrame:
-        lookup = by_call if name == "transcripts" else by_agent
-        found = lookup.attach(tables[name])
-        return found.select("requester", *map(identifier, tables[name].columns))
+        rows = tables[name]
+        found = by_pair.attach(derive(rows, _pair=_PAIR)) if name == "transcripts" else by_agent.attach(rows)
+        return found.select("requester", *map(identifier, rows.columns))
 
-    with Journal(requests.sparkSession, output_dir).publish() as entry:
+    carrying = claimed["call_id"].attach(transcripts.select("call_id"), "left_semi")
+    per_call = aggregate(carrying, ["call_id"], amount="count(*)")
+    named = own.select("requester", "call_id").distinct().join(per_call, "call_id").drop("call_id")
+    with Journal(spark, output_dir).publish() as entry:
         written = entry.write_tables({name: records(name) for name in PERSONAL_TABLES})
-        mentions = {name: rows.select("requester") for name, rows in written.items()}
+        counted = written | {"requests": by_agent.rows}
+        mentions = {name: rows.selectExpr("requester", "1L AS amount") for name, rows in counted.items()}
+        amounts = {
+            name: f"sum(if(table_name = {constant(name)}, amount, 0))" for name in (*written, "named")
+        }
         inventory = aggregate(
-            by_table(mentions | {"requests": by_agent.rows.select("requester")}),
+            by_table(mentions | {"named": named}),
             ["requester AS agent_id"],
-            **{f"{name}_rows": f"count_if(table_name = {constant(name)})" for name in written},
+            **{f"{name}_rows": amounts[name] for name in written},
+            transcripts_withheld=f"{amounts['named']} - {amounts['transcripts']}",
         )
         return entry.write_table("access_inventory", inventory)

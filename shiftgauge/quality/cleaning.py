@@ -8,6 +8,9 @@ Every feed goes through the same steps, on its read values:
 4. Drop the rows of unknown agents, then the calls and transcripts that have no partner.
 
 Rows dropped in the last step still count towards the fills. Outliers are never removed.
+
+Long text goes through these steps as a hash. The text itself is read from the raw feed when it is
+asked for, leaving out the row numbers that lost.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.sql import (
@@ -29,9 +32,20 @@ from shiftgauge.functions.sql import (
 from shiftgauge.operators.dedupe import first_per_key
 from shiftgauge.operators.frames import aggregate, derive, literal_table, union_all
 from shiftgauge.operators.lookup import Lookup
+from shiftgauge.operators.modes import commonest_text, text_hash
 from shiftgauge.quality.imputation import Fill, apply_fills, find_fills
 from shiftgauge.quality.reading import complete_rows, read_values
-from shiftgauge.schema import AGENTS, CALL_PAIR, CALLS, FEEDS, ROW_NO, TRANSCRIPTS, Feed, Kind
+from shiftgauge.schema import (
+    AGENTS,
+    CALL_PAIR,
+    CALLS,
+    FEEDS,
+    ROW_NO,
+    TRANSCRIPTS,
+    ColumnRule,
+    Feed,
+    Kind,
+)
 from shiftgauge.session import concurrently
 from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import Feeds, load_feeds
@@ -54,12 +68,13 @@ def paired_name(feed: Feed, column: str) -> str:
     return column if column in feed.columns else f"{feed.name}__{column}"
 
 
-_TRANSCRIPT_ROW = paired_name(TRANSCRIPTS, ROW_NO)
+# Where the two lie side by side, these are null for the side that a row lacks.
+_PRESENT = {CALLS: "_has_call", TRANSCRIPTS: "_has_transcript"}
 
 # A transcript gets _known from its call, so it lacks it both without a call and with an orphan.
 _IF_ORPHAN = {"_known IS NULL": constant(ORPHAN_AGENT)}
 _PAIRED_FATES = {
-    CALLS: case_when(_IF_ORPHAN | {f"{_TRANSCRIPT_ROW} IS NULL": constant(UNMATCHED_PAIR)}),
+    CALLS: case_when(_IF_ORPHAN | {"_has_transcript IS NULL": constant(UNMATCHED_PAIR)}),
     TRANSCRIPTS: case_when({"_known IS NULL": constant(UNMATCHED_PAIR)}),
 }
 
@@ -69,13 +84,22 @@ def agent_ids(raw_agents: DataFrame) -> DataFrame:
     return complete_rows(raw_agents.select("agent_id"), AGENTS).distinct()
 
 
-def surviving_rows(raw: DataFrame, feed: Feed, columns: Collection[str] | None = None) -> DataFrame:
-    """The complete rows that come first under every key, with their gaps still open."""
+def _carried(raw: DataFrame, feed: Feed, columns: Collection[str] | None) -> DataFrame:
     rows = complete_rows(raw, feed)
     carried = [
         name for name in rows.columns if columns is None or name in (*feed.required, *columns)
     ]
-    rows = rows.selectExpr(*map(identifier, dict.fromkeys([*feed.keys[0], ROW_NO, *carried])))
+    return rows.selectExpr(*map(identifier, dict.fromkeys([*feed.keys[0], ROW_NO, *carried])))
+
+
+def _long_texts(rows: DataFrame, feed: Feed) -> list[str]:
+    return [rule.name for rule in feed.rules if rule.long_text and rule.name in rows.columns]
+
+
+def surviving_rows(raw: DataFrame, feed: Feed, columns: Collection[str] | None = None) -> DataFrame:
+    """The complete rows that come first under every key, with gaps open and long text as a hash."""
+    rows = _carried(raw, feed, columns)
+    rows = derive(rows, **{name: text_hash(name) for name in _long_texts(rows, feed)})
     for rule in feed.rules:
         if rule.kind is Kind.WHOLE and rule.name in feed.required:
             rows = derive(rows, **{rule.name: f"bigint(rint({rule.name}))"})
@@ -100,11 +124,11 @@ class CleanFeeds:
 
     Creating it does all the heavy work: the ``survivors`` of the keys are written to the shared
     folder with their ``FATE``, and the ``fills`` are worked out. Calls and transcripts are stored
-    already joined. Everything taken from it afterwards is a plain scan.
+    already joined, and without their text.
 
-    ``columns`` limits the optional columns that are carried along, which keeps transcript text out
-    of every shuffle of a job that does not need it. ``keep_orphans`` leaves the rows of unknown
-    agents in, for jobs that sum by agent and drop them far more cheaply in a join afterwards.
+    ``columns`` limits the optional columns that are read and carried along. ``keep_orphans`` leaves
+    the rows of unknown agents in, for jobs that sum by agent and drop them far more cheaply in a
+    join afterwards.
     """
 
     def __init__(
@@ -114,6 +138,7 @@ class CleanFeeds:
         self.raw = raw
         self.survivors: dict[str, DataFrame] = {}
         self.fills: dict[str, list[Fill]] = {}
+        self._tallies: list[Row] = []
         self._columns = columns
         self._keep_orphans = keep_orphans
         steps = [self._store_calls_with_transcripts] if CALLS.name in raw else []
@@ -136,60 +161,108 @@ class CleanFeeds:
             *map(identifier, rows.columns), f"{case_when(_IF_ORPHAN)} AS {FATE}"
         )
         self.survivors[feed.name] = materialize(judged, feed.name)
-        self.fills[feed.name] = find_fills(self.survivors[feed.name], feed.fillable)
+        self._find_fills(self.survivors[feed.name], [feed])
 
     def _store_calls_with_transcripts(self) -> None:
         sides = {
             feed: surviving_rows(self.raw[feed.name], feed, self._columns) for feed in _PAIRED_FATES
         }
         calls, transcripts = (
-            rows.toDF(*(paired_name(feed, name) for name in rows.columns))
+            derive(rows.toDF(*map(partial(paired_name, feed), rows.columns)), **{_PRESENT[feed]: "true"})
             for feed, rows in sides.items()
         )
         joined = _side_by_side(self._mark_known_agents(calls, CALLS), transcripts)
         self._joined = materialize(joined, "calls")
-        fills = find_fills(self._joined, CALLS.fillable + TRANSCRIPTS.fillable)
         for feed, rows in sides.items():
             own = [f"{identifier(paired_name(feed, c))} AS {identifier(c)}" for c in rows.columns]
-            side = self._joined.selectExpr(*own, f"{_PAIRED_FATES[feed]} AS {FATE}")
-            self.survivors[feed.name] = side.where(f"{ROW_NO} IS NOT NULL")
-            self.fills[feed.name] = [fill for fill in fills if fill.rule in feed.rules]
+            side = self._joined.where(_PRESENT[feed])
+            self.survivors[feed.name] = side.selectExpr(*own, f"{_PAIRED_FATES[feed]} AS {FATE}")
+        self._find_fills(self._joined, list(sides))
+
+    def _fillable(self, feed: Feed) -> list[ColumnRule]:
+        return [rule for rule in feed.fillable if rule.name in self.survivors[feed.name].columns]
+
+    def _tally(self, feed: Feed) -> DataFrame:
+        columns = [rule.name for rule in self._fillable(feed)]
+        gaps = array_of(f"count_if({column} IS NULL)" for column in columns)
+        return aggregate(
+            self.survivors[feed.name],
+            [f"{constant(feed.name)} AS table_name", f"{FATE} AS fate"],
+            survivors="count(*)",
+            gaps=f"map_from_arrays({text_array(columns)}, {gaps})",
+        )
+
+    def _find_fills(self, stored: DataFrame, feeds: list[Feed]) -> None:
+        """Count the gaps in a stored table's feeds, and find fills for the columns that have any."""
+        tallies = union_all(map(self._tally, feeds)).collect()
+        self._tallies += tallies
+        gapped = {name for tally in tallies for name, gaps in tally.gaps.items() if gaps}
+        needed = {rule: feed for feed in feeds for rule in feed.fillable if rule.name in gapped}
+        short, *long = concurrently(
+            self.spark,
+            lambda: find_fills(stored, [rule for rule in needed if not rule.long_text]),
+            *(partial(self._text_fill, needed[rule], rule) for rule in needed if rule.long_text),
+        )
+        found = {fill.rule: fill for fill in short + long}
+        for feed in feeds:
+            self.fills[feed.name] = [found.get(rule, Fill(rule)) for rule in self._fillable(feed)]
+
+    def _text_fill(self, feed: Feed, rule: ColumnRule) -> Fill:
+        survivors = self.survivors[feed.name]
+        texts = self._read_again(feed, survivors).select(rule.name)
+        return Fill.from_statistic(rule, commonest_text(texts, survivors.select(rule.name)))
+
+    def _read_again(self, feed: Feed, chosen: DataFrame) -> DataFrame:
+        """The chosen survivors with their text: the raw rows, less the few row numbers that lost."""
+        rows = _carried(self.raw[feed.name], feed, self._columns)
+        losers = materialize(rows.select(ROW_NO).join(chosen, ROW_NO, "left_anti"), "losers")
+        remaining = Lookup(losers, ROW_NO).attach(rows, "left_anti")
+        return remaining.select(*map(identifier, rows.columns))
+
+    def kept(self, name: str) -> DataFrame:
+        """The survivors that stay in a feed, with their gaps still open."""
+        return self.survivors[name].where(f"{FATE} IS NULL").drop(FATE)
 
     def table(self, name: str) -> DataFrame:
         """One cleaned feed."""
-        kept = self.survivors[name].where(f"{FATE} IS NULL").drop(FATE)
-        return apply_fills(kept, self.fills[name])
+        rows = self.kept(name)
+        if _long_texts(rows, FEEDS[name]):
+            rows = self._read_again(FEEDS[name], rows)
+        return apply_fills(rows, self.fills[name])
+
+    def _filled_without_text(self, rows: DataFrame, *names: str) -> DataFrame:
+        fills = [fill for name in names for fill in self.fills[name]]
+        narrow = rows.drop(*(fill.rule.name for fill in fills if fill.rule.long_text))
+        return apply_fills(narrow, [fill for fill in fills if not fill.rule.long_text])
+
+    def tables_without_text(self) -> dict[str, DataFrame]:
+        """Every cleaned feed but for its long text, which spares reading the raw rows again."""
+        return {name: self._filled_without_text(self.kept(name), name) for name in self.raw}
+
+    @property
+    def kept_pairs(self) -> DataFrame:
+        """Each call that stays beside its transcript, with their gaps still open."""
+        marks = ["_known", *_PRESENT.values()]
+        return self._joined.where(has_values(marks)).drop(*marks)
 
     @cached_property
     def paired_calls(self) -> DataFrame:
-        """Each cleaned call beside its cleaned transcript."""
-        paired = self._joined.where(has_values(["_known", _TRANSCRIPT_ROW])).drop("_known")
-        return apply_fills(paired, self.fills[CALLS.name] + self.fills[TRANSCRIPTS.name])
+        """Each cleaned call beside its cleaned transcript, without the text."""
+        return self._filled_without_text(self.kept_pairs, *PAIRED_FEEDS)
 
     @cached_property
     def tallies(self) -> DataFrame:
         """Per ``table_name`` and ``fate``, the number of ``survivors`` and their ``gaps``.
 
-        These ten rows at most come from one pass, and serve all reports on the cleaning.
+        These ten rows at most serve all reports on the cleaning.
         """
-
-        def tally(name: str) -> DataFrame:
-            columns = [fill.rule.name for fill in self.fills[name]]
-            gaps = array_of(f"count_if({column} IS NULL)" for column in columns)
-            return aggregate(
-                self.survivors[name],
-                [f"{constant(name)} AS table_name", f"{FATE} AS fate"],
-                survivors="count(*)",
-                gaps=f"map_from_arrays({text_array(columns)}, {gaps})",
-            )
-
         schema = "table_name string, fate string, survivors long, gaps map<string, long>"
-        return literal_table(self.spark, union_all(map(tally, self.raw)).collect(), schema)
+        return literal_table(self.spark, self._tallies, schema)
 
     @property
     def row_counts(self) -> dict[str, int]:
         """The number of cleaned rows of each feed."""
-        kept = {row.table_name: row.survivors for row in self.tallies.collect() if row.fate is None}
+        kept = {row.table_name: row.survivors for row in self._tallies if row.fate is None}
         return {name: kept.get(name, 0) for name in self.raw}
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.sql import day_literal
-from shiftgauge.operators.modes import commonest_text, commonest_values
+from shiftgauge.operators.modes import commonest_values
 from shiftgauge.operators.quantiles import column_quantiles
 from shiftgauge.schema import ColumnRule, Kind
 from shiftgauge.session import concurrently
@@ -23,11 +23,11 @@ _EPOCH = datetime.date(1970, 1, 1)
 
 @dataclass(frozen=True)
 class Fill:
-    """The value that stands in for a column's gaps. Only a date column can be without one."""
+    """The value that stands in for a column's gaps; none without gaps, or without any date."""
 
     rule: ColumnRule
-    strategy: str
-    value: float | str | bool | datetime.date | None
+    strategy: str | None = None
+    value: float | str | bool | datetime.date | None = None
 
     @classmethod
     def from_statistic(cls, rule: ColumnRule, statistic: float | str | None) -> Fill:
@@ -68,18 +68,14 @@ def _medians(rows: DataFrame, rules: Sequence[ColumnRule]) -> dict[str, float]:
     return {names[number]: median for number, (median,) in found.items()}
 
 
-def find_fills(rows: DataFrame, rules: Iterable[ColumnRule]) -> list[Fill]:
-    """Work out the fill of each of the rules' columns that ``rows`` has."""
-    rules = [rule for rule in rules if rule.name in rows.columns]
-    labels = [rule.name for rule in rules if not _takes_median(rule) and not rule.long_text]
-    texts = [rule.name for rule in rules if rule.long_text]
-    medians, common_labels, common_texts = concurrently(
+def find_fills(rows: DataFrame, rules: Sequence[ColumnRule]) -> list[Fill]:
+    """Work out the fill of each of the rules' columns, which must not hold long text."""
+    medians, common_labels = concurrently(
         rows.sparkSession,
-        lambda: _medians(rows, [rule for rule in rules if _takes_median(rule)]),
-        lambda: commonest_values(rows, labels),
-        lambda: {name: commonest_text(rows.select(name)) for name in texts},
+        lambda: _medians(rows, list(filter(_takes_median, rules))),
+        lambda: commonest_values(rows, [rule.name for rule in rules if not _takes_median(rule)]),
     )
-    statistics = medians | common_labels | common_texts
+    statistics = medians | common_labels
     return [Fill.from_statistic(rule, statistics.get(rule.name)) for rule in rules]
 
 

@@ -115,7 +115,7 @@ def iqr_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     screened = [name for feed in FEEDS.values() for name in feed.screened]
     clean = clean_folder(spark, data_dir, columns=screened)
-    return outliers.outlier_report({name: clean.table(name) for name in FEEDS})
+    return outliers.outlier_report(clean.tables_without_text())
 
 
 def quality_by_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from shiftgauge.functions.sql import sum_of
-from shiftgauge.operators.frames import add_up, aggregate, derive, literal_table, pinned
+from shiftgauge.operators.frames import add_up, aggregate, derive, literal_table, pinned, union_all
 from shiftgauge.quality.census import Census, cell_faults, take_census
 from shiftgauge.quality.cleaning import CleanFeeds
 from shiftgauge.quality.outliers import IQR_MULTIPLIER, outlier_report
 from shiftgauge.quality.rejects import REASONS, removal_counts
 from shiftgauge.quality.relationships import WARNING_CHECKS, relationship_checks
-from shiftgauge.schema import FEEDS, MISSING_MARKERS
+from shiftgauge.schema import FEEDS, MISSING_MARKERS, Kind
 from shiftgauge.session import concurrently, map_concurrently
 from shiftgauge.sources.tables import Feeds
 
@@ -76,7 +76,6 @@ def gather_evidence(
     clean: CleanFeeds, census: Census, iqr_multiplier: float = IQR_MULTIPLIER
 ) -> dict[str, DataFrame]:
     """Compute the ``EVIDENCE_TABLES`` side by side. None has more than a row per column."""
-    cleaned = {name: clean.table(name) for name in clean.raw}
     reports = {
         "cell_faults": census.cell_faults,
         "removals": removal_counts(clean, census),
@@ -87,7 +86,7 @@ def gather_evidence(
     evidence, outliers = concurrently(
         clean.spark,
         lambda: map_concurrently(clean.spark, lambda name: pinned(reports[name]), reports),
-        lambda: pinned(outlier_report(cleaned, iqr_multiplier)),
+        lambda: pinned(outlier_report(clean.tables_without_text(), iqr_multiplier)),
     )
     return evidence | {"outliers": outliers}
 
@@ -137,18 +136,37 @@ def quality_totals(evidence: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def quality_status(raw: Feeds) -> str:
-    """The status that a full quality report on these feeds would have.
+def _needs_correction(column: Row) -> bool:
+    """Whether a row of ``cell_faults`` has an invalid cell or a gap that would be filled."""
+    kinds = {rule.name: rule.kind for rule in FEEDS[column.table_name].rules}
+    has_fill = kinds[column.column_name] is not Kind.DATE or column.valid_cells > 0
+    gaps = column.missing_cells + column.blank_cells
+    return column.unreadable_cells + column.out_of_range_cells > 0 or (has_fill and gaps > 0)
 
-    A single invalid cell settles it, so the feeds are probed from small to large, and the whole
-    evidence is only computed for a delivery without any.
+
+def _findings(roster: CleanFeeds, calls: CleanFeeds) -> Iterator[bool]:
+    """Whether there is each kind of finding, from those known already to the costliest."""
+    raw, kept = roster.raw | calls.raw, roster.row_counts | calls.row_counts
+    for fills in (roster.fills | calls.fills).values():
+        yield any(fill.value is not None for fill in fills)
+    for name, rows in raw.items():
+        yield rows.count() > kept[name]
+    yield any(amount for _, amount in relationship_checks(roster).collect())
+    cleaned = roster.tables_without_text() | calls.tables_without_text()
+    named = union_all(cleaned[name].select("agent_id") for name in ("timeoff", "calls", "daily_labels"))
+    yield not named.distinct().join(cleaned["agents"], "agent_id", "left_anti").isEmpty()
+    yield any(column.outlier_count for column in outlier_report(cleaned).collect())
+    yield any(map(_needs_correction, cell_faults(raw).collect()))
+
+
+def quality_status(roster: CleanFeeds, calls: CleanFeeds) -> str:
+    """The status that a full quality report would have, without cleaning anything again.
+
+    ``calls`` holds calls and transcripts and ``roster`` the other feeds, each with at least their
+    screened columns. One filled gap settles the status. Only a delivery in which nothing else is
+    found is read once more, for faults in the columns that the cleaning left out.
     """
-    for name in ("timeoff", "agents", "daily_labels", "calls", "transcripts"):
-        faults = cell_faults({name: raw[name]}).collect()
-        if any(column.unreadable_cells or column.out_of_range_cells for column in faults):
-            return PASSED_WITH_WARNINGS
-    totals = quality_totals(gather_evidence(*clean_with_census(raw)))
-    return totals.where("table_name = 'total'").collect()[0].status
+    return PASSED_WITH_WARNINGS if any(_findings(roster, calls)) else PASSED
 
 
 def quality_document(

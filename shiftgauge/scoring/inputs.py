@@ -1,4 +1,7 @@
-"""The short way from a data folder to current scores, without the feature history."""
+"""The short way from a data folder to current scores, without the feature history.
+
+Where scoring has published in the folder, its scores and its settings are the ones that count.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +9,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftgauge.features.agent_days import DEFAULT_WINDOW, latest_features
+from shiftgauge.features.agent_days import latest_features
 from shiftgauge.features.inputs import load_agent_days
-from shiftgauge.scoring.scores import add_components, add_risk_score
+from shiftgauge.scoring.outputs import SCORE_TABLE, SCORING_MANIFEST
+from shiftgauge.scoring.rules import DEFAULT_WEIGHTS, Weights
+from shiftgauge.scoring.scores import add_components, add_risk_score, latest_per_agent
+from shiftgauge.sources.journal import Journal
+
+
+def load_weights(spark: SparkSession, data_dir: str) -> Weights:
+    """The weights of the folder's published scores, or else the default ones."""
+    published = Journal(spark, data_dir)
+    if not published.holds(SCORING_MANIFEST):
+        return DEFAULT_WEIGHTS
+    return Weights(**published.latest.document(SCORING_MANIFEST)["weights"])
 
 
-def load_components(
-    spark: SparkSession, data_dir: str, windows: Sequence[int] = (DEFAULT_WINDOW,)
-) -> DataFrame:
-    """Each agent's latest inputs and components, once per window."""
+def load_components(spark: SparkSession, data_dir: str, windows: Sequence[int]) -> DataFrame:
+    """Each agent's latest inputs and components, worked out anew for each of the windows."""
     return add_components(latest_features(load_agent_days(spark, data_dir), windows))
 
 
+def published_scores(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The scores that scoring has published in a folder, if any."""
+    published = Journal(spark, data_dir)
+    return published.latest.table(SCORE_TABLE) if published.holds(SCORING_MANIFEST) else None
+
+
 def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's latest inputs, components, score and level under the default settings."""
-    return add_risk_score(load_components(spark, data_dir))
+    """Each agent's latest inputs, components, score and level.
+
+    Whatever the folder has not published is computed with the default settings.
+    """
+    if (published := published_scores(spark, data_dir)) is not None:
+        return published
+    days = load_agent_days(spark, data_dir)
+    latest = latest_per_agent(days) if "window_rows" in days.columns else latest_features(days)
+    return add_risk_score(add_components(latest))

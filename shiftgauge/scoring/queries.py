@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.features.agent_days import AGENT_DAY
 from shiftgauge.scoring.explanations import EXPLANATION_COLUMNS, explain_scores
-from shiftgauge.scoring.inputs import load_components, load_scores
+from shiftgauge.scoring.inputs import load_components, load_scores, load_weights
 from shiftgauge.scoring.rules import COMPONENT_SCORES, Weights
 from shiftgauge.scoring.scores import add_risk_score, factor_points, rescore
 
@@ -25,7 +25,7 @@ def component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     They come from the agent's latest day, before any weighting, and show what kind of strain lies
     behind a score.
     """
-    return load_components(spark, data_dir).select(*AGENT_DAY, *COMPONENT_SCORES)
+    return load_scores(spark, data_dir).select(*AGENT_DAY, *COMPONENT_SCORES)
 
 
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def score_factor_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     An agent's points add up to the score, but for its rounding. The largest of them show which
     change in working conditions would help most.
     """
-    return factor_points(load_components(spark, data_dir))
+    return factor_points(load_scores(spark, data_dir), load_weights(spark, data_dir))
 
 
 def weight_scenarios(
@@ -54,7 +54,7 @@ def weight_scenarios(
     The weights are a policy choice. An agent whose level holds under every scenario is a firmer
     finding than one whose level flips.
     """
-    return rescore(load_components(spark, data_dir), scenarios)
+    return rescore(load_scores(spark, data_dir), scenarios, load_weights(spark, data_dir))
 
 
 def window_scenarios(
@@ -64,6 +64,7 @@ def window_scenarios(
 
     A score that is high over one row but not over fourteen reflects a bad day, not a trend.
     """
-    return add_risk_score(load_components(spark, data_dir, windows)).select(
+    components = load_components(spark, data_dir, windows)
+    return add_risk_score(components, load_weights(spark, data_dir)).select(
         "window_rows", "agent_id", "calls_vs_baseline", "risk_score", "risk_level"
     )

@@ -114,9 +114,11 @@ def factor_points(components: DataFrame, weights: Weights = DEFAULT_WEIGHTS) ->
     ).drop("share")
 
 
-def rescore(components: DataFrame, scenarios: Mapping[str, Weights]) -> DataFrame:
-    """Score every agent under each named weighting, beside its level under the default one."""
-    default = add_risk_score(components).selectExpr(
+def rescore(
+    components: DataFrame, scenarios: Mapping[str, Weights], usual: Weights = DEFAULT_WEIGHTS
+) -> DataFrame:
+    """Score every agent under each named weighting, beside its level under the ``usual`` one."""
+    default = add_risk_score(components, usual).selectExpr(
         "agent_id", *COMPONENT_SCORES, "risk_level AS default_level"
     )
     weightings = [

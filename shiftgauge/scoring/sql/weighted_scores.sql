@@ -4,6 +4,7 @@ WITH weightings(scenario, weights) AS (VALUES
     ('default', [0.40, 0.20, 0.25, 0.15]),
     ('equal', [0.25, 0.25, 0.25, 0.25]),
     ('workload_only', [1, 0, 0, 0]),
+    ('light_recovery', [0.30, 0.30, 0.30, 0.10]),
     ('no_recovery', [0.45, 0.25, 0.30, 0])
 ), shares AS (
     SELECT scenario, unnest(weights) AS weight, generate_subscripts(weights, 1) AS place,

@@ -1,29 +1,26 @@
-"""CSV exports, read as untrusted text with their record order preserved."""
+"""CSV exports, read as untrusted text with their record order preserved.
+
+There is one way of reading, whatever the size of a file and however it is divided among tasks.
+"""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftgauge.errors import DataError
+from shiftgauge.errors import DataError, raise_if_any
 from shiftgauge.functions import csv_text
-from shiftgauge.functions.sql import all_of, any_of, identifier
-from shiftgauge.operators.frames import derive
-from shiftgauge.operators.ordered import number_in_file_order, number_rows
+from shiftgauge.functions.sql import identifier
+from shiftgauge.operators.frames import aggregate, derive
+from shiftgauge.operators.lookup import Lookup
+from shiftgauge.operators.ordered import running_totals
 from shiftgauge.schema import MISSING_MARKERS, RECEIVED_AT, ROW_NO
-from shiftgauge.sources.csv_lines import records_from_lines
-from shiftgauge.sources.scratch import materialize
-
-logger = logging.getLogger(__name__)
-
-# A file above this size is divided among tasks.
-WHOLE_FILE_BYTES = 256 * 2**20
+from shiftgauge.sources.csv_lines import PLACE, read_records
+from shiftgauge.sources.scratch import materialize, materialize_result
 
-_MISFIT = "_misfit"
-_BROKEN = "_broken"
+_METADATA_TYPES = {ROW_NO: "bigint", RECEIVED_AT: "timestamp"}
 
 # RFC 4180: quotes are doubled, a backslash is ordinary text, and padding belongs to the cell.
 _DIALECT = {
@@ -31,7 +28,6 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "columnNameOfCorruptRecord": _MISFIT,
 }
 
 
@@ -45,114 +41,89 @@ def write_csv(rows: DataFrame, path: str) -> None:
     flat.write.options(**_DIALECT, header=True).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+def _split_records(spark: SparkSession, path: str) -> DataFrame:
+    return read_records(spark, path).selectExpr(
+        "file",
+        f"{PLACE} AS place",
+        f"{csv_text.is_unambiguous('record')} AS is_unambiguous",
+        f"{csv_text.fields('record')} AS fields",
+    )
+
+
+def _column_names(headers: DataFrame) -> list[str]:
+    """An unnamed column is called after its position, and a repeated name gets that appended."""
+    unquoted = headers.selectExpr(f"transform(fields, field -> {csv_text.unquoted('field')}) AS names")
+    header, other = unquoted.selectExpr("min(names)", "max(names)").first()
+    if header is None or header != other:
+        raise DataError("there is no header" if header is None else "the files' headers differ")
+    names: list[str] = []
+    for place, name in enumerate(header):
+        is_repeated = name.lower() in map(str.lower, names)
+        names.append(f"{name}.{place}" if is_repeated else name or f"_c{place}")
+    return names
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add ``number``, from 1. Where every line is one record, that needs no shuffle of them."""
+    records = derive(records, block="struct(file, place.block)")
+    blocks = aggregate(
+        records,
+        ["block"],
+        size="count(*)",
+        first_tick="min(place.tick)",
+        is_plain="max(place.part) = 0 AND max(place.tick) - min(place.tick) + 1 = count(*)",
+    )
+    blocks = materialize(running_totals(blocks, [], ["block"], ["size"]), "csv-blocks")
+    within = "row_number() OVER (PARTITION BY block ORDER BY place)"
+    if blocks.where("NOT is_plain").isEmpty():
+        within = "place.tick - first_tick + 1"
+    return derive(Lookup(blocks, "block").attach(records), number=f"running_size - size + {within}")
+
+
+def _losses(records: DataFrame, cells: dict[str, Column]) -> list[str]:
+    """Describe whatever would make the table differ from the text."""
+    faults = {
+        "have too many cells": F.count_if(F.size("fields") > len(cells)),
+        "have text after a closing quote": F.count_if(~F.col("is_unambiguous")),
+    }
+    if ROW_NO in cells:
+        numbers = F.count_distinct(cells[ROW_NO].try_cast(_METADATA_TYPES[ROW_NO]))
+        faults[f"have a missing, unreadable or repeated {ROW_NO}"] = F.count("*") - numbers
+    if RECEIVED_AT in cells:
+        moments = F.count(cells[RECEIVED_AT].try_cast(_METADATA_TYPES[RECEIVED_AT]))
+        faults[f"have an unreadable {RECEIVED_AT}"] = F.count(cells[RECEIVED_AT]) - moments
+    counts = records.agg(*faults.values()).first()
+    return [f"{count} records {fault}" for fault, count in zip(faults, counts) if count]
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    markers: Sequence[str] = MISSING_MARKERS,
+    *,
+    add_row_no: bool = True,
+) -> DataFrame:
     """Read a CSV file, or a folder of them, with every cell as text and markers as nulls.
 
-    All files must have the same header and line ending. Extra columns are kept. Unless the export
-    brings its own ``row_no``, records are numbered from 1 in the order of file name and position.
+    Extra columns are kept, stray quotes are text, and a short record is padded with nulls. If the
+    export has no ``row_no``, ``add_row_no`` numbers its records from 1 by file name and position.
 
-    The text is parsed once and stored. A short record is padded with nulls, but one that would
-    lose cells, by being too long or by ending inside quotes, is an error.
+    Whatever cannot be loaded without loss is an error: bytes that are not UTF-8, files with
+    different headers, a record longer than the header, broken quoting, a ``row_no`` that is not a
+    unique integer, and a ``received_at`` that is no time. The text is parsed once and stored.
     """
-    large = spark.read.format("binaryFile").load(path).where(F.col("length") > WHOLE_FILE_BYTES)
-    records = _read_whole(spark, path) if large.isEmpty() else _read_divided(spark, path)
-    _refuse_losses(records, path)
-    metadata_types = {ROW_NO: "bigint", RECEIVED_AT: "timestamp"}
-    missing = [F.lit(marker) for marker in ("", *markers)]
+    parsed = materialize_result(spark, lambda: _split_records(spark, path), "csv-records")
+    firsts = aggregate(parsed, ["file"], header_place="min(place)", fields="min_by(fields, place)")
+    headers = materialize(firsts, "csv-headers")
+    names = _column_names(headers)
+    records = Lookup(headers.drop("fields"), "file").attach(parsed).where("place != header_place")
 
-    def loaded(name: str) -> Column:
-        cell = F.col(identifier(name))
-        if name in metadata_types:
-            return cell.try_cast(metadata_types[name]).alias(name)
-        return F.when(~cell.isin(missing), cell).alias(name)
-
-    return records.select(*(loaded(name) for name in records.columns if name != _BROKEN))
-
-
-def _refuse_losses(records: DataFrame, path: str) -> None:
-    """A quote left open in the last cell swallows later lines, yet its record fits the header."""
-    last_cell = identifier(records.drop(_BROKEN).columns[-1])
-    broken, running_on = records.selectExpr(
-        f"count_if({_BROKEN})", rf"count_if(contains({last_cell}, '\n'))"
-    ).collect()[0]
-    if broken:
-        raise DataError(f"{broken} records have too many cells or an unclosed quote")
-    if running_on:
-        lines = records.sparkSession.read.text(path, lineSep="\n")
-        turns = lines.where(csv_text.has_odd_quotes("value")).groupBy("_metadata.file_path").count()
-        if not turns.where("count % 2 = 1").isEmpty():
-            raise DataError("a quote is never closed")
-
-
-def _schema(names: Sequence[str]) -> str:
-    return ", ".join(f"{identifier(name)} string" for name in [*names, _MISFIT])
-
-
-def _flag_broken(parsed: DataFrame, width: int | None = None) -> DataFrame:
-    """Spark keeps the text of a record that does not fit the header. Tell why it does not."""
-    is_long = f"size({csv_text.fields(_MISFIT)}) > {width or len(parsed.columns) - 1}"
-    is_broken = f"(NOT {csv_text.is_well_quoted(_MISFIT)} OR {is_long}) IS TRUE"
-    return derive(parsed, **{_BROKEN: is_broken}).drop(_MISFIT)
-
-
-def _header(spark: SparkSession, path: str, **options: bool | str) -> DataFrame:
-    return spark.read.options(**_DIALECT, **options, header=True).csv(path)
-
-
-def _scan(spark: SparkSession, path: str, **options: bool | str) -> DataFrame:
-    """A lone file's header is not checked, since an unnamed column would fail the check."""
-    first = _header(spark, path, **options)
-    reader = spark.read.options(**_DIALECT, **options, header=True)
-    return reader.csv(path, _schema(first.columns), enforceSchema=len(first.inputFiles()) == 1)
-
-
-def _store(records: DataFrame) -> DataFrame:
-    if ROW_NO in records.columns:
-        return materialize(records, "csv-records")
-    return number_in_file_order(records, ROW_NO).select(ROW_NO, *map(identifier, records.columns))
-
-
-def _read_whole(spark: SparkSession, path: str) -> DataFrame:
-    """One task per file, which is what Spark's reader needs to allow line breaks in quotes."""
-    first_line = spark.read.text(path, lineSep="\n").where(r"value NOT IN ('', '\r')").first()
-    if first_line is None:
-        raise DataError("there is no header")
-    if not first_line.value.endswith("\r"):
-        return _store(_flag_broken(_scan(spark, path, multiLine=True)))
-
-    # Once the parser takes CRLF for the record end, it also rewrites CRLF inside quotes. So
-    # records are cut at the line feed, and the carriage return is taken off their last cell.
-    rows = _scan(spark, path, multiLine=True, lineSep="\n")
-    names = rows.drop(_MISFIT).columns
-    cells = [identifier(name) for name in names]
-
-    def is_last(place: int) -> str:
-        return all_of(f"{later} IS NULL" for later in cells[place + 1 :])
-
-    stripped = [
-        f"if({is_last(place)}, {csv_text.without_return(cell)}, {cell})"
-        f" AS {identifier(name.removesuffix('\r'))}"
-        for place, (name, cell) in enumerate(zip(names, cells))
-    ]
-    records = rows.where(rf"NOT ({cells[0]} <=> '\r' AND {is_last(0)})")
-    return _store(_flag_broken(records.selectExpr(*stripped, _MISFIT)))
-
-
-def _read_divided(spark: SparkSession, path: str) -> DataFrame:
-    """Any number of tasks per file, each starting at a line end."""
-    lines = spark.read.text(path, lineSep="\n")
-    inner_return = rf"contains({csv_text.without_return('value')}, '\r')"
-    if lines.where(any_of([csv_text.has_odd_quotes("value"), inner_return])).isEmpty():
-        return _store(_flag_broken(_scan(spark, path)))
-
-    records = records_from_lines(lines)
-    if records is None:
-        logger.warning("%s is not regular enough to divide; each file is read by one task", path)
-        return _read_whole(spark, path)
-    names = _header(spark, path, multiLine=True).columns
-    numbering = [] if ROW_NO in names else [ROW_NO]
-    if numbering:
-        records = number_rows(records, ["line"], ROW_NO)
-    cells = F.from_csv("value", _schema(names), _DIALECT).alias("cells")
-    parsed = records.select(*numbering, cells).select(*numbering, "cells.*")
-    return _store(_flag_broken(parsed, len(names)))
+    missing = [F.lit(marker) for marker in ("", *markers)]
+    values = (F.expr(csv_text.unquoted(f"get(fields, {place})")) for place in range(len(names)))
+    cells = {name: F.when(~value.isin(missing), value) for name, value in zip(names, values)}
+    raise_if_any(_losses(records, cells))
+    for name in _METADATA_TYPES.keys() & cells:
+        cells[name] = cells[name].try_cast(_METADATA_TYPES[name])
+    if add_row_no and ROW_NO not in cells:
+        records, cells = _numbered(records), {ROW_NO: F.col("number")} | cells
+    return records.select(*(cell.alias(name) for name, cell in cells.items()))

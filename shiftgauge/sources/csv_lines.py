@@ -1,55 +1,120 @@
-"""Finding the records of CSV files that were read line by line, in any number of tasks.
+"""Finding the records of CSV files that are read line by line, in any number of tasks.
 
-A task that starts in the middle of a file cannot know whether it is inside quotes. But only a
-line with an odd number of quotes changes that, so in file order such lines alternately open and
-close a record that spans several lines. Only those records' lines have to be brought together.
+A task that starts in the middle of a file cannot know whether it is inside quotes. But each line
+says where it ends for either start, and so does each block of lines. Chaining the blocks of a file
+settles every start. Only these flags are shuffled, and the lines of records that span several.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shiftgauge.errors import DataError
 from shiftgauge.functions import csv_text
 from shiftgauge.operators.frames import aggregate, derive
-from shiftgauge.operators.ordered import number_in_file_order, number_rows
+from shiftgauge.operators.lookup import Lookup
+from shiftgauge.sources.scratch import materialize
 
+# A longer record is refused, so that two far-apart stray quotes cannot exhaust a task's memory.
+MAX_RECORD_BYTES = 256 * 2**20
 
-def _spans(lines: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` line of each long record, and whether both really are that."""
-    opens = csv_text.is_well_quoted("""concat(value, '"')""")
-    closes = csv_text.is_well_quoted(f"""concat('"', {csv_text.without_return("value")})""")
-    turns = lines.where(csv_text.has_odd_quotes("value")).selectExpr(
-        "file", "line", f"{opens} AS opens", f"{closes} AS closes"
+# The order of records within their file. A block has at most 65,536 lines, counted by ``tick``.
+PLACE = "struct(block, tick, part)"
+
+
+def _store_lines(spark: SparkSession, path: str) -> DataFrame:
+    scan = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS tick",
     )
-    return aggregate(
-        number_rows(turns, ["line"], "turn"),
-        ["file", "(turn + 1) DIV 2 AS span"],
-        first="min(line)",
-        last="max(line)",
-        is_regular="count_if(if(turn % 2 = 1, opens, closes)) = 2",
+    lines = derive(
+        scan,
+        block="struct(split, shiftright(tick, 16) AS run)",
+        is_utf8="is_valid_utf8(value)",
+        from_outside=csv_text.ends_inside_quotes("value"),
     )
+    return materialize(lines.drop("split"), "csv-lines")
 
 
-def records_from_lines(scan: DataFrame) -> DataFrame | None:
-    """The first ``line`` and whole text (``value``) of each record below the files' headers.
+def _chain(steps: DataFrame, window: str) -> DataFrame:
+    """Whether each step starts and ends inside quotes, if the first starts outside or inside.
 
-    ``scan`` is what the text reader gives for the files. The result is ``None`` if stray quotes
-    make the record ends uncertain, or if the files' headers are not written alike.
+    A step ends inside quotes ``from_outside`` or ``from_inside``. It thus keeps the state, swaps it
+    or sets it, and the state is that which was last set, swapped as often as has happened since.
     """
-    lines = number_in_file_order(scan.selectExpr("value", "_metadata.file_path AS file"), "line")
-    spans = _spans(lines)
-    if not spans.where("NOT is_regular").isEmpty():
-        return None
-
-    inside = spans.selectExpr("first", "explode(sequence(first, last)) AS line")
-    rejoined = aggregate(
-        lines.join(inside, "line"),
-        ["file", "first AS line"],
-        value=r"array_join(sort_array(collect_list(struct(line, value))).value, '\n')",
+    steps = derive(steps, swapped=f"count_if(from_outside AND NOT from_inside) {window} % 2 = 1")
+    last_set = f"last(if(from_outside = from_inside, from_outside != swapped, NULL), true) {window}"
+    starts = {"outside": "false", "inside": "true"}
+    after = {f"after_{name}": f"coalesce({last_set}, {at}) != swapped" for name, at in starts.items()}
+    before = {f"before_{name}": f"lag(after_{name}, 1, {at}) {window}" for name, at in starts.items()}
+    return derive(derive(steps, **after), **before)
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The ``tick`` of every line of a record that has several, with that of the ``first``."""
+    flags = derive(
+        lines,
+        from_inside=csv_text.ends_inside_quotes("""concat('"', value)"""),
+        bytes="octet_length(value) + 1",
+    ).drop("value")
+    in_block = "OVER (PARTITION BY file, block ORDER BY tick)"
+    chained = derive(
+        _chain(flags, in_block),
+        first_outside=f"max(if(before_outside, NULL, tick)) {in_block}",
+        first_inside=f"max(if(before_inside, NULL, tick)) {in_block}",
+    )
+    blocks = aggregate(
+        chained,
+        ["file", "block"],
+        from_outside="max_by(after_outside, tick)",
+        from_inside="max_by(after_inside, tick)",
+        first_outside="max(first_outside)",
+        first_inside="max(first_inside)",
     )
-    records = lines.join(inside, "line", "left_anti").unionByName(rejoined)
-    records = derive(records, value=csv_text.without_return("value")).where("value != ''")
+    in_file = "PARTITION BY file ORDER BY block"
+    earlier = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    entries = _chain(blocks, f"OVER ({in_file})").selectExpr(
+        "file",
+        "block",
+        "before_outside AS starts_inside",
+        f"last(if(before_outside, first_inside, first_outside), true) {earlier} AS carried",
+        f"after_outside AND lead(block) OVER ({in_file}) IS NULL AS is_cut_off",
+    )
+    placed = derive(
+        chained.join(entries, ["file", "block"]),
+        first="coalesce(if(starts_inside, first_inside, first_outside), carried)",
+        goes_on="if(starts_inside, after_inside, after_outside)",
+    )
+    return placed.where("goes_on OR first != tick").select("tick", "first", "bytes", "is_cut_off")
+
+
+def _rejoin(lines: DataFrame) -> DataFrame:
+    """Make one line of each record that has quoted line feeds."""
+    continued = materialize(_continued_lines(lines), "csv-continuations")
+    sizes = aggregate(continued, ["first"], bytes="sum(bytes)", is_cut_off="any(is_cut_off)")
+    longest, is_cut_off = sizes.selectExpr("max(bytes)", "any(is_cut_off)").first()
+    if is_cut_off:
+        raise DataError("a quote is never closed")
+    if longest > MAX_RECORD_BYTES:
+        raise DataError(f"a quoted record runs on for {longest} bytes")
+    firsts = Lookup(continued.select("tick", "first"), "tick")
+    joined = aggregate(
+        firsts.attach(lines),
+        ["file", "first"],
+        block="min(block)",
+        value=r"array_join(sort_array(collect_list(struct(block, tick, value))).value, '\n')",
+    ).withColumnRenamed("first", "tick")
+    return firsts.attach(lines, "left_anti").select(joined.columns).union(joined)
+
 
-    headers = aggregate(lines.where(r"value NOT IN ('', '\r')"), ["file"], line="min(line)")
-    spellings = records.join(headers, "line", "left_semi").select("value").distinct().count()
-    return records.join(headers, "line", "left_anti").drop("file") if spellings == 1 else None
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every ``record``, headers included, with its ``file`` and its ``PLACE`` there."""
+    lines = _store_lines(spark, path)
+    undecodable, open_ended = lines.selectExpr("count_if(NOT is_utf8)", "count_if(from_outside)").first()
+    if undecodable:
+        raise DataError(f"{undecodable} lines are not UTF-8")
+    parts = rf"if(contains(value, '\r') OR value = '', {csv_text.records('value')}, array(value))"
+    whole = _rejoin(lines) if open_ended else lines
+    return whole.selectExpr("file", "block", "tick", f"posexplode({parts}) AS (part, record)")

@@ -12,6 +12,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +65,19 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def releases_scratch[**Options, Result](
+    job: Callable[Concatenate[SparkSession, Options], Result],
+) -> Callable[Concatenate[SparkSession, Options], Result]:
+    """Mark a job that publishes all it returns, so that its scratch tables can go when it ends."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Options.args, **options: Options.kwargs) -> Result:
+        with temporary_tables(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     # Only Spark reads these files, so they can use the newer encodings, which pack ids far tighter.
     rows.write.option("parquet.writer.version", "v2").parquet(path)

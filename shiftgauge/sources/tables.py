@@ -41,11 +41,14 @@ def load_feeds(
     data_dir: str,
     names: Iterable[str] = FEEDS,
     markers: Sequence[str] = MISSING_MARKERS,
+    *,
+    add_row_no: bool = True,
 ) -> Feeds:
     """Open raw feeds, each from its table or else from ``<name>.csv``.
 
     One error names every input that is absent or unreadable and every required column that is
-    absent. ``markers`` are the cells that the CSV reader turns into nulls.
+    absent. ``markers`` are the cells that the CSV reader turns into nulls. Turn ``add_row_no`` off
+    for one of several deliveries, whose rows would otherwise each be numbered from 1.
     """
     delivered = files.children(spark, str(data_dir))
     published = Journal(spark, data_dir).tables
@@ -56,7 +59,7 @@ def load_feeds(
             if name in published or f"{name}.parquet" in delivered:
                 rows = read_table(spark, data_dir, name)
             elif f"{name}.csv" in delivered:
-                rows = read_csv(spark, f"{data_dir}/{name}.csv", markers)
+                rows = read_csv(spark, f"{data_dir}/{name}.csv", markers, add_row_no=add_row_no)
             else:
                 problems.append(f"{name} is absent from {data_dir}")
                 return None

@@ -19,7 +19,7 @@ from shiftgauge.streaming.calls import CallIntake, DailyWorkload, WorkloadAlerts
 from shiftgauge.streaming.monitors import LatestScores, PredictionMonitor, QualityCounters
 from shiftgauge.streaming.scoring import LiveScores
 from shiftgauge.streaming.sources import read_stream
-from shiftgauge.streaming.tone import CallToneJoin, OrderedToneJoin
+from shiftgauge.streaming.tone import CallToneJoin
 
 
 def _state(spark: SparkSession, state_dir: str | None) -> str:
@@ -74,16 +74,13 @@ def stream_call_tone_join(
     data_dir: str,
     state_dir: str | None = None,
     batch_files: int | None = None,
-    max_disorder: str | None = None,
 ) -> DataFrame:
     """Calls with the tone of a transcript that arrived within two days of them.
 
     It makes difficult calls visible as soon as both rows are in, without passing on any text.
-    Redelivered rows match again. If files never come more than, say, "7 days" out of order, pass
-    that as ``max_disorder`` to get a watermarked join, which is cheaper for many small batches.
+    Redelivered rows match again, and files may be delivered in any order.
     """
-    root = _state(spark, state_dir)
-    job = OrderedToneJoin(spark, root, max_disorder) if max_disorder else CallToneJoin(spark, root)
+    job = CallToneJoin(spark, _state(spark, state_dir))
     return job.catch_up(*_streams(spark, data_dir, PAIRED_FEEDS, batch_files))
 
 

@@ -30,9 +30,19 @@ def _arrivals(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _matches(calls: DataFrame, transcripts: DataFrame, wait: int, *conditions: str) -> DataFrame:
-    same_ids = [f"c.{name} = t.{name}" for name in CALL_PAIR]
-    is_match = all_of([*same_ids, f"abs(c.arrival - t.arrival) <= {wait}", *conditions])
+def _matches(calls: DataFrame, transcripts: DataFrame, wait: int) -> DataFrame:
+    """The period of arrival is part of the key, so copies that came far apart are never compared.
+
+    A period is as long as the whole wait to both sides, so a transcript reaches into two at most.
+    """
+
+    def period(shift: int) -> str:
+        return f"(arrival + ({shift})) div {2 * wait + 1}"
+
+    calls = derive(calls, period=period(0))
+    transcripts = derive(transcripts, period=f"explode(sequence({period(-wait)}, {period(wait)}))")
+    same_key = [f"c.{name} = t.{name}" for name in (*CALL_PAIR, "period")]
+    is_match = all_of([*same_key, f"abs(c.arrival - t.arrival) <= {wait}"])
     joined = calls.alias("c").join(transcripts.alias("t"), F.expr(is_match))
     return joined.selectExpr(
         f"c.{ROW_NO} AS call_row_no",
@@ -42,8 +52,12 @@ def _matches(calls: DataFrame, transcripts: DataFrame, wait: int, *conditions: s
     )
 
 
-class _ToneJoin(StreamJob):
-    """What both ways of joining share."""
+class CallToneJoin(StreamJob):
+    """Finds every match, in whatever order the files are delivered.
+
+    Rows wait in a Parquet table, of which a batch reads only the span of arrival times that can
+    hold its partners. The joins are batch joins, so Spark splits a much-repeated pair among tasks.
+    """
 
     table = "calls_with_tone"
 
@@ -52,14 +66,6 @@ class _ToneJoin(StreamJob):
         super().__init__(spark, root)
         self._wait = wait_hours * _MICROSECONDS_PER_HOUR
 
-
-class CallToneJoin(_ToneJoin):
-    """Finds every match, in whatever order the files are delivered.
-
-    Rows wait in a Parquet table, of which a batch reads only the span of arrival times that can
-    hold its partners. The joins are batch joins, so Spark splits a much-repeated pair among tasks.
-    """
-
     def transform(self, calls: DataFrame, transcripts: DataFrame) -> DataFrame:
         """Both feeds as one stream, so that one checkpoint and one commit cover the two."""
         return derive(_arrivals(calls, CALLS), is_call="true").unionByName(
@@ -79,37 +85,3 @@ class CallToneJoin(_ToneJoin):
             for calls, transcripts in sides
         )
         entry.write_table(self.table, union_all(matches))
-
-
-class OrderedToneJoin(_ToneJoin):
-    """A watermarked join of the two streams, which is cheaper for many small batches.
-
-    Rows wait in the state store until they can no longer find a partner. In return, no delivery
-    may lag more than ``max_disorder`` behind the newest arrival seen, or ``catch_up`` fails.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        max_disorder: str = "7 days",
-        wait_hours: int = WAIT_HOURS,
-    ) -> None:
-        super().__init__(spark, root, wait_hours)
-        self._max_disorder = max_disorder
-
-    def _watermarked(self, raw: DataFrame, feed: Feed) -> DataFrame:
-        # A watermark starts in 1970, and would at once drop the rows of a sender without a clock.
-        rows = derive(_arrivals(raw, feed), event_time="timestamp_micros(greatest(arrival, 1000))")
-        return rows.withWatermark("event_time", self._max_disorder)
-
-    def transform(self, calls: DataFrame, transcripts: DataFrame) -> DataFrame:
-        """The wait is stated once more in event time, which tells Spark when to free its state."""
-        wait = f"INTERVAL {self._wait} MICROSECONDS"
-        return _matches(
-            self._watermarked(calls, CALLS),
-            self._watermarked(transcripts, TRANSCRIPTS),
-            self._wait,
-            f"t.event_time >= c.event_time - {wait}",
-            f"t.event_time <= c.event_time + {wait}",
-        )

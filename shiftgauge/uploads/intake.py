@@ -17,6 +17,7 @@ from shiftgauge.sources.journal import Journal
 from shiftgauge.sources.scratch import materialize
 
 ACCEPTED = "accepted"
+VERDICT_TABLE = "upload_verdicts"
 
 _UPLOAD_COLUMNS = ("upload_id", "uploaded_at", "site", "feed", "content")
 _HAS_HEADER = f"status IN ('{ACCEPTED}', 'missing_columns')"
@@ -47,6 +48,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
     has_long_record = f"exists(records, line -> size({csv_text.fields('line')}) > size(header))"
     status = f"""CASE
         WHEN declared IS NULL THEN 'unknown_feed'
+        WHEN NOT is_valid_utf8(content) THEN 'not_utf8'
         WHEN array_size(lines) = 0 THEN 'empty'
         WHEN lines IS NULL OR header != array_distinct(header) OR {has_long_record} THEN 'malformed'
         WHEN size(array_except(declared, header)) > 0 THEN 'missing_columns'
@@ -76,18 +78,22 @@ def upload_verdicts(uploads: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def screen_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the verdicts and a quarantine of the refused files, and return the verdicts.
+def judge_uploads(uploads: DataFrame, *extra: str) -> dict[str, DataFrame]:
+    """The table of verdicts, with ``extra`` columns, and a quarantine of the refused files.
 
     The files are read once and never shuffled.
     """
     if_refused = f"if(status != '{ACCEPTED}', {call('struct', _UPLOAD_COLUMNS)}, NULL) AS refused"
-    judged = materialize(upload_verdicts(uploads, if_refused), "upload-verdicts")
+    judged = materialize(upload_verdicts(uploads, *extra, if_refused), "upload-verdicts")
     refused = judged.where(F.col("status") != ACCEPTED).selectExpr(
         "refused.*", "status AS rejection_reason", "missing_required"
     )
-    tables = {"upload_verdicts": judged.drop("refused"), "refused_uploads": refused}
-    return Journal(uploads.sparkSession, output_dir).replace(tables)["upload_verdicts"]
+    return {VERDICT_TABLE: judged.drop("refused"), "refused_uploads": refused}
+
+
+def screen_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
+    """Publish the verdicts and the quarantine, and return the verdicts."""
+    return Journal(uploads.sparkSession, output_dir).replace(judge_uploads(uploads))[VERDICT_TABLE]
 
 
 def accepted_cells(uploads: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ WITH texts AS (
     SELECT *, regexp_replace(coalesce(content, ''), '^\x{FEFF}', '') || chr(10) AS text FROM uploads
 ), split AS (
     SELECT *,
-        regexp_full_match(text, '(("([^"]|"")*"|[^",\n]*)(,|\r?\n))*') AS is_well_quoted,
+        regexp_full_match(text, '(("([^"]|"")*"|[^",\r\n]*)[,\r\n])*') AS is_well_quoted,
         [[if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)]
-            FOR line IN regexp_extract_all(text, '((?:"[^"]*"|[^"\n])*?)\r?\n', 1) IF line != '']
+            FOR line IN regexp_extract_all(text, '((?:"[^"]*"|[^"\r\n])*)[\r\n]', 1) IF line != '']
             AS lines,
         (SELECT list(column_name) FROM column_rules WHERE table_name = feed) AS declared
     FROM texts

@@ -2,19 +2,39 @@
 
 from __future__ import annotations
 
+import datetime
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from shiftgauge.analytics.exploration import Selection
 from shiftgauge.catalog import find_queries
 from shiftgauge.plain_sql import sql_files, statement
+from shiftgauge.scoring.rules import Weights
 from tests.comparing import assert_matches_sql
 
 QUERIES = find_queries()
 
+# The arguments that the definitions are written for. The secret is made up for the test.
+SEARCH = "lé|mi|7$"
+PRESETS = {
+    "all": Selection(),
+    "review": Selection(None, ("Moderate", "High"), "", datetime.date(2026, 3, 18), datetime.date(2026, 3, 30)),
+    "desks": Selection(("Accounts Desk", "Returns", "Atención Plus"), search=SEARCH),
+    "nobody": Selection(teams=()),
+}
+ARGUMENTS = {
+    "dashboard_job": {"presets": PRESETS},
+    "review_pages_job": {"presets": PRESETS, "window": 3, "weights": Weights(0.3, 0.3, 0.3, 0.1)},
+    "score_search": {"search": SEARCH},
+    "agent_ratio_history": {"selection": PRESETS["review"]},
+    "pseudonymised_scores": {"secret": "demo-secret"},
+}
+
 
 def compare(spark, name: str, folder: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name))
+    result = QUERIES[name](spark, folder, **ARGUMENTS.get(name, {}))
+    assert_matches_sql(result, folder, statement(name))
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +66,7 @@ def test_query_matches_its_definition(comparisons, name):
         "carried_pressure",
         "keyword_trends",
         "score_search",
+        "score_lineage_job",
         "feature_drift",
     ],
 )

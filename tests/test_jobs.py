@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import shutil
+import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,12 +17,14 @@ from shiftgauge.errors import DataError
 from shiftgauge.features.inputs import load_features
 from shiftgauge.monitoring.store import RunStore
 from shiftgauge.plain_sql import statement
-from shiftgauge.plans.dashboard import open_dashboard
-from shiftgauge.plans.queries import evidence_documents, training_job
+from shiftgauge.plans.dashboard import open_dashboard, open_model_pages
+from shiftgauge.plans.preprocess import run_preprocess
+from shiftgauge.plans.queries import evidence_documents, model_page_job, training_job
 from shiftgauge.quality.cleaning import CleanFeeds
 from shiftgauge.schema import FEEDS
 from shiftgauge.sources.csv_files import read_csv
 from shiftgauge.sources.journal import Journal
+from shiftgauge.sources.scratch import shared_folder
 from tests.building import feed_rows, write_folder
 from tests.comparing import assert_matches_sql, assert_rows, defined
 
@@ -74,7 +77,7 @@ def test_training_alone_repeats_the_result_and_matches_its_predictions(
     assert_matches_sql(result.select(shared), tmp_path, ranking)
 
 
-def test_operations_store_each_version_once(spark, release, tmp_path, capsys):
+def test_operations_store_each_version_once(spark, release, tmp_path, capsys, monkeypatch):
     inputs = " ".join(f"--{name} {release / name}" for name in ("processed", "scored", "models"))
 
     def operate(options: str) -> int:
@@ -82,6 +85,10 @@ def test_operations_store_each_version_once(spark, release, tmp_path, capsys):
 
     assert operate("--run-version a") == 1
     assert "baseline" in capsys.readouterr().err
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(RunStore, "_create_baseline", lambda *_: sys.exit("stopped after the commit"))
+        operate("--run-version a --initialize-baseline")
+    assert not (tmp_path / "ops").exists()
     assert operate("--run-version a --initialize-baseline") == 0
     assert operate("--run-version a") == 1
     assert "taken" in capsys.readouterr().err
@@ -91,6 +98,8 @@ def test_operations_store_each_version_once(spark, release, tmp_path, capsys):
     assert (report["baseline_status"], report["status"]) == ("compared", "healthy")
     store = RunStore(spark, tmp_path / "store")
     assert_rows(store.runs().select("run_version"), [("a",), ("b",)])
+    stored = store.runs().where("run_version = 'b'").first()
+    assert all(report[name] == stored[name] for name in ("run_id", "run_version", "stored_rows"))
     for (text,) in store.models().select("metrics_json").collect():
         assert text == json.dumps(json.loads(text), sort_keys=True, separators=(",", ":"))
 
@@ -99,12 +108,67 @@ def test_dashboard_pages(spark, release):
     board = open_dashboard(spark, release / "processed", release / "scored", release / "models")
     assert board.review_table(Selection()).count() == board.scores.count()
     assert board.agent_page(1, Selection())["components"].count() == 4
+    published = board.scores.where("agent_id = 1").first()
+    for table in (board.agent_page(1)["score"], board.overview_page()["review"], board.review_table()):
+        shown = table.where("agent_id = 1").first()
+        assert (shown.risk_score, shown.explanation) == (published.risk_score, published.explanation)
     assert board.quality_page()["relationships"].count() == 7
     assert board.model_page("random_forest")["model_metrics"].first().is_best
     with pytest.raises(DataError, match="no evaluated model"):
         board.model_page("other")
 
 
+def test_the_model_page_serves_what_training_wrote(spark, release, capsys):
+    trained, page = Journal(spark, release / "models").latest, model_page_job(spark, release / "models")
+    written = trained.table("model_metrics")
+    shared = [name for name in page.columns if name in written.columns]
+    assert len(shared) == 14
+    assert_rows(page.select(shared), written.select(shared))
+    split, best = trained.document("training_manifest.json")["split"], written.where("is_best").first()
+    for row in page.collect():
+        assert row.calibration_rows == row.team_error_rows == split["test_rows"]
+        assert row.compared_agents == row.test_agents == split["test_agents"]
+        assert row.compared_model == best.model
+    assert run(f"models --models {release / 'models'}") == 0
+    assert "The metrics show" in capsys.readouterr().out
+
+
+def test_the_model_page_names_every_malformed_part(spark, release, tmp_path):
+    trained = Journal(spark, release / "models").latest
+    evaluation, bins = trained.document("evaluation.json"), trained.table("calibration")
+    with Journal(spark, tmp_path).publish() as entry:
+        entry.write_document("evaluation.json", evaluation | {"models": {}})
+        entry.write_table("calibration", bins.drop("bin"))
+        Path(entry.path("team_errors")).write_text("deliberately not Parquet")
+    expected = "holds no model; training_manifest.json is absent .*columns bin; team_errors is unreadable"
+    with pytest.raises(DataError, match=expected):
+        open_model_pages(spark, tmp_path)
+
+    with Journal(spark, tmp_path).publish() as entry:
+        for name in ("evaluation.json", "training_manifest.json"):
+            entry.write_document(name, trained.document(name))
+        entry.write_tables({"calibration": bins.limit(0), "team_errors": trained.table("team_errors")})
+    with pytest.raises(DataError, match="no bins for dummy_prior"):
+        model_page_job(spark, tmp_path, model="dummy_prior")
+
+
+def test_a_stage_leaves_nothing_in_the_shared_folder(spark, messy, tmp_path):
+    def scratch_tables() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/*"))
+
+    before = scratch_tables()
+    assert run_preprocess(spark, messy, tmp_path).table("transcripts").count() > 0
+    assert scratch_tables() == before
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_delivery_without_row_numbers_is_refused(messy, tmp_path, capsys):
+    for name in ("calls", "transcripts"):
+        (tmp_path / f"{name}.csv").write_text(",".join(FEEDS[name].columns) + "\n1,1\n")
+    assert run(f"refresh --roster {messy} --input {tmp_path} --output {tmp_path}/out") == 1
+    assert "calls lacks the columns row_no" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     ("options", "heading"),
     [("--search ( --literal", "median_score"), ("--quality", "missing_after")],

@@ -5,16 +5,19 @@ from __future__ import annotations
 import datetime
 import hashlib
 import json
+import shutil
 
 import pytest
 
 from shiftgauge.errors import DataError
 from shiftgauge.monitoring.drift import Thresholds, weekly_drift
-from shiftgauge.monitoring.health import judge_runs
+from shiftgauge.monitoring.health import check_results, judge_runs
+from shiftgauge.monitoring.queries import stored_run_audit
 from shiftgauge.monitoring.store import RunStore
 from shiftgauge.operators.frames import derive, literal_table
-from shiftgauge.scoring.outputs import REDUCED_COLUMNS
+from shiftgauge.scoring.outputs import REDUCED_COLUMNS, REQUIRED_COLUMNS
 from shiftgauge.scoring.rules import SCORE_COLUMNS
+from shiftgauge.sources.journal import Journal
 from tests.building import NOON, day
 from tests.comparing import assert_rows
 
@@ -27,8 +30,8 @@ RUN = {
     "best_model": ("string", "m"),
     "model_names": ("array<string>", ["m"]),
     "overlapping_agents": ("long", 0),
-    "feature_columns": ("array<string>", ["b", None, "a"]),
-    "score_columns": ("array<string>", None),
+    "feature_columns": ("array<string>", [None, *REQUIRED_COLUMNS["agent_day_features"]]),
+    "score_columns": ("array<string>", REQUIRED_COLUMNS["risk_scores"]),
     "initialize_baseline": ("boolean", True),
     "baseline_json": ("string", None),
 }
@@ -51,8 +54,8 @@ def runs_with_scores(spark, *changes):
 
 def baseline(mean, low_share=1) -> str:
     schema = {
-        "agent_day_features": {"columns_sha256": hashlib.sha256(b"a\nb").hexdigest()},
-        "risk_scores": {"columns_sha256": hashlib.sha256(b"").hexdigest()},
+        table: {"columns_sha256": hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()}
+        for table, names in REQUIRED_COLUMNS.items()
     }
     profile = {"mean": mean, "risk_level_shares": {"Low": low_share, "High": "many"}}
     return json.dumps({"schema": schema, "score_distribution": profile})
@@ -69,6 +72,12 @@ def test_baselines_are_read_strictly_and_limits_are_exclusive(spark):
         baseline(True): ("unreadable", None),
         baseline(20) + " trailing": ("unreadable", None),
         baseline(20) + ", null": ("unreadable", None),
+        baseline(20) + "]": ("unreadable", None),
+        baseline(20) + "] junk": ("unreadable", None),
+        baseline(20).replace('"', "'"): ("unreadable", None),
+        '{"schema": 1, "score_distribution": {"mean": 99}, ' + baseline(20)[1:]: ("compared", []),
+        '{"schema": "{}", "score_distribution": {"mean": 20}}': ("unreadable", None),
+        json.dumps(baseline(20)): ("unreadable", None),
         baseline(20)[:-1]: ("unreadable", None),
         f"[{baseline(20)}]": ("unreadable", None),
         '{"schema": [], "score_distribution": {"mean": 20}}': ("unreadable", None),
@@ -92,12 +101,22 @@ def test_outcomes_and_health(spark):
         ({"run_version": "\tv1 "}, "version_reused", None),
         ({"run_version": "V1", "overlapping_agents": None}, "stored", "review"),
         ({"run_version": "🙂" * 100, "quality_status": "failed"}, "stored", "review"),
+        ({"run_version": "v2", "feature_columns": None}, "stored", "review"),
     ]
     judged = judge_runs(*runs_with_scores(spark, *(change for change, _, _ in cases)))
     expected = [(number, *verdict) for number, (_, *verdict) in enumerate(cases)]
     assert_rows(judged.select("run_id", "outcome", "health"), expected)
 
 
+def test_each_check_can_fail_on_its_own(spark):
+    changes = [{}, {"quality_status": "failed"}, {"overlapping_agents": 1}, {"score_columns": ["team"]}, {}, {}]
+    runs, scores = runs_with_scores(spark, *changes)
+    scores = derive(scores, agent_id="if(run_id = 4, 1, agent_id)", tone_score="if(run_id = 5, 101, 0D)")
+    names = "quality_not_failed no_split_overlap required_columns_present one_row_per_agent scores_in_range"
+    failed = check_results(runs, scores).where("NOT passed").drop("passed")
+    assert_rows(failed, list(enumerate(names.split(), start=1)))
+
+
 def test_the_store_survives_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
     runs, scores = runs_with_scores(spark, {}, {"run_version": "v2"})
 
@@ -105,10 +124,11 @@ def test_the_store_survives_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(RunStore, "_create_baseline", stop)
+        patch.setattr(Journal, "_commit_file", stop)
         RunStore(spark, tmp_path).offer(runs, scores)
     with pytest.raises(DataError, match="no run"):
         RunStore(spark, tmp_path).scores()
+    assert not (tmp_path / "baseline.json").exists()
 
     RunStore(spark, tmp_path).offer(runs.where("run_id = 0"), scores)
     created = (tmp_path / "baseline.json").read_text()
@@ -128,12 +148,17 @@ def test_the_store_survives_a_stop_and_a_repeat(spark, tmp_path, monkeypatch):
     assert report["comparison"]["share_deltas"] == {"Low": 0, "Moderate": 0, "High": 0}
 
 
-def test_the_audit_notices_lost_rows(spark, tmp_path, monkeypatch):
-    store = RunStore(spark, tmp_path)
-    store.offer(*runs_with_scores(spark, {}, {"run_version": "v2"}))
-    damaged = store.scores().where("run_version = 'v1' OR agent_id = 1")
-    monkeypatch.setattr(store, "scores", lambda: damaged)
-    assert_rows(store.audit().select("run_version", "is_whole"), [("v1", True), ("v2", False)])
+def test_the_audit_changes_no_file_and_notices_lost_ones(spark, tiny, tmp_path):
+    losses = {"whole": [], "unscored": ["scores"], "unlisted": ["runs"], "gone": [""]}
+    for version in losses:
+        RunStore(spark, tmp_path).offer(*runs_with_scores(spark, {"run_version": version}))
+    for entry, names in zip(Journal(spark, tmp_path).entries, losses.values()):
+        for name in names:
+            shutil.rmtree(entry.path(name))
+    before = sorted(tmp_path.rglob("*"))
+    audit = stored_run_audit(spark, tiny, tmp_path).select("run_version", "is_whole")
+    assert_rows(audit, [("whole", True), ("unscored", False), ("unlisted", False), (None, False)])
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_a_single_week_has_nothing_to_drift_from(spark):

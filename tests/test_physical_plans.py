@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 
 from shiftgauge.analytics.queries import keyword_trends
 from shiftgauge.features.inputs import load_features
+from shiftgauge.operators import lookup
 from shiftgauge.quality import census, cleaning
-from shiftgauge.quality.cleaning import CALL_FEEDS, clean_folder
+from shiftgauge.quality.cleaning import CALL_FEEDS, CleanFeeds, clean_folder
 from shiftgauge.schema import FEEDS
 from shiftgauge.sources.scratch import materialize
 from shiftgauge.sources.tables import load_feeds
+from tests.building import feed
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -70,6 +72,34 @@ def test_keywords_are_found_before_any_shuffle(plans_of):
     assert "transcript_text" not in shuffled_columns(plan)
 
 
+@pytest.mark.parametrize("copies", [1, 2], ids=["all different", "tied"])
+def test_cleaning_and_filling_transcripts_shuffles_no_text(spark, monkeypatch, copies):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 2**20)
+    computed: list[DataFrame] = []
+    frame = type(spark.range(0))
+    collect, write = frame.collect, frame.write.fget
+    monkeypatch.setattr(frame, "collect", lambda rows: computed.append(rows) or collect(rows))
+    monkeypatch.setattr(frame, "write", property(lambda rows: computed.append(rows) or write(rows)))
+
+    notes = [{"transcript_text": f"note {n // copies}"} for n in range(8)]
+    rows = [*notes, {"transcript_text": None}, {"transcript_id": 1, "transcript_text": "a loser"}]
+    raw = {
+        "calls": feed(spark, "calls", [{}] * 9).drop("received_at"),
+        "transcripts": feed(spark, "transcripts", rows).drop("sentiment_label"),
+    }
+    cleaned = CleanFeeds(raw, keep_orphans=True).table("transcripts").collect()
+    assert {row.call_id: row.transcript_text for row in cleaned}[9] == "note 0"
+
+    def shuffled_texts(plan) -> set[str]:
+        children = [plan.children().apply(n) for n in range(plan.children().size())]
+        own = re.findall(r"(\w+):string", plan.schema().catalogString())
+        below = map(shuffled_texts, children or ([plan.initialPlan()] if "Adaptive" in plan.nodeName() else []))
+        return set(own if plan.nodeName() == "Exchange" else ()).union(*below)
+
+    plans = [rows._jdf.queryExecution().executedPlan() for rows in computed]
+    assert set().union(*map(shuffled_texts, plans)) <= {"fate", "table_name", "_groupingexpression"}
+
+
 def test_hot_agents_are_joined_apart_and_cleaned_calls_need_no_shuffle(plans_of):
     plans = plans_of(lambda *folder: clean_folder(*folder, CALL_FEEDS).table("calls"))
     assert "_hot_key" in plans["calls"]

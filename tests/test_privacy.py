@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+from shiftgauge.cli import main
 from shiftgauge.operators.frames import derive, literal_table
 from shiftgauge.privacy.publishing import export_pseudonymised, protected_summary
 from shiftgauge.privacy.requests import PERSONAL_TABLES, erase_agents, expire_texts, export_records
@@ -50,6 +55,26 @@ def test_pseudonyms_are_scoped_and_the_secret_is_written_nowhere(spark, tiny, tm
         export_pseudonymised(scores, secret, "audit", tmp_path, tmp_path / "inside")
 
 
+def test_the_secret_is_required_and_stays_out_of_plans_and_the_event_log(spark, tiny, tmp_path, capsys):
+    command = ["query", "--name", "pseudonymised_scores", "--input", tiny]
+    assert main(command) == 1
+    assert "needs --set secret" in capsys.readouterr().err
+
+    # Made up for the test.
+    secret = "not-a-real-secret"
+    logging = {"enabled": "true", "dir": tmp_path, "compress": "false", "rolling.enabled": "false"}
+    settings = " ".join(f"--conf spark.eventLog.{name}={value}" for name, value in logging.items())
+    subprocess.run(
+        [sys.executable, "-m", "shiftgauge", *command, "--set", f"secret={secret}", "scope=plain-to-see"],
+        env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"--master local[2] {settings} pyspark-shell"},
+        cwd=Path(__file__).parents[1],
+        check=True,
+        timeout=300,
+    )
+    log = next(tmp_path.glob("local-*")).read_text()
+    assert "plain-to-see" in log and secret not in log
+
+
 def test_erasure_follows_calls_to_transcripts_and_can_be_repeated(spark, tiny, requests, tmp_path):
     owners = [(1, 1), (1, 2), (2, 2), (3, 3), (0, 1), (4, None)]
     tables = read_tables(spark, tiny, PERSONAL_TABLES) | {
@@ -67,15 +92,17 @@ def test_erasure_follows_calls_to_transcripts_and_can_be_repeated(spark, tiny, r
 
 
 def test_access_never_hands_out_a_transcript_of_uncertain_owner(spark, tiny, requests, tmp_path):
-    owners = [(1, 1), (1, 1), (2, 1), (2, 7), (3, 7), (0, 1)]
+    owners = [(1, 1, 1), (1, 1, 1), (2, 2, 1), (2, 9, 7), (3, 3, 7), (0, 4, 1), (5, 5, 1), (6, 5, 7)]
+    calls = [{"call_id": c, "transcript_id": t, "agent_id": a} for c, t, a in owners]
+    pairs = [(1, 1), (1, 3), (2, 2), (3, 3), (0, 4), (5, 5), (None, 1)]
     tables = read_tables(spark, tiny, PERSONAL_TABLES) | {
-        "calls": feed(spark, "calls", [{"call_id": c, "agent_id": a} for c, a in owners]),
-        "transcripts": feed(spark, "transcripts", [{"call_id": c} for c in (1, 2, 3, 0, None)]),
+        "calls": feed(spark, "calls", calls),
+        "transcripts": feed(spark, "transcripts", [{"call_id": c, "transcript_id": t} for c, t in pairs]),
     }
     inventory = export_records(tables, derive(requests, request_type="'access'"), tmp_path)
-    counts = inventory.select("agent_id", "calls_rows", "transcripts_rows")
-    assert_rows(counts, [(1, 4, 1), (2, 0, 0), (3, 0, 0)])
-    own = tables["transcripts"].where("call_id = 1").selectExpr("1L AS requester", "*")
+    counts = inventory.select("agent_id", "calls_rows", "transcripts_rows", "transcripts_withheld")
+    assert_rows(counts, [(1, 5, 1, 3), (2, 0, 0, 0), (3, 0, 0, 0)])
+    own = tables["transcripts"].where("row_no = 1").selectExpr("1L AS requester", "*")
     assert_rows(read_table(spark, tmp_path, "transcripts"), own)
 
 

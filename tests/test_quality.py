@@ -8,18 +8,20 @@ import pytest
 
 from shiftgauge.errors import DataError
 from shiftgauge.operators.frames import literal_table
+from shiftgauge.plans.source import open_source
+from shiftgauge.quality import cleaning
 from shiftgauge.quality.census import CELL_CLASSES, cell_faults, take_census
 from shiftgauge.quality.cleaning import CleanFeeds, clean_folder
 from shiftgauge.quality.corrections import CallTable
 from shiftgauge.quality.outliers import outlier_report
 from shiftgauge.quality.rejects import REASONS, rejection_reasons, removal_counts
-from shiftgauge.quality.report import imputation_evidence, quality_status, remaining_gaps
+from shiftgauge.quality.report import imputation_evidence, remaining_gaps
 from shiftgauge.quality.validation import contract_violations
 from shiftgauge.schema import FEEDS
 from shiftgauge.sources import incremental
 from shiftgauge.sources.csv_files import write_csv
 from shiftgauge.sources.tables import load_feeds
-from tests.building import NOON, day, feed
+from tests.building import NOON, day, feed, feed_rows, write_folder
 from tests.comparing import assert_rows, defined
 
 
@@ -163,10 +165,39 @@ def test_strict_validation_lists_everything(spark, messy):
     assert len(raised.value.problems) == broken.sum()
 
 
-def test_flawless_feeds_pass(spark):
-    flawless = {name: feed(spark, name, [{}]) for name in FEEDS}
-    assert contract_violations(flawless, strict=True).count() == 54
-    assert quality_status(flawless) == "passed"
+def test_flawless_feeds_pass_and_are_cleaned_once(spark, tmp_path, monkeypatch):
+    folder = write_folder(tmp_path, {name: feed_rows(name, [{}]) for name in FEEDS})
+    assert contract_violations(load_feeds(spark, folder), strict=True).count() == 54
+    cleaned, find_survivors = [], cleaning.surviving_rows
+
+    def record(raw, declared, columns):
+        cleaned.append(declared.name)
+        return find_survivors(raw, declared, columns)
+
+    monkeypatch.setattr(cleaning, "surviving_rows", record)
+    assert open_source(spark, folder).quality_status == "passed"
+    assert sorted(cleaned) == sorted(FEEDS)
+
+
+@pytest.mark.parametrize(
+    ("name", "changes", "status"),
+    [
+        ("transcripts", [{"transcript_text": " "}], "passed_with_warnings"),
+        ("calls", [{"agent_id": 2}], "passed_with_warnings"),
+        ("timeoff", [{}, {"agent_id": 1}], "passed_with_warnings"),
+        ("agents", [{"start_date": "N/A"}], "passed"),
+    ],
+    ids=["blank text", "unknown agent", "repeated key", "no date to fill with"],
+)
+def test_one_finding_decides_the_status(spark, tmp_path, name, changes, status):
+    tables = {other: feed_rows(other, changes if other == name else [{}]) for other in FEEDS}
+    assert open_source(spark, write_folder(tmp_path, tables)).quality_status == status
+
+
+def test_a_call_without_a_row_number_is_still_a_call(spark):
+    raw = {name: feed(spark, name, [{}, {"row_no": None}]) for name in ("calls", "transcripts")}
+    clean = CleanFeeds(raw, keep_orphans=True)
+    assert [rows.count() for rows in (*map(clean.table, raw), clean.paired_calls)] == [2, 2, 2]
 
 
 def test_an_empty_feed_is_a_violation(spark):

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import csv
+import gzip
+import io
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from shiftgauge.errors import DataError
 from shiftgauge.operators.frames import derive, literal_table
-from shiftgauge.sources import csv_files, files, incremental
+from shiftgauge.session import concurrently
+from shiftgauge.sources import csv_lines, files, incremental
 from shiftgauge.sources.csv_files import read_csv, write_csv
 from shiftgauge.sources.incremental import DELETED, IncrementalTables
 from shiftgauge.sources.journal import Journal
-from shiftgauge.sources.scratch import materialize, shared_folder
+from shiftgauge.sources.scratch import materialize, materialize_result, shared_folder
 from shiftgauge.sources.tables import load_feeds
 from tests.building import feed_rows, write_folder
 from tests.comparing import assert_rows
@@ -24,11 +28,10 @@ TEXTS = [" padded\t", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr
 
 
 @pytest.fixture
-def splitting(spark, monkeypatch):
-    """A session in which every file counts as large and is cut into many splits."""
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+def splitting(spark):
+    """A session in which every file is cut into many splits."""
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "7")
     session.conf.set("spark.sql.files.maxPartitionNum", "8")
     return session
 
@@ -58,7 +61,7 @@ def test_records_are_numbered_across_files_and_splits(splitting, tmp_path):
 
 @pytest.mark.parametrize(("line_end", "first_column"), [("\n", "row_no"), ("\r\n", "a.b")])
 def test_large_files_are_divided_despite_quoted_line_breaks(
-    splitting, tmp_path, caplog, line_end, first_column
+    splitting, tmp_path, line_end, first_column
 ):
     draw = random.Random(4)
     texts = [*TEXTS, "\n\nblank lines\n\n", '"\n"', "x\n" * 500]
@@ -70,14 +73,59 @@ def test_large_files_are_divided_despite_quoted_line_breaks(
     numbered = [(n, str(n), *cells) for n, *cells in records]
     loaded = read_csv(splitting, str(tmp_path))
     assert_rows(loaded, records if first_column == "row_no" else numbered)
-    assert not caplog.records
 
 
-def test_stray_quotes_never_merge_records(splitting, tmp_path, caplog):
+def test_stray_quotes_never_merge_records(splitting, tmp_path):
     (tmp_path / "t.csv").write_text('n,item\n1,5" disk\n2,"a\nb"\n3,3" disk\n')
     loaded = read_csv(splitting, str(tmp_path)).select("row_no", "item")
     assert_rows(loaded, [(1, '5" disk'), (2, "a\nb"), (3, '3" disk')])
-    assert "one task" in caplog.text
+
+
+def irregular_csv() -> str:
+    """Blank cells, mixed line ends, and stray quotes beside quoted line breaks."""
+    draw = random.Random(9)
+    cells = ["", "   ", "x", '5" disk', 'a""b"', '"p\nq"', '""', '",\n,"', '"\r\n""\n\n"', '"a\rb"']
+    ends = ["\n", "\n", "\r\n", "\r", "\n\n"]
+    rows = [",".join(draw.choices(cells, k=draw.randint(1, 4))) + draw.choice(ends) for _ in range(300)]
+    return "".join(['a,b,c,d\n1,x\r\n   \n1,5" disk,"p\nq",3" disk\n', *rows])
+
+
+@pytest.mark.parametrize("way", ["whole", "split", "split without broadcasts", "compressed"])
+def test_the_same_bytes_give_the_same_records_however_they_are_read(request, tmp_path, way):
+    session = request.getfixturevalue("spark" if way == "whole" else "splitting")
+    if way.endswith("broadcasts"):
+        request.getfixturevalue("as_if_huge")
+    text = irregular_csv()
+    path = tmp_path / ("t.csv.gz" if way == "compressed" else "t.csv")
+    path.write_bytes(gzip.compress(text.encode()) if way == "compressed" else text.encode())
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    padded = [[cell or None for cell in [*record, "", "", ""][:4]] for record in records]
+    assert_rows(read_csv(session, str(path)), [(n, *row) for n, row in enumerate(padded, start=1)])
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ("team\nAtención\n".encode("latin-1"), "1 lines are not UTF-8"),
+        (b"row_no,a\n1,x\n,y\nz,y\n1,x\n", "3 records have a missing, unreadable or repeated row_no"),
+        (b"received_at,a\nsoon,x\n,y\n", "1 records have an unreadable received_at"),
+        (b'a,b\n1,"cut off\n2,"again\n', "text after a closing quote"),
+        (b'a\n"' + b"runs on\n" * 20 + b'"\n', "runs on for 163 bytes"),
+    ],
+)
+def test_what_cannot_be_loaded_as_it_is_is_refused(spark, tmp_path, monkeypatch, content, complaint):
+    # Deliberately broken files, made up for the test.
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
+    (tmp_path / "t.csv").write_bytes(content)
+    with pytest.raises(DataError, match=complaint):
+        read_csv(spark, f"{tmp_path}/t.csv")
+
+
+def test_files_of_one_table_need_the_same_header(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(DataError, match="headers differ"):
+        read_csv(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize("session", ["spark", "splitting"])
@@ -128,6 +176,20 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in written)
 
 
+def test_only_the_result_outlives_the_tables_it_was_made_from(spark):
+    def exists(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier, steps = materialize(spark.range(1), "earlier"), []
+
+    def compute():
+        steps.extend(concurrently(spark, *[lambda: materialize(earlier, "step")] * 2))
+        return steps[0].union(steps[1])
+
+    assert materialize_result(spark, compute, "result").count() == 2
+    assert exists(earlier) and not any(map(exists, steps))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)

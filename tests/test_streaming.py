@@ -26,7 +26,7 @@ from shiftgauge.streaming.queries import (
 )
 from shiftgauge.streaming.scoring import LiveScores
 from shiftgauge.streaming.sources import read_stream
-from shiftgauge.streaming.tone import CallToneJoin, OrderedToneJoin
+from shiftgauge.streaming.tone import CallToneJoin
 from tests.building import NOON, day, feed_rows, to_arrow
 from tests.comparing import assert_matches_sql, assert_rows
 
@@ -101,11 +101,6 @@ def test_live_scores(spark, replay, messy):
     assert_matches_sql(scores, messy, statement("stream_scoring"))
 
 
-def test_tone_join(replay, messy):
-    matches = replay(OrderedToneJoin, messy, "calls", "transcripts", order_by="received_at")
-    assert_matches_sql(matches, messy, statement("stream_call_tone_join"))
-
-
 @pytest.mark.parametrize("order", [None, "received_at"])
 def test_tone_join_of_an_archive_in_any_order(replay, messy, order):
     matches = replay(CallToneJoin, messy, "calls", "transcripts", order_by=order)
@@ -128,28 +123,29 @@ def test_tone_join_divides_a_much_repeated_pair_among_tasks(spark, tmp_path):
     assert sum(per_task) == 8000 > max(per_task)
 
 
-def test_rows_behind_the_watermark_are_not_lost_silently(spark, tmp_path):
-    def arrive(moment):
-        for name in ("calls", "transcripts"):
-            deliver_changes(tmp_path, name, [{"received_at": moment}])
-        streams = (read_stream(spark, tmp_path, name) for name in ("calls", "transcripts"))
-        OrderedToneJoin(spark, tmp_path / "state").catch_up(*streams)
-
-    arrive(NOON)
-    with pytest.raises(DataError, match="behind the watermark"):
-        arrive(NOON - datetime.timedelta(days=30))
-
-
-def test_tone_join_takes_unset_clocks_and_frees_its_state(spark, tmp_path):
-    epoch = datetime.datetime.fromtimestamp(0, datetime.UTC)
-    long_before = epoch - datetime.timedelta(days=3)
-    for name, second in {"calls": epoch, "transcripts": long_before}.items():
-        deliver_changes(tmp_path, name, [{"received_at": t} for t in (epoch, second, NOON)])
-    job = OrderedToneJoin(spark, tmp_path / "state")
-    query = job.start(*(read_stream(spark, tmp_path, name) for name in ("calls", "transcripts")))
-    query.awaitTermination()
-    assert_rows(job.result().select("call_id"), [(1,), (3,)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+def test_a_pair_delivered_a_month_out_of_order_matches_after_restarts(spark, tmp_path):
+    def arrive(call: int, transcript: int, days: int):
+        for name, number in {"calls": call, "transcripts": transcript}.items():
+            moment = NOON + datetime.timedelta(days)
+            row = {"call_id": number, "transcript_id": number, "received_at": moment}
+            deliver_changes(tmp_path, name, [row])
+        return stream_call_tone_join(spark, tmp_path, tmp_path / "state").select("call_id")
+
+    assert_rows(arrive(1, 1, days=0), [(1,)])
+    assert_rows(arrive(2, 3, days=-30), [(1,)])
+    assert_rows(arrive(3, 2, days=-32), [(1,), (2,), (3,)])
+
+
+def test_tone_join_takes_unset_clocks_and_waits_to_both_sides(spark, tmp_path):
+    epoch, hours = datetime.datetime.fromtimestamp(0, datetime.UTC), range(-240, 241, 12)
+    moments = [epoch + datetime.timedelta(hours=hour) for hour in hours]
+    for name in ("calls", "transcripts"):
+        rows = [{"call_id": 1, "transcript_id": 1, "received_at": moment} for moment in moments]
+        deliver_changes(tmp_path, name, rows)
+    numbers = range(1, len(hours) + 1)
+    expected = [(one, other) for one in numbers for other in numbers if abs(one - other) <= 4]
+    matches = stream_call_tone_join(spark, tmp_path)
+    assert_rows(matches.select("call_row_no", "transcript_row_no"), expected)
 
 
 @pytest.mark.parametrize(

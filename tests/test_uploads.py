@@ -5,10 +5,13 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
+import os
 import random
+import shutil
 
 from shiftgauge.operators.frames import literal_table
-from shiftgauge.schema import MISSING_MARKERS, TIMEOFF
+from shiftgauge.plans.queries import upload_ingest_job
+from shiftgauge.schema import FEEDS, MISSING_MARKERS, TIMEOFF
 from shiftgauge.sources.journal import Journal
 from shiftgauge.uploads.intake import (
     accepted_cells,
@@ -16,8 +19,8 @@ from shiftgauge.uploads.intake import (
     screen_uploads,
     upload_verdicts,
 )
-from tests.building import NOON
-from tests.comparing import assert_rows
+from tests.building import NOON, feed_rows, write_folder
+from tests.comparing import assert_rows, defined
 
 HEADER = ",".join(TIMEOFF.columns)
 
@@ -34,6 +37,7 @@ def test_statuses_and_quarantine(spark, tmp_path):
         "\N{ZERO WIDTH NO-BREAK SPACE}\r\n\n": "empty",
         HEADER: "accepted",
         f"\N{ZERO WIDTH NO-BREAK SPACE}\n{HEADER}\r\n\r\n1,2\r\n": "accepted",
+        f'{HEADER}\r1,2,3,4,5,"6"\r\r1,2': "accepted",
         f'{HEADER}\n"cut off': "malformed",
         f'{HEADER}\nin"side"': "malformed",
         f'{HEADER}\n"after"wards': "malformed",
@@ -84,3 +88,44 @@ def test_cells_survive_a_round_trip_even_in_a_long_file(spark):
 def test_only_a_different_set_of_names_is_a_change(spark):
     changes = header_changes(uploads(spark, ["a,b", "b,a", '"broken', "A,b"]))
     assert_rows(changes, [(3, None, "timeoff", 1, ["A"], ["a"])])
+
+
+def test_uploaded_files_are_loaded_once_and_in_order(spark, tmp_path):
+    feeds = write_folder(tmp_path / "feeds", {name: feed_rows(name, [{"row_no": 7}]) for name in FEEDS})
+    sent = []
+
+    def send(feed: str, records: bytes) -> None:
+        path = tmp_path / "sent" / "north" / feed / f"{len(sent)}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(",".join([*FEEDS[feed].columns, "site"]).encode() + b"\n" + records)
+        sent.append(path)
+        os.utime(path, (len(sent), len(sent)))
+
+    def load():
+        loaded = upload_ingest_job(spark, feeds, tmp_path / "out", tmp_path / "sent")
+        return loaded.drop("upload_id"), Journal(spark, tmp_path / "out").latest
+
+    send("calls", b"2,2,2026-03-02,400,100,30,0,2\n1,1,2026-03-03,400,100,30,0,3\n2.5,1\n")
+    send("agents", b" 2.0,Bo Example,Billing,Associate,2024-01-01,2,100,400,South\n")
+    send("agents", "3,Zoë Example\n".encode("latin-1"))
+    settled = [(2, "calls", 9, "duplicate_key"), (3, "calls", 10, "missing_required"), (1, "agents", 8, "kept")]
+    records, first = load()
+    assert_rows(records, [(1, "calls", 8, "unmatched_pair"), *settled])
+    assert_rows(first.table("raw_agents").select("agent_id", "site"), [(1, "North"), (2, None)])
+    assert load()[1].folder == first.folder
+
+    send("transcripts", b"2,2,Fine.,Neutral,0,0\n")
+    records, second = load()
+    assert_rows(records, [(1, "calls", 8, "kept"), (1, "transcripts", 8, "kept"), *settled])
+    assert_rows(second.table("refused_uploads").select("rejection_reason"), [("not_utf8",)])
+    assert second.table("calls").count() == 2
+
+
+def test_outcomes_are_those_of_cleaning_the_enlarged_feeds(spark, tiny, tmp_path):
+    records = upload_ingest_job(spark, tiny, tmp_path / "out").collect()
+    cells = defined(tiny, "upload_cells")
+    assert sorted(row[:3] for row in records) == sorted(set(zip(cells.upload_id, cells.record_no, cells.feed)))
+    for name in FEEDS:
+        shutil.copytree(Journal(spark, tmp_path / "out").latest.path(f"raw_{name}"), tmp_path / f"{name}.parquet")
+    reasons = {(name, row): reason for name, row, reason in defined(tmp_path, "rejected_rows").to_numpy()}
+    assert all(row.outcome == reasons.get(row[2:4], "kept") for row in records)
