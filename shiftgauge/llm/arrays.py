@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+_SHAPE = struct.Struct("<BQ")
+
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of consecutive sequences starts, followed by where the last one ends."""
@@ -49,3 +52,26 @@ def binary_values(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     values = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]].view(dtype)
     return values, (bounds - bounds[0]) // values.itemsize
+
+
+def one_list(values: np.ndarray | pa.Array | list) -> pa.Array:
+    """A column whose only row is the list of the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def compress(values: np.ndarray) -> bytes:
+    """Non-negative integers as few bytes. Those of the same significance go together to shrink."""
+    width = max(int(values.max(initial=0)).bit_length() + 7, 8) // 8
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+    return _SHAPE.pack(*planes.shape) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def decompress(content: pa.Scalar) -> np.ndarray:
+    """The integers of a cell that ``compress`` filled."""
+    buffer = content.as_buffer()
+    width, count = _SHAPE.unpack_from(buffer)
+    planes = pa.decompress(buffer[_SHAPE.size :], width * count, "zstd")
+    values = np.zeros((count, 8), np.uint8)
+    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, count)):
+        values[:, place] = plane
+    return values.view("<i8").ravel()

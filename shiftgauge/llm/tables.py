@@ -46,6 +46,11 @@ def total(rows: DataFrame, value: str) -> int:
     return rows.selectExpr(f"coalesce(sum({value}), 0)").first()[0]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the rows' session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_salted(
     facts: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -55,8 +60,7 @@ def join_salted(
     shuffle partition's share is divided by the hash of the facts' ``spread_by`` columns. There
     are at most two such keys per partition, which bounds the list that is broadcast.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(total(table, "weight") // (2 * partitions), _LEAST_SHARE)
+    share = max(total(table, "weight") // (2 * shuffle_partitions(facts)), _LEAST_SHARE)
     salts = f"ceil(weight / {share})"
     hot = table.where(f"weight > {share}").selectExpr(key, f"{salts} AS _salts")
     salted = derive(

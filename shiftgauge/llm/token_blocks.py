@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftgauge.llm.arrays import ranges
+from shiftgauge.llm.arrays import compress, decompress, one_list, ranges
 from shiftgauge.llm.documents import DOC_ID, TEXT_BYTES
 from shiftgauge.llm.tables import store
 from shiftgauge.llm.tasks import Batches, Columns, first_task_id, map_batches, text_chunks
@@ -31,21 +31,6 @@ _BLOCKS = """
 """
 
 
-def _compress(slots: np.ndarray) -> bytes:
-    """Bytes of the same significance go together, which compresses far better."""
-    planes = slots.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _decompress(content: pa.Buffer, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(content, 4 * count, "zstd"), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).view("<u4").ravel()
-
-
-def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values)
-
-
 def tokenize(
     docs: DataFrame, held_out: Column | None = None, block_bytes: int = 8 * 2**20
 ) -> DataFrame:
@@ -62,7 +47,7 @@ def tokenize(
             is_training = np.repeat(~np.asarray(chunk["held_out"]), lengths)
             counts = np.bincount(slots[is_training], minlength=len(distinct))
             lists = chunk["doc_id"], chunk["held_out"], lengths, distinct.view(np.int64), counts
-            yield [block], [counts.sum()], *map(_one_list, lists), [_compress(slots)]
+            yield [block], [counts.sum()], *map(one_list, lists), [compress(slots)]
 
     flag = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = docs.select(
@@ -85,7 +70,7 @@ class Tokens:
         words, slots, lengths = [], [], []
         for row in range(len(blocks)):
             sizes = blocks["lengths"][row].values.to_numpy()
-            numbers = _decompress(blocks["slots"][row].as_buffer(), int(sizes.sum()))
+            numbers = decompress(blocks["slots"][row])
             if training_only:
                 chosen = ~np.asarray(blocks["held_out"][row].values)
                 numbers, sizes = numbers[np.repeat(chosen, sizes)], sizes[chosen]
