@@ -14,17 +14,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftgauge.llm.arrays import binary_values, bounds_of
+from shiftgauge.llm.arrays import binary_values
 from shiftgauge.llm.components import connected_components
-from shiftgauge.llm.documents import DOCUMENT_TYPE, annotated, keyed_bytes
+from shiftgauge.llm.documents import annotated
+from shiftgauge.llm.jaccard_prefixes import rows_of, shared_prefixes, shingle_blocks
 from shiftgauge.llm.jaccard_tiles import Similarity, likely_pairs, possible_pairs, seat_sets
-from shiftgauge.llm.shingles import bitmap, overlap, shingle_sets
+from shiftgauge.llm.shingles import overlap, shingle_sets
 from shiftgauge.llm.tables import join_salted, store, store_result
 from shiftgauge.llm.tasks import Batches, Columns, map_batches, text_chunks
 from shiftgauge.operators.frames import aggregate, derive
@@ -33,51 +31,18 @@ from shiftgauge.operators.frames import aggregate, derive
 _FIRST_DOCUMENT = "min(struct(document.doc_id IS NULL, document)).document"
 
 
-def _common_shingles(docs: DataFrame, similarity: Similarity) -> pd.Index:
-    """Shingles that many neighbouring documents share, such as boilerplate; the commonest last."""
-
-    def work(batches: Batches) -> Iterator[Columns]:
-        for _, texts in text_chunks(batches, 8 * 2**20):
-            sets = shingle_sets(list(set(texts)), similarity.words)
-            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-            yield shingles[counts > 2], counts[counts > 2]
-
-    seen = map_batches(keyed_bytes(docs).select("text"), work, "shingle bigint, count bigint")
-    ranked = aggregate(seen, ["shingle"], count="sum(count)").orderBy(F.desc("count"), "shingle")
-    return pd.Index(ranked.limit(similarity.common_shingles).toArrow()["shingle"].to_numpy()[::-1])
-
-
-def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set as its ``size``, 128-bit ``digest``, ``bitmap`` and ``prefix``."""
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, similarity))
-
-    def work(batches: Batches) -> Iterator[Columns]:
-        for chunk, texts in text_chunks(batches):
-            sets = shingle_sets(texts, similarity.words, common.value)
-            prefixes = [shingles[: similarity.prefix_length(len(shingles))] for shingles in sets]
-            yield (
-                chunk["document"],
-                list(map(len, sets)),
-                list(map(xxhash.xxh3_128_digest, sets)),
-                list(map(bitmap, sets)),
-                pa.ListArray.from_arrays(bounds_of(list(map(len, prefixes))), np.concatenate(prefixes)),
-            )
-
-    schema = f"document {DOCUMENT_TYPE}, size bigint, digest binary, bitmap binary, prefix array<bigint>"
-    signed = map_batches(keyed_bytes(docs), work, schema)
-    return signed.withColumn("row_id", F.monotonically_increasing_id())
-
-
 class _Join:
     """The stored tables that the steps of one self-join share.
 
     ``classes`` has a row per distinct non-empty set, with its first ``document`` and its number of
-    rows as ``weight``. ``sets`` holds their signatures and ``seats`` their tiles.
+    rows as ``weight``. ``sets`` holds the signatures and ``seats`` the classes' tiles.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
         self.docs, self.similarity = docs, similarity
-        self.rows = store(_signatures(docs, similarity), "signatures")
+        blocks = shingle_blocks(docs, similarity.words)
+        self.rows = rows_of(blocks, "document", "size", "digest")
+        self.sets = rows_of(blocks, "size", "bitmap").withColumnRenamed("row_id", "set_id")
         classes = aggregate(
             self.rows.where("size > 0"),
             ["digest"],
@@ -86,10 +51,13 @@ class _Join:
             weight="count(*)",
         )
         self.classes = store(classes, "classes")
-        signatures = self.rows.selectExpr("row_id AS set_id", "size", "bitmap", "prefix")
-        chosen = self.classes.select("set_id").hint("shuffle_hash")
-        self.sets = store(signatures.join(chosen, "set_id", "left_semi"), "sets")
-        self.seats = store_result(docs.sparkSession, lambda: seat_sets(self.sets, similarity), "seats")
+
+        def seat() -> DataFrame:
+            prefixes = shared_prefixes(blocks, similarity.percent)
+            of_classes = prefixes.join(self.classes, "set_id", "left_semi")
+            return seat_sets(store(of_classes, "prefixes"), similarity)
+
+        self.seats = store_result(docs.sparkSession, seat, "seats")
 
     def _full_sets(self, pairs: DataFrame) -> DataFrame:
         """The ``shingles`` of each set in the pairs; ``weight`` is in how many it is."""
@@ -110,7 +78,7 @@ class _Join:
         return map_batches(texts.dropDuplicates(["set_id"]), work, schema)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """Those of the stored pairs that are similar, with their ``shared`` and ``united`` shingles."""
+        """The similar ones of the stored pairs, with their ``shared`` and ``united`` shingles."""
         similarity = self.similarity
 
         def work(batches: Batches) -> Iterator[Columns]:
@@ -136,7 +104,8 @@ class _Join:
             if known is not None and proposed.isEmpty():
                 return known
             links = self.verify(proposed).select("one", "other")
-            return connected_components(store(links if known is None else links.union(known), "links"))
+            links = links if known is None else links.union(known)
+            return connected_components(store(links, "links"))
 
         return store_result(self.docs.sparkSession, connect, "components")
 
@@ -160,8 +129,9 @@ class _Join:
         )
         copies = classes.selectExpr("root", "digest", "weight AS copies")
         placed = join_salted(copies, store(groups.where("members > 1"), "groups"), "root", "digest")
-        by_digest = store(placed.selectExpr("digest", "first", "members", "copies AS weight"), "placed")
-        return join_salted(self.rows, by_digest, "digest", "row_id", "left").selectExpr(
+        placed = placed.selectExpr("digest", "first", "members", "copies AS weight")
+        rows = join_salted(self.rows, store(placed, "placed"), "digest", "row_id", "left")
+        return rows.selectExpr(
             "document",
             "size AS n_shingles",
             "coalesce(first, document) AS first",
@@ -214,7 +184,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each component, unchanged: that with the smallest id, or a fixed one of them."""
+    """Exactly one row of each component, unchanged: that with the smallest id.
+
+    Of rows that tie for it, repeated rows included, a fixed one stays. Rows without words all stay.
+    """
     grouped = _grouped(docs, similarity).where("component_size > 1")
     fates = aggregate(grouped, ["document"], stays="any(document = first)", copies="count(*)")
     contested = store(fates.where("NOT stays OR copies > 1").drop("copies"), "contested")

@@ -1,9 +1,9 @@
 """Choosing the pairs of shingle sets that are worth an exact comparison.
 
-Two similar sets have similar sizes, and share a shingle among the first few of each, their
-prefixes. A tile is therefore the sets of one size band that have one shingle in their prefix. Tiles
-are cut into cells of bounded size, and in a cell bitmap signatures bound each overlap from above.
-None of these filters can lose a similar pair.
+Two similar sets have similar sizes, and share a shingle of their prefixes. A tile is therefore the
+sets of one size band that have one shingle in their prefix. Tiles are cut into cells of bounded
+size, and in a cell bitmap signatures bound each overlap from above. None of these filters can lose
+a similar pair.
 """
 
 from __future__ import annotations
@@ -27,15 +27,12 @@ from shiftgauge.operators.frames import aggregate, derive
 class Similarity:
     """Sets of shingles of ``words`` words are similar from a Jaccard index of ``percent``.
 
-    The other settings never change a result. Up to ``common_shingles`` widespread shingles are
-    broadcast, to keep them out of prefixes, and a cell compares about ``cell_side`` sets with as
-    many others.
+    A cell compares about ``cell_side`` sets with as many others, which never changes a result.
     """
 
     words: int = 5
     percent: int = 80
-    common_shingles: int = 500_000
-    cell_side: int = 256
+    cell_side: int = 512
 
     def __post_init__(self) -> None:
         for name in ("words", "percent", "cell_side"):
@@ -43,33 +40,42 @@ class Similarity:
         if self.percent > 100:
             raise ValueError(f"percent must be at most 100, not {self.percent}")
 
-    def prefix_length(self, size: int) -> int:
-        """One more than the shingles of a set that a similar set may lack."""
-        return size * (100 - self.percent) // 100 + 1
-
     def holds(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         """Whether sets with that overlap, and those sizes together, are similar."""
         return 100 * overlap >= self.percent * (both_sizes - overlap)
 
 
-def seat_sets(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``set_id`` in each ``tile`` that it shares with others; ``weight`` is their number.
+def _band(size: str) -> str:
+    """Each band holds sizes twice as large as the one before."""
+    return f"length(bin({size}))"
+
+
+def seat_sets(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``set_id`` of the stored prefixes in each ``tile`` where it may meet a partner.
 
-    Bands double in size, and a set also visits the lower bands that a partner may lie in. Similar
-    sets share much of their prefixes, so of tiles with the same members only one is kept.
+    Two sets meet in the band of the smaller one, which ``is_host`` there. The later a shingle comes
+    in a prefix, the smaller the largest partner that can first be met on it, the seat's reach.
+
+    The members of a group share many shingles. So that they do not meet on each of them, tiles are
+    merged if the same member leads them in an order by hash.
     """
-    least_partner = f"(size * {similarity.percent} + 99) div 100"
-    bands = f"sequence(length(bin({least_partner})), length(bin(size)))"
-    seats = (
-        sets.selectExpr("set_id", "prefix", f"explode({bands}) AS band")
-        .selectExpr("set_id", "band", "explode(prefix) AS shingle")
-        .selectExpr("set_id", "xxhash64(band, shingle) AS tile")
+    percent = similarity.percent
+    bands = _band(f"(size * {percent} + 99) div 100"), _band("least(size, reach)")
+    seats = derive(prefixes, reach=f"remaining * {100 + percent} div {percent} - size")
+    seats = derive(seats, band=f"explode(sequence({', '.join(bands)}))")
+    seats = derive(
+        seats, tile="xxhash64(band, shingle)", is_host=f"band = {_band('size')} AND reach >= size"
     )
-    rosters = aggregate(
-        seats, ["tile"], weight="count(*)", least="min(set_id)", roster="bit_xor(xxhash64(set_id))"
+    tiles = aggregate(
+        seats,
+        ["tile"],
+        weight="count(*)",
+        smallest_host="min(if(is_host, size, NULL))",
+        leader="min(xxhash64(band, set_id))",
     )
-    tiles = aggregate(rosters.where("weight > 1"), ["weight", "least", "roster"], tile="min(tile)")
-    return join_salted(seats, store(tiles.select("tile", "weight"), "tiles"), "tile", "set_id")
+    shared = store(tiles.where("weight > 1 AND smallest_host IS NOT NULL"), "tiles")
+    useful = join_salted(seats, shared, "tile", "set_id").where("reach >= smallest_host")
+    return aggregate(useful, ["leader AS tile", "set_id"], is_host="any(is_host)")
 
 
 def _compare(
@@ -83,10 +89,12 @@ def _compare(
     def pairs(ids, labels, is_low, is_high, sizes, bitmaps) -> np.ndarray:
         rows, columns = np.flatnonzero(is_low), np.flatnonzero(is_high)
         bounds = overlap_bounds(sizes, fold(bitmaps), rows, columns)
-        possible = similarity.holds(bounds, sizes[rows, None] + sizes[columns])
-        possible &= labels[rows, None] != labels[columns]
+        both_sizes = sizes[rows, None] + sizes[columns]
+        possible = similarity.holds(bounds, both_sizes) & (labels[rows, None] != labels[columns])
         if one_partner:
-            possible &= possible.cumsum(axis=1) == 1
+            centrality = (possible * bounds / both_sizes).sum(axis=0)
+            best = (possible * centrality).argmax(axis=1, keepdims=True)
+            possible &= best == np.arange(len(columns))
         row, column = possible.nonzero()
         return np.stack([ids[rows[row]], ids[columns[column]]])
 
@@ -103,9 +111,9 @@ def _compare(
                     found, count = [], 0
 
     member = "struct(set_id, label, chunk = low AS is_low, chunk = high AS is_high, size, bitmap)"
-    signed = cells.join(sets.select("set_id", "size", "bitmap").hint("merge"), "set_id")
+    # A block is one row to the planner, which would take the sets for small and broadcast them.
     gathered = aggregate(
-        signed,
+        cells.join(sets.hint("merge"), "set_id"),
         ["tile", "low", "high"],
         members=f"sort_array(collect_list({member}))",
         has_pairs="min(label) < max(label) AND min(chunk) = low AND max(chunk) = high",
@@ -115,40 +123,54 @@ def _compare(
 
 
 def likely_pairs(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """One promising partner per seat, which connects a large group without listing its pairs."""
-    chunk = f"pmod(xxhash64(tile, set_id), ceil(weight / {similarity.cell_side}))"
-    cells = derive(seats, label="set_id", chunk=chunk, low=chunk, high=chunk)
+    """Each seat's most central partner, which connects a large group without listing its pairs.
+
+    A large tile is dealt into cells twice, so that each deal ties the cells of the other together.
+    """
+    side = similarity.cell_side
+    tiles = store(aggregate(seats, ["tile"], weight="count(*)").where("weight > 1"), "tile-sizes")
+    dealt = derive(
+        join_salted(seats, tiles, "tile", "set_id"),
+        deal=f"explode(sequence(0, int(weight > {side})))",
+    )
+    chunk = f"2 * pmod(xxhash64(tile, deal, set_id), ceil(weight / {side})) + deal"
+    cells = derive(dealt, label="set_id", chunk=chunk, low=chunk, high=chunk)
     return _compare(cells, sets, similarity, one_partner=True)
 
 
 def possible_pairs(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair that may be similar, except those whose seats have the same ``label``.
 
-    The members of a large tile's commonest label get chunks of their own, which are set against the
-    other chunks but never against each other.
+    Two members of a tile's commonest label need not meet, nor two guests. In a large tile these two
+    traits are the bits of a seat's kind. Each kind has chunks of its own, and two chunks make a
+    cell only if their kinds have no bit in common.
     """
     side = similarity.cell_side
-    seats = seats.select("tile", "set_id", "label")
+    labels = aggregate(seats, ["tile", "label"], members="count(*)", hosts="count_if(is_host)")
     tiles = aggregate(
-        aggregate(seats, ["tile", "label"], members="count(*)"),
+        derive(labels, guests="members - hosts"),
         ["tile"],
         weight="sum(members)",
-        settled="max(members)",
-        main="max(struct(members, label)).label",
+        all_hosts="sum(hosts)",
+        all_guests="sum(guests)",
+        main="max(struct(members, label, hosts, guests))",
     )
-    chunked = tiles.where("settled < weight").selectExpr(
+    by_kind = "array(all_hosts - main.hosts, main.hosts, all_guests - main.guests, main.guests)"
+    chunked = tiles.where("main.members < weight").selectExpr(
         "tile",
         "weight",
-        "main",
-        f"ceil((weight - settled) / {side}) AS open_chunks",
-        f"if(weight > {side}, ceil(settled / {side}), 0) AS main_chunks",
+        "main.label AS main",
+        f"if(weight > {side}, transform({by_kind}, n -> ceil(n / {side})), array(1L)) AS chunks",
     )
     placed = derive(
         join_salted(seats, store(chunked, "open-tiles"), "tile", "set_id"),
-        chunk="""if(label = main AND main_chunks > 0,
-            open_chunks + pmod(xxhash64(set_id), main_chunks), pmod(xxhash64(set_id), open_chunks))""",
+        kind=f"if(weight > {side}, int(label = main) + 2 * int(NOT is_host), 0)",
+    )
+    of_kind = "if(n > 0 AND (kind & other) = 0, sequence(other, 4 * n - 1, 4), array())"
+    cells = derive(
+        placed,
+        chunk="4 * pmod(xxhash64(set_id), chunks[kind]) + kind",
+        partner=f"explode(flatten(transform(chunks, (n, other) -> {of_kind})))",
     )
-    partners = "sequence(0L, open_chunks + if(chunk < open_chunks, main_chunks, 0) - 1)"
-    cells = derive(placed, partner=f"explode({partners})")
     cells = derive(cells, low="least(chunk, partner)", high="greatest(chunk, partner)")
     return _compare(cells, sets, similarity, one_partner=False)

@@ -1,4 +1,4 @@
-"""Sets of word shingles as sorted arrays of 63-bit hashes, and their bitmap signatures."""
+"""Sets of word shingles as sorted arrays of 64-bit hashes, and their bitmap signatures."""
 
 from __future__ import annotations
 
@@ -6,34 +6,19 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import xxhash
 
 from shiftgauge.llm.arrays import run_starts
 from shiftgauge.llm.words import LOWER_CASE, Words, window_hashes
 
-_BITMAP_BITS = 64, 16_384
+_BITMAP_BITS = 2**6, 2**17
 
 
-def shingle_sets(
-    texts: Sequence[bytes], size: int, common: pd.Index | None = None
-) -> list[np.ndarray]:
-    """Each text's distinct shingles. Fewer than ``size`` words make one, and no words none.
-
-    Hashes are negative. The ``common`` ones are renamed to their place in that list, which makes
-    them sort after all others.
-    """
-
-    def names(hashes: np.ndarray) -> np.ndarray:
-        negative = (hashes | np.uint64(2**63)).view(np.int64)
-        if common is None:
-            return negative
-        places = common.get_indexer(negative)
-        return np.where(places < 0, negative, places)
-
+def shingle_sets(texts: Sequence[bytes], size: int) -> list[np.ndarray]:
+    """Each text's distinct shingles. Fewer than ``size`` words make one, and no words none."""
     words = Words.split(texts, LOWER_CASE)
     hashes = words.hashes()
-    windows = names(window_hashes(hashes, size))
+    windows = window_hashes(hashes, size).view(np.int64)
     sets = []
     for start, end in pairwise(words.bounds.tolist()):
         if end - start >= size:
@@ -41,7 +26,7 @@ def shingle_sets(
             sets.append(ordered[run_starts(ordered)])
         else:
             whole = [xxhash.xxh3_64_intdigest(hashes[start:end])] if end > start else []
-            sets.append(names(np.array(whole, np.uint64)))
+            sets.append(np.array(whole, np.uint64).view(np.int64))
     return sets
 
 

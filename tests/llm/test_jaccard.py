@@ -12,9 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shiftgauge.llm import shingles
+from shiftgauge.llm.components import connected_components
 from shiftgauge.llm.jaccard import _Join, drop_near_duplicates, group_near_duplicates, similar_pairs
-from shiftgauge.llm.jaccard_tiles import Similarity, likely_pairs
+from shiftgauge.llm.jaccard_prefixes import rows_of, shared_prefixes, shingle_blocks
+from shiftgauge.llm.jaccard_tiles import Similarity, likely_pairs, possible_pairs
 from shiftgauge.llm.queries import near_duplicate_groups
+from shiftgauge.llm.tables import store
 from tests.llm.corpora import (
     assert_keeps_columns,
     bag,
@@ -74,7 +77,7 @@ def test_bitmaps_never_understate_an_overlap(one, other):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("similarity", [Similarity(4, 85, cell_side=4), Similarity(2, 45, 10, 8)])
+@pytest.mark.parametrize("similarity", [Similarity(4, 85, 4), Similarity(2, 45, 8)])
 def test_groups_equal_those_of_all_pairs(spark, similarity):
     rows = drifting_copies(similarity.percent) + odd_rows()
     found = group_near_duplicates(documents(spark, rows), similarity)
@@ -101,10 +104,34 @@ def test_the_join_lists_every_link_between_classes(spark):
 def test_a_large_group_is_connected_without_listing_its_pairs(spark):
     rows = [(n, f"{prose('shared', 100)} word{n}") for n in range(1500)]
     join = _Join(documents(spark, rows), Similarity())
-    assert likely_pairs(join.seats, join.sets, join.similarity).count() < 3 * len(rows)
+    proposed = store(likely_pairs(join.seats, join.sets, join.similarity), "proposed")
+    assert proposed.count() < 3 * len(rows)
+    assert list(bag(connected_components(proposed), "root").values()) == [len(rows) - 1]
     assert list(bag(join.components(), "root").values()) == [len(rows) - 1]
 
 
+def test_texts_from_one_template_are_not_compared_if_none_can_be_similar(spark):
+    rows = [(n, f"{prose('template', 100)} {prose(n, 14 + n % 12)}") for n in range(600)]
+    join = _Join(documents(spark, rows), Similarity())
+    assert join.seats.isEmpty()
+
+
+def test_the_guests_of_a_large_tile_meet_only_its_hosts(spark):
+    seats = spark.range(300).selectExpr("0L AS tile", "id AS set_id", "id < 2 AS is_host")
+    sets = spark.range(300).selectExpr("id AS set_id", "9L AS size", "unhex(md5('')) AS bitmap")
+    pairs = possible_pairs(seats.selectExpr("*", "set_id AS label"), sets, Similarity(cell_side=16))
+    assert set(bag(pairs)) == {pair for pair in combinations(range(300), 2) if pair[0] < 2}
+
+
+def test_prefixes_hold_the_rarest_shared_shingles_however_the_rows_are_divided(spark):
+    texts = ["all many two only", "all many two else", "all many more", "all", "all", ""]
+    blocks = shingle_blocks(documents(spark, enumerate(texts)), words=1, block_bytes=50)
+    sets = rows_of(blocks, "document").selectExpr("row_id AS set_id", "document.doc_id")
+    prefixes = shared_prefixes(blocks, percent=50).join(sets, "set_id").where("doc_id < 3")
+    assert set(bag(prefixes, "doc_id", "remaining")) == {(0, 3), (0, 2), (1, 3), (1, 2), (2, 2)}
+    assert sorted(bag(prefixes, "shingle", "remaining").values()) == [2, 3]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose("copied", 80)
     rows = [*odd_rows(), (5, text), (4, f"{text} more"), (6, text.upper()), (7, "one"), (8, "")]
