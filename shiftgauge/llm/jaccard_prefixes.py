@@ -48,7 +48,7 @@ _ANSWER = np.dtype([("shingle", "<i8"), ("frequency", "<f4"), ("place", "<u4")])
 _PREFIXES = ["set_id", "size", "shingle", "remaining"]
 
 
-def shingle_blocks(docs: DataFrame, words: int, block_bytes: int = 8 * 2**20) -> DataFrame:
+def shingle_blocks(docs: DataFrame, words: int, block_bytes: int = 4 * 2**20) -> DataFrame:
     """Store the sets of all rows as blocks, in one pass over the texts.
 
     A block lists each row's ``document``, and the ``size``, 128-bit ``digest`` and ``bitmap`` of

@@ -26,6 +26,9 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # Each task numbers things in a range of its own, this many bits wide.
 TASK_ID_BITS = 40
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 _shipped_to: set[str] = set()
 _lock = threading.Lock()
 
@@ -41,7 +44,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        path = f"{files.make_temporary_folder(spark, shared_folder(spark))}/{package.name}-tasks.zip"
+        folder = files.make_temporary_folder(spark, shared_folder(spark))
+        path = f"{folder}/{package.name}-tasks.zip"
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(files.qualified(spark, path))
         _shipped_to.add(context.applicationId)
@@ -55,8 +59,15 @@ def arrow_schema(schema: str) -> pa.Schema:
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Apply ``work`` to each partition. It yields lists of columns, in the order of ``schema``."""
-    ship_library(rows.sparkSession)
+    """Apply ``work`` to each partition. It yields lists of columns, in the order of ``schema``.
+
+    A batch is held several times over outside the heap, so a session that has not chosen their size
+    is set to small ones.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    ship_library(spark)
     fields = arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
