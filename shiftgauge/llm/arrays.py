@@ -46,8 +46,12 @@ def binary_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def binary_values(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+def binary_values(column: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     """The inverse of ``binary_array``: all the values, and the bounds between the rows."""
+    if not len(column):
+        return np.empty(0, dtype), bounds_of([])
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
     _, offsets, content = column.cast(pa.large_binary()).buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     values = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]].view(dtype)

@@ -43,8 +43,8 @@ _BLOCKS = f"""
     size array<bigint>, digest array<binary>, bitmap array<binary>,
     n_keys bigint, gaps binary, counts binary, owners binary
 """
-_QUESTIONS = "bucket bigint, block bigint, place bigint, keys binary, counts binary"
-_ANSWER = np.dtype([("shingle", "<i8"), ("frequency", "<f4"), ("place", "<u4")])
+_QUESTIONS = "bucket bigint, asker bigint, keys binary, counts binary"
+_ANSWERS = "bucket bigint, asker bigint, levels binary, shared_keys binary"
 _PREFIXES = ["set_id", "size", "shingle", "remaining"]
 
 
@@ -84,7 +84,10 @@ def rows_of(blocks: DataFrame, *columns: str) -> DataFrame:
 
 
 def _questions(blocks: DataFrame) -> DataFrame:
-    """Each block's keys, divided among buckets that are small enough to be counted in memory."""
+    """Each block's keys, divided among buckets that are small enough to be counted in memory.
+
+    Within its bucket, a key goes by its low 32 bits.
+    """
     needed = math.ceil(total(blocks, "n_keys") / _KEYS_PER_BUCKET)
     width = _KEYS // max(needed, 4 * shuffle_partitions(blocks)) + 1
 
@@ -93,37 +96,41 @@ def _questions(blocks: DataFrame) -> DataFrame:
             for block, gaps, counts in zip(*batch.columns):
                 keys = decompress(gaps).cumsum()
                 buckets = keys // width
-                places = np.flatnonzero(run_starts(buckets))
-                bounds = np.append(places, len(keys))
+                starts = np.flatnonzero(run_starts(buckets))
+                bounds = np.append(starts, len(keys))
                 parts = (binary_array(v.astype("<u4"), bounds) for v in (keys, decompress(counts)))
-                yield buckets[places], np.full(len(places), block.as_py()), places, *parts
+                yield buckets[starts], np.full(len(starts), block.as_py()), *parts
 
     return map_batches(blocks.select("block", "gaps", "counts"), work, _QUESTIONS)
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    """Count the keys of one bucket, and tell each block which of its own occur in other sets."""
-    keys, bounds = binary_values(asked["keys"].combine_chunks(), "<u4")
-    counts, _ = binary_values(asked["counts"].combine_chunks(), "<u4")
+    """Count a bucket's keys. A key's level is 0 if one set has it, and 4 more per doubling."""
+    keys, bounds = binary_values(asked["keys"], "<u4")
     numbers, _ = pd.factorize(keys)
-    frequencies = np.bincount(numbers, counts)[numbers]
-    shared = np.flatnonzero(frequencies > 1)
-    answers = np.empty(len(shared), _ANSWER)
-    answers["shingle"] = keys[shared] + np.int64(asked["bucket"][0].as_py() << 32)
-    answers["frequency"] = frequencies[shared]
-    answers["place"] = ranges(asked["place"].to_numpy(), np.diff(bounds))[shared]
-    by_block = binary_array(answers, shared.searchsorted(bounds))
-    return pa.table({"asker": asked["block"], "answers": by_block})
-
-
-def _prefixes_in(block: pa.Table, answered: pa.Table, percent: int) -> pa.Table:
-    answers = np.frombuffer(b"".join(answered["answers"].to_pylist()), _ANSWER)
-    answers = answers[np.lexsort([answers["shingle"], answers["frequency"]])]
+    frequencies = np.bincount(numbers, binary_values(asked["counts"], "<u4")[0])
+    levels = np.rint(4 * np.log2(frequencies)).astype(np.uint8)[numbers]
+    shared = np.flatnonzero(levels)
+    answers = {
+        "levels": binary_array(levels, bounds),
+        "shared_keys": binary_array(keys[shared], shared.searchsorted(bounds)),
+    }
+    return pa.table({"bucket": asked["bucket"], "asker": asked["asker"]} | answers)
+
+
+def _prefixes_in(block: pa.Table, answers: pa.Table, percent: int) -> pa.Table:
+    answers = answers.sort_by("bucket")
+    levels, _ = binary_values(answers["levels"], "u1")
+    keys, bounds = binary_values(answers["shared_keys"], "<u4")
+    shingles = np.repeat(answers["bucket"].to_numpy() << 32, np.diff(bounds)) + keys
+    places = np.flatnonzero(levels)
+    rarest_first = np.lexsort([shingles, levels[places]])
+    places, shingles = places[rarest_first], shingles[rarest_first]
+
     counts = decompress(block["counts"][0])
-    starts, counts = bounds_of(counts)[answers["place"]], counts[answers["place"]]
-    owners = decompress(block["owners"][0])[ranges(starts, counts)]
-    order = owners.argsort(kind="stable")
-    owners, shingles = owners[order], np.repeat(answers["shingle"], counts)[order]
+    owners = decompress(block["owners"][0])[ranges(bounds_of(counts)[places], counts[places])]
+    by_owner = owners.argsort(kind="stable")
+    owners, shingles = owners[by_owner], np.repeat(shingles, counts[places])[by_owner]
 
     # The shingles that no other set has come first, so all that remain are in the answers.
     remaining = np.bincount(owners).cumsum()[owners] - np.arange(len(owners))
@@ -138,10 +145,9 @@ def shared_prefixes(blocks: DataFrame, percent: int) -> DataFrame:
     The set is named by its row, ``set_id``. Of its ``size`` shingles, ``remaining`` are this one or
     come after it, which bounds the overlap.
     """
-    asked = _questions(blocks).groupBy("bucket")
-    answered = asked.applyInArrow(_answer, "asker bigint, answers binary")
+    answered = _questions(blocks).groupBy("bucket").applyInArrow(_answer, _ANSWERS)
     owned = blocks.select("block", "row_id", "size", "counts", "owners").groupBy("block")
-    return owned.cogroup(answered.where("length(answers) > 0").groupBy("asker")).applyInArrow(
+    return owned.cogroup(answered.groupBy("asker")).applyInArrow(
         lambda block, answers: _prefixes_in(block, answers, percent),
         ", ".join(f"{name} bigint" for name in _PREFIXES),
     )

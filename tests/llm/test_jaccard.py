@@ -147,6 +147,11 @@ def test_no_documents_have_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_a_block_without_words_has_no_prefixes(spark):
+    blocks = shingle_blocks(documents(spark, [(1, None), (2, " ")]), words=4)
+    assert shared_prefixes(blocks, percent=85).count() == 0
+
+
 def test_the_corpus_groups_equal_those_of_all_pairs(spark, small, sample):
     expected = grouped_plainly(sample, Similarity(words=4, percent=85))
     assert bag(near_duplicate_groups(spark, small)) == Counter(expected)
