@@ -69,7 +69,7 @@ def _search_segment(
 ) -> Iterator[Columns]:
     lists = segment.filter(segment["number"].is_valid()).sort_by("number")
     listed = segment.filter(segment["slot"].is_valid()).sort_by("slot")
-    positions, bounds = binary_values(lists["positions"].combine_chunks(), "<u4")
+    positions, bounds = binary_values(lists["positions"], "<u4")
     postings = PostingLists(lists["number"].to_numpy(), positions, bounds, len(phrases.terms))
     document_bounds = bounds_of(listed["n_words"].to_numpy())
     doc_ids = listed["doc_id"].combine_chunks()

@@ -41,5 +41,5 @@ def rewritten(rows: DataFrame, text: str) -> DataFrame:
     row = F.col("original").withField("text", F.col("text"))
     fields = rows.schema["original"].dataType
     if "n_chars" in fields.names:
-        row = row.withField("n_chars", F.length("text").cast("bigint"))
+        row = row.withField("n_chars", F.length("text").cast(fields["n_chars"].dataType))
     return changed.select(row.alias("original")).select("original.*")

@@ -19,7 +19,7 @@ _LEAST_SHARE = 64
 
 @contextmanager
 def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -58,7 +58,8 @@ def join_salted(
 
     The table's column ``weight`` says how many facts each key has. A key with more than half a
     shuffle partition's share is divided by the hash of the facts' ``spread_by`` columns. There
-    are at most two such keys per partition, which bounds the list that is broadcast.
+    are at most two such keys per partition, which bounds the list that is broadcast. The join
+    itself is a merge, which can spill however large the table is.
     """
     share = max(total(table, "weight") // (2 * shuffle_partitions(facts)), _LEAST_SHARE)
     salts = f"ceil(weight / {share})"
@@ -67,5 +68,5 @@ def join_salted(
         facts.join(F.broadcast(hot), key, "left"),
         _salt=f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))",
     )
-    copies = derive(table, _salt=f"explode(sequence(0L, {salts} - 1))").hint("shuffle_hash")
+    copies = derive(table, _salt=f"explode(sequence(0L, {salts} - 1))").hint("merge")
     return salted.drop("_salts").join(copies, [key, "_salt"], how).drop("_salt")
