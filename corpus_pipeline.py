@@ -1,14 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents. Null and empty texts go in the first stage, and
-repeated rows in the second; a stage that is given them anyway treats them as its operator says.
+but the last return the columns of the documents, extra ones included. Every stage takes texts of
+any length whole, passes null ids through, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftgauge.llm import decontamination, jaccard, line_quality, packing, personal_data
@@ -19,27 +17,42 @@ from shiftgauge.sources.tables import read_table
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove junk lines, and the documents that are too short, too repetitive or mostly junk."""
+    """Remove junk lines, and the documents that are too short, too repetitive or mostly junk.
+
+    Null and empty texts go. Repeated rows stay or go together.
+    """
     return line_quality.clean_documents(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group linked by a Jaccard index of 0.8 on five-word shingles."""
+    """Keep the first of each group linked by a Jaccard index of 0.8 on five-word shingles.
+
+    One of repeated rows stays. Null and empty texts are similar to nothing, and all stay.
+    """
     return jaccard.drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold ten consecutive words of a benchmark item."""
+    """Remove the documents that hold ten consecutive words of a benchmark item.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the identifiers discovered from it by a placeholder."""
+    """Replace personal data and the identifiers discovered from it by a placeholder.
+
+    Every row stays, and a null text stays null.
+    """
     return personal_data.redact(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack into sequences of 1024 tokens: one row per piece, with its place and its ids."""
+    """Pack into sequences of 1024 tokens: one row per piece, with its place and its ids.
+
+    A null or empty text is its end id alone, and repeated rows are packed once each.
+    """
     return packing.list_pieces(packing.pack(docs, default_encoder(spark), 1024))
 
 
@@ -53,8 +66,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store_result(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written to the shared folder as Parquet, and removed once the next is complete,
+    so no copy with unmasked personal data is left behind.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[count - 1]
+        return store_result(spark, lambda: stage(spark, after(count - 1), sf_dir), name)
+
+    return after(len(STAGES))
