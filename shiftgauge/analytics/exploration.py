@@ -67,8 +67,10 @@ EVERYONE = Selection()
 UNFILTERED = {"all": EVERYONE}
 
 
-def _by_preset(features: DataFrame, scores: DataFrame, presets: Mapping[str, Selection]) -> DataFrame:
-    """Each score under each ``preset`` that takes it, with its ``history_rows`` within the dates."""
+def _by_preset(
+    features: DataFrame, scores: DataFrame, presets: Mapping[str, Selection]
+) -> DataFrame:
+    """Each score under each ``preset`` that takes it, with its ``history_rows`` in the dates."""
     in_range = [F.count_if(selection.takes_day()) for selection in presets.values()]
     history = features.groupBy("agent_id").agg(F.array(*in_range).alias("days"))
     verdicts = [
@@ -99,7 +101,9 @@ def overview(features: DataFrame, scores: DataFrame, presets: Mapping[str, Selec
     return names.join(figures, "preset", "left").fillna(0, counts)
 
 
-def review_lists(features: DataFrame, scores: DataFrame, presets: Mapping[str, Selection]) -> DataFrame:
+def review_lists(
+    features: DataFrame, scores: DataFrame, presets: Mapping[str, Selection]
+) -> DataFrame:
     """The agents that each named selection takes, with their position there by falling score."""
     taken = _by_preset(features, scores, presets).selectExpr(
         "preset", *REVIEW_COLUMNS, "coalesce(history_rows, 0) AS history_rows", "1L AS agents"

@@ -94,7 +94,7 @@ class PriorModel(Model):
 
     @classmethod
     def fit(cls, rows: DataFrame, classes: Classes | None = None) -> PriorModel:
-        """Measure the positive rate, unless the ``classes`` are known; every row weighs the same."""
+        """Measure the positive rate, unless the ``classes`` are known; all rows weigh the same."""
         classes = classes or Classes.of(rows)
         return cls(classes.positives / classes.total)
 

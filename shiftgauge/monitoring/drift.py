@@ -67,7 +67,9 @@ def _is_one_json_value(text: str) -> str:
     """
     sentinel = f"sha2({text}, 256)"
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    listed = f"""from_json('[' || {text} || ',"' || {sentinel} || '"]', 'ARRAY<STRING>', {strict})"""
+    listed = (
+        f"""from_json('[' || {text} || ',"' || {sentinel} || '"]', 'ARRAY<STRING>', {strict})"""
+    )
     return f"(get({listed}, 1) <=> {sentinel})"
 
 

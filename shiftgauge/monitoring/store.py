@@ -92,7 +92,9 @@ class RunStore:
         if files.exists(self._journal.spark, path):
             return
         asks = F.col("baseline_status") == "created"
-        stored = self._stored_offers().where(asks).join(offers.where(asks), "run_version", "left_semi")
+        stored = self._stored_offers().where(asks).join(
+            offers.where(asks), "run_version", "left_semi"
+        )
         asking = stored.orderBy("created_at", "run_id")
         if first := asking.select("profile").first():
             files.write_document(self._journal.spark, path, json.loads(first.profile))
@@ -107,13 +109,15 @@ class RunStore:
         return self._table("offers").where(F.col("outcome") == STORED)
 
     def health_report(self, run_version: str, fingerprint: str, scores: DataFrame) -> str | None:
-        """The JSON report of a stored version, if it has exactly this fingerprint and these scores."""
+        """The JSON report of a stored version, if it has just this fingerprint and these scores."""
         is_version = F.col("run_version") == run_version
         offer = self._stored_offers().where(is_version).first()
         if offer is None or offer.dataset_fingerprint != fingerprint:
             return None
         sides = self.scores().where(is_version), scores
-        stored, given = (rows.selectExpr(table_digest(REDUCED_COLUMNS)).first()[0] for rows in sides)
+        stored, given = (
+            rows.selectExpr(table_digest(REDUCED_COLUMNS)).first()[0] for rows in sides
+        )
         return offer.health_report if stored == given else None
 
     def next_run_id(self) -> int:
@@ -137,7 +141,9 @@ class RunStore:
         """What is left of a table, if the folders of some offers have been lost."""
         spark, latest = self._journal.spark, self._journal.latest
         intact = [entry for entry in self._journal.entries if files.exists(spark, entry.path(name))]
-        return read_together(intact, name) if intact else literal_table(spark, [], latest.schema(name))
+        return (
+            read_together(intact, name) if intact else literal_table(spark, [], latest.schema(name))
+        )
 
     def audit(self) -> DataFrame:
         """Each run's record, with its score rows and models counted from the files. Writes nothing.

@@ -65,7 +65,9 @@ def _input_problems(journal: Journal, inputs: Mapping[str, tuple[str, ...]]) ->
             document = journal.latest.document(name)
         except (DataError, PySparkException, Py4JJavaError):
             return [f"{name} is unreadable in {journal.root}"]
-        lacking = [f"{name} lacks the section {part}" for part in inputs[name] if part not in document]
+        lacking = [
+            f"{name} lacks the section {part}" for part in inputs[name] if part not in document
+        ]
         if name == EVALUATION and "models" in document and not document["models"]:
             lacking.append(f"{name} holds no model")
         return lacking
@@ -86,7 +88,7 @@ class ReviewPages:
         return exploration.overview(self.features, self.scores, presets)
 
     def review_lists(self, presets: Mapping[str, Selection]) -> DataFrame:
-        """The agents under each named selection, ranked, with their sentence and days of history."""
+        """The agents under each named selection, ranked, with sentence and days of history."""
         return exploration.review_lists(self.features, self.scores, presets)
 
     def overview_page(self, selection: Selection = EVERYONE) -> dict[str, DataFrame]:
@@ -137,13 +139,18 @@ class ModelPages:
         ]
         columns = [f"{name} double" for name in HEADLINE_METRICS]
         columns += [f"{name} long" for name in CONFUSION_CELLS]
-        return literal_table(self.trained.spark, rows, f"model string, place int, {', '.join(columns)}")
+        return literal_table(
+            self.trained.spark, rows, f"model string, place int, {', '.join(columns)}"
+        )
 
     def _figures(self) -> list:
         """The sizes of the split, and how the best model compares with the review score."""
         comparison = self.evaluation["score_comparison"]
         return [
-            *(F.lit(self.manifest["split"][name]).cast("long").alias(name) for name in _SPLIT_FIGURES),
+            *(
+                F.lit(self.manifest["split"][name]).cast("long").alias(name)
+                for name in _SPLIT_FIGURES
+            ),
             F.lit(comparison["model"]).alias("compared_model"),
             F.lit(comparison["agent_count"]).cast("long").alias("compared_agents"),
             *(F.lit(comparison[name]).cast("double").alias(name) for name in _COMPARISON_FIGURES),
@@ -152,13 +159,14 @@ class ModelPages:
     def summary(self) -> DataFrame:
         """The ranking, the rows behind each model's two tables, and the experiment's figures."""
         rows = self.ranking()
-        for table, name in {"calibration": "calibration_rows", "team_errors": "team_error_rows"}.items():
+        counts = {"calibration": "calibration_rows", "team_errors": "team_error_rows"}
+        for table, name in counts.items():
             served = aggregate(self.trained.table(table), ["model"], **{name: "sum(row_count)"})
             rows = rows.join(served, "model", "left").fillna({name: 0})
         return rows.select("*", *self._figures())
 
     def page(self, model: str | None = None) -> dict[str, DataFrame]:
-        """All models in rank order, and the calibration and team errors of one, by default the best."""
+        """All models by rank, and the calibration and team errors of one, by default the best."""
         model = self.evaluation["best_model"] if model is None else model
         if model not in self.evaluation["models"]:
             raise DataError(f"this run has no evaluated model named {model}")
@@ -210,7 +218,9 @@ def _validated_scores(scored: Journal) -> tuple[DataFrame, DataFrame]:
 
 
 def _model_pages(trained: Journal) -> ModelPages:
-    return ModelPages(trained.latest, *map(trained.latest.document, (EVALUATION, TRAINING_MANIFEST)))
+    return ModelPages(
+        trained.latest, *map(trained.latest.document, (EVALUATION, TRAINING_MANIFEST))
+    )
 
 
 def open_review_pages(spark: SparkSession, scored_dir: str) -> ReviewPages:
@@ -235,4 +245,6 @@ def open_dashboard(
     trained = None if models_dir is None else Journal(spark, models_dir)
     problems = _input_problems(processed, _QUALITY_INPUTS) + _input_problems(scored, _REVIEW_INPUTS)
     raise_if_any(problems + (_input_problems(trained, _MODEL_INPUTS) if trained else []))
-    return Dashboard(*_validated_scores(scored), processed.latest, trained and _model_pages(trained))
+    return Dashboard(
+        *_validated_scores(scored), processed.latest, trained and _model_pages(trained)
+    )

@@ -45,12 +45,18 @@ def run_ingest(spark: SparkSession, feeds_dir: str, uploads: DataFrame, output_d
 
     screened = judge_uploads(uploads, "feed", "uploaded_at")
     records = materialize(number_records(uploads, screened[VERDICT_TABLE], raw), "upload-records")
-    tables = {f"raw_{name}": append_records(raw[name], feed, records) for name, feed in FEEDS.items()}
+    tables = {
+        f"raw_{name}": append_records(raw[name], feed, records) for name, feed in FEEDS.items()
+    }
     tables |= {name: so_far(name, rows) for name, rows in screened.items()}
     with journal.publish() as entry:
         written = entry.write_tables(tables)
-        clean = write_cleaned(entry, {name: written[f"raw_{name}"] for name in FEEDS}, str(feeds_dir))
+        clean = write_cleaned(
+            entry, {name: written[f"raw_{name}"] for name in FEEDS}, str(feeds_dir)
+        )
         loaded = so_far(RECORD_TABLE, records.select(_ORIGIN))
         judged = loaded.join(rejection_reasons(clean), ["table_name", ROW_NO], "left")
-        entry.write_table(RECORD_TABLE, judged.selectExpr(*_ORIGIN, "nvl(reason, 'kept') AS outcome"))
+        entry.write_table(
+            RECORD_TABLE, judged.selectExpr(*_ORIGIN, "nvl(reason, 'kept') AS outcome")
+        )
     return entry

@@ -59,7 +59,9 @@ def _lost_calls(prepared: Preparation, days: Lookup) -> DataFrame:
 
 
 def _trace(rows: DataFrame, row_numbers: dict[str, str]) -> DataFrame:
-    sources = [{"table_name": constant(name), ROW_NO: column} for name, column in row_numbers.items()]
+    sources = [
+        {"table_name": constant(name), ROW_NO: column} for name, column in row_numbers.items()
+    ]
     return spread(rows, ["agent_id"], sources)
 
 
@@ -82,7 +84,9 @@ def run_lineage(
     days = Lookup(windows.select("agent_id", "days"), "agent_id")
     calls = _within(days, prepared.call_feeds.kept_pairs)
     is_filled = f"NOT {has_values(CALL_MEASURES + TONE_MEASURES)}"
-    used = aggregate(calls, ["agent_id"], calls_used="count(*)", calls_filled=f"count_if({is_filled})")
+    used = aggregate(
+        calls, ["agent_id"], calls_used="count(*)", calls_filled=f"count_if({is_filled})"
+    )
     lineage = (
         scores.join(windows, "agent_id")
         .join(used, "agent_id", "left")

@@ -157,7 +157,9 @@ def model_page_job(
     return pages.summary()
 
 
-def score_lineage_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_lineage_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the raw rows behind every score; return how far each rests on weak evidence.
 
     A score is less certain if its latest day lies behind everyone else's, if calls of its window
@@ -168,7 +170,9 @@ def score_lineage_job(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def upload_ingest_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, uploads_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, uploads_dir: str | None = (
+        None
+    )
 ) -> DataFrame:
     """Load the accepted uploads into copies of the feeds, once; return each record's outcome.
 

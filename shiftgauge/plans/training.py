@@ -137,7 +137,9 @@ def run_training(
     rows = split.label(dataset.rows)
     train_rows, test_rows = rows.where("side = 'train'"), rows.where("side = 'test'")
     classes = Classes(split.summary["train_rows"], split.summary["train_positive_rows"])
-    forest = {"trees": experiment.trees, "seed": experiment.seed, "max_depth": experiment.tree_depth}
+    forest = {
+        "trees": experiment.trees, "seed": experiment.seed, "max_depth": experiment.tree_depth
+    }
     (description,), *models = concurrently(
         spark,
         lambda: describe_dataset(dataset.rows).collect(),

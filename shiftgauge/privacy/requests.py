@@ -148,7 +148,9 @@ def export_records(tables: Feeds, requests: DataFrame, output_dir: str) -> DataF
     asking = requests.where("request_type = 'access' AND agent_id IS NOT NULL")
     requesters = asking.selectExpr("agent_id", "agent_id AS requester").distinct()
     by_agent = Lookup(materialize(requesters, "requesters"), "agent_id")
-    own = materialize(by_agent.attach(calls).select("requester", *CALL_PAIR).distinct(), "own-calls")
+    own = materialize(
+        by_agent.attach(calls).select("requester", *CALL_PAIR).distinct(), "own-calls"
+    )
     claimed = map_concurrently(
         spark, lambda key: Lookup(own.where(f"{key} >= 1").select(key).distinct(), key), CALL_PAIR
     )
@@ -156,7 +158,10 @@ def export_records(tables: Feeds, requests: DataFrame, output_dir: str) -> DataF
 
     def records(name: str) -> DataFrame:
         rows = tables[name]
-        found = by_pair.attach(derive(rows, _pair=_PAIR)) if name == "transcripts" else by_agent.attach(rows)
+        if name == "transcripts":
+            found = by_pair.attach(derive(rows, _pair=_PAIR))
+        else:
+            found = by_agent.attach(rows)
         return found.select("requester", *map(identifier, rows.columns))
 
     carrying = claimed["call_id"].attach(transcripts.select("call_id"), "left_semi")
@@ -165,9 +170,13 @@ def export_records(tables: Feeds, requests: DataFrame, output_dir: str) -> DataF
     with Journal(spark, output_dir).publish() as entry:
         written = entry.write_tables({name: records(name) for name in PERSONAL_TABLES})
         counted = written | {"requests": by_agent.rows}
-        mentions = {name: rows.selectExpr("requester", "1L AS amount") for name, rows in counted.items()}
+        mentions = {
+            name: rows.selectExpr("requester", "1L AS amount") for name, rows in counted.items()
+        }
         amounts = {
-            name: f"sum(if(table_name = {constant(name)}, amount, 0))" for name in (*written, "named")
+            name: f"sum(if(table_name = {constant(name)}, amount, 0))" for name in (
+                *written, "named"
+            )
         }
         inventory = aggregate(
             by_table(mentions | {"named": named}),

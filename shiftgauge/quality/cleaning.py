@@ -168,7 +168,10 @@ class CleanFeeds:
             feed: surviving_rows(self.raw[feed.name], feed, self._columns) for feed in _PAIRED_FATES
         }
         calls, transcripts = (
-            derive(rows.toDF(*map(partial(paired_name, feed), rows.columns)), **{_PRESENT[feed]: "true"})
+            derive(
+                rows.toDF(*map(partial(paired_name, feed), rows.columns)),
+                **{_PRESENT[feed]: "true"},
+            )
             for feed, rows in sides.items()
         )
         joined = _side_by_side(self._mark_known_agents(calls, CALLS), transcripts)
@@ -193,7 +196,7 @@ class CleanFeeds:
         )
 
     def _find_fills(self, stored: DataFrame, feeds: list[Feed]) -> None:
-        """Count the gaps in a stored table's feeds, and find fills for the columns that have any."""
+        """Count the gaps in a stored table's feeds, and find fills for the columns with any."""
         tallies = union_all(map(self._tally, feeds)).collect()
         self._tallies += tallies
         gapped = {name for tally in tallies for name, gaps in tally.gaps.items() if gaps}
@@ -213,7 +216,7 @@ class CleanFeeds:
         return Fill.from_statistic(rule, commonest_text(texts, survivors.select(rule.name)))
 
     def _read_again(self, feed: Feed, chosen: DataFrame) -> DataFrame:
-        """The chosen survivors with their text: the raw rows, less the few row numbers that lost."""
+        """The chosen survivors with their text: the raw rows, less the row numbers that lost."""
         rows = _carried(self.raw[feed.name], feed, self._columns)
         losers = materialize(rows.select(ROW_NO).join(chosen, ROW_NO, "left_anti"), "losers")
         remaining = Lookup(losers, ROW_NO).attach(rows, "left_anti")

@@ -153,7 +153,9 @@ def _findings(roster: CleanFeeds, calls: CleanFeeds) -> Iterator[bool]:
         yield rows.count() > kept[name]
     yield any(amount for _, amount in relationship_checks(roster).collect())
     cleaned = roster.tables_without_text() | calls.tables_without_text()
-    named = union_all(cleaned[name].select("agent_id") for name in ("timeoff", "calls", "daily_labels"))
+    named = union_all(
+        cleaned[name].select("agent_id") for name in ("timeoff", "calls", "daily_labels")
+    )
     yield not named.distinct().join(cleaned["agents"], "agent_id", "left_anti").isEmpty()
     yield any(column.outlier_count for column in outlier_report(cleaned).collect())
     yield any(map(_needs_correction, cell_faults(raw).collect()))

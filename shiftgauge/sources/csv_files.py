@@ -52,7 +52,9 @@ def _split_records(spark: SparkSession, path: str) -> DataFrame:
 
 def _column_names(headers: DataFrame) -> list[str]:
     """An unnamed column is called after its position, and a repeated name gets that appended."""
-    unquoted = headers.selectExpr(f"transform(fields, field -> {csv_text.unquoted('field')}) AS names")
+    unquoted = headers.selectExpr(
+        f"transform(fields, field -> {csv_text.unquoted('field')}) AS names"
+    )
     header, other = unquoted.selectExpr("min(names)", "max(names)").first()
     if header is None or header != other:
         raise DataError("there is no header" if header is None else "the files' headers differ")

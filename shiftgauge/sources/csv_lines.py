@@ -47,8 +47,12 @@ def _chain(steps: DataFrame, window: str) -> DataFrame:
     steps = derive(steps, swapped=f"count_if(from_outside AND NOT from_inside) {window} % 2 = 1")
     last_set = f"last(if(from_outside = from_inside, from_outside != swapped, NULL), true) {window}"
     starts = {"outside": "false", "inside": "true"}
-    after = {f"after_{name}": f"coalesce({last_set}, {at}) != swapped" for name, at in starts.items()}
-    before = {f"before_{name}": f"lag(after_{name}, 1, {at}) {window}" for name, at in starts.items()}
+    after = {
+        f"after_{name}": f"coalesce({last_set}, {at}) != swapped" for name, at in starts.items()
+    }
+    before = {
+        f"before_{name}": f"lag(after_{name}, 1, {at}) {window}" for name, at in starts.items()
+    }
     return derive(derive(steps, **after), **before)
 
 
@@ -112,7 +116,9 @@ def _rejoin(lines: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of every ``record``, headers included, with its ``file`` and its ``PLACE`` there."""
     lines = _store_lines(spark, path)
-    undecodable, open_ended = lines.selectExpr("count_if(NOT is_utf8)", "count_if(from_outside)").first()
+    undecodable, open_ended = lines.selectExpr(
+        "count_if(NOT is_utf8)", "count_if(from_outside)"
+    ).first()
     if undecodable:
         raise DataError(f"{undecodable} lines are not UTF-8")
     parts = rf"if(contains(value, '\r') OR value = '', {csv_text.records('value')}, array(value))"

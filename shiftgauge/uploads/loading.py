@@ -42,15 +42,18 @@ def number_records(uploads: DataFrame, verdicts: DataFrame, raw: Feeds) -> DataF
     Numbers count on from each feed's greatest, by time of upload, id and place in the file. They
     follow from the files' record counts, so no record is sorted or shuffled.
     """
-    greatest = by_table({name: rows.selectExpr(f"nvl(max({ROW_NO}), 0)") for name, rows in raw.items()})
+    greatest = by_table(
+        {name: rows.selectExpr(f"nvl(max({ROW_NO}), 0)") for name, rows in raw.items()}
+    )
     start = case_when({f"feed = {constant(name)}": f"{last}L" for name, last in greatest.collect()})
     accepted = verdicts.where(F.col("status") == ACCEPTED)
     counted = running_totals(accepted, ["feed"], ["uploaded_at", "upload_id"], ["record_count"])
-    offsets = counted.selectExpr("upload_id", f"{start} + running_record_count - record_count AS before")
-    placed = Lookup(materialize(offsets, "upload-offsets"), "upload_id").attach(uploads)
-    records = inspect_uploads(placed).selectExpr(
-        "upload_id", "uploaded_at", "feed", "before", "header", "posexplode(records) AS (index, record)"
+    offsets = counted.selectExpr(
+        "upload_id", f"{start} + running_record_count - record_count AS before"
     )
+    placed = Lookup(materialize(offsets, "upload-offsets"), "upload_id").attach(uploads)
+    of_file = "upload_id", "uploaded_at", "feed", "before", "header"
+    records = inspect_uploads(placed).selectExpr(*of_file, "posexplode(records) AS (index, record)")
     fields = derive(records, fields=csv_text.fields("record"))
     values = f"zip_with(header, fields, (name, field) -> {csv_text.unquoted('field')})"
     return fields.selectExpr(
@@ -68,7 +71,9 @@ def append_records(rows: DataFrame, feed: Feed, records: DataFrame) -> DataFrame
     ids = [rule.name for rule in feed.rules if rule.kind is Kind.ID]
     cells = {name: f"cells[{constant(name)}]" for name in feed.columns}
     own = records.where(F.col("table_name") == feed.name)
-    own = derive(own, **{name: f"if({is_missing(cell)}, NULL, {cell})" for name, cell in cells.items()})
+    own = derive(
+        own, **{name: f"if({is_missing(cell)}, NULL, {cell})" for name, cell in cells.items()}
+    )
     own = derive(own, **{name: parse_number(name) for name in ids})
     own = derive(own, **{name: f"if({name} = floor({name}), bigint({name}), NULL)" for name in ids})
     loaded = {ROW_NO, RECEIVED_AT, *feed.columns}

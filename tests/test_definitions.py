@@ -19,7 +19,9 @@ QUERIES = find_queries()
 SEARCH = "lé|mi|7$"
 PRESETS = {
     "all": Selection(),
-    "review": Selection(None, ("Moderate", "High"), "", datetime.date(2026, 3, 18), datetime.date(2026, 3, 30)),
+    "review": Selection(
+        None, ("Moderate", "High"), "", datetime.date(2026, 3, 18), datetime.date(2026, 3, 30)
+    ),
     "desks": Selection(("Accounts Desk", "Returns", "Atención Plus"), search=SEARCH),
     "nobody": Selection(teams=()),
 }

@@ -109,9 +109,13 @@ def test_dashboard_pages(spark, release):
     assert board.review_table(Selection()).count() == board.scores.count()
     assert board.agent_page(1, Selection())["components"].count() == 4
     published = board.scores.where("agent_id = 1").first()
-    for table in (board.agent_page(1)["score"], board.overview_page()["review"], board.review_table()):
+    for table in (
+        board.agent_page(1)["score"], board.overview_page()["review"], board.review_table()
+    ):
         shown = table.where("agent_id = 1").first()
-        assert (shown.risk_score, shown.explanation) == (published.risk_score, published.explanation)
+        assert (shown.risk_score, shown.explanation) == (
+            published.risk_score, published.explanation
+        )
     assert board.quality_page()["relationships"].count() == 7
     assert board.model_page("random_forest")["model_metrics"].first().is_best
     with pytest.raises(DataError, match="no evaluated model"):
@@ -119,12 +123,16 @@ def test_dashboard_pages(spark, release):
 
 
 def test_the_model_page_serves_what_training_wrote(spark, release, capsys):
-    trained, page = Journal(spark, release / "models").latest, model_page_job(spark, release / "models")
+    trained, page = (
+        Journal(spark, release / "models").latest, model_page_job(spark, release / "models")
+    )
     written = trained.table("model_metrics")
     shared = [name for name in page.columns if name in written.columns]
     assert len(shared) == 14
     assert_rows(page.select(shared), written.select(shared))
-    split, best = trained.document("training_manifest.json")["split"], written.where("is_best").first()
+    split, best = (
+        trained.document("training_manifest.json")["split"], written.where("is_best").first()
+    )
     for row in page.collect():
         assert row.calibration_rows == row.team_error_rows == split["test_rows"]
         assert row.compared_agents == row.test_agents == split["test_agents"]
@@ -140,14 +148,18 @@ def test_the_model_page_names_every_malformed_part(spark, release, tmp_path):
         entry.write_document("evaluation.json", evaluation | {"models": {}})
         entry.write_table("calibration", bins.drop("bin"))
         Path(entry.path("team_errors")).write_text("deliberately not Parquet")
-    expected = "holds no model; training_manifest.json is absent .*columns bin; team_errors is unreadable"
+    expected = (
+        "holds no model; training_manifest.json is absent .*columns bin; team_errors is unreadable"
+    )
     with pytest.raises(DataError, match=expected):
         open_model_pages(spark, tmp_path)
 
     with Journal(spark, tmp_path).publish() as entry:
         for name in ("evaluation.json", "training_manifest.json"):
             entry.write_document(name, trained.document(name))
-        entry.write_tables({"calibration": bins.limit(0), "team_errors": trained.table("team_errors")})
+        entry.write_tables(
+            {"calibration": bins.limit(0), "team_errors": trained.table("team_errors")}
+        )
     with pytest.raises(DataError, match="no bins for dummy_prior"):
         model_page_job(spark, tmp_path, model="dummy_prior")
 

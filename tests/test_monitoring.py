@@ -109,10 +109,22 @@ def test_outcomes_and_health(spark):
 
 
 def test_each_check_can_fail_on_its_own(spark):
-    changes = [{}, {"quality_status": "failed"}, {"overlapping_agents": 1}, {"score_columns": ["team"]}, {}, {}]
+    changes = [
+        {},
+        {"quality_status": "failed"},
+        {"overlapping_agents": 1},
+        {"score_columns": ["team"]},
+        {},
+        {},
+    ]
     runs, scores = runs_with_scores(spark, *changes)
-    scores = derive(scores, agent_id="if(run_id = 4, 1, agent_id)", tone_score="if(run_id = 5, 101, 0D)")
-    names = "quality_not_failed no_split_overlap required_columns_present one_row_per_agent scores_in_range"
+    scores = derive(
+        scores, agent_id="if(run_id = 4, 1, agent_id)", tone_score="if(run_id = 5, 101, 0D)"
+    )
+    names = (
+        "quality_not_failed no_split_overlap required_columns_present "
+        "one_row_per_agent scores_in_range"
+    )
     failed = check_results(runs, scores).where("NOT passed").drop("passed")
     assert_rows(failed, list(enumerate(names.split(), start=1)))
 

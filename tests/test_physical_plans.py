@@ -93,7 +93,10 @@ def test_cleaning_and_filling_transcripts_shuffles_no_text(spark, monkeypatch, c
     def shuffled_texts(plan) -> set[str]:
         children = [plan.children().apply(n) for n in range(plan.children().size())]
         own = re.findall(r"(\w+):string", plan.schema().catalogString())
-        below = map(shuffled_texts, children or ([plan.initialPlan()] if "Adaptive" in plan.nodeName() else []))
+        below = map(
+            shuffled_texts,
+            children or ([plan.initialPlan()] if "Adaptive" in plan.nodeName() else []),
+        )
         return set(own if plan.nodeName() == "Exchange" else ()).union(*below)
 
     plans = [rows._jdf.queryExecution().executedPlan() for rows in computed]

@@ -55,7 +55,9 @@ def test_pseudonyms_are_scoped_and_the_secret_is_written_nowhere(spark, tiny, tm
         export_pseudonymised(scores, secret, "audit", tmp_path, tmp_path / "inside")
 
 
-def test_the_secret_is_required_and_stays_out_of_plans_and_the_event_log(spark, tiny, tmp_path, capsys):
+def test_the_secret_is_required_and_stays_out_of_plans_and_the_event_log(
+    spark, tiny, tmp_path, capsys
+):
     command = ["query", "--name", "pseudonymised_scores", "--input", tiny]
     assert main(command) == 1
     assert "needs --set secret" in capsys.readouterr().err
@@ -65,7 +67,15 @@ def test_the_secret_is_required_and_stays_out_of_plans_and_the_event_log(spark,
     logging = {"enabled": "true", "dir": tmp_path, "compress": "false", "rolling.enabled": "false"}
     settings = " ".join(f"--conf spark.eventLog.{name}={value}" for name, value in logging.items())
     subprocess.run(
-        [sys.executable, "-m", "shiftgauge", *command, "--set", f"secret={secret}", "scope=plain-to-see"],
+        [
+            sys.executable,
+            "-m",
+            "shiftgauge",
+            *command,
+            "--set",
+            f"secret={secret}",
+            "scope=plain-to-see",
+        ],
         env=os.environ | {"PYSPARK_SUBMIT_ARGS": f"--master local[2] {settings} pyspark-shell"},
         cwd=Path(__file__).parents[1],
         check=True,
@@ -92,12 +102,16 @@ def test_erasure_follows_calls_to_transcripts_and_can_be_repeated(spark, tiny, r
 
 
 def test_access_never_hands_out_a_transcript_of_uncertain_owner(spark, tiny, requests, tmp_path):
-    owners = [(1, 1, 1), (1, 1, 1), (2, 2, 1), (2, 9, 7), (3, 3, 7), (0, 4, 1), (5, 5, 1), (6, 5, 7)]
+    owners = [
+        (1, 1, 1), (1, 1, 1), (2, 2, 1), (2, 9, 7), (3, 3, 7), (0, 4, 1), (5, 5, 1), (6, 5, 7)
+    ]
     calls = [{"call_id": c, "transcript_id": t, "agent_id": a} for c, t, a in owners]
     pairs = [(1, 1), (1, 3), (2, 2), (3, 3), (0, 4), (5, 5), (None, 1)]
     tables = read_tables(spark, tiny, PERSONAL_TABLES) | {
         "calls": feed(spark, "calls", calls),
-        "transcripts": feed(spark, "transcripts", [{"call_id": c, "transcript_id": t} for c, t in pairs]),
+        "transcripts": feed(
+            spark, "transcripts", [{"call_id": c, "transcript_id": t} for c, t in pairs]
+        ),
     }
     inventory = export_records(tables, derive(requests, request_type="'access'"), tmp_path)
     counts = inventory.select("agent_id", "calls_rows", "transcripts_rows", "transcripts_withheld")

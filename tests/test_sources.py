@@ -86,7 +86,9 @@ def irregular_csv() -> str:
     draw = random.Random(9)
     cells = ["", "   ", "x", '5" disk', 'a""b"', '"p\nq"', '""', '",\n,"', '"\r\n""\n\n"', '"a\rb"']
     ends = ["\n", "\n", "\r\n", "\r", "\n\n"]
-    rows = [",".join(draw.choices(cells, k=draw.randint(1, 4))) + draw.choice(ends) for _ in range(300)]
+    rows = [
+        ",".join(draw.choices(cells, k=draw.randint(1, 4))) + draw.choice(ends) for _ in range(300)
+    ]
     return "".join(['a,b,c,d\n1,x\r\n   \n1,5" disk,"p\nq",3" disk\n', *rows])
 
 
@@ -107,13 +109,18 @@ def test_the_same_bytes_give_the_same_records_however_they_are_read(request, tmp
     ("content", "complaint"),
     [
         ("team\nAtención\n".encode("latin-1"), "1 lines are not UTF-8"),
-        (b"row_no,a\n1,x\n,y\nz,y\n1,x\n", "3 records have a missing, unreadable or repeated row_no"),
+        (
+            b"row_no,a\n1,x\n,y\nz,y\n1,x\n",
+            "3 records have a missing, unreadable or repeated row_no",
+        ),
         (b"received_at,a\nsoon,x\n,y\n", "1 records have an unreadable received_at"),
         (b'a,b\n1,"cut off\n2,"again\n', "text after a closing quote"),
         (b'a\n"' + b"runs on\n" * 20 + b'"\n', "runs on for 163 bytes"),
     ],
 )
-def test_what_cannot_be_loaded_as_it_is_is_refused(spark, tmp_path, monkeypatch, content, complaint):
+def test_what_cannot_be_loaded_as_it_is_is_refused(
+    spark, tmp_path, monkeypatch, content, complaint
+):
     # Deliberately broken files, made up for the test.
     monkeypatch.setattr(csv_lines, "MAX_RECORD_BYTES", 100)
     (tmp_path / "t.csv").write_bytes(content)

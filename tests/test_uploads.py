@@ -91,7 +91,9 @@ def test_only_a_different_set_of_names_is_a_change(spark):
 
 
 def test_uploaded_files_are_loaded_once_and_in_order(spark, tmp_path):
-    feeds = write_folder(tmp_path / "feeds", {name: feed_rows(name, [{"row_no": 7}]) for name in FEEDS})
+    feeds = write_folder(
+        tmp_path / "feeds", {name: feed_rows(name, [{"row_no": 7}]) for name in FEEDS}
+    )
     sent = []
 
     def send(feed: str, records: bytes) -> None:
@@ -108,7 +110,11 @@ def test_uploaded_files_are_loaded_once_and_in_order(spark, tmp_path):
     send("calls", b"2,2,2026-03-02,400,100,30,0,2\n1,1,2026-03-03,400,100,30,0,3\n2.5,1\n")
     send("agents", b" 2.0,Bo Example,Billing,Associate,2024-01-01,2,100,400,South\n")
     send("agents", "3,Zoë Example\n".encode("latin-1"))
-    settled = [(2, "calls", 9, "duplicate_key"), (3, "calls", 10, "missing_required"), (1, "agents", 8, "kept")]
+    settled = [
+        (2, "calls", 9, "duplicate_key"),
+        (3, "calls", 10, "missing_required"),
+        (1, "agents", 8, "kept"),
+    ]
     records, first = load()
     assert_rows(records, [(1, "calls", 8, "unmatched_pair"), *settled])
     assert_rows(first.table("raw_agents").select("agent_id", "site"), [(1, "North"), (2, None)])
@@ -124,8 +130,15 @@ def test_uploaded_files_are_loaded_once_and_in_order(spark, tmp_path):
 def test_outcomes_are_those_of_cleaning_the_enlarged_feeds(spark, tiny, tmp_path):
     records = upload_ingest_job(spark, tiny, tmp_path / "out").collect()
     cells = defined(tiny, "upload_cells")
-    assert sorted(row[:3] for row in records) == sorted(set(zip(cells.upload_id, cells.record_no, cells.feed)))
+    assert sorted(row[:3] for row in records) == sorted(
+        set(zip(cells.upload_id, cells.record_no, cells.feed))
+    )
     for name in FEEDS:
-        shutil.copytree(Journal(spark, tmp_path / "out").latest.path(f"raw_{name}"), tmp_path / f"{name}.parquet")
-    reasons = {(name, row): reason for name, row, reason in defined(tmp_path, "rejected_rows").to_numpy()}
+        shutil.copytree(
+            Journal(spark, tmp_path / "out").latest.path(f"raw_{name}"),
+            tmp_path / f"{name}.parquet",
+        )
+    reasons = {
+        (name, row): reason for name, row, reason in defined(tmp_path, "rejected_rows").to_numpy()
+    }
     assert all(row.outcome == reasons.get(row[2:4], "kept") for row in records)

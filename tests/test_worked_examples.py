@@ -48,7 +48,12 @@ def weekend(tmp_path_factory) -> str:
         calls=[
             {"call_date": str(FRIDAY), **arriving(3)},
             {"call_date": str(FRIDAY), **arriving(5), "hold_seconds": "-1"},
-            {"call_date": str(FRIDAY), **arriving(4), "duration_seconds": "1000", "acw_seconds": "310"},
+            {
+                "call_date": str(FRIDAY),
+                **arriving(4),
+                "duration_seconds": "1000",
+                "acw_seconds": "310",
+            },
             {"call_date": str(SATURDAY), **arriving(5)},
             {"call_date": str(SATURDAY), **arriving(6), "agent_id": 2},
             {"call_date": str(SATURDAY)},
@@ -82,7 +87,9 @@ def logs(spark, tmp_path_factory) -> str:
     ]
     schema = "model string, agent_id long, actual int, predicted int, probability double"
     dated = {"metric_date": f"DATE '{FRIDAY}'", "team": "'Billing'"}
-    derive(literal_table(spark, predictions, schema), **dated).write.parquet(f"{folder}/past_predictions.parquet")
+    derive(literal_table(spark, predictions, schema), **dated).write.parquet(
+        f"{folder}/past_predictions.parquet"
+    )
     scores = [
         (1, 1, 10.0, "Low"),
         (1, 2, 30.0, "Low"),
@@ -91,8 +98,12 @@ def logs(spark, tmp_path_factory) -> str:
         (3, 2, 80.0, "High"),
         (3, 3, 101.0, "High"),
     ]
-    rows = literal_table(spark, scores, "run_id long, agent_id long, risk_score double, risk_level string")
-    derive(rows, **dated, **dict.fromkeys(COMPONENT_SCORES, "0D")).write.parquet(f"{folder}/past_scores.parquet")
+    rows = literal_table(
+        spark, scores, "run_id long, agent_id long, risk_score double, risk_level string"
+    )
+    derive(rows, **dated, **dict.fromkeys(COMPONENT_SCORES, "0D")).write.parquet(
+        f"{folder}/past_scores.parquet"
+    )
     return folder
 
 
@@ -220,10 +231,16 @@ def test_reports_follow_the_settings_that_scores_were_published_with(spark, ask,
     assert_rows(ask("score_search", tmp_path).select("agent_id", "risk_score"), scores)
     assert_rows(ask("review_pages_job", tmp_path).select("agent_id", "risk_score"), scores)
     assert_rows(ask("score_factor_breakdown", tmp_path).groupBy("agent_id").sum("points"), scores)
-    assert_rows(ask("agent_component_profile", tmp_path).groupBy("agent_id").sum("contribution"), scores)
-    assert_rows(ask("window_scenarios", tmp_path, windows=[1]).select("agent_id", "risk_score"), scores)
+    assert_rows(
+        ask("agent_component_profile", tmp_path).groupBy("agent_id").sum("contribution"), scores
+    )
+    assert_rows(
+        ask("window_scenarios", tmp_path, windows=[1]).select("agent_id", "risk_score"), scores
+    )
     assert_rows(ask("team_box_stats", tmp_path).select("median_score"), [(0.0,), (15.0,)])
-    assert_rows(ask("small_group_summary", tmp_path, min_group_size=2), [("", "", True, 2, 7.5, 0.0)])
+    assert_rows(
+        ask("small_group_summary", tmp_path, min_group_size=2), [("", "", True, 2, 7.5, 0.0)]
+    )
     assert ask("risk_distribution", tmp_path).where("risk_level = 'Low'").first().agent_count == 2
     assert ask("filter_choices", tmp_path).where("choice = 'Moderate'").isEmpty()
     assert ask("weight_scenarios", tmp_path).where("default_level != 'Low'").isEmpty()
@@ -238,7 +255,9 @@ def test_target_violations(ask, tmp_path):
         for agent, offset, label in labels
     ]
     expected = [(day(0), 2, 0, 1, 1, 0, 0, 0, True), (day(1), 3, 1, 1, 1, 1, 1, 1, False)]
-    assert_rows(ask("target_violations", folder_of(tmp_path, agents=[{}, {}], daily_labels=rows)), expected)
+    assert_rows(
+        ask("target_violations", folder_of(tmp_path, agents=[{}, {}], daily_labels=rows)), expected
+    )
 
 
 def test_repeated_keys_and_unmatched_pairs(ask, tmp_path):
@@ -264,7 +283,9 @@ def test_band_audits(ask, tmp_path):
     tones = [("-0.5", "Negative"), ("-0.9", "Neutral"), ("0.1", "Neutral"), ("2", "Positive")]
     folder = folder_of(
         tmp_path,
-        transcripts=[{"sentiment_score": score, "sentiment_label": label} for score, label in tones],
+        transcripts=[
+            {"sentiment_score": score, "sentiment_label": label} for score, label in tones
+        ],
         daily_labels=[
             {"latent_pressure_score": "0.39"},
             {"latent_pressure_score": "0.4"},
@@ -272,7 +293,11 @@ def test_band_audits(ask, tmp_path):
         ],
     )
     bands = ask("tone_band_audit", folder)
-    filled = [("Negative", "Negative", 1, 0.5), ("Negative", "Neutral", 1, 0.5), ("Neutral", "Neutral", 1, 1.0)]
+    filled = [
+        ("Negative", "Negative", 1, 0.5),
+        ("Negative", "Neutral", 1, 0.5),
+        ("Neutral", "Neutral", 1, 1.0),
+    ]
     assert_rows(bands.where("row_count > 0"), filled)
     assert (bands.count(), bands.where("band_share IS NULL").count()) == (9, 3)
     differing = [(2, 2, day(0), "Elevated", 0, True, False), (3, 3, day(0), "High", 1, False, True)]
@@ -280,8 +305,15 @@ def test_band_audits(ask, tmp_path):
 
 
 def test_load_profile(spark, tmp_path):
-    header = "transcript_id,call_id,transcript_text,sentiment_label,sentiment_score,negative_keyword_count"
-    (tmp_path / "transcripts.csv").write_text(f'{header}\n1,10,"a,\n🙂", N/A,N/A,0\n2,200,\n', "utf-8")
+    header = (
+        "transcript_id,call_id,transcript_text,"
+        "sentiment_label,sentiment_score,negative_keyword_count"
+    )
+    (tmp_path / "transcripts.csv").write_text(
+        f'{header}\n1,10,"a,\n🙂", N/A,N/A,0\n2,200,\n', "utf-8"
+    )
     profile = load_profile(load_feeds(spark, tmp_path, ["transcripts"]))
     figures = [(0, 2), (0, 5), (1, 4), (1, 4), (2, 0), (1, 1)]
-    assert_rows(profile, [("transcripts", name, 2, *pair) for name, pair in zip(header.split(","), figures)])
+    assert_rows(
+        profile, [("transcripts", name, 2, *pair) for name, pair in zip(header.split(","), figures)]
+    )
