@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from shiftgauge.operators.frames import literal_table
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import assert_keeps_columns, bag, documents, odd_rows, prose
 
 
 def data_folder(spark, path, rows) -> str:
     documents(spark, rows).write.parquet(f"{path}/documents.parquet")
     items = [(1, prose("question", 15)), (2, None)]
-    literal_table(spark, items, "item_id bigint, text string").write.parquet(f"{path}/benchmark.parquet")
+    literal_table(spark, items, "item_id bigint, text string").write.parquet(
+        f"{path}/benchmark.parquet"
+    )
     return str(path)
 
 
@@ -31,7 +34,8 @@ def test_every_stage_takes_effect(spark, ids_of, tmp_path):
         *odd_rows(),
     ]
     packed = defaultdict(list)
-    for piece in corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows)).sort("start").collect():
+    pieces = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
+    for piece in pieces.sort("start").collect():
         packed[piece.doc_id, piece.doc_tokens] += np.frombuffer(piece.ids, "<u4").tolist()
     expected = [
         (1, clean),
@@ -45,5 +49,26 @@ def test_every_stage_takes_effect(spark, ids_of, tmp_path):
     assert packed == {(doc_id, len(ids_of(text))): ids_of(text) for doc_id, text in expected}
 
 
+@pytest.mark.parametrize(
+    ("name", "wordless", "copies"),
+    [
+        ("quality_rules", 0, 2),
+        ("near_duplicates", 3, 1),
+        ("decontamination", 3, 2),
+        ("personal_data", 3, 2),
+    ],
+)
+def test_a_stage_takes_odd_rows_directly(spark, tmp_path, name, wordless, copies):
+    folder = data_folder(spark, tmp_path, odd_rows())
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert_keeps_columns(result, docs)
+    kept = bag(result, "doc_id", "text")
+    assert kept <= Counter(odd_rows())
+    assert kept[900, None] + kept[901, ""] + kept[None, None] == wordless
+    assert kept[903, prose("repeated", 70)] == copies
+    assert kept[None, prose("no id", 60)] == kept[904, prose("long", 30_000)] == 1
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).count() == 0
