@@ -59,7 +59,8 @@ def build_index(docs: DataFrame, segment_bytes: int = 8 * 2**20) -> DataFrame:
             absent = pa.nulls(len(lists))
             yield np.full(len(lists), segment), coded.dictionary, lists, absent, absent, absent
             absent, slots = pa.nulls(len(texts)), np.arange(len(texts))
-            yield np.full(len(texts), segment), absent, absent, slots, chunk["document"], words.counts
+            listed = slots, chunk["document"], words.counts
+            yield np.full(len(texts), segment), absent, absent, *listed
 
     return map_batches(keyed_bytes(docs), work, _INDEX)
 
@@ -78,7 +79,8 @@ def _search_segment(
         slot = document_bounds.searchsorted(start, "right") - 1
         is_exact = end - start == phrases.lengths(window)
         first_item = phrases.item_bounds[window]
-        n_items = (phrases.item_bounds[window + 1] - first_item) * (end <= document_bounds[slot + 1])
+        in_one_document = end <= document_bounds[slot + 1]
+        n_items = (phrases.item_bounds[window + 1] - first_item) * in_one_document
         match = np.repeat(np.arange(len(window)), n_items)
         slot = slot[match]
         yield (

@@ -24,7 +24,7 @@ def _digits(least: int, most: int, condition: str = "true") -> str:
 
 
 class Shape(NamedTuple):
-    """A pattern, a cheap test that a text may hold it, and the test that each ``span`` must pass."""
+    """A pattern, a cheap test that a text may hold it, and the test that a ``span`` must pass."""
 
     pattern: str
     is_possible: str = "true"
@@ -66,7 +66,7 @@ def _spans(kind: str, shape: Shape) -> str:
     pattern = constant(shape.pattern)
     steps = "transform(found, (value, at) -> length(gaps[at]) + length(value))"
     ends = let("gaps", f"split(text, {pattern})", running_sums(steps))
-    span = {"kind": constant(kind), "start": "stop - length(value)", "end": "stop", "value": "value"}
+    span = dict(kind=constant(kind), start="stop - length(value)", end="stop", value="value")
     placed = f"zip_with(found, {ends}, (value, stop) -> {struct_of(span)})"
     valid = f"if(size(found) > 0, filter({placed}, span -> {shape.is_valid}), array())"
     found = let("found", f"regexp_extract_all(text, {pattern}, 0)", valid)
@@ -74,17 +74,17 @@ def _spans(kind: str, shape: Shape) -> str:
 
 
 def find_spans(shapes: dict[str, Shape]) -> str:
-    """An array of ``kind``, ``start``, ``end`` and ``value``, by kind as given and then by start."""
+    """An array of ``kind``, ``start``, ``end`` and ``value``, by kind as given, then by start."""
     every_kind = call("concat", (_spans(kind, shape) for kind, shape in shapes.items()))
     return f"if({_TELLTALE}, {every_kind}, array())"
 
 
 def with_code_points(body: str) -> str:
-    """Let ``body`` use ``excerpt``. In UTF-32 an excerpt needs no scan from the start of the text."""
+    """Let ``body`` use ``excerpt``. In UTF-32 an excerpt needs no scan from the start."""
     return let("points", "encode(text, 'UTF-32')", body)
 
 
 def excerpt(start: str, end: str) -> str:
-    """The text between two positions. A byte-order mark is put first so none of the text's is lost."""
+    """The text between two positions. A byte-order mark goes first to protect the text's own."""
     chosen = f"substring(points, 4 * ({start}) + 1, 4 * (({end}) - ({start})))"
     return f"decode(concat(X'0000FEFF', {chosen}), 'UTF-32')"

@@ -144,8 +144,8 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """The whole join, as the members of each class and every link between two classes.
 
-    The first table has each row's ``doc_id`` and ``class_id``, the smallest id with the same set, or
-    null for an empty set. The second has a row per similar pair of classes: ``class_id``,
+    The first table has each row's ``doc_id`` and ``class_id``, the smallest id with the same set,
+    or null for an empty set. The second has a row per similar pair of classes: ``class_id``,
     ``other_class_id``, and the shingles that they have ``shared`` and ``united``.
     """
     join = _Join(docs, similarity)

@@ -139,7 +139,10 @@ def _clean_text() -> str:
 
     A numbered tag after a line feed, which no line contains, keeps blank lines distinct meanwhile.
     """
-    tagged = {"one.verdict = 'prose'": "one.line", "one.verdict = 'blank'": r"one.line || '\n' || at"}
+    tagged = {
+        "one.verdict = 'prose'": "one.line",
+        "one.verdict = 'blank'": r"one.line || '\n' || at",
+    }
     kept = f"array_distinct(transform(lines, (one, at) -> {case_when(tagged)}))"
     return rf"concat_ws('\n', transform({kept}, line -> substring_index(line, '\n', 1)))"
 

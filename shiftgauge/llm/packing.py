@@ -135,7 +135,7 @@ def pack(
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the packed sequences, with the ``ids`` that lie there and their CRC-32."""
+    """One row per piece of the packed sequences, with its ``ids`` and their CRC-32."""
     cut = "substring(ids, int(4 * piece.offset + 1), int(4 * piece.length))"
     pieces = sequences.selectExpr(
         "sequence_id", f"inline(transform(pieces, piece -> struct(piece AS piece, {cut} AS ids)))"

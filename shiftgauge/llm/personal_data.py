@@ -90,7 +90,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     seed_end = F.max(F.when(F.col("is_seed"), F.col("end"))).over(in_document.orderBy("start"))
     seed_start = F.min(F.when(F.col("is_seed"), F.col("start")))
     next_seed = seed_start.over(in_document.orderBy(F.desc("start")))
-    marked = mentions.withColumn("overlaps", (seed_end > F.col("start")) | (next_seed < F.col("end")))
+    overlaps = (seed_end > F.col("start")) | (next_seed < F.col("end"))
+    marked = mentions.withColumn("overlaps", overlaps)
     return marked.where("is_seed OR overlaps IS NOT TRUE").drop("overlaps")
 
 
@@ -119,8 +120,11 @@ def _next_scores(edges: DataFrame, instances: DataFrame, settings: Bootstrap) ->
 
 def score_instances(mentions: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     """Each ``instance`` of the stored mentions, with its ``confidence`` if it is accepted."""
-    edges = store(mentions.selectExpr("instance", "explode(patterns) AS pattern").distinct(), "edges")
-    seeds = aggregate(mentions, ["instance"], weight="count(*)", confidence="max(if(is_seed, 1D, NULL))")
+    contexts = mentions.selectExpr("instance", "explode(patterns) AS pattern")
+    edges = store(contexts.distinct(), "edges")
+    seeds = aggregate(
+        mentions, ["instance"], weight="count(*)", confidence="max(if(is_seed, 1D, NULL))"
+    )
     instances = store(seeds, "instances")
     undecided = None
     for _ in range(settings.passes):

@@ -94,7 +94,9 @@ class PostingLists:
             window, start = window[near], start[near]
         return window, start
 
-    def _align(self, windows: np.ndarray, window: np.ndarray, start: np.ndarray, slop: int) -> tuple:
+    def _align(
+        self, windows: np.ndarray, window: np.ndarray, start: np.ndarray, slop: int
+    ) -> tuple:
         """Follow the words in order from each place where a surviving candidate may begin."""
         window = np.repeat(window, slop + 1)
         start = self._seek(windows[window, 0], (start[:, None] - np.arange(slop + 1)).ravel())

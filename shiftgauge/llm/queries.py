@@ -42,7 +42,9 @@ def default_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> En
     return Encoder.load(spark, f"{folder}/byte_bpe_50k.json", end_id=0)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and list where each piece went."""
     docs = read_table(spark, data_dir, "documents")
     sequences = packing.pack(docs, default_encoder(spark, tokenizer_dir), capacity=1024)
@@ -57,7 +59,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the personal data in each document, as ``kind:start:end`` in code points.
 
-    ``base_sha256`` fingerprints the spans that are known by their form, without the discovered ones.
+    ``base_sha256`` fingerprints the spans that are known by their form, not the discovered ones.
     """
 
     def listed(spans: str) -> str:

@@ -162,7 +162,9 @@ class SalvageReader:
             raise _Damage("header is malformed")
         # A header that is cut off runs into the next record's, and then names two types or ids.
         names = [field[1].lower() for field in fields]
-        if any(names.count(name) != 1 for name in ("warc-type", "warc-record-id", "content-length")):
+        if any(
+            names.count(name) != 1 for name in ("warc-type", "warc-record-id", "content-length")
+        ):
             raise _Damage("mandatory field is absent or repeated")
         headers = {name: field[2].strip(" \t") for name, field in zip(names, fields)}
         return headers, position + length + len(_BLANK_LINE)

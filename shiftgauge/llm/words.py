@@ -83,7 +83,9 @@ class Words:
 
     def terms(self) -> pa.Array:
         """The words themselves."""
-        return binary_array(self.content[self.content != _SPACE], bounds_of(self.ends - self.starts))
+        return binary_array(
+            self.content[self.content != _SPACE], bounds_of(self.ends - self.starts)
+        )
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word: the sum over its eight-byte pieces."""

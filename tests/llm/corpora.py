@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from shiftgauge.operators.frames import literal_table
 
 # Extra columns that are named like the operators' own.
-CLASHING = "original document spans starts ends kept n_words weight lines words held_out a.b".split()
+CLASHING = (
+    "original document spans starts ends kept n_words weight lines words held_out a.b".split()
+)
 
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -63,7 +63,9 @@ def matched_plainly(rows, items, size: int, slop: int):
             words = terms(text)
             for start in (at for at, word in enumerate(words) if word == window[0]):
                 ahead = enumerate(words[start : start + len(window) + slop], start + 1)
-                ends = [next((end for end, word in ahead if word == wanted), 0) for wanted in window]
+                ends = [
+                    next((end for end, word in ahead if word == wanted), 0) for wanted in window
+                ]
                 if all(ends):
                     is_exact = ends[-1] - start == len(window)
                     yield from ((doc_id, item, start, ends[-1], is_exact) for item in owners)
@@ -113,7 +115,14 @@ def test_empty_tables(spark):
 def test_the_corpus_report_equals_a_plain_search(spark, small, sample):
     items = spark.read.parquet(f"{small}/benchmark.parquet").collect()
     expected = Counter(
-        (n, words, hit, len(ids and ids.split(",")), hashlib.sha256(ids.encode()).hexdigest(), hit > 0)
+        (
+            n,
+            words,
+            hit,
+            len(ids and ids.split(",")),
+            hashlib.sha256(ids.encode()).hexdigest(),
+            hit > 0,
+        )
         for n, words, hit, ids in measured_plainly(sample, items)
     )
     assert bag(benchmark_overlap(spark, small).drop("n_near")) == expected

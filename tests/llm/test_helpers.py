@@ -21,7 +21,9 @@ from shiftgauge.llm.words import LOWER_CASE, Words, window_hashes
 from shiftgauge.operators.frames import literal_table
 from tests.llm.corpora import folded, prose, windows_of, words_of
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x00\xa0\u2003\u3000\x85aBé😀1.<", "'s", "  ", "<|endoftext|>", "long" * 5]
+FRAGMENTS = [
+    *" \n\t\r\x0b\x1c\x00\xa0\u2003\u3000\x85aBé😀1.<", "'s", "  ", "<|endoftext|>", "long" * 5
+]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=6)
 
 
@@ -83,7 +85,9 @@ def test_a_salted_join_divides_a_key_with_half_of_the_rows(spark):
     facts = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     table = facts.where("key != 1").groupBy("key").agg(F.count("*").alias("weight"))
     joined = join_salted(facts, table, "key", "id", "left")
-    tasks = joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*"), F.count("weight"))
+    tasks = joined.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*"), F.count("weight")
+    )
     _, rows, matched = zip(*tasks.collect())
     assert (sum(rows), sum(matched)) == (20_000, 19_999)
     assert max(rows) < 7_000

@@ -37,7 +37,8 @@ def shingle_set(text: str | None, size: int) -> frozenset:
 
 def linked(one: frozenset, other: frozenset, percent: int) -> bool:
     smaller, larger = sorted([len(one), len(other)])
-    return 100 * smaller >= percent * larger > 0 and 100 * len(one & other) >= percent * len(one | other)
+    sizes_fit = 100 * smaller >= percent * larger > 0
+    return sizes_fit and 100 * len(one & other) >= percent * len(one | other)
 
 
 def grouped_plainly(rows, similarity: Similarity) -> list[tuple]:
@@ -60,7 +61,9 @@ def drifting_copies(seed: int) -> list[tuple[int, str]]:
         for _ in range(45):
             words = list(chance.choice(family))
             at = chance.randrange(len(words) + 1)
-            words[at : at + chance.randrange(3)] = prose(chance.random(), 3).split()[: chance.randrange(3)]
+            words[at : at + chance.randrange(3)] = (
+                prose(chance.random(), 3).split()[: chance.randrange(3)]
+            )
             family.append(words)
         texts += map(" ".join, family)
     return list(zip(chance.sample(range(1000), len(texts)), texts))
@@ -98,7 +101,9 @@ def test_the_join_lists_every_link_between_classes(spark):
     members, links = similar_pairs(documents(spark, rows), Similarity(1, 85, cell_side=8))
     assert bag(members) == Counter((n, classes[shingle_set(text, 1)]) for n, text in rows)
     assert bag(links) == expected
-    assert [link for link in expected if link[0] >= 2000] == [(2000, 2001, 17, 20), (2000, 2002, 20, 21)]
+    assert [link for link in expected if link[0] >= 2000] == [
+        (2000, 2001, 17, 20), (2000, 2002, 20, 21)
+    ]
 
 
 def test_a_large_group_is_connected_without_listing_its_pairs(spark):

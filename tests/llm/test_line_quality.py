@@ -66,7 +66,9 @@ def test_a_document_that_loses_too_much_is_rejected(spark):
     line = prose(1, 20)
     rows = [(1, f"{line}\n{'#' * len(line)}"), (2, f"{line}\n#{'#' * len(line)}")]
     verdicts = assess_quality(documents(spark, rows), QualityRules(max_lost_share=0.5))
-    assert set(bag(verdicts, "doc_id", "base_failed", "kept")) == {(1, False, True), (2, False, False)}
+    assert set(bag(verdicts, "doc_id", "base_failed", "kept")) == {
+        (1, False, True), (2, False, False)
+    }
 
 
 def test_cleaning_keeps_the_columns_and_updates_the_length(spark):
@@ -75,13 +77,17 @@ def test_cleaning_keeps_the_columns_and_updates_the_length(spark):
     cleaned = clean_documents(docs)
     assert_keeps_columns(cleaned, docs)
     expected = [(1, line), *(row for row in odd_rows() if not counted_plainly(*row)[-1])]
-    assert bag(cleaned, "doc_id", "text", "n_chars") == Counter((*row, len(row[1])) for row in expected)
+    assert bag(cleaned, "doc_id", "text", "n_chars") == Counter(
+        (*row, len(row[1])) for row in expected
+    )
     assert clean_documents(documents(spark, [])).count() == 0
 
 
 def test_verdicts_agree_with_the_labels_in_one_scan_without_python(spark, small):
     verdicts = quality_verdicts(spark, small)
-    assert not re.search("Exchange|Python|Arrow", verdicts._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Exchange|Python|Arrow", verdicts._jdf.queryExecution().executedPlan().toString()
+    )
     labelled = verdicts.join(spark.read.parquet(f"{small}/labels.parquet"), "doc_id")
     outcomes = bag(labelled, "quality", "base_failed", "kept")
     assert outcomes[1, False, False] <= 0.01 * outcomes[1, False, True]

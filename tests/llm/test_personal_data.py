@@ -51,11 +51,18 @@ def seeds_found_plainly(text: str | None) -> tuple:
 def discoveries(spark, rows: list[tuple], settings: Bootstrap = Bootstrap()) -> set[str]:
     texts = dict(rows)
     found = find_personal_data(documents(spark, rows), settings).collect()
-    return {texts[n][start:end] for n, spans in found for kind, start, end in spans if kind == "identifier"}
+    return {
+        texts[n][start:end]
+        for n, spans in found
+        for kind, start, end in spans
+        if kind == "identifier"
+    }
 
 
 def test_seeds_match_the_plain_patterns(spark):
-    parts = [*"@@..--  ++()_%aZ😀\n0019", "255", "256", "1.2.3.4", "a@b.c", "4111 1111 1111 1111", "+4420"]
+    parts = [
+        *"@@..--  ++()_%aZ😀\n0019", "255", "256", "1.2.3.4", "a@b.c", "4111 1111 1111 1111", "+4420"
+    ]
     chance = random.Random(3)
     rows = [(n, "".join(chance.choices(parts, k=40))) for n in range(400)]
     rows += [(-1, "a@b.c_d@e.f 0001.2.3.004 99999999999.1.1.1 1.2.3.4.5.6.7.8"), *odd_rows()]
@@ -66,7 +73,13 @@ def test_seeds_match_the_plain_patterns(spark):
 
 
 def test_hostile_texts_neither_overflow_nor_stall(spark):
-    runs = ["7" * 300_000, "7 " * 150_000, "a" * 300_000 + "@", "a." * 150_000 + "_", "+1" + "(" * 300_000]
+    runs = [
+        "7" * 300_000,
+        "7 " * 150_000,
+        "a" * 300_000 + "@",
+        "a." * 150_000 + "_",
+        "+1" + "(" * 300_000,
+    ]
     rows = [*enumerate(runs), (9, "a@b" + ".c" * 100_000), (10, "é 10.0.0.1 " * 10_000)]
     found = find_personal_data(documents(spark, rows)).selectExpr("doc_id", "size(spans)")
     assert dict(found.collect()) == dict.fromkeys(range(5), 0) | {9: 1, 10: 10_000}
@@ -77,7 +90,9 @@ def test_each_pass_reaches_one_context_further(spark):
     local_numbers = {f"7946-09{n:02d}" for n in range(6)}
     lenient = {"min_pattern_confidence": 0.6, "min_confidence": 0.6}
     assert discoveries(spark, CALLS, Bootstrap(passes=1, **lenient)) == local_numbers
-    assert discoveries(spark, CALLS, Bootstrap(passes=3, **lenient)) == local_numbers | {"ext_4471b"}
+    assert (
+        discoveries(spark, CALLS, Bootstrap(passes=3, **lenient)) == local_numbers | {"ext_4471b"}
+    )
 
 
 def test_copies_of_one_seed_make_no_pattern(spark):

@@ -39,7 +39,9 @@ def test_a_tangled_graph_gives_what_plain_windows_give(spark, size):
 
 def test_odd_rows_loops_and_a_passage_that_many_share(spark):
     chance, passage = random.Random(5), prose("passage", 120).split()
-    rows = [*odd_rows(), (907, "la\n" * 60), (908, prose("long", 20_000)), (909, prose("no id", 60))]
+    rows = [
+        *odd_rows(), (907, "la\n" * 60), (908, prose("long", 20_000)), (909, prose("no id", 60))
+    ]
     for n in range(100):
         start = chance.randrange(40)
         part = " ".join(passage[start : start + chance.randrange(45, 80)])
@@ -52,7 +54,9 @@ def test_a_nonbranching_repeat_is_one_span_and_a_branch_divides_it(spark):
     words = prose(1, 300).split()
     whole, head = " ".join(words), " ".join(words[:100])
     other = prose(2, 200)
-    rows = [(1, whole), (2, f"two more {whole}"), (3, f"{head} ends"), (4, other), (5, f"so {other}")]
+    rows = [
+        (1, whole), (2, f"two more {whole}"), (3, f"{head} ends"), (4, other), (5, f"so {other}")
+    ]
     assert sorted(find_repeated_spans(documents(spark, rows)).collect()) == [
         (2, 2, 102, 1),
         (2, 53, 302, 1),

@@ -40,7 +40,9 @@ class PlainTree:
     def steps(self, text):
         tokens = [END, *tokens_of(text)]
         depth = self.settings.max_depth
-        return [(tuple(tokens[max(at - depth, 0) : at]), tokens[at]) for at in range(1, len(tokens))]
+        return [
+            (tuple(tokens[max(at - depth, 0) : at]), tokens[at]) for at in range(1, len(tokens))
+        ]
 
     def add_node(self, context, frequent) -> None:
         counts, settings = self.counts[context], self.settings
@@ -53,7 +55,9 @@ class PlainTree:
         rest = 1 - sum(own.values())
         backoff = rest / (1 - sum(parent.values()))
         self.nodes[context] = own, backoff
-        divergence = sum(p * math.log(p / parent[w]) for w, p in own.items()) + rest * math.log(backoff)
+        divergence = (
+            sum(p * math.log(p / parent[w]) for w, p in own.items()) + rest * math.log(backoff)
+        )
         if counts.total() * divergence >= settings.min_gain * len(own):
             self.retained.update(context[depth:] for depth in range(len(context)))
 
@@ -72,7 +76,9 @@ class PlainTree:
             base += math.log10(self.probability((), token))
             score += math.log10(self.probability(history, token))
         tokens = tokens_of(text)
-        return len(tokens), sum(token in self.counts[()] for token in tokens), self.size, base, score
+        return (
+            len(tokens), sum(token in self.counts[()] for token in tokens), self.size, base, score
+        )
 
 
 def sentences(seed: int) -> str:
@@ -92,7 +98,9 @@ def test_scores_equal_those_of_a_plain_tree(spark, settings):
 
     blocks = tokenize(documents(spark, rows), F.expr("doc_id % 10 = 0"), block_bytes=2_000)
     scores = score_documents(blocks, fit_tree(blocks, settings)).drop("mean_context")
-    assert_rows(scores, [(n, out, *plain.describe(text)) for (n, text), out in zip(rows, is_held_out)])
+    assert_rows(
+        scores, [(n, out, *plain.describe(text)) for (n, text), out in zip(rows, is_held_out)]
+    )
 
 
 def test_every_context_has_a_proper_distribution():

@@ -43,7 +43,9 @@ def test_odd_rows_round_trip_in_order(spark, encoder, ids_of, tmp_path):
     folder = f"{tmp_path}/a folder 100%"
     write_token_files(documents(spark, odd_rows()), encoder, folder)
     stored = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
-    expected = Counter((doc_id, np.array(ids_of(text), "<u4").tobytes()) for doc_id, text in odd_rows())
+    expected = Counter(
+        (doc_id, np.array(ids_of(text), "<u4").tobytes()) for doc_id, text in odd_rows()
+    )
     assert Counter((row.doc_id, row.ids) for row in stored) == expected
     ids = [row.doc_id for row in stored]
     assert ids == [*sorted(ids[:-3]), None, None, None]
@@ -54,7 +56,8 @@ def test_odd_rows_round_trip_in_order(spark, encoder, ids_of, tmp_path):
 def test_a_task_starts_new_files_as_they_fill(spark, encoder, tmp_path):
     docs = spark.range(5).selectExpr("id AS doc_id", "repeat(' international', 160000) AS text")
     write_token_files(docs, encoder, str(tmp_path), file_tokens=300_000)
-    assert sorted(row.n_documents for row in read_manifest(spark, str(tmp_path)).collect()) == [1, 2, 2]
+    manifest = read_manifest(spark, str(tmp_path)).collect()
+    assert sorted(row.n_documents for row in manifest) == [1, 2, 2]
     starts = read_token_files(spark, str(tmp_path)).select("doc_id", "start").collect()
     assert sorted(starts) == [(n, n * 160_001) for n in range(5)]
 
@@ -69,7 +72,9 @@ def test_any_stretch_can_be_read_and_damage_is_noticed(spark, encoder, ids_of, t
         assert tokens.read(start, end).tolist() == ids_of(text)[start:end]
 
     # Deliberately corrupted copies: cut off, and with one bit changed in each part of the file.
-    flipped = (content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :] for at in (4, 99, -40, -9))
+    flipped = (
+        content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :] for at in (4, 99, -40, -9)
+    )
     for damaged in [b"", content[:-1], *flipped]:
         with pytest.raises(DataError, match="copy is damaged"):
             TokenFile(pa.BufferReader(damaged), "copy").read_documents(slice(0, 1))

@@ -35,13 +35,17 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, str]]:
 def test_the_longest_fitting_entry_decides(spark):
     expected = {
         "http://A.Example.COM/en/x?q#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://m.www.example.com/en/": (
+            "m.www.example.com", "/en/", "www.example.com/en/", "allow"
+        ),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
         "x://net/fr/a://b": ("net", "/fr/a://b", "net/fr/", "block"),
         "://É.net#/es/": ("É.net", "", None, "allow"),
-        "http://" + "a." * 50_000 + "net/es/\n": ("a." * 50_000 + "net", "/es/\n", "net/es/", "block"),
+        "http://" + "a." * 50_000 + "net/es/\n": (
+            "a." * 50_000 + "net", "/es/\n", "net/es/", "block"
+        ),
         "example.com/en/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),

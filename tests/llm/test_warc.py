@@ -65,7 +65,9 @@ def test_each_kind_of_damage_costs_only_its_own_record():
         gzip.compress(b"not a record"): "no version line",
     }
     for damaged, problem in cases.items():
-        assert salvaged(record(0, True) + damaged + record(2, False) + record(3, True)) == [0, problem, 2, 3]
+        assert salvaged(record(0, True) + damaged + record(2, False) + record(3, True)) == [
+            0, problem, 2, 3
+        ]
     assert salvaged(plain + packed[:-9]) == [1, "gzip member is cut off"]
     assert salvaged(packed + plain[:30]) == [1, "header has no end"]
     assert salvaged(record(0, True, bytes(10**6)) + plain, 10**4) == ["gzip member is too large", 1]
@@ -80,7 +82,9 @@ def test_random_damage_never_loses_an_untouched_record(compress):
         hit = chance.sample(range(8), 3)
         for n in hit:
             start, end = sorted(chance.sample(range(len(records[n]) + 1), 2))
-            records[n] = records[n][:start] + chance.randbytes(chance.randrange(9)) + records[n][end:]
+            records[n] = (
+                records[n][:start] + chance.randbytes(chance.randrange(9)) + records[n][end:]
+            )
         stretches = SalvageReader(pa.BufferReader(b"".join(records)), 2**24)
         blocks = {stretch.record.block for stretch in stretches if stretch.record}
         assert {prose(n, 60).encode() for n in range(8) if n not in hit} <= blocks
@@ -88,10 +92,13 @@ def test_random_damage_never_loses_an_untouched_record(compress):
 
 
 def test_foreign_layouts_and_nested_records_are_read_as_they_are():
-    folded = b"WARC/1.0\r\nwarc-type: a\r\n b\r\nWARC-Record-ID: 4\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    folded = (
+        b"WARC/1.0\r\nwarc-type: a\r\n b\r\nWARC-Record-ID: 4\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    )
     shared_member = gzip.compress(record(1, False) + record(2, False))
     large = record(5, True, random.Random(1).randbytes(3 * 2**20))
-    assert salvaged(shared_member + record(3, False, record(9, False)) + folded + large) == [1, 2, 3, 4, 5]
+    nested = record(3, False, record(9, False))
+    assert salvaged(shared_member + nested + folded + large) == [1, 2, 3, 4, 5]
 
 
 @pytest.mark.usefixtures("as_if_huge")
