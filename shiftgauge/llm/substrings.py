@@ -2,8 +2,9 @@
 
 Each window of k words is an edge, from the node of its first k - 1 words to that of its last k - 1.
 
-1. Equal windows share their minimizer, the least hash among their shorter windows. Only the
-   regions whose minimizers occur in several documents enter the graph, which loses no repeat.
+1. Equal windows share their minimizer, the least hash among their shorter windows. Only the runs
+   of windows whose minimizer occurs in several documents enter the graph, which loses no repeat.
+   If all runs of a minimizer are alike, the graph cannot branch in them and each is one long edge.
 2. Edges are counted, and those that occur once are dropped.
 3. A join of the edges that arrive at each node with those that leave it finds where the repeated
    graph branches. The edges in between are compacted into one path.
@@ -17,11 +18,12 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
-from shiftgauge.llm.arrays import bounds_of, run_starts
+from shiftgauge.llm.arrays import bounds_of, ranges, run_starts
 from shiftgauge.llm.documents import DOCUMENT_TYPE, annotated, keyed_bytes
 from shiftgauge.llm.expressions import merged_spans
 from shiftgauge.llm.tables import join_salted, store, store_result
@@ -33,9 +35,12 @@ from shiftgauge.llm.tasks import (
     map_batches,
     text_chunks,
 )
-from shiftgauge.llm.words import VERBATIM, Words, window_hashes
+from shiftgauge.llm.words import VERBATIM, Words, combine, window_hashes
 from shiftgauge.operators.frames import aggregate
 
+_RUNS = "array<struct<offset: int, n_edges: int, is_uniform: boolean>>"
+_REGIONS = f"region bigint, document {DOCUMENT_TYPE}, start int, text binary, runs {_RUNS}"
+
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     reached = 1
@@ -46,8 +51,16 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _span_hashes(seeds: np.ndarray, seed: int, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each span of words, from the hashes of the ``seed``-word windows that tile it."""
+    counts = -(-sizes // seed)
+    offsets = np.minimum(seed * ranges(0, counts), np.repeat(sizes - seed, counts))
+    tiles = combine(offsets.view(np.uint64), seeds[np.repeat(firsts, counts) + offsets])
+    return np.add.reduceat(tiles, bounds_of(counts)[:-1]).view(np.int64)
+
+
 def _minimizer_runs(docs: DataFrame, window: int) -> DataFrame:
-    """The words covered by each run of consecutive windows that have the same minimizer."""
+    """Each run of consecutive windows with one minimizer: the words it covers, and their hash."""
     seed = max(2 * window // 5, 1)
 
     def work(batches: Batches) -> Iterator[Columns]:
@@ -58,75 +71,82 @@ def _minimizer_runs(docs: DataFrame, window: int) -> DataFrame:
             minimizers = _sliding_minimum(seeds, window - seed + 1)[place].view(np.int64)
             first = np.flatnonzero(run_starts(minimizers) | run_starts(row))
             start = place[first] - words.bounds[row[first]]
-            end = start + np.diff(first, append=len(place)) + window - 1
-            yield minimizers[first], chunk["document"].take(row[first]), start, end
+            sizes = np.diff(first, append=len(place)) + window - 1
+            body = _span_hashes(seeds, seed, place[first], sizes)
+            yield minimizers[first], body, chunk["document"].take(row[first]), start, start + sizes
 
-    schema = f"minimizer bigint, document {DOCUMENT_TYPE}, start int, end int"
+    schema = f"minimizer bigint, body bigint, document {DOCUMENT_TYPE}, start int, end int"
     return map_batches(keyed_bytes(docs).where("document.doc_id IS NOT NULL"), work, schema)
 
 
-def _by_document(spans: DataFrame) -> DataFrame:
-    """One row per document, with its spans united as ``starts`` and ``ends``."""
-    gathered = aggregate(spans, ["document"], spans="collect_set(struct(start, end))")
-    united = gathered.selectExpr("document", f"{merged_spans('spans')} AS united")
-    return united.select("document", "united.*")
-
-
-def _suspect_spans(docs: DataFrame, window: int) -> DataFrame:
+def _suspect_runs(docs: DataFrame, window: int) -> DataFrame:
+    """Per document, the ``start``, ``end`` and ``is_uniform`` of its shared runs, as lists."""
     runs = store(_minimizer_runs(docs, window), "minimizers")
     counted = aggregate(
         runs,
         ["minimizer"],
         weight="count(*)",
+        is_uniform="min(body) = max(body)",
         is_shared="min(document.doc_id) < max(document.doc_id)",
     )
     shared = store(counted.where("is_shared").drop("is_shared"), "shared-minimizers")
-    return _by_document(join_salted(runs, shared, "minimizer", "document, start", "left_semi"))
+    suspect = join_salted(runs, shared, "minimizer", "document, start")
+    listed = "sort_array(collect_set(struct(start, end, is_uniform)))"
+    gathered = aggregate(suspect, ["document"], runs=listed)
+    return gathered.select("document", "runs.start", "runs.end", "runs.is_uniform")
 
 
 def _regions(docs: DataFrame, window: int) -> DataFrame:
-    """The suspect spans' words, joined by single spaces.
+    """The words that overlapping suspect ``runs`` cover, joined by single spaces.
 
-    ``region`` is the coordinate of a span's first word, and the other words count on from it.
+    ``region`` is the coordinate of the first word, and the other words count on from it.
     """
 
     def work(batches: Batches) -> Iterator[Columns]:
         coordinate = first_task_id()
         for chunk, texts in text_chunks(batches):
-            starts, ends = chunk["starts"], chunk["ends"]
-            cut = zip(map(bytes.split, texts), starts.to_pylist(), ends.to_pylist())
-            excerpts = [b" ".join(words[a:b]) for words, *sides in cut for a, b in zip(*sides)]
-            lengths = ends.flatten().to_numpy() - starts.flatten().to_numpy()
-            coordinates = coordinate + bounds_of(lengths)
-            coordinate = coordinates[-1]
-            rows = np.repeat(np.arange(len(texts)), starts.value_lengths())
-            yield coordinates[:-1], chunk["document"].take(rows), starts.flatten(), excerpts
-
-    suspect = store_result(docs.sparkSession, lambda: _suspect_spans(docs, window), "suspects")
-    rows = annotated(docs, suspect, "inner").selectExpr(
-        "document", "binary(text) AS text", "starts", "ends"
-    )
-    return map_batches(rows, work, f"region bigint, document {DOCUMENT_TYPE}, start int, text binary")
+            row = np.repeat(np.arange(len(texts)), chunk["start"].value_lengths())
+            start, end = (chunk[name].flatten().to_numpy() for name in ("start", "end"))
+            first = np.flatnonzero(run_starts(row) | (start > np.roll(end, 1)))
+            bounds = np.append(first, len(row))
+            offset = start - np.repeat(start[first], np.diff(bounds))
+            fields = offset, end - start - window + 1, chunk["is_uniform"].flatten()
+            runs = pa.StructArray.from_arrays(fields, ["offset", "n_edges", "is_uniform"])
+
+            row, start, end = row[first], start[first], end[bounds[1:] - 1]
+            words = list(map(bytes.split, texts))
+            excerpts = [b" ".join(words[at][a:b]) for at, a, b in zip(row, start, end)]
+            *coordinates, coordinate = coordinate + bounds_of(end - start)
+            runs = pa.ListArray.from_arrays(bounds, runs)
+            yield coordinates, chunk["document"].take(row), start, excerpts, runs
+
+    suspect = store_result(docs.sparkSession, lambda: _suspect_runs(docs, window), "suspects")
+    rows = annotated(docs, suspect, "inner").selectExpr(*suspect.columns, "binary(text) AS text")
+    return map_batches(rows, work, _REGIONS)
 
 
 def _occurrences(regions: DataFrame, window: int) -> DataFrame:
-    """Every window of the regions as an ``edge``, with the edge that follows it there.
+    """Every ``edge`` in the regions, with the ``n_edges`` it stands for and the one that follows.
 
-    At the end of a region, its own coordinate stands in for that edge, so the graph branches.
+    At the end of a region, its own coordinate stands in for that successor, so the graph branches.
     """
 
     def work(batches: Batches) -> Iterator[Columns]:
         for chunk, texts in text_chunks(batches):
+            offset, n_edges, is_uniform = map(np.asarray, chunk["runs"].flatten().flatten())
+            pieces = np.where(is_uniform, 1, n_edges)
+            row = np.arange(len(texts)).repeat(chunk["runs"].value_lengths()).repeat(pieces)
+            offset, n_edges = ranges(offset, pieces), np.repeat(n_edges // pieces, pieces)
+
             words = Words.split(texts, VERBATIM)
-            row, place = words.windows(window)
-            edges = window_hashes(words.hashes(), window)[place].view(np.int64)
-            region = chunk["region"].to_numpy()[row]
-            is_last = place + window == words.bounds[row + 1]
-            successors = np.where(is_last, region, np.roll(edges, -1))
-            yield edges, successors, region, place - words.bounds[row]
+            edges = window_hashes(words.hashes(), window).view(np.int64)
+            place, region = words.bounds[row] + offset, chunk["region"].to_numpy()[row]
+            is_last = place + n_edges + window > words.bounds[row + 1]
+            successors = np.where(is_last, region, edges.take(place + n_edges, mode="clip"))
+            yield edges[place], n_edges, successors, region, offset
 
-    schema = "edge bigint, successor bigint, region bigint, offset int"
-    return map_batches(regions.select("region", "text"), work, schema)
+    schema = "edge bigint, n_edges int, successor bigint, region bigint, offset int"
+    return map_batches(regions.select("region", "text", "runs"), work, schema)
 
 
 def _repeated_edges(occurrences: DataFrame) -> DataFrame:
@@ -134,6 +154,7 @@ def _repeated_edges(occurrences: DataFrame) -> DataFrame:
     edges = aggregate(
         occurrences,
         ["edge"],
+        n_edges="min(n_edges)",
         coverage="count(*)",
         source="min(region + offset)",
         branches="min(successor) != max(successor)",
@@ -149,7 +170,7 @@ def _compact(edges: DataFrame) -> DataFrame:
     coordinate, which makes the join one to one however many edges meet at a popular phrase.
     """
     arriving = edges.selectExpr(
-        "source + 1 AS node", "if(branches, 0, coverage) AS coverage", "true AS arrives"
+        "source + n_edges AS node", "if(branches, 0, coverage) AS coverage", "true AS arrives"
     )
     leaving = edges.selectExpr("source AS node", "coverage", "edge")
     joined = arriving.join(leaving, ["node", "coverage"], "full")
@@ -177,7 +198,8 @@ def _read_at_source(regions: DataFrame, visits: DataFrame, window: int) -> DataF
 
     listed = aggregate(visits, ["region"], visits="collect_list(struct(offset, n_edges))")
     schema = f"digest binary, document {DOCUMENT_TYPE}, start int, end int"
-    return map_batches(regions.join(listed.hint("shuffle_hash"), "region"), work, schema)
+    located = regions.drop("runs").join(listed.hint("merge"), "region")
+    return map_batches(located, work, schema)
 
 
 def _repeats(docs: DataFrame, window: int) -> DataFrame:
@@ -187,13 +209,20 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
     paths = store_result(
         docs.sparkSession, lambda: _compact(store(_repeated_edges(occurrences), "edges")), "paths"
     )
-    visits = join_salted(occurrences, paths, "edge", "region, offset")
+    visits = join_salted(occurrences.drop("n_edges"), paths, "edge", "region, offset")
     spans = store(_read_at_source(regions, visits, window), "spans")
     sources = aggregate(spans, ["digest"], weight="count(*)", source_id="min(document.doc_id)")
     verified = join_salted(spans, store(sources, "sources"), "digest", "document, start")
     return verified.where("source_id < document.doc_id").drop("digest", "weight")
 
 
+def _by_document(spans: DataFrame) -> DataFrame:
+    """One row per document, with its spans united as ``starts`` and ``ends``."""
+    gathered = aggregate(spans, ["document"], spans="collect_set(struct(start, end))")
+    united = gathered.selectExpr("document", f"{merged_spans('spans')} AS united")
+    return united.select("document", "united.*")
+
+
 def find_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """The repeated paths: words ``start`` to ``end`` of ``doc_id`` also occur in ``source_id``.
 
@@ -209,10 +238,10 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """Remove every word in a window that also occurs in a document with a smaller ``doc_id``.
 
     Returns each row's ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the remaining words
-    joined by single spaces. Words are separated by ASCII white space and compared unchanged. Windows
-    are judged on the input, so a repeat within one document stays. Rows with the same id do not
-    affect each other, and a row with a null id neither loses words nor makes another lose them.
-    A null text has no words.
+    joined by single spaces. Words are separated by ASCII white space and compared unchanged.
+    Windows are judged on the input, so a repeat within one document stays. Rows with the same id do
+    not affect each other, and a row with a null id neither loses words nor makes another lose them.
+    A null or empty text has no words, and an empty table gives an empty result.
     """
 
     def cut(batches: Batches) -> Iterator[Columns]:
@@ -227,9 +256,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
                 remainders.append(b" ".join(words))
             yield chunk["doc_id"], n_words, n_removed, remainders
 
-    removed = store_result(docs.sparkSession, lambda: _by_document(_repeats(docs, window)), "removed")
-    rows = annotated(docs, removed).selectExpr(
+    spans = store_result(docs.sparkSession, lambda: _by_document(_repeats(docs, window)), "removed")
+    rows = annotated(docs, spans).selectExpr(
         "document.doc_id", "binary(text) AS text", "starts", "ends"
     )
-    remaining = map_batches(rows, cut, "doc_id bigint, n_words bigint, n_removed bigint, text binary")
-    return remaining.withColumn("text", F.col("text").cast("string"))
+    schema = "doc_id bigint, n_words bigint, n_removed bigint, text binary"
+    return map_batches(rows, cut, schema).withColumn("text", F.col("text").cast("string"))
