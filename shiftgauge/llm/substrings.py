@@ -27,14 +27,7 @@ from shiftgauge.llm.arrays import bounds_of, ranges, run_starts
 from shiftgauge.llm.documents import DOCUMENT_TYPE, annotated, keyed_bytes
 from shiftgauge.llm.expressions import merged_spans
 from shiftgauge.llm.tables import join_salted, store, store_result
-from shiftgauge.llm.tasks import (
-    TASK_ID_BITS,
-    Batches,
-    Columns,
-    first_task_id,
-    map_batches,
-    text_chunks,
-)
+from shiftgauge.llm.tasks import Batches, Columns, first_task_id, map_batches, text_chunks
 from shiftgauge.llm.words import VERBATIM, Words, combine, window_hashes
 from shiftgauge.operators.frames import aggregate
 
@@ -150,13 +143,14 @@ def _occurrences(regions: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_edges(occurrences: DataFrame) -> DataFrame:
-    """Each edge that occurs twice or more, with the least coordinate where it does."""
+    """Each edge that occurs twice or more, with its least coordinate and that one's region."""
     edges = aggregate(
         occurrences,
         ["edge"],
         n_edges="min(n_edges)",
         coverage="count(*)",
         source="min(region + offset)",
+        home="min(region)",
         branches="min(successor) != max(successor)",
     )
     return edges.where("coverage > 1")
@@ -170,14 +164,12 @@ def _compact(edges: DataFrame) -> DataFrame:
     coordinate, which makes the join one to one however many edges meet at a popular phrase.
     """
     arriving = edges.selectExpr(
-        "source + n_edges AS node", "if(branches, 0, coverage) AS coverage", "true AS arrives"
+        "home", "source + n_edges AS node", "if(branches, 0, coverage) AS coverage", "1 AS arrives"
     )
-    leaving = edges.selectExpr("source AS node", "coverage", "edge")
-    joined = arriving.join(leaving, ["node", "coverage"], "full")
+    leaving = edges.selectExpr("home", "source AS node", "coverage", "edge")
+    joined = arriving.join(leaving, ["home", "node", "coverage"], "full")
     junctions = joined.where("arrives IS NULL OR edge IS NULL")
-    along_source = Window.partitionBy(F.shiftright("node", TASK_ID_BITS)).orderBy(
-        "node", F.col("edge").isNotNull()
-    )
+    along_source = Window.partitionBy("home").orderBy("node", F.col("edge").isNotNull())
     measured = junctions.withColumn("n_edges", F.lead("node").over(along_source) - F.col("node"))
     return measured.where("edge IS NOT NULL").selectExpr("edge", "n_edges", "coverage AS weight")
 

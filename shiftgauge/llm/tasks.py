@@ -24,7 +24,7 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 # Each task numbers things in a range of its own, this many bits wide.
-TASK_ID_BITS = 40
+_TASK_ID_BITS = 40
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
@@ -79,7 +79,7 @@ def map_batches(
 
 def first_task_id() -> int:
     """The start of a range of numbers that no other task of the stage uses."""
-    return TaskContext.get().partitionId() << TASK_ID_BITS
+    return TaskContext.get().partitionId() << _TASK_ID_BITS
 
 
 def rebatch(
