@@ -78,8 +78,10 @@ class SuffixTree:
     root_mass: float
 
 
-def _training_pools(blocks: DataFrame, size: int, train_tokens: int, work, schema: str) -> DataFrame:
-    """Apply ``work`` to the training tokens in pools of about ``size``, however small the blocks."""
+def _training_pools(
+    blocks: DataFrame, size: int, train_tokens: int, work, schema: str
+) -> DataFrame:
+    """Apply ``work`` to the training tokens in pools of about ``size``, whatever the blocks."""
 
     def run(batches: Batches) -> Iterator[Columns]:
         def sizes(batch: pa.RecordBatch) -> np.ndarray:
@@ -112,7 +114,7 @@ def _frequent_in_pool(tokens: Tokens, max_depth: int, share: float) -> Iterator[
 
 
 def _count_in_pool(tokens: Tokens, candidates: pd.Index, max_depth: int) -> np.ndarray:
-    """How often each candidate occurs. A frequent gram's parent is frequent, so only those go on."""
+    """How often each candidate occurs. A frequent gram's parent is frequent, so only they go on."""
     words, reach = tokens.hashes(), tokens.context_lengths()
     counts = np.zeros(len(candidates), np.int64)
     grams, places = words, np.arange(len(words))
@@ -157,26 +159,34 @@ def _frequent_grams(blocks: DataFrame, train_tokens: int, least: int, max_depth:
     return counted.join(F.broadcast(candidates), "gram")
 
 
+def _steady_sum(small_value: str) -> str:
+    """A sum that does not depend on the order of the rows."""
+    return f"double(sum(CAST({small_value} AS DECIMAL(28, 25))))"
+
+
 def _estimate(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
     """The smoothed distributions of one depth, each tested against its parent's.
 
     A context is a gram of the depth before, so ``shorter`` gives its count and its parent too.
     """
     parents = shorter.selectExpr("gram AS parent_gram", "probability AS inherited", "at_root")
-    contexts = shorter.selectExpr("gram AS context", "count AS seen", "parent_gram AS parent_context")
-    prior = double(settings.prior)
-    rows = derive(
-        grams.join(F.broadcast(parents), "parent_gram").join(F.broadcast(contexts), "context"),
-        probability=f"(count - {double(settings.discount)} + {prior} * inherited) / (seen + {prior})",
+    context = shorter.selectExpr(
+        "gram AS context", "count AS seen", "parent_gram AS parent_context"
     )
-    node = "OVER (PARTITION BY context ORDER BY gram ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    prior, discount = double(settings.prior), double(settings.discount)
     rows = derive(
+        grams.join(F.broadcast(parents), "parent_gram").join(F.broadcast(context), "context"),
+        probability=f"(count - {discount} + {prior} * inherited) / (seen + {prior})",
+    )
+    nodes = aggregate(
         rows,
-        rest=f"1 - sum(probability) {node}",
-        backoff=f"(1 - sum(probability) {node}) / (1 - sum(inherited) {node})",
-        own_divergence=f"sum(probability * ln(probability / inherited)) {node}",
-        estimates=f"count(*) {node}",
+        ["context"],
+        rest=f"1 - {_steady_sum('probability')}",
+        inherited_rest=f"1 - {_steady_sum('inherited')}",
+        own_divergence=_steady_sum("probability * ln(probability / inherited)"),
+        estimates="count(*)",
     )
+    rows = derive(rows.join(F.broadcast(nodes), "context"), backoff="rest / inherited_rest")
     gain = "seen * (own_divergence + rest * ln(backoff))"
     passes = f"{gain} >= {double(settings.min_gain)} * estimates AS passes"
     return rows.selectExpr(*_GRAM, "count", "probability", "at_root", "backoff", passes)
@@ -236,7 +246,7 @@ class _Level:
 
 
 def _descend(tokens: Tokens, levels: list[_Level]) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's gain over the root in its longest retained context, and that context's length."""
+    """Each token's gain over the root in its longest retained context, and the length of that."""
     words, reach = tokens.hashes(), tokens.context_lengths()
     gains, depths = np.zeros(len(words)), np.zeros(len(words), np.int32)
     grams, places = words, np.arange(len(words))
@@ -290,6 +300,8 @@ def score_documents(blocks: DataFrame, tree: SuffixTree) -> DataFrame:
 
     # A word asks once per block, so even the commonest is a sliver of one task's rows.
     asked = blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
-    known = asked.join(tree.vocabulary.hint("shuffle_hash"), "word")
+    known = asked.join(tree.vocabulary.hint("merge"), "word")
     answers = known.selectExpr("block AS asker", "slot", "count").groupBy("asker")
-    return blocks.drop("counts").groupBy("block").cogroup(answers).applyInArrow(score_block, _SCORES)
+    return blocks.drop("counts").groupBy("block").cogroup(answers).applyInArrow(
+        score_block, _SCORES
+    )
