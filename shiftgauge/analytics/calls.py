@@ -12,7 +12,7 @@ from shiftgauge.functions.dates import week_start
 from shiftgauge.functions.sql import constant
 from shiftgauge.operators.frames import aggregate, derive, literal_table, spread
 from shiftgauge.operators.lookup import Lookup
-from shiftgauge.quality.cleaning import CleanFeeds, paired_name
+from shiftgauge.quality.cleaning import TEXT_HASH, CleanFeeds, paired_name
 from shiftgauge.quality.imputation import apply_fills
 from shiftgauge.schema import CALL_PAIR, CALLS, ROW_NO, TRANSCRIPTS
 
@@ -75,7 +75,8 @@ def keywords_per_call(
     stand_in = literal_table(clean.spark, [(fill.value,)], "text string")
     fill_hits = F.lit(_with_keywords(stand_in, "text", keywords).first().keywords)
     own_hits = F.col(paired_name(TRANSCRIPTS, "keywords"))
-    hits = F.when(F.isnull("transcript_text"), fill_hits).otherwise(own_hits).alias("keywords")
+    lacks_text = F.isnull(paired_name(TRANSCRIPTS, TEXT_HASH))
+    hits = F.when(lacks_text, fill_hits).otherwise(own_hits).alias("keywords")
     calls = apply_fills(clean.kept_pairs, clean.fills[CALLS.name])
     return calls.select("agent_id", "call_date", "acw_seconds", hits)
 

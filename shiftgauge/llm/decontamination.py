@@ -47,6 +47,7 @@ def build_index(docs: DataFrame, segment_bytes: int = 8 * 2**20) -> DataFrame:
     A segment has two kinds of rows. Those with a ``term`` hold its ascending ``positions`` in the
     segment, as 32-bit integers. Those with a ``slot`` list the segment's documents in order.
     """
+    check_integer("segment_bytes", segment_bytes, 1)
 
     def work(batches: Batches) -> Iterator[Columns]:
         chunks = text_chunks(batches, segment_bytes)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shiftgauge.llm.arrays import slices
+from shiftgauge.llm.arrays import bounds_of
 from shiftgauge.sources import files
 from shiftgauge.sources.scratch import shared_folder
 
@@ -85,16 +85,16 @@ def first_task_id() -> int:
 def rebatch(
     batches: Batches, sizes: Callable[[pa.RecordBatch], np.ndarray], limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows into batches whose ``sizes`` add up to about ``limit``; no row is divided."""
-    waiting, size = [], 0
+    """Regroup rows into batches that end with the row at which their ``sizes`` reach ``limit``."""
+    waiting, room = [], limit
     for batch in batches:
-        row_sizes = sizes(batch)
-        for part in slices(row_sizes, limit):
-            waiting.append(batch[part])
-            size += row_sizes[part].sum()
-            if 2 * size >= limit:
-                yield pa.concat_batches(waiting)
-                waiting, size = [], 0
+        bounds, start = bounds_of(sizes(batch)), 0
+        while (stop := int(bounds.searchsorted(bounds[start] + room))) <= len(batch):
+            yield pa.concat_batches([*waiting, batch[start:stop]])
+            waiting, room, start = [], limit, stop
+        if start < len(batch):
+            waiting.append(batch[start:])
+            room -= bounds[-1] - bounds[start]
     if waiting:
         yield pa.concat_batches(waiting)
 

@@ -55,6 +55,9 @@ FATE = "_fate"
 ORPHAN_AGENT = "orphan_agent"
 UNMATCHED_PAIR = "unmatched_pair"
 
+# The column that survivors have in place of their feed's one long text.
+TEXT_HASH = "_text_hash"
+
 # The two feeds that are cleaned together, and all that it takes to clean either of them.
 PAIRED_FEEDS = ("calls", "transcripts")
 CALL_FEEDS = ("agents", *PAIRED_FEEDS)
@@ -92,15 +95,16 @@ def _carried(raw: DataFrame, feed: Feed, columns: Collection[str] | None) -> Dat
     return rows.selectExpr(*map(identifier, dict.fromkeys([*feed.keys[0], ROW_NO, *carried])))
 
 
-def _long_texts(rows: DataFrame, feed: Feed) -> list[str]:
-    return [rule.name for rule in feed.rules if rule.long_text and rule.name in rows.columns]
+def _stored_name(rule: ColumnRule) -> str:
+    return TEXT_HASH if rule.long_text else rule.name
 
 
 def surviving_rows(raw: DataFrame, feed: Feed, columns: Collection[str] | None = None) -> DataFrame:
     """The complete rows that come first under every key, with gaps open and long text as a hash."""
     rows = _carried(raw, feed, columns)
-    rows = derive(rows, **{name: text_hash(name) for name in _long_texts(rows, feed)})
     for rule in feed.rules:
+        if rule.long_text and rule.name in rows.columns:
+            rows = derive(rows, **{TEXT_HASH: text_hash(rule.name)}).drop(rule.name)
         if rule.kind is Kind.WHOLE and rule.name in feed.required:
             rows = derive(rows, **{rule.name: f"bigint(rint({rule.name}))"})
     for key in feed.keys:
@@ -183,17 +187,18 @@ class CleanFeeds:
         self._find_fills(self._joined, list(sides))
 
     def _fillable(self, feed: Feed) -> list[ColumnRule]:
-        return [rule for rule in feed.fillable if rule.name in self.survivors[feed.name].columns]
+        stored = self.survivors[feed.name].columns
+        return [rule for rule in feed.fillable if _stored_name(rule) in stored]
 
     def _tally(self, feed: Feed) -> DataFrame:
-        columns = [rule.name for rule in self._fillable(feed)]
-        gaps = array_of(f"count_if({column} IS NULL)" for column in columns)
+        rules = self._fillable(feed)
+        gaps = array_of(f"count_if({_stored_name(rule)} IS NULL)" for rule in rules)
         return aggregate(
-            self.survivors[feed.name],
-            [f"{constant(feed.name)} AS table_name", f"{FATE} AS fate"],
+            self.survivors[feed.name].withColumnRenamed(FATE, "fate"),
+            ["fate"],
             survivors="count(*)",
-            gaps=f"map_from_arrays({text_array(columns)}, {gaps})",
-        )
+            gaps=f"map_from_arrays({text_array(rule.name for rule in rules)}, {gaps})",
+        ).selectExpr(f"{constant(feed.name)} AS table_name", "*")
 
     def _find_fills(self, stored: DataFrame, feeds: list[Feed]) -> None:
         """Count the gaps in a stored table's feeds, and find fills for the columns with any."""
@@ -213,7 +218,7 @@ class CleanFeeds:
     def _text_fill(self, feed: Feed, rule: ColumnRule) -> Fill:
         survivors = self.survivors[feed.name]
         texts = self._read_again(feed, survivors).select(rule.name)
-        return Fill.from_statistic(rule, commonest_text(texts, survivors.select(rule.name)))
+        return Fill.from_statistic(rule, commonest_text(texts, survivors.select(TEXT_HASH)))
 
     def _read_again(self, feed: Feed, chosen: DataFrame) -> DataFrame:
         """The chosen survivors with their text: the raw rows, less the row numbers that lost."""
@@ -229,13 +234,13 @@ class CleanFeeds:
     def table(self, name: str) -> DataFrame:
         """One cleaned feed."""
         rows = self.kept(name)
-        if _long_texts(rows, FEEDS[name]):
+        if TEXT_HASH in rows.columns:
             rows = self._read_again(FEEDS[name], rows)
         return apply_fills(rows, self.fills[name])
 
     def _filled_without_text(self, rows: DataFrame, *names: str) -> DataFrame:
         fills = [fill for name in names for fill in self.fills[name]]
-        narrow = rows.drop(*(fill.rule.name for fill in fills if fill.rule.long_text))
+        narrow = rows.drop(TEXT_HASH, paired_name(TRANSCRIPTS, TEXT_HASH))
         return apply_fills(narrow, [fill for fill in fills if not fill.rule.long_text])
 
     def tables_without_text(self) -> dict[str, DataFrame]:

@@ -7,6 +7,7 @@ import random
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from shiftgauge.llm import tokens
 from shiftgauge.llm.components import connected_components
 from shiftgauge.llm.expressions import covered, merged_spans, running_sums
 from shiftgauge.llm.tables import join_salted
+from shiftgauge.llm.tasks import rebatch
 from shiftgauge.llm.words import LOWER_CASE, Words, window_hashes
 from shiftgauge.operators.frames import literal_table
 from tests.llm.corpora import folded, prose, windows_of, words_of
@@ -66,6 +68,13 @@ def test_other_kinds_of_tokenizer_get_whole_texts(spark):
     assert encoded(tokens.Encoder.load(spark, path, end_id=7), [text, ""]) == [[*expected, 7], [7]]
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 2, 3, 100])
+def test_regrouping_does_not_depend_on_the_incoming_batches(rows_per_batch):
+    batches = pa.table({"size": [4, 6, 0, 3, 30, 9, 0, 2, 1]}).to_batches(rows_per_batch)
+    groups = rebatch(batches, lambda batch: batch["size"].to_numpy(), 10)
+    assert [group["size"].to_pylist() for group in groups] == [[4, 6], [0, 3, 30], [9, 0, 2], [1]]
+
+
 def test_running_sums_of_every_length(spark):
     arrays = [list(range(3, 3 + length)) for length in range(20)]
     table = literal_table(spark, [[values] for values in arrays], "a array<int>")

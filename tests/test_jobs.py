@@ -24,7 +24,7 @@ from shiftgauge.quality.cleaning import CleanFeeds
 from shiftgauge.schema import FEEDS
 from shiftgauge.sources.csv_files import read_csv
 from shiftgauge.sources.journal import Journal
-from shiftgauge.sources.scratch import shared_folder
+from shiftgauge.sources.scratch import scratch_path
 from tests.building import feed_rows, write_folder
 from tests.comparing import assert_matches_sql, assert_rows, defined
 
@@ -166,7 +166,8 @@ def test_the_model_page_names_every_malformed_part(spark, release, tmp_path):
 
 def test_a_stage_leaves_nothing_in_the_shared_folder(spark, messy, tmp_path):
     def scratch_tables() -> set[Path]:
-        return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/*"))
+        """Those of this application; others may be using the shared folder at the same time."""
+        return set(Path(scratch_path(spark, "unused").removeprefix("file:")).parent.iterdir())
 
     before = scratch_tables()
     assert run_preprocess(spark, messy, tmp_path).table("transcripts").count() > 0
