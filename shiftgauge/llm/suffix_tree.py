@@ -302,6 +302,5 @@ def score_documents(blocks: DataFrame, tree: SuffixTree) -> DataFrame:
     asked = blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
     known = asked.join(tree.vocabulary.hint("merge"), "word")
     answers = known.selectExpr("block AS asker", "slot", "count").groupBy("asker")
-    return blocks.drop("counts").groupBy("block").cogroup(answers).applyInArrow(
-        score_block, _SCORES
-    )
+    answered = blocks.drop("counts").groupBy("block").cogroup(answers)
+    return answered.applyInArrow(score_block, _SCORES)

@@ -142,9 +142,7 @@ def write_token_files(
     In each block, ``percentile`` percent of the ids fit the packed width. A task starts a new file
     once one holds ``file_tokens``. A null or empty text is stored as its end id. Null ids come
     last, rows with equal ids are ordered by a hash of their texts, and repeated rows are stored
-    once each. An empty table gives only a manifest. The texts are shuffled once, and tokenized
-    after
-    that.
+    once each. An empty table gives only a manifest. The texts are shuffled once, then tokenized.
     """
     if not 0 < percentile <= 100:
         raise ValueError(f"percentile must be above 0 and at most 100, not {percentile!r}")

@@ -78,9 +78,8 @@ def _parsed(urls: DataFrame, *keep: str) -> DataFrame:
         rf"transform(regexp_extract_all(lower({part}), '\\p{{L}}+', 0), word -> '{part}:' || word)"
         for part in ("host", "path", "query")
     )
-    return (
-        parts.withColumn("tokens", F.array_distinct(F.concat(*map(F.expr, tokens)))).drop("query")
-    )
+    distinct = F.array_distinct(F.concat(*map(F.expr, tokens)))
+    return parts.withColumn("tokens", distinct).drop("query")
 
 
 class _InvertedIndex:
@@ -179,11 +178,9 @@ def mine_rules(labelled: DataFrame, settings: Mining = Mining()) -> list[Associa
     Without enough examples there are no rules. Their number is bounded by the settings: at most
     2 ^ ``tokens_per_example`` / ``min_support``.
     """
-    distinct = labelled.select("url", "verdict").where(
-        F.col("verdict").isin(ALLOW, BLOCK)
-    ).distinct()
+    decided = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
     with temporary_tables(labelled.sparkSession):
-        distinct = store(distinct, "labels")
+        distinct = store(decided.distinct(), "labels")
         drawn = F.pmod(F.xxhash64("url"), max(distinct.count(), 1)) < settings.max_examples
         examples = store(_parsed(distinct.where(drawn), "verdict").drop("host", "path"), "examples")
         size = examples.count()

@@ -81,9 +81,8 @@ def _revisits(pages: DataFrame) -> DataFrame:
     )
     repeated = store(payloads.where("weight > 1"), "repeated-payloads")
     joined = join_salted(digests.drop("url"), repeated, "digest", "page")
-    return joined.where("NOT page.page_id <=> original.page_id").select(
-        "page", "original"
-    ).distinct()
+    others = joined.where("NOT page.page_id <=> original.page_id")
+    return others.select("page", "original").distinct()
 
 
 def _write_file(path: str, records: Iterable[bytes], limit: int) -> int:
