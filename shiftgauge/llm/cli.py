@@ -17,7 +17,7 @@ from shiftgauge.llm.jaccard_tiles import Similarity
 from shiftgauge.llm.line_quality import clean_documents
 from shiftgauge.llm.packing import pack as pack_documents
 from shiftgauge.llm.personal_data import redact
-from shiftgauge.llm.substrings import remove_repeated_spans
+from shiftgauge.llm.substrings import trim_documents
 from shiftgauge.llm.suffix_tree import fit_tree, score_documents
 from shiftgauge.llm.token_blocks import tokenize
 from shiftgauge.llm.token_files import write_token_files
@@ -55,7 +55,7 @@ def dedupe(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def trim(spark: SparkSession, given: Namespace) -> DataFrame:
     """Remove the passages that a document with a smaller id already holds."""
-    return remove_repeated_spans(spark.read.parquet(given.input), given.passage_words)
+    return trim_documents(spark.read.parquet(given.input), given.passage_words)
 
 
 def decontaminate(spark: SparkSession, given: Namespace) -> DataFrame:

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
+from shiftgauge.functions.sql import constant
 from shiftgauge.llm.arrays import bounds_of, ranges, run_starts
-from shiftgauge.llm.documents import DOCUMENT_TYPE, annotated, keyed_bytes
-from shiftgauge.llm.expressions import merged_spans
+from shiftgauge.llm.documents import DOCUMENT_TYPE, annotated, keyed_bytes, rewritten
+from shiftgauge.llm.expressions import let, merged_spans
 from shiftgauge.llm.tables import join_salted, store, store_result
 from shiftgauge.llm.tasks import Batches, Columns, first_task_id, map_batches, text_chunks
 from shiftgauge.llm.words import VERBATIM, Words, combine, window_hashes
@@ -33,6 +34,7 @@ from shiftgauge.operators.frames import aggregate
 
 _RUNS = "array<struct<offset: int, n_edges: int, is_uniform: boolean>>"
 _REGIONS = f"region bigint, document {DOCUMENT_TYPE}, start int, text binary, runs {_RUNS}"
+_WORD_AND_SPACE = constant(r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+")
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -215,6 +217,10 @@ def _by_document(spans: DataFrame) -> DataFrame:
     return united.select("document", "united.*")
 
 
+def _removals(docs: DataFrame, window: int) -> DataFrame:
+    return store_result(docs.sparkSession, lambda: _by_document(_repeats(docs, window)), "removed")
+
+
 def find_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """The repeated paths: words ``start`` to ``end`` of ``doc_id`` also occur in ``source_id``.
 
@@ -248,9 +254,23 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
                 remainders.append(b" ".join(words))
             yield chunk["doc_id"], n_words, n_removed, remainders
 
-    spans = store_result(docs.sparkSession, lambda: _by_document(_repeats(docs, window)), "removed")
-    rows = annotated(docs, spans).selectExpr(
+    rows = annotated(docs, _removals(docs, window)).selectExpr(
         "document.doc_id", "binary(text) AS text", "starts", "ends"
     )
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text binary"
     return map_batches(rows, cut, schema).withColumn("text", F.col("text").cast("string"))
+
+
+def trim_documents(docs: DataFrame, window: int = 50) -> DataFrame:
+    """All rows with their own columns, less the words that ``remove_repeated_spans`` removes.
+
+    A word goes with the white space after it, so what remains keeps its line breaks. A text that
+    loses nothing is unchanged, a null one included, and one that loses every word is empty.
+    """
+    start = "coalesce(get(ends, at - 1), 0)"
+    gap = f"slice(words, {start} + 1, stop - {start})"
+    gaps = f"transform(array_append(starts, size(words)), (stop, at) -> {gap})"
+    words = f"regexp_extract_all(text, {_WORD_AND_SPACE}, 0)"
+    remainder = let("words", words, f"array_join(flatten({gaps}), '')")
+    rows = annotated(docs, _removals(docs, window))
+    return rewritten(rows, f"if(starts IS NULL, text, {remainder})")

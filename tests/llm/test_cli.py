@@ -36,7 +36,8 @@ def test_one_command_reads_what_another_wrote(spark, run, ids_of):
     sequences = spark.read.parquet(run("pack", "clean", tokenizer, "--capacity=64"))
     assert sequences.selectExpr("sum(n_tokens)", "max(n_tokens)").first() == (2 * n_tokens, 64)
     scores = spark.read.parquet(run("score", "docs", f"--training={cleaned}"))
-    assert set(bag(scores, "doc_id", "n_tokens", "n_known")) == {(1, 61, 61), (2, 63, 61), (3, 1, 1)}
+    counts = bag(scores, "doc_id", "n_tokens", "n_known")
+    assert set(counts) == {(1, 61, 61), (2, 63, 61), (3, 1, 1)}
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,8 @@ from collections import Counter
 import pytest
 
 from shiftgauge.llm.queries import repeated_passages
-from shiftgauge.llm.substrings import find_repeated_spans, remove_repeated_spans
+from shiftgauge.llm.substrings import find_repeated_spans, remove_repeated_spans, trim_documents
+from shiftgauge.operators.frames import literal_table
 from tests.llm.corpora import bag, documents, odd_rows, prose, windows_of, words_of
 
 
@@ -65,6 +66,21 @@ def test_a_nonbranching_repeat_is_one_span_and_a_branch_divides_it(spark):
     ]
 
 
+def test_trimmed_documents_keep_their_columns_and_line_breaks(spark):
+    before_and_after = [
+        (" a b\nc  d ", " a b\nc  d "),
+        ("one\n\na b c two\tthree\nb c d", "one\n\ntwo\tthree\n"),
+        ("a b c\né 😀", "é 😀"),
+        ("a b c d", ""),
+        ("", ""),
+        (None, None),
+    ]
+    rows = [(n, text, "own") for n, (text, _) in enumerate(before_and_after)]
+    docs = literal_table(spark, rows, "doc_id bigint, text string, starts string")
+    expected = Counter((n, text, "own") for n, (_, text) in enumerate(before_and_after))
+    assert bag(trim_documents(docs, window=3)) == expected
+
+
 def test_no_documents(spark):
     assert remove_repeated_spans(documents(spark, [])).count() == 0
 
