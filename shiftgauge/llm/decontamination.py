@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_integer
-from shiftgauge.llm.arrays import binary_array, binary_values, bounds_of, ranges
+from shiftgauge.llm.arrays import binary_array, binary_values, bounds_of, ranges, slices
 from shiftgauge.llm.documents import DOCUMENT_TYPE, TEXT_BYTES, annotated, keyed_bytes
 from shiftgauge.llm.expressions import covered
 from shiftgauge.llm.postings import Phrases, PostingLists
@@ -27,6 +27,7 @@ from shiftgauge.llm.tasks import (
     arrow_schema,
     first_task_id,
     map_batches,
+    release_memory,
     ship_library,
     text_chunks,
 )
@@ -39,6 +40,24 @@ _INDEX = f"""
 _MATCHES = """
     segment bigint, slot int, doc_id bigint, item_id string, start int, end int, is_exact boolean
 """
+_SPLIT_BYTES = 2**20
+
+
+def _invert(texts: list[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The distinct terms of some texts, the positions of each, and every text's number of words."""
+    # Splitting takes many times the size of its input, so it is done a little at a time.
+    terms, counts = [], []
+    for part in slices(np.fromiter(map(len, texts), np.int64), _SPLIT_BYTES):
+        words = Words.split(texts[part], ALPHANUMERIC)
+        terms.append(words.terms())
+        counts.append(words.counts)
+    terms = pa.concat_arrays(terms).dictionary_encode()
+    numbers = terms.indices.to_numpy()
+    postings = np.left_shift(numbers, 32, dtype=np.int64)
+    postings |= np.arange(len(postings), dtype=np.uint32)
+    postings.sort()
+    lists = binary_array(postings.astype("<u4"), bounds_of(np.bincount(numbers)))
+    return terms.dictionary, lists, np.concatenate(counts)
 
 
 def build_index(docs: DataFrame, segment_bytes: int = 8 * 2**20) -> DataFrame:
@@ -52,15 +71,11 @@ def build_index(docs: DataFrame, segment_bytes: int = 8 * 2**20) -> DataFrame:
     def work(batches: Batches) -> Iterator[Columns]:
         chunks = text_chunks(batches, segment_bytes)
         for segment, (chunk, texts) in enumerate(chunks, first_task_id()):
-            words = Words.split(texts, ALPHANUMERIC)
-            coded = words.terms().dictionary_encode()
-            terms = coded.indices.to_numpy().astype(np.int64)
-            positions = np.sort(terms << 32 | np.arange(len(terms))).astype("<u4")
-            lists = binary_array(positions, bounds_of(np.bincount(terms)))
+            terms, lists, n_words = _invert(texts)
             absent = pa.nulls(len(lists))
-            yield np.full(len(lists), segment), coded.dictionary, lists, absent, absent, absent
+            yield np.full(len(lists), segment), terms, lists, absent, absent, absent
             absent, slots = pa.nulls(len(texts)), np.arange(len(texts))
-            listed = slots, chunk["document"], words.counts
+            listed = slots, chunk["document"], n_words
             yield np.full(len(texts), segment), absent, absent, *listed
 
     return map_batches(keyed_bytes(docs), work, _INDEX)
@@ -107,6 +122,7 @@ def _search_block(index: DataFrame, items: pa.Table, window: int, slop: int) ->
     def search(segment: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in _search_segment(pa.Table.from_batches(segment), *shared.value, slop):
             yield pa.record_batch(list(columns), schema=fields)
+        release_memory()
 
     return (
         index.join(F.broadcast(terms), "term", "left")

@@ -120,7 +120,7 @@ def pack(
 
     def work(batches: Batches) -> Iterator[Columns]:
         packer, numbers = _Packer(capacity, max_padding), count(first_task_id())
-        for chunk, texts in text_chunks(batches, 4 * 2**20):
+        for chunk, texts in text_chunks(batches, 2 * 2**20):
             ids, bounds = encoder.encode(texts)
             closed = (
                 sequence

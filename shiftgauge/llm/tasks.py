@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -56,6 +58,17 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Workers outlive their tasks, and Arrow and the C library each keep what they once needed. Left
+    alone, a worker would hold the peaks of all earlier steps while the next one adds its own.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -71,8 +84,9 @@ def map_batches(
     fields = arrow_schema(schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch(list(columns), schema=fields)
+        release_memory()
+        yield from (pa.record_batch(list(columns), schema=fields) for columns in work(batches))
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
