@@ -127,3 +127,14 @@ def test_the_corpus_report_equals_a_plain_search(spark, small, sample):
     )
     assert bag(benchmark_overlap(spark, small).drop("n_near")) == expected
     assert any(row[-1] for row in expected)
+
+
+def test_positions_run_on_through_a_segment_of_several_megabytes(spark):
+    passage = "one two three four five six seven eight nine ten"
+    filler = f"{'x' * 999} " * 1100
+    rows = [(1, passage), (2, filler + passage), (3, None), (4, filler), (5, f"so {passage}")]
+    measured = measure_contamination(
+        documents(spark, rows).coalesce(1), benchmark(spark, [(7, passage)])
+    )
+    found = {row.doc_id: (row.n_words, row.n_hit) for row in measured.collect()}
+    assert found == {1: (10, 10), 2: (1110, 10), 3: (0, 0), 4: (1100, 0), 5: (11, 10)}
