@@ -7,28 +7,26 @@ context without its oldest word. A node is retained only if its distribution div
 from its parent's, or a longer context needs it. Each token is scored by the longest retained suffix
 of what precedes it.
 
-Words and word sequences ("grams") are identified by 64-bit hashes.
+Words and word sequences ("grams") are identified by 64-bit hashes. The deeper nodes grow with the
+corpus too, so they also stay distributed, and each block of tokens joins the ones it needs.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftgauge.errors import check_amount, check_integer
 from shiftgauge.functions.sql import double
 from shiftgauge.llm.arrays import bounds_of
-from shiftgauge.llm.tables import store, store_result
-from shiftgauge.llm.tasks import Batches, Columns, arrow_schema, map_batches, rebatch, ship_library
+from shiftgauge.llm.grams import frequent_grams, look_up, token_values
+from shiftgauge.llm.tables import store, store_result, total
+from shiftgauge.llm.tasks import arrow_schema, release_memory
 from shiftgauge.llm.token_blocks import Tokens
-from shiftgauge.llm.words import combine
 from shiftgauge.operators.frames import aggregate, derive, union_all
 
 _GRAM = ["depth", "gram", "context", "parent_gram", "parent_context"]
@@ -37,21 +35,25 @@ _SCORES = """
     base_score double, score double, mean_context double
 """
 
+# What a gram is looked up for: its own count or estimate, and its back-off weight as a context.
+_KINDS = _OWN, _BACKOFF = 0, 1
+
+# The blocks are scored in this many turns, so that the disk holds only one turn's lookups.
+_TURNS = 2
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How the tree is grown.
 
-    A context of up to ``max_depth`` words gets an estimate for a word if the two together make up
-    ``min_share`` of the training tokens and occur ``min_count`` times. So each depth has at most
-    1 / ``min_share`` estimates, which bounds what is broadcast. An estimate is the count less
+    A context of up to ``max_depth`` words gets an estimate for a word if the two together occur
+    ``min_count`` times, whatever the size of the corpus. An estimate is the count less
     ``discount``, pulled towards the parent's by ``prior`` imaginary tokens. A context passes the
     test if its count times its Kullback-Leibler divergence from its parent, in nats, reaches
     ``min_gain`` for each estimate. The root adds ``pseudocount`` to every word and to the unknown.
     """
 
     max_depth: int = 3
-    min_share: float = 5e-6
     min_count: int = 5
     discount: float = 0.75
     prior: float = 20.0
@@ -61,7 +63,7 @@ class TreeSettings:
     def __post_init__(self) -> None:
         check_integer("max_depth", self.max_depth, 1)
         check_integer("min_count", self.min_count, 1)
-        for name in ("min_share", "prior", "pseudocount"):
+        for name in ("prior", "pseudocount"):
             check_amount(name, getattr(self, name), positive=True)
         if not 0 < self.discount < 1:
             raise ValueError(f"discount must lie between 0 and 1, not {self.discount!r}")
@@ -76,87 +78,7 @@ class SuffixTree:
     train_tokens: int
     pseudocount: float
     root_mass: float
-
-
-def _training_pools(
-    blocks: DataFrame, size: int, train_tokens: int, work, schema: str
-) -> DataFrame:
-    """Apply ``work`` to the training tokens in pools of about ``size``, whatever the blocks."""
-
-    def run(batches: Batches) -> Iterator[Columns]:
-        def sizes(batch: pa.RecordBatch) -> np.ndarray:
-            return batch["train_tokens"].to_numpy()
-
-        return work(Tokens.of(pool, training_only=True) for pool in rebatch(batches, sizes, size))
-
-    rows = blocks.where("train_tokens > 0").drop("doc_ids", "counts")
-    return map_batches(rows.coalesce(max(train_tokens // size, 1)), run, schema)
-
-
-def _frequent_in_pool(tokens: Tokens, max_depth: int, share: float) -> Iterator[Columns]:
-    """The grams beyond a share of the pool's tokens, with the excess. Only these are extended."""
-    words, reach = tokens.hashes(), tokens.context_lengths()
-    floor = math.floor(share * len(words))
-    grams, is_frequent = words, (np.bincount(tokens.slots) > floor)[tokens.slots]
-    for depth in range(1, max_depth + 1):
-        places = np.flatnonzero(is_frequent & np.roll(is_frequent, 1) & (reach >= depth))
-        longer = np.zeros_like(words)
-        longer[places] = combine(grams[places - 1], words[places])
-        numbers, distinct = pd.factorize(longer[places])
-        counts = np.bincount(numbers)
-        examples = np.empty(len(distinct), np.int64)
-        examples[numbers] = places
-        found = examples[counts > floor]
-        parts = (part.view(np.int64) for part in (longer[found], grams[found - 1], grams[found]))
-        yield np.full(len(found), depth), *parts, counts[counts > floor] - floor
-        grams, is_frequent = longer, np.zeros(len(words), bool)
-        is_frequent[places] = counts[numbers] > floor
-
-
-def _count_in_pool(tokens: Tokens, candidates: pd.Index, max_depth: int) -> np.ndarray:
-    """How often each candidate occurs. A frequent gram's parent is frequent, so only they go on."""
-    words, reach = tokens.hashes(), tokens.context_lengths()
-    counts = np.zeros(len(candidates), np.int64)
-    grams, places = words, np.arange(len(words))
-    for depth in range(1, max_depth + 1):
-        grams = combine(np.roll(grams, 1), words)
-        places = places[reach[places] >= depth]
-        numbers = candidates.get_indexer(grams[places].view(np.int64))
-        counts += np.bincount(numbers[numbers >= 0], minlength=len(counts))
-        places = places[numbers >= 0]
-    return counts
-
-
-def _frequent_grams(blocks: DataFrame, train_tokens: int, least: int, max_depth: int) -> DataFrame:
-    """Every gram with at least ``least`` occurrences and its exact count, without moving rare ones.
-
-    A first pass forgives each pool half its share of ``least`` and adds up the excess. A frequent
-    gram keeps at least the other half, so none is missed, and there are at most
-    2 * ``train_tokens`` / ``least`` candidates per depth. A second pass counts those exactly.
-    """
-    share = least / 2 / max(train_tokens, 1)
-    pool = min(math.ceil(4 / share), 2**22)
-
-    def propose(pools: Iterator[Tokens]) -> Iterator[Columns]:
-        for tokens in pools:
-            yield from _frequent_in_pool(tokens, max_depth, share)
-
-    schema = "depth int, gram bigint, context bigint, parent_gram bigint, excess bigint"
-    excess = _training_pools(blocks, pool, train_tokens, propose, schema)
-    summed = aggregate(excess, excess.columns[:-1], excess="sum(excess)")
-    candidates = store(summed.where(f"2 * excess >= {least}").drop("excess"), "candidates")
-    listed = candidates.select("gram").distinct().toArrow()["gram"].to_numpy()
-    shared = blocks.sparkSession.sparkContext.broadcast(pd.Index(listed))
-
-    def count(pools: Iterator[Tokens]) -> Iterator[Columns]:
-        counts = np.zeros(len(shared.value), np.int64)
-        for tokens in pools:
-            counts += _count_in_pool(tokens, shared.value, max_depth)
-        yield shared.value.to_numpy()[counts > 0], counts[counts > 0]
-
-    partial = _training_pools(blocks, pool, train_tokens, count, "gram bigint, count bigint")
-    counted = aggregate(partial, ["gram"], count="sum(count)").where(f"count >= {least}")
-    return counted.join(F.broadcast(candidates), "gram")
+    max_depth: int
 
 
 def _steady_sum(small_value: str) -> str:
@@ -168,6 +90,7 @@ def _estimate(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> D
     """The smoothed distributions of one depth, each tested against its parent's.
 
     A context is a gram of the depth before, so ``shorter`` gives its count and its parent too.
+    Joins read stored tables, which lets Spark divide the rows of a very common word among tasks.
     """
     parents = shorter.selectExpr("gram AS parent_gram", "probability AS inherited", "at_root")
     context = shorter.selectExpr(
@@ -175,9 +98,10 @@ def _estimate(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> D
     )
     prior, discount = double(settings.prior), double(settings.discount)
     rows = derive(
-        grams.join(F.broadcast(parents), "parent_gram").join(F.broadcast(context), "context"),
+        grams.join(parents, "parent_gram").join(context, "context"),
         probability=f"(count - {discount} + {prior} * inherited) / (seen + {prior})",
     )
+    rows = store(rows, "estimates")
     nodes = aggregate(
         rows,
         ["context"],
@@ -186,7 +110,7 @@ def _estimate(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> D
         own_divergence=_steady_sum("probability * ln(probability / inherited)"),
         estimates="count(*)",
     )
-    rows = derive(rows.join(F.broadcast(nodes), "context"), backoff="rest / inherited_rest")
+    rows = derive(rows.join(store(nodes, "nodes"), "context"), backoff="rest / inherited_rest")
     gain = "seen * (own_divergence + rest * ln(backoff))"
     passes = f"{gain} >= {double(settings.min_gain)} * estimates AS passes"
     return rows.selectExpr(*_GRAM, "count", "probability", "at_root", "backoff", passes)
@@ -201,7 +125,7 @@ def _grow(root: DataFrame, grams: DataFrame, settings: TreeSettings) -> DataFram
     retained = [levels[-1].where("passes")]
     for level in reversed(levels[1:-1]):
         needed = retained[-1].selectExpr("parent_context AS context", "true AS needed").distinct()
-        marked = level.join(F.broadcast(needed), "context", "left")
+        marked = level.join(store(needed, "needed"), "context", "left")
         retained.append(marked.where("passes OR needed").drop("needed"))
     return union_all(retained).drop("passes")
 
@@ -216,9 +140,8 @@ def fit_tree(blocks: DataFrame, settings: TreeSettings = TreeSettings()) -> Suff
     vocabulary = store(aggregate(words, ["words AS word"], count="sum(counts)"), "vocabulary")
     train_tokens, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     root_mass = train_tokens + settings.pseudocount * (distinct + 1)
-    least = max(settings.min_count, math.ceil(settings.min_share * train_tokens))
     at_root = f"(count + {double(settings.pseudocount)}) / {double(root_mass)}"
-    root = vocabulary.where(f"count >= {least}").selectExpr(
+    root = vocabulary.where(f"count >= {settings.min_count}").selectExpr(
         "word AS gram",
         "bigint(NULL) AS parent_gram",
         "count",
@@ -227,38 +150,43 @@ def fit_tree(blocks: DataFrame, settings: TreeSettings = TreeSettings()) -> Suff
     )
 
     def grow() -> DataFrame:
-        grams = _frequent_grams(blocks, train_tokens, least, settings.max_depth)
+        grams = frequent_grams(blocks, train_tokens, settings.min_count, settings.max_depth)
         return _grow(root, store(grams, "grams"), settings)
 
     transitions = store_result(blocks.sparkSession, grow, "transitions")
-    return SuffixTree(vocabulary, transitions, train_tokens, settings.pseudocount, root_mass)
-
-
-class _Level:
-    """The retained nodes of one depth, with probabilities as log10 of their ratio to the root's."""
-
-    def __init__(self, transitions: pd.DataFrame) -> None:
-        nodes = transitions.drop_duplicates("context")
-        self.contexts = pd.Index(nodes["context"])
-        self.backoffs = np.log10(nodes["backoff"].to_numpy())
-        self.grams = pd.Index(transitions["gram"])
-        self.gains = np.log10((transitions["probability"] / transitions["at_root"]).to_numpy())
-
-
-def _descend(tokens: Tokens, levels: list[_Level]) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's gain over the root in its longest retained context, and the length of that."""
-    words, reach = tokens.hashes(), tokens.context_lengths()
-    gains, depths = np.zeros(len(words)), np.zeros(len(words), np.int32)
-    grams, places = words, np.arange(len(words))
-    for depth, level in enumerate(levels, 1):
-        places = places[reach[places] >= depth]
-        nodes = level.contexts.get_indexer(grams[places - 1].view(np.int64))
-        places, nodes = places[nodes >= 0], nodes[nodes >= 0]
-        grams = combine(np.roll(grams, 1), words)
-        own = level.grams.get_indexer(grams[places].view(np.int64))
-        gains[places] = np.where(own >= 0, level.gains[own], gains[places] + level.backoffs[nodes])
+    return SuffixTree(
+        vocabulary, transitions, train_tokens, settings.pseudocount, root_mass, settings.max_depth
+    )
+
+
+def _entries(tree: SuffixTree, depth: int) -> DataFrame:
+    """What the tree says of the grams of a depth. An estimate is given as a ratio to the root's."""
+
+    def entries(rows: DataFrame, gram: str, kind: int, value: str) -> DataFrame:
+        return rows.selectExpr(f"{gram} AS gram", f"{kind} AS kind", f"double({value}) AS value")
+
+    estimates, deeper = (tree.transitions.where(f"depth = {n}") for n in (depth, depth + 1))
+    if depth:
+        own = entries(estimates, "gram", _OWN, "probability / at_root")
+    else:
+        own = entries(tree.vocabulary, "word", _OWN, "count")
+    return own.union(entries(deeper, "context", _BACKOFF, "backoff").distinct())
+
+
+def _descend(tokens: Tokens, answers: pa.Table, max_depth: int) -> tuple[np.ndarray, ...]:
+    """Each token's count, its log10 gain in its longest retained context, and that one's length."""
+    reach = tokens.context_lengths()
+    gains, depths = np.zeros(len(reach)), np.zeros(len(reach), np.int32)
+    counts, backoffs = token_values(tokens, answers, 0, len(_KINDS))
+    places = np.arange(len(reach))
+    for depth in range(1, max_depth + 1):
+        places = places[(reach[places] >= depth) & ~np.isnan(backoffs[places - 1])]
+        gains[places] += np.log10(backoffs[places - 1])
         depths[places] = depth
-    return gains, depths
+        ratios, backoffs = token_values(tokens, answers, depth, len(_KINDS))
+        estimated = places[~np.isnan(ratios[places])]
+        gains[estimated] = np.log10(ratios[estimated])
+    return np.nan_to_num(counts), gains, depths
 
 
 def score_documents(blocks: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -269,28 +197,23 @@ def score_documents(blocks: DataFrame, tree: SuffixTree) -> DataFrame:
     length of the contexts used. A null or empty text is its end token alone, and rows with a
     repeated or null ``doc_id`` are scored each on its own.
     """
-    ship_library(blocks.sparkSession)
-    estimates = tree.transitions.toArrow().to_pandas()
-    levels = [_Level(rows) for _, rows in estimates.groupby("depth")]
-    shared = blocks.sparkSession.sparkContext.broadcast(levels)
     train_tokens, pseudocount, root_mass = tree.train_tokens, tree.pseudocount, tree.root_mass
-    fields = arrow_schema(_SCORES)
+    max_depth, fields = tree.max_depth, arrow_schema(_SCORES)
 
-    def score_block(block: pa.Table, known: pa.Table) -> pa.Table:
+    def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         tokens = Tokens.of(block)
-        counts = np.zeros(len(tokens.words), np.int64)
-        counts[known["slot"].to_numpy()] = known["count"].to_numpy()
-        gains, depths = _descend(tokens, shared.value)
+        counts, gains, depths = _descend(tokens, answers, max_depth)
 
         def per_document(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, bounds_of(tokens.lengths)[:-1])
 
-        base = per_document(np.log10((counts + pseudocount) / root_mass)[tokens.slots])
+        base = per_document(np.log10((counts + pseudocount) / root_mass))
         columns = [
             block["doc_ids"][0].values,
             block["held_out"][0].values,
             tokens.lengths,
-            per_document((counts > 0)[tokens.slots]),
+            per_document(counts > 0),
             np.full(len(base), train_tokens),
             base,
             base + per_document(gains),
@@ -298,9 +221,13 @@ def score_documents(blocks: DataFrame, tree: SuffixTree) -> DataFrame:
         ]
         return pa.table(columns, schema=fields)
 
-    # A word asks once per block, so even the commonest is a sliver of one task's rows.
-    asked = blocks.selectExpr("block", "posexplode(words) AS (slot, word)")
-    known = asked.join(tree.vocabulary.hint("merge"), "word")
-    answers = known.selectExpr("block AS asker", "slot", "count").groupBy("asker")
-    answered = blocks.drop("counts").groupBy("block").cogroup(answers)
-    return answered.applyInArrow(score_block, _SCORES)
+    size = max(train_tokens, total(blocks.selectExpr("explode(lengths) AS length"), "length"))
+
+    def score_turn(turn: int) -> DataFrame:
+        chosen = blocks.where(f"pmod(xxhash64(block), {_TURNS}) = {turn}").drop("counts")
+        answers = [look_up(chosen, n, _entries(tree, n), size) for n in range(max_depth + 1)]
+        answered = chosen.groupBy("block").cogroup(union_all(answers).groupBy("asker"))
+        return answered.applyInArrow(score_block, _SCORES)
+
+    turns = (partial(score_turn, turn) for turn in range(_TURNS))
+    return union_all([store_result(blocks.sparkSession, turn, "scores") for turn in turns])

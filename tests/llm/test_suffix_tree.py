@@ -31,7 +31,7 @@ class PlainTree:
                 for depth in range(len(history) + 1):
                     self.counts[history[depth:]][token] += 1
         self.size = self.counts[()].total()
-        least = max(settings.min_count, math.ceil(settings.min_share * self.size))
+        least = settings.min_count
         self.nodes, self.retained = {}, {()}
         for context in sorted(filter(None, self.counts), key=len):
             if frequent := [word for word, count in self.counts[context].items() if count >= least]:
@@ -89,7 +89,7 @@ def sentences(seed: int) -> str:
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(max_depth=4, min_share=0.001)])
+@pytest.mark.parametrize("settings", [TreeSettings(), TreeSettings(max_depth=4, min_count=43)])
 def test_scores_equal_those_of_a_plain_tree(spark, settings):
     rows = [*((n, sentences(n)) for n in range(400)), *odd_rows()]
     is_held_out = [doc_id is not None and doc_id % 10 == 0 for doc_id, _ in rows]
@@ -103,6 +103,16 @@ def test_scores_equal_those_of_a_plain_tree(spark, settings):
     )
 
 
+def test_a_rare_phrase_is_learned_however_large_the_corpus(spark):
+    phrase = "amber herons wade slowly"
+    texts = [*["filler " * 10_000] * 105, *[phrase] * 5]
+    tree = fit_tree(tokenize(documents(spark, list(enumerate(texts)))))
+    scores = score_documents(tokenize(documents(spark, [(1, phrase)])), tree)
+    *sizes, base, score = PlainTree(texts, TreeSettings()).describe(phrase)
+    assert score > base + 10
+    assert_rows(scores.drop("mean_context"), [(1, False, *sizes, base, score)])
+
+
 def test_every_context_has_a_proper_distribution():
     plain = PlainTree(map(sentences, range(100)), TreeSettings())
     for context in plain.nodes:
