@@ -40,12 +40,23 @@ class ListEntry(NamedTuple):
 
 
 class AssociationRule(NamedTuple):
-    """URLs with all these tokens had this verdict ``support`` times, a share of ``confidence``."""
+    """URLs with all these tokens had this verdict ``support`` times, a share of ``confidence``.
+
+    ``twins`` are pairs of another token and the one of ``tokens`` that it may stand in for, because
+    the two occurred in exactly the same examples.
+    """
 
     tokens: tuple[str, ...]
     verdict: str
     support: int
     confidence: float
+    twins: tuple[tuple[str, str], ...] = ()
+
+    def met_by(self, present: set[str]) -> list[str]:
+        """The tokens by which a URL meets the rule, or none."""
+        found = {token: twin for twin, token in reversed(self.twins) if twin in present}
+        found |= {token: token for token in self.tokens if token in present}
+        return [found[token] for token in self.tokens] if found.keys() >= {*self.tokens} else []
 
 
 @dataclass(frozen=True)
@@ -54,8 +65,9 @@ class Mining:
 
     A rule needs ``min_confidence``, and support from ``min_support`` of the examples and at least
     ``min_count``. Rules are fitted on about ``max_examples`` labelled URLs, chosen by hash. A URL
-    with n common tokens has 2^n combinations, so each proposes only those of its
-    ``tokens_per_example`` most telling tokens; support and confidence count whole URLs.
+    with n common tokens has 2^n combinations, so FP-growth lists them only for URLs with up to
+    ``tokens_per_example``. Those of longer URLs are searched by a second pass, which skips what
+    cannot improve on a shorter rule. This setting divides the work and does not change the rules.
     """
 
     min_confidence: float = 0.95
@@ -117,31 +129,84 @@ class _HostList:
         return (best.name, best.verdict) if best else (None, None)
 
 
-def _verdict_counts(rows: DataFrame, key: str) -> DataFrame:
+def _verdict_counts(rows: DataFrame, key: str, **more: str) -> DataFrame:
     counts = {verdict: f"count_if(verdict = '{verdict}')" for verdict in (ALLOW, BLOCK)}
-    return aggregate(rows, [key], **counts)
+    return aggregate(rows, [key], **counts, **more)
+
+
+def _frequent_tokens(examples: DataFrame, least: int) -> dict[str, list[str]]:
+    """The first of each group of frequent tokens that always occur together, and its twins."""
+    rows = examples.selectExpr("explode(tokens) AS token", "verdict", "xxhash64(tokens) AS example")
+    counts = _verdict_counts(rows, "token", cover="sum(CAST(example AS DECIMAL(20, 0)))")
+    groups = defaultdict(list)
+    for token, *fingerprint in sorted(counts.where(f"greatest(allow, block) >= {least}").collect()):
+        groups[tuple(fingerprint)].append(token)
+    return {first: twins for first, *twins in groups.values()}
 
 
-def _telling_tokens(examples: DataFrame, least: int) -> list[str]:
-    """The frequent tokens, ordered by how far their verdicts lie from the overall mix."""
-    block_share = examples.selectExpr(f"avg(double(verdict = '{BLOCK}'))").first()[0] or 0
-    counts = _verdict_counts(examples.selectExpr("explode(tokens) AS token", "verdict"), "token")
-    frequent = counts.where(f"greatest(allow, block) >= {least}")
-    deviation = F.expr(f"abs(block - (allow + block) * {block_share}) / sqrt(allow + block)")
-    return [row.token for row in frequent.orderBy(deviation.desc(), "token").collect()]
+def _baskets(examples: DataFrame, frequent: Iterable[str], settings: Mining) -> DataFrame:
+    """The examples with all their frequent tokens, and whether these are too many for FP-growth."""
+    tokens = F.array_intersect(F.split(F.lit(" ".join(frequent)), " "), "tokens")
+    baskets = examples.withColumn("tokens", tokens)
+    return baskets.withColumn("is_long", F.size("tokens") > settings.tokens_per_example)
 
 
-def _proposals(examples: DataFrame, size: int, least: int, settings: Mining) -> list[tuple]:
+def _proposals(examples: DataFrame, least: int) -> list[tuple]:
     """The token combinations that FP-growth finds frequent together with a verdict."""
-    ranked = F.split(F.lit(" ".join(_telling_tokens(examples, least))), " ")
-    telling = F.slice(F.array_intersect(ranked, "tokens"), 1, settings.tokens_per_example)
-    baskets = examples.select(F.array_append(telling, F.col("verdict")).alias("items"))
+    if (size := examples.count()) < least:
+        return []
+    baskets = examples.select(F.array_append("tokens", F.col("verdict")).alias("items"))
     itemsets = FPGrowth(minSupport=(least - 0.5) / size).fit(baskets).freqItemsets
     tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("tokens")
     with_verdict = itemsets.where(F.size(tokens).between(1, F.size("items") - 1))
     return sorted(tuple(row.tokens) for row in with_verdict.select(tokens).distinct().collect())
 
 
+def _extensions(spark: SparkSession, stems: list[tuple]) -> Column:
+    """A URL's combinations that are one token longer than the stems and consist of stems only."""
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast((_InvertedIndex(stems), stems))
+
+    def extend(tokens: Iterable[str]) -> list[str]:
+        index, stems = shared.value
+        present, endings = {stems[number] for number in index.matches(tokens)}, defaultdict(list)
+        for stem in sorted(present):
+            endings[stem[:-1]].append(stem[-1])
+        longer = (head + pair for head, ends in endings.items() for pair in combinations(ends, 2))
+        return [" ".join(c) for c in longer if present.issuperset(combinations(c, len(c) - 1))]
+
+    @F.pandas_udf("array<string>")
+    def extensions(tokens: pd.Series) -> pd.Series:
+        return tokens.map(extend)
+
+    return extensions("tokens")
+
+
+def _long_proposals(baskets: DataFrame, least: int) -> list[tuple]:
+    """Every combination inside a long URL that may survive pruning, counted over all examples.
+
+    Combinations grow by a token at a time. Each token has to shut out a counterexample that the
+    others let in, or else this rule and all its extensions are no more confident than without it.
+    For the same reason, a rule without counterexamples is not extended.
+    """
+    proposals, shorter, candidates = [], {}, F.col("tokens")
+    while True:
+        rows = baskets.select(F.explode(candidates).alias("candidate"), "verdict", "is_long")
+        counted = _verdict_counts(rows, "candidate", in_long="bool_or(is_long)")
+        frequent = counted.where(f"in_long AND greatest(allow, block) >= {least}").collect()
+        counts, stems = {tuple(row.candidate.split(" ")): row for row in frequent}, set()
+        for tokens, row in counts.items():
+            parts = list(filter(None, combinations(tokens, len(tokens) - 1)))
+            for verdict, other in ((ALLOW, BLOCK), (BLOCK, ALLOW)):
+                if row[verdict] >= least and all(shorter[p][other] > row[other] for p in parts):
+                    proposals.append(tokens)
+                    if row[other]:
+                        stems.add(tokens)
+        if not stems:
+            return proposals
+        shorter, candidates = counts, _extensions(baskets.sparkSession, sorted(stems))
+
+
 def _measured(examples: DataFrame, proposals: list[tuple]) -> list[AssociationRule]:
     """Each proposal as a rule for its commoner verdict, counted over all tokens of the examples."""
     ship_library(examples.sparkSession)
@@ -175,8 +240,7 @@ def mine_rules(labelled: DataFrame, settings: Mining = Mining()) -> list[Associa
     """Mine rules from rows of ``url`` and ``verdict``, the most confident and best supported first.
 
     Rows whose verdict is neither allow nor block are ignored, and a repeated row counts once.
-    Without enough examples there are no rules. Their number is bounded by the settings: at most
-    2 ^ ``tokens_per_example`` / ``min_support``.
+    Without enough examples there are no rules. All frequent tokens of a URL take part.
     """
     decided = labelled.select("url", "verdict").where(F.col("verdict").isin(ALLOW, BLOCK))
     with temporary_tables(labelled.sparkSession):
@@ -187,9 +251,17 @@ def mine_rules(labelled: DataFrame, settings: Mining = Mining()) -> list[Associa
         least = max(settings.min_count, math.ceil(settings.min_support * size), 1)
         if size < least:
             return []
-        rules = _measured(examples, _proposals(examples, size, least, settings))
+        frequent = _frequent_tokens(examples, least)
+        baskets = store(_baskets(examples, frequent, settings), "baskets")
+        # A combination that is in no long URL has all its support among the short ones.
+        short = _proposals(baskets.where("NOT is_long"), least)
+        rules = _measured(baskets, sorted({*short, *_long_proposals(baskets, least)}))
     sound = [rule for rule in rules if rule.confidence >= settings.min_confidence]
-    return sorted(_pruned(sound), key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    kept = (
+        rule._replace(twins=tuple((twin, t) for t in rule.tokens for twin in frequent[t]))
+        for rule in _pruned(sound)
+    )
+    return sorted(kept, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
 def _decision(
@@ -197,15 +269,22 @@ def _decision(
 ) -> Column:
     ship_library(spark)
     index = _InvertedIndex([rule.tokens for rule in rules])
-    shared = spark.sparkContext.broadcast((_HostList(entries), index, rules))
+    stands_for = defaultdict(set)
+    for twin, token in (pair for rule in rules for pair in rule.twins):
+        stands_for[twin].add(token)
+    shared = spark.sparkContext.broadcast((_HostList(entries), index, rules, stands_for))
 
     def decide(host: str, path: str, tokens: Iterable[str]) -> tuple:
-        listed, index, rules = shared.value
+        listed, index, rules, stands_for = shared.value
         name, verdict = listed.decide(host, path)
-        if verdict or not (matches := index.matches(tokens)):
-            return name, verdict or ALLOW, None, None
-        best = rules[min(matches)]
-        return None, best.verdict, " & ".join(best.tokens), best.confidence
+        if verdict:
+            return name, verdict, None, None
+        present = set(tokens)
+        implied = present.union(*(stands_for.get(token, ()) for token in present))
+        for rule in (rules[number] for number in sorted(index.matches(implied))):
+            if met := rule.met_by(present):
+                return None, rule.verdict, " & ".join(met), rule.confidence
+        return None, ALLOW, None, None
 
     @F.pandas_udf("rule string, verdict string, mined_rule string, confidence double")
     def decisions(hosts: pd.Series, paths: pd.Series, tokens: pd.Series) -> pd.DataFrame:

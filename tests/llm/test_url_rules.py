@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
@@ -86,6 +87,53 @@ def test_many_common_tokens_do_not_explode_and_the_sample_is_bounded(spark):
     assert 50 < max(rule.support for rule in rules if rule.verdict == "block") < 150
 
 
+def test_each_of_the_tokens_that_always_occur_together_decides_alone(spark):
+    rows = [(f"h:///{'/'.join('abcdefghijkl')}/{n}", "block") for n in range(20)]
+    rules = mine_rules(labels(spark, rows + labelled_urls(1, 100)))
+    judged = judge_urls(pages(spark, [f"h:///{word}" for word in "abcdefghijkl"]), [], rules)
+    assert set(bag(judged, "verdict", "mined_rule")) == {
+        ("block", f"path:{word}") for word in "abcdefghijkl"
+    }
+
+
+def test_tokens_that_tell_only_together_are_found_in_long_urls(spark):
+    rows = []
+    for site, section, number in product(["shop", "wiki"], ["x", "y"], range(20)):
+        verdict = "block" if (site == "shop") == (section == "x") else "allow"
+        rows.append((f"h://a.b.c.d.e.f.g.h.{site}/{section}/{number}", verdict))
+    assert set(mine_rules(labels(spark, rows))) == {
+        AssociationRule(("host:shop", "path:x"), "block", 20, 1.0),
+        AssociationRule(("host:shop", "path:y"), "allow", 20, 1.0),
+        AssociationRule(("host:wiki", "path:x"), "allow", 20, 1.0),
+        AssociationRule(("host:wiki", "path:y"), "block", 20, 1.0),
+    }
+
+
+def test_short_and_long_urls_give_the_rules_of_an_exhaustive_search(spark):
+    chance, rows, counts = random.Random(4), [], Counter()
+    for number in range(300):
+        words = sorted(chance.sample("abcdefghijkl", chance.randint(3, 11)))
+        verdict = "block" if {*"abc"} <= {*words} or chance.random() < 0.1 else "allow"
+        rows.append((f"h:///{'/'.join(words)}/{number}", verdict))
+        tokens = [f"path:{word}" for word in words]
+        counts.update((part, verdict) for n in range(1, 12) for part in combinations(tokens, n))
+    shares = {
+        (part, verdict): count / (counts[part, "allow"] + counts[part, "block"])
+        for (part, verdict), count in counts.items()
+    }
+    expected = {
+        AssociationRule(part, verdict, counts[part, verdict], share)
+        for (part, verdict), share in shares.items()
+        if counts[part, verdict] >= 10 and share >= 0.95
+        if all(
+            shares[general, verdict] < share
+            for n in range(1, len(part))
+            for general in combinations(part, n)
+        )
+    }
+    assert expected and set(mine_rules(labels(spark, rows))) == expected
+
+
 def test_few_or_no_rows_give_no_rules(spark):
     assert mine_rules(labels(spark, [])) == []
     assert mine_rules(labels(spark, [(f"h://{n}/", "block") for n in range(20)])) == []
