@@ -168,6 +168,7 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**28)
     computed from that. Bytes that belong to no sound record are quarantined: they are logged, and
     get a row with only the ``problem`` that was met first. A task streams whole files, holding one
     record at a time; one that inflates beyond ``max_record_bytes`` is quarantined as too large.
+    The records and gaps inside one gzip member, which may be of any size, all have its range.
     """
 
     def work(batches: Batches) -> Iterator[Columns]:

@@ -6,7 +6,9 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,10 +18,18 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _MARK_BYTES = len(_VERSION_LINES[0])
 _RECORD_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LINES))))
+_VERSION_LINE = re.compile(b"|".join(map(re.escape, _VERSION_LINES)))
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.DOTALL)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _READ_BYTES = 2**20
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_CUT_OFF, _CORRUPT = "gzip member is cut off", "gzip member is corrupt"
+
+# A member's content is kept up to this size. A larger one is inflated again as it is read.
+_KEPT_BYTES = 2**22
+_INFLATE_BYTES = 2**13
+_MAX_RESTARTS = 256
 
 
 class Record(NamedTuple):
@@ -66,22 +76,105 @@ def format_record(headers: Mapping[str, object], block: bytes, compress: bool =
 def _digest_differs(declared: str, block: bytes) -> bool:
     """Whether a digest in base 32 or 16 is wrong. One by an unknown algorithm is not checked."""
     algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _ALGORITHMS:
         return False
     digest = hashlib.new(algorithm, block).digest()
     spellings = digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
     return value.rstrip("=") not in spellings
 
 
+def _has_digest(record: Record) -> bool:
+    return record.headers.get("warc-block-digest", "").lower().partition(":")[0] in _ALGORITHMS
+
+
+class _Member:
+    """What a gzip member inflates to, as far as it does, readable like a file in bounded memory.
+
+    A first pass finds its ``end`` or its ``problem``; zlib checks its CRC-32. That pass leaves
+    points to restart from, each an offset in the content, a position in the file and an inflater.
+    """
+
+    def __init__(self, read: Callable[[int, int], bytes], start: int) -> None:
+        self.read = read
+        self.restarts, self.recent = [(0, start, zlib.decompressobj(wbits=31))], deque(maxlen=4)
+        self.length, self.end, self.problem = 0, start, None
+        inflater, parts, spacing = zlib.decompressobj(wbits=31), [], _KEPT_BYTES
+        while not inflater.eof:
+            if not (compressed := read(self.end, _INFLATE_BYTES)):
+                self.problem = _CUT_OFF
+                break
+            try:
+                part = inflater.decompress(compressed)
+            except zlib.error:
+                self.problem = _CORRUPT
+                self.length += self._length_before_error()
+                break
+            self.end += len(compressed) - len(inflater.unused_data)
+            self.length += len(part)
+            if self.length <= _KEPT_BYTES:
+                parts.append(part)
+            if self.length >= self.restarts[-1][0] + spacing:
+                self.restarts.append((self.length, self.end, inflater.copy()))
+            if len(self.restarts) > _MAX_RESTARTS:
+                self.restarts, spacing = self.restarts[::2], 2 * spacing
+        is_kept = self.length <= _KEPT_BYTES and not self.problem
+        self.content = b"".join(parts) if is_kept else None
+
+    def _length_before_error(self) -> int:
+        """Go over the failed piece byte by byte, since zlib withholds its output with the error."""
+        _, position, inflater = self.restarts[-1]
+        inflater, length = inflater.copy(), 0
+        for start in range(position, self.end, _INFLATE_BYTES):
+            inflater.decompress(self.read(start, _INFLATE_BYTES))
+        for byte in self.read(self.end, _INFLATE_BYTES):
+            try:
+                length += len(inflater.decompress(bytes([byte])))
+            except zlib.error:
+                break
+            self.end += 1
+        return length
+
+    def _inflate(self, inflater, position: int, length: int) -> tuple[bytes, int]:
+        parts = []
+        while length:
+            compressed = self.read(position, min(_INFLATE_BYTES, self.end - position))
+            parts.append(inflater.decompress(compressed, length))
+            position += len(compressed) - len(inflater.unconsumed_tail)
+            length -= len(parts[-1])
+        return b"".join(parts), position
+
+    def size(self) -> int:
+        return self.length
+
+    def seek(self, offset: int) -> int:
+        """Make an offset in the content the latest restart, and give its position in the file."""
+        earlier = (point for point in chain(self.restarts, self.recent) if point[0] <= offset)
+        reached, position, inflater = max(earlier, key=lambda point: point[0])
+        inflater = inflater.copy()
+        for start in range(reached, offset, _READ_BYTES):
+            _, position = self._inflate(inflater, position, min(_READ_BYTES, offset - start))
+        self.recent.append((offset, position, inflater))
+        return position
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        if self.content is not None:
+            return self.content[offset : offset + length]
+        position = self.seek(offset)
+        return self._inflate(self.recent[-1][2].copy(), position, length)[0]
+
+
 class SalvageReader:
     """Reads a file of gzip members, plain records or both, through a buffer of bounded size.
 
     After a failed check it searches for the next gzip member or version line that starts a sound
     record. The stretches it yields cover the file, so every byte is in a record or in a gap. Only
-    a member or record beyond ``max_record_bytes`` is a gap without being damaged.
+    a record beyond ``max_record_bytes`` is a gap without being damaged. A member may be of any
+    size, and is searched in the same way. The records and gaps inside it all have its range.
     """
 
-    def __init__(self, source: pa.NativeFile, max_record_bytes: int) -> None:
+    starts = _RECORD_START
+
+    def __init__(self, source: pa.NativeFile | _Member, max_record_bytes: int) -> None:
         self.source = source
         self.size = source.size()
         self.max_record_bytes = max_record_bytes
@@ -91,15 +184,14 @@ class SalvageReader:
         position, gap = 0, None
         while position < self.size:
             try:
-                records, end = self._records_at(position)
+                for stretch in self._stretches_at(position):
+                    if gap:
+                        yield gap._replace(end=position)
+                    yield stretch
+                    position, gap = stretch.end, None
             except _Damage as damage:
                 gap = gap or Stretch(position, self.size, problem=str(damage))
                 position = self._next_start(position + 1)
-                continue
-            if gap:
-                yield gap._replace(end=position)
-            yield from (Stretch(position, end, record) for record in records)
-            position, gap = end, None
         if gap:
             yield gap
 
@@ -115,37 +207,51 @@ class SalvageReader:
     def _next_start(self, position: int) -> int:
         step = 2**14
         for start in range(position, self.size, step):
-            if found := _RECORD_START.search(self._read(start, step + _MARK_BYTES)):
+            if found := self.starts.search(self._read(start, step + _MARK_BYTES)):
                 return start + found.start()
         return self.size
 
-    def _records_at(self, position: int) -> tuple[list[Record], int]:
-        if self._read(position, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+    def _stretches_at(self, position: int) -> Iterator[Stretch]:
+        if self._read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+            yield from self._member_at(position)
+        else:
             record, end = self._plain_record(position)
-            return [record], end
-        content, end = self._inflate(position)
-        inner = SalvageReader(pa.BufferReader(content), self.max_record_bytes)
-        records, reached = [], 0
-        while not records or reached < len(content):
-            record, reached = inner._plain_record(reached)
-            records.append(record)
-        return records, end
-
-    def _inflate(self, position: int) -> tuple[bytes, int]:
-        """The content of the gzip member at a position, and its end. zlib checks its CRC-32."""
-        member, parts, size = zlib.decompressobj(wbits=31), [], 0
-        while not member.eof:
-            if not (compressed := self._read(position, 2**13)):
-                raise _Damage("gzip member is cut off")
-            try:
-                parts.append(member.decompress(compressed))
-            except zlib.error:
-                raise _Damage("gzip member is corrupt") from None
-            position += len(compressed)
-            size += len(parts[-1])
-            if size > self.max_record_bytes:
-                raise _Damage("gzip member is too large")
-        return b"".join(parts), position - len(member.unused_data)
+            yield Stretch(position, end, record)
+
+    def _member_at(self, position: int) -> Iterator[Stretch]:
+        member = _Member(self._read, position)
+        if member.problem:
+            yield from self._before_damage(member, position)
+            raise _Damage(member.problem)
+        inside = iter(_ContentReader(member, self.max_record_bytes))
+        first = list(islice(inside, 2))
+        if not any(stretch.record for stretch in first):
+            raise _Damage(first[0].problem if first else "no version line")
+        for _, _, record, problem in chain(first, inside):
+            yield Stretch(position, member.end, record, problem)
+
+    def _before_damage(self, member: _Member, position: int) -> Iterator[Stretch]:
+        """What a failed member holds up to its last sound record.
+
+        In a corrupt member, only a digest shows a record to be sound. A record that is the whole
+        content fails with its member.
+        """
+
+        def is_sound(stretch: Stretch) -> bool:
+            if not stretch.record or stretch.end - stretch.start == member.length:
+                return False
+            return member.problem == _CUT_OFF or _has_digest(stretch.record)
+
+        inside = _ContentReader(member, self.max_record_bytes)
+        if not (reached := max((stretch.end for stretch in filter(is_sound, inside)), default=0)):
+            return
+        # The inflater reads ahead, so stopping short keeps it out of whatever follows the damage.
+        end = member.seek(reached - len(_BLANK_LINE)) - 1
+        for stretch in inside:
+            if is_sound(stretch):
+                yield Stretch(position, end, stretch.record)
+            elif stretch.end < reached:
+                yield Stretch(position, end, problem=stretch.problem or member.problem)
 
     def _headers(self, position: int) -> tuple[dict[str, str], int]:
         """The named fields of the record at a position, and the start of its block."""
@@ -182,3 +288,12 @@ class SalvageReader:
         if _digest_differs(headers.get("warc-block-digest", ""), block):
             raise _Damage("block digest differs")
         return Record(headers, block), start + length + len(_BLANK_LINE)
+
+
+class _ContentReader(SalvageReader):
+    """Reads the content of a member, in which only a version line starts a record."""
+
+    starts = _VERSION_LINE
+
+    def _member_at(self, position: int) -> Iterator[Stretch]:
+        raise _Damage("no version line")

@@ -70,7 +70,7 @@ def test_each_kind_of_damage_costs_only_its_own_record():
         ]
     assert salvaged(plain + packed[:-9]) == [1, "gzip member is cut off"]
     assert salvaged(packed + plain[:30]) == [1, "header has no end"]
-    assert salvaged(record(0, True, bytes(10**6)) + plain, 10**4) == ["gzip member is too large", 1]
+    assert salvaged(record(0, True, bytes(10**6)) + plain, 10**4) == ["record is too large", 1]
     assert salvaged(b"") == []
 
 
@@ -101,6 +101,31 @@ def test_foreign_layouts_and_nested_records_are_read_as_they_are():
     assert salvaged(shared_member + nested + folded + large) == [1, 2, 3, 4, 5]
 
 
+def test_the_size_limit_holds_for_each_record_of_a_member():
+    sizes = [50_000] * 100 + [200_000] + [50_000] * 100
+    records = [record(n, False, random.Random(n).randbytes(size)) for n, size in enumerate(sizes)]
+    content = gzip.compress(b"".join(records), 1) + record(201, True)
+    assert salvaged(content, 100_000) == [*range(100), "record is too large", *range(101, 202)]
+
+
+def test_a_failed_record_does_not_cost_the_others_of_its_member():
+    records = [record(n, False) for n in range(5)]
+    records[0] = records[0][:-50]
+    records[2] = records[2][:-20] + b"#" + records[2][-19:]
+    assert salvaged(gzip.compress(b"".join(records)) + record(5, True)) == [
+        "record does not end at its length", 1, "block digest differs", 3, 4, 5
+    ]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_failed_member_gives_the_records_before_its_damage_once(level):
+    records = [record(n, False, random.Random(n).randbytes(1000)) for n in range(20)]
+    member = gzip.compress(b"".join(records), level)
+    assert salvaged(member[:-500]) == [*range(19), "gzip member is cut off"]
+    wrong_sum = member[:-8] + bytes(4) + member[-4:]
+    assert salvaged(wrong_sum + record(20, True)) == [*range(20), "gzip member is corrupt", 20]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize(("least_bytes", "compress"), [(0, True), (5, False)])
 def test_odd_pages_round_trip(spark, tmp_path, least_bytes, compress):
