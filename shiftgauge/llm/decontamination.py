@@ -32,7 +32,7 @@ from shiftgauge.llm.tasks import (
     text_chunks,
 )
 from shiftgauge.llm.words import ALPHANUMERIC, Words
-from shiftgauge.operators.frames import aggregate, union_all
+from shiftgauge.operators.frames import aggregate, derive, union_all
 
 _INDEX = f"""
     segment bigint, term binary, positions binary, slot int, document {DOCUMENT_TYPE}, n_words int
@@ -42,36 +42,65 @@ _MATCHES = """
 """
 _SPLIT_BYTES = 2**20
 
+# A sieve has one flag for each value of this many leading bits of a word's hash.
+_SIEVE_BITS = 22
 
-def _invert(texts: list[bytes]) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """The distinct terms of some texts, the positions of each, and every text's number of words."""
+
+def _sieve_places(words: Words) -> np.ndarray:
+    return (words.hashes() >> (64 - _SIEVE_BITS)).view(np.int64)
+
+
+def _sieve_of(benchmark: DataFrame) -> np.ndarray:
+    """Flags that all of a benchmark's words pass, and few others. Their number is fixed."""
+
+    def work(batches: Batches) -> Iterator[Columns]:
+        for _, texts in text_chunks(batches):
+            yield [np.unique(_sieve_places(Words.split(texts, ALPHANUMERIC)))]
+
+    places = map_batches(benchmark.selectExpr(f"{TEXT_BYTES} AS text"), work, "place int")
+    sieve = np.zeros(2**_SIEVE_BITS, bool)
+    sieve[places.distinct().toArrow()["place"].to_numpy()] = True
+    return sieve
+
+
+def _invert(texts: list[bytes], sieve: np.ndarray | None) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """The distinct terms that pass, the positions of each, and every text's number of words."""
     # Splitting takes many times the size of its input, so it is done a little at a time.
-    terms, counts = [], []
+    terms, passed, counts = [], [], []
     for part in slices(np.fromiter(map(len, texts), np.int64), _SPLIT_BYTES):
         words = Words.split(texts[part], ALPHANUMERIC)
-        terms.append(words.terms())
+        passes = np.ones(len(words.starts), bool) if sieve is None else sieve[_sieve_places(words)]
+        terms.append(words.terms().filter(passes))
+        passed.append(passes)
         counts.append(words.counts)
     terms = pa.concat_arrays(terms).dictionary_encode()
     numbers = terms.indices.to_numpy()
     postings = np.left_shift(numbers, 32, dtype=np.int64)
-    postings |= np.arange(len(postings), dtype=np.uint32)
+    postings |= np.flatnonzero(np.concatenate(passed))
     postings.sort()
     lists = binary_array(postings.astype("<u4"), bounds_of(np.bincount(numbers)))
     return terms.dictionary, lists, np.concatenate(counts)
 
 
-def build_index(docs: DataFrame, segment_bytes: int = 8 * 2**20) -> DataFrame:
+def build_index(
+    docs: DataFrame, segment_bytes: int = 8 * 2**20, for_benchmark: DataFrame | None = None
+) -> DataFrame:
     """The index of all words of all rows, as a table to write once and search many times.
 
     A segment has two kinds of rows. Those with a ``term`` hold its ascending ``positions`` in the
     segment, as 32-bit integers. Those with a ``slot`` list the segment's documents in order.
+
+    An index ``for_benchmark`` serves that benchmark alone. It covers every row and gives the same
+    matches, but leaves out the lists that its search would never read.
     """
     check_integer("segment_bytes", segment_bytes, 1)
+    sieve = None if for_benchmark is None else _sieve_of(for_benchmark)
+    shared = docs.sparkSession.sparkContext.broadcast(sieve)
 
     def work(batches: Batches) -> Iterator[Columns]:
         chunks = text_chunks(batches, segment_bytes)
         for segment, (chunk, texts) in enumerate(chunks, first_task_id()):
-            terms, lists, n_words = _invert(texts)
+            terms, lists, n_words = _invert(texts, shared.value)
             absent = pa.nulls(len(lists))
             yield np.full(len(lists), segment), terms, lists, absent, absent, absent
             absent, slots = pa.nulls(len(texts)), np.arange(len(texts))
@@ -161,20 +190,29 @@ def find_matches(
 
 
 def _per_document(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
-    index = store(build_index(docs), "index")
-    found = aggregate(
-        find_matches(index, benchmark, window, slop),
-        ["segment", "slot"],
+    """Items with the same text are searched as one, and get their ids back once per document."""
+    items = benchmark.selectExpr("string(item_id) AS owner", f"{TEXT_BYTES} AS text")
+    items = derive(items, item_id="sha2(text, 256)")
+    index = store(build_index(docs, for_benchmark=benchmark), "index")
+    matches, place = find_matches(index, items, window, slop), ["segment", "slot"]
+    spans = aggregate(
+        matches,
+        place,
         exact="collect_set(struct(start, end)) FILTER (WHERE is_exact)",
         near="collect_set(struct(start, end))",
-        item_ids="sort_array(collect_set(item_id) FILTER (WHERE is_exact))",
     )
-    listed = index.where("slot IS NOT NULL").join(found, ["segment", "slot"], "left")
+    found = spans.selectExpr(*place, f"{covered('exact')} AS n_hit", f"{covered('near')} AS n_near")
+    quoted = matches.where("is_exact").select(*place, "item_id").distinct()
+    owners = quoted.join(items.select("item_id", "owner").distinct(), "item_id")
+    named = aggregate(owners, place, item_ids="sort_array(collect_set(owner))")
+    # Lists of ids can be far larger than the planner expects, so they are never broadcast.
+    found = found.join(named.hint("merge"), place, "left")
+    listed = index.where("slot IS NOT NULL").join(found.hint("merge"), place, "left")
     return listed.selectExpr(
         "document",
         "bigint(n_words) AS n_words",
-        f"coalesce({covered('exact')}, 0) AS n_hit",
-        f"coalesce({covered('near')}, 0) AS n_near",
+        "coalesce(n_hit, 0) AS n_hit",
+        "coalesce(n_near, 0) AS n_near",
         "coalesce(item_ids, array()) AS item_ids",
     )
 

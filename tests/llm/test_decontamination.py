@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from shiftgauge.llm import decontamination
 from shiftgauge.llm.decontamination import (
     build_index,
     drop_contaminated,
@@ -138,3 +139,20 @@ def test_positions_run_on_through_a_segment_of_several_megabytes(spark):
     )
     found = {row.doc_id: (row.n_words, row.n_hit) for row in measured.collect()}
     assert found == {1: (10, 10), 2: (1110, 10), 3: (0, 0), 4: (1100, 0), 5: (11, 10)}
+
+
+def test_neither_other_words_nor_copies_of_an_item_add_to_what_is_stored(spark, monkeypatch):
+    sizes = Counter()
+
+    def measured_store(rows, purpose):
+        stored = store(rows, purpose)
+        sizes[purpose] += stored.count()
+        return stored
+
+    monkeypatch.setattr(decontamination, "store", measured_store)
+    passage = "one two three four five six seven eight nine ten eleven twelve"
+    docs = documents(spark, [(1, " ".join([*(f"other{n}" for n in range(500)), passage]))])
+    items = benchmark(spark, [(n, passage) for n in range(40)])
+    (row,) = measure_contamination(docs, items).collect()
+    assert row == (1, 512, 12, 12, sorted(map(str, range(40))))
+    assert sizes == {"index": 12 + 1, "matches": 3}
