@@ -15,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shiftgauge.llm.arrays import binary_array, binary_values, ranges, run_starts
+from shiftgauge.llm.arrays import binary_array, binary_values, bounds_of, run_starts
 from shiftgauge.llm.tables import shuffle_partitions, store
 from shiftgauge.llm.tasks import Batches, Columns, arrow_schema, map_batches
 from shiftgauge.llm.token_blocks import Tokens
@@ -25,6 +25,9 @@ from shiftgauge.operators.frames import derive, union_all
 # Buckets multiply with the corpus, so that each gets the grams of at most about this many tokens.
 _BUCKET_TOKENS = 2**20
 
+# Hashing makes many passes over its tokens, so it takes few enough to stay in the CPU's cache.
+_HASH_STEP = 2**13
+
 _COUNTED = "holder bigint, depth int, gram bigint, count bigint"
 _FREQUENT = "depth int, gram bigint, count bigint, context bigint, parent_gram bigint"
 _ANSWERS = "asker bigint, depth int, kind int, slots binary, values binary"
@@ -38,27 +41,70 @@ def _bucket_shift(blocks: DataFrame, tokens: int) -> int:
 
 def _hashes(tokens: Tokens, depth: int) -> np.ndarray:
     """The gram that ends at each token. It is void where the token cannot look back that far."""
-    grams = words = tokens.hashes()
-    for _ in range(depth):
-        grams = combine(np.roll(grams, 1), words)
-    return grams.view(np.int64)
+    words = np.pad(tokens.hashes(), (depth, 0), "wrap")
+    for start in range(0, len(tokens.slots) if depth else 0, _HASH_STEP):
+        grams = nearby = words[start : start + _HASH_STEP + depth]
+        for length in range(1, depth + 1):
+            grams = combine(grams[:-1], nearby[length:])
+        nearby[: len(grams)] = grams
+    return words[: len(tokens.slots)].view(np.int64)
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts 64-bit hashes, and the hashes in that order.
+
+    Sorting numbers is several times faster than sorting their places, so each place rides in the
+    low bits of its hash. A merge then orders the few hashes that differ only in those bits.
+    """
+    low_bits = 2 ** len(hashes).bit_length() - 1
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes))
+    order.sort()
+    order &= low_bits
+    ordered = hashes[order]
+    if (ordered[1:] >= ordered[:-1]).all():
+        return order, ordered
+    merged = ordered.argsort(kind="stable")
+    return order[merged], ordered[merged]
+
+
+def _find(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the hashes that are among some distinct keys, and which key each one is.
+
+    Most are not, and a table of flags turns nearly all of those away before the exact search.
+    """
+    low_bits = 2 ** (len(keys).bit_length() + 3) - 1
+    flags = np.zeros(low_bits + 1, bool)
+    flags[keys & low_bits] = True
+    places = np.flatnonzero(flags[hashes & low_bits])
+    numbers = pd.Index(keys).get_indexer(hashes[places])
+    return places[numbers >= 0], numbers[numbers >= 0]
 
 
 def _packed(blocks: DataFrame, depth: int, shift: int, training_only: bool) -> DataFrame:
-    """Each block's distinct grams in order, cut into buckets. ``first`` is the slot of the cut."""
+    """Each block's distinct grams in order, cut into buckets. ``first`` is the slot of the cut.
+
+    Grams for training come with their ``counts``.
+    """
 
     def work(batches: Batches) -> Iterator[Columns]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             tokens = Tokens.of(block, training_only)
             grams = _hashes(tokens, depth)[tokens.context_lengths() >= depth]
-            grams, counts = np.unique(grams, return_counts=True)
+            grams.sort()
+            is_new = run_starts(grams)
+            grams = grams[is_new]
             firsts = np.flatnonzero(run_starts(grams >> shift))
             bounds = np.append(firsts, len(grams))
-            cells = binary_array(grams, bounds), binary_array(counts.astype("<i4"), bounds)
+            cells = [binary_array(grams, bounds)]
+            if training_only:
+                counts = np.diff(np.flatnonzero(np.append(is_new, True)))
+                cells.append(binary_array(counts.astype("<i4"), bounds))
             sender = np.full(len(firsts), block["block"][0].as_py())
             yield sender, grams[firsts] >> shift, firsts, *cells
 
-    schema = "block bigint, bucket bigint, first bigint, grams binary, counts binary"
+    schema = "block bigint, bucket bigint, first bigint, grams binary"
+    schema += ", counts binary" if training_only else ""
     return map_batches(blocks.drop("doc_ids", "counts"), work, schema)
 
 
@@ -68,13 +114,14 @@ def _counted(blocks: DataFrame, depth: int, shift: int, least: int) -> DataFrame
 
     def count(sent: pa.Table) -> pa.Table:
         grams, bounds = binary_values(sent["grams"], "<i8")
-        order = np.argsort(grams)
-        starts = np.flatnonzero(run_starts(grams[order]))
-        counts = np.add.reduceat(binary_values(sent["counts"], "<i4")[0][order], starts, dtype="i8")
+        order, ordered = sort_hashes(grams)
+        runs = np.flatnonzero(np.append(run_starts(ordered), True))
+        counts = np.diff(bounds_of(binary_values(sent["counts"], "<i4")[0][order])[runs])
+        frequent = np.flatnonzero(counts >= least)
+        starts, counts = runs[frequent], counts[frequent]
         # The hash picks the holder, so that no block gets more than its share.
-        picks = order[starts + grams[order[starts]] % np.diff(starts, append=len(grams))]
-        picks, counts = picks[counts >= least], counts[counts >= least]
-        holders = np.repeat(sent["block"].to_numpy(), np.diff(bounds))[picks]
+        picks = order[starts + ordered[starts] % (runs[frequent + 1] - starts)]
+        holders = sent["block"].to_numpy()[bounds.searchsorted(picks, "right") - 1]
         return pa.table([holders, np.full(len(picks), depth), grams[picks], counts], schema=fields)
 
     sent = _packed(blocks, depth, shift, training_only=True).drop("first")
@@ -95,9 +142,8 @@ def frequent_grams(blocks: DataFrame, train_tokens: int, least: int, max_depth:
         contexts, parents = np.zeros_like(grams), np.zeros_like(grams)
         for depth in np.unique(depths):
             rows = np.flatnonzero(depths == depth)
-            numbers = pd.Index(grams[rows]).get_indexer(_hashes(tokens, depth))
-            places = np.flatnonzero(numbers >= 0)
-            rows, shorter = rows[numbers[places]], _hashes(tokens, depth - 1)
+            places, numbers = _find(grams[rows], _hashes(tokens, depth))
+            rows, shorter = rows[numbers], _hashes(tokens, depth - 1)
             contexts[rows], parents[rows] = shorter[places - 1], shorter[places]
         return pa.table([depths, grams, held["count"], contexts, parents], schema=fields)
 
@@ -118,38 +164,50 @@ def look_up(blocks: DataFrame, depth: int, table: DataFrame, tokens: int) -> Dat
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         grams, bounds = binary_values(asked["grams"], "<i8")
-        slots = ranges(asked["first"].to_numpy(), np.diff(bounds)).astype("<i4")
+        to_slot = asked["first"].to_numpy() - bounds[:-1]
         kinds, keys, values = (known[name].to_numpy() for name in ("kind", "gram", "value"))
         answers = [fields.empty_table()]
         for kind in np.unique(kinds):
-            numbers = pd.Index(keys[kinds == kind]).get_indexer(grams)
-            found = np.flatnonzero(numbers >= 0)
+            found, numbers = _find(keys[kinds == kind], grams)
             cuts = found.searchsorted(bounds)
+            slots = found + np.repeat(to_slot, np.diff(cuts))
             columns = [
                 asked["block"],
                 np.full(len(asked), depth),
                 np.full(len(asked), kind),
-                binary_array(slots[found], cuts),
-                binary_array(values[kinds == kind][numbers[found]], cuts),
+                binary_array(slots.astype("<i4"), cuts),
+                binary_array(values[kinds == kind][numbers], cuts),
             ]
             answers.append(pa.table(columns, schema=fields).filter(np.diff(cuts) > 0))
         return pa.concat_tables(answers).combine_chunks()
 
     shift = _bucket_shift(blocks, tokens)
-    asked = _packed(blocks, depth, shift, training_only=False).drop("counts").groupBy("bucket")
+    asked = _packed(blocks, depth, shift, training_only=False).groupBy("bucket")
     known = derive(table, home=f"shiftright(gram, {shift})").groupBy("home")
     return store(asked.cogroup(known).applyInArrow(answer, _ANSWERS), "answers")
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    """Each gram's place among the sorted distinct ones."""
+    order, ordered = sort_hashes(grams)
+    slots = np.empty(len(grams), np.int32)
+    slots[order] = run_starts(ordered).cumsum(dtype=np.int32) - 1
+    return slots
+
+
 def token_values(tokens: Tokens, answers: pa.Table, depth: int, kinds: int) -> np.ndarray:
     """For each kind, the value of the gram that ends at each token of a block, or else NaN."""
-    places = np.flatnonzero(tokens.context_lengths() >= depth)
-    grams, slots = np.unique(_hashes(tokens, depth)[places], return_inverse=True)
+    places = tokens.context_lengths() >= depth
+    if depth:
+        slots = _slots(_hashes(tokens, depth)[places])
+    else:
+        slots = _slots(tokens.words.view(np.int64))[tokens.slots]
+    distinct = slots.max(initial=-1) + 1
     rows = answers.filter(answers["depth"].to_numpy() == depth)
     answered, bounds = binary_values(rows["slots"], "<i4")
     of_kind = np.repeat(rows["kind"].to_numpy(), np.diff(bounds))
-    by_slot = np.full((kinds, len(grams) + 1), np.nan)
+    by_slot = np.full((kinds, distinct + 1), np.nan)
     by_slot[of_kind, answered] = binary_values(rows["values"], "<f8")[0]
-    chosen = np.full(len(tokens.slots), len(grams), np.int32)
+    chosen = np.full(len(tokens.slots), distinct, np.int32)
     chosen[places] = slots
     return by_slot.take(chosen, axis=1)

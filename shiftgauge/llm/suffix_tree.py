@@ -82,8 +82,11 @@ class SuffixTree:
 
 
 def _steady_sum(small_value: str) -> str:
-    """A sum that does not depend on the order of the rows."""
-    return f"double(sum(CAST({small_value} AS DECIMAL(28, 25))))"
+    """A sum that does not depend on the order of the rows: two integers hold 80 binary places."""
+    coarse, fine = double(2**50), double(2**30)
+    scaled = f"({small_value}) * {coarse}"
+    rest = f"bigint(({scaled} - bigint({scaled})) * {fine})"
+    return f"((sum(bigint({scaled})) + sum({rest}) / {fine}) / {coarse})"
 
 
 def _estimate(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -170,6 +173,8 @@ def _entries(tree: SuffixTree, depth: int) -> DataFrame:
         own = entries(estimates, "gram", _OWN, "probability / at_root")
     else:
         own = entries(tree.vocabulary, "word", _OWN, "count")
+    if depth == tree.max_depth:
+        return own
     return own.union(entries(deeper, "context", _BACKOFF, "backoff").distinct())
 
 

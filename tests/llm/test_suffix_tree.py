@@ -7,9 +7,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shiftgauge.llm.grams import sort_hashes
 from shiftgauge.llm.queries import language_model_scores
 from shiftgauge.llm.suffix_tree import TreeSettings, fit_tree, score_documents
 from shiftgauge.llm.token_blocks import tokenize
@@ -143,3 +145,11 @@ def test_the_tree_beats_its_root_on_held_out_documents(spark, small, sample):
     assert_rows(language_model_scores(spark, small).drop("mean_context"), expected)
     gains = [score - base for _, out, *_, base, score in expected if out]
     assert sum(gain > 0 for gain in gains) > 0.8 * len(gains)
+
+
+@pytest.mark.parametrize(("size", "bits"), [(0, 63), (1, 63), (5_000, 63), (5_000, 16)])
+def test_hashes_are_sorted_exactly_even_if_only_their_low_bits_differ(size, bits):
+    hashes = np.tile(np.random.default_rng(1).integers(-(2**bits), 2**bits, size), 2)
+    order, ordered = sort_hashes(hashes)
+    assert order.tolist() == np.argsort(hashes, kind="stable").tolist()
+    assert ordered.tolist() == sorted(hashes)
