@@ -58,6 +58,10 @@ UNMATCHED_PAIR = "unmatched_pair"
 # The column that survivors have in place of their feed's one long text.
 TEXT_HASH = "_text_hash"
 
+# Row numbers that lost are listed by the page of 1,024. That takes a few bytes each, so that many
+# millions can be broadcast while the texts stay where they are.
+_PAGE, _LINE = f"shiftright({ROW_NO}, 10)", f"smallint({ROW_NO} & 1023)"
+
 # The two feeds that are cleaned together, and all that it takes to clean either of them.
 PAIRED_FEEDS = ("calls", "transcripts")
 CALL_FEEDS = ("agents", *PAIRED_FEEDS)
@@ -223,8 +227,11 @@ class CleanFeeds:
     def _read_again(self, feed: Feed, chosen: DataFrame) -> DataFrame:
         """The chosen survivors with their text: the raw rows, less the row numbers that lost."""
         rows = _carried(self.raw[feed.name], feed, self._columns)
-        losers = materialize(rows.select(ROW_NO).join(chosen, ROW_NO, "left_anti"), "losers")
-        remaining = Lookup(losers, ROW_NO).attach(rows, "left_anti")
+        lost = rows.select(ROW_NO).join(chosen, ROW_NO, "left_anti")
+        listed = aggregate(lost, [f"{_PAGE} AS _page"], _lost=f"collect_set({_LINE})")
+        losers = Lookup(materialize(listed, "losers"), "_page")
+        marked = losers.attach(derive(rows, _page=_PAGE), "left")
+        remaining = marked.where(f"array_contains(_lost, {_LINE}) IS NOT TRUE")
         return remaining.select(*map(identifier, rows.columns))
 
     def kept(self, name: str) -> DataFrame:

@@ -113,3 +113,13 @@ def test_the_census_reads_each_feed_once(plans_of):
     plan = plans_of(lambda *folder: census.take_census(load_feeds(*folder)).row_counts)["census"]
     assert plan.count("ReadSchema") == len(FEEDS)
     assert "transcript_text" not in shuffled_columns(plan)
+
+
+def test_texts_stay_in_place_when_many_rows_lose(spark, monkeypatch, capsys):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 20_000)
+    copies = [{"row_no": n - 700, "transcript_id": 1, "call_id": 1} for n in range(2_000)]
+    raw = {"calls": feed(spark, "calls", [{}]), "transcripts": feed(spark, "transcripts", copies)}
+    cleaned = CleanFeeds(raw, keep_orphans=True).table("transcripts")
+    cleaned.explain("formatted")
+    assert "transcript_text" not in shuffled_columns(capsys.readouterr().out)
+    assert [row.row_no for row in cleaned.collect()] == [-700]
