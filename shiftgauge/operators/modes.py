@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,12 +31,22 @@ def text_hash(text: str) -> str:
     return f"if({text} IS NULL, NULL, {content_hash([text])})"
 
 
-def commonest_text(texts: DataFrame, hashes: DataFrame | None = None) -> str | None:
+def _hashed(texts: DataFrame) -> DataFrame:
+    return derive(texts.toDF("text"), hash=text_hash("text"))
+
+
+def commonest_text(
+    texts: DataFrame,
+    hashes: DataFrame | None = None,
+    counted: Callable[[], DataFrame] | None = None,
+) -> str | None:
     """The commonest of one column of long texts. Only their hashes are shuffled to count them.
 
-    ``hashes`` is one column with the texts' ``text_hash`` values, if those are at hand already.
+    ``hashes`` is one column with the texts' ``text_hash`` values, if those are at hand already. If
+    they stand for only some of the texts, ``counted`` gives those. It is called only if none of
+    them repeats, since a repeated text can be found by its hash among all.
     """
-    hashed = derive(texts.toDF("text"), hash=text_hash("text"))
+    hashed = _hashed(texts)
     counts = aggregate(hashed if hashes is None else hashes.toDF("hash"), ["hash"], n="count(hash)")
     leaders = counts.where("n > 0").orderBy(F.desc("n")).take(2)
     if not leaders:
@@ -47,4 +57,6 @@ def commonest_text(texts: DataFrame, hashes: DataFrame | None = None) -> str | N
     if leaders[0].n > 1:
         tied = materialize(counts.where(F.col("n") == leaders[0].n).drop("n"), "tied-texts")
         hashed = Lookup(tied, "hash").attach(hashed, "left_semi")
+    elif counted:
+        hashed = _hashed(counted())
     return hashed.where("text IS NOT NULL").select("text").orderBy("text").first().text

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shiftgauge.functions.cells import is_valid
 from shiftgauge.functions.hashing import hash_halves
-from shiftgauge.functions.sql import case_when, has_values, identifier, sum_of, text_at
+from shiftgauge.functions.sql import has_values, identifier, sum_of, text_at
 from shiftgauge.operators.frames import aggregate, derive, literal_table, union_all
 from shiftgauge.quality.reading import missing_flag, parse_cells, valid_values
 from shiftgauge.schema import FEEDS, ROW_NO, ColumnRule, Feed, Kind
@@ -45,8 +45,12 @@ def cell_classes(rule: ColumnRule) -> dict[str, str]:
 
 
 def _class_digit(rule: ColumnRule) -> str:
-    conditions = cell_classes(rule)
-    return case_when({conditions[name]: str(digit) for digit, name in enumerate(CELL_CLASSES)})
+    """Tests nothing twice: the JVM does not compile generated methods of over 8,000 bytes."""
+    missing, blank, unreadable, out_of_range, valid = range(len(CELL_CLASSES))
+    without_value = blank if rule.kind is Kind.TEXT else unreadable
+    in_range = is_valid(rule.name, rule) if rule.is_restricted else "true"
+    present = f"if({rule.name} IS NULL, {without_value}, if({in_range}, {valid}, {out_of_range}))"
+    return f"if({missing_flag(rule.name)}, {missing}, {present})"
 
 
 def row_traits(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -221,8 +221,12 @@ class CleanFeeds:
 
     def _text_fill(self, feed: Feed, rule: ColumnRule) -> Fill:
         survivors = self.survivors[feed.name]
-        texts = self._read_again(feed, survivors).select(rule.name)
-        return Fill.from_statistic(rule, commonest_text(texts, survivors.select(TEXT_HASH)))
+        commonest = commonest_text(
+            _carried(self.raw[feed.name], feed, self._columns).select(rule.name),
+            survivors.select(TEXT_HASH),
+            lambda: self._read_again(feed, survivors).select(rule.name),
+        )
+        return Fill.from_statistic(rule, commonest)
 
     def _read_again(self, feed: Feed, chosen: DataFrame) -> DataFrame:
         """The chosen survivors with their text: the raw rows, less the row numbers that lost."""

@@ -123,3 +123,10 @@ def test_texts_stay_in_place_when_many_rows_lose(spark, monkeypatch, capsys):
     cleaned.explain("formatted")
     assert "transcript_text" not in shuffled_columns(capsys.readouterr().out)
     assert [row.row_no for row in cleaned.collect()] == [-700]
+
+
+def test_the_code_that_classifies_cells_is_short_enough_to_be_compiled(spark, messy, capsys):
+    for name, rows in load_feeds(spark, messy).items():
+        census.row_traits(rows, FEEDS[name]).drop("row_no").explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert 0 < max(map(int, sizes)) <= 8_000, name

@@ -240,3 +240,13 @@ def test_corrections_may_come_in_any_order_and_twice(spark, tmp_path, monkeypatc
         [(1, 2, 1, "updated"), (3, 1, 3, "unchanged"), (9, 1, None, "inserted")],
     )
     assert_rows(table.rejected().select("call_id", "rejection_reason"), [(3, "unknown_agent")])
+
+
+@pytest.mark.parametrize("notes", ["bbc", "ccbb"], ids=["one leader", "tied"])
+def test_a_repeated_text_fills_gaps_without_a_join_to_the_raw_rows(spark, monkeypatch, notes):
+    monkeypatch.setattr(CleanFeeds, "_read_again", lambda *_: pytest.fail("joined to the raw rows"))
+    rows = [{"transcript_text": note} for note in [*notes, None]]
+    rows += [{"transcript_id": 1, "transcript_text": "a loser"}] * 3
+    raw = {"calls": feed(spark, "calls", [{}]), "transcripts": feed(spark, "transcripts", rows)}
+    fills = CleanFeeds(raw, keep_orphans=True).fills["transcripts"]
+    assert [fill.value for fill in fills if fill.rule.long_text] == ["b"]
