@@ -55,7 +55,8 @@ def run_ingest(spark: SparkSession, feeds_dir: str, uploads: DataFrame, output_d
             entry, {name: written[f"raw_{name}"] for name in FEEDS}, str(feeds_dir)
         )
         loaded = so_far(RECORD_TABLE, records.select(_ORIGIN))
-        judged = loaded.join(rejection_reasons(clean), ["table_name", ROW_NO], "left")
+        firsts = dict(loaded.groupBy("table_name").min(ROW_NO).collect())
+        judged = loaded.join(rejection_reasons(clean, firsts), ["table_name", ROW_NO], "left")
         entry.write_table(
             RECORD_TABLE, judged.selectExpr(*_ORIGIN, "nvl(reason, 'kept') AS outcome")
         )

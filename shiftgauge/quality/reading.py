@@ -28,6 +28,11 @@ def _parse(raw: DataFrame, rule: ColumnRule) -> tuple[str, str]:
     return PARSERS[rule.kind](cell), is_missing(cell)
 
 
+def typed_value(raw: DataFrame, feed: Feed, column: str) -> str:
+    """The expression for one declared column's typed value, whatever its range."""
+    return _parse(raw, feed.rules[feed.columns.index(column)])[0]
+
+
 def _rules(raw: DataFrame, feed: Feed) -> list[ColumnRule]:
     """Callers may have left out the declared columns that they do not need."""
     return [rule for rule in feed.rules if rule.name in raw.columns]

@@ -7,15 +7,21 @@ Only row numbers and hashes are shuffled to find that, never the cells.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftgauge.functions.sql import case_when, constant, text_at
 from shiftgauge.operators.frames import aggregate, by_table, derive, union_all
+from shiftgauge.operators.lookup import Lookup
 from shiftgauge.quality.census import VERSION, Census, row_traits
 from shiftgauge.quality.cleaning import FATE, ORPHAN_AGENT, UNMATCHED_PAIR, CleanFeeds
+from shiftgauge.quality.reading import typed_value
 from shiftgauge.schema import FEEDS, ROW_NO, Feed
+from shiftgauge.session import map_concurrently
 from shiftgauge.sources.journal import Entry
+from shiftgauge.sources.scratch import materialize
 
 MISSING_REQUIRED = "missing_required"
 EXACT_DUPLICATE = "exact_duplicate"
@@ -45,24 +51,54 @@ def removal_counts(clean: CleanFeeds, census: Census) -> DataFrame:
     )
 
 
-def _feed_rejections(clean: CleanFeeds, feed: Feed) -> DataFrame:
+def _possible_copies(raw: DataFrame, feed: Feed, rows: DataFrame) -> DataFrame:
+    """Raw rows among which lie the given complete ones and all their exact copies.
+
+    Copies share their id. If the ids are too many to broadcast, nothing is left out, because the
+    join would shuffle the cells.
+    """
+    key = typed_value(raw, feed, feed.keys[0][0])
+    ids = Lookup(materialize(rows.selectExpr(f"{key} AS _key").distinct(), "rejected-ids"), "_key")
+    if not ids.is_small:
+        return raw
+    return ids.attach(derive(raw, _key=key), "left_semi").drop("_key")
+
+
+def _feed_rejections(clean: CleanFeeds, feed: Feed, since: int | None) -> DataFrame:
     """A row's ``step`` is the number of ``REASONS`` that it is known to get past."""
-    traits = row_traits(clean.raw[feed.name], feed)
-    first_copies = aggregate(traits, VERSION, row_no=f"min(if(is_complete, {ROW_NO}, NULL))")
+    judged = compared = clean.raw[feed.name]
+    survivors = clean.survivors[feed.name]
+    if since is not None:
+        judged, survivors = (rows.where(F.col(ROW_NO) >= since) for rows in (judged, survivors))
+        compared = _possible_copies(compared, feed, judged.join(survivors, ROW_NO, "left_anti"))
+    first_copies = aggregate(
+        row_traits(compared, feed), VERSION, row_no=f"min(if(is_complete, {ROW_NO}, NULL))"
+    )
     by_fate = {f"{FATE} = {constant(reason)}": str(step) for step, reason in enumerate(REASONS)}
     steps = [
-        derive(traits, step="if(is_complete, 1, 0)"),
+        derive(row_traits(judged, feed), step="if(is_complete, 1, 0)"),
         derive(first_copies.dropna(subset=ROW_NO), step="2"),
-        derive(clean.survivors[feed.name], step=case_when(by_fate, str(len(REASONS)))),
+        derive(survivors, step=case_when(by_fate, str(len(REASONS)))),
     ]
     reached = union_all(rows.select(ROW_NO, "step") for rows in steps)
     removed = aggregate(reached, [ROW_NO], step="max(step)").where(f"step < {len(REASONS)}")
     return removed.selectExpr(ROW_NO, f"{text_at(REASONS, 'step')} AS reason")
 
 
-def rejection_reasons(clean: CleanFeeds) -> DataFrame:
-    """``table_name``, ``row_no`` and ``reason`` of every raw row that cleaning removes."""
-    return by_table({name: _feed_rejections(clean, FEEDS[name]) for name in clean.raw})
+def rejection_reasons(clean: CleanFeeds, since: Mapping[str, int] | None = None) -> DataFrame:
+    """``table_name``, ``row_no`` and ``reason`` of every raw row that cleaning removes.
+
+    ``since`` limits the list to the feeds it names, each from the given ``row_no`` on. Those rows
+    are still judged against all earlier ones.
+    """
+    firsts = dict.fromkeys(clean.raw) if since is None else since
+    if not firsts:
+        return rejection_reasons(clean).limit(0)
+
+    def of_feed(name: str) -> DataFrame:
+        return _feed_rejections(clean, FEEDS[name], firsts[name])
+
+    return by_table(map_concurrently(clean.spark, of_feed, firsts))
 
 
 def write_quarantine(entry: Entry, clean: CleanFeeds) -> DataFrame:
