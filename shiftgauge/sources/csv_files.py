@@ -18,7 +18,7 @@ from shiftgauge.operators.lookup import Lookup
 from shiftgauge.operators.ordered import running_totals
 from shiftgauge.schema import MISSING_MARKERS, RECEIVED_AT, ROW_NO
 from shiftgauge.sources.csv_lines import PLACE, read_records
-from shiftgauge.sources.scratch import materialize, materialize_result
+from shiftgauge.sources.scratch import TEXT_COMPRESSION, materialize, materialize_result
 
 _METADATA_TYPES = {ROW_NO: "bigint", RECEIVED_AT: "timestamp"}
 
@@ -50,6 +50,17 @@ def _split_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _first_lines(records: DataFrame) -> DataFrame:
+    """The records of the first line of each file that has any.
+
+    Spark sorts all rows to find the least of a struct, so blocks are first reduced to a number.
+    """
+    blocks = aggregate(records, ["file", "place.block AS block"], tick="min(place.tick)")
+    firsts = aggregate(blocks, ["file"], line="min(struct(file, block, tick))").drop("file")
+    lines = derive(records, line="struct(file, place.block, place.tick)")
+    return Lookup(materialize(firsts, "csv-first-lines"), "line").attach(lines, "left_semi")
+
+
 def _column_names(headers: DataFrame) -> list[str]:
     """An unnamed column is called after its position, and a repeated name gets that appended."""
     unquoted = headers.selectExpr(
@@ -114,8 +125,12 @@ def read_csv(
     different headers, a record longer than the header, broken quoting, a ``row_no`` that is not a
     unique integer, and a ``received_at`` that is no time. The text is parsed once and stored.
     """
-    parsed = materialize_result(spark, lambda: _split_records(spark, path), "csv-records")
-    firsts = aggregate(parsed, ["file"], header_place="min(place)", fields="min_by(fields, place)")
+    parsed = materialize_result(
+        spark, lambda: _split_records(spark, path), "csv-records", TEXT_COMPRESSION
+    )
+    firsts = aggregate(
+        _first_lines(parsed), ["file"], header_place="min(place)", fields="min_by(fields, place)"
+    )
     headers = materialize(firsts, "csv-headers")
     names = _column_names(headers)
     records = Lookup(headers.drop("fields"), "file").attach(parsed).where("place != header_place")

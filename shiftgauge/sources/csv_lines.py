@@ -2,7 +2,8 @@
 
 A task that starts in the middle of a file cannot know whether it is inside quotes. But each line
 says where it ends for either start, and so does each block of lines. Chaining the blocks of a file
-settles every start. Only these flags are shuffled, and the lines of records that span several.
+settles every start. A line without a quote changes nothing, so only the flags of the others are
+shuffled, and the lines of records that span several.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from shiftgauge.errors import DataError
 from shiftgauge.functions import csv_text
 from shiftgauge.operators.frames import aggregate, derive
 from shiftgauge.operators.lookup import Lookup
-from shiftgauge.sources.scratch import materialize
+from shiftgauge.sources.scratch import TEXT_COMPRESSION, materialize
 
 # A longer record is refused, so that two far-apart stray quotes cannot exhaust a task's memory.
 MAX_RECORD_BYTES = 256 * 2**20
@@ -35,7 +36,7 @@ def _store_lines(spark: SparkSession, path: str) -> DataFrame:
         is_utf8="is_valid_utf8(value)",
         from_outside=csv_text.ends_inside_quotes("value"),
     )
-    return materialize(lines.drop("split"), "csv-lines")
+    return materialize(lines.drop("split"), "csv-lines", TEXT_COMPRESSION)
 
 
 def _chain(steps: DataFrame, window: str) -> DataFrame:
@@ -56,16 +57,28 @@ def _chain(steps: DataFrame, window: str) -> DataFrame:
     return derive(derive(steps, **after), **before)
 
 
-def _continued_lines(lines: DataFrame) -> DataFrame:
-    """The ``tick`` of every line of a record that has several, with that of the ``first``."""
-    flags = derive(
-        lines,
+def _landmarks(lines: DataFrame) -> DataFrame:
+    """The flags of the lines that hold a quote or begin a block, with the block's ``last_tick``."""
+    lines = derive(lines, home="struct(file, block)")
+    ends = aggregate(lines, ["home"], first_tick="min(tick)", last_tick="max(tick)")
+    placed = Lookup(materialize(ends, "csv-block-ends"), "home").attach(lines)
+    marked = derive(
+        placed.where("""tick = first_tick OR contains(value, '"')"""),
         from_inside=csv_text.ends_inside_quotes("""concat('"', value)"""),
-        bytes="octet_length(value) + 1",
-    ).drop("value")
+    )
+    flags = marked.select("file", "block", "tick", "last_tick", "from_outside", "from_inside")
+    return materialize(flags, "csv-landmarks")
+
+
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """The ``tick`` of every line of a record that has several, with that of the ``first``.
+
+    If a landmark ends inside quotes, all lines up to the next one belong to its record.
+    """
     in_block = "OVER (PARTITION BY file, block ORDER BY tick)"
     chained = derive(
-        _chain(flags, in_block),
+        _chain(_landmarks(lines), in_block),
+        reach=f"coalesce(lead(tick) {in_block} - 1, last_tick)",
         first_outside=f"max(if(before_outside, NULL, tick)) {in_block}",
         first_inside=f"max(if(before_inside, NULL, tick)) {in_block}",
     )
@@ -91,19 +104,21 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
         first="coalesce(if(starts_inside, first_inside, first_outside), carried)",
         goes_on="if(starts_inside, after_inside, after_outside)",
     )
-    return placed.where("goes_on OR first != tick").select("tick", "first", "bytes", "is_cut_off")
+    return placed.where("goes_on OR first != tick").selectExpr(
+        "explode(sequence(tick, if(goes_on, reach, tick))) AS tick", "first", "is_cut_off"
+    )
 
 
 def _rejoin(lines: DataFrame) -> DataFrame:
     """Make one line of each record that has quoted line feeds."""
     continued = materialize(_continued_lines(lines), "csv-continuations")
-    sizes = aggregate(continued, ["first"], bytes="sum(bytes)", is_cut_off="any(is_cut_off)")
-    longest, is_cut_off = sizes.selectExpr("max(bytes)", "any(is_cut_off)").first()
-    if is_cut_off:
+    if not continued.where("is_cut_off").isEmpty():
         raise DataError("a quote is never closed")
+    firsts = Lookup(continued.select("tick", "first"), "tick")
+    measured = firsts.attach(lines.selectExpr("tick", "octet_length(value) + 1 AS bytes"))
+    (longest,) = aggregate(measured, ["first"], bytes="sum(bytes)").selectExpr("max(bytes)").first()
     if longest > MAX_RECORD_BYTES:
         raise DataError(f"a quoted record runs on for {longest} bytes")
-    firsts = Lookup(continued.select("tick", "first"), "tick")
     joined = aggregate(
         firsts.attach(lines),
         ["file", "first"],

@@ -21,6 +21,9 @@ from shiftgauge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For tables that are mostly raw text, which the default codec shrinks far less.
+TEXT_COMPRESSION = "zstd"
+
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
 _temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
@@ -78,21 +81,24 @@ def releases_scratch[**Options, Result](
     return run
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def _write(rows: DataFrame, path: str, compression: str | None) -> DataFrame:
     # Only Spark reads these files, so they can use the newer encodings, which pack ids far tighter.
-    rows.write.option("parquet.writer.version", "v2").parquet(path)
+    rows.write.option("parquet.writer.version", "v2").parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute rows once and return them as a scan of the written table."""
-    return _write(rows, scratch_path(rows.sparkSession, purpose))
+    return _write(rows, scratch_path(rows.sparkSession, purpose), compression)
 
 
 def materialize_result(
-    spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+    spark: SparkSession,
+    compute: Callable[[], DataFrame],
+    purpose: str,
+    compression: str | None = None,
 ) -> DataFrame:
     """Materialize what ``compute`` returns, and remove the tables it needed on the way."""
     path = scratch_path(spark, purpose)
     with temporary_tables(spark):
-        return _write(compute(), path)
+        return _write(compute(), path, compression)

@@ -14,7 +14,7 @@ import pytest
 from shiftgauge.errors import DataError
 from shiftgauge.operators.frames import derive, literal_table
 from shiftgauge.session import concurrently
-from shiftgauge.sources import csv_lines, files, incremental
+from shiftgauge.sources import csv_files, csv_lines, files, incremental
 from shiftgauge.sources.csv_files import read_csv, write_csv
 from shiftgauge.sources.incremental import DELETED, IncrementalTables
 from shiftgauge.sources.journal import Journal
@@ -81,6 +81,33 @@ def test_stray_quotes_never_merge_records(splitting, tmp_path):
     assert_rows(loaded, [(1, '5" disk'), (2, "a\nb"), (3, '3" disk')])
 
 
+def test_only_lines_with_quotes_are_chained(spark, tmp_path, monkeypatch):
+    chain, sizes = csv_lines._chain, []
+    monkeypatch.setattr(
+        csv_lines, "_chain", lambda steps, over: sizes.append(steps.count()) or chain(steps, over)
+    )
+    texts = [*["plain"] * 300, "one\n" + "more\n" * 300 + "end", *["plain"] * 300]
+    with open(tmp_path / "t.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([text] for text in ["note", *texts])
+    assert_rows(read_csv(spark, f"{tmp_path}/t.csv"), list(enumerate(texts, start=1)))
+    assert sizes == [3, 1]
+
+
+def test_headers_are_found_without_sorting_the_records(splitting, tmp_path, monkeypatch):
+    aggregate, sizes = csv_files.aggregate, []
+
+    def measured(rows, keys, **measures):
+        if "fields" in measures:
+            sizes.append(rows.count())
+        return aggregate(rows, keys, **measures)
+
+    monkeypatch.setattr(csv_files, "aggregate", measured)
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("\n" * 9 + "note\n" + "plain\n" * 20)
+    assert_rows(read_csv(splitting, str(tmp_path)).select("note"), [("plain",)] * 40)
+    assert sizes == [2]
+
+
 def irregular_csv() -> str:
     """Blank cells, mixed line ends, and stray quotes beside quoted line breaks."""
     draw = random.Random(9)
