@@ -61,6 +61,12 @@ class Classes:
         class_size = f"if(actual = 1, {self.positives}L, {self.total - self.positives}L)"
         return F.expr(f"{double(self.total / 2)} / {class_size} AS weight")
 
+    @property
+    def whole_weight(self) -> Column:
+        """Balances the classes in whole numbers, whose sum is the same in any order."""
+        other_size = f"if(actual = 1, {self.total - self.positives}L, {self.positives}L)"
+        return F.expr(f"double({other_size}) AS weight")
+
 
 def _vector(values: Sequence[str]) -> Column:
     return array_to_vector(F.expr(array_of(f"double({value})" for value in values)))
@@ -187,6 +193,7 @@ class ForestModel(Model):
 
         Spark draws the samples by partition and position. The rows are therefore laid out by
         their key alone, which makes the forest the same on any cluster and after any retry.
+        The weights are whole, because Spark adds them up in the order in which tasks end.
         ``classes`` spares counting the rows if that has been done.
         """
         check_integer("trees", trees, minimum=1)
@@ -201,7 +208,7 @@ class ForestModel(Model):
             F.expr("double(actual)").alias(
                 "label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}
             ),
-            classes.balancing_weight,
+            classes.whole_weight,
         )
         learner = RandomForestClassifier(
             weightCol="weight",

@@ -15,7 +15,7 @@ from shiftgauge.features.inputs import prepare_agent_days
 from shiftgauge.modelling import queries
 from shiftgauge.modelling.dataset import MODEL_FEATURES, assemble_training_set, describe_dataset
 from shiftgauge.modelling.holdouts import predict_final_days, predict_unseen_teams
-from shiftgauge.modelling.models import ForestModel, LogisticModel, PriorModel, load_model
+from shiftgauge.modelling.models import Classes, ForestModel, LogisticModel, PriorModel, load_model
 from shiftgauge.modelling.split import describe_sides, split_agents
 from shiftgauge.operators.frames import derive, literal_table
 from shiftgauge.sources.tables import load_feeds
@@ -234,3 +234,10 @@ def test_fingerprint_follows_the_content_and_nothing_else(spark, messy, rows):
         derive(rows, acw_vs_baseline=f"acw_vs_baseline + if({positive}, 1e-5, 0)"),
     ]
     assert len({original, *map(fingerprint, variants)}) == len(variants) + 1
+
+
+def test_forest_weights_balance_the_classes_exactly_in_any_order(spark):
+    rows = spark.range(97).selectExpr("int(id < 31) AS actual")
+    weights = np.array(rows.select(Classes.of(rows).whole_weight).collect()).ravel()
+    assert weights[:31].cumsum()[-1] == weights[31:].cumsum()[-1]
+    assert weights.cumsum()[-1] == weights[::-1].cumsum()[-1]
