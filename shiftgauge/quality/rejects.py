@@ -74,6 +74,8 @@ def _feed_rejections(clean: CleanFeeds, feed: Feed, since: int | None) -> DataFr
     first_copies = aggregate(
         row_traits(compared, feed), VERSION, row_no=f"min(if(is_complete, {ROW_NO}, NULL))"
     )
+    if since is not None:
+        first_copies = first_copies.where(F.col(ROW_NO) >= since)
     by_fate = {f"{FATE} = {constant(reason)}": str(step) for step, reason in enumerate(REASONS)}
     steps = [
         derive(row_traits(judged, feed), step="if(is_complete, 1, 0)"),
